@@ -38,12 +38,6 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(file_system.globStatus(location) or ()) > 0
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes stored in a file or below a folder."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and its parent folders; an existing file is left as it is."""
     file_system, location = locate(spark, path)

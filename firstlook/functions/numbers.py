@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from firstlook.functions.columns import column, constant_array
+from firstlook.functions.columns import column, constant_array, quote
 
 # Spark's own cast also accepts "57d", "NaN" and hexadecimal, so text is matched first.
 DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -38,7 +38,8 @@ def finite(value: Column) -> Column:
 
 def measure(name: str) -> Column:
     """The named column's finite values, as doubles."""
-    return finite(column(name))
+    number = f"double({quote(name)})"
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
 def is_floating(field: StructField) -> bool:

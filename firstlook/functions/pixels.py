@@ -63,7 +63,7 @@ def exposure() -> Column:
 
     They are the averages of the colour channels' means and population standard deviations.
     """
-    measure = F.arrow_udf(_exposures, "brightness double, contrast double", F.ArrowUDFType.SCALAR)
+    measure = F.arrow_udf(_exposures, "brightness double, contrast double")
     return measure("width", "height", "channels", F.when(is_usable(), F.col("pixels")))
 
 

@@ -28,6 +28,11 @@ class DerivedNames:
     profile: str = "profile"
 
 
+def band_edges(df: DataFrame, col: str, bands: int = len(QUARTILE_LABELS)) -> Sequence[float]:
+    """The quantiles, from minimum to maximum, that cut a column into equally filled bands."""
+    return column_quantiles(df, [col], [step / bands for step in range(bands + 1)]).get(col, ())
+
+
 def quantile_band(
     df: DataFrame,
     col: str,
@@ -42,8 +47,7 @@ def quantile_band(
     mean nothing and every row gets ``fallback``. Known ``edges`` save the quantile passes.
     """
     if edges is None:
-        probabilities = [step / len(labels) for step in range(len(labels) + 1)]
-        edges = column_quantiles(df, [col], probabilities).get(col, ())
+        edges = band_edges(df, col, len(labels))
     if len(set(edges)) <= len(labels):
         return df.withColumn(name, F.lit(fallback))
     return df.withColumn(name, fixed_band(measure(col), edges, labels, include_lowest=True))

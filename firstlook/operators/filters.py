@@ -19,13 +19,15 @@ def total_quantile(df: DataFrame, cols: Sequence[str], q: float = 0.75) -> float
     return threshold
 
 
-def filter_total_quantile(
-    df: DataFrame, cols: Sequence[str], q: float = 0.75, threshold: float | None = None
-) -> DataFrame:
-    """Keep the rows whose total reaches the ``q`` quantile of totals, or a known ``threshold``."""
-    if threshold is None:
-        threshold = total_quantile(df, cols, q)
-    return df.where(row_total(cols) >= double(threshold))
+def reaches_total(cols: Sequence[str], threshold: float | None) -> Column:
+    """Whether a row's total over ``cols`` is at or above a threshold."""
+    return row_total(cols) >= double(threshold)
+
+
+def filter_total_quantile(df: DataFrame, cols: Sequence[str], q: float = 0.75) -> DataFrame:
+    """Keep the rows whose total reaches the ``q`` quantile of totals, added as ``threshold``."""
+    threshold = total_quantile(df, cols, q)
+    return df.where(reaches_total(cols, threshold)).withColumn("threshold", double(threshold))
 
 
 def reaches_medians(cols: Sequence[str], medians: Mapping[str, float]) -> Column:

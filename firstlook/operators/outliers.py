@@ -1,9 +1,13 @@
-"""Quartile fences: finding, counting, peeling and clipping the values beyond them."""
+"""Quartile fences: finding, counting and clipping the values beyond them.
+
+Operators compute the usual fences themselves. Pass them the result of ``iqr_bounds`` as
+``bounds`` to move the fences, or to share the quantile passes between several of them.
+"""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +15,14 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import columns
 from firstlook.functions.numbers import clip, measure, percent
-from firstlook.operators.quantiles import Quartiles, column_quartiles, quantile_table
+from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.reshape import join_groups, melt_measures
-from firstlook.scratch import literal_table, materialize
 
 FENCE_FACTOR = 1.5
 
 Number = TypeVar("Number", float, Column)
 
 _FENCES = ("lower_fence", "upper_fence")
-_INTERVAL = "column_name string, minimum double, maximum double"
 _OUTSIDE = "value < lower_fence OR value > upper_fence"
 
 
@@ -50,18 +52,15 @@ def iqr_bounds(
 
 
 def outlier_summary(
-    df: DataFrame,
-    cols: Sequence[str],
-    k: float = FENCE_FACTOR,
-    by: Sequence[str] = (),
-    rank_error: float = 0.0,
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), bounds: DataFrame | None = None
 ) -> DataFrame:
-    """``iqr_bounds`` plus ``rows``, the ``outliers`` strictly outside, and their share of rows.
+    """Quartiles and fences, all ``rows``, the ``outliers`` strictly outside, and their share.
 
     A column without finite values has ``n`` 0, null fences and no outliers.
     """
     groups = [*by, "column_name"]
-    bounds = iqr_bounds(df, cols, k, by, rank_error)
+    if bounds is None:
+        bounds = iqr_bounds(df, cols, by=by)
     outliers = F.count_if(F.expr(_OUTSIDE))
     return (
         join_groups(melt_measures(df, cols, keep=by), bounds, groups, "left")
@@ -82,7 +81,6 @@ def box_stats(
     """Quartiles, whiskers and the number of outlying points, per column that has values.
 
     A whisker ends at the most extreme value inside the fences, and never inside the box.
-    Pass ``bounds`` from ``iqr_bounds`` to reuse them or to move the fences.
     """
     groups = [*by, "column_name"]
     if bounds is None:
@@ -116,59 +114,11 @@ def outlying_points(
     return join_groups(values, bounds, groups).where(_OUTSIDE).select(*columns(values.columns))
 
 
-def winsorize(
-    df: DataFrame,
-    cols: Sequence[str],
-    k: float = FENCE_FACTOR,
-    quartiles: Mapping[str, Quartiles] | None = None,
-) -> DataFrame:
+def winsorize(df: DataFrame, cols: Sequence[str], bounds: DataFrame | None = None) -> DataFrame:
     """Clip each column to its fences. Missing and infinite values come out as null."""
-    if quartiles is None:
-        quartiles = column_quartiles(df, cols)
-    clipped = {name: measure(name) for name in cols}
-    for name in clipped.keys() & quartiles.keys():
-        clipped[name] = clip(clipped[name], *fences(quartiles[name].q1, quartiles[name].q3, k))
-    return df.withColumns(clipped)
-
-
-def peel_outliers(df: DataFrame, cols: Sequence[str], k: float = FENCE_FACTOR) -> DataFrame:
-    """Drop each column's outliers again and again until none is left, and log every repeat.
-
-    The table is read once, into counts of distinct values. What remains of a column is always
-    an interval, so a repeat only filters those counts and the plan never grows.
-    """
-    spark = df.sparkSession
-    values = melt_measures(df, cols).where("value IS NOT NULL")
-    counts = materialize(values.groupBy("column_name", "value").count())
-    probabilities = {"minimum": 0.0, "q1": 0.25, "q3": 0.75, "maximum": 1.0}
-    log, remaining = [], counts
-    for round_no in itertools.count(1):
-        intervals = []
-        for row in quantile_table(remaining, ["column_name"], probabilities, "count").collect():
-            lower, upper = fences(row.q1, row.q3, k)
-            log.append((row.column_name, round_no, row.minimum, row.maximum, lower, upper))
-            if row.minimum < lower or row.maximum > upper:
-                intervals.append((row.column_name, max(row.minimum, lower), min(row.maximum, upper)))
-        if not intervals:
-            break
-        remaining = _within(counts, literal_table(spark, intervals, _INTERVAL))
-    tests = literal_table(
-        spark,
-        log,
-        "column_name string, round_no int, minimum double, maximum double, "
-        "lower_fence double, upper_fence double",
-    )
-    return (
-        _within(counts, tests)
-        .groupBy("column_name", "round_no")
-        .agg(
-            F.sum("count").alias("n"),
-            *[F.first(name).alias(name) for name in _FENCES],
-            F.expr(f"sum(if({_OUTSIDE}, count, 0)) AS removed"),
-        )
+    if bounds is None:
+        bounds = iqr_bounds(df, cols)
+    limits = {name: pair for name, *pair in bounds.select("column_name", *_FENCES).collect()}
+    return df.withColumns(
+        {name: clip(measure(name), *limits.get(name, (-math.inf, math.inf))) for name in cols}
     )
-
-
-def _within(counts: DataFrame, intervals: DataFrame) -> DataFrame:
-    joined = counts.join(F.broadcast(intervals), "column_name")
-    return joined.where("value BETWEEN minimum AND maximum")

@@ -10,14 +10,16 @@ import functools
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from firstlook.functions.columns import column
-from firstlook.functions.numbers import measure, nan_as_null, percent
+from firstlook.functions.columns import column, columns, constant_array
+from firstlook.functions.numbers import is_floating, measure, nan_as_null, percent
 from firstlook.operators import roles
-from firstlook.operators.ranking import MAX_PARTIAL_RESULTS, top_per_group
+from firstlook.operators.ranking import leading_rows, top_per_group
 from firstlook.operators.reshape import melt
+from firstlook.partitioning import limit_tasks
 from firstlook.scratch import literal_table
 
 # Column names that identify what a row is about, in order of preference.
@@ -32,6 +34,9 @@ ENTITY_NAMES = (
     "Country Name",
 )
 
+# Example values are looked for in this many leading rows before the whole table is searched.
+_LIKELY_EXAMPLE_ROWS = 200
+
 
 def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Each column's name, position, type and role, joined to its one row of ``figures``.
@@ -146,25 +151,33 @@ def column_roles(df: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(field: StructField) -> Column:
+    text = nan_as_null(field).cast("string")
+    return F.replace(text, F.lit("Infinity"), F.lit("inf")) if is_floating(field) else text
+
+
+def _first_values(df: DataFrame, key: str, n: int) -> dict[str, list[str]]:
+    """Up to ``n`` values of each column that has any, as text, in key order."""
+    texts = {field.name: _as_text(field) for field in df.schema if field.name != key}
+    present = melt(df, texts, "string", keep=[key]).where("value IS NOT NULL")
+    first = top_per_group(present, ["column_name"], [column(key)], n, rank="_rank")
+    in_order = F.sort_array(F.collect_list(F.struct("_rank", "value")))["value"]
+    return dict(first.groupBy("column_name").agg(in_order).collect())
+
+
 def feature_description(df: DataFrame, key: str, examples: int = 3) -> DataFrame:
     """Each column's type, number of distinct values and first values in source order."""
     features = df.drop(key)
-    texts = {f.name: nan_as_null(f).cast("string") for f in features.schema}
-    present = melt(df, texts, "string", keep=[key]).where("value IS NOT NULL")
-    first_values = (
-        top_per_group(present, ["column_name"], [column(key)], examples, rank="_rank")
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list(F.struct("_rank", "value")))["value"].alias("examples"))
-    )
-    return (
-        column_counts(features)
-        .join(F.broadcast(first_values), "column_name", "left")
-        .select(
-            "column_name",
-            "data_type",
-            "distinct_values",
-            F.concat_ws("; ", "examples").alias("examples"),
-        )
+    found = _first_values(leading_rows(df, key, _LIKELY_EXAMPLE_ROWS), key, examples)
+    sparse = [name for name in features.columns if len(found.get(name, ())) < examples]
+    if sparse:
+        found |= _first_values(df.select(*columns([key, *sparse])), key, examples)
+    listed = constant_array("; ".join(found.get(name, ())) for name in features.columns)
+    return column_counts(features).select(
+        "column_name",
+        "data_type",
+        "distinct_values",
+        listed[F.col("position") - 1].alias("examples"),
     )
 
 
@@ -184,7 +197,7 @@ def approximate_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 40
             F.when(present, F.xxhash64(value)).alias("digest"), number.alias("number")
         )
     figures = (
-        melt(df.coalesce(MAX_PARTIAL_RESULTS), cells, "struct<digest: bigint, number: double>")
+        melt(limit_tasks(df), cells, "struct<digest: bigint, number: double>")
         .groupBy("column_name")
         .agg(
             F.count("value.digest").alias("n"),

@@ -10,6 +10,7 @@ Ties and dominant groups cost nothing extra, since they shrink to counts before
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -22,13 +23,6 @@ from firstlook.scratch import lookup_table
 
 CELL_BITS = 14
 
-# Veltkamp's split rounds to CELL_BITS significant bits, so the first pass needs no known range.
-# The clamp keeps the product finite; the extreme values it lumps together are split later.
-_CLAMPED = "least(greatest(value, -1e290), 1e290)"
-_STRETCHED = f"({_CLAMPED} * {2 ** (53 - CELL_BITS) + 1}D)"
-_FIRST_CELL = f"{_STRETCHED} - ({_STRETCHED} - {_CLAMPED})"
-_INNER_CELL = f"floor(try_divide(value - _low, _high - _low) * {2**CELL_BITS})"
-
 
 class Quartiles(NamedTuple):
     """The five-number summary of one column."""
@@ -40,77 +34,77 @@ class Quartiles(NamedTuple):
     maximum: float
 
 
-FIVE_NUMBERS = Quartiles(0.0, 0.25, 0.5, 0.75, 1.0)._asdict()
+def count_cells(values: DataFrame, by: Sequence[str], bits: int = CELL_BITS) -> DataFrame:
+    """Summarise each group's non-null ``value`` as disjoint cells ``(_low, _high, _size)``.
+
+    A cell holds the values that round to the same ``bits`` significant bits. No range has to be
+    known beforehand, and the number of cells does not grow with the number of rows.
+    """
+    # Veltkamp's split does the rounding. The clamp keeps its product finite.
+    clamped = "least(greatest(value, -1e290), 1e290)"
+    stretched = f"({clamped} * {2 ** (53 - bits) + 1}D)"
+    return _count(values.where("value IS NOT NULL"), by, f"{stretched} - ({stretched} - {clamped})")
+
+
+def split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace a few ``cells`` per group with finer ones, which inherit any further columns."""
+    inherited = [name for name in cells.columns if name not in ("_low", "_high")]
+    inside = join_groups(values, cells, by).where("value BETWEEN _low AND _high")
+    step = f"floor(try_divide(value - _low, _high - _low) * {2**CELL_BITS})"
+    return _count(inside, inherited, step)
+
+
+def _count(values: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
+    # On one 64-bit value this hash is one-to-one. Rounded doubles end in zero bits and would
+    # otherwise crowd into a few slots of Spark's aggregation table.
+    cells = values.groupBy(*map(quote, by), F.expr(f"xxhash64({cell}) AS _cell")).agg(
+        F.expr("min(value) AS _low"), F.expr("max(value) AS _high"), F.expr("count(*) AS _size")
+    )
+    return cells.drop("_cell")
 
 
 def quantile_table(
     values: DataFrame,
     by: Sequence[str],
     probabilities: Mapping[str, float],
-    weight: str | None = None,
     rank_error: float = 0.0,
 ) -> DataFrame:
-    """Quantiles of the finite numbers in column ``value``, per group.
+    """Quantiles per group of ``value``, a finite double or null as ``melt_measures`` gives it.
 
-    Returns ``(*by, n, *probabilities)`` for each group that has such a number, already computed
-    and ready to join back. Quantiles are interpolated linearly at rank ``(n - 1) * p``.
-    ``weight`` names a column of repeat counts. A positive ``rank_error`` saves passes by
-    accepting values whose rank is off by at most that share of ``n``.
+    Returns ``(*by, n, *probabilities)`` for each group that has a value, already computed and
+    ready to join back. Quantiles are interpolated linearly at rank ``(n - 1) * p``. A positive
+    ``rank_error`` saves work by accepting values whose rank is off by that share of ``n``.
     """
     if not all(0 <= probability <= 1 for probability in probabilities.values()):
         raise ValueError("probabilities must lie between 0 and 1")
-    groups = [quote(name) for name in by]
-    values = values.where("abs(value) < double('inf')").selectExpr(
-        *groups, "double(value) AS value", f"{quote(weight) if weight else '1L'} AS _weight"
-    )
+    bits = min(CELL_BITS, 1 + math.ceil(-math.log2(rank_error))) if rank_error else CELL_BITS
+    group = ", ".join(map(quote, by))
     unsettled = " OR ".join(f"{quote(name)} IS NULL" for name in probabilities)
-    cells = _first_cells(values, groups)
+
+    # Column _first is the rank, from 0, of a cell's lowest value.
+    cells = count_cells(values, by, bits).selectExpr(
+        "*", f"{_values_below(group)} AS _first", f"sum(_size) OVER (PARTITION BY {group}) AS n"
+    )
     while True:
-        found = lookup_table(_read_ranks(cells, groups, probabilities, rank_error))
+        found = lookup_table(_read_ranks(cells, by, probabilities, rank_error))
         if found.where(unsettled).isEmpty():
             return found.drop("_cells")
-        wanted = found.selectExpr(*groups, "n", "inline(_cells)")
-        cells = _inner_cells(join_groups(values, wanted, by), groups)
-
-
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    return values.groupBy(*keys, F.expr(cell)).agg(
-        F.expr("sum(_weight) AS _size"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
-    )
+        finer = split_cells(values, found.selectExpr(*map(quote, by), "n", "inline(_cells)"), by)
+        # One shuffle by group serves both this window and the aggregate that follows.
+        cells = finer.repartition(*map(quote, by)).withColumn(
+            "_first", F.expr(f"_first + {_values_below(f'{group}, _first')}")
+        )
 
 
-def _size_of_lower_cells(keys: Sequence[str]) -> str:
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY _low ROWS UNBOUNDED PRECEDING"
+def _values_below(partition: str) -> str:
+    window = f"PARTITION BY {partition} ORDER BY _low ROWS UNBOUNDED PRECEDING"
     return f"sum(_size) OVER ({window}) - _size"
 
 
-def _first_cells(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Cells over the whole number line, each with the rank ``_first`` of its lowest value."""
-    return _count_cells(values, groups, _FIRST_CELL).selectExpr(
-        *groups,
-        "_low",
-        "_high",
-        "_size",
-        f"{_size_of_lower_cells(groups)} AS _first",
-        f"sum(_size) OVER (PARTITION BY {', '.join(groups)}) AS n",
-    )
-
-
-def _inner_cells(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Finer cells inside the wanted cells of the previous pass."""
-    outer = [*groups, "n", "_first"]
-    inside = candidates.where("value BETWEEN _low AND _high")
-    # One shuffle by group serves both the window here and the aggregate that follows.
-    cells = _count_cells(inside, outer, _INNER_CELL).repartition(*groups)
-    return cells.selectExpr(
-        *groups, "_low", "_high", "_size", f"_first + {_size_of_lower_cells(outer)} AS _first", "n"
-    )
-
-
 def _read_ranks(
-    cells: DataFrame, groups: Sequence[str], probabilities: Mapping[str, float], rank_error: float
+    cells: DataFrame, by: Sequence[str], probabilities: Mapping[str, float], rank_error: float
 ) -> DataFrame:
-    """Per group: each quantile, null while unsettled, and the cells (two per quantile at most)."""
+    """Per group: each quantile, null while unsettled, and its ``_cells``, two at most."""
     last = "_first + _size - 1"
     settled = f"(_low = _high OR _size <= {float(rank_error)!r}D * n)"
 
@@ -129,7 +123,7 @@ def _read_ranks(
         )
     return (
         cells.where(" OR ".join(wanted))
-        .groupBy(*groups, "n")
+        .groupBy(*map(quote, by), "n")
         .agg(*quantiles, F.expr("collect_list(struct(_low, _high, _first)) AS _cells"))
     )
 
@@ -147,7 +141,7 @@ def column_quantiles(
 
 def column_quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, Quartiles]:
     """The five-number summary of each column that has a finite value."""
-    found = column_quantiles(df, cols, list(FIVE_NUMBERS.values()))
+    found = column_quantiles(df, cols, [0.0, 0.25, 0.5, 0.75, 1.0])
     return {name: Quartiles(*numbers) for name, numbers in found.items()}
 
 

@@ -8,26 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array, unused_name
+from firstlook.partitioning import limit_tasks
 from firstlook.scratch import materialize
 
-# One task merges the partial results of a top-k or a sketch. Capping the number of tasks that
-# produce them bounds its input, however many files the table has.
-MAX_PARTIAL_RESULTS = 20_000
-
 
 def first_rows(df: DataFrame, order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The ``n`` lowest rows by the values of ``order``, numbered from 1 in a leading column."""
     keyed = df.select(F.struct(*order).alias("place"), F.struct(*columns(df.columns)).alias("row"))
-    lowest = keyed.coalesce(MAX_PARTIAL_RESULTS).orderBy("place").limit(n)
+    lowest = limit_tasks(keyed).orderBy("place").limit(n)
     in_order = """array_sort(collect_list(struct(place, row)),
                              (a, b) -> int(a.place > b.place) - int(a.place < b.place))"""
     numbered = lowest.selectExpr(f"posexplode({in_order})")
     return numbered.select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
+def leading_rows(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest values of a unique ``key``, in no particular order.
+
+    Only the key is read in full; its cut-off lets the scan skip nearly all other data.
+    """
+    lowest = limit_tasks(df.select(column(key))).orderBy(column(key)).limit(n)
+    return df.where(column(key) <= lowest.select(F.max(column(key))).scalar())
+
+
 def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows in source order, led by their ``position``."""
-    return first_rows(df, [column(key)], n, unused_name("position", df.columns))
+    position = unused_name("position", df.columns)
+    return first_rows(leading_rows(df, key, n), [column(key)], n, position)
 
 
 def top_per_group(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, constant_array
+from firstlook.functions.columns import column, columns, constant_array, quote
 from firstlook.functions.numbers import measure
 
 
@@ -16,16 +16,23 @@ def melt(
 ) -> DataFrame:
     """One row of ``(*keep, column_name, value)`` per input row and named cell."""
     values = F.array(*cells.values()).cast(f"array<{value_type}>")
-    kept = columns(keep)
-    return df.select(*kept, F.posexplode(values).alias("_place", "value")).select(
-        *kept, constant_array(cells)[F.col("_place")].alias("column_name"), "value"
-    )
+    return _unpack(df, list(cells), values, F.col("value"), keep)
 
 
 def melt_measures(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns in long form; ``value`` is null where a cell is null, NaN or infinite."""
-    cells = {name: column(name).cast("double") for name in cols}
-    return melt(df, cells, "double", keep).withColumn("value", measure("value"))
+    numbers = ", ".join(f"double({quote(name)})" for name in cols)
+    values = F.expr(f"CAST(array({numbers}) AS array<double>)")
+    return _unpack(df, cols, values, measure("value"), keep)
+
+
+def _unpack(
+    df: DataFrame, names: Sequence[str], values: Column, value: Column, keep: Sequence[str]
+) -> DataFrame:
+    kept = columns(keep)
+    return df.select(*kept, F.posexplode(values).alias("_place", "value")).select(
+        *kept, constant_array(names)[F.col("_place")].alias("column_name"), value.alias("value")
+    )
 
 
 def join_groups(

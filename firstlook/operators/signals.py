@@ -22,7 +22,7 @@ from firstlook.functions.recordings import (
 from firstlook.operators.categories import pivot_mean
 from firstlook.operators.classifiers import nearest_centroid
 from firstlook.operators.distributions import bin_range, count_bins
-from firstlook.operators.outliers import box_stats, outlier_summary
+from firstlook.operators.outliers import box_stats, iqr_bounds, outlier_summary
 
 SAMPLE_RATE_HZ = 12_000
 SEGMENT_SAMPLES = 4096
@@ -131,7 +131,8 @@ def pooled_outlier_share(samples: DataFrame, k: float = 3.0, rank_error: float =
     are still counted exactly against the resulting fences.
     """
     labelled = with_labels(classified(samples))
-    summary = outlier_summary(labelled, ["amplitude"], k, ["fault_class"], rank_error)
+    bounds = iqr_bounds(labelled, ["amplitude"], k, ["fault_class"], rank_error)
+    summary = outlier_summary(labelled, ["amplitude"], ["fault_class"], bounds)
     return summary.drop("column_name").withColumnRenamed("rows", "samples")
 
 
@@ -146,7 +147,9 @@ def representative_recording(samples: DataFrame, load: int = 0) -> DataFrame:
     return samples.join(F.broadcast(one_per_class), "recording", "left_semi")
 
 
-def waveforms(samples: DataFrame, n: int = SEGMENT_SAMPLES, fs: float = SAMPLE_RATE_HZ) -> DataFrame:
+def waveforms(
+    samples: DataFrame, n: int = SEGMENT_SAMPLES, fs: float = SAMPLE_RATE_HZ
+) -> DataFrame:
     """The analysis segments on a time axis, with invalid amplitudes as null."""
     return with_labels(signal_segment(samples, n, fs)).select(
         "fault_class", "recording", "idx", "t_ms", measure("amplitude").alias("amplitude")

@@ -73,7 +73,7 @@ def power_spectrum(
         .groupBy("recording")
         .agg(F.count("*").alias("length"), _gather(F.col("idx")).alias("stretch"))
     )
-    periodogram = F.arrow_udf(_periodograms, "array<double>", F.ArrowUDFType.SCALAR)
+    periodogram = F.arrow_udf(_periodograms, "array<double>")
     bins = F.posexplode(periodogram("stretch")).alias("bin", "power")
     spectrum = (
         with_labels(stretches)

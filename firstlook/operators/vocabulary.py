@@ -109,8 +109,9 @@ def shared_terms(frequent: DataFrame, a: str, b: str) -> DataFrame:
 def vocabulary_overlap(frequent: DataFrame, a: str, b: str) -> DataFrame:
     """One row: the sizes ``only_{a}_words``, ``only_{b}_words`` and ``shared_words``."""
     sets = {f"only_{a}_words": f"only_{a}", f"only_{b}_words": f"only_{b}", "shared_words": SHARED}
+    membership = F.col("membership")
     return term_membership(frequent, a, b).select(
-        *[F.count_if(F.col("membership") == of).cast("int").alias(name) for name, of in sets.items()]
+        *[F.count_if(membership == value).cast("int").alias(name) for name, value in sets.items()]
     )
 
 

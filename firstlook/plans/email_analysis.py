@@ -70,9 +70,8 @@ def analyse_emails(
             "sparsity": lambda: sparsity(per_email, len(matrix.words)),
         }
         summary = publish(spark, output_dir, csv=results)["summary"]
-    report = summary.withColumns(
-        {"avg_words": F.bround("avg_words", 1), "tfidf_shape": F.array("total_emails", "tfidf_terms")}
-    )
+    shape = F.array("total_emails", "tfidf_terms")
+    report = summary.withColumns({"avg_words": F.bround("avg_words", 1), "tfidf_shape": shape})
     write_json_report(report, f"{output_dir}/report")
     return summary
 

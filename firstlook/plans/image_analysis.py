@@ -25,6 +25,7 @@ def analyse_images(spark: SparkSession, source: DataFrame | str, output_dir: str
     catalog = portraits.label_images(ingest_images(spark, files, output_dir))
     flags = image_quality.quality_gate(catalog)
     readable = catalog.where("readable")
+    examples, audited = portraits.example_images(readable), portraits.audit_draws(readable)
     written = publish(
         spark,
         output_dir,
@@ -38,8 +39,8 @@ def analyse_images(spark: SparkSession, source: DataFrame | str, output_dir: str
             "quality_tests": lambda: image_quality.quality_report(flags),
         },
         parquet={
-            "example_thumbnails": lambda: with_thumbnails(portraits.example_images(readable), files),
-            "audit_thumbnails": lambda: with_thumbnails(portraits.audit_draws(readable), files),
+            "example_thumbnails": lambda: with_thumbnails(examples, files),
+            "audit_thumbnails": lambda: with_thumbnails(audited, files),
         },
     )
     rounded = {name: F.bround(name, 1) for name in ("avg_brightness", "ok_quality_pct")}

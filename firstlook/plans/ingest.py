@@ -50,11 +50,10 @@ def ingest_csv(
 def ingest_recordings(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Write MAT files as the labelled table ``samples``, and list the ``unreadable`` ones."""
     blocks = recordings.decode_recordings(read_files(spark, source, RECORDING_SUFFIX))
-    samples = recordings.block_samples(with_labels(blocks))
-    results = {
-        "samples": lambda: samples.select("recording", "idx", "fault_class", "load_hp", "amplitude"),
-        "unreadable": lambda: recordings.unreadable_recordings(blocks),
-    }
+    samples = recordings.block_samples(with_labels(blocks)).select(
+        "recording", "idx", "fault_class", "load_hp", "amplitude"
+    )
+    results = {"samples": lambda: samples, "unreadable": lambda: recordings.unreadable_recordings(blocks)}
     return publish(spark, output_dir, parquet=results)["samples"]
 
 

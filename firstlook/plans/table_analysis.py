@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array, unused_name
@@ -57,28 +57,28 @@ def analyse_table(
                 profile.missing_report(table.drop(key)), f"{output_dir}/column_types"
             ).collect(),
         )
-        selections, counts, rows_after = run_together(
+        (selections, sizes), counts, head, box_bounds = run_together(
             spark,
             lambda: _selections(stages),
             lambda: materialize(
                 categories.category_counts(stages.banded, stages.categorical), work_dir
             ),
-            stages.deduplicated.count,
+            lambda: materialize(preview(stages.final, key), work_dir),
+            lambda: outliers.iqr_bounds(stages.enriched, stages.numeric[:BOX_PLOT_COLUMNS]),
         )
-        _, *selected_rows = run_together(
+        rows_after, *selected_rows = sizes
+        publish(
             spark,
-            lambda: publish(
-                spark,
-                output_dir,
-                parquet=_row_level_results(stages, key, entity, work_dir),
-                csv={
-                    **{name: partial(rows.select, "*") for name, rows in selections.items()},
-                    **_numeric_results(stages, key),
-                    **_category_results(stages, key, counts, rows_after, work_dir),
-                    **_previews(table, stages, key),
-                },
-            ),
-            *[rows.count for rows in selections.values()],
+            output_dir,
+            parquet=_row_level_results(stages, key, entity, box_bounds, work_dir),
+            csv={
+                **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
+                **_numeric_results(stages, key, box_bounds),
+                **_previews(table, stages, key, head, counts, work_dir),
+                "category_list": lambda: categories.category_list(counts),
+                "top_categories": lambda: categories.top_categories(counts),
+                "rare_categories": lambda: categories.rare_categories(counts, rows_after),
+            },
         )
 
     rows_before = column_types[0].total_rows
@@ -100,30 +100,32 @@ def analyse_table(
     return summary
 
 
-def _selections(stages: Stages) -> dict[str, DataFrame]:
-    """The three filters of the clipped rows. One that lacks its columns selects nothing.
+def _selections(stages: Stages) -> tuple[dict[str, Column], Row]:
+    """The three filters of the clipped rows, and the number of all rows and of each selection.
 
-    The high-total filter sums every numeric feature, the row total among them.
+    The high-total filter sums every numeric feature, the row total among them. A filter that
+    lacks its columns selects nothing.
     """
     rows, numeric = stages.clipped, stages.numeric
-    high_total, medians = run_together(
+    threshold, medians = run_together(
         rows.sparkSession,
-        lambda: filters.filter_total_quantile(rows, numeric),
+        lambda: filters.total_quantile(rows, numeric),
         lambda: column_medians(rows, numeric[:2]),
     )
-    needs_and_rows = {
-        "filter_high_total": (2, high_total),
-        "filter_first_median": (1, filters.filter_all_medians(rows, numeric[:1], medians)),
-        "filter_both_medians": (2, filters.filter_all_medians(rows, numeric[:2], medians)),
-    }
-    return {
-        name: selected if len(numeric) >= needed else rows.limit(0)
-        for name, (needed, selected) in needs_and_rows.items()
+    has_one, has_two = len(numeric) >= 1, len(numeric) >= 2
+    tests = {
+        "filter_high_total": filters.reaches_total(numeric, threshold) & has_two,
+        "filter_first_median": filters.reaches_medians(numeric[:1], medians) & has_one,
+        "filter_both_medians": filters.reaches_medians(numeric[:2], medians) & has_two,
     }
+    return tests, rows.select(F.count("*"), *map(F.count_if, tests.values())).first()
 
 
-def _row_level_results(stages: Stages, key: str, entity: str | None, work_dir: str) -> Results:
+def _row_level_results(
+    stages: Stages, key: str, entity: str | None, box_bounds: DataFrame, work_dir: str
+) -> Results:
     rows, numeric = stages.enriched, stages.numeric
+    boxed = numeric[:BOX_PLOT_COLUMNS]
 
     def line_series() -> DataFrame:
         if len(numeric) < 3:
@@ -134,54 +136,55 @@ def _row_level_results(stages: Stages, key: str, entity: str | None, work_dir: s
         "line_series": line_series,
         "prepared": lambda: stages.final,
         "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
-        "box_points": lambda: outliers.outlying_points(rows, numeric[:BOX_PLOT_COLUMNS], key),
+        "box_points": lambda: outliers.outlying_points(rows, boxed, key, bounds=box_bounds),
         "missing_mask": lambda: profile.missing_mask(rows, key),
     }
 
 
-def _numeric_results(stages: Stages, key: str) -> Results:
+def _numeric_results(stages: Stages, key: str, box_bounds: DataFrame) -> Results:
     rows, numeric = stages.enriched, stages.numeric
+    boxed = numeric[:BOX_PLOT_COLUMNS]
     cleaned = [*numeric[:CLEANED_HISTOGRAM_COLUMNS], *map(noisy_name, numeric[:NOISY_COLUMNS])]
     return {
         "feature_description": lambda: profile.feature_description(rows, key),
-        "outliers": lambda: outliers.outlier_summary(stages.deduplicated, numeric).where("n > 0"),
-        "correlations": lambda: distributions.correlation_matrix(stages.filled, numeric),
-        "missing_values": lambda: profile.missing_report(rows.drop(key)),
-        "box_stats": lambda: outliers.box_stats(rows, numeric[:BOX_PLOT_COLUMNS]),
         "histograms": lambda: distributions.histogram(rows, numeric),
         "histograms_overview": lambda: distributions.histogram(rows, numeric, OVERVIEW_BINS),
         "histograms_cleaned": lambda: distributions.histogram(stages.noisy, cleaned, OVERVIEW_BINS),
+        "correlations": lambda: distributions.correlation_matrix(stages.filled, numeric),
+        "missing_values": lambda: profile.missing_report(rows.drop(key)),
+        "box_stats": lambda: outliers.box_stats(rows, boxed, bounds=box_bounds),
+        "outliers": lambda: outliers.outlier_summary(
+            stages.deduplicated, numeric, bounds=stages.bounds
+        ).where("n > 0"),
     }
 
 
-def _category_results(
-    stages: Stages, key: str, counts: DataFrame, rows: int, work_dir: str
+def _previews(
+    table: DataFrame, stages: Stages, key: str, head: DataFrame, counts: DataFrame, work_dir: str
 ) -> Results:
-    head = preview(stages.banded, key)
+    """The first rows of each stage. From clipping on, stages only add columns to ``head``."""
+
+    def head_of(stage: DataFrame) -> DataFrame:
+        return head.drop(*set(stages.final.columns).difference(stage.columns))
 
     def label_encoded() -> DataFrame:
         # Codes follow first appearance, so the first rows' codes depend on no later row.
-        return encoding.label_encode(head, stages.categorical, key, work_dir).orderBy(column(key))
+        coded = encoding.label_encode(head_of(stages.banded), stages.categorical, key, work_dir)
+        return coded.sortWithinPartitions(column(key))
+
+    def one_hot() -> DataFrame:
+        return encoding.expand_levels(head_of(stages.banded), encoding.small_levels(counts))
 
     return {
         "preview_label_encoded": label_encoded,
-        "preview_one_hot": lambda: encoding.expand_levels(head, encoding.small_levels(counts)),
-        "category_list": lambda: categories.category_list(counts),
-        "top_categories": lambda: categories.top_categories(counts),
-        "rare_categories": lambda: categories.rare_categories(counts, rows),
-    }
-
-
-def _previews(table: DataFrame, stages: Stages, key: str) -> Results:
-    shown = {
-        "raw": table,
-        "filled": stages.filled,
-        "clipped": stages.clipped,
-        "noisy": stages.noisy,
-        "banded": stages.banded,
-        "final": stages.final,
+        "preview_one_hot": one_hot,
+        "preview_raw": lambda: preview(table, key),
+        "preview_filled": lambda: preview(stages.filled, key),
+        "preview_clipped": lambda: head_of(stages.clipped),
+        "preview_noisy": lambda: head_of(stages.noisy),
+        "preview_banded": lambda: head_of(stages.banded),
+        "preview_final": lambda: head,
     }
-    return {f"preview_{name}": partial(preview, rows, key) for name, rows in shown.items()}
 
 
 def _report(summary: DataFrame, stages: Stages) -> DataFrame:

@@ -14,7 +14,7 @@ from firstlook.functions.numbers import row_total
 from firstlook.operators import cleaning, features, roles
 from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
-from firstlook.operators.outliers import winsorize
+from firstlook.operators.outliers import iqr_bounds, winsorize
 from firstlook.operators.quantiles import column_quartiles
 from firstlook.scratch import materialize, workspace
 from firstlook.session import run_together
@@ -28,11 +28,12 @@ class Stages:
     """The table after each step of the preparation, and the roles of its columns.
 
     ``numeric`` is the measures and their total; ``categorical`` is the text columns of
-    ``banded``.
+    ``banded``. ``bounds`` holds the fences of ``deduplicated`` at which it was clipped.
     """
 
     numeric: list[str]
     categorical: list[str]
+    bounds: DataFrame
     enriched: DataFrame
     filled: DataFrame
     deduplicated: DataFrame
@@ -76,12 +77,29 @@ def prepare_stages(
     medians = {name: summary.median for name, summary in quartiles.items()}
     filled = cleaning.impute_mode(cleaning.impute_median(enriched, measures, medians), texts, modes)
     deduplicated = materialize(cleaning.drop_duplicate_rows(filled, key), work_dir)
-    clipped = winsorize(deduplicated, numeric)
-    noisy = features.add_noise(clipped, numeric[:NOISY_COLUMNS], key)
-    banded = features.quantile_band(noisy, numeric[0], f"{numeric[0]}_band") if numeric else noisy
-    final = features.combine_categories(banded, [names.band, names.dominant], names.profile)
-    categorical = roles.columns_by_role(banded, roles.CATEGORICAL, [key])
-    return Stages(numeric, categorical, enriched, filled, deduplicated, clipped, noisy, banded, final)
+
+    bounds = iqr_bounds(deduplicated, numeric)
+    clipped = winsorize(deduplicated, numeric, bounds)
+    noisy = banded = clipped
+    if numeric:
+        noisy, edges = run_together(
+            df.sparkSession,
+            lambda: features.add_noise(clipped, numeric[:NOISY_COLUMNS], key),
+            lambda: features.band_edges(clipped, numeric[0]),
+        )
+        banded = features.quantile_band(noisy, numeric[0], f"{numeric[0]}_band", edges=edges)
+    return Stages(
+        numeric=numeric,
+        categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
+        bounds=bounds,
+        enriched=enriched,
+        filled=filled,
+        deduplicated=deduplicated,
+        clipped=clipped,
+        noisy=noisy,
+        banded=banded,
+        final=features.combine_categories(banded, [names.band, names.dominant], names.profile),
+    )
 
 
 def prepare_table(
@@ -108,8 +126,7 @@ def cleaning_effect(df: DataFrame, key: str) -> DataFrame:
         "deduplicated": deduplicated,
         "clipped": winsorize(deduplicated, measures),
     }
-    stacked = reduce(
-        DataFrame.union,
-        [rows.select(F.lit(name).alias("stage"), *columns(measures)) for name, rows in stages.items()],
-    )
-    return column_summary(stacked, measures, by=["stage"])
+    named = [
+        rows.select(F.lit(name).alias("stage"), *columns(measures)) for name, rows in stages.items()
+    ]
+    return column_summary(reduce(DataFrame.union, named), measures, by=["stage"])

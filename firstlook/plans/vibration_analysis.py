@@ -79,7 +79,9 @@ def signal_summary(catalog: DataFrame, samples: DataFrame, features: DataFrame)
 
 def _report(summary: DataFrame, catalog: DataFrame) -> DataFrame:
     figures = F.struct(
-        "files", F.bround("mean_rms", 4).alias("rms"), F.bround("mean_kurtosis", 2).alias("kurtosis")
+        "files",
+        F.bround("mean_rms", 4).alias("rms"),
+        F.bround("mean_kurtosis", 2).alias("kurtosis"),
     )
     classes = F.map_from_entries(F.sort_array(F.collect_list(F.struct("fault_class", figures))))
     loads = catalog.select(F.sort_array(F.collect_set("load_hp"))).scalar()

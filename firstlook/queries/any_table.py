@@ -34,7 +34,8 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
                     ELSE 'other' END AS role,
                (SELECT count(*) FROM {table}) AS total_rows,
                (SELECT count(*) FROM {table}) - count(cell) AS missing,
-               count(DISTINCT if(type = 'DOUBLE' AND cell = '-0.0', '0.0', cell)) AS distinct_values,
+               count(DISTINCT if(type = 'DOUBLE' AND cell = '-0.0', '0.0', cell))
+                   AS distinct_values,
                type = 'VARCHAR' AND row_number() OVER (
                    PARTITION BY type ORDER BY count(DISTINCT cell) DESC, cid) = 1 AS is_entity
         FROM pragma_table_info('{table}')

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.functions.numbers import double, row_total
+from firstlook.functions.numbers import row_total
 from firstlook.operators import cleaning, encoding, features, filters, outliers
 from firstlook.operators.quantiles import column_medians
 from firstlook.plans.table_exports import export_one_hot, export_retyped
@@ -106,14 +106,9 @@ FROM (SELECT row_id, total_population,
 
 def population_filter_high_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most populous quarter of the rows, ties included."""
-    table = load(spark, data_dir, "population")
-    threshold = filters.total_quantile(table, AGE_COLUMNS)
-    return filters.filter_total_quantile(table, AGE_COLUMNS, threshold=threshold).select(
-        ROW_KEY,
-        "location",
-        row_total(AGE_COLUMNS).alias(CENSUS_NAMES.total),
-        double(threshold).alias("threshold"),
-    )
+    selected = filters.filter_total_quantile(load(spark, data_dir, "population"), AGE_COLUMNS)
+    total = row_total(AGE_COLUMNS).alias(CENSUS_NAMES.total)
+    return selected.select(ROW_KEY, "location", total, "threshold")
 
 
 FILTER_HIGH_TOTAL_SQL = f"""

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators import distributions, outliers
+from firstlook.operators.peeling import peel_outliers
 from firstlook.plans.table_exports import export_box_plots
 from firstlook.queries import sql_parts as sql
 from firstlook.queries.datasets import AGE_COLUMNS, ROW_KEY, load
@@ -56,7 +57,7 @@ FROM ({_FENCED_AGES}) GROUP BY column_name, lower_fence, upper_fence"""
 
 def population_outlier_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier test repeated until it finds nothing, which exposes masked outliers."""
-    return outliers.peel_outliers(load(spark, data_dir, "population"), AGE_COLUMNS)
+    return peel_outliers(load(spark, data_dir, "population"), AGE_COLUMNS)
 
 
 OUTLIER_PEELING_SQL = f"""

@@ -62,7 +62,8 @@ def email_pseudo_text(spark: SparkSession, data_dir: str) -> DataFrame:
 PSEUDO_TEXT_SQL = f"""
 SELECT row_id, email_no, coalesce(words, 'empty') AS pseudo_text
 FROM emails LEFT JOIN (
-    SELECT row_id, rtrim(string_agg(repeat(term || ' ', least(n, 3)), '' ORDER BY position)) AS words
+    SELECT row_id,
+           rtrim(string_agg(repeat(term || ' ', least(n, 3)), '' ORDER BY position)) AS words
     FROM ({CELLS_SQL}) WHERE position <= 200 AND n > 0 GROUP BY row_id) USING (row_id)"""
 
 
@@ -192,7 +193,8 @@ WITH bags AS (
 model AS (
     SELECT term, ln((1 + (SELECT count(*) FROM emails)) / (1 + count(*))) + 1 AS idf
     FROM bags WHERE length(term) > 1 GROUP BY term HAVING count(*) >= 5)
-SELECT row_id, term, n, idf, n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY row_id)) AS weight
+SELECT row_id, term, n, idf,
+       n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY row_id)) AS weight
 FROM bags JOIN model USING (term)"""
 
 
@@ -207,7 +209,7 @@ TOP_TFIDF_TERMS_SQL = f"""
 WITH weights AS ({TFIDF_WEIGHTS_SQL}),
 dense AS (
     SELECT row_id, {_CLASS} AS label, unnest((SELECT list(DISTINCT term) FROM weights)) AS term
-    FROM emails WHERE label IS NOT NULL),
+    FROM emails WHERE prediction IN (0, 1)),
 means AS (
     SELECT label, term, avg(coalesce(weight, 0)) AS mean_weight
     FROM dense LEFT JOIN weights USING (row_id, term) GROUP BY label, term)

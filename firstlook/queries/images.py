@@ -20,8 +20,8 @@ def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOG_SQL = r"""
-SELECT file_name, pieces[1]::BIGINT AS age, pieces[2]::BIGINT AS gender, pieces[3]::BIGINT AS race,
-       if(gender = 0, 'male', 'female') AS gender_label,
+SELECT file_name, try_cast(pieces[1] AS BIGINT) AS age, try_cast(pieces[2] AS BIGINT) AS gender,
+       try_cast(pieces[3] AS BIGINT) AS race, if(gender = 0, 'male', 'female') AS gender_label,
        CASE race WHEN 0 THEN 'white' WHEN 1 THEN 'black' WHEN 2 THEN 'asian' WHEN 3 THEN 'indian'
                  WHEN 4 THEN 'other' END AS race_label,
        CASE WHEN age < 1 THEN NULL WHEN age <= 12 THEN '0-12' WHEN age <= 18 THEN '13-18'
@@ -78,8 +78,8 @@ def image_audit_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_COHORT_SQL = f"""
-WITH c AS MATERIALIZED ({CATALOG_SQL})
-SELECT file_name, age, gender, race FROM c WHERE gender = 1 AND age > 10 AND age < 70"""
+SELECT file_name, age, gender, race FROM ({CATALOG_SQL})
+WHERE gender = 1 AND age > 10 AND age < 70"""
 
 
 def image_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ FROM ({LABELLED_SAMPLES_SQL}) GROUP BY fault_class"""
 def signal_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven vibration statistics of every 4096-sample window of whole recordings."""
     windows = signals.window_features(load(spark, data_dir, "signal_samples"))
-    return windows.select("recording", "window_no", "fault_class", "start_s", "n", *signals.FEATURES)
+    return windows.select(
+        "recording", "window_no", "fault_class", "start_s", "n", *signals.FEATURES
+    )
 
 
 _WINDOWS = f"""

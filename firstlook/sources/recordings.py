@@ -57,8 +57,10 @@ def decode_recordings(
             signal = decode(content, channel)
         except ValueError as error:
             return [(recording, None, 0, None, str(error))]
-        starts = range(0, max(len(signal), 1), BLOCK_SAMPLES)
-        return [(recording, len(signal), at, signal[at : at + BLOCK_SAMPLES], None) for at in starts]
+        return [
+            (recording, len(signal), start, signal[start : start + BLOCK_SAMPLES], None)
+            for start in range(0, max(len(signal), 1), BLOCK_SAMPLES)
+        ]
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import column
+from firstlook.partitioning import spread
 from firstlook.scratch import materialize
 from firstlook.sources.csv_tables import read_csv_table
 
@@ -16,26 +16,11 @@ LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, size_bytes bigint
 RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels binary"
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
-# Below this many bytes per core, a file may have too few row groups to keep every core busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
-
-def read_parquet(
-    spark: SparkSession, path: str, schema: str | None = None, spread_by: str | None = None
-) -> DataFrame:
-    """Read a Parquet file or folder.
-
-    Name a unique column as ``spread_by`` if each row is costly to process: a table too small
-    to occupy every core is then dealt out by that column. A large table is never shuffled.
-    """
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder, with its own schema unless one is declared."""
     filesystem.require(spark, path)
-    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if spread_by is None:
-        return table
-    cores = spark.sparkContext.defaultParallelism
-    if filesystem.size(spark, path) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return table
-    return table.repartition(cores, column(spread_by))
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -53,7 +38,8 @@ def with_row_key(df: DataFrame, key: str, work_dir: str | None = None) -> DataFr
 
     The keyed table is written out, so every later pass and retry sees the same keys.
     """
-    return materialize(df.select(F.monotonically_increasing_id().alias(key), "*"), work_dir)
+    keyed = df.select(F.monotonically_increasing_id().alias(key), "*")
+    return materialize(spread(keyed, key), work_dir)
 
 
 def stream_parquet(
