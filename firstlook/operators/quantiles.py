@@ -51,7 +51,8 @@ def split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataF
     inherited = [name for name in cells.columns if name not in ("_low", "_high")]
     inside = join_groups(values, cells, by).where("value BETWEEN _low AND _high")
     step = f"floor(try_divide(value - _low, _high - _low) * {2**CELL_BITS})"
-    return _count(inside, inherited, step)
+    finer = _count(inside.withColumn("_parent", F.col("_low")), [*inherited, "_parent"], step)
+    return finer.drop("_parent")
 
 
 def _count(values: DataFrame, by: Sequence[str], cell: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, unused_name
+from firstlook.functions.columns import column, columns
 from firstlook.operators import emails, tfidf, vocabulary
 from firstlook.operators.emails import CLASSES, EmailMatrix
 from firstlook.operators.search import search_top_k
@@ -17,7 +17,7 @@ from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_json_report, write_parquet_table
-from firstlook.sources.tables import read_table, with_row_key
+from firstlook.sources.tables import ensure_row_key, read_table
 
 
 def fit_and_store(docs: DataFrame, text: str, output_dir: str) -> TfidfModel:
@@ -43,9 +43,7 @@ def analyse_emails(
     """
     table = read_table(spark, source)
     with workspace(spark) as work_dir:
-        if key is None:
-            key = unused_name("row_id", table.columns)
-            table = with_row_key(table, key, work_dir)
+        table, key = ensure_row_key(table, key, work_dir)
         matrix = EmailMatrix(table, key, name, label)
         per_email, totals = run_together(
             spark,

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, constant_array, unused_name
+from firstlook.functions.columns import column, columns, constant_array
 from firstlook.operators import categories, distributions, encoding, filters, outliers, profile
 from firstlook.operators.features import DerivedNames, noisy_name
 from firstlook.operators.quantiles import column_medians
@@ -17,7 +17,7 @@ from firstlook.plans.table_preparation import NOISY_COLUMNS, Stages, prepare_sta
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_csv_table, write_json_report
-from firstlook.sources.tables import read_table, with_row_key
+from firstlook.sources.tables import ensure_row_key, read_table
 
 # How many of the leading numeric columns get box plots, and histograms after cleaning.
 BOX_PLOT_COLUMNS = 2
@@ -46,9 +46,7 @@ def analyse_table(
     """
     table = read_table(spark, source)
     with workspace(spark) as work_dir:
-        if key is None:
-            key = unused_name("row_id", table.columns)
-            table = with_row_key(table, key, work_dir)
+        table, key = ensure_row_key(table, key, work_dir)
         stages, entity, column_types = run_together(
             spark,
             lambda: prepare_stages(table, key, measures, names, work_dir),

@@ -16,9 +16,10 @@ from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
 from firstlook.operators.outliers import iqr_bounds, winsorize
 from firstlook.operators.quantiles import column_quartiles
-from firstlook.scratch import materialize, workspace
+from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_parquet_table
+from firstlook.sources.tables import ensure_row_key, read_table
 
 NOISY_COLUMNS = 2
 
@@ -103,15 +104,18 @@ def prepare_stages(
 
 
 def prepare_table(
-    df: DataFrame,
+    spark: SparkSession,
+    source: DataFrame | str,
     output_dir: str,
-    key: str,
+    key: str | None = None,
     measures: Sequence[str] | None = None,
     names: DerivedNames = DerivedNames(),
 ) -> DataFrame:
-    """Write the last of ``prepare_stages`` to ``output_dir/prepared`` and return it."""
-    with workspace(df.sparkSession) as work_dir:
-        stages = prepare_stages(df, key, measures, names, work_dir)
+    """Clean and enrich a table, or a CSV or Parquet path, into the table ``prepared``."""
+    table = read_table(spark, source)
+    with workspace(spark) as work_dir:
+        table, key = ensure_row_key(table, key, work_dir)
+        stages = prepare_stages(table, key, measures, names, work_dir)
         return write_parquet_table(stages.final, f"{output_dir}/prepared")
 
 
@@ -126,7 +130,9 @@ def cleaning_effect(df: DataFrame, key: str) -> DataFrame:
         "deduplicated": deduplicated,
         "clipped": winsorize(deduplicated, measures),
     }
-    named = [
-        rows.select(F.lit(name).alias("stage"), *columns(measures)) for name, rows in stages.items()
-    ]
-    return column_summary(reduce(DataFrame.union, named), measures, by=["stage"])
+    # One blank row per stage makes every stage appear, even for an empty table.
+    stacked = literal_table(df.sparkSession, [[name] for name in stages], "stage string")
+    for name, rows in stages.items():
+        named = rows.select(F.lit(name).alias("stage"), *columns(measures))
+        stacked = stacked.unionByName(named, allowMissingColumns=True)
+    return column_summary(stacked, measures, by=["stage"])

@@ -68,7 +68,7 @@ def population_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, enriched sheet that modelling starts from."""
     table = load(spark, data_dir, "population")
     output_dir = new_folder(spark, "census-preparation")
-    return prepare_table(table, output_dir, ROW_KEY, ALL_AGE_COLUMNS, CENSUS_NAMES)
+    return prepare_table(spark, table, output_dir, ROW_KEY, ALL_AGE_COLUMNS, CENSUS_NAMES)
 
 
 def population_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def population_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 _STORED_ROLE = f"""
 SELECT '{{c}}' AS column_name, {{i}} AS position,
        if(typeof(any_value({{c}})) = 'VARCHAR', 'categorical', 'numeric') AS stored_role,
-       count({sql.NUMBER.format(c="{c}::VARCHAR")}) / count(*) AS share
+       count({sql.NUMBER.format(c="{c}::VARCHAR")}) / nullif(count(*), 0) AS share
 FROM population"""
 COLUMN_ROLES_SQL = f"""
 SELECT column_name, position, stored_role,

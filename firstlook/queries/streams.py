@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlook.operators.emails import EmailMatrix
-from firstlook.queries.datasets import SCHEMAS, load, table_path
+from firstlook.queries.datasets import SCHEMAS, table_path
 from firstlook.queries.emails import CELLS_SQL
 from firstlook.queries.images import CATALOG_SQL, QUALITY_GATE_SQL
 from firstlook.queries.vibration import LABELLED_SAMPLES_SQL
@@ -78,8 +77,8 @@ FROM image_rasters LEFT JOIN ({QUALITY_GATE_SQL}) USING (file_name)"""
 
 def stream_email_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word statistics of spam and ham over all emails that have arrived."""
-    schema = emails.email_schema(EmailMatrix(load(spark, data_dir, "emails")).words)
-    arrivals = stream_parquet(spark, table_path(data_dir, "emails"), schema)
+    path = table_path(data_dir, "emails")
+    arrivals = stream_parquet(spark, path, emails.email_schema(spark, path))
     return _caught_up(emails.track_term_totals, arrivals, emails.TERM_TOTALS_SCHEMA)
 
 

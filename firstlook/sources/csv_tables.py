@@ -45,7 +45,7 @@ def split_records(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     record = F.col("record")
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     fields = F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
         F.split(record, ",")
     )

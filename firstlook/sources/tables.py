@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
+from firstlook.functions.columns import unused_name
 from firstlook.partitioning import spread
 from firstlook.scratch import materialize
 from firstlook.sources.csv_tables import read_csv_table
@@ -33,13 +34,21 @@ def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return read_parquet(spark, source)
 
 
-def with_row_key(df: DataFrame, key: str, work_dir: str | None = None) -> DataFrame:
-    """Lead the table with a unique ``key`` that rises in the order in which rows are read.
+def ensure_row_key(
+    df: DataFrame, key: str | None, work_dir: str | None = None
+) -> tuple[DataFrame, str]:
+    """The table and the name of its unique key, which is added if ``key`` is ``None``.
 
-    The keyed table is written out, so every later pass and retry sees the same keys.
+    An added key rises in the order in which rows are read. The keyed table is written out, so
+    that every later pass and retry sees the same keys.
     """
+    if key is not None:
+        if key not in df.columns:
+            raise ValueError(f"the table lacks the key column {key!r}")
+        return df, key
+    key = unused_name("row_id", df.columns)
     keyed = df.select(F.monotonically_increasing_id().alias(key), "*")
-    return materialize(spread(keyed, key), work_dir)
+    return materialize(spread(keyed, key), work_dir), key
 
 
 def stream_parquet(

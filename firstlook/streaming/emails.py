@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from firstlook.operators.emails import EmailMatrix
 from firstlook.operators.vocabulary import with_all_terms
 from firstlook.operators.word_matrix import class_cell_sums
+from firstlook.sources.tables import read_parquet
 from firstlook.streaming import sinks
 
 TERM_TOTALS_SCHEMA = """label string, term string, class_emails bigint, total bigint,
     emails_with_term bigint, mean_count double"""
 
 
-def email_schema(words: Sequence[str]) -> StructType:
-    """The schema to declare for a stream of emails that counts ``words``."""
+def email_schema(spark: SparkSession, example: str) -> StructType:
+    """The schema to declare for a stream of emails with the words of the table at ``example``."""
     schema = StructType().add("row_id", "long").add("email_no", "string")
-    for word in words:
+    for word in EmailMatrix(read_parquet(spark, example)).words:
         schema.add(word, "long")
     return schema.add("prediction", "integer")
 
