@@ -34,6 +34,11 @@ def constant_array(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which later filters cannot copy into themselves."""
+    return F.explode(F.array(value))
+
+
 def unused_name(name: str, taken: Iterable[str]) -> str:
     """``name``, numbered if needed to differ from all taken names by more than case."""
     folded = {other.casefold() for other in taken}

@@ -58,13 +58,15 @@ class EmailMatrix:
         """Each email's identity, its ``extra`` columns and its ``doc_lengths``."""
         return word_matrix.doc_lengths(self.table, self.words, [*columns(self.identity), *extra])
 
-    def pseudo_text(self) -> Column:
-        """The stand-in text that TF-IDF and search work on."""
-        return word_matrix.reconstruct_text(self.words).alias("pseudo_text")
-
     def texts(self) -> DataFrame:
-        """Each email's identity and ``pseudo_text``."""
-        return self.table.select(*columns(self.identity), self.pseudo_text())
+        """Each email's identity and its stand-in ``pseudo_text``."""
+        text = word_matrix.reconstruct_text(self.words).alias("pseudo_text")
+        return self.table.select(*columns(self.identity), text)
+
+    def bags(self) -> tuple[DataFrame, list[str]]:
+        """Each email's identity and the word counts ``bag`` of that text, and the words counted."""
+        terms, bag = word_matrix.text_bag(self.words)
+        return self.table.select(*columns(self.identity), bag.alias("bag")), terms
 
     def term_totals(self, both_classes: bool = False) -> DataFrame:
         """Every word's figures per class; with ``both_classes`` also for one without emails."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.categories import fixed_band, map_codes
-from firstlook.functions.columns import constant_array
+from firstlook.functions.columns import computed_once, constant_array
 from firstlook.operators.categories import class_balance, crosstab
 from firstlook.operators.distributions import histogram
 from firstlook.operators.filters import filter_cohort
@@ -29,18 +29,19 @@ AGE_BANDS = ("0-12", "13-18", "19-30", "31-45", "46-60", "61+")
 # Labels are audited on people strictly between these ages.
 AUDIT_AGES = (10, 70)
 
-_THREE_CODES = r"\A(?:[+-]?[0-9]{1,18}_){2}[+-]?[0-9]{1,18}(?:_|\z)"
+_THREE_CODES = r"\A([+-]?[0-9]{1,18}_[+-]?[0-9]{1,18}_[+-]?[0-9]{1,18})(?:_|\.jpg\z)"
 
 
 def parse_image_names(files: DataFrame) -> DataFrame:
     """Add ``age``, ``gender`` and ``race``; all are null if the name does not carry them."""
     name = F.col("file_name")
-    stem = F.replace(F.left(name, F.length(name) - len(IMAGE_SUFFIX)), F.lit(".chip"))
-    pieces = F.when(name.endswith(IMAGE_SUFFIX) & stem.rlike(_THREE_CODES), F.split(stem, "_", 4))
-    codes = {code: F.get("_pieces", place).cast("bigint") for place, code in enumerate(CODES)}
-    # A generator is a barrier to filters, which would otherwise repeat the parsing.
-    parsed = files.withColumn("_pieces", F.explode(F.array(pieces)))
-    return parsed.withColumns(codes).drop("_pieces")
+    found = F.regexp_extract(F.replace(name, F.lit(".chip")), _THREE_CODES, 1)
+    codes = {
+        code: F.substring_index(F.substring_index("_codes", "_", place), "_", -1).try_cast("bigint")
+        for place, code in enumerate(CODES, start=1)
+    }
+    parsed = files.withColumn("_codes", computed_once(F.when(name.endswith(IMAGE_SUFFIX), found)))
+    return parsed.withColumns(codes).drop("_codes")
 
 
 def label_images(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column
+from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import random_bits
 from firstlook.operators.ranking import first_rows, top_per_group
 
@@ -25,12 +25,15 @@ def sample_per_class(df: DataFrame, by: str, key: str, n: int = 6, seed: int = 0
 
 def audit_sample(df: DataFrame, by: str, key: str, draws: int = 6, seed: int = 0) -> DataFrame:
     """``draws`` independent one-row draws from every class, so a row may come twice."""
-    tickets = [
-        F.struct(
-            F.lit(draw).alias("draw"), random_bits(column(key), seed, str(draw)).alias("_ticket")
-        )
-        for draw in range(1, draws + 1)
+    others = [name for name in df.columns if name != by]
+    winners = [
+        F.min_by("_row", random_bits(column(key), seed, str(draw))) for draw in range(1, draws + 1)
     ]
-    entries = df.select("*", F.inline(F.array(*tickets)))
-    winners = top_per_group(entries, [by, "draw"], [F.col("_ticket"), column(key)], 1, "_rank")
-    return winners.drop("_ticket", "_rank")
+    return (
+        df.withColumn("_row", F.struct(*columns(others)))
+        .groupBy(column(by))
+        .agg(F.array(*winners).alias("_winners"))
+        .select(column(by), F.posexplode("_winners").alias("_place", "_row"))
+        .select(column(by), "_row.*", (F.col("_place") + 1).alias("draw"))
+        .select(*columns(df.columns), "draw")
+    )

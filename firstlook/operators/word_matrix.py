@@ -15,7 +15,10 @@ from firstlook.functions.columns import column, constant_array, quote, sql_text
 from firstlook.functions.numbers import percent
 from firstlook.operators.vocabulary import sum_by_class, with_all_terms
 
-# The stand-in text of a document without any of the leading words.
+# A stand-in text uses this many leading word columns and repeats a word at most this often.
+# A document without any of those words is given the one word "empty".
+TEXT_WORDS = 200
+MAX_REPEATS = 3
 EMPTY_TEXT = "empty"
 
 
@@ -65,7 +68,9 @@ def sparsity(lengths: DataFrame, word_count: int) -> DataFrame:
     )
 
 
-def reconstruct_text(words: Sequence[str], first: int = 200, cap: int = 3) -> Column:
+def reconstruct_text(
+    words: Sequence[str], first: int = TEXT_WORDS, cap: int = MAX_REPEATS
+) -> Column:
     """A searchable stand-in text: the ``first`` words, each as often as counted, up to ``cap``."""
     repeats = [
         f"if({count} > 0, repeat({sql_text(word + ' ')}, int(least({count}, {cap}))), NULL)"
@@ -75,6 +80,17 @@ def reconstruct_text(words: Sequence[str], first: int = 200, cap: int = 3) -> Co
     return F.regexp_replace(text, r"\A\z", EMPTY_TEXT)
 
 
+def text_bag(
+    words: Sequence[str], first: int = TEXT_WORDS, cap: int = MAX_REPEATS
+) -> tuple[list[str], Column]:
+    """The terms that ``reconstruct_text`` can write, and a row's array of their counts."""
+    terms = [word for word in words[:first] if word != EMPTY_TEXT]
+    capped = {word: f"int(least(greatest({quote(word)}, 0), {cap}))" for word in words[:first]}
+    has_words = f"array_max(array({', '.join(['0', *map(quote, capped)])})) > 0"
+    empty = f"if({has_words}, {capped.pop(EMPTY_TEXT, 0)}, 1)"
+    return [*terms, EMPTY_TEXT], F.expr(f"array({', '.join([*capped.values(), empty])})")
+
+
 def class_cell_sums(matrix: DataFrame, words: Sequence[str], label: Column) -> DataFrame:
     """``sum_by_class`` of the counts; rows with a null label are left out. Works on streams."""
     rows = matrix.select(label.alias("label"), word_cells(words).alias("cells"))

@@ -12,7 +12,7 @@ from firstlook.operators import emails, tfidf, vocabulary
 from firstlook.operators.emails import CLASSES, EmailMatrix
 from firstlook.operators.search import search_top_k
 from firstlook.operators.tfidf import TfidfModel
-from firstlook.operators.word_matrix import sparsity
+from firstlook.operators.word_matrix import sparsity, text_bag
 from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
 from firstlook.session import run_together
@@ -20,10 +20,9 @@ from firstlook.sources.sinks import write_json_report, write_parquet_table
 from firstlook.sources.tables import ensure_row_key, read_table
 
 
-def fit_and_store(docs: DataFrame, text: str, output_dir: str) -> TfidfModel:
-    """Fit TF-IDF and keep it as the table ``tfidf_model``, for use on new texts later."""
-    stored = write_parquet_table(tfidf.tfidf_fit(docs, text), f"{output_dir}/tfidf_model")
-    return TfidfModel.from_table(stored)
+def store_model(fitted: DataFrame, output_dir: str) -> TfidfModel:
+    """Keep a TF-IDF fit as the table ``tfidf_model``, for use on new texts later, and load it."""
+    return TfidfModel.from_table(write_parquet_table(fitted, f"{output_dir}/tfidf_model"))
 
 
 def analyse_emails(
@@ -45,14 +44,15 @@ def analyse_emails(
     with workspace(spark) as work_dir:
         table, key = ensure_row_key(table, key, work_dir)
         matrix = EmailMatrix(table, key, name, label)
+        terms, bag = text_bag(matrix.words)
         per_email, totals = run_together(
             spark,
-            lambda: materialize(matrix.lengths(matrix.pseudo_text()), work_dir),
+            lambda: materialize(matrix.lengths(bag.alias("bag")), work_dir),
             lambda: materialize(matrix.term_totals(both_classes=True), work_dir),
         )
-        texts = per_email.select(*columns(matrix.identity), "pseudo_text")
-        model = fit_and_store(texts, "pseudo_text", output_dir)
-        vectors = tfidf.tfidf_transform(texts, "pseudo_text", model)
+        bags = per_email.select(*columns(matrix.identity), "bag")
+        model = store_model(tfidf.tfidf_fit_counts(bags, "bag", terms), output_dir)
+        vectors = tfidf.tfidf_transform_counts(bags, "bag", terms, model)
         queries = tfidf.tfidf_transform(emails.search_texts(spark, searches), "query_text", model)
         grouped = emails.in_groups(per_email, matrix.class_name())
         results = {

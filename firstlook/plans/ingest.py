@@ -53,7 +53,8 @@ def ingest_recordings(spark: SparkSession, source: DataFrame | str, output_dir:
     samples = recordings.block_samples(with_labels(blocks)).select(
         "recording", "idx", "fault_class", "load_hp", "amplitude"
     )
-    results = {"samples": lambda: samples, "unreadable": lambda: recordings.unreadable_recordings(blocks)}
+    unreadable = recordings.unreadable_recordings(blocks)
+    results = {"samples": lambda: samples, "unreadable": lambda: unreadable}
     return publish(spark, output_dir, parquet=results)["samples"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstlook.operators import emails, search, tfidf, vocabulary, word_matrix
 from firstlook.operators.emails import CLASSES, EmailMatrix
 from firstlook.operators.tfidf import TfidfModel
-from firstlook.plans.email_analysis import analyse_emails, fit_and_store
+from firstlook.plans.email_analysis import analyse_emails, store_model
 from firstlook.queries import sql_parts as sql
 from firstlook.queries.datasets import ROW_KEY, load
 from firstlook.scratch import materialize, new_folder
@@ -38,10 +38,9 @@ def _grouped_lengths(matrix: EmailMatrix) -> DataFrame:
 
 
 def _vectors(matrix: EmailMatrix) -> tuple[DataFrame, TfidfModel]:
-    """The texts are stored, so that the fit and the vectors share one scan of the wide table."""
-    texts = materialize(matrix.texts())
-    model = TfidfModel.from_table(tfidf.tfidf_fit(texts, "pseudo_text"))
-    return tfidf.tfidf_transform(texts, "pseudo_text", model), model
+    bags, terms = matrix.bags()
+    model = TfidfModel.from_table(tfidf.tfidf_fit_counts(bags, "bag", terms))
+    return tfidf.tfidf_transform_counts(bags, "bag", terms, model), model
 
 
 def email_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +179,10 @@ WHERE spam_rank <= 10 OR ham_rank <= 10 QUALIFY position <= 15"""
 def email_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email's sparse unit vector; the fitted model is written to a new folder."""
     matrix = _matrix(spark, data_dir)
-    texts = materialize(matrix.texts().select(matrix.key, "pseudo_text"))
-    model = fit_and_store(texts, "pseudo_text", new_folder(spark, "email-tfidf"))
-    return tfidf.tfidf_weights(tfidf.tfidf_transform(texts, "pseudo_text", model), model)
+    bags, terms = matrix.bags()
+    model = store_model(tfidf.tfidf_fit_counts(bags, "bag", terms), new_folder(spark, "tfidf"))
+    vectors = tfidf.tfidf_transform_counts(bags.select(matrix.key, "bag"), "bag", terms, model)
+    return tfidf.tfidf_weights(vectors, model)
 
 
 TFIDF_WEIGHTS_SQL = f"""

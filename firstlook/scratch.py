@@ -45,6 +45,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/firstlook-{purpose}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def session_folder(spark: SparkSession) -> str:
+    """A new folder for files that lazy results depend on, removed when the application ends."""
+    folder = new_folder(spark, "session")
+    file_system, location = filesystem.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[str]:
     """A new folder for one job's intermediate tables, removed when the job ends."""
@@ -63,7 +73,7 @@ def materialize(df: DataFrame, work_dir: str | None = None) -> DataFrame:
     Unlike a checkpoint, the table lets later passes prune columns and push filters down.
     """
     spark = df.sparkSession
-    path = f"{work_dir}/{uuid.uuid4().hex}" if work_dir else new_folder(spark, "table")
+    path = f"{work_dir or session_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

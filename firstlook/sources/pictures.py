@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from importlib import resources
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import sql_text
-from firstlook.scratch import new_folder
+from firstlook.functions.columns import computed_once, sql_text
+from firstlook.scratch import session_folder
 from firstlook.sources.files import read_files
 
 _FUNCTION = "firstlook_decode_picture"
@@ -42,8 +43,7 @@ def _register_decoder(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as jar:
             for name, code in compiler.getBytecodes().items():
                 jar.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-        folder = new_folder(spark, "decoder")
-        jar_path = f"{folder}/{folder.rpartition('/')[2]}.jar"
+        jar_path = f"{session_folder(spark)}/decoder-{uuid.uuid4().hex}.jar"
         filesystem.write_bytes(spark, jar_path, archive.getvalue())
         spark.sql(f"ADD JAR {sql_text(jar_path)}")
         decoder = compiler.getClassLoader().loadClass("firstlook.PictureDecoder").newInstance()
@@ -73,8 +73,8 @@ def decode_pictures(files: DataFrame) -> DataFrame:
     """
     _register_decoder(files.sparkSession)
     raster = F.call_udf(_FUNCTION, _decodable(F.col("content")))
-    # A generator is a barrier to filters, which would otherwise repeat the decoding.
-    return files.select("*", F.inline_outer(F.array(raster))).drop("content")
+    decoded = files.withColumn("_raster", computed_once(raster))
+    return decoded.select("*", "_raster.*").drop("content", "_raster")
 
 
 def read_images(spark: SparkSession, source: DataFrame | str, suffix: str = "") -> DataFrame:

@@ -14,7 +14,7 @@ from firstlook.functions.text import tokenize
 from firstlook.operators import search, tfidf, vocabulary, word_matrix
 from firstlook.operators.emails import EmailMatrix, classify_spam
 from firstlook.operators.tfidf import TfidfModel
-from firstlook.plans.email_analysis import fit_and_store
+from firstlook.plans.email_analysis import store_model
 from firstlook.queries import emails
 from tests.support import assert_rows, rows
 
@@ -51,8 +51,24 @@ def test_idf_is_smoothed_and_vectors_have_length_one(spark):
     )
 
 
+def test_counts_give_the_same_vectors_as_their_stand_in_text(spark):
+    words = ["aa", "empty", "x", "bb", "late"]
+    counts = np.random.default_rng(2).poisson(0.5, (len(words), 60)) * 2
+    matrix = spark.createDataFrame(pa.table({"doc": range(60), **dict(zip(words, counts))}))
+    terms, bag = word_matrix.text_bag(words, first=4)
+    bags = matrix.select("doc", bag.alias("bag"))
+    texts = matrix.select("doc", word_matrix.reconstruct_text(words, first=4).alias("text"))
+
+    fitted = tfidf.tfidf_fit(texts, "text")
+    assert_rows(tfidf.tfidf_fit_counts(bags, "bag", terms), fitted)
+    model = TfidfModel.from_table(fitted)
+    from_counts = tfidf.tfidf_transform_counts(bags, "bag", terms, model)
+    assert_rows(from_counts, tfidf.tfidf_transform(texts, "text", model))
+
+
 def test_a_stored_model_weights_new_texts(spark, tmp_path):
-    fitted = fit_and_store(corpus(spark, ["aa bb"] * 5 + ["cc"]), "text", str(tmp_path))
+    docs = corpus(spark, ["aa bb"] * 5 + ["cc"])
+    fitted = store_model(tfidf.tfidf_fit(docs, "text"), str(tmp_path))
     loaded = TfidfModel.from_table(spark.read.parquet(str(tmp_path / "tfidf_model")))
     assert loaded == fitted and loaded.terms == ("aa", "bb")
     vectors = tfidf.tfidf_transform(corpus(spark, ["BB cc bb", "cc"]), "text", loaded)
