@@ -14,7 +14,7 @@ from firstlook.functions.categories import as_category
 from firstlook.functions.columns import column, columns, quote
 from firstlook.functions.numbers import measure, percent
 from firstlook.operators.ranking import top_per_group
-from firstlook.operators.reshape import melt
+from firstlook.operators.reshape import melt_columns, name_columns
 
 
 def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -22,10 +22,12 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Null is counted under the missing category's name; ``nulls`` is its part of ``n``.
     """
-    cells = melt(df, {name: column(name).cast("string") for name in cols}, "string")
-    return cells.groupBy("column_name", as_category(F.col("value")).alias("category")).agg(
-        F.count("*").alias("n"), F.count_if(F.isnull("value")).alias("nulls")
+    counts = (
+        melt_columns(df, cols, "string")
+        .groupBy("column_no", as_category(F.col("value")).alias("category"))
+        .agg(F.count("*").alias("n"), F.count_if(F.isnull("value")).alias("nulls"))
     )
+    return name_columns(counts, cols)
 
 
 def without_nulls(counts: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from firstlook.functions.columns import column, columns, constant_array
 from firstlook.functions.numbers import clip, measure, nan_as_null
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
-from firstlook.operators.reshape import join_groups, melt_measures
+from firstlook.operators.reshape import join_groups, melt_measures, name_columns
 from firstlook.scratch import literal_table, lookup_table
 
 
 def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, exact median and range of finite values, per group."""
-    groups = [*by, "column_name"]
+    groups = [*by, "column_no"]
     values = melt_measures(df, cols, keep=by)
     moments = values.groupBy(*columns(groups)).agg(
         F.count("value").alias("n"),
@@ -27,9 +27,8 @@ def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     )
     ranks = quantile_table(values, groups, {"median": 0.5, "minimum": 0.0, "maximum": 1.0})
     constant = (F.col("n") > 1) & (F.col("minimum") == F.col("maximum"))
-    return join_groups(moments, ranks.drop("n"), groups, "left").withColumn(
-        "std", F.when(constant, 0.0).otherwise(F.col("std"))
-    )
+    summary = name_columns(join_groups(moments, ranks.drop("n"), groups, "left"), cols)
+    return summary.withColumn("std", F.when(constant, 0.0).otherwise(F.col("std")))
 
 
 def histogram(
@@ -40,12 +39,13 @@ def histogram(
     Returns ``(*by, column_name, mean, bin, bin_low, bin_high, n, density)``. The input is read
     twice, so materialize it first if it is costly to compute.
     """
-    groups = [*by, "column_name"]
+    groups = [*by, "column_no"]
     values = melt_measures(df, cols, keep=by).where("value IS NOT NULL")
     ranges = values.groupBy(*columns(groups)).agg(
         *bin_range(F.col("value")), F.avg("value").alias("mean")
     )
-    return count_bins(join_groups(values, lookup_table(ranges), groups), [*groups, "mean"], bins)
+    ranged = join_groups(values, lookup_table(ranges), groups)
+    return name_columns(count_bins(ranged, groups, bins, carry=["mean"]), cols)
 
 
 def bin_range(value: Column) -> list[Column]:
@@ -54,10 +54,13 @@ def bin_range(value: Column) -> list[Column]:
     return [(F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high")]
 
 
-def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+def count_bins(
+    values: DataFrame, by: Sequence[str], bins: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """Bin ``value`` between each group's ``bin_range``, keeping empty bins.
 
-    Bins include their lower edge; the last one includes its upper edge too.
+    Bins include their lower edge; the last one includes its upper edge too. ``carry`` names
+    further columns to keep, each constant within a group.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
@@ -74,13 +77,15 @@ def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
             f"if({probe} < {bins} AND {edge(probe)} <= value, {probe}, {found}) AS _bin_{power}"
         )
         found = f"_bin_{power}"
-    keys = columns([*by, "_low", "_high"])
+    keys = columns(by)
+    constants = [F.first(name).alias(name) for name in ("_low", "_high", *carry)]
     per_group = (
         values.selectExpr("*", *steps)
         .groupBy(*keys, F.col(found).alias("bin"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *constants)
         .groupBy(*keys)
         .agg(
+            *constants,
             F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_counts"),
             F.sum("n").alias("_total"),
         )
@@ -89,7 +94,8 @@ def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     high = F.expr(f"if(bin = {bins - 1}, _high, {edge('bin + 1')})")
     count = F.expr("coalesce(try_element_at(_counts, bin), 0)")
     return per_group.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").select(
-        *columns(by),
+        *keys,
+        *carry,
         "bin",
         low.alias("bin_low"),
         high.alias("bin_high"),
@@ -120,8 +126,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
     )
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(clip(coefficient, -1.0, 1.0))
+    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(clip(F.corr("x", "y"), -1, 1))
     triangle = pairs.groupBy("a", "b").agg(
         F.count("x").alias("n"), F.when(varies, coefficient).alias("correlation")
     )

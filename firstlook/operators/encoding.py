@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook import scratch
@@ -13,7 +13,7 @@ from firstlook.functions.categories import as_category
 from firstlook.functions.columns import column, columns, constant_array, unused_name
 from firstlook.operators.categories import category_counts, top_categories, without_nulls
 from firstlook.operators.ranking import with_position
-from firstlook.operators.reshape import melt
+from firstlook.operators.reshape import join_groups, melt_columns
 
 # A category is hot if it holds at least one row in this many, so at most this many are hot.
 HOT_CATEGORIES = 10_000
@@ -37,49 +37,45 @@ def label_encode(
     Null is a category. Columns may have as many categories as rows: a dictionary is broadcast
     only if its measured size allows it.
     """
-    categories = {name: as_category(column(name)) for name in cols}
     first_seen = (
-        melt(df, categories, "string", keep=[key])
-        .groupBy("column_name", "value")
+        melt_columns(df, cols, "string", keep=[key])
+        .groupBy("column_no", as_category(F.col("value")).alias("_category"))
         .agg(F.min(column(key)).alias("first_key"), F.count("*").alias("n"))
     )
-    order = columns(["column_name", "first_key"])
-    dictionaries = with_position(first_seen, order, work_dir=work_dir)
-    extents = dictionaries.groupBy("column_name").agg(
-        F.min("position"), F.sum("n"), F.sum(F.octet_length("value") + _ENTRY_BYTES)
+    dictionaries = with_position(first_seen, columns(["column_no", "first_key"]), work_dir=work_dir)
+    extents = dictionaries.groupBy("column_no").agg(
+        F.min("position"), F.sum("n"), F.sum(F.octet_length("_category") + _ENTRY_BYTES)
     )
-    extent_of = {name: extent for name, *extent in extents.collect()}
+    extent_of = {column_no: extent for column_no, *extent in extents.collect()}
 
-    for name, category in categories.items():
-        start, rows, size = extent_of.get(name, (0, 0, 0))
-        codes = dictionaries.where(F.col("column_name") == name).select(
-            F.col("value").alias("_category"), (F.col("position") - start).alias("_code"), "n"
+    for column_no, name in enumerate(cols):
+        start, rows, size = extent_of.get(column_no, (0, 0, 0))
+        codes = dictionaries.where(f"column_no = {column_no}").selectExpr(
+            "_category", f"position - {start} AS _code", "n"
         )
+        df = df.withColumn("_category", as_category(column(name)))
         if size <= scratch.BROADCAST_BYTES:
-            coded = df.join(F.broadcast(codes.drop("n")), category == F.col("_category"), "left")
+            df = join_groups(df, F.broadcast(codes.drop("n")), ["_category"], "left")
         else:
-            coded = _join_large_dictionary(df, codes, category, key, rows)
-        df = coded.withColumn(f"{name}_label", F.col("_code")).drop("_category", "_code")
+            df = _join_large_dictionary(df, codes, key, rows)
+        df = df.withColumn(f"{name}_label", F.col("_code")).drop("_category", "_code")
     return df
 
 
-def _join_large_dictionary(
-    df: DataFrame, codes: DataFrame, category: Column, key: str, rows: int
-) -> DataFrame:
+def _join_large_dictionary(df: DataFrame, codes: DataFrame, key: str, rows: int) -> DataFrame:
     """Look up hot categories in a broadcast table and the others in a shuffle join.
 
     Rows that already have their code go through the shuffle under their own unique key, so
     they spread evenly; whatever they meet there is ignored.
     """
-    hot = codes.where(F.col("n") * HOT_CATEGORIES >= rows).selectExpr(
-        "_category AS _hot_category", "_code AS _hot_code"
-    )
-    shuffle_key = F.when(F.isnull("_hot_code"), category).otherwise(column(key).cast("string"))
+    hot = codes.where(F.col("n") * HOT_CATEGORIES >= rows).selectExpr("_category", "_code AS _hot")
+    rest = codes.selectExpr("_category AS _entry", "_code").hint("merge")
+    shuffle_key = F.when(F.isnull("_hot"), F.col("_category")).otherwise(column(key).cast("string"))
     return (
-        df.join(F.broadcast(hot), category == F.col("_hot_category"), "left")
-        .join(codes.drop("n").hint("merge"), shuffle_key == F.col("_category"), "left")
-        .withColumn("_code", F.coalesce("_hot_code", "_code"))
-        .drop("_hot_category", "_hot_code")
+        join_groups(df, F.broadcast(hot), ["_category"], "left")
+        .join(rest, shuffle_key == F.col("_entry"), "left")
+        .withColumn("_code", F.coalesce("_hot", "_code"))
+        .drop("_hot", "_entry")
     )
 
 

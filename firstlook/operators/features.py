@@ -81,10 +81,10 @@ def column_deviations(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """
     spreads = (
         melt_measures(df, cols)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(F.when(F.min("value") < F.max("value"), F.stddev_samp("value")))
     )
-    return {name: float(f"{std:.7e}") for name, std in spreads.collect() if std}
+    return {cols[place]: float(f"{std:.7e}") for place, std in spreads.collect() if std}
 
 
 def noisy_name(name: str) -> str:

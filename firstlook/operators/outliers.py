@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstlook.functions.columns import columns
 from firstlook.functions.numbers import clip, measure, percent
 from firstlook.operators.quantiles import quantile_table
-from firstlook.operators.reshape import join_groups, melt_measures
+from firstlook.operators.reshape import join_groups, melt_measures, name_columns, number_columns
 
 FENCE_FACTOR = 1.5
 
@@ -44,11 +44,25 @@ def iqr_bounds(
     """
     quartiles = quantile_table(
         melt_measures(df, cols, keep=by),
-        [*by, "column_name"],
+        [*by, "column_no"],
         {"q1": 0.25, "median": 0.5, "q3": 0.75},
-        rank_error=rank_error,
+        rank_error,
     )
-    return quartiles.withColumns(dict(zip(_FENCES, fences(F.col("q1"), F.col("q3"), k))))
+    limits = dict(zip(_FENCES, fences(F.col("q1"), F.col("q3"), k)))
+    return name_columns(quartiles, cols).withColumns(limits)
+
+
+def _fenced_values(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str],
+    bounds: DataFrame | None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    if bounds is None:
+        bounds = iqr_bounds(df, cols, by=by)
+    values = melt_measures(df, cols, keep=[*keep, *by])
+    return join_groups(values, number_columns(bounds, cols), [*by, "column_no"], "left")
 
 
 def outlier_summary(
@@ -58,13 +72,10 @@ def outlier_summary(
 
     A column without finite values has ``n`` 0, null fences and no outliers.
     """
-    groups = [*by, "column_name"]
-    if bounds is None:
-        bounds = iqr_bounds(df, cols, by=by)
     outliers = F.count_if(F.expr(_OUTSIDE))
-    return (
-        join_groups(melt_measures(df, cols, keep=by), bounds, groups, "left")
-        .groupBy(*columns(groups))
+    summary = (
+        _fenced_values(df, cols, by, bounds)
+        .groupBy(*columns(by), "column_no")
         .agg(
             F.count("*").alias("rows"),
             F.count("value").alias("n"),
@@ -73,6 +84,7 @@ def outlier_summary(
             percent(outliers, F.count("*")).alias("outlier_pct"),
         )
     )
+    return name_columns(summary, cols)
 
 
 def box_stats(
@@ -82,14 +94,12 @@ def box_stats(
 
     A whisker ends at the most extreme value inside the fences, and never inside the box.
     """
-    groups = [*by, "column_name"]
-    if bounds is None:
-        bounds = iqr_bounds(df, cols, by=by)
     outside = F.expr(_OUTSIDE)
     inside = F.when(~outside, F.col("value"))
-    return (
-        join_groups(melt_measures(df, cols, keep=by), bounds, groups)
-        .groupBy(*columns(groups))
+    boxes = (
+        _fenced_values(df, cols, by, bounds)
+        .where("n > 0")
+        .groupBy(*columns(by), "column_no")
         .agg(
             *[F.first(name).alias(name) for name in ("n", "q1", "median", "q3")],
             F.least(F.min(inside), F.first("q1")).alias("whisker_low"),
@@ -97,6 +107,7 @@ def box_stats(
             F.count_if(outside).alias("outliers"),
         )
     )
+    return name_columns(boxes, cols)
 
 
 def outlying_points(
@@ -107,11 +118,8 @@ def outlying_points(
     bounds: DataFrame | None = None,
 ) -> DataFrame:
     """``(key, *by, column_name, value)`` for every value that a box plot draws as a point."""
-    groups = [*by, "column_name"]
-    if bounds is None:
-        bounds = iqr_bounds(df, cols, by=by)
-    values = melt_measures(df, cols, keep=[key, *by])
-    return join_groups(values, bounds, groups).where(_OUTSIDE).select(*columns(values.columns))
+    points = _fenced_values(df, cols, by, bounds, keep=[key]).where(_OUTSIDE)
+    return name_columns(points.select(*columns([key, *by, "column_no", "value"])), cols)
 
 
 def winsorize(df: DataFrame, cols: Sequence[str], bounds: DataFrame | None = None) -> DataFrame:

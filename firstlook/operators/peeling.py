@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from firstlook.operators.outliers import FENCE_FACTOR, fences
 from firstlook.operators.quantiles import count_cells, split_cells
-from firstlook.operators.reshape import melt_measures
+from firstlook.operators.reshape import melt_measures, name_columns
 from firstlook.scratch import lookup_table, materialize
 
 # Splitting a cell moves later quartiles and fences a little, so its neighbours are split too.
@@ -28,7 +28,7 @@ _NEIGHBOURS = 4
 
 _LOG = pa.schema(
     {
-        "column_name": pa.string(),
+        "column_no": pa.int32(),
         "round_no": pa.int32(),
         "n": pa.int64(),
         "lower_fence": pa.float64(),
@@ -44,7 +44,7 @@ def peel_outliers(df: DataFrame, cols: Sequence[str], k: float = FENCE_FACTOR) -
 
     A column's last row is the first that removes nothing. All figures are exact.
     """
-    by = ["column_name"]
+    by = ["column_no"]
     values = melt_measures(df, cols)
     cells = count_cells(values, by)
     while True:
@@ -52,7 +52,7 @@ def peel_outliers(df: DataFrame, cols: Sequence[str], k: float = FENCE_FACTOR) -
         log = cells.groupBy(*by).applyInArrow(lambda rows: _peel(rows, k), from_arrow_schema(_LOG))
         too_coarse = lookup_table(log.select(*by, F.inline("too_coarse")).distinct())
         if too_coarse.isEmpty():
-            return log.drop("too_coarse")
+            return name_columns(log.drop("too_coarse"), cols)
         fine_enough = cells.join(too_coarse, [*by, "_low"], "left_anti")
         cells = fine_enough.unionByName(split_cells(values, too_coarse, by))
 
@@ -97,7 +97,7 @@ class _SortedCells:
 
 
 def _peel(rows: pa.Table, k: float) -> pa.Table:
-    name, cells = rows["column_name"][0].as_py(), _SortedCells(rows)
+    column_no, cells = rows["column_no"][0].as_py(), _SortedCells(rows)
     first, end = 0, int(cells.starts[-1])
     log = []
     for round_no in itertools.count(1):
@@ -105,7 +105,7 @@ def _peel(rows: pa.Table, k: float) -> pa.Table:
         lower, upper = fences(cells.quantile(first, n, 0.25), cells.quantile(first, n, 0.75), k)
         first = max(first, cells.rank_of(lower, "left"))
         end = min(end, cells.rank_of(upper, "right"))
-        figures = (name, round_no, n, lower, upper, n - (end - first), cells.take_guessed())
+        figures = (column_no, round_no, n, lower, upper, n - (end - first), cells.take_guessed())
         log.append(dict(zip(_LOG.names, figures)))
         if not 0 < end - first < n:
             break

@@ -41,7 +41,7 @@ _LIKELY_EXAMPLE_ROWS = 200
 def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Each column's name, position, type and role, joined to its one row of ``figures``.
 
-    An empty table has no figures; its ``counts`` are 0.
+    ``figures`` is keyed by ``column_no``. An empty table has no figures; its ``counts`` are 0.
     """
     schema = literal_table(
         df.sparkSession,
@@ -51,7 +51,8 @@ def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str]) -> Data
         ],
         "column_name string, position int, data_type string, role string",
     )
-    return schema.join(F.broadcast(figures), "column_name", "left").fillna(0, list(counts))
+    described = schema.join(F.broadcast(figures), F.expr("position = column_no + 1"), "left")
+    return described.drop("column_no").fillna(0, list(counts))
 
 
 def missing_mask(df: DataFrame, key: str) -> DataFrame:
@@ -62,8 +63,8 @@ def missing_mask(df: DataFrame, key: str) -> DataFrame:
 
 def missing_report(df: DataFrame) -> DataFrame:
     """The table's shape, and each column's type and number of null or NaN cells."""
-    flags = melt(df, {f.name: nan_as_null(f).isNull() for f in df.schema}, "boolean")
-    figures = flags.groupBy("column_name").agg(
+    flags = melt(df, [nan_as_null(field).isNull() for field in df.schema], "boolean")
+    figures = flags.groupBy("column_no").agg(
         F.count("*").alias("total_rows"), F.count_if("value").alias("missing")
     )
     return per_column(df, figures, ["total_rows", "missing"]).select(
@@ -84,18 +85,19 @@ def column_counts(df: DataFrame) -> DataFrame:
     and every column is read once.
     """
     cells_by_type = defaultdict(dict)
-    for field in df.schema:
-        cells_by_type[field.dataType.simpleString()][field.name] = nan_as_null(field)
+    for column_no, field in enumerate(df.schema):
+        cells_by_type[field.dataType.simpleString()][column_no] = nan_as_null(field)
     tallies = [
-        melt(df, cells, data_type)
-        .groupBy("column_name", "value")
+        melt(df, list(cells.values()), data_type)
+        .groupBy("column_no", "value")
         .count()
-        .selectExpr("column_name", "value IS NULL AS absent", "count")
+        .withColumn("column_no", constant_array(cells, "int")[F.col("column_no")])
+        .selectExpr("column_no", "value IS NULL AS absent", "count")
         for data_type, cells in cells_by_type.items()
     ]
     figures = (
         functools.reduce(DataFrame.union, tallies)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.sum("count").alias("total_rows"),
             F.sum(F.when(F.col("absent"), F.col("count"))).alias("missing"),
@@ -138,14 +140,14 @@ def column_roles(df: DataFrame) -> DataFrame:
     shares = roles.number_shares(df, roles.columns_by_role(df, roles.CATEGORICAL))
     converted = roles.numeric_text_columns(df, shares=shares)
     figures = literal_table(
-        df.sparkSession, shares.items(), "column_name string, number_share double"
+        df.sparkSession, enumerate(map(shares.get, df.columns)), "column_no int, share double"
     )
     name = F.col("column_name")
     return per_column(df, figures, []).select(
         name,
         "position",
         F.col("role").alias("stored_role"),
-        "number_share",
+        F.col("share").alias("number_share"),
         F.when(name.isin(converted), roles.NUMERIC).otherwise(F.col("role")).alias("role"),
         name.eqNullSafe(detect_entity_column(df)).alias("is_entity"),
     )
@@ -158,11 +160,12 @@ def _as_text(field: StructField) -> Column:
 
 def _first_values(df: DataFrame, key: str, n: int) -> dict[str, list[str]]:
     """Up to ``n`` values of each column that has any, as text, in key order."""
-    texts = {field.name: _as_text(field) for field in df.schema if field.name != key}
-    present = melt(df, texts, "string", keep=[key]).where("value IS NOT NULL")
-    first = top_per_group(present, ["column_name"], [column(key)], n, rank="_rank")
+    fields = [field for field in df.schema if field.name != key]
+    present = melt(df, [*map(_as_text, fields)], "string", keep=[key]).where("value IS NOT NULL")
+    first = top_per_group(present, ["column_no"], [column(key)], n, rank="_rank")
     in_order = F.sort_array(F.collect_list(F.struct("_rank", "value")))["value"]
-    return dict(first.groupBy("column_name").agg(in_order).collect())
+    found = first.groupBy("column_no").agg(in_order).collect()
+    return {fields[place].name: texts for place, texts in found}
 
 
 def feature_description(df: DataFrame, key: str, examples: int = 3) -> DataFrame:
@@ -187,18 +190,17 @@ def approximate_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 40
     The distinct count has a standard error of about ``2 ** (-sketch_bits / 2)``, and a
     quartile's rank is off by at most ``1 / accuracy`` of the values.
     """
-    cells = {}
+    cells = []
     for field in df.schema:
         numeric = roles.stored_role(field) == roles.NUMERIC
         value = column(field.name)
         number = measure(field.name) if numeric else F.lit(None).cast("double")
         present = (number if numeric else value).isNotNull()
-        cells[field.name] = F.struct(
-            F.when(present, F.xxhash64(value)).alias("digest"), number.alias("number")
-        )
+        digest = F.when(present, F.xxhash64(value))
+        cells.append(F.struct(digest.alias("digest"), number.alias("number")))
     figures = (
         melt(limit_tasks(df), cells, "struct<digest: bigint, number: double>")
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.count("value.digest").alias("n"),
             F.hll_sketch_estimate(F.hll_sketch_agg("value.digest", sketch_bits)).alias("distinct"),

@@ -136,8 +136,8 @@ def column_quantiles(
     if not cols:
         return {}
     named = {f"quantile_{place}": value for place, value in enumerate(probabilities)}
-    table = quantile_table(melt_measures(df, cols), ["column_name"], named)
-    return {row.column_name: tuple(row[name] for name in named) for row in table.collect()}
+    table = quantile_table(melt_measures(df, cols), ["column_no"], named)
+    return {cols[row.column_no]: tuple(row[name] for name in named) for row in table.collect()}
 
 
 def column_quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, Quartiles]:

@@ -1,8 +1,12 @@
-"""Wide-to-long reshaping, so that one grouped aggregate serves any number of columns."""
+"""Wide-to-long reshaping, so that one grouped aggregate serves any number of columns.
+
+Long rows carry a ``column_no``, the column's place from 0 among those melted. Grouping and
+joining on it is twice as fast as on a name, so names are only added to finished results.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +16,50 @@ from firstlook.functions.numbers import measure
 
 
 def melt(
-    df: DataFrame, cells: Mapping[str, Column], value_type: str, keep: Sequence[str] = ()
+    df: DataFrame, cells: Sequence[Column], value_type: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row of ``(*keep, column_no, value)`` per input row and cell."""
+    values = F.array(*cells).cast(f"array<{value_type}>")
+    return df.select(*columns(keep), F.posexplode(values).alias("column_no", "value"))
+
+
+def melt_columns(
+    df: DataFrame, cols: Sequence[str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``(*keep, column_name, value)`` per input row and named cell."""
-    values = F.array(*cells.values()).cast(f"array<{value_type}>")
-    return _unpack(df, list(cells), values, F.col("value"), keep)
+    """``melt`` for whole columns, each cast to ``value_type``."""
+    cells = ", ".join(f"CAST({quote(name)} AS {value_type})" for name in cols)
+    values = f"CAST(array({cells}) AS array<{value_type}>)"
+    return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (column_no, value)")
 
 
 def melt_measures(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns in long form; ``value`` is null where a cell is null, NaN or infinite."""
-    numbers = ", ".join(f"double({quote(name)})" for name in cols)
-    values = F.expr(f"CAST(array({numbers}) AS array<double>)")
-    return _unpack(df, cols, values, measure("value"), keep)
+    return melt_columns(df, cols, "double", keep).withColumn("value", measure("value"))
 
 
-def _unpack(
-    df: DataFrame, names: Sequence[str], values: Column, value: Column, keep: Sequence[str]
-) -> DataFrame:
-    kept = columns(keep)
-    return df.select(*kept, F.posexplode(values).alias("_place", "value")).select(
-        *kept, constant_array(names)[F.col("_place")].alias("column_name"), value.alias("value")
-    )
+def name_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace ``column_no`` with the ``column_name`` that it stands for among ``cols``."""
+    named = df.withColumn("column_no", constant_array(cols)[F.col("column_no")])
+    return named.withColumnRenamed("column_no", "column_name")
+
+
+def number_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The inverse of ``name_columns``."""
+    number = F.array_position(constant_array(cols), F.col("column_name")).cast("int") - 1
+    return df.withColumn("column_name", number).withColumnRenamed("column_name", "column_no")
 
 
 def join_groups(
     rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach each group's figures to its rows. Null is a group like any other."""
+    """Attach each group's figures to its rows. Null is a group like any other.
+
+    Spark probes a broadcast table several times faster by one integer than by text or nullable
+    keys. So the join key is a hash of the group, and the group itself is compared afterwards.
+    """
     aliases = {name: f"_group_{place}" for place, name in enumerate(by)}
-    same_group = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+    conditions = [F.xxhash64(*columns(by)) == F.xxhash64(*aliases.values())]
+    for left, right in zip(map(quote, by), aliases.values()):
+        # Written as "<=>", this comparison would become a join key again.
+        conditions.append(F.expr(f"coalesce({left} = {right}, {left} IS NULL AND {right} IS NULL)"))
+    return rows.join(per_group.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from firstlook.functions.columns import column, columns
 from firstlook.functions.numbers import parse_number
-from firstlook.operators.reshape import melt
+from firstlook.operators.reshape import melt_columns, name_columns
 
 NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 
@@ -39,9 +39,9 @@ def select_by_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> Dat
 
 def number_shares(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """For each text column, the share of all rows, null ones included, that hold a number."""
-    cells = melt(df, {name: column(name) for name in cols}, "string")
-    share = F.count(parse_number(F.col("value"))) / F.count("*")
-    return dict(cells.groupBy("column_name").agg(share).collect())
+    numbers = F.count(parse_number(F.col("value")))
+    shares = melt_columns(df, cols, "string").groupBy("column_no").agg(numbers / F.count("*"))
+    return {cols[place]: share for place, share in shares.collect()}
 
 
 def numeric_text_columns(
@@ -76,7 +76,7 @@ def coerce_numeric(
 
 def coercion_audit(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """Every cell of the text columns ``cols`` next to the number that it is read as."""
-    cells = melt(df, {name: column(name) for name in cols}, "string", keep=[key])
+    cells = name_columns(melt_columns(df, cols, "string", keep=[key]), cols)
     return cells.withColumn("parsed", parse_number(F.col("value"))).withColumnRenamed(
         "value", "original"
     )

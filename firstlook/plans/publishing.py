@@ -20,6 +20,7 @@ def publish(
     """Write each result to ``output_dir/name`` and return lazy scans of them by name."""
 
     def build_and_write(write: Callable, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        spark.sparkContext.setJobDescription(f"write {name}")
         return write(build(), f"{output_dir}/{name}")
 
     actions = {

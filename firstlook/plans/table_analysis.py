@@ -49,7 +49,7 @@ def analyse_table(
         table, key = ensure_row_key(table, key, work_dir)
         stages, entity, column_types = run_together(
             spark,
-            lambda: prepare_stages(table, key, measures, names, work_dir),
+            lambda: prepare_stages(table, key, measures, names, work_dir).store(output_dir),
             lambda: profile.detect_entity_column(table.drop(key)),
             lambda: write_csv_table(
                 profile.missing_report(table.drop(key)), f"{output_dir}/column_types"
@@ -70,9 +70,9 @@ def analyse_table(
             output_dir,
             parquet=_row_level_results(stages, key, entity, box_bounds, work_dir),
             csv={
-                **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
-                **_numeric_results(stages, key, box_bounds),
                 **_previews(table, stages, key, head, counts, work_dir),
+                **_numeric_results(stages, key, box_bounds),
+                **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
                 "category_list": lambda: categories.category_list(counts),
                 "top_categories": lambda: categories.top_categories(counts),
                 "rare_categories": lambda: categories.rare_categories(counts, rows_after),
@@ -132,7 +132,6 @@ def _row_level_results(
 
     return {
         "line_series": line_series,
-        "prepared": lambda: stages.final,
         "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
         "box_points": lambda: outliers.outlying_points(rows, boxed, key, bounds=box_bounds),
         "missing_mask": lambda: profile.missing_mask(rows, key),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,15 @@ class Stages:
     banded: DataFrame
     final: DataFrame
 
+    def store(self, output_dir: str) -> Stages:
+        """Write ``final`` as the table ``prepared``, and read back the stages that it contains."""
+        final = write_parquet_table(self.final, f"{output_dir}/prepared")
+        clipped, noisy, banded = (
+            final.select(*columns(stage.columns))
+            for stage in (self.clipped, self.noisy, self.banded)
+        )
+        return replace(self, clipped=clipped, noisy=noisy, banded=banded, final=final)
+
 
 def prepare_stages(
     df: DataFrame,
@@ -114,8 +123,7 @@ def prepare_table(
     table = read_table(spark, source)
     with workspace(spark) as work_dir:
         table, key = ensure_row_key(table, key, work_dir)
-        stages = prepare_stages(table, key, measures, names, work_dir)
-        return write_parquet_table(stages.final, f"{output_dir}/prepared")
+        return prepare_stages(table, key, measures, names, work_dir).store(output_dir).final
 
 
 def cleaning_effect(df: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from firstlook import filesystem
 from firstlook.functions.columns import column
 from firstlook.functions.numbers import parse_integer, parse_number
 from firstlook.operators.profile import per_column
-from firstlook.operators.reshape import melt
+from firstlook.operators.reshape import melt_columns
 from firstlook.operators.roles import ENOUGH_NUMERIC_COLUMNS, MIN_NUMBER_SHARE
 
 CSV_SUFFIX = ".csv"
@@ -78,8 +78,8 @@ def infer_types(texts: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     figures = (
-        melt(texts, {name: column(name) for name in texts.columns}, "string")
-        .groupBy("column_name")
+        melt_columns(texts, texts.columns, "string")
+        .groupBy("column_no")
         .agg(
             F.count("*").alias("records"),
             F.count(value).alias("filled"),

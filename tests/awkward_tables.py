@@ -140,7 +140,11 @@ def write_awkward_tables(folder: Path) -> None:
     tables = {
         "population": _population(),
         "population_files": file_table(
-            {"a.csv": f"{CENSUS_HEADER}\nx,NA\n{',' * 9}\n".encode(), "b.csv": b"", "c.CSV": b"h\n1"}
+            {
+                "a.csv": f"{CENSUS_HEADER}\nx,NA\n{',' * 9}\n".encode(),
+                "b.csv": b"",
+                "c.CSV": b"h\n1",
+            }
         ),
         "signal_samples": _signal_samples(),
         "recording_files": file_table(

@@ -40,11 +40,12 @@ def test_jpeg_exposure_is_that_of_the_stored_values(spark):
     colour, grey = two_tone(60, 180, 64, 64), two_tone(60, 180, 64, 64)[:, :, :1]
     plain = transcode(spark, png_file(colour), "jpeg")
     linear_light = spark._jvm.java.awt.color.ICC_Profile.getInstance(1004).getData()
-    segment = b"ICC_PROFILE\0\1\1" + bytes(linear_light)
+    profile = b"ICC_PROFILE\0\1\1" + bytes(linear_light)
+    segment = b"\xff\xe2" + (len(profile) + 2).to_bytes(2, "big") + profile
     files = {
         "colour": plain,
         "grey": transcode(spark, png_file(grey), "jpeg"),
-        "profiled": plain[:20] + b"\xff\xe2" + (len(segment) + 2).to_bytes(2) + segment + plain[20:],
+        "profiled": plain[:20] + segment + plain[20:],
         "trailing": plain + b"\0\0",
     }
     metrics = image_quality.image_metrics(decode_pictures(spark.createDataFrame(file_table(files))))
@@ -101,7 +102,8 @@ def resample_line(line, size: int) -> list[int]:
 
     scale, resampled = len(line) / size, []
     for i in range(size):
-        weights = [kernel(abs(j + 0.5 - (i + 0.5) * scale) / max(scale, 1)) for j in range(len(line))]
+        centre = (i + 0.5) * scale
+        weights = [kernel(abs(j + 0.5 - centre) / max(scale, 1)) for j in range(len(line))]
         resampled.append(min(255, max(0, round(np.dot(weights, line) / sum(weights)))))
     return resampled
 

@@ -29,7 +29,8 @@ from tests.support import (
 
 def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path):
     lines = ["Country Name,young,a.b,old,kind"]
-    lines += [f"place {n},{n},{n * n % 17},{n % 7 if n % 9 else '...'},{'xy'[n % 2]}" for n in range(40)]
+    for n in range(40):
+        lines.append(f"place {n},{n},{n * n % 17},{n % 7 if n % 9 else '...'},{'xy'[n % 2]}")
     (tmp_path / "in.csv").write_text("\n".join([*lines, lines[5], "far,9000,NA,1,"]))
     out = tmp_path / "out"
     cli.main(["table", str(tmp_path / "in.csv"), str(out)])
@@ -57,7 +58,8 @@ def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path)
     for folder in previews:
         shown = [record["Country Name"] for record in csv_records(folder)]
         assert shown == [f"place {n}" for n in range(20)], folder.name
-    assert [record["kind_label"] for record in csv_records(out / "preview_label_encoded")][:3] == [*"010"]
+    codes = [record["kind_label"] for record in csv_records(out / "preview_label_encoded")]
+    assert codes == ["0", "1"] * 10
     assert csv_records(out / "preview_one_hot")[0]["kind_x"] == "true"
     assert len(csv_records(out / "correlations")) == 16
     assert len(csv_records(out / "histograms")) == 4 * 30
@@ -75,7 +77,8 @@ def test_a_rerun_on_a_table_without_measures_replaces_every_result(spark, tmp_pa
     assert rows(analyse_table(spark, only_text, str(tmp_path))) == [
         (3, 1, 1, "row_id", 1, 2, 0, 1, 0, 0, 0)
     ]
-    assert csv_records(tmp_path / "histograms") == csv_records(tmp_path / "filter_first_median") == []
+    assert csv_records(tmp_path / "histograms") == []
+    assert csv_records(tmp_path / "filter_first_median") == []
 
 
 def test_order_lines_are_analysed_without_any_hints(spark, data_dir):
@@ -116,7 +119,8 @@ def test_vibration_analysis_of_a_folder(spark, tmp_path):
         }
     ]
     segments = csv_records(out / "example_segments")
-    assert len(segments) == 2 * 4096 and {row["recording"] for row in segments} == {"Normal_0", "IR1_0"}
+    assert len(segments) == 2 * 4096
+    assert {row["recording"] for row in segments} == {"Normal_0", "IR1_0"}
     assert len(csv_records(out / "example_spectra")) == 2 * 3001
     assert len(csv_records(out / "feature_box_stats")) == 2 * 4
     assert spark.read.parquet(str(out / "amplitude_density")).count() == 3 * 60
@@ -136,7 +140,8 @@ def stored_recordings(data_dir: str):
             continue
         x = signal[:4096][np.isfinite(signal[:4096])]
         rms = float(np.sqrt(np.mean(x**2))) if len(x) else None
-        kurtosis = float(np.mean((x - x.mean()) ** 4) / x.var() ** 2 - 3) if len(set(x)) > 1 else None
+        varies = len(set(x)) > 1
+        kurtosis = float(np.mean((x - x.mean()) ** 4) / x.var() ** 2 - 3) if varies else None
         yield name[:-4], classes[name[:2]], signal, rms, kurtosis
 
 
@@ -219,7 +224,8 @@ def test_email_analysis_of_a_csv_file(spark, tmp_path):
     found = [int(hit["Email No."].split()[1]) for hit in hits]
     assert found == [1, 3, 5, 7, 9, 0, 2, 4, 6, 8, 0, 1, 2, 3, 4]
     assert len(csv_records(out / "length_histograms")) == 3 * 2 * 40
-    assert {"label": "spam", "rank": "1", "term": "free", "total": "30"} in csv_records(out / "top_terms")
+    leader = {"label": "spam", "rank": "1", "term": "free", "total": "30"}
+    assert leader in csv_records(out / "top_terms")
 
 
 @pytest.mark.parametrize("absent", ["row_id", "email_no", "prediction"])

@@ -35,7 +35,8 @@ def test_quantiles_are_exact_on_hard_distributions(spark):
     data = hard_columns()
     found = column_quantiles(spark.createDataFrame(pa.table(data)), list(data), PROBABILITIES)
     for name, values in data.items():
-        np.testing.assert_array_max_ulp(np.array(found[name]), np.quantile(values, PROBABILITIES), 2)
+        expected = np.quantile(values, PROBABILITIES)
+        np.testing.assert_array_max_ulp(np.array(found[name]), expected, 2)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

@@ -98,7 +98,7 @@ STATEMENTS = [
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), STATEMENTS, ids=[q.__name__ for q, _ in STATEMENTS])
+@pytest.mark.parametrize("query, statement", STATEMENTS, ids=[q.__name__ for q, _ in STATEMENTS])
 def test_query_matches_its_statement(spark, request, tables, query, statement):
     folder = request.getfixturevalue(tables)
     actual, expected = query(spark, folder).toArrow(), run_sql(folder, statement)

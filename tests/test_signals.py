@@ -101,7 +101,8 @@ def test_spectra_of_the_stored_recordings_keep_their_energy(spark, data_dir):
         spark.sql(f"SELECT fault_class, {both_sides} / 4096 FROM {{s}} GROUP BY 1", s=spectrum),
         run_sql(
             data_dir,
-            f"SELECT fault_class, avg(value ** 2) FROM ({vibration.LABELLED_SAMPLES_SQL}) GROUP BY 1",
+            f"""SELECT fault_class, avg(value ** 2)
+                FROM ({vibration.LABELLED_SAMPLES_SQL}) GROUP BY 1""",
         ),
     )
 

@@ -153,7 +153,8 @@ def test_csv_round_trip_is_lossless_for_spark_and_for_other_readers(spark, tmp_p
 def test_json_report_keeps_nulls_and_letters(spark, tmp_path):
     report = spark.sql("SELECT 'Жë\U00010330' AS place, struct(double(NULL) AS mean) AS figures")
     sinks.write_json_report(report, str(tmp_path / "report"))
-    assert json_objects(tmp_path / "report") == [{"place": "Жë\U00010330", "figures": {"mean": None}}]
+    (written,) = json_objects(tmp_path / "report")
+    assert written == {"place": "Жë\U00010330", "figures": {"mean": None}}
     assert b"\\u" not in b"".join(part.read_bytes() for part in tmp_path.glob("report/*.json"))
 
 
@@ -222,7 +223,7 @@ def test_recordings_of_a_folder_come_back_sample_for_sample(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(content)
     samples = ingest_recordings(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     expected = [("IR007_2", idx, "IR", 2, value) for idx, value in enumerate(long.tolist())]
-    expected += [("Noise_x", 0, "Normal", None, math.nan), ("Noise_x", 1, "Normal", None, -math.inf)]
+    expected += [("Noise_x", idx, "Normal", None, x) for idx, x in enumerate([math.nan, -math.inf])]
     assert_rows(samples, expected)
     unreadable = spark.read.parquet(str(tmp_path / "out/unreadable"))
     assert rows(unreadable) == [("OR1_0.mat", "not a Level 5 MAT-file")]
