@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,13 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``ValueError`` unless the table has all the named columns."""
+    absent = sorted(set(names).difference(df.columns))
+    if absent:
+        raise ValueError(f"the table lacks the columns {absent}")
+
+
 def sql_text(text: str) -> str:
     """Text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

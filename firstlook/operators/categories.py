@@ -30,6 +30,25 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return name_columns(counts, cols)
 
 
+def small_levels(df: DataFrame, cols: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """The sorted non-null values, as text, of each column that has at most ``limit`` of them.
+
+    Hashes are counted first, folded into a few buckets. A column that fills more than ``limit``
+    buckets has more values than that, and so is ruled out without shuffling them.
+    """
+    buckets = 64 * (limit + 1)
+    bucket = F.when(F.isnotnull("value"), F.pmod(F.xxhash64("value"), F.lit(buckets)))
+    filled = melt_columns(df, cols, "string").groupBy("column_no").agg(F.count_distinct(bucket))
+    too_varied = {cols[place] for place, count in filled.collect() if count > limit}
+    candidates = [name for name in cols if name not in too_varied]
+    if not candidates:
+        return {}
+    leading = top_categories(without_nulls(category_counts(df, candidates)), limit + 1)
+    found = dict(leading.groupBy("column_name").agg(F.collect_list("category")).collect())
+    levels = {name: sorted(found.get(name, ())) for name in candidates}
+    return {name: values for name, values in levels.items() if len(values) <= limit}
+
+
 def without_nulls(counts: DataFrame) -> DataFrame:
     """``category_counts`` of the non-null cells only."""
     return counts.selectExpr("column_name", "category", "n - nulls AS n").where("n > 0")
@@ -45,6 +64,7 @@ def category_list(counts: DataFrame, limit: int = 30) -> DataFrame:
     """Each column's number of non-null categories and its most frequent ones as one text."""
     sizes = counts.groupBy("column_name").agg(F.expr("count_if(n > nulls) AS distinct_values"))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "category")))["category"]
+    # The filter drops nothing. It makes both branches need the same counts, so they share a scan.
     listed = (
         top_categories(counts.where("n >= nulls"), limit)
         .groupBy("column_name")

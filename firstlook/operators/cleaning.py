@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns
-from firstlook.functions.numbers import double, measure, nan_as_null
+from firstlook.functions.numbers import double, is_floating, measure, nan_as_null
 from firstlook.operators.categories import category_counts, without_nulls
 from firstlook.operators.quantiles import column_medians
 from firstlook.session import run_together
@@ -66,8 +66,18 @@ def drop_duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     Null equals null, and NaN counts as null. Copies merge before the shuffle, so a row that is
     repeated very often burdens no single task.
     """
-    first = df.groupBy(*_content(df, key)).agg(F.min(column(key)).alias(key))
-    return first.select(*columns(df.columns))
+    # Grouping turns -0.0 into 0.0, so floating values are taken from the kept row itself.
+    own_values = {
+        field.name: F.min_by(nan_as_null(field), column(key))
+        for field in df.schema
+        if is_floating(field) and field.name != key
+    }
+    first = df.groupBy(*_content(df, key)).agg(
+        F.min(column(key)).alias(key),
+        F.struct(*[value.alias(name) for name, value in own_values.items()]).alias("_own"),
+    )
+    restored = first.withColumns({name: F.col("_own")[name] for name in own_values})
+    return restored.select(*columns(df.columns))
 
 
 def duplicate_report(df: DataFrame, key: str) -> DataFrame:

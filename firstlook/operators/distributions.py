@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array
 from firstlook.functions.numbers import clip, measure, nan_as_null
+from firstlook.operators.categories import small_levels
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
 from firstlook.operators.reshape import join_groups, melt_measures, name_columns
@@ -126,7 +127,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
     )
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(clip(F.corr("x", "y"), -1, 1))
+    # Spark's corr raises on a constant column in ANSI mode, even behind a condition.
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(clip(coefficient, -1.0, 1.0))
     triangle = pairs.groupBy("a", "b").agg(
         F.count("x").alias("n"), F.when(varies, coefficient).alias("correlation")
     )
@@ -151,10 +154,8 @@ def feature_pairs(
 
     Points carry their entity as ``entity_group`` only if there are few enough to colour by.
     """
-    group = F.lit(None).cast("string")
-    if entity is not None:
-        entities = df.select(F.count_distinct(column(entity))).scalar()
-        group = F.when(entities <= max_groups, column(entity).cast("string"))
+    is_grouped = entity is not None and entity in small_levels(df, [entity], max_groups)
+    group = (column(entity) if is_grouped else F.lit(None)).cast("string")
     points = [
         F.struct(F.lit(x), F.lit(y), measure(x), measure(y))
         for x, y in pairwise(cols[: max_pairs + 1])

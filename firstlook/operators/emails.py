@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.categories import map_codes
-from firstlook.functions.columns import column, columns
+from firstlook.functions.columns import column, columns, require_columns
 from firstlook.functions.numbers import percent
 from firstlook.operators import roles, word_matrix
 from firstlook.operators.classifiers import naive_bayes_score
@@ -36,9 +36,7 @@ class EmailMatrix:
     label: str = "prediction"
 
     def __post_init__(self) -> None:
-        absent = [name for name in self.identity if name not in self.table.columns]
-        if absent:
-            raise ValueError(f"the email table lacks the columns {absent}")
+        require_columns(self.table, self.identity)
 
     @property
     def identity(self) -> list[str]:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from firstlook import scratch
 from firstlook.functions.categories import as_category
 from firstlook.functions.columns import column, columns, constant_array, unused_name
-from firstlook.operators.categories import category_counts, top_categories, without_nulls
+from firstlook.operators.categories import small_levels
 from firstlook.operators.ranking import with_position
 from firstlook.operators.reshape import join_groups, melt_columns
 
+MAX_INDICATORS = 15
 # A category is hot if it holds at least one row in this many, so at most this many are hot.
 HOT_CATEGORIES = 10_000
 # Estimated bytes of one entry in a broadcast hash table, besides its text.
@@ -79,17 +80,6 @@ def _join_large_dictionary(df: DataFrame, codes: DataFrame, key: str, rows: int)
     )
 
 
-def small_levels(counts: DataFrame, max_unique: int = 15) -> dict[str, list[str]]:
-    """From ``category_counts``, the sorted categories of each column with at most ``max_unique``.
-
-    A column of only nulls has no categories, and so qualifies.
-    """
-    leading = top_categories(without_nulls(counts), max_unique + 1).drop("rank", "n")
-    blanks = counts.where("n = nulls").selectExpr("column_name", "string(NULL)")
-    levels = leading.union(blanks).groupBy("column_name").agg(F.collect_list("category"))
-    return {name: sorted(found) for name, found in levels.collect() if len(found) <= max_unique}
-
-
 def plan_indicators(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> list[Indicator]:
     """Name one ``{column}_{category}`` indicator per level, in table order.
 
@@ -114,9 +104,9 @@ def expand_levels(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFra
     )
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], max_unique: int = 15) -> DataFrame:
+def one_hot(df: DataFrame, cols: Sequence[str], max_unique: int = MAX_INDICATORS) -> DataFrame:
     """Replace each of ``cols`` that has at most ``max_unique`` categories with indicators."""
-    return expand_levels(df, small_levels(category_counts(df, cols), max_unique))
+    return expand_levels(df, small_levels(df, cols, max_unique))
 
 
 def melt_indicators(wide: DataFrame, indicators: Sequence[Indicator], key: str) -> DataFrame:

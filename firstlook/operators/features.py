@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.categories import as_category, fixed_band
-from firstlook.functions.columns import column
+from firstlook.functions.columns import column, unused_name
 from firstlook.functions.numbers import double, measure, row_argmax, row_total
 from firstlook.functions.randomness import gaussian
 from firstlook.operators.quantiles import column_quantiles
@@ -27,6 +27,10 @@ class DerivedNames:
     dominant: str = "dominant_measure"
     profile: str = "profile"
 
+    def apart_from(self, taken: Sequence[str]) -> DerivedNames:
+        """These names, numbered where a table already has such a column."""
+        return DerivedNames(*[unused_name(name, taken) for name in astuple(self)])
+
 
 def band_edges(df: DataFrame, col: str, bands: int = len(QUARTILE_LABELS)) -> Sequence[float]:
     """The quantiles, from minimum to maximum, that cut a column into equally filled bands."""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, constant_array, quote
+from firstlook.functions.columns import columns, constant_array, quote
 from firstlook.functions.numbers import measure
 
 

@@ -139,12 +139,11 @@ def pooled_outlier_share(samples: DataFrame, k: float = 3.0, rank_error: float =
 def representative_recording(samples: DataFrame, load: int = 0) -> DataFrame:
     """The samples of each class's first recording at ``load``, in file name order."""
     file_name = F.concat("recording", F.lit(RECORDING_SUFFIX))
-    one_per_class = (
-        with_labels(classified(samples).select("recording").distinct())
-        .groupBy("fault_class")
-        .agg(F.min_by("recording", F.when(F.col("load_hp") == load, file_name)).alias("recording"))
-    )
-    return samples.join(F.broadcast(one_per_class), "recording", "left_semi")
+    first = F.min_by("recording", F.when(F.col("load_hp") == load, file_name))
+    recordings = with_labels(classified(samples).select("recording").distinct())
+    one_per_class = dict(recordings.groupBy("fault_class").agg(first).collect())
+    # As constants, the names reach the scan and let it skip all other recordings.
+    return samples.where(F.col("recording").isin([name for name in one_per_class.values() if name]))
 
 
 def waveforms(

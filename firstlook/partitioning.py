@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firstlook.functions.columns import column
+from firstlook.functions.columns import columns
 
-# Below this many stored bytes per core, a table may have too few row groups to fill the cores.
-SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
+SMALL_BYTES_PER_CORE = 64 * 2**20
 MAX_PARTIAL_RESULTS = 20_000
 
 
-def spread(df: DataFrame, by: str) -> DataFrame:
-    """Deal a small table out to all cores by a unique column, ahead of costly work per row.
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark's size estimate suggests too few partitions to fill the cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size < cores * SMALL_BYTES_PER_CORE
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal a small table out to all cores by its key columns, ahead of costly work per row.
 
     A large table has enough partitions already and is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, column(by)) if size < cores * SPREAD_BELOW_BYTES_PER_CORE else df
+    return df.repartition(cores, *columns(by)) if is_small(df) else df
 
 
 def limit_tasks(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns
+from firstlook.functions.columns import column, columns, require_columns
 from firstlook.operators import emails, tfidf, vocabulary
 from firstlook.operators.emails import CLASSES, EmailMatrix
 from firstlook.operators.search import search_top_k
@@ -41,6 +41,7 @@ def analyse_emails(
     else is computed from those two narrow results. The JSON ``report`` is written last.
     """
     table = read_table(spark, source)
+    require_columns(table, [name, label])
     with workspace(spark) as work_dir:
         table, key = ensure_row_key(table, key, work_dir)
         matrix = EmailMatrix(table, key, name, label)

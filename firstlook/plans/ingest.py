@@ -14,6 +14,7 @@ from firstlook.functions.recordings import RECORDING_SUFFIX
 from firstlook.operators.image_quality import image_metrics
 from firstlook.operators.portraits import CODES, IMAGE_SUFFIX, label_images
 from firstlook.operators.signals import with_labels
+from firstlook.partitioning import spread
 from firstlook.plans.publishing import publish
 from firstlook.sources import csv_tables, recordings
 from firstlook.sources.files import read_files
@@ -21,11 +22,17 @@ from firstlook.sources.pictures import decode_pictures
 from firstlook.sources.sinks import write_parquet_table
 
 
+def _csv_records(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    records = csv_tables.split_records(read_files(spark, source, csv_tables.CSV_SUFFIX))
+    # In a small collection one file may hold most records; in a large one it cannot.
+    return csv_tables.split_fields(spread(records, "file_name", "record_no"))
+
+
 def infer_csv_schema(
     spark: SparkSession, source: DataFrame | str, names: Sequence[str]
 ) -> DataFrame:
     """The types that the fields of all well-formed records suggest for the columns ``names``."""
-    records = csv_tables.split_records(read_files(spark, source, csv_tables.CSV_SUFFIX))
+    records = _csv_records(spark, source)
     texts = csv_tables.accepted_records(records, names).drop("file_name", "record_no")
     return csv_tables.infer_types(texts)
 
@@ -38,7 +45,7 @@ def ingest_csv(
     ``types`` maps the columns, in field order, to ``string``, ``bigint`` or ``double``. Returns
     the table, whose key is ``(file_name, record_no)``.
     """
-    records = csv_tables.split_records(read_files(spark, source, csv_tables.CSV_SUFFIX))
+    records = _csv_records(spark, source)
     texts = csv_tables.accepted_records(records, list(types))
     results = {
         "records": lambda: csv_tables.apply_types(texts, types),
@@ -50,7 +57,7 @@ def ingest_csv(
 def ingest_recordings(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Write MAT files as the labelled table ``samples``, and list the ``unreadable`` ones."""
     blocks = recordings.decode_recordings(read_files(spark, source, RECORDING_SUFFIX))
-    samples = recordings.block_samples(with_labels(blocks)).select(
+    samples = recordings.block_samples(with_labels(spread(blocks, "recording", "start"))).select(
         "recording", "idx", "fault_class", "load_hp", "amplitude"
     )
     unreadable = recordings.unreadable_recordings(blocks)

@@ -70,7 +70,7 @@ def analyse_table(
             output_dir,
             parquet=_row_level_results(stages, key, entity, box_bounds, work_dir),
             csv={
-                **_previews(table, stages, key, head, counts, work_dir),
+                **_previews(table, stages, key, head, work_dir),
                 **_numeric_results(stages, key, box_bounds),
                 **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
                 "category_list": lambda: categories.category_list(counts),
@@ -157,7 +157,7 @@ def _numeric_results(stages: Stages, key: str, box_bounds: DataFrame) -> Results
 
 
 def _previews(
-    table: DataFrame, stages: Stages, key: str, head: DataFrame, counts: DataFrame, work_dir: str
+    table: DataFrame, stages: Stages, key: str, head: DataFrame, work_dir: str
 ) -> Results:
     """The first rows of each stage. From clipping on, stages only add columns to ``head``."""
 
@@ -170,7 +170,8 @@ def _previews(
         return coded.sortWithinPartitions(column(key))
 
     def one_hot() -> DataFrame:
-        return encoding.expand_levels(head_of(stages.banded), encoding.small_levels(counts))
+        levels = categories.small_levels(stages.banded, stages.categorical, encoding.MAX_INDICATORS)
+        return encoding.expand_levels(head_of(stages.banded), levels)
 
     return {
         "preview_label_encoded": label_encoded,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
 from firstlook.operators import encoding, outliers, roles
-from firstlook.operators.categories import category_counts
+from firstlook.operators.categories import small_levels
 from firstlook.operators.distributions import column_summary
 from firstlook.sources.sinks import write_json_report, write_parquet_table
 
@@ -25,7 +25,7 @@ def export_retyped(df: DataFrame, key: str, output_dir: str) -> DataFrame:
 
 def export_one_hot(df: DataFrame, cols: Sequence[str], key: str, output_dir: str) -> DataFrame:
     """Write the wide table ``one_hot``; return its indicators in long form."""
-    levels = encoding.small_levels(category_counts(df, cols))
+    levels = small_levels(df, cols, encoding.MAX_INDICATORS)
     wide = write_parquet_table(encoding.expand_levels(df, levels), f"{output_dir}/one_hot")
     return encoding.melt_indicators(wide, encoding.plan_indicators(df, levels), key)
 

@@ -65,6 +65,7 @@ def prepare_stages(
     total and its categories need two measures and describe the row before its gaps are filled.
     The only shuffle of whole rows is the deduplication, whose result is stored.
     """
+    names = names.apart_from(df.columns)
     texts = roles.columns_by_role(df, roles.CATEGORICAL, [key])
     if measures is None:
         df = roles.coerce_numeric(df, exclude=[key])

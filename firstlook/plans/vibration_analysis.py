@@ -11,6 +11,7 @@ from firstlook.operators import signals
 from firstlook.operators.spectra import SPECTRUM_SAMPLES, power_spectrum
 from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
+from firstlook.session import run_together
 from firstlook.sources.files import read_files
 from firstlook.sources.recordings import block_samples, decode_recordings, unreadable_recordings
 from firstlook.sources.sinks import write_json_report, write_parquet_table
@@ -28,8 +29,13 @@ def analyse_vibration(spark: SparkSession, source: DataFrame | str, output_dir:
         blocks = decoded.where("problem IS NULL")
         catalog = signals.with_labels(blocks.where("start = 0").select("recording"))
         segments = block_samples(blocks, signals.SEGMENT_SAMPLES)
-        examples = block_samples(signals.representative_recording(blocks), SPECTRUM_SAMPLES)
-        features = write_parquet_table(signals.signal_features(segments), f"{output_dir}/features")
+        examples, features = run_together(
+            spark,
+            lambda: block_samples(signals.representative_recording(blocks), SPECTRUM_SAMPLES),
+            lambda: write_parquet_table(
+                signals.signal_features(segments), f"{output_dir}/features"
+            ),
+        )
         snr = signals.signal_snr(features)
         written = publish(
             spark,

@@ -28,13 +28,13 @@ CENSUS_CSV_TYPES = {
 
 def population_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw census files as one typed table; records with too many fields are set aside."""
-    files = load(spark, data_dir, "population_files", spread_by="file_name")
+    files = load(spark, data_dir, "population_files")
     return ingest_csv(spark, files, new_folder(spark, "census-ingest"), CENSUS_CSV_TYPES)
 
 
 def population_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the raw census files suggest."""
-    files = load(spark, data_dir, "population_files", spread_by="file_name")
+    files = load(spark, data_dir, "population_files")
     return infer_csv_schema(spark, files, list(CENSUS_CSV_TYPES))
 
 

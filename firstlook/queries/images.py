@@ -191,11 +191,11 @@ def image_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picture files as a catalogue of codes, sizes and exposure, unreadable ones marked."""
-    files = load(spark, data_dir, "image_files", spread_by="file_name")
+    files = load(spark, data_dir, "image_files")
     return ingest_images(spark, files, new_folder(spark, "image-ingest"))
 
 
 def image_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the picture files; returns its one-row summary."""
-    files = load(spark, data_dir, "image_files", spread_by="file_name")
+    files = load(spark, data_dir, "image_files")
     return analyse_images(spark, files, new_folder(spark, "image-analysis"))

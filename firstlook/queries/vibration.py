@@ -39,13 +39,13 @@ FROM recording_files WHERE ends_with(file_name, '.mat') AND fault_class IS NOT N
 
 def recording_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MAT files as one labelled table of samples; unreadable files are listed apart."""
-    files = load(spark, data_dir, "recording_files", spread_by="file_name")
+    files = load(spark, data_dir, "recording_files")
     return ingest_recordings(spark, files, new_folder(spark, "recording-ingest"))
 
 
 def vibration_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the MAT files; returns its summary per fault class."""
-    files = load(spark, data_dir, "recording_files", spread_by="file_name")
+    files = load(spark, data_dir, "recording_files")
     return analyse_vibration(spark, files, new_folder(spark, "vibration-analysis"))
 
 

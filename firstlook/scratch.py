@@ -23,6 +23,8 @@ from firstlook import filesystem
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
+_PROCESS_ID = uuid.uuid4().hex
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -45,13 +47,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/firstlook-{purpose}-{uuid.uuid4().hex}"
 
 
-@functools.cache
 def session_folder(spark: SparkSession) -> str:
-    """A new folder for files that lazy results depend on, removed when the application ends."""
-    folder = new_folder(spark, "session")
+    """The folder for files that lazy results depend on, removed when the application ends."""
+    folder = f"{shared_root(spark)}/firstlook-session-{_PROCESS_ID}"
     file_system, location = filesystem.locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
     return folder
 
 
@@ -67,14 +69,15 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, work_dir: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, work_dir: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Compute ``df`` once into a Parquet table and return a scan of it.
 
-    Unlike a checkpoint, the table lets later passes prune columns and push filters down.
+    Unlike a checkpoint, the table lets later passes prune columns and push filters down. A
+    positive ``rows_per_file`` splits each task's output, so that more tasks can read it.
     """
     spark = df.sparkSession
     path = f"{work_dir or session_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

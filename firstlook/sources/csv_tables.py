@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlook import filesystem
-from firstlook.functions.columns import column
+from firstlook.functions.columns import column, computed_once
 from firstlook.functions.numbers import parse_integer, parse_number
 from firstlook.operators.profile import per_column
 from firstlook.operators.reshape import melt_columns
@@ -37,25 +37,28 @@ def _unquote(field: Column) -> Column:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """``(file_name, record_no, record, fields)`` for every data record of headed UTF-8 files.
+    """``(file_name, record_no, record)`` for every data record of headed UTF-8 files.
 
     Records are numbered from 1 within their file, after the header and without empty lines.
     Spark's CSV source cannot number records or read files that are packed into a table.
     """
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    record = F.col("record")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
     return (
         files.select("file_name", F.posexplode(records).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": fields})
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
 
 
+def split_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``, unquoted, as an array."""
+    record = F.col("record")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
+    return records.withColumn("fields", computed_once(fields.otherwise(F.split(record, ","))))
+
+
 def accepted_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Records that fit ``names``, one text column each; absent fields and null words are null."""
     fields = [
@@ -111,15 +114,18 @@ def apply_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them, inferring types unless they are given.
 
-    One task reads each file, since a line break may lie inside quotes. If none does, pass
-    ``multiline=False`` and Spark splits large files.
+    Large files are split between tasks, unless a line has an odd number of quotes. A line break
+    may then lie inside a field, and each file has to be read from its start.
     """
     filesystem.require(spark, path)
     glob = f"*{CSV_SUFFIX}" if filesystem.is_folder(spark, path) else None
+    lines = spark.read.text(path, pathGlobFilter=glob)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    multiline = not lines.where(quotes % 2 == 1).isEmpty()
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, pathGlobFilter=glob)
     texts = raw.select(*[_null_words_as_null(column(name)).alias(name) for name in raw.columns])
     if types is None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook import filesystem
+from firstlook.partitioning import spread
 from firstlook.scratch import literal_table
 
 
@@ -45,5 +46,5 @@ def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 def read_files(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:
     """The files whose names end in ``suffix``, from a folder or from a table of files."""
     if isinstance(source, DataFrame):
-        return source.where(F.col("file_name").endswith(suffix))
+        return spread(source.where(F.col("file_name").endswith(suffix)), "file_name")
     return scan_files(spark, source, f"*{suffix}")

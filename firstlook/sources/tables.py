@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import unused_name
-from firstlook.partitioning import spread
+from firstlook.functions.columns import require_columns, unused_name
+from firstlook.partitioning import is_small
 from firstlook.scratch import materialize
 from firstlook.sources.csv_tables import read_csv_table
 
@@ -17,6 +17,8 @@ LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, size_bytes bigint
 RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels binary"
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
+_SMALL_TABLE_FILE_ROWS = 100_000
+
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet file or folder, with its own schema unless one is declared."""
@@ -43,12 +45,11 @@ def ensure_row_key(
     that every later pass and retry sees the same keys.
     """
     if key is not None:
-        if key not in df.columns:
-            raise ValueError(f"the table lacks the key column {key!r}")
+        require_columns(df, [key])
         return df, key
     key = unused_name("row_id", df.columns)
     keyed = df.select(F.monotonically_increasing_id().alias(key), "*")
-    return materialize(spread(keyed, key), work_dir), key
+    return materialize(keyed, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(df) else 0), key
 
 
 def stream_parquet(

@@ -32,7 +32,7 @@ def executed(df) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    monkeypatch.setattr(partitioning, "SPREAD_BELOW_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +58,6 @@ def test_row_wise_results_need_no_shuffle(spark, awkward_dir, as_if_large, query
     [
         census_profile.population_top_categories,
         documents.document_search,
-        images.image_audit_draws,
         images.image_sample_per_gender,
     ],
 )
@@ -66,6 +65,10 @@ def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", planned(query(spark, awkward_dir)))
 
 
+def test_audit_draws_are_decided_per_partition_first(spark, awkward_dir):
+    assert "partial_min_by" in planned(images.image_audit_draws(spark, awkward_dir))
+
+
 @pytest.mark.parametrize(
     "query",
     [

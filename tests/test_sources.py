@@ -88,7 +88,7 @@ def test_any_written_records_are_split_back(spark, records):
     text = io.StringIO(newline="")
     csv.writer(text).writerows([["header"], *records])
     files = spark.createDataFrame(file_table({"a.csv": text.getvalue().encode()}))
-    split = csv_tables.split_records(files).select("record_no", "fields")
+    split = csv_tables.split_fields(csv_tables.split_records(files)).select("record_no", "fields")
     assert sorted(rows(split)) == list(enumerate(records, start=1))
 
 

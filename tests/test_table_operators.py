@@ -117,6 +117,13 @@ def test_gaps_take_the_interpolated_median_and_the_smallest_mode(table):
     assert values(cleaning.impute_mode(df, ["text"]), "text")[2] == "a"
 
 
+def test_the_first_of_equal_rows_is_kept_as_it_is(table):
+    df = table(x=[-0.0, 0.0, math.nan, None], text=["a", "a", None, None])
+    assert repr(sorted(rows(cleaning.drop_duplicate_rows(df, "id")))) == repr(
+        [(0, -0.0, "a"), (2, None, None)]
+    )
+
+
 def test_fences_count_and_clip_but_leave_nulls(table):
     df = table(x=[1, 2, 3, 4, 100, None])
     summary = outliers.outlier_summary(df, ["x"])

@@ -29,6 +29,17 @@ def test_tokens_are_lower_cased_runs_of_two_or_more_word_characters(spark):
     assert tokens == ["été", "ray", "a_1", "οδος", "cafe", "4²", "stanbul"]
 
 
+def test_lower_casing_ignores_the_machines_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    tokens = spark.range(1).select(tokenize(F.concat(F.lit("TITLÉ"), "id")))
+    locale.setDefault(locale("tr"))
+    try:
+        assert tokens.first()[0] == ["titlé0"]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_the_end_of_a_long_text_is_counted(spark):
     counts = tfidf.token_counts(corpus(spark, ["word " * 200_000 + "last"]), "text", "doc")
     assert_rows(counts, [(0, "word", 200_000), (0, "last", 1)])
