@@ -13,7 +13,7 @@ from firstlook.functions.numbers import clip, measure, nan_as_null
 from firstlook.operators.categories import small_levels
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
-from firstlook.operators.reshape import join_groups, melt_measures, name_columns
+from firstlook.operators.reshape import join_groups, melt_measures, name_columns, number_columns
 from firstlook.scratch import literal_table, lookup_table
 
 
@@ -32,36 +32,53 @@ def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     return summary.withColumn("std", F.when(constant, 0.0).otherwise(F.col("std")))
 
 
+def value_ranges(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, column_name, minimum, maximum, mean)`` of finite values, ready to join back."""
+    ranges = (
+        melt_measures(df, cols, keep=by)
+        .groupBy(*columns(by), "column_no")
+        .agg(*value_range(F.col("value")), F.avg("value").alias("mean"))
+    )
+    return lookup_table(name_columns(ranges, cols))
+
+
+def value_range(value: Column) -> list[Column]:
+    """The aggregates ``minimum`` and ``maximum``."""
+    return [F.min(value).alias("minimum"), F.max(value).alias("maximum")]
+
+
 def histogram(
-    df: DataFrame, cols: Sequence[str], bins: int = 30, by: Sequence[str] = ()
+    df: DataFrame,
+    cols: Sequence[str],
+    bins: int = 30,
+    by: Sequence[str] = (),
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Counts of finite values in equal-width bins over each column's range within each group.
 
-    Returns ``(*by, column_name, mean, bin, bin_low, bin_high, n, density)``. The input is read
-    twice, so materialize it first if it is costly to compute.
+    Returns ``(*by, column_name, bin, bin_low, bin_high, n, density)``. The input is read twice,
+    unless ``ranges`` from ``value_ranges`` or ``iqr_bounds`` are passed in.
     """
+    if ranges is None:
+        ranges = value_ranges(df, cols, by)
     groups = [*by, "column_no"]
     values = melt_measures(df, cols, keep=by).where("value IS NOT NULL")
-    ranges = values.groupBy(*columns(groups)).agg(
-        *bin_range(F.col("value")), F.avg("value").alias("mean")
-    )
-    ranged = join_groups(values, lookup_table(ranges), groups)
-    return name_columns(count_bins(ranged, groups, bins, carry=["mean"]), cols)
+    limits = with_bin_span(number_columns(ranges, cols)).select(*columns(groups), "_low", "_high")
+    return name_columns(count_bins(join_groups(values, limits, groups), groups, bins), cols)
 
 
-def bin_range(value: Column) -> list[Column]:
-    """The aggregates ``_low`` and ``_high`` that bins span; a constant is widened by 0.5."""
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    return [(F.min(value) - margin).alias("_low"), (F.max(value) + margin).alias("_high")]
+def with_bin_span(ranges: DataFrame) -> DataFrame:
+    """Add the outer edges ``_low`` and ``_high`` to a ``value_range``; a constant gets width 1."""
+    margin = F.expr("if(minimum = maximum, 0.5D, 0D)")
+    return ranges.withColumns(
+        {"_low": F.col("minimum") - margin, "_high": F.col("maximum") + margin}
+    )
 
 
-def count_bins(
-    values: DataFrame, by: Sequence[str], bins: int, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Bin ``value`` between each group's ``bin_range``, keeping empty bins.
+def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """Bin ``value`` within the span that ``with_bin_span`` gave its group, keeping empty bins.
 
-    Bins include their lower edge; the last one includes its upper edge too. ``carry`` names
-    further columns to keep, each constant within a group.
+    Bins include their lower edge; the last one includes its upper edge too.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
@@ -79,14 +96,14 @@ def count_bins(
         )
         found = f"_bin_{power}"
     keys = columns(by)
-    constants = [F.first(name).alias(name) for name in ("_low", "_high", *carry)]
+    span = [F.first(name).alias(name) for name in ("_low", "_high")]
     per_group = (
         values.selectExpr("*", *steps)
         .groupBy(*keys, F.col(found).alias("bin"))
-        .agg(F.count("*").alias("n"), *constants)
+        .agg(F.count("*").alias("n"), *span)
         .groupBy(*keys)
         .agg(
-            *constants,
+            *span,
             F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_counts"),
             F.sum("n").alias("_total"),
         )
@@ -96,7 +113,6 @@ def count_bins(
     count = F.expr("coalesce(try_element_at(_counts, bin), 0)")
     return per_group.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").select(
         *keys,
-        *carry,
         "bin",
         low.alias("bin_low"),
         high.alias("bin_high"),

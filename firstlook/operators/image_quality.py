@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstlook.functions import pixels
 from firstlook.functions.numbers import percent
 from firstlook.operators.categories import combination_shares
-from firstlook.operators.distributions import histogram
+from firstlook.operators.distributions import histogram, value_ranges
 from firstlook.operators.sampling import sample_n
 
 QUALITY_TESTS = ("ok_brightness", "ok_contrast", "ok_size", "ok_all")
@@ -80,7 +80,10 @@ def pass_rates(flags: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def quality_histograms(metrics: DataFrame, bins: int = 25) -> DataFrame:
     """The distributions and means of brightness and contrast, from stored ``image_metrics``."""
-    return histogram(metrics, ["brightness", "contrast"], bins).selectExpr(
+    names = ["brightness", "contrast"]
+    ranges = value_ranges(metrics, names)
+    counted = histogram(metrics, names, bins, ranges=ranges)
+    return counted.join(ranges, "column_name").selectExpr(
         "column_name AS metric", "bin", "bin_low", "bin_high", "n", "mean AS metric_mean"
     )
 

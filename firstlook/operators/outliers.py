@@ -19,6 +19,7 @@ from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.reshape import join_groups, melt_measures, name_columns, number_columns
 
 FENCE_FACTOR = 1.5
+FIVE_NUMBERS = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
 
 Number = TypeVar("Number", float, Column)
 
@@ -38,16 +39,12 @@ def iqr_bounds(
     by: Sequence[str] = (),
     rank_error: float = 0.0,
 ) -> DataFrame:
-    """``(*by, column_name, n, q1, median, q3, lower_fence, upper_fence)`` of finite values.
+    """``(*by, column_name, n, *FIVE_NUMBERS, lower_fence, upper_fence)`` of finite values.
 
     The quartiles are exact unless ``rank_error`` allows estimates.
     """
-    quartiles = quantile_table(
-        melt_measures(df, cols, keep=by),
-        [*by, "column_no"],
-        {"q1": 0.25, "median": 0.5, "q3": 0.75},
-        rank_error,
-    )
+    values = melt_measures(df, cols, keep=by)
+    quartiles = quantile_table(values, [*by, "column_no"], FIVE_NUMBERS, rank_error)
     limits = dict(zip(_FENCES, fences(F.col("q1"), F.col("q3"), k)))
     return name_columns(quartiles, cols).withColumns(limits)
 

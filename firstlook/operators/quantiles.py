@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +23,6 @@ from firstlook.scratch import lookup_table
 CELL_BITS = 14
 
 
-class Quartiles(NamedTuple):
-    """The five-number summary of one column."""
-
-    minimum: float
-    q1: float
-    median: float
-    q3: float
-    maximum: float
-
-
 def count_cells(values: DataFrame, by: Sequence[str], bits: int = CELL_BITS) -> DataFrame:
     """Summarise each group's non-null ``value`` as disjoint cells ``(_low, _high, _size)``.
 
@@ -140,12 +129,6 @@ def column_quantiles(
     return {cols[row.column_no]: tuple(row[name] for name in named) for row in table.collect()}
 
 
-def column_quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, Quartiles]:
-    """The five-number summary of each column that has a finite value."""
-    found = column_quantiles(df, cols, [0.0, 0.25, 0.5, 0.75, 1.0])
-    return {name: Quartiles(*numbers) for name, numbers in found.items()}
-
-
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """The median of each column that has a finite value."""
     return {name: median for name, (median,) in column_quantiles(df, cols, [0.5]).items()}

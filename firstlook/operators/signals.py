@@ -21,7 +21,7 @@ from firstlook.functions.recordings import (
 )
 from firstlook.operators.categories import pivot_mean
 from firstlook.operators.classifiers import nearest_centroid
-from firstlook.operators.distributions import bin_range, count_bins
+from firstlook.operators.distributions import count_bins, value_range, with_bin_span
 from firstlook.operators.outliers import box_stats, iqr_bounds, outlier_summary
 
 SAMPLE_RATE_HZ = 12_000
@@ -163,9 +163,9 @@ def amplitude_density(samples: DataFrame, n: int = SEGMENT_SAMPLES, bins: int =
         signal_segment(samples, n)
         .where(is_finite(x))
         .groupBy("recording")
-        .agg(*bin_range(x), F.collect_list(x).alias("value"))
+        .agg(*value_range(x), F.collect_list(x).alias("value"))
     )
-    values = segments.withColumn("value", F.explode("value"))
+    values = with_bin_span(segments).withColumn("value", F.explode("value"))
     return with_labels(count_bins(values, ["recording"], bins)).select(
         "recording", "bin", "fault_class", "bin_low", "bin_high", "n", "density"
     )

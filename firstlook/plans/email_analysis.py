@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, require_columns
+from firstlook.functions.columns import column, columns
 from firstlook.operators import emails, tfidf, vocabulary
 from firstlook.operators.emails import CLASSES, EmailMatrix
 from firstlook.operators.search import search_top_k
@@ -17,7 +17,7 @@ from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_json_report, write_parquet_table
-from firstlook.sources.tables import ensure_row_key, read_table
+from firstlook.sources.tables import read_keyed_table
 
 
 def store_model(fitted: DataFrame, output_dir: str) -> TfidfModel:
@@ -40,10 +40,8 @@ def analyse_emails(
     they are read. The wide table is scanned twice, once by row and once by word; everything
     else is computed from those two narrow results. The JSON ``report`` is written last.
     """
-    table = read_table(spark, source)
-    require_columns(table, [name, label])
     with workspace(spark) as work_dir:
-        table, key = ensure_row_key(table, key, work_dir)
+        table, key = read_keyed_table(spark, source, key, work_dir, required=[name, label])
         matrix = EmailMatrix(table, key, name, label)
         terms, bag = text_bag(matrix.words)
         per_email, totals = run_together(

@@ -17,7 +17,7 @@ from firstlook.plans.table_preparation import NOISY_COLUMNS, Stages, prepare_sta
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_csv_table, write_json_report
-from firstlook.sources.tables import ensure_row_key, read_table
+from firstlook.sources.tables import read_keyed_table
 
 # How many of the leading numeric columns get box plots, and histograms after cleaning.
 BOX_PLOT_COLUMNS = 2
@@ -44,9 +44,8 @@ def analyse_table(
     are read. Reports and filtered rows are written as CSV, other row-level data as Parquet.
     The JSON ``report`` is written last.
     """
-    table = read_table(spark, source)
     with workspace(spark) as work_dir:
-        table, key = ensure_row_key(table, key, work_dir)
+        table, key = read_keyed_table(spark, source, key, work_dir)
         stages, entity, column_types = run_together(
             spark,
             lambda: prepare_stages(table, key, measures, names, work_dir).store(output_dir),
@@ -55,23 +54,22 @@ def analyse_table(
                 profile.missing_report(table.drop(key)), f"{output_dir}/column_types"
             ).collect(),
         )
-        (selections, sizes), counts, head, box_bounds = run_together(
+        (selections, sizes), counts, head = run_together(
             spark,
             lambda: _selections(stages),
             lambda: materialize(
                 categories.category_counts(stages.banded, stages.categorical), work_dir
             ),
             lambda: materialize(preview(stages.final, key), work_dir),
-            lambda: outliers.iqr_bounds(stages.enriched, stages.numeric[:BOX_PLOT_COLUMNS]),
         )
         rows_after, *selected_rows = sizes
         publish(
             spark,
             output_dir,
-            parquet=_row_level_results(stages, key, entity, box_bounds, work_dir),
+            parquet=_row_level_results(stages, key, entity, work_dir),
             csv={
                 **_previews(table, stages, key, head, work_dir),
-                **_numeric_results(stages, key, box_bounds),
+                **_numeric_results(stages, key),
                 **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
                 "category_list": lambda: categories.category_list(counts),
                 "top_categories": lambda: categories.top_categories(counts),
@@ -119,10 +117,8 @@ def _selections(stages: Stages) -> tuple[dict[str, Column], Row]:
     return tests, rows.select(F.count("*"), *map(F.count_if, tests.values())).first()
 
 
-def _row_level_results(
-    stages: Stages, key: str, entity: str | None, box_bounds: DataFrame, work_dir: str
-) -> Results:
-    rows, numeric = stages.enriched, stages.numeric
+def _row_level_results(stages: Stages, key: str, entity: str | None, work_dir: str) -> Results:
+    rows, numeric, bounds = stages.enriched, stages.numeric, stages.raw_bounds
     boxed = numeric[:BOX_PLOT_COLUMNS]
 
     def line_series() -> DataFrame:
@@ -133,25 +129,26 @@ def _row_level_results(
     return {
         "line_series": line_series,
         "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
-        "box_points": lambda: outliers.outlying_points(rows, boxed, key, bounds=box_bounds),
+        "box_points": lambda: outliers.outlying_points(rows, boxed, key, bounds=bounds),
         "missing_mask": lambda: profile.missing_mask(rows, key),
     }
 
 
-def _numeric_results(stages: Stages, key: str, box_bounds: DataFrame) -> Results:
-    rows, numeric = stages.enriched, stages.numeric
+def _numeric_results(stages: Stages, key: str) -> Results:
+    rows, numeric, bounds = stages.enriched, stages.numeric, stages.raw_bounds
+    histogram = partial(distributions.histogram, rows, numeric, ranges=bounds)
     boxed = numeric[:BOX_PLOT_COLUMNS]
     cleaned = [*numeric[:CLEANED_HISTOGRAM_COLUMNS], *map(noisy_name, numeric[:NOISY_COLUMNS])]
     return {
         "feature_description": lambda: profile.feature_description(rows, key),
-        "histograms": lambda: distributions.histogram(rows, numeric),
-        "histograms_overview": lambda: distributions.histogram(rows, numeric, OVERVIEW_BINS),
+        "histograms": histogram,
+        "histograms_overview": lambda: histogram(bins=OVERVIEW_BINS),
         "histograms_cleaned": lambda: distributions.histogram(stages.noisy, cleaned, OVERVIEW_BINS),
         "correlations": lambda: distributions.correlation_matrix(stages.filled, numeric),
         "missing_values": lambda: profile.missing_report(rows.drop(key)),
-        "box_stats": lambda: outliers.box_stats(rows, boxed, bounds=box_bounds),
+        "box_stats": lambda: outliers.box_stats(rows, boxed, bounds=bounds),
         "outliers": lambda: outliers.outlier_summary(
-            stages.deduplicated, numeric, bounds=stages.bounds
+            stages.deduplicated, numeric, bounds=stages.clip_bounds
         ).where("n > 0"),
     }
 

@@ -13,12 +13,11 @@ from firstlook.functions.numbers import row_total
 from firstlook.operators import cleaning, features, roles
 from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
-from firstlook.operators.outliers import iqr_bounds, winsorize
-from firstlook.operators.quantiles import column_quartiles
+from firstlook.operators.outliers import FIVE_NUMBERS, iqr_bounds, winsorize
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_parquet_table
-from firstlook.sources.tables import ensure_row_key, read_table
+from firstlook.sources.tables import read_keyed_table
 
 NOISY_COLUMNS = 2
 
@@ -28,12 +27,14 @@ class Stages:
     """The table after each step of the preparation, and the roles of its columns.
 
     ``numeric`` is the measures and their total; ``categorical`` is the text columns of
-    ``banded``. ``bounds`` holds the fences of ``deduplicated`` at which it was clipped.
+    ``banded``. ``raw_bounds`` and ``clip_bounds`` are the ``iqr_bounds`` of ``enriched`` and of
+    ``deduplicated``.
     """
 
     numeric: list[str]
     categorical: list[str]
-    bounds: DataFrame
+    raw_bounds: DataFrame
+    clip_bounds: DataFrame
     enriched: DataFrame
     filled: DataFrame
     deduplicated: DataFrame
@@ -76,20 +77,22 @@ def prepare_stages(
     has_total = len(measures) >= 2
     numeric = [*measures, names.total] if has_total else list(measures)
 
-    quartiles, modes = run_together(
+    raw_bounds, modes = run_together(
         df.sparkSession,
-        lambda: column_quartiles(df.withColumn(names.total, row_total(measures)), numeric),
+        lambda: iqr_bounds(df.withColumn(names.total, row_total(measures)), numeric),
         lambda: cleaning.column_modes(df, texts),
     )
+    quartiles = {row.column_name: row for row in raw_bounds.collect()}
     enriched = df
     if has_total:
-        enriched = features.derive_categories(df, measures, names, quartiles.get(names.total, ()))
-    medians = {name: summary.median for name, summary in quartiles.items()}
+        edges = [quartiles[names.total][number] for number in FIVE_NUMBERS] if quartiles else []
+        enriched = features.derive_categories(df, measures, names, edges)
+    medians = {name: row.median for name, row in quartiles.items()}
     filled = cleaning.impute_mode(cleaning.impute_median(enriched, measures, medians), texts, modes)
     deduplicated = materialize(cleaning.drop_duplicate_rows(filled, key), work_dir)
 
-    bounds = iqr_bounds(deduplicated, numeric)
-    clipped = winsorize(deduplicated, numeric, bounds)
+    clip_bounds = iqr_bounds(deduplicated, numeric)
+    clipped = winsorize(deduplicated, numeric, clip_bounds)
     noisy = banded = clipped
     if numeric:
         noisy, edges = run_together(
@@ -101,7 +104,8 @@ def prepare_stages(
     return Stages(
         numeric=numeric,
         categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
-        bounds=bounds,
+        raw_bounds=raw_bounds,
+        clip_bounds=clip_bounds,
         enriched=enriched,
         filled=filled,
         deduplicated=deduplicated,
@@ -121,9 +125,8 @@ def prepare_table(
     names: DerivedNames = DerivedNames(),
 ) -> DataFrame:
     """Clean and enrich a table, or a CSV or Parquet path, into the table ``prepared``."""
-    table = read_table(spark, source)
     with workspace(spark) as work_dir:
-        table, key = ensure_row_key(table, key, work_dir)
+        table, key = read_keyed_table(spark, source, key, work_dir)
         return prepare_stages(table, key, measures, names, work_dir).store(output_dir).final
 
 

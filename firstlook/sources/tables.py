@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +12,7 @@ from firstlook import filesystem
 from firstlook.functions.columns import require_columns, unused_name
 from firstlook.partitioning import is_small
 from firstlook.scratch import materialize
-from firstlook.sources.csv_tables import read_csv_table
+from firstlook.sources.csv_tables import CSV_SUFFIX, read_csv_table
 
 FILES_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, size_bytes bigint"
@@ -26,30 +28,40 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def _is_csv(spark: SparkSession, source: DataFrame | str) -> bool:
+    return isinstance(source, str) and (
+        source.lower().endswith(CSV_SUFFIX) or filesystem.holds(spark, source, f"*{CSV_SUFFIX}")
+    )
+
+
 def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """A job's input: a DataFrame as it is, or the path of headed CSV or of Parquet."""
     if isinstance(source, DataFrame):
         return source
-    filesystem.require(spark, source)
-    if source.lower().endswith(".csv") or filesystem.holds(spark, source, "*.csv"):
-        return read_csv_table(spark, source)
-    return read_parquet(spark, source)
+    return read_csv_table(spark, source) if _is_csv(spark, source) else read_parquet(spark, source)
 
 
-def ensure_row_key(
-    df: DataFrame, key: str | None, work_dir: str | None = None
+def read_keyed_table(
+    spark: SparkSession,
+    source: DataFrame | str,
+    key: str | None = None,
+    work_dir: str | None = None,
+    required: Sequence[str] = (),
 ) -> tuple[DataFrame, str]:
-    """The table and the name of its unique key, which is added if ``key`` is ``None``.
+    """A job's input, ready for many passes, and the name of its unique key.
 
-    An added key rises in the order in which rows are read. The keyed table is written out, so
-    that every later pass and retry sees the same keys.
+    Without a ``key``, one is added that rises in the order in which rows are read, and the table
+    is written out so that every pass and retry sees the same keys. CSV is written out as well,
+    so that it is not parsed again. A missing ``required`` column is an error.
     """
-    if key is not None:
-        require_columns(df, [key])
-        return df, key
-    key = unused_name("row_id", df.columns)
-    keyed = df.select(F.monotonically_increasing_id().alias(key), "*")
-    return materialize(keyed, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(df) else 0), key
+    table = read_table(spark, source)
+    require_columns(table, [*required, key] if key else required)
+    if key is None:
+        key = unused_name("row_id", table.columns)
+        table = table.select(F.monotonically_increasing_id().alias(key), "*")
+    elif not _is_csv(spark, source):
+        return table, key
+    return materialize(table, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(table) else 0), key
 
 
 def stream_parquet(
