@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -30,16 +28,19 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def finite(value: Column) -> Column:
-    """A number as a double, with NaN and infinities as null."""
-    number = value.cast("double")
-    return F.when(is_finite(number), number)
+def _finite_sql(name: str, otherwise: str = "NULL") -> str:
+    number = f"double({quote(name)})"
+    return f"if(abs({number}) < double('inf'), {number}, {otherwise})"
 
 
 def measure(name: str) -> Column:
-    """The named column's finite values, as doubles."""
-    number = f"double({quote(name)})"
-    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
+    """The named column's finite values as doubles; NaN and infinities are null."""
+    return F.expr(_finite_sql(name))
+
+
+def measure_array(cols: Sequence[str]) -> Column:
+    """A row's ``measure`` of each of ``cols``, as one array."""
+    return F.expr(f"CAST(array({', '.join(map(_finite_sql, cols))}) AS array<double>)")
 
 
 def is_floating(field: StructField) -> bool:
@@ -55,7 +56,8 @@ def nan_as_null(field: StructField) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a finite ASCII decimal, outer spaces ignored; null for any other text."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
 
 
 def parse_integer(text: Column) -> Column:
@@ -75,18 +77,16 @@ def clip(value: Column, lower: float, upper: float) -> Column:
 
 def row_total(cols: Sequence[str]) -> Column:
     """The sum of a row's finite values in ``cols``; 0 if it has none."""
-    terms = [F.coalesce(measure(name), F.lit(0.0)) for name in cols] or [F.lit(0.0)]
+    terms = [_finite_sql(name, otherwise="0D") for name in cols] or ["0D"]
     # Adding in groups keeps the expression shallow for tables with hundreds of columns.
     while len(terms) > 1:
-        terms = [
-            functools.reduce(operator.add, terms[start : start + _TERMS_PER_SUM])
-            for start in range(0, len(terms), _TERMS_PER_SUM)
-        ]
-    return terms[0]
+        starts = range(0, len(terms), _TERMS_PER_SUM)
+        terms = [f"({' + '.join(terms[start : start + _TERMS_PER_SUM])})" for start in starts]
+    return F.expr(terms[0])
 
 
 def row_argmax(cols: Sequence[str]) -> Column:
     """The name of the column with a row's largest finite value: leftmost on a tie, else null."""
-    values = F.array(*map(measure, cols))
+    values = measure_array(cols)
     place = F.array_position(values, F.array_max(values)).cast("int")
     return F.get(constant_array(cols), place - 1)

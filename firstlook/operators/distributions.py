@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array
-from firstlook.functions.numbers import clip, measure, nan_as_null
+from firstlook.functions.numbers import clip, measure, measure_array, nan_as_null
 from firstlook.operators.categories import small_levels
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
@@ -127,7 +127,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     It is null where fewer than two such rows exist or either column is constant on them. The
     pairs are groups of one narrow aggregate, so the plan does not grow with their number.
     """
-    rows = df.select(F.array(*map(measure, cols)).cast("array<double>").alias("cells"))
+    rows = df.select(measure_array(cols).alias("cells"))
     # One blank row makes every pair appear, even for an empty table.
     blank = literal_table(df.sparkSession, [[[None] * len(cols)]], "cells array<double>")
     pairs = (

@@ -63,7 +63,7 @@ def missing_mask(df: DataFrame, key: str) -> DataFrame:
 
 def missing_report(df: DataFrame) -> DataFrame:
     """The table's shape, and each column's type and number of null or NaN cells."""
-    flags = melt(df, [nan_as_null(field).isNull() for field in df.schema], "boolean")
+    flags = melt(df, [nan_as_null(field).isNull() for field in df.schema])
     figures = flags.groupBy("column_no").agg(
         F.count("*").alias("total_rows"), F.count_if("value").alias("missing")
     )
@@ -86,14 +86,14 @@ def column_counts(df: DataFrame) -> DataFrame:
     """
     cells_by_type = defaultdict(dict)
     for column_no, field in enumerate(df.schema):
-        cells_by_type[field.dataType.simpleString()][column_no] = nan_as_null(field)
+        cells_by_type[field.dataType][column_no] = nan_as_null(field)
     tallies = [
-        melt(df, list(cells.values()), data_type)
+        melt(df, list(cells.values()))
         .groupBy("column_no", "value")
         .count()
         .withColumn("column_no", constant_array(cells, "int")[F.col("column_no")])
         .selectExpr("column_no", "value IS NULL AS absent", "count")
-        for data_type, cells in cells_by_type.items()
+        for cells in cells_by_type.values()
     ]
     figures = (
         functools.reduce(DataFrame.union, tallies)
@@ -161,7 +161,7 @@ def _as_text(field: StructField) -> Column:
 def _first_values(df: DataFrame, key: str, n: int) -> dict[str, list[str]]:
     """Up to ``n`` values of each column that has any, as text, in key order."""
     fields = [field for field in df.schema if field.name != key]
-    present = melt(df, [*map(_as_text, fields)], "string", keep=[key]).where("value IS NOT NULL")
+    present = melt(df, [*map(_as_text, fields)], keep=[key]).where("value IS NOT NULL")
     first = top_per_group(present, ["column_no"], [column(key)], n, rank="_rank")
     in_order = F.sort_array(F.collect_list(F.struct("_rank", "value")))["value"]
     found = first.groupBy("column_no").agg(in_order).collect()
@@ -199,7 +199,7 @@ def approximate_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 40
         digest = F.when(present, F.xxhash64(value))
         cells.append(F.struct(digest.alias("digest"), number.alias("number")))
     figures = (
-        melt(limit_tasks(df), cells, "struct<digest: bigint, number: double>")
+        melt(limit_tasks(df), cells)
         .groupBy("column_no")
         .agg(
             F.count("value.digest").alias("n"),

@@ -15,12 +15,9 @@ from firstlook.functions.columns import columns, constant_array, quote
 from firstlook.functions.numbers import measure
 
 
-def melt(
-    df: DataFrame, cells: Sequence[Column], value_type: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row of ``(*keep, column_no, value)`` per input row and cell."""
-    values = F.array(*cells).cast(f"array<{value_type}>")
-    return df.select(*columns(keep), F.posexplode(values).alias("column_no", "value"))
+def melt(df: DataFrame, cells: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``(*keep, column_no, value)`` per input row and cell; cells share a type."""
+    return df.select(*columns(keep), F.posexplode(F.array(*cells)).alias("column_no", "value"))
 
 
 def melt_columns(

@@ -7,12 +7,12 @@ Every writer returns a lazy scan of what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
 from firstlook.functions.columns import column
-from firstlook.functions.numbers import nan_as_null
+from firstlook.functions.numbers import is_floating, nan_as_null
 
 # Quotes inside a field are doubled, and a fixed line end leaves CR in quoted text untouched.
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
@@ -38,6 +38,12 @@ def write_parquet_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _as_csv_field(field: StructField) -> Column:
+    if field.dataType.typeName() in _TYPES_WITHOUT_CSV_FORM:
+        return column(field.name).cast("string").alias(field.name)
+    return nan_as_null(field).alias(field.name) if is_floating(field) else column(field.name)
+
+
 def write_csv_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table as UTF-8 CSV files that each start with the header.
 
@@ -45,13 +51,7 @@ def write_csv_table(df: DataFrame, path: str) -> DataFrame:
     nested values are written in their text form.
     """
     claim(df.sparkSession, path)
-    cells = {
-        field.name: column(field.name).cast("string")
-        if field.dataType.typeName() in _TYPES_WITHOUT_CSV_FORM
-        else nan_as_null(field)
-        for field in df.schema
-    }
-    flat = df.withColumns(cells)
+    flat = df.select(*map(_as_csv_field, df.schema))
     flat.write.mode("overwrite").options(
         **_CSV_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)

@@ -81,6 +81,21 @@ def test_a_rerun_on_a_table_without_measures_replaces_every_result(spark, tmp_pa
     assert csv_records(tmp_path / "filter_first_median") == []
 
 
+def test_a_wide_sparse_table_with_all_kinds_of_columns_is_analysed(spark, tmp_path):
+    table = spark.range(40).selectExpr(
+        "CAST(id / 3 AS decimal(9, 2)) AS value",
+        *[f"int(id = {n}) AS mostly_zero_{n}" for n in range(40)],
+        "string(id % 3) AS profile",
+        "id % 2 = 0 AS flag",
+        "timestamp_seconds(id) AS `the time`",
+        "map(id, named_struct('a b', binary(string(id)))) AS nested",
+    )
+    assert rows(analyse_table(spark, table, str(tmp_path))) == [
+        (40, 45, 0, "profile", 0, 40, 42, 4, 10, 20, 20)
+    ]
+    assert {"profile", "profile_2"} < set(csv_records(tmp_path / "preview_final")[0])
+
+
 def test_order_lines_are_analysed_without_any_hints(spark, data_dir):
     summary = any_table.any_table_analysis(spark, data_dir).first()
     statement = """SELECT (SELECT count(*) FROM lineitem), count(*), count(*) FILTER (upper_half)
