@@ -130,10 +130,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     rows = df.select(measure_array(cols).alias("cells"))
     # One blank row makes every pair appear, even for an empty table.
     blank = literal_table(df.sparkSession, [[[None] * len(cols)]], "cells array<double>")
+    # A plain explode would make Spark infer a filter that computes all the cells a second time.
     pairs = (
         rows.union(blank)
-        .selectExpr("cells", "posexplode(cells) AS (a, left_value)")
-        .selectExpr("a", "left_value", "posexplode(cells) AS (b, right_value)")
+        .selectExpr("cells", "posexplode_outer(cells) AS (a, left_value)")
+        .selectExpr("a", "left_value", "posexplode_outer(cells) AS (b, right_value)")
         .where("a <= b")
         .selectExpr(
             "a",
