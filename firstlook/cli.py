@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +16,29 @@ from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
 from firstlook.plans.vibration_analysis import analyse_vibration
 from firstlook.session import build_session
-from firstlook.sources import tables
+from firstlook.sources.files import stream_files
+from firstlook.sources.tables import LISTING_SCHEMA, RASTERS_SCHEMA, SAMPLES_SCHEMA, stream_parquet
 from firstlook.streaming import emails, images, vibration
 
-# Each stream's job and the schema of the Parquet files that arrive for it.
+# Each stream's reader and job.
 STREAMS = {
-    "recording-features": (vibration.track_recording_features, tables.FILES_SCHEMA),
-    "signal-seconds": (vibration.track_signal_seconds, tables.SAMPLES_SCHEMA),
-    "image-intake": (images.track_intake, tables.LISTING_SCHEMA),
-    "image-quality": (images.route_by_quality, tables.RASTERS_SCHEMA),
-    "email-terms": (emails.track_term_totals, None),
+    "recording-features": (partial(stream_files, glob="*.mat"), vibration.track_recording_features),
+    "signal-seconds": (
+        partial(stream_parquet, schema=SAMPLES_SCHEMA),
+        vibration.track_signal_seconds,
+    ),
+    "image-intake": (partial(stream_parquet, schema=LISTING_SCHEMA), images.track_intake),
+    "image-quality": (partial(stream_parquet, schema=RASTERS_SCHEMA), images.route_by_quality),
+    "email-terms": (emails.stream_emails, emails.track_term_totals),
 }
 
 
 def follow(
     spark: SparkSession, source: str, output_dir: str, kind: str, interval: str | None = None
 ) -> None:
-    """Keep a result table current as Parquet files arrive in a folder."""
-    job, schema = STREAMS[kind]
-    arrivals = tables.stream_parquet(spark, source, schema or emails.email_schema(spark, source))
-    job(arrivals, f"{output_dir}/{kind.replace('-', '_')}", interval).awaitTermination()
+    """Keep a result table current as files arrive in a folder."""
+    read, job = STREAMS[kind]
+    job(read(spark, source), f"{output_dir}/{kind.replace('-', '_')}", interval).awaitTermination()
 
 
 def _column_types(text: str) -> dict[str, str]:

@@ -190,26 +190,21 @@ def approximate_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 40
     The distinct count has a standard error of about ``2 ** (-sketch_bits / 2)``, and a
     quartile's rank is off by at most ``1 / accuracy`` of the values.
     """
-    cells = []
-    for field in df.schema:
-        numeric = roles.stored_role(field) == roles.NUMERIC
-        value = column(field.name)
-        number = measure(field.name) if numeric else F.lit(None).cast("double")
-        present = (number if numeric else value).isNotNull()
-        digest = F.when(present, F.xxhash64(value))
-        cells.append(F.struct(digest.alias("digest"), number.alias("number")))
-    figures = (
-        melt(limit_tasks(df), cells)
-        .groupBy("column_no")
-        .agg(
-            F.count("value.digest").alias("n"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value.digest", sketch_bits)).alias("distinct"),
-            F.percentile_approx("value.number", [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
+
+    def sketch(field: StructField) -> Column:
+        is_numeric = roles.stored_role(field) == roles.NUMERIC
+        value = measure(field.name) if is_numeric else column(field.name)
+        digest = F.when(value.isNotNull(), F.xxhash64(column(field.name)))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(digest, sketch_bits))
+        quartiles = F.lit(None).cast("array<double>")
+        if is_numeric:
+            quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count(value).alias("n"),
+            F.least(distinct, F.count(value)).alias("distinct_estimate"),
+            *[quartiles[place].alias(name) for place, name in enumerate(["q1", "median", "q3"])],
         )
-    )
-    return per_column(df, figures, ["n", "distinct"]).select(
-        "column_name",
-        "n",
-        F.least("distinct", "n").alias("distinct_estimate"),
-        *[F.col("quartiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])],
-    )
+
+    sketches = limit_tasks(df).select(F.array(*map(sketch, df.schema)).alias("sketches"))
+    return sketches.select(F.inline_outer("sketches"))

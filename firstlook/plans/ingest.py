@@ -56,12 +56,13 @@ def ingest_csv(
 
 def ingest_recordings(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Write MAT files as the labelled table ``samples``, and list the ``unreadable`` ones."""
-    blocks = recordings.decode_recordings(read_files(spark, source, RECORDING_SUFFIX))
-    samples = recordings.block_samples(with_labels(spread(blocks, "recording", "start"))).select(
+    files = read_files(spark, source, RECORDING_SUFFIX)
+    blocks = spread(recordings.decode_recordings(files), "recording", "start")
+    samples = recordings.block_samples(with_labels(blocks)).select(
         "recording", "idx", "fault_class", "load_hp", "amplitude"
     )
-    unreadable = recordings.unreadable_recordings(blocks)
-    results = {"samples": lambda: samples, "unreadable": lambda: unreadable}
+    # Checking the files again costs less than sorting every sample into one of two outputs.
+    results = {"samples": lambda: samples, "unreadable": lambda: recordings.check_recordings(files)}
     return publish(spark, output_dir, parquet=results)["samples"]
 
 

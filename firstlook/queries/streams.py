@@ -80,8 +80,7 @@ FROM image_rasters LEFT JOIN ({QUALITY_GATE_SQL}) USING (file_name)"""
 
 def stream_email_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word statistics of spam and ham over all emails that have arrived."""
-    path = table_path(data_dir, "emails")
-    arrivals = stream_parquet(spark, path, emails.email_schema(spark, path))
+    arrivals = emails.stream_emails(spark, table_path(data_dir, "emails"))
     return _caught_up(emails.track_term_totals, arrivals, emails.TERM_TOTALS_SCHEMA)
 
 

@@ -30,6 +30,10 @@ def _null_words_as_null(text: Column) -> Column:
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
@@ -69,7 +73,9 @@ def accepted_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rejected_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Records with more fields than ``names``, as they stand in their file."""
-    counted = records.select("file_name", "record_no", F.size("fields").alias("fields"), "record")
+    # Counting commas first spares splitting the fields of nearly all records.
+    suspect = records.where(_occurrences(F.col("record"), ",") >= len(names))
+    counted = suspect.select("file_name", "record_no", F.size("fields").alias("fields"), "record")
     return counted.where(F.col("fields") > len(names))
 
 
@@ -124,8 +130,7 @@ def read_csv_table(
     filesystem.require(spark, path)
     glob = f"*{CSV_SUFFIX}" if filesystem.is_folder(spark, path) else None
     lines = spark.read.text(path, pathGlobFilter=glob)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    multiline = not lines.where(quotes % 2 == 1).isEmpty()
+    multiline = not lines.where(_occurrences(F.col("value"), '"') % 2 == 1).isEmpty()
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, pathGlobFilter=glob)
     texts = raw.select(*[_null_words_as_null(column(name)).alias(name) for name in raw.columns])
     if types is None:

@@ -14,6 +14,28 @@ from pyspark.sql import functions as F
 from firstlook import filesystem
 from firstlook.partitioning import spread
 from firstlook.scratch import literal_table
+from firstlook.sources.tables import stream_reader
+
+_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _folder_options(glob: str) -> dict[str, str]:
+    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
+    return {"format": "binaryFile", "pathGlobFilter": glob, "recursiveFileLookup": "true"}
+
+
+def _depth_of_files(spark: SparkSession, folder: str) -> int:
+    filesystem.require(spark, folder)
+    return filesystem.locate(spark, folder)[1].depth() + 1
+
+
+def _files_at_depth(scan: DataFrame, depth: int) -> DataFrame:
+    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
+    return scan.where(at_depth).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        "content",
+    )
 
 
 def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -21,28 +43,27 @@ def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
     As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
-    filesystem.require(spark, folder)
-    reader = spark.read.format("binaryFile")
-    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
-    scan = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True)
-    depth = filesystem.locate(spark, folder)[1].depth() + 1
+    depth = _depth_of_files(spark, folder)
+    scan = spark.read.load(folder, **_folder_options(glob))
+    filled = _files_at_depth(scan, depth)
+    # Spark lists files of zero bytes but reads no row from them.
     paths = [urlsplit(uri).path for uri in scan.inputFiles()]
-    names = literal_table(
+    listed = literal_table(
         spark,
         [[unquote(path.rpartition("/")[2])] for path in paths if path.count("/") == depth],
         "file_name string",
     )
-    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
-    filled = scan.where(at_depth).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        "content",
-    )
-    # Spark lists files of zero bytes but reads no row from them.
-    empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
+def stream_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The non-empty files that arrive directly in ``folder``. Each must appear complete."""
+    depth = _depth_of_files(spark, folder)
+    reader = stream_reader(spark, _SOURCE_SCHEMA)
+    return _files_at_depth(reader.load(folder, **_folder_options(glob)), depth)
+
+
 def read_files(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:
     """The files whose names end in ``suffix``, from a folder or from a table of files."""
     if isinstance(source, DataFrame):

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
@@ -19,6 +20,7 @@ LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, size_bytes bigint
 RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels binary"
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
+MAX_FILES_PER_BATCH = 10_000
 _SMALL_TABLE_FILE_ROWS = 100_000
 
 
@@ -64,14 +66,17 @@ def read_keyed_table(
     return materialize(table, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(table) else 0), key
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of arriving files that bounds its batches and takes a file however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    # By default the source would skip files more than a week older than the newest one.
+    return reader.option("maxFileAge", "36500d")
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Follow a folder that Parquet files arrive in, or replay a single file as a stream."""
     filesystem.require(spark, path)
     if not filesystem.is_folder(spark, path):
         # The file source accepts folders and patterns only, so the name becomes a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    # By default the source would skip files more than a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return stream_reader(spark, schema).parquet(path)

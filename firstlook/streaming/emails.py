@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -9,19 +11,19 @@ from pyspark.sql.types import StructType
 from firstlook.operators.emails import EmailMatrix
 from firstlook.operators.vocabulary import with_all_terms
 from firstlook.operators.word_matrix import class_cell_sums
-from firstlook.sources.tables import read_parquet
+from firstlook.sources.tables import read_parquet, stream_parquet
 from firstlook.streaming import sinks
 
 TERM_TOTALS_SCHEMA = """label string, term string, class_emails bigint, total bigint,
     emails_with_term bigint, mean_count double"""
 
 
-def email_schema(spark: SparkSession, example: str) -> StructType:
-    """The schema to declare for a stream of emails with the words of the table at ``example``."""
+def stream_emails(spark: SparkSession, path: str, words: Sequence[str] | None = None) -> DataFrame:
+    """Arriving emails under a declared schema: ``words``, or those of the files already there."""
     schema = StructType().add("row_id", "long").add("email_no", "string")
-    for word in EmailMatrix(read_parquet(spark, example)).words:
+    for word in words or EmailMatrix(read_parquet(spark, path)).words:
         schema.add(word, "long")
-    return schema.add("prediction", "integer")
+    return stream_parquet(spark, path, schema.add("prediction", "integer"))
 
 
 def track_term_totals(emails: DataFrame, table: str, interval: str | None = None) -> StreamingQuery:

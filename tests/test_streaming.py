@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from firstlook import cli
 from firstlook.queries import streams
 from firstlook.streaming import emails, images, sinks, vibration
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, mat_file, rows, run_sql
 
 EXPECTED = {
     "signal-seconds": ("signal_samples", vibration.SECONDS_SCHEMA, streams.SIGNAL_SECONDS_SQL),
     "image-intake": ("image_listing", images.INTAKE_SCHEMA, streams.IMAGE_INTAKE_SQL),
     "image-quality": ("image_rasters", images.ROUTED_SCHEMA, streams.IMAGE_ROUTING_SQL),
     "email-terms": ("emails", emails.TERM_TOTALS_SCHEMA, streams.EMAIL_TERM_TOTALS_SQL),
-    "recording-features": ("recording_files", vibration.FEATURES_SCHEMA, None),
 }
 
 
@@ -47,11 +46,24 @@ def test_a_resumed_stream_counts_every_row_once(spark, awkward_dir, tmp_path, ki
     os.utime(inbox / "late.parquet", (1e9, 1e9))
     cli.follow(spark, str(inbox), str(tmp_path), kind)
 
-    if statement:
-        expected = run_sql(awkward_dir, statement)
-    else:
-        expected = vibration.recording_features(spark.createDataFrame(source))
-    assert_rows(sinks.read_result(spark, str(table), schema), expected)
+    assert_rows(sinks.read_result(spark, str(table), schema), run_sql(awkward_dir, statement))
+
+
+def test_each_arriving_recording_is_added_once(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", tmp_path / "recording_features"
+    (inbox / "drafts").mkdir(parents=True)
+    (inbox / "IR1_0.mat").write_bytes(mat_file({"X_DE_time": [2.0, -2.0] * 2500}))
+    (inbox / "IR2_0.mat").write_bytes(b"not a recording")
+    (inbox / "drafts" / "IR3_0.mat").write_bytes(mat_file({"X_DE_time": [1.0]}))
+    cli.follow(spark, str(inbox), str(tmp_path), "recording-features")
+    forget_last_commit(table)
+    (inbox / "OR1_0.mat").write_bytes(mat_file({"X_DE_time": [3.0]}))
+    cli.follow(spark, str(inbox), str(tmp_path), "recording-features")
+
+    assert_rows(
+        sinks.read_result(spark, str(table), vibration.FEATURES_SCHEMA),
+        [("IR1_0", "IR", 5000, 2.0, 2.0, 1.0, -2.0), ("OR1_0", "OR", 1, 3.0, 3.0, 1.0, None)],
+    )
 
 
 @pytest.fixture
