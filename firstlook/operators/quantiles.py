@@ -3,14 +3,14 @@
 Spark's ``percentile`` keeps all of a group's distinct values in one aggregation buffer. Here a
 pass only counts values in narrow cells, map-side first, and finds the cells that hold the wanted
 ranks. A rank is settled if it is the first or last of its cell, or if all the cell's values are
-equal. Otherwise the next pass splits just those cells. Each pass fixes 14 of a double's 53
+equal. Otherwise the next pass splits just those cells, which fixes 17 more of a double's 53
 significant bits: counts and sensor steps take one or two passes, and any data about four.
 Ties and dominant groups cost nothing extra, since they shrink to counts before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,18 +20,22 @@ from firstlook.functions.columns import quote
 from firstlook.operators.reshape import join_groups, melt_measures
 from firstlook.scratch import lookup_table
 
-CELL_BITS = 14
+# Significant bits of a first cell. Larger numbers get more, so that every count up to 16,384 has
+# a cell of its own, while fractions, which need a second pass anyway, fill few cells.
+CELL_BITS, LARGE_CELL_BITS = 11, 14
+SPLIT_PARTS = 2**17
 
 
-def count_cells(values: DataFrame, by: Sequence[str], bits: int = CELL_BITS) -> DataFrame:
+def count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Summarise each group's non-null ``value`` as disjoint cells ``(_low, _high, _size)``.
 
-    A cell holds the values that round to the same ``bits`` significant bits. No range has to be
-    known beforehand, and the number of cells does not grow with the number of rows.
+    A cell holds the values that round to the same significant bits. No range has to be known
+    beforehand, and the number of cells does not grow with the number of rows.
     """
     # Veltkamp's split does the rounding. The clamp keeps its product finite.
+    coarse, fine = (f"{2 ** (53 - bits) + 1}D" for bits in (CELL_BITS, LARGE_CELL_BITS))
     clamped = "least(greatest(value, -1e290), 1e290)"
-    stretched = f"({clamped} * {2 ** (53 - bits) + 1}D)"
+    stretched = f"({clamped} * if(abs(value) < {2 ** (CELL_BITS - 1)}, {coarse}, {fine}))"
     return _count(values.where("value IS NOT NULL"), by, f"{stretched} - ({stretched} - {clamped})")
 
 
@@ -39,7 +43,7 @@ def split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataF
     """Replace a few ``cells`` per group with finer ones, which inherit any further columns."""
     inherited = [name for name in cells.columns if name not in ("_low", "_high")]
     inside = join_groups(values, cells, by).where("value BETWEEN _low AND _high")
-    step = f"floor(try_divide(value - _low, _high - _low) * {2**CELL_BITS})"
+    step = f"floor(try_divide(value - _low, _high - _low) * {SPLIT_PARTS})"
     finer = _count(inside.withColumn("_parent", F.col("_low")), [*inherited, "_parent"], step)
     return finer.drop("_parent")
 
@@ -63,27 +67,20 @@ def quantile_table(
 
     Returns ``(*by, n, *probabilities)`` for each group that has a value, already computed and
     ready to join back. Quantiles are interpolated linearly at rank ``(n - 1) * p``. A positive
-    ``rank_error`` saves work by accepting values whose rank is off by that share of ``n``.
+    ``rank_error`` saves passes by accepting values whose rank is off by that share of ``n``.
     """
     if not all(0 <= probability <= 1 for probability in probabilities.values()):
         raise ValueError("probabilities must lie between 0 and 1")
-    bits = min(CELL_BITS, 1 + math.ceil(-math.log2(rank_error))) if rank_error else CELL_BITS
     group = ", ".join(map(quote, by))
-    unsettled = " OR ".join(f"{quote(name)} IS NULL" for name in probabilities)
-
     # Column _first is the rank, from 0, of a cell's lowest value.
-    cells = count_cells(values, by, bits).selectExpr(
+    cells = count_cells(values, by).selectExpr(
         "*", f"{_values_below(group)} AS _first", f"sum(_size) OVER (PARTITION BY {group}) AS n"
     )
     while True:
         found = lookup_table(_read_ranks(cells, by, probabilities, rank_error))
-        if found.where(unsettled).isEmpty():
-            return found.drop("_cells")
-        finer = split_cells(values, found.selectExpr(*map(quote, by), "n", "inline(_cells)"), by)
-        # One shuffle by group serves both this window and the aggregate that follows.
-        cells = finer.repartition(*map(quote, by)).withColumn(
-            "_first", F.expr(f"_first + {_values_below(f'{group}, _first')}")
-        )
+        if found.where("size(_unsettled) > 0").isEmpty():
+            return found.drop("_cells", "_unsettled")
+        cells = _refine(values, found, by)
 
 
 def _values_below(partition: str) -> str:
@@ -94,30 +91,49 @@ def _values_below(partition: str) -> str:
 def _read_ranks(
     cells: DataFrame, by: Sequence[str], probabilities: Mapping[str, float], rank_error: float
 ) -> DataFrame:
-    """Per group: each quantile, null while unsettled, and its ``_cells``, two at most."""
-    last = "_first + _size - 1"
-    settled = f"(_low = _high OR _size <= {float(rank_error)!r}D * n)"
-
-    def value_at(rank: str) -> str:
-        return f"""max(CASE WHEN {rank} = {last} THEN _high
-                            WHEN {rank} = _first THEN _low
-                            WHEN {rank} > _first AND {rank} < {last} AND {settled} THEN _low END)"""
-
-    wanted, quantiles = [], []
-    for name, probability in probabilities.items():
-        rank = f"(n - 1) * {float(probability)!r}D"
-        below, above = value_at(f"floor({rank})"), value_at(f"ceil({rank})")
-        wanted.append(f"(_first <= ceil({rank}) AND {last} >= floor({rank}))")
-        quantiles.append(
-            F.expr(f"{below} + ({above} - {below}) * ({rank} - floor({rank})) AS {quote(name)}")
-        )
+    """Per group: the ``_cells`` that hold wanted ranks, the ``_unsettled`` ranks, the quantiles."""
+    groups = [quote(name) for name in by]
+    ranks = [f"(n - 1) * {float(probability)!r}D" for probability in probabilities.values()]
+    is_wanted = " OR ".join(f"{rank} > _first - 1 AND {rank} < _first + _size" for rank in ranks)
+    # Every fractional rank lies between two whole ones; their values are null while unsettled.
+    whole_ranks = f"flatten(transform(array({', '.join(ranks)}), r -> array(floor(r), ceil(r))))"
+    values = f"""transform(_ranks, r -> array_max(transform(_cells, c -> CASE
+        WHEN r < c._first OR r >= c._first + c._size THEN NULL
+        WHEN r = c._first + c._size - 1 THEN c._high
+        WHEN r = c._first OR c._low = c._high OR c._size <= {float(rank_error)!r}D * n THEN c._low
+        END)))"""
+    quantiles = [
+        f"_values[{at}] + (_values[{at + 1}] - _values[{at}]) * ({rank} % 1) AS {quote(name)}"
+        for at, rank, name in zip(itertools.count(0, 2), ranks, probabilities)
+    ]
     return (
-        cells.where(" OR ".join(wanted))
-        .groupBy(*map(quote, by), "n")
-        .agg(*quantiles, F.expr("collect_list(struct(_low, _high, _first)) AS _cells"))
+        cells.where(is_wanted)
+        .groupBy(*groups, "n")
+        .agg(F.expr("collect_list(struct(_low, _high, _size, _first)) AS _cells"))
+        .selectExpr("*", f"{whole_ranks} AS _ranks")
+        .selectExpr("*", f"{values} AS _values")
+        .selectExpr(
+            *groups,
+            "n",
+            *quantiles,
+            "_cells",
+            "filter(_ranks, (r, at) -> _values[at] IS NULL) AS _unsettled",
+        )
     )
 
 
+def _refine(values: DataFrame, found: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The wanted cells again, with those split that hold an unsettled rank."""
+    groups = [quote(name) for name in by]
+    wanted = found.selectExpr(*groups, "n", "_unsettled", "inline(_cells)")
+    too_coarse = F.expr("exists(_unsettled, r -> r >= _first AND r < _first + _size)")
+    finer = split_cells(values, wanted.where(too_coarse).drop("_unsettled", "_size"), by)
+    cells = finer.unionByName(wanted.where(~too_coarse).drop("_unsettled"))
+    rank = F.expr(f"_first + {_values_below(', '.join([*groups, '_first']))}")
+    # One shuffle by group serves both this window and the aggregate that follows.
+    return cells.repartition(*groups).withColumn("_first", rank)
+
+
 def column_quantiles(
     df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, tuple[float, ...]]:
