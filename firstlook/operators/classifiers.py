@@ -45,7 +45,8 @@ def nearest_centroid(train: DataFrame, features: Sequence[str], label: str) -> C
     The expression is null if ``train`` is empty. A feature that never varies is ignored.
     """
     fitted = (
-        train.rollup(column(label))
+        train.where(column(label).isNotNull())
+        .rollup(column(label))
         .agg(
             F.array(*[F.avg(column(name)) for name in features]),
             F.array(*[F.stddev_pop(column(name)) for name in features]),

@@ -22,10 +22,10 @@ _TYPES_WITHOUT_CSV_FORM = ("array", "map", "struct", "binary")
 def claim(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as a result of this library, or refuse it if something else lies there.
 
-    The marker stands next to the folder and is made first, so it survives a stopped write.
+    The marker lies outside the folder and is made first, so it survives a stopped write.
     """
     parent, slash, name = path.rstrip("/").rpartition("/")
-    marker = f"{parent}{slash}_{name}.firstlook"
+    marker = f"{parent}{slash}_firstlook/{name}"
     if filesystem.exists(spark, path) and not filesystem.exists(spark, marker):
         raise FileExistsError(f"{path} exists and is not an earlier result; choose another folder")
     filesystem.touch(spark, marker)

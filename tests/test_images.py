@@ -57,7 +57,9 @@ def test_cut_off_and_foreign_files_are_unreadable(spark):
     # Deliberately damaged files, made up for the test.
     png = png_file(np.random.default_rng(2).integers(256, size=(64, 64, 3)))
     jpeg = transcode(spark, png, "jpeg")
+    size_at = jpeg.index(b"\xff\xc0") + 5
     files = {
+        "absurd size": jpeg[:size_at] + b"\x60\x00\x60\x00" + jpeg[size_at + 4 :],
         "cut header": jpeg[:40],
         "cut scan": jpeg[:-300],
         "no picture": b"\xff\xd8\xff\xd9",

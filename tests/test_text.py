@@ -98,6 +98,14 @@ def test_frequent_terms_split_into_own_and_shared_sets(spark):
     assert rows(vocabulary.vocabulary_overlap(frequent, "a", "b")) == [(1, 1, 1)]
 
 
+@pytest.fixture
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("matrix_cells", [4_000_000, 200, 40], ids=["whole", "blocks", "tiles"])
 def test_search_matches_brute_force_however_the_work_is_cut(spark, monkeypatch, matrix_cells):
     monkeypatch.setattr(search, "MATRIX_CELLS", matrix_cells)
