@@ -84,11 +84,13 @@ def text_bag(
     words: Sequence[str], first: int = TEXT_WORDS, cap: int = MAX_REPEATS
 ) -> tuple[list[str], Column]:
     """The terms that ``reconstruct_text`` can write, and a row's array of their counts."""
-    terms = [word for word in words[:first] if word != EMPTY_TEXT]
-    capped = {word: f"int(least(greatest({quote(word)}, 0), {cap}))" for word in words[:first]}
-    has_words = f"array_max(array({', '.join(['0', *map(quote, capped)])})) > 0"
-    empty = f"if({has_words}, {capped.pop(EMPTY_TEXT, 0)}, 1)"
-    return [*terms, EMPTY_TEXT], F.expr(f"array({', '.join([*capped.values(), empty])})")
+    others = [word for word in words[:first] if word != EMPTY_TEXT]
+    own_count = quote(EMPTY_TEXT) if EMPTY_TEXT in words[:first] else "0"
+    cells = f"array({', '.join([*map(quote, others), own_count])})"
+    capped = f"transform({cells}, n -> int(least(greatest(n, 0), {cap})))"
+    without_words = f"concat(array_repeat(0, {len(others)}), array(1))"
+    bag = f"transform(array({capped}), bag -> if(array_max(bag) > 0, bag, {without_words}))[0]"
+    return [*others, EMPTY_TEXT], F.expr(bag)
 
 
 def class_cell_sums(matrix: DataFrame, words: Sequence[str], label: Column) -> DataFrame:
