@@ -38,7 +38,7 @@ ENTITY_NAMES = (
 _LIKELY_EXAMPLE_ROWS = 200
 
 
-def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
+def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
     """Each column's name, position, type and role, joined to its one row of ``figures``.
 
     ``figures`` is keyed by ``column_no``. An empty table has no figures; its ``counts`` are 0.
@@ -52,7 +52,8 @@ def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str]) -> Data
         "column_name string, position int, data_type string, role string",
     )
     described = schema.join(F.broadcast(figures), F.expr("position = column_no + 1"), "left")
-    return described.drop("column_no").fillna(0, list(counts))
+    zeroed = {name: F.coalesce(name, F.lit(0)) for name in counts}
+    return described.drop("column_no").withColumns(zeroed)
 
 
 def missing_mask(df: DataFrame, key: str) -> DataFrame:
@@ -63,11 +64,13 @@ def missing_mask(df: DataFrame, key: str) -> DataFrame:
 
 def missing_report(df: DataFrame) -> DataFrame:
     """The table's shape, and each column's type and number of null or NaN cells."""
-    flags = melt(df, [nan_as_null(field).isNull() for field in df.schema])
-    figures = flags.groupBy("column_no").agg(
-        F.count("*").alias("total_rows"), F.count_if("value").alias("missing")
+    present = F.array(*[F.count(nan_as_null(field)) for field in df.schema])
+    figures = (
+        df.select(F.count("*").alias("total_rows"), present.alias("counts"))
+        .selectExpr("total_rows", "posexplode_outer(counts) AS (column_no, present)")
+        .selectExpr("column_no", "total_rows", "total_rows - present AS missing")
     )
-    return per_column(df, figures, ["total_rows", "missing"]).select(
+    return per_column(df, figures).select(
         "column_name",
         "position",
         "data_type",
@@ -143,7 +146,7 @@ def column_roles(df: DataFrame) -> DataFrame:
         df.sparkSession, enumerate(map(shares.get, df.columns)), "column_no int, share double"
     )
     name = F.col("column_name")
-    return per_column(df, figures, []).select(
+    return per_column(df, figures).select(
         name,
         "position",
         F.col("role").alias("stored_role"),
