@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firstlook.queries import (
@@ -97,11 +99,27 @@ STATEMENTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, started a few at a time: alone, each leaves most cores idle."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if "results" in item.fixturenames and item.module is request.module:
+            query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+            started[query, tables] = pool.submit(run, query, request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("query, statement", STATEMENTS, ids=[q.__name__ for q, _ in STATEMENTS])
-def test_query_matches_its_statement(spark, request, tables, query, statement):
-    folder = request.getfixturevalue(tables)
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, statement)
+def test_query_matches_its_statement(results, request, tables, query, statement):
+    expected = run_sql(request.getfixturevalue(tables), statement)
+    actual = results[query, tables].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
