@@ -68,6 +68,16 @@ def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path)
     assert not list(Path(scratch.shared_root(spark)).glob("firstlook-work-*"))
 
 
+def test_ingested_csv_files_can_be_prepared(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("place,people\nx,1\ny,n/a\n,3\n")
+    out = tmp_path / "out"
+    cli.main(["ingest-csv", str(tmp_path / "in"), str(out), "--types", "place:string,n:double"])
+    cli.main(["prepare", str(out / "records"), str(out), "--key", "record_no", "--measures", "n"])
+    prepared = spark.read.parquet(str(out / "prepared")).select("record_no", "place", "n")
+    assert_rows(prepared, [(1, "x", 1.0), (2, "y", 2.0), (3, "x", 3.0)])
+
+
 def test_a_rerun_on_a_table_without_measures_replaces_every_result(spark, tmp_path):
     one_measure = spark.createDataFrame(pa.table({"value": [1, 2, 3, 3], "tags": [[1]] * 4}))
     only_text = spark.createDataFrame(pa.table({"row_id": ["a", None, "b"]}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -116,6 +117,12 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_single_machine_falls_back_to_a_temporary_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    root = scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(root.removeprefix("file:")).is_dir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
