@@ -10,20 +10,20 @@ SMALL_BYTES_PER_CORE = 64 * 2**20
 MAX_PARTIAL_RESULTS = 20_000
 
 
-def is_small(df: DataFrame) -> bool:
+def is_small(df: DataFrame, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> bool:
     """Whether Spark's size estimate suggests too few partitions to fill the cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size < cores * SMALL_BYTES_PER_CORE
+    return size < cores * bytes_per_core
 
 
-def spread(df: DataFrame, *by: str) -> DataFrame:
+def spread(df: DataFrame, *by: str, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small table out to all cores by its key columns, ahead of costly work per row.
 
     A large table has enough partitions already and is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *columns(by)) if is_small(df) else df
+    return df.repartition(cores, *columns(by)) if is_small(df, bytes_per_core) else df
 
 
 def limit_tasks(df: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ Tables that are read more than once are written to the shared folder named by
 
 from __future__ import annotations
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -26,20 +24,13 @@ BROADCAST_BYTES = 32 * 2**20
 _PROCESS_ID = uuid.uuid4().hex
 
 
-@functools.cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="firstlook-", ignore_cleanup_errors=True)
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder, or else a folder in its warehouse, which is shared too."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"file:{_local_root().name}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/firstlook-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

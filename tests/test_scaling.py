@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -117,13 +116,11 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_single_machine_falls_back_to_a_temporary_folder():
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
-    root = scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    assert Path(root.removeprefix("file:")).is_dir()
+def test_the_shared_folder_is_the_checkpoint_folder_or_lies_in_the_warehouse():
+    def root(**settings):
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse/", **settings}
+        return scratch.shared_root(SimpleNamespace(conf=conf, sparkContext=context))
 
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert root(**{"spark.checkpoint.dir": "hdfs:///scratch/"}) == "hdfs:///scratch"
+    assert root() == "hdfs:///warehouse/firstlook-scratch"
