@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,3 +71,27 @@ def with_position(
     shift = constant_array(map(shifts.get, range(max(shifts, default=0) + 1)), "bigint")
     position = F.col("_serial") + shift[F.col("_range")]
     return numbered.select(position.alias(name), *columns(df.columns))
+
+
+def with_offsets(
+    df: DataFrame, order: Sequence[str], size: str, name: str, work_dir: str | None = None
+) -> DataFrame:
+    """Add column ``name``: the sum of ``size`` over all earlier rows under a total ``order``."""
+    ranged = df.orderBy(*columns(order)).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, work_dir)
+    totals = dict(ranged.groupBy("_range").agg(F.sum(column(size))).collect())
+    sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    earlier_ranges = constant_array(itertools.accumulate(sizes, initial=0), "bigint")
+    within = F.sum(column(size)).over(Window.partitionBy("_range").orderBy(*columns(order)))
+    offset = earlier_ranges[F.col("_range")] + within - column(size)
+    return ranged.withColumn(name, offset).drop("_range")
+
+
+def limits_reached(value: Column, limits: Column, most: int) -> Column:
+    """How many of up to ``most`` sorted ``limits`` are at or below a value, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(limits, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(most.bit_length()))]
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)

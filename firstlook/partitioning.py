@@ -10,14 +10,19 @@ SMALL_BYTES_PER_CORE = 64 * 2**20
 MAX_PARTIAL_RESULTS = 20_000
 
 
-def is_small(df: DataFrame, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> bool:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(df: DataFrame, bytes_per_core: int | None = None) -> bool:
     """Whether Spark's size estimate suggests too few partitions to fill the cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size < cores * bytes_per_core
+    return size < cores * (bytes_per_core or SMALL_BYTES_PER_CORE)
 
 
-def spread(df: DataFrame, *by: str, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
+def spread(df: DataFrame, *by: str, bytes_per_core: int | None = None) -> DataFrame:
     """Deal a small table out to all cores by its key columns, ahead of costly work per row.
 
     A large table has enough partitions already and is returned as it is.
