@@ -124,7 +124,9 @@ def _describe(
             central = crowded[nearest[:, 0]] & (cosines.max(axis=1) >= half_angle_cosine)
             described = pa.FixedSizeListArray.from_arrays(nearest.ravel(), settings.described)
             batch = batch.append_column("pivots", described.cast(pa.list_(pa.int32())))
-            yield batch.append_column("clique", pa.array(np.where(central, nearest[:, 0], NO_CLIQUE)))
+            yield batch.append_column(
+                "clique", pa.array(np.where(central, nearest[:, 0], NO_CLIQUE))
+            )
 
     schema = usable.schema.toNullable().toDDL()
     return materialize(usable.mapInArrow(describe, f"{schema}, pivots array<int>, clique int"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from firstlook.functions.columns import column
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.page_outline import PageOutline
-from firstlook.llm.skew import Lookup
+from firstlook.lookups import Lookup
 from firstlook.operators.ranking import top_per_group
 from firstlook.scratch import materialize
 
@@ -90,7 +90,9 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _PAGES_AT_ONCE):
             inputs = zip(batch["html"], batch["paths"].to_pylist())
-            texts, used = zip(*(PageOutline(page.as_py()).main_text(won or []) for page, won in inputs))
+            texts, used = zip(
+                *(PageOutline(page.as_py()).main_text(won or []) for page, won in inputs)
+            )
             result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
             yield result.append_column("path", pa.array(used, pa.string()))
 

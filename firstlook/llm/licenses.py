@@ -4,23 +4,24 @@ A logistic regression over the word 1- to 3-grams of a paragraph has one output
 so that a dual licence gets both, and one for "grants some licence". It learns from the families'
 templates and from grants of made-up licences, set in ordinary paragraphs sampled from the corpus.
 Held-out examples, with made-up names that training never saw, calibrate the probability of each
-family and of the unknown class: a grant that fits no family. A predicted family is confirmed if
-the paragraph contains one of its templates nearly whole.
+family and of the unknown class: a grant that fits no family. A prediction is confirmed if the
+paragraph contains one of the family's templates nearly whole or, for the unknown class, the usual
+wording of a grant.
 
 The model is small and is broadcast. Every paragraph is classified in one scan without a shuffle.
 """
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.llm.batches import Kernel, carried, map_column, text_bytes, whole_text
@@ -32,7 +33,7 @@ from firstlook.partitioning import limit_tasks
 UNKNOWN = "Unknown"
 LONGEST_NGRAM = 3
 # A line break ends a paragraph unless it merely wraps a sentence.
-PARAGRAPH_END = r"[.!?][\"')]?[ \t\r]*\n\s*|\n[ \t\r]*\n\s*"
+PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?][\"') \r]\n)|[ \t\r]*\n)\s*"
 # Sampled paragraphs with these words may be real notices, so they do not serve as ordinary text.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|public domain|permission|proprietary|redistribut"
 _FINDING = (
@@ -88,47 +89,62 @@ class LicenseModel:
     unknown_calibration: np.ndarray
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
-        """Per paragraph, the calibrated probability of each family and last of the unknown class."""
+        """Per paragraph, the calibrated probability of each family, then of the unknown class."""
         slope, intercept = self.family_calibration
         *slopes, unknown_intercept = self.unknown_calibration
         unknown = _unknown_evidence(logits) @ slopes + unknown_intercept
         return sigmoid(np.column_stack([slope * logits[:, :-1] + intercept, unknown]))
 
+    def _similarity(self, family: int, present: np.ndarray) -> float:
+        return float(max(present[template].mean() for template in self.templates[family]))
+
+    def _verdicts(
+        self,
+        features: np.ndarray,
+        chances: np.ndarray,
+        min_probability: float,
+        min_similarity: float,
+    ) -> Iterator[dict]:
+        """A paragraph's predicted families, and the unknown class if none of them is confirmed."""
+        present = np.zeros(len(self.vocabulary), bool)
+        present[features] = True
+        predicted = np.flatnonzero(chances[:-1] >= min_probability).tolist()
+        similarities = {family: self._similarity(family, present) for family in predicted}
+        if max(similarities.values(), default=0.0) < min_similarity:
+            similarities[-1] = self._similarity(-1, present)
+        for family, similarity in similarities.items():
+            yield {
+                "family": self.names[family],
+                "terms": self.terms[family],
+                "probability": float(chances[family]),
+                "similarity": similarity,
+                "confirmed": similarity >= min_similarity,
+            }
+
     def findings(
         self, texts: pa.Array, min_probability: float, min_similarity: float
     ) -> list[list[dict]]:
         """The licence statements of each text, in order."""
         data, offsets = text_bytes(texts)
         ends = re.compile(PARAGRAPH_END.encode())
-        spans = zip(offsets.tolist(), offsets[1:].tolist())
+        spans = itertools.pairwise(offsets.tolist())
         cuts = [found.end() for span in spans for found in ends.finditer(data, *span)]
         cuts = distinct(np.concatenate([offsets, np.array(cuts, np.int64)]))
         owners, features = _indicators(data, cuts, self.vocabulary)
         bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=len(cuts)))
         logits = np.add.reduceat(self.weights[features], bounds[:-1]) + self.biases
-        probabilities = self.probabilities(logits)
+        chances = self.probabilities(logits)
 
         continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
-        found = defaultdict(list)
-        for row, family in np.argwhere(probabilities >= min_probability).tolist():
+        found = [[] for _ in range(len(texts))]
+        for row in np.flatnonzero(chances.max(axis=1) >= min_probability):
             paragraph, present = owners[bounds[row]], features[bounds[row] : bounds[row + 1]]
-            text = int(np.searchsorted(offsets, cuts[paragraph], side="right")) - 1
+            text = np.searchsorted(offsets, cuts[paragraph], side="right") - 1
             places = np.array([offsets[text], cuts[paragraph], cuts[paragraph + 1]])
             origin, start, stop = (places - np.searchsorted(continuations, places)).tolist()
-            has = np.zeros(len(self.vocabulary), bool)
-            has[present] = True
-            similarity = max((has[one].mean() for one in self.templates[family]), default=0.0)
-            finding = {
-                "start": start - origin,
-                "stop": stop - origin,
-                "family": self.names[family],
-                "terms": self.terms[family],
-                "probability": float(probabilities[row, family]),
-                "similarity": float(similarity),
-                "confirmed": bool(similarity >= min_similarity),
-            }
-            found[text].append(finding)
-        return [found.get(text, []) for text in range(len(texts))]
+            verdicts = self._verdicts(present, chances[row], min_probability, min_similarity)
+            found[text] += [{"start": start - origin, "stop": stop - origin, **v} for v in verdicts]
+        return found
 
 
 def _unknown_evidence(logits: np.ndarray) -> np.ndarray:
@@ -225,6 +241,7 @@ def fit_license_model(
     wording = [grant.format(title) for one in families for title in one.titles for grant in GRANTS]
     wording += [*(one for some in templates for one in some), *GRANTS, *LOOKALIKES]
     vocabulary = distinct(_ngrams(*text_bytes(pa.array(wording)))[1])
+    templates.append([grant.partition("{}")[0] for grant in GRANTS])
 
     rows, truth = labelled(sample[::2], _EXAMPLES_PER_FAMILY, seed=0)
     weights, biases = _fit_regression(rows, truth, len(vocabulary))
@@ -234,7 +251,7 @@ def fit_license_model(
     return LicenseModel(
         names=[*(family.name for family in families), UNKNOWN],
         terms=[*(family.terms for family in families), "unknown"],
-        templates=[*(_feature_lists(some, vocabulary) for some in templates), []],
+        templates=[_feature_lists(some, vocabulary) for some in templates],
         vocabulary=vocabulary,
         weights=weights,
         biases=biases,
@@ -255,8 +272,8 @@ def scan_licenses(
 
     A finding has the paragraph's character span ``[start, stop)``, the family and its terms, the
     probability, the share of the nearest template's n-grams that the paragraph has, and whether
-    that confirms the family. ``licenses`` lists the confirmed families in order of name, and
-    ``Unknown`` for any other finding. ``terms`` is the strictest of theirs, or null without any.
+    that confirms the family. ``licenses`` lists the confirmed families, ``Unknown`` among them,
+    in order of name. ``terms`` is the strictest of theirs, or null without any.
     Null and empty texts have no findings. Every row comes back; no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -265,13 +282,9 @@ def scan_licenses(
         local = LicenseModel(**shared.value)
         return lambda texts: [local.findings(texts, min_probability, min_similarity)]
 
-    def confirmed(field: str, otherwise: str) -> Column:
-        return F.transform(
-            "findings", lambda one: F.when(one["confirmed"], one[field]).otherwise(otherwise)
-        )
-
     keep = carried(docs, keep, ["licenses", "terms"])
     scanned = map_column(docs, whole_text(text), keep, f"findings array<{_FINDING}>", make_kernel)
-    strictest_first = F.array_intersect(F.lit(TERMS[::-1]), confirmed("terms", "unknown"))
-    licenses = F.sort_array(F.array_distinct(confirmed("family", UNKNOWN)))
+    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
+    strictest_first = F.array_intersect(F.lit(TERMS[::-1]), confirmed["terms"])
+    licenses = F.sort_array(F.array_distinct(confirmed["family"]))
     return scanned.withColumns({"licenses": licenses, "terms": F.get(strictest_first, 0)})

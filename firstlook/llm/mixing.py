@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import random_bits, uniform
 from firstlook.llm.batches import carried
-from firstlook.llm.skew import Lookup, left_join
+from firstlook.lookups import Lookup, left_join
 from firstlook.scratch import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"

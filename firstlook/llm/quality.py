@@ -1,10 +1,12 @@
 """A document quality classifier: a support vector machine over naive Bayes features.
 
 A text is the set of its hashed n-grams: of words, and of word shapes, which record case, digits,
-punctuation and immediate repeats and so carry over to unseen words and languages. Each indicator
-is scaled by the log ratio of its counts in good and bad documents (Wang and Manning, "Baselines
-and Bigrams", 2012). A linear model with hinge loss is fitted to the scaled indicators by dual
-coordinate descent (Hsieh and others, 2008), and cross-validated margins calibrate its score.
+punctuation and immediate repeats and so carry over to unseen words and languages. A shape n-gram
+has a second indicator for being frequent, so that one clean line does not redeem a page of junk,
+nor one table row condemn an article. Each indicator is scaled by the log ratio of its counts in
+good and bad documents (Wang and Manning, "Baselines and Bigrams", 2012). A linear model with hinge
+loss is fitted to the scaled indicators by dual coordinate descent (Hsieh and others, 2008), and
+cross-validated margins calibrate its score.
 
 Executors extract the features, of the training sample and of every document that is scored. The
 model has a fixed size and is broadcast, so scoring is one scan without a shuffle.
@@ -29,12 +31,14 @@ from firstlook.llm.ngrams import Words, distinct, scramble
 from firstlook.partitioning import limit_tasks
 from firstlook.scratch import materialize
 
-# Word n-grams hash into the lower half of the features and shape n-grams into the upper half.
-FEATURE_BITS = 20
-FEATURES = 2**FEATURE_BITS
 LONGEST_WORD_NGRAM, LONGEST_SHAPE_NGRAM = 2, 3
-# A text has many more different word n-grams than shapes, which they would otherwise drown.
-WORD_WEIGHT = 0.1
+# An n-gram is frequent if it repeats and starts at one word in this many, or more often.
+FREQUENT_ONE_IN = 16
+# The features form three blocks: word n-grams, shape n-grams and frequent shape n-grams. A text
+# has many more of the first than of the last, which they would drown at equal weights.
+BLOCK_WEIGHTS = (0.05, 0.3, 1.0)
+_BLOCK_BITS = 18
+FEATURES = len(BLOCK_WEIGHTS) << _BLOCK_BITS
 _FOLDS = 4
 _MAX_PASSES = 50
 _TOLERANCE = 0.05
@@ -54,7 +58,7 @@ _BYTE_KINDS, _SYMBOL = _byte_kinds(), 8
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every different ``(text, feature)`` of some texts, in rising order."""
+    """Every different ``(text, feature)`` of some texts, in the order of the texts."""
     data, offsets = text_bytes(texts)
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
     words = Words.find(kinds > 0, offsets)
@@ -63,24 +67,20 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = words.stops - 1
     final_symbol = np.where(kinds[last] == _SYMBOL, np.frombuffer(data, np.uint8)[last], 0)
     shapes = np.bitwise_or.reduceat(kinds, words.starts) + 256 * final_symbol.astype(np.int64)
-    # The shape of a repeated word is the order of magnitude of its run so far.
-    places = np.arange(len(hashes))
-    run_starts = places.copy()
-    run_starts[1:][(hashes[1:] == hashes[:-1]) & (words.texts[1:] == words.texts[:-1])] = 0
-    repeats = places - np.maximum.accumulate(run_starts)
-    repeated = np.flatnonzero(repeats)
-    shapes[repeated] = -np.frexp(repeats[repeated])[1]
-    shapes = scramble(shapes.view(np.uint64))
-
-    found = []
-    for half, (tokens, longest) in enumerate(
-        [(hashes, LONGEST_WORD_NGRAM), (shapes, LONGEST_SHAPE_NGRAM)]
-    ):
-        for owners, ngrams in words.ngrams(tokens, longest):
-            features = (ngrams >> np.uint64(65 - FEATURE_BITS)).view(np.int64)
-            found.append((2 * owners + half) << (FEATURE_BITS - 1) | features)
-    found = distinct(np.concatenate(found))
-    return found >> FEATURE_BITS, found & (FEATURES - 1)
+    shapes[1:][(hashes[1:] == hashes[:-1]) & (words.texts[1:] == words.texts[:-1])] = -1
+
+    def indicators(tokens: np.ndarray, longest: int, block: int) -> np.ndarray:
+        owners, ngrams = map(np.concatenate, zip(*words.ngrams(tokens, longest)))
+        places = (ngrams >> np.uint64(64 - _BLOCK_BITS)).view(np.int64)
+        return owners * FEATURES + (block << _BLOCK_BITS) + places
+
+    of_words = distinct(indicators(hashes, LONGEST_WORD_NGRAM, 0))
+    of_shapes = indicators(scramble(shapes.view(np.uint64)), LONGEST_SHAPE_NGRAM, 1)
+    of_shapes, counts = np.unique(of_shapes, return_counts=True)
+    lengths = np.bincount(words.texts)[of_shapes // FEATURES]
+    frequent = of_shapes[(counts > 1) & (counts * FREQUENT_ONE_IN >= lengths)] + (1 << _BLOCK_BITS)
+    found = np.sort(np.concatenate([of_words, of_shapes, frequent]), kind="stable")
+    return np.divmod(found, FEATURES)
 
 
 @dataclass(frozen=True)
@@ -111,9 +111,7 @@ def log_count_ratios(examples: Sequence[np.ndarray], good: np.ndarray) -> np.nda
         counts[int(label), features] += 1
     sizes = np.maximum(np.bincount(good, minlength=2), 1).astype(np.float32)
     shares = counts / sizes[:, None] + 1 / sizes.min()
-    ratios = np.log(shares[1] / shares[0])
-    ratios[: FEATURES // 2] *= WORD_WEIGHT
-    return ratios
+    return np.log(shares[1] / shares[0]) * np.repeat(np.float32(BLOCK_WEIGHTS), 1 << _BLOCK_BITS)
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from firstlook.llm import (
     token_counts,
     top_k,
 )
-from firstlook.llm.skew import Lookup, left_join
+from firstlook.lookups import Lookup, left_join
 from firstlook.operators.ranking import with_position
 from firstlook.partitioning import spread
 from firstlook.queries.datasets import table_path
@@ -128,7 +128,8 @@ scored AS (
   SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
   FROM steps q JOIN steps v ON q.vec_id <> v.vec_id
   WHERE q.vec_id % 50 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 5
 """

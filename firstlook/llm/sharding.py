@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType
 from firstlook.functions.columns import column, columns, constant_array
 from firstlook.functions.randomness import uniform
 from firstlook.llm.batches import carried
-from firstlook.llm.skew import shuffle_partitions
+from firstlook.operators.ranking import limits_reached
+from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
 from firstlook.sources.sinks import claim
 
@@ -40,13 +41,7 @@ def _range_number(ordered: DataFrame, ranges: int) -> Column:
     )
     written = sample.select(F.to_json(F.array_compact(picks))).first()[0]
     limits = F.from_json(F.lit(written), ArrayType(ordered.schema["order"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        beyond = F.get(limits, passed + step - 1) <= F.col("order")
-        return F.when(beyond, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(ranges.bit_length()))]
-    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+    return limits_reached(F.col("order"), limits, ranges)
 
 
 def assign_shards(

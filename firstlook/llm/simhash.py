@@ -22,8 +22,9 @@ from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import uniform
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.components import DisjointSets, connected_components
-from firstlook.llm.skew import NO_CLIQUE, TILE, Lookup, tiles
+from firstlook.llm.skew import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vantage_trees import VantageForest, close_pairs
+from firstlook.lookups import Lookup
 from firstlook.scratch import materialize
 
 HASH_SEED = 42
@@ -82,7 +83,9 @@ def _deal_to_shards(points: DataFrame, max_distance: int, shard_points: int) ->
             group = pa.array(np.repeat(shards, list(map(len, members))))
             yield batch.take(np.concatenate(members)).append_column("group", group)
 
-    return points.select("id", "fingerprint").mapInArrow(route, "id long, fingerprint long, group long")
+    return points.select("id", "fingerprint").mapInArrow(
+        route, "id long, fingerprint long, group long"
+    )
 
 
 def link_fingerprints(

@@ -1,65 +1,17 @@
-"""Joins and pairwise comparisons that stay balanced when one key holds a large share of rows."""
+"""Pairwise comparisons within groups that stay balanced when one group dominates."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstlook.scratch import BROADCAST_BYTES, materialize
+from firstlook.lookups import Lookup
+from firstlook.partitioning import shuffle_partitions
 
 TILE = ["group", "low_block", "high_block"]
 NO_CLIQUE = -1
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join on columns of equal names, in which null matches null."""
-    renamed = {name: f"_other_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
-
-
-class Lookup:
-    """A table with one row per key, stored and measured so that it can be joined to large ones.
-
-    ``weight`` tells, up to a common factor, how many rows of the large table have each key.
-    """
-
-    def __init__(self, table: DataFrame, on: Sequence[str], weight: Column) -> None:
-        self.table, self.on, self.weight = materialize(table), list(on), weight
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self.bytes, self.total_weight = self.table.agg(F.sum(row_bytes), F.sum(weight)).first()
-
-    def attach(self, rows: DataFrame, spread: Column) -> DataFrame:
-        """``rows`` with the other columns of their key's row, which are null if there is none.
-
-        A small lookup is broadcast. With a large one, each key that would fill more than a
-        partition is dealt out to several lanes by the value of ``spread``. There are fewer such
-        keys than partitions.
-        """
-        if (self.bytes or 0) <= BROADCAST_BYTES:
-            return left_join(rows, F.broadcast(self.table), self.on)
-        digest = F.xxhash64(*self.on)
-        lanes = F.ceil(self.weight / max(self.total_weight or 0, 1) * shuffle_partitions(rows))
-        hot = self.table.where(lanes > 1).groupBy(digest.alias("_digest"))
-        hot = F.broadcast(hot.agg(F.max(lanes).alias("_lanes")))
-
-        def with_lanes(df: DataFrame) -> DataFrame:
-            return df.withColumn("_digest", digest).join(hot, "_digest", "left").drop("_digest")
-
-        count = F.coalesce("_lanes", F.lit(1))
-        dealt = with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(spread), count))
-        every_lane = F.explode(F.sequence(F.lit(0), count - 1))
-        copied = with_lanes(self.table).withColumn("_lane", every_lane).drop("_lanes")
-        return left_join(dealt.drop("_lanes"), copied, [*self.on, "_lane"]).drop("_lane")
-
-
 def tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Copy the members of each group into tiles, such that any two of them share a tile.
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns
 from firstlook.llm.batches import Kernel, carried, map_column, rebatch, text_bytes, whole_text
-from firstlook.llm.skew import shuffle_partitions
 from firstlook.llm.vocabularies import joinable_pairs, share_vocabulary, text_pieces
+from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
 
 CHUNK_CHARS = 32_768
@@ -206,7 +206,9 @@ def _count_huge(huge: DataFrame, shared: Broadcast, chunk_chars: int, overlap: i
     widest = chunk_chars // 2
     places = F.sequence(F.lit(0), F.length("text").cast("long") - 1, F.lit(chunk_chars))
     first_overlap = F.lit(min(overlap, widest)).cast("long").alias("overlap")
-    seams = F.transform(F.array_remove(places, 0), lambda at: F.struct(at.alias("at"), first_overlap))
+    seams = F.transform(
+        F.array_remove(places, 0), lambda at: F.struct(at.alias("at"), first_overlap)
+    )
     texts, counted = huge.select("doc", "text"), []
     pending = texts.withColumn("seams", seams)
     while True:

@@ -126,7 +126,9 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_group(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
 
 
-def _search_block(asked: DataFrame, vectors: DataFrame, width: int, k: int, slices: int) -> DataFrame:
+def _search_block(
+    asked: DataFrame, vectors: DataFrame, width: int, k: int, slices: int
+) -> DataFrame:
     """The k best vectors for each query of a block small enough to broadcast."""
     spark, block = asked.sparkSession, asked.toArrow()
     matrix = as_matrix(block["vector"], width, np.int64)

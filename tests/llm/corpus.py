@@ -33,12 +33,16 @@ def prose(words: int, seed: int) -> str:
 
 def documents(spark, texts, source="web"):
     """A table with one numbered document per text."""
-    return literal_table(spark, [(n, text, source) for n, text in enumerate(texts)], DOCUMENT_SCHEMA)
+    return literal_table(
+        spark, [(n, text, source) for n, text in enumerate(texts)], DOCUMENT_SCHEMA
+    )
 
 
 def vector_table(spark, vectors, element=pa.float32()):
     """A table with one numbered ``embedding`` per vector."""
-    embeddings = pa.array([None if one is None else list(one) for one in vectors], pa.list_(element))
+    embeddings = pa.array(
+        [None if one is None else list(one) for one in vectors], pa.list_(element)
+    )
     ids = pa.array(range(len(vectors)), pa.int64())
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": embeddings}))
 

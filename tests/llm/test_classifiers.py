@@ -1,4 +1,4 @@
-"""The quality and licence classifiers, on held-out examples. All texts are made up for the tests."""
+"""The quality and licence classifiers, on held-out examples made up for the tests."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ def test_ngram_hashes_are_equal_exactly_for_equal_words():
     words = Words.find(np.frombuffer(data, np.uint8) != 32, offsets)
     for n, (owners, hashes) in enumerate(words.ngrams(words.hashes(data), 3), 1):
         split = [text.split() for text in texts]
-        runs = [(t, tuple(w[i : i + n])) for t, w in enumerate(split) for i in range(len(w) - n + 1)]
+        runs = [
+            (t, tuple(w[i : i + n])) for t, w in enumerate(split) for i in range(len(w) - n + 1)
+        ]
         assert owners.tolist() == [owner for owner, _ in runs]
         pairs = {(run, value) for (_, run), value in zip(runs, hashes.tolist())}
         assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
@@ -112,7 +114,10 @@ NOTICES = {
 
 def test_licences_in_unseen_wordings_anywhere_in_a_text(spark):
     texts = [f"{prose(40 * n, n)}.\n{one}\n\n{prose(30, n)}" for n, one in enumerate(NOTICES)]
-    texts += [*ODD_TEXTS, f"{prose(100_000, 1)}.\nReleased under the MIT License.\nAll rights reserved."]
+    texts += [
+        *ODD_TEXTS,
+        f"{prose(100_000, 1)}.\nReleased under the MIT License.\nAll rights reserved.",
+    ]
     table = documents(spark, texts).withColumn("terms", F.lit("replaced"))
     scanned = licenses.scan_licenses(table, licenses.fit_license_model(table))
     assert "Exchange" not in plan_of(scanned)
@@ -133,7 +138,10 @@ def test_the_licence_query_finds_exactly_the_stated_licences(spark, data_dir):
         "Proprietary": "All rights reserved",
     }
     expected = [
-        (row["doc_id"], [name for name, words in wording.items() if words.lower() in row["text"].lower()])
+        (
+            row["doc_id"],
+            [name for name, words in wording.items() if words.lower() in row["text"].lower()],
+        )
         for row in stored(data_dir, "documents")
     ]
     assert_rows(queries.license_scan(spark, data_dir).select("doc_id", "licenses"), expected)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from firstlook.llm import html_extraction, queries, skew
+from firstlook import lookups
+from firstlook.llm import html_extraction, queries
 from firstlook.llm.page_outline import PageOutline
 from firstlook.scratch import literal_table
 from tests.llm.corpus import prose
@@ -57,14 +58,18 @@ def test_single_pages(name):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; = ' p li td a div script x".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("< > </ <! <![ <? -- & &# ; = ' p li td a div script x".split() + [" "])
+    )
+)
 def test_no_markup_stops_the_parser(parts):
     PageOutline("".join(parts)).main_text(["body>div"])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.BROADCAST_BYTES])
 def test_the_host_overrules_a_misleading_page(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
 
     def page(number: int, text: str) -> str:
         return f'<div class="left n{number}"><p>{text}</p></div><div class="right"><p>{BODY}</div>'

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firstlook.llm import mixing, queries, sharding, skew
+from firstlook import lookups
+from firstlook.llm import mixing, queries, sharding
 from firstlook.scratch import literal_table
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, plan_of, prose, words_of
 from tests.support import assert_rows, rows, run_sql, stored
@@ -86,7 +87,7 @@ def test_mixed_shards_are_fair_and_repeatable_whatever_the_joins(spark, monkeypa
     assert len(counts) == 6 and all(170 < count < 330 for count in counts.values())
     assert len({row[2] for row in first[:20]}) == 2
 
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     again = mixing.mix_sources(table.repartition(5), weights, shards=3).rows
     assert rows(again) == [row[:-1] for row in first]
 
@@ -104,7 +105,9 @@ def test_shards_match_a_running_sum(spark, data_dir):
     result = queries.balanced_shards(spark, data_dir)
     expected = run_sql(data_dir, queries.BALANCED_SHARDS_SQL)
     assert_rows(result.select(*expected.column_names), expected)
-    sums = [(row["doc_id"], zlib.crc32(row["text"].encode())) for row in stored(data_dir, "documents")]
+    sums = [
+        (row["doc_id"], zlib.crc32(row["text"].encode())) for row in stored(data_dir, "documents")
+    ]
     assert_rows(result.select("doc_id", "text_crc32"), sums)
     assert plan_of(result).count("Exchange") == 1
 
@@ -116,10 +119,15 @@ def test_written_shards_hold_odd_rows_in_order(spark, tmp_path):
     table = table.withColumns({"order": F.lit(1), "slot": F.lit("replaced")})
     manifest = sharding.write_shards(sharding.assign_shards(table, 4), f"{tmp_path}/shards")
     written = spark.read.parquet(f"{tmp_path}/shards").orderBy("shard", "slot").collect()
-    assert [row.doc_id for row in written] == [None, *sorted(row[0] for row in docs[:-2] + docs[-1:])]
+    assert [row.doc_id for row in written] == [
+        None,
+        *sorted(row[0] for row in docs[:-2] + docs[-1:]),
+    ]
     shards = defaultdict(list)
     for row in written:
-        assert (row["size"], row.slot) == (len((row.text or "").encode()) + 1, len(shards[row.shard]))
+        assert (row["size"], row.slot) == (
+            len((row.text or "").encode()) + 1, len(shards[row.shard])
+        )
         shards[row.shard].append(row["size"])
     assert_rows(manifest, [(shard, len(sizes), sum(sizes)) for shard, sizes in shards.items()])
     mean = sum(map(sum, shards.values())) / 4

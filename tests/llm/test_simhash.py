@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firstlook.llm import queries, simhash, skew
+from firstlook import lookups
+from firstlook.llm import queries, simhash
 from firstlook.llm.components import connected_components
 from firstlook.llm.vantage_trees import VantageForest, close_pairs
 from firstlook.scratch import literal_table
@@ -91,9 +92,9 @@ def test_the_query_equals_comparing_all_documents(spark, data_dir):
     assert_rows(queries.simhash_groups(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.BROADCAST_BYTES])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     long, other = prose(20_000, 1), prose(50, 2)
     staying = [(1, None, "a"), (3, long, "a"), (5, other, None), (None, other, "a"), (7, "x", "a")]
     going = [(2, " ", "a"), (4, f"{long} more", "a"), (5, other, None), (7, other, "a")]
@@ -104,9 +105,9 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
 
 
 def test_a_hot_key_is_dealt_to_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     table = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, F.col("id")))
-    lookup = skew.Lookup(table.groupBy("key").count(), ["key"], F.col("count"))
+    lookup = lookups.Lookup(table.groupBy("key").count(), ["key"], F.col("count"))
     joined = lookup.attach(table.hint("merge"), F.col("id"))
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:

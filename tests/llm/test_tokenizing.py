@@ -102,14 +102,18 @@ def test_a_unigram_model_gets_its_best_path(spark, tmp_path):
 
 
 def test_odd_ids_decode_as_unknown(spark):
-    table = literal_table(spark, [(1, None), (2, []), (3, [None, -4, 10**6])], "n int, ids array<int>")
+    table = literal_table(
+        spark, [(1, None), (2, []), (3, [None, -4, 10**6])], "n int, ids array<int>"
+    )
     decoded = sentence_pieces.decode(table, queries.PIECE_MODEL, keep=["n"])
     assert_rows(decoded, [(1, ""), (2, ""), (3, " ⁇ " * 3)])
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json", queries.PIECE_MODEL])
 def test_spliced_counts_equal_those_of_the_whole_text(spark, name):
-    table = documents(spark, HARD_TEXTS).withColumns({"doc": F.lit(1), "n_tokens": F.lit("replaced")})
+    table = documents(spark, HARD_TEXTS).withColumns(
+        {"doc": F.lit(1), "n_tokens": F.lit("replaced")}
+    )
     counted = count_tokens(table.union(table), name, chunk_chars=200, overlap_chars=24)
     whole = whole_text_encoder(vocabulary(name))
     expected = [(n, text, "web", 1, len(whole(text or ""))) for n, text in enumerate(HARD_TEXTS)]
@@ -125,7 +129,9 @@ def test_counting_each_word_once_changes_no_count(spark):
 
 def test_the_queries_agree_with_the_libraries(spark, data_dir):
     docs = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
-    count, encode = map(whole_text_encoder, map(vocabulary, [queries.BYTE_TOKENIZER, queries.PIECE_MODEL]))
+    count, encode = map(
+        whole_text_encoder, map(vocabulary, [queries.BYTE_TOKENIZER, queries.PIECE_MODEL])
+    )
     counts = [(n, len(text.encode()), len(count(text))) for n, text in docs]
     assert_rows(queries.document_token_counts(spark, data_dir), [(*c, c[2] > 512) for c in counts])
     encodings = [(n, len(ids := encode(text)), ids, True) for n, text in docs]

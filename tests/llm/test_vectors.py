@@ -51,7 +51,9 @@ def test_crowds_of_copies_are_counted_exactly_across_blocks(spark):
     crowd = np.repeat(bases[:1], 600, axis=0)
     fringe, exact = at_cosine(crowd[:40], 0.95, random), np.repeat(bases[1:2], 300, axis=0)
     few = at_cosine(np.repeat(bases[2:30], 3, axis=0), 0.99, random)
-    vectors = random.permutation(np.vstack([bases, at_cosine(crowd, 0.99, random), fringe, exact, few]))
+    vectors = random.permutation(
+        np.vstack([bases, at_cosine(crowd, 0.99, random), fringe, exact, few])
+    )
     links = true_links(vectors)
     groups = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(n, int(links[n].sum()), groups[n], groups[n] == n) for n in range(len(vectors))]
@@ -91,7 +93,9 @@ def test_search_is_exact_with_ties_copies_and_several_query_blocks(
     vectors = np.random.default_rng(slices).integers(-spread, spread, (1500, 7))
     vectors[::3] = vectors[0]
     table = vector_table(spark, vectors, pa.int64())
-    found = top_k.search_top_k(table.where("vec_id % 25 = 0"), table, 5, "vec_id", "embedding", True, slices)
+    found = top_k.search_top_k(
+        table.where("vec_id % 25 = 0"), table, 5, "vec_id", "embedding", True, slices
+    )
     assert_rows(found, best_by_brute_force(vectors.tolist(), list(range(0, 1500, 25)), 5))
 
 
