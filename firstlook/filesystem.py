@@ -44,10 +44,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.open(location)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(content)
     finally:

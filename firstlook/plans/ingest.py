@@ -6,21 +6,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlook.functions.columns import column, unused_name
 from firstlook.functions.recordings import RECORDING_SUFFIX
-from firstlook.operators.image_quality import image_metrics
+from firstlook.lookups import Lookup
 from firstlook.operators.portraits import CODES, IMAGE_SUFFIX, label_images
 from firstlook.operators.signals import with_labels
 from firstlook.partitioning import spread
 from firstlook.plans.publishing import publish
+from firstlook.scratch import materialize, workspace
 from firstlook.sources import csv_tables, recordings
-from firstlook.sources.files import read_files
-from firstlook.sources.pictures import decode_pictures
+from firstlook.sources.csv_folders import CsvInput, read_csv
+from firstlook.sources.files import list_files, read_files
+from firstlook.sources.pictures import measure_pictures
 from firstlook.sources.sinks import write_parquet_table
 
+_CELL = "struct<column_name: string, data_type: string, text_value: string, number_value: double>"
+
+
+def write_listing(spark: SparkSession, source: str, output_dir: str, glob: str = "*") -> DataFrame:
+    """Write the ``listing`` of a folder: every file, its size, and whether its name is wanted."""
+    return write_parquet_table(list_files(spark, source, glob).drop("uri"), f"{output_dir}/listing")
+
 
 def _csv_records(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     records = csv_tables.split_records(read_files(spark, source, csv_tables.CSV_SUFFIX))
@@ -45,31 +56,98 @@ def ingest_csv(
     ``types`` maps the columns, in field order, to ``string``, ``bigint`` or ``double``. Returns
     the table, whose key is ``(file_name, record_no)``.
     """
-    records = _csv_records(spark, source)
-    texts = csv_tables.accepted_records(records, list(types))
-    results = {
-        "records": lambda: csv_tables.apply_types(texts, types),
-        "rejected": lambda: csv_tables.rejected_records(records, list(types)),
-    }
-    return publish(spark, output_dir, parquet=results)["records"]
+    names = list(types)
+    if_rejected = F.when(F.size("fields") > len(names), F.col("record"))
+    with workspace(spark) as work_dir:
+        records = materialize(
+            _csv_records(spark, source).withColumn("record", if_rejected), work_dir
+        )
+        texts = csv_tables.accepted_records(records, names)
+        results = {
+            "records": lambda: csv_tables.apply_types(texts, types),
+            "rejected": lambda: csv_tables.rejected_records(records.dropna(subset="record"), names),
+        }
+        return publish(spark, output_dir, parquet=results)["records"]
+
+
+def load_any_csv(spark: SparkSession, source: str, output_dir: str) -> CsvInput:
+    """``ingest_any_csv``, returning both written tables and the names of the columns."""
+    with workspace(spark) as work_dir:
+        csv = read_csv(spark, source, work_dir=work_dir)
+        # Adding zero makes -0.0 equal to 0.0.
+        kinds = dict(csv.table.dtypes)
+        values = [
+            column(name) + 0.0 if kinds[name] == "double" else column(name) for name in csv.names
+        ]
+        digest = F.unhex(
+            F.sha2(F.to_json(F.array(*[value.cast("string") for value in values])), 256)
+        )
+        number = column(csv.key).alias("number")
+        rows = csv.table.select(digest.alias("digest"), number, F.struct("*").alias("row"))
+        firsts = rows.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+        marked = Lookup(firsts, ["digest"], F.col("n"), work_dir).attach(rows, F.col("number"))
+        first = F.col("first").alias(unused_name(f"first_{csv.key}", csv.table.columns))
+        results = {"table": lambda: marked.select("row.*", first), "rejected": lambda: csv.rejected}
+        return replace(csv, **publish(spark, output_dir, parquet=results))
+
+
+def ingest_any_csv(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+    """Write a CSV file or folder of unknown schema as the typed ``table``, and its ``rejected``.
+
+    ``row_no`` numbers the rows in source order and ``file_name`` tells where each came from. The
+    last column, ``first_row_no``, is the lowest number of a row with the same values.
+    """
+    return load_any_csv(spark, source, output_dir).table
+
+
+def csv_cells(loaded: CsvInput) -> DataFrame:
+    """The result of ``load_any_csv`` with one row per cell, holding a text or a number."""
+    kinds, first = dict(loaded.table.dtypes), loaded.table.columns[-1]
+    nothing = F.lit(None)
+    cells = [
+        F.struct(
+            F.lit(name),
+            F.lit(kinds[stored]),
+            (column(stored) if kinds[stored] == "string" else nothing).cast("string"),
+            (nothing if kinds[stored] == "string" else column(stored)).cast("double"),
+        ).cast(_CELL)
+        for stored, name in loaded.names.items()
+    ]
+    return loaded.table.select(
+        column(loaded.key).alias("row_no"),
+        column(loaded.file_column).alias("file_name"),
+        column(first).alias("first_row_no"),
+        F.inline(F.array(*cells).cast(f"array<{_CELL}>")),
+    ).select(
+        "row_no",
+        "column_name",
+        "file_name",
+        "first_row_no",
+        "data_type",
+        "text_value",
+        "number_value",
+    )
 
 
 def ingest_recordings(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Write MAT files as the labelled table ``samples``, and list the ``unreadable`` ones."""
     files = read_files(spark, source, RECORDING_SUFFIX)
-    blocks = spread(recordings.decode_recordings(files), "recording", "start")
-    samples = recordings.block_samples(with_labels(blocks)).select(
-        "recording", "idx", "fault_class", "load_hp", "amplitude"
-    )
-    # Checking the files again costs less than sorting every sample into one of two outputs.
-    results = {"samples": lambda: samples, "unreadable": lambda: recordings.check_recordings(files)}
-    return publish(spark, output_dir, parquet=results)["samples"]
+    with workspace(spark) as work_dir:
+        blocks = materialize(recordings.decode_recordings(files), work_dir)
+        samples = recordings.block_samples(with_labels(blocks)).select(
+            "recording", "idx", "fault_class", "load_hp", "amplitude"
+        )
+        results = {
+            "samples": lambda: samples,
+            "unreadable": lambda: recordings.unreadable_recordings(blocks),
+        }
+        return publish(spark, output_dir, parquet=results)["samples"]
 
 
 def ingest_images(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Write portraits as the table ``catalog``: codes, size, brightness and contrast."""
     images = label_images(read_files(spark, source, IMAGE_SUFFIX))
-    catalog = image_metrics(decode_pictures(images.select("file_name", *CODES, "content"))).select(
+    catalog = measure_pictures(images.select("file_name", *CODES, "content")).select(
         "file_name",
         *CODES,
         F.isnotnull("brightness").alias("readable"),

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstlook import filesystem
 from firstlook.functions.columns import column, computed_once
 from firstlook.functions.numbers import parse_integer, parse_number
 from firstlook.operators.profile import per_column
@@ -26,7 +25,7 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def _null_words_as_null(text: Column) -> Column:
+def null_words_as_null(text: Column) -> Column:
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
@@ -40,14 +39,32 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def records_of(content: Column) -> Column:
+    """The records of a UTF-8 file, header included and without empty lines."""
+    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\\A\ufeff", "")
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+
+
+def fields_of(record: Column) -> Column:
+    """The fields of a record, unquoted."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
+    return fields.otherwise(F.split(record, ","))
+
+
+def is_overlong(record: Column, width: Column | int) -> Column:
+    """Whether a record has more than ``width`` fields."""
+    # Counting commas first spares splitting the fields of nearly all records.
+    return (_occurrences(record, ",") >= width) & (F.size(fields_of(record)) > width)
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """``(file_name, record_no, record)`` for every data record of headed UTF-8 files.
 
     Records are numbered from 1 within their file, after the header and without empty lines.
     Spark's CSV source cannot number records or read files that are packed into a table.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    records = records_of(F.col("content"))
     return (
         files.select("file_name", F.posexplode(records).alias("record_no", "record"))
         .where("record_no > 0")
@@ -57,25 +74,20 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def split_fields(records: DataFrame) -> DataFrame:
     """Add each record's ``fields``, unquoted, as an array."""
-    record = F.col("record")
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
-    return records.withColumn("fields", computed_once(fields.otherwise(F.split(record, ","))))
+    return records.withColumn("fields", computed_once(fields_of(F.col("record"))))
 
 
 def accepted_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Records that fit ``names``, one text column each; absent fields and null words are null."""
     fields = [
-        _null_words_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)
+        null_words_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)
     ]
     return records.where(F.size("fields") <= len(names)).select("file_name", "record_no", *fields)
 
 
 def rejected_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Records with more fields than ``names``, as they stand in their file."""
-    # Counting commas first spares splitting the fields of nearly all records.
-    suspect = records.where(_occurrences(F.col("record"), ",") >= len(names))
-    counted = suspect.select("file_name", "record_no", F.size("fields").alias("fields"), "record")
+    counted = records.select("file_name", "record_no", F.size("fields").alias("fields"), "record")
     return counted.where(F.col("fields") > len(names))
 
 
@@ -117,22 +129,3 @@ def apply_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return texts.withColumns(
         {name: parsers[kind](column(name)) for name, kind in types.items() if kind != "string"}
     )
-
-
-def read_csv_table(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a headed CSV file, or a folder of them, inferring types unless they are given.
-
-    Large files are split between tasks, unless a line has an odd number of quotes. A line break
-    may then lie inside a field, and each file has to be read from its start.
-    """
-    filesystem.require(spark, path)
-    glob = f"*{CSV_SUFFIX}" if filesystem.is_folder(spark, path) else None
-    lines = spark.read.text(path, pathGlobFilter=glob)
-    multiline = not lines.where(_occurrences(F.col("value"), '"') % 2 == 1).isEmpty()
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, pathGlobFilter=glob)
-    texts = raw.select(*[_null_words_as_null(column(name)).alias(name) for name in raw.columns])
-    if types is None:
-        types = dict(infer_types(texts).select("column_name", "inferred_type").collect())
-    return apply_types(texts, types)

@@ -1,67 +1,103 @@
 """Raw files as a table of ``(file_name, modified_at, content)``.
 
-Every decoder takes this shape. A folder suits collections that Spark can list; beyond a few
+Every decoder takes this shape. A folder is listed by one task and read by many; beyond a few
 million files, pack them into a Parquet table of the same columns and pass that instead.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import fnmatch
+import math
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from firstlook import filesystem
 from firstlook.partitioning import spread
-from firstlook.scratch import literal_table
-from firstlook.sources.tables import stream_reader
-
+from firstlook.scratch import materialize
+from firstlook.sources.jvm_functions import call_java
+
+MAX_FILES_PER_BATCH = 10_000
+_TASK_BYTES = 128 * 2**20
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 2**18
+_ENTRY = "struct<uri: string, file_name: string, size_bytes: bigint, modified_at: bigint>"
 _SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _folder_options(glob: str) -> dict[str, str]:
-    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
-    return {"format": "binaryFile", "pathGlobFilter": glob, "recursiveFileLookup": "true"}
+def _in_utc(moment: Column) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), moment)
+
 
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """``(uri, file_name, size_bytes, modified_at, matched, stem)`` of a folder's own files.
 
-def _depth_of_files(spark: SparkSession, folder: str) -> int:
+    Every file is listed, also empty ones and those whose names start with a dot or underscore.
+    ``matched`` tells whether the name fits ``glob``, case included. ``stem`` is a matched name
+    without the pattern's fixed ending. The listing is stored, so all its readers see the same.
+    """
     filesystem.require(spark, folder)
-    return filesystem.locate(spark, folder)[1].depth() + 1
+    uri = F.lit(filesystem.locate(spark, folder)[1].toUri().toString())
+    entries = call_java(spark, "FileAccess$Listing", f"array<{_ENTRY}>", uri)
+    listing = materialize(spark.range(0, 1, numPartitions=1).select(F.inline(entries)))
+    name, ending = F.col("file_name"), re.split(r"[*?\]]", glob)[-1]
+    matched = name.rlike(rf"\A{fnmatch.translate(glob)}\z")
+    return listing.withColumns(
+        {
+            "modified_at": _in_utc(F.timestamp_millis("modified_at")),
+            "matched": matched,
+            "stem": F.when(matched, F.left(name, F.length(name) - len(ending))),
+        }
+    )
 
 
-def _files_at_depth(scan: DataFrame, depth: int) -> DataFrame:
-    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
-    return scan.where(at_depth).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        "content",
-    )
+def deal_out(reads: DataFrame, total_bytes: int, files: int = 0) -> DataFrame:
+    """Spread rows that each stand for a file, or a part of one, over enough tasks."""
+    tasks = math.ceil((total_bytes + files * _OPENING_BYTES) / _TASK_BYTES)
+    return reads.repartition(max(tasks, reads.sparkSession.sparkContext.defaultParallelism))
+
+
+def file_bytes(spark: SparkSession, start: Column, stop: Column) -> Column:
+    """The bytes between two offsets of the file in a row's ``uri``."""
+    return call_java(spark, "FileAccess$Bytes", "binary", F.col("uri"), start, stop)
 
 
 def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files directly in ``folder`` whose names match ``glob``, empty ones included.
+    """The files of ``list_files`` that match ``glob``. Only content that is used gets read."""
+    files, size = list_files(spark, folder, glob).where("matched"), F.col("size_bytes")
+    files = deal_out(files, *files.agg(F.sum(size), F.count("*")).fillna(0).first())
+    content = file_bytes(spark, F.lit(0), size)
+    return files.select("file_name", "modified_at", content.alias("content"))
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
-    depth = _depth_of_files(spark, folder)
-    scan = spark.read.load(folder, **_folder_options(glob))
-    filled = _files_at_depth(scan, depth)
-    # Spark lists files of zero bytes but reads no row from them.
-    paths = [urlsplit(uri).path for uri in scan.inputFiles()]
-    listed = literal_table(
-        spark,
-        [[unquote(path.rpartition("/")[2])] for path in paths if path.count("/") == depth],
-        "file_name string",
-    )
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+
+def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of arriving files that bounds its batches and takes a file however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    # By default the source would skip files more than a week older than the newest one.
+    return reader.option("maxFileAge", "36500d")
 
 
 def stream_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The non-empty files that arrive directly in ``folder``. Each must appear complete."""
-    depth = _depth_of_files(spark, folder)
-    reader = stream_reader(spark, _SOURCE_SCHEMA)
-    return _files_at_depth(reader.load(folder, **_folder_options(glob)), depth)
+    """The non-empty files that arrive directly in ``folder``.
+
+    Each must appear complete: write it under a name that starts with a dot or an underscore,
+    which a stream does not take, and then rename it.
+    """
+    filesystem.require(spark, folder)
+    depth = filesystem.locate(spark, folder)[1].depth() + 1
+    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
+    arrivals = stream_reader(spark, _SOURCE_SCHEMA).load(
+        folder, format="binaryFile", pathGlobFilter=glob, recursiveFileLookup="true"
+    )
+    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
+    return arrivals.where(at_depth).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        _in_utc(F.col("modificationTime")).alias("modified_at"),
+        "content",
+    )
 
 
 def read_files(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:

@@ -1,80 +1,45 @@
-"""Decoding JPEG and PNG files into rasters, inside the executors' JVMs.
+"""Decoding and measuring JPEG and PNG files, inside the executors' JVMs.
 
 Spark's image source uses the JVM's own codecs but reads loose files only. ``PictureDecoder``
 applies the same codecs to a binary column, so packed tables of files need no unpacking and the
-cluster needs no imaging library.
+cluster needs no imaging library. The bytes decide the format, not the name.
 """
 
 from __future__ import annotations
 
-import io
-import threading
-import uuid
-import zipfile
-from importlib import resources
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from firstlook import filesystem
-from firstlook.functions.columns import computed_once, sql_text
-from firstlook.scratch import session_folder
+from firstlook.functions.columns import computed_once
 from firstlook.sources.files import read_files
+from firstlook.sources.jvm_functions import call_java
 
-_FUNCTION = "firstlook_decode_picture"
-_RASTER = "width int, height int, channels int, pixels binary"
-_REGISTRATION = threading.Lock()
-
-# Byte sequences of the two formats, one character per byte.
-_PNG_START, _PNG_END = "\x89PNG\r\n\x1a\n", "IEND\xaeB`\x82"
-_JPEG_START, _JPEG_SCAN, _JPEG_END = "\xff\xd8\xff", "\xff\xda", "\xff\xd9"
-_JPEG_PROFILE_TAG = "ICC_PROFILE\x00"
+_FULL_SIZE = 2**31 - 1
 
 
-def _register_decoder(spark: SparkSession) -> None:
-    """Compile the decoder with the compiler that ships in Spark, once per session."""
-    with _REGISTRATION:
-        if spark.catalog.functionExists(_FUNCTION):
-            return
-        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-        compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as jar:
-            for name, code in compiler.getBytecodes().items():
-                jar.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-        jar_path = f"{session_folder(spark)}/decoder-{uuid.uuid4().hex}.jar"
-        filesystem.write_bytes(spark, jar_path, archive.getvalue())
-        spark.sql(f"ADD JAR {sql_text(jar_path)}")
-        decoder = compiler.getClassLoader().loadClass("firstlook.PictureDecoder").newInstance()
-        session = spark._jsparkSession
-        raster_type = session.parseDataType(StructType.fromDDL(_RASTER).json())
-        session.udf().register(_FUNCTION, decoder, raster_type)
+def _replace_content(files: DataFrame, function: str, fields: str, *options: Column) -> DataFrame:
+    decoded = call_java(files.sparkSession, function, fields, F.col("content"), *options)
+    decoded = files.withColumn("_picture", computed_once(decoded))
+    return decoded.select("*", "_picture.*").drop("content", "_picture")
 
 
-def _decodable(content: Column) -> Column:
-    """The bytes of a complete JPEG or PNG file, else null.
+def measure_pictures(files: DataFrame) -> DataFrame:
+    """Replace ``content`` with ``width``, ``height``, ``brightness`` and ``contrast``.
 
-    The codecs would accept other formats, pad a cut-off JPEG with grey and apply an embedded
-    colour profile; blanking the profile's tag makes them return the stored values.
+    All four are null for an unreadable file. Pictures of any size are measured, strip by strip.
     """
-    text = F.decode(content, "ISO-8859-1")
-    whole_png = text.startswith(_PNG_START) & text.contains(_PNG_END)
-    last_scan = F.substring_index(text, _JPEG_SCAN, -1)
-    whole_jpeg = text.startswith(_JPEG_START) & last_scan.contains(_JPEG_END)
-    blanked = F.replace(text, F.lit(_JPEG_PROFILE_TAG), F.lit(" " * len(_JPEG_PROFILE_TAG)))
-    return F.when(whole_jpeg, F.encode(blanked, "ISO-8859-1")).when(whole_png, content)
+    fields = "width int, height int, brightness double, contrast double"
+    return _replace_content(files, "PictureDecoder$Exposure", fields)
 
 
-def decode_pictures(files: DataFrame) -> DataFrame:
+def decode_pictures(files: DataFrame, max_side: int = _FULL_SIZE) -> DataFrame:
     """Replace ``content`` with ``width``, ``height``, ``channels`` and ``pixels``.
 
-    The bytes decide the format, not the name. All four are null for an unreadable file.
+    All four are null for an unreadable file. A raster has to fit a task's memory; ``max_side``
+    thins out the pixels of larger pictures.
     """
-    _register_decoder(files.sparkSession)
-    raster = F.call_udf(_FUNCTION, _decodable(F.col("content")))
-    decoded = files.withColumn("_raster", computed_once(raster))
-    return decoded.select("*", "_raster.*").drop("content", "_raster")
+    fields = "width int, height int, channels int, pixels binary"
+    return _replace_content(files, "PictureDecoder$Raster", fields, F.lit(max_side))
 
 
 def read_images(spark: SparkSession, source: DataFrame | str, suffix: str = "") -> DataFrame:

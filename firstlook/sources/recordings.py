@@ -94,12 +94,6 @@ def unreadable_recordings(blocks: DataFrame) -> DataFrame:
     return blocks.where("problem IS NOT NULL").select(file_name.alias("file_name"), "problem")
 
 
-def check_recordings(files: DataFrame) -> DataFrame:
-    """``unreadable_recordings`` straight from the files, without moving any samples."""
-    blocks = decode_recordings(files, decode=lambda *file: read_signal(*file)[:0])
-    return unreadable_recordings(blocks)
-
-
 def read_signals(
     spark: SparkSession, source: DataFrame | str, channel: str = DRIVE_END_CHANNEL
 ) -> DataFrame:

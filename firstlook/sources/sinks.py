@@ -8,14 +8,21 @@ Every writer returns a lazy scan of what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from firstlook import filesystem
 from firstlook.functions.columns import column
 from firstlook.functions.numbers import is_floating, nan_as_null
 
 # Quotes inside a field are doubled, and a fixed line end leaves CR in quoted text untouched.
-_CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _TYPES_WITHOUT_CSV_FORM = ("array", "map", "struct", "binary")
 
 

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import require_columns, unused_name
+from firstlook.functions.columns import column, columns, require_columns, unused_name
+from firstlook.operators.ranking import with_offsets
 from firstlook.partitioning import is_small
-from firstlook.scratch import materialize
-from firstlook.sources.csv_tables import CSV_SUFFIX, read_csv_table
+from firstlook.scratch import lookup_table, materialize
+from firstlook.sources.csv_folders import CsvInput, read_csv
+from firstlook.sources.csv_tables import CSV_SUFFIX
+from firstlook.sources.files import stream_reader
+from firstlook.sources.sinks import write_parquet_table
 
 FILES_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, size_bytes bigint"
 RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels binary"
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
-MAX_FILES_PER_BATCH = 10_000
+DEFAULT_KEY = "row_id"
 _SMALL_TABLE_FILE_ROWS = 100_000
 
 
@@ -36,6 +39,28 @@ def _is_csv(spark: SparkSession, source: DataFrame | str) -> bool:
     )
 
 
+def _set_aside(csv: CsvInput, rejected_path: str | None) -> DataFrame:
+    if rejected_path:
+        write_parquet_table(csv.rejected, rejected_path)
+    elif bad := csv.rejected.first():
+        raise ValueError(f"record {bad.record_no} of {bad.file_name} has too many fields")
+    return csv.table.drop(csv.file_column)
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    rejected_path: str | None = None,
+) -> DataFrame:
+    """The data columns of ``read_csv``.
+
+    Records with too many fields are written to ``rejected_path``; without one they are an error.
+    """
+    csv = read_csv(spark, path, types)
+    return _set_aside(csv, rejected_path).drop(csv.key)
+
+
 def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """A job's input: a DataFrame as it is, or the path of headed CSV or of Parquet."""
     if isinstance(source, DataFrame):
@@ -43,34 +68,59 @@ def read_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return read_csv_table(spark, source) if _is_csv(spark, source) else read_parquet(spark, source)
 
 
+def _is_key(table: DataFrame, name: str) -> bool:
+    return name in table.columns and table.agg(F.count_distinct(name) == F.count("*")).first()[0]
+
+
+def _stored(table: DataFrame, work_dir: str | None, small: bool) -> DataFrame:
+    return materialize(table, work_dir, _SMALL_TABLE_FILE_ROWS if small else 0)
+
+
+def _numbered(table: DataFrame, key: str, work_dir: str | None) -> DataFrame:
+    """Number rows from 1: by file name and position for a plain Parquet scan, else as they come."""
+    plan, small = table._jdf.queryExecution().analyzed(), is_small(table)
+    row = F.struct(*columns(table.columns)).alias("row")
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if is_scan:
+        origin = table.metadataColumn("_metadata")
+        rows = table.select(origin["file_path"].alias("run"), origin["row_index"].alias("at"), row)
+    else:
+        at = F.monotonically_increasing_id() % 2**33
+        rows = table.select(F.spark_partition_id().alias("run"), at.alias("at"), row)
+        rows = materialize(rows, work_dir)
+    runs = with_offsets(rows.groupBy("run").count(), ["run"], "count", "before", work_dir)
+    number = (F.col("before") + F.col("at") + 1).alias(key)
+    return _stored(rows.join(lookup_table(runs), "run").select(number, "row.*"), work_dir, small)
+
+
 def read_keyed_table(
     spark: SparkSession,
     source: DataFrame | str,
     key: str | None = None,
     work_dir: str | None = None,
     required: Sequence[str] = (),
+    rejected_path: str | None = None,
 ) -> tuple[DataFrame, str]:
     """A job's input, ready for many passes, and the name of its unique key.
 
-    Without a ``key``, one is added that rises in the order in which rows are read, and the table
-    is written out so that every pass and retry sees the same keys. CSV is written out as well,
-    so that it is not parsed again. A missing ``required`` column is an error.
+    Without a ``key``, a column ``row_id`` serves if it is unique and never null. Otherwise rows
+    are numbered in source order, however Spark splits the work. CSV is stored once it is parsed;
+    see ``read_csv_table`` for ``rejected_path``. A missing ``required`` column is an error.
     """
-    table = read_table(spark, source)
+    csv = None
+    if _is_csv(spark, source):
+        csv = read_csv(spark, source, key=DEFAULT_KEY, work_dir=work_dir)
+        numbered = _stored(_set_aside(csv, rejected_path), work_dir, small=False)
+        table = numbered.drop(column(csv.key))
+    else:
+        table = read_table(spark, source)
     require_columns(table, [*required, key] if key else required)
-    if key is None:
-        key = unused_name("row_id", table.columns)
-        table = table.select(F.monotonically_increasing_id().alias(key), "*")
-    elif not _is_csv(spark, source):
-        return table, key
-    return materialize(table, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(table) else 0), key
-
-
-def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of arriving files that bounds its batches and takes a file however old it is."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    # By default the source would skip files more than a week older than the newest one.
-    return reader.option("maxFileAge", "36500d")
+    if key or _is_key(table, DEFAULT_KEY):
+        return table, key or DEFAULT_KEY
+    if csv:
+        return numbered, csv.key
+    key = unused_name(DEFAULT_KEY, table.columns)
+    return _numbered(table, key, work_dir), key
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

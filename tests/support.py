@@ -58,6 +58,26 @@ def stored(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def folder_of(folder: Path, files: dict[str, bytes]) -> str:
+    """Write files into a folder and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def counting_reads(df):
+    """The same table, and a counter of the rows that are read from it."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def csv_records(folder: Path) -> list[dict]:
     """The records of a written CSV result, read by Python's own parser."""
     records = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstlook.operators import image_quality, sampling
 from firstlook.queries import images
-from firstlook.sources.pictures import decode_pictures, read_images
+from firstlook.sources.pictures import decode_pictures, measure_pictures, read_images
 from tests.awkward_tables import file_table, raster_table
 from tests.support import assert_rows, exposure, png_file, raster, rows, run_sql, stored, two_tone
 
@@ -47,12 +47,27 @@ def test_jpeg_exposure_is_that_of_the_stored_values(spark):
         "grey": transcode(spark, png_file(grey), "jpeg"),
         "profiled": plain[:20] + segment + plain[20:],
         "trailing": plain + b"\0\0",
+        "scan marker in the trailer": plain + b"\xff\xda\0\0",
     }
     metrics = image_quality.image_metrics(decode_pictures(spark.createDataFrame(file_table(files))))
     for row in metrics.collect():
         assert (row.brightness, row.contrast) == pytest.approx((120, 60), abs=0.5), row.file_name
 
 
+def test_a_huge_picture_is_measured_whole_and_can_be_thinned_out(spark):
+    huge = np.broadcast_to(np.repeat(np.uint8([40, 100]), 6150)[:, None, None], (12_300, 12_300, 1))
+    files = spark.createDataFrame(file_table({"huge": png_file(huge)})).select("content")
+    assert rows(measure_pictures(files)) == [(12_300, 12_300, 70.0, 30.0)]
+    assert rows(decode_pictures(files, max_side=2)) == [(2, 2, 1, bytes([40, 40, 100, 100]))]
+
+
+def test_measuring_while_decoding_follows_the_definition(spark):
+    pictures = {str(n): np.random.default_rng(n).integers(256, size=(7, 9, n)) for n in (1, 3, 4)}
+    files = spark.createDataFrame(file_table({name: png_file(p) for name, p in pictures.items()}))
+    expected = [(name, 9, 7, *exposure(picture)) for name, picture in pictures.items()]
+    assert_rows(measure_pictures(files).drop("modified_at"), expected)
+
+
 def test_cut_off_and_foreign_files_are_unreadable(spark):
     # Deliberately damaged files, made up for the test.
     png = png_file(np.random.default_rng(2).integers(256, size=(64, 64, 3)))

@@ -150,6 +150,12 @@ def test_csv_round_trip_is_lossless_for_spark_and_for_other_readers(spark, tmp_p
     assert foreign == {key: (first, last) for key, (first, _, last) in enumerate(data)}
 
 
+def test_csv_keeps_microseconds(spark, tmp_path):
+    moment = "'2024-02-29 23:59:59.123456'"
+    table = spark.sql(f"SELECT timestamp {moment} AS zoned, timestamp_ntz {moment} AS plain")
+    assert rows(sinks.write_csv_table(table, f"{tmp_path}/times")) == rows(table)
+
+
 def test_json_report_keeps_nulls_and_letters(spark, tmp_path):
     report = spark.sql("SELECT 'Жë\U00010330' AS place, struct(double(NULL) AS mean) AS figures")
     sinks.write_json_report(report, str(tmp_path / "report"))
