@@ -41,11 +41,14 @@ def small_levels(df: DataFrame, cols: Sequence[str], limit: int) -> dict[str, li
     filled = melt_columns(df, cols, "string").groupBy("column_no").agg(F.count_distinct(bucket))
     too_varied = {cols[place] for place, count in filled.collect() if count > limit}
     candidates = [name for name in cols if name not in too_varied]
-    if not candidates:
-        return {}
-    leading = top_categories(without_nulls(category_counts(df, candidates)), limit + 1)
+    return counted_levels(category_counts(df, candidates), candidates, limit) if candidates else {}
+
+
+def counted_levels(counts: DataFrame, cols: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """``small_levels`` from the ``category_counts`` of ``cols``."""
+    leading = top_categories(without_nulls(counts), limit + 1)
     found = dict(leading.groupBy("column_name").agg(F.collect_list("category")).collect())
-    levels = {name: sorted(found.get(name, ())) for name in candidates}
+    levels = {name: sorted(found.get(name, ())) for name in cols}
     return {name: values for name, values in levels.items() if len(values) <= limit}
 
 

@@ -1,22 +1,31 @@
-"""Summaries, histograms, correlations and the point data behind charts."""
+"""Summaries, histograms and the point data behind charts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, constant_array
-from firstlook.functions.numbers import clip, measure, measure_array, nan_as_null
+from firstlook.functions.columns import column, columns
+from firstlook.functions.numbers import measure, nan_as_null
 from firstlook.operators.categories import small_levels
+from firstlook.operators.outliers import box_figures, fenced_values
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
-from firstlook.operators.reshape import join_groups, melt_measures, name_columns, number_columns
-from firstlook.scratch import literal_table, lookup_table
+from firstlook.operators.reshape import (
+    any_group_names,
+    join_groups,
+    melt_measures,
+    name_columns,
+    number_columns,
+)
+from firstlook.scratch import lookup_table
 
 
+@any_group_names
 def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, exact median and range of finite values, per group."""
     groups = [*by, "column_no"]
@@ -32,6 +41,7 @@ def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     return summary.withColumn("std", F.when(constant, 0.0).otherwise(F.col("std")))
 
 
+@any_group_names
 def value_ranges(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, minimum, maximum, mean)`` of finite values, ready to join back."""
     ranges = (
@@ -47,6 +57,7 @@ def value_range(value: Column) -> list[Column]:
     return [F.min(value).alias("minimum"), F.max(value).alias("maximum")]
 
 
+@any_group_names
 def histogram(
     df: DataFrame,
     cols: Sequence[str],
@@ -80,27 +91,36 @@ def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
 
     Bins include their lower edge; the last one includes its upper edge too.
     """
-    if bins < 1:
-        raise ValueError("bins must be positive")
+    return _all_bins(_with_bin(values, bins, "bin"), by, bins, F.count("*"))
+
+
+def _edge(number: str, bins: int) -> str:
+    return f"_low + ({number}) * ((_high - _low) / {bins})"
 
-    def edge(number: str) -> str:
-        return f"_low + ({number}) * ((_high - _low) / {bins})"
 
+def _span() -> list[Column]:
+    return [F.first(name).alias(name) for name in ("_low", "_high")]
+
+
+def _with_bin(values: DataFrame, bins: int, name: str) -> DataFrame:
+    if bins < 1:
+        raise ValueError("bins must be positive")
     # Bisecting on the edges themselves, unlike dividing by the width, cannot round a value
     # into the neighbouring bin.
-    steps, found = [], "0"
+    steps, found = {}, "0"
     for power in reversed(range(bins.bit_length())):
         probe = f"{found} + {2**power}"
-        steps.append(
-            f"if({probe} < {bins} AND {edge(probe)} <= value, {probe}, {found}) AS _bin_{power}"
-        )
+        step = f"if({probe} < {bins} AND {_edge(probe, bins)} <= value, {probe}, {found})"
         found = f"_bin_{power}"
-    keys = columns(by)
-    span = [F.first(name).alias(name) for name in ("_low", "_high")]
+        steps[found] = f"{step} AS {found}"
+    return values.selectExpr("*", *steps.values(), f"{found} AS {name}").drop(*steps)
+
+
+def _all_bins(binned: DataFrame, by: Sequence[str], bins: int, size: Column) -> DataFrame:
+    keys, span, edge = columns(by), _span(), partial(_edge, bins=bins)
     per_group = (
-        values.selectExpr("*", *steps)
-        .groupBy(*keys, F.col(found).alias("bin"))
-        .agg(F.count("*").alias("n"), *span)
+        binned.groupBy(*keys, "bin")
+        .agg(size.alias("n"), *span)
         .groupBy(*keys)
         .agg(
             *span,
@@ -121,42 +141,29 @@ def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of every ordered pair of columns, over the rows that have both.
+def chart_figures(
+    df: DataFrame, cols: Sequence[str], bounds: DataFrame, bin_counts: Sequence[int]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """``box_stats``, and a ``histogram`` for each number of bins, from a single scan.
 
-    It is null where fewer than two such rows exist or either column is constant on them. The
-    pairs are groups of one narrow aggregate, so the plan does not grow with their number.
+    Values are counted in the pieces into which all the bins' edges together cut each range.
     """
-    rows = df.select(measure_array(cols).alias("cells"))
-    # One blank row makes every pair appear, even for an empty table.
-    blank = literal_table(df.sparkSession, [[[None] * len(cols)]], "cells array<double>")
-    # A plain explode would make Spark infer a filter that computes all the cells a second time.
-    pairs = (
-        rows.union(blank)
-        .selectExpr("cells", "posexplode_outer(cells) AS (a, left_value)")
-        .selectExpr("a", "left_value", "posexplode_outer(cells) AS (b, right_value)")
-        .where("a <= b")
-        .selectExpr(
-            "a",
-            "b",
-            "if(right_value IS NULL, NULL, left_value) AS x",
-            "if(left_value IS NULL, NULL, right_value) AS y",
-        )
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    # Spark's corr raises on a constant column in ANSI mode, even behind a condition.
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(clip(coefficient, -1.0, 1.0))
-    triangle = pairs.groupBy("a", "b").agg(
-        F.count("x").alias("n"), F.when(varies, coefficient).alias("correlation")
-    )
-    names = constant_array(cols)
-    return triangle.selectExpr("*", "explode(array_distinct(array(a, b))) AS first").select(
-        names[F.col("first")].alias("column_a"),
-        names[F.expr("a + b - first")].alias("column_b"),
-        "n",
-        "correlation",
+    values = fenced_values(df, cols, (), with_bin_span(bounds)).where("value IS NOT NULL")
+    bin_columns = {f"_bin_of_{bins}": bins for bins in bin_counts}
+    for name, bins in bin_columns.items():
+        values = _with_bin(values, bins, name)
+    pieces = values.groupBy("column_no", *bin_columns)
+    pieces = lookup_table(pieces.agg(F.count("*").alias("_size"), *_span(), *box_figures()))
+    boxes = pieces.groupBy("column_no", "n", "q1", "median", "q3").agg(
+        F.min("whisker_low").alias("whisker_low"),
+        F.max("whisker_high").alias("whisker_high"),
+        F.sum("outliers").alias("outliers"),
     )
+    histograms = [
+        _all_bins(pieces.withColumnRenamed(name, "bin"), ["column_no"], bins, F.sum("_size"))
+        for name, bins in bin_columns.items()
+    ]
+    return name_columns(boxes, cols), [name_columns(each, cols) for each in histograms]
 
 
 def feature_pairs(

@@ -13,7 +13,7 @@ from firstlook.functions.categories import as_category
 from firstlook.functions.columns import column, columns, constant_array, unused_name
 from firstlook.operators.categories import small_levels
 from firstlook.operators.ranking import with_position
-from firstlook.operators.reshape import join_groups, melt_columns
+from firstlook.operators.reshape import join_groups, melt_columns, name_columns
 
 MAX_INDICATORS = 15
 # A category is hot if it holds at least one row in this many, so at most this many are hot.
@@ -30,36 +30,48 @@ class Indicator(NamedTuple):
     category: str
 
 
+def category_codes(
+    df: DataFrame, cols: Sequence[str], key: str, work_dir: str | None = None
+) -> DataFrame:
+    """The stored table ``(column_name, category, code, n)``, coded from 0 by first appearance."""
+    first_seen = (
+        melt_columns(df.withColumn("_key", column(key)), cols, "string", keep=["_key"])
+        .groupBy("column_no", as_category(F.col("value")).alias("category"))
+        .agg(F.min("_key").alias("first_key"), F.count("*").alias("n"))
+    )
+    ordered = with_position(first_seen, columns(["column_no", "first_key"]), work_dir=work_dir)
+    starts = dict(ordered.groupBy("column_no").agg(F.min("position")).collect())
+    start = constant_array(map(starts.get, range(len(cols))), "bigint")[F.col("column_no")]
+    code = (F.col("position") - start).alias("code")
+    return name_columns(ordered.select("column_no", "category", code, "n"), cols)
+
+
 def label_encode(
     df: DataFrame, cols: Sequence[str], key: str, work_dir: str | None = None
 ) -> DataFrame:
     """Add ``{column}_label``: the category's number, from 0, in order of first appearance.
 
     Null is a category. Columns may have as many categories as rows: a dictionary is broadcast
-    only if its measured size allows it.
+    only if its measured size allows it. A name that the table has already gets a number.
     """
-    first_seen = (
-        melt_columns(df, cols, "string", keep=[key])
-        .groupBy("column_no", as_category(F.col("value")).alias("_category"))
-        .agg(F.min(column(key)).alias("first_key"), F.count("*").alias("n"))
-    )
-    dictionaries = with_position(first_seen, columns(["column_no", "first_key"]), work_dir=work_dir)
-    extents = dictionaries.groupBy("column_no").agg(
-        F.min("position"), F.sum("n"), F.sum(F.octet_length("_category") + _ENTRY_BYTES)
+    dictionaries = category_codes(df, cols, key, work_dir)
+    extents = dictionaries.groupBy("column_name").agg(
+        F.sum("n"), F.sum(F.octet_length("category") + _ENTRY_BYTES)
     )
-    extent_of = {column_no: extent for column_no, *extent in extents.collect()}
+    extent_of = {name: extent for name, *extent in extents.collect()}
 
-    for column_no, name in enumerate(cols):
-        start, rows, size = extent_of.get(column_no, (0, 0, 0))
-        codes = dictionaries.where(f"column_no = {column_no}").selectExpr(
-            "_category", f"position - {start} AS _code", "n"
+    for name in cols:
+        rows, size = extent_of.get(name, (0, 0))
+        codes = dictionaries.where(F.col("column_name") == name).selectExpr(
+            "category AS _category", "code AS _code", "n"
         )
         df = df.withColumn("_category", as_category(column(name)))
         if size <= scratch.BROADCAST_BYTES:
             df = join_groups(df, F.broadcast(codes.drop("n")), ["_category"], "left")
         else:
             df = _join_large_dictionary(df, codes, key, rows)
-        df = df.withColumn(f"{name}_label", F.col("_code")).drop("_category", "_code")
+        label = unused_name(f"{name}_label", df.columns)
+        df = df.withColumnRenamed("_code", label).drop("_category")
     return df
 
 

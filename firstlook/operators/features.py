@@ -91,23 +91,18 @@ def column_deviations(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     return {cols[place]: float(f"{std:.7e}") for place, std in spreads.collect() if std}
 
 
-def noisy_name(name: str) -> str:
-    """The name that ``add_noise`` gives to a column's noisy copy."""
-    return f"{name}_noisy"
-
-
 def add_noise(
     df: DataFrame, cols: Sequence[str], key: str, level: float = 0.03, seed: int = 42
 ) -> DataFrame:
-    """Add a copy of each column with Gaussian noise of ``level`` times its deviation.
+    """Add ``{column}_noisy``: a copy with Gaussian noise of ``level`` times its deviation.
 
     A draw depends only on the seed, the column and the row's unique ``key``. The copy of a
-    constant column is all null.
+    constant column is all null. A name that the table has already gets a number.
     """
     deviations = column_deviations(df, cols)
     return df.withColumns(
         {
-            noisy_name(name): measure(name)
+            unused_name(f"{name}_noisy", df.columns): measure(name)
             + level * double(deviations.get(name)) * gaussian(column(key), seed, name)
             for name in cols
         }

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from firstlook.functions.columns import columns
 from firstlook.functions.numbers import clip, measure, percent
 from firstlook.operators.quantiles import quantile_table
-from firstlook.operators.reshape import join_groups, melt_measures, name_columns, number_columns
+from firstlook.operators.reshape import (
+    any_group_names,
+    join_groups,
+    melt_measures,
+    name_columns,
+    number_columns,
+)
 
 FENCE_FACTOR = 1.5
 FIVE_NUMBERS = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
@@ -32,6 +38,7 @@ def fences(q1: Number, q3: Number, k: float = FENCE_FACTOR) -> tuple[Number, Num
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
 
+@any_group_names
 def iqr_bounds(
     df: DataFrame,
     cols: Sequence[str],
@@ -49,19 +56,21 @@ def iqr_bounds(
     return name_columns(quartiles, cols).withColumns(limits)
 
 
-def _fenced_values(
+def fenced_values(
     df: DataFrame,
     cols: Sequence[str],
     by: Sequence[str],
     bounds: DataFrame | None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
+    """The columns in long form, each value beside the ``iqr_bounds`` of its column and group."""
     if bounds is None:
         bounds = iqr_bounds(df, cols, by=by)
     values = melt_measures(df, cols, keep=[*keep, *by])
     return join_groups(values, number_columns(bounds, cols), [*by, "column_no"], "left")
 
 
+@any_group_names
 def outlier_summary(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), bounds: DataFrame | None = None
 ) -> DataFrame:
@@ -71,7 +80,7 @@ def outlier_summary(
     """
     outliers = F.count_if(F.expr(_OUTSIDE))
     summary = (
-        _fenced_values(df, cols, by, bounds)
+        fenced_values(df, cols, by, bounds)
         .groupBy(*columns(by), "column_no")
         .agg(
             F.count("*").alias("rows"),
@@ -84,6 +93,7 @@ def outlier_summary(
     return name_columns(summary, cols)
 
 
+@any_group_names
 def box_stats(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), bounds: DataFrame | None = None
 ) -> DataFrame:
@@ -91,22 +101,24 @@ def box_stats(
 
     A whisker ends at the most extreme value inside the fences, and never inside the box.
     """
+    groups = [*by, "column_no"]
+    values = fenced_values(df, cols, by, bounds).where("n > 0")
+    return name_columns(values.groupBy(*columns(groups)).agg(*box_figures()), cols)
+
+
+def box_figures() -> list[Column]:
+    """The aggregates of ``box_stats``, over ``fenced_values``."""
     outside = F.expr(_OUTSIDE)
     inside = F.when(~outside, F.col("value"))
-    boxes = (
-        _fenced_values(df, cols, by, bounds)
-        .where("n > 0")
-        .groupBy(*columns(by), "column_no")
-        .agg(
-            *[F.first(name).alias(name) for name in ("n", "q1", "median", "q3")],
-            F.least(F.min(inside), F.first("q1")).alias("whisker_low"),
-            F.greatest(F.max(inside), F.first("q3")).alias("whisker_high"),
-            F.count_if(outside).alias("outliers"),
-        )
-    )
-    return name_columns(boxes, cols)
+    return [
+        *[F.first(name).alias(name) for name in ("n", "q1", "median", "q3")],
+        F.least(F.min(inside), F.first("q1")).alias("whisker_low"),
+        F.greatest(F.max(inside), F.first("q3")).alias("whisker_high"),
+        F.count_if(outside).alias("outliers"),
+    ]
 
 
+@any_group_names
 def outlying_points(
     df: DataFrame,
     cols: Sequence[str],
@@ -115,7 +127,7 @@ def outlying_points(
     bounds: DataFrame | None = None,
 ) -> DataFrame:
     """``(key, *by, column_name, value)`` for every value that a box plot draws as a point."""
-    points = _fenced_values(df, cols, by, bounds, keep=[key]).where(_OUTSIDE)
+    points = fenced_values(df, cols, by, bounds, keep=[key]).where(_OUTSIDE)
     return name_columns(points.select(*columns([key, *by, "column_no", "value"])), cols)
 
 

@@ -4,6 +4,7 @@ Running every repeat over the table would take dozens of scans. What remains of
 always a run of its sorted values, though, so all repeats can be read off one summary of the
 column, its ``count_cells``. Only where a quartile or a fence falls inside a cell of unequal
 values is the table scanned again, to split those cells, and the peeling is then redone.
+Cells far from any quartile or fence are merged meanwhile, so a summary does not grow with the rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from firstlook.scratch import lookup_table, materialize
 
 # Splitting a cell moves later quartiles and fences a little, so its neighbours are split too.
 _NEIGHBOURS = 4
+# A column's summary keeps this many cells that no rank needs, and a pass adds about as many.
+CELL_BUDGET = 16_384
 
 _LOG = pa.schema(
     {
@@ -34,7 +37,6 @@ _LOG = pa.schema(
         "lower_fence": pa.float64(),
         "upper_fence": pa.float64(),
         "removed": pa.int64(),
-        "too_coarse": pa.list_(pa.struct({"_low": pa.float64(), "_high": pa.float64()})),
     }
 )
 
@@ -48,26 +50,32 @@ def peel_outliers(df: DataFrame, cols: Sequence[str], k: float = FENCE_FACTOR) -
     values = melt_measures(df, cols)
     cells = count_cells(values, by)
     while True:
-        cells = materialize(cells)
-        log = cells.groupBy(*by).applyInArrow(lambda rows: _peel(rows, k), from_arrow_schema(_LOG))
-        too_coarse = lookup_table(log.select(*by, F.inline("too_coarse")).distinct())
-        if too_coarse.isEmpty():
-            return name_columns(log.drop("too_coarse"), cols)
-        fine_enough = cells.join(too_coarse, [*by, "_low"], "left_anti")
-        cells = fine_enough.unionByName(split_cells(values, too_coarse, by))
+        schema = f"{cells.schema.toNullable().toDDL()}, _split boolean"
+        cells = materialize(cells.groupBy(*by).applyInArrow(lambda rows: _review(rows, k), schema))
+        too_coarse = lookup_table(cells.where("_split").select(*by, "_low", "_high"))
+        most = too_coarse.groupBy(*by).count().agg(F.max("count")).first()[0]
+        if not most:
+            log = cells.groupBy(*by).applyInArrow(
+                lambda rows: _log(rows, k), from_arrow_schema(_LOG)
+            )
+            return name_columns(log, cols)
+        finer = split_cells(values, too_coarse, by, parts=max(CELL_BUDGET // most, 4))
+        cells = cells.where("NOT _split").drop("_split").unionByName(finer)
 
 
 class _SortedCells:
-    """Rank queries on one column's cells. It notes the cells for which it had to guess."""
+    """Rank queries on one column's cells. It notes the cells it used, and where it guessed."""
 
     def __init__(self, cells: pa.Table) -> None:
         cells = cells.sort_by("_low")
         self.low, self.high = cells["_low"].to_numpy(), cells["_high"].to_numpy()
         self.starts = np.concatenate([[0], cells["_size"].to_numpy().cumsum()])
+        self.used: set[int] = set()
         self.guessed: set[int] = set()
 
     def value_at(self, rank: int) -> float:
         cell = self.starts.searchsorted(rank, "right") - 1
+        self.used.add(cell)
         if rank == self.starts[cell + 1] - 1:
             return self.high[cell]
         if rank > self.starts[cell] and self.low[cell] < self.high[cell]:
@@ -83,21 +91,18 @@ class _SortedCells:
     def rank_of(self, value: float, side: str) -> int:
         """How many values are below ``value``; with side ``right``, at or below it."""
         cell = self.high.searchsorted(value, side)
+        self.used.add(cell)
         if cell != self.low.searchsorted(value, side):
             self.guessed.add(cell)
         return int(self.starts[cell])
 
-    def take_guessed(self) -> list[tuple[float, float]]:
-        """The limits of the cells to split for the queries since the last call."""
-        steps = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
-        near = {cell + step for cell in self.guessed for step in steps}
-        self.guessed.clear()
-        limits = [(self.low[cell], self.high[cell]) for cell in near if 0 <= cell < len(self.low)]
-        return [(low, high) for low, high in limits if low < high]
+    def near(self, cells: set[int]) -> np.ndarray:
+        """A mask of the given cells and their neighbours."""
+        places = np.add.outer(np.array(list(cells), int), np.arange(-_NEIGHBOURS, _NEIGHBOURS + 1))
+        return np.isin(np.arange(len(self.low)), places)
 
 
-def _peel(rows: pa.Table, k: float) -> pa.Table:
-    column_no, cells = rows["column_no"][0].as_py(), _SortedCells(rows)
+def _peel(cells: _SortedCells, k: float) -> list[tuple]:
     first, end = 0, int(cells.starts[-1])
     log = []
     for round_no in itertools.count(1):
@@ -105,8 +110,30 @@ def _peel(rows: pa.Table, k: float) -> pa.Table:
         lower, upper = fences(cells.quantile(first, n, 0.25), cells.quantile(first, n, 0.75), k)
         first = max(first, cells.rank_of(lower, "left"))
         end = min(end, cells.rank_of(upper, "right"))
-        figures = (column_no, round_no, n, lower, upper, n - (end - first), cells.take_guessed())
-        log.append(dict(zip(_LOG.names, figures)))
+        log.append((round_no, n, lower, upper, n - (end - first)))
         if not 0 < end - first < n:
             break
+    return log
+
+
+def _log(rows: pa.Table, k: float) -> pa.Table:
+    column_no = rows["column_no"][0].as_py()
+    log = [dict(zip(_LOG.names, (column_no, *figures))) for figures in _peel(_SortedCells(rows), k)]
     return pa.Table.from_pylist(log, _LOG)
+
+
+def _review(rows: pa.Table, k: float) -> pa.Table:
+    """One column's cells, with those to ``_split`` marked and a surplus of unused ones merged."""
+    cells = _SortedCells(rows)
+    _peel(cells, k)
+    places, used = np.arange(len(rows)), cells.near(cells.used)
+    firsts = places[used | np.roll(used, 1) | (places % math.ceil(len(rows) / CELL_BUDGET) == 0)]
+    ends = np.append(firsts[1:], len(rows))
+    merged = {
+        "column_no": rows["column_no"].take(firsts),
+        "_low": cells.low[firsts],
+        "_high": cells.high[ends - 1],
+        "_size": cells.starts[ends] - cells.starts[firsts],
+        "_split": (cells.near(cells.guessed) & (cells.low < cells.high))[firsts],
+    }
+    return pa.table(merged)

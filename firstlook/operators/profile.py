@@ -7,12 +7,14 @@ the function takes it as an argument.
 from __future__ import annotations
 
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DoubleType, StructField
 
 from firstlook.functions.columns import column, columns, constant_array
 from firstlook.functions.numbers import is_floating, measure, nan_as_null, percent
@@ -70,12 +72,17 @@ def missing_report(df: DataFrame) -> DataFrame:
         .selectExpr("total_rows", "posexplode_outer(counts) AS (column_no, present)")
         .selectExpr("column_no", "total_rows", "total_rows - present AS missing")
     )
-    return per_column(df, figures).select(
+    return missing_shares(per_column(df, figures), len(df.columns))
+
+
+def missing_shares(counts: DataFrame, total_columns: int) -> DataFrame:
+    """``missing_report`` from the ``column_counts`` of a table."""
+    return counts.select(
         "column_name",
         "position",
         "data_type",
         "total_rows",
-        F.lit(len(df.columns)).alias("total_columns"),
+        F.lit(total_columns).alias("total_columns"),
         "missing",
         percent(F.col("missing"), F.col("total_rows")).alias("missing_pct"),
     )
@@ -110,17 +117,42 @@ def column_counts(df: DataFrame) -> DataFrame:
     return per_column(df, figures, ["total_rows", "missing", "distinct_values"])
 
 
+def shared_column_counts(raw: DataFrame, derived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``column_counts`` of a table and of one made from it by adding and retyping columns.
+
+    Both are computed now, and a column that they share is counted once.
+    """
+    retyped = [name for name, _ in set(raw.dtypes) - set(derived.dtypes)]
+    counted = column_counts(derived)
+    if retyped:
+        counted = counted.union(column_counts(raw.select(*columns(retyped))))
+    found = {(row.column_name, row.data_type): row for row in counted.collect()}
+
+    def counts_of(df: DataFrame) -> DataFrame:
+        rows = [(found[typed][0], at, *found[typed][2:]) for at, typed in enumerate(df.dtypes, 1)]
+        return literal_table(df.sparkSession, rows, counted.schema.toNullable().toDDL())
+
+    return counts_of(raw), counts_of(derived)
+
+
 def _named_entity(df: DataFrame, candidates: Sequence[str]) -> str | None:
     return next((name for name in candidates if name in df.columns), None)
 
 
-def detect_entity_column(df: DataFrame, candidates: Sequence[str] = ENTITY_NAMES) -> str | None:
-    """The column that names each row's entity, or ``None``; see ``table_profile`` for the rule."""
+def detect_entity_column(
+    df: DataFrame, candidates: Sequence[str] = ENTITY_NAMES, counts: DataFrame | None = None
+) -> str | None:
+    """The column that names each row's entity, or ``None``; see ``table_profile`` for the rule.
+
+    Known ``column_counts`` save the scan.
+    """
     named = _named_entity(df, candidates)
     texts = roles.select_by_role(df, roles.CATEGORICAL)
     if named or not texts.columns:
         return named
-    return table_profile(texts, candidates).where("is_entity").first().column_name
+    counts = column_counts(texts) if counts is None else counts
+    of_texts = counts.where(F.col("role") == roles.CATEGORICAL).collect()
+    return min(of_texts, key=lambda row: (-row.distinct_values, row.position)).column_name
 
 
 def table_profile(df: DataFrame, candidates: Sequence[str] = ENTITY_NAMES) -> DataFrame:
@@ -156,30 +188,42 @@ def column_roles(df: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(field: StructField) -> Column:
-    text = nan_as_null(field).cast("string")
-    return F.replace(text, F.lit("Infinity"), F.lit("inf")) if is_floating(field) else text
+def _shortest(text: str, field: StructField) -> str:
+    """A value's text; a floating one in its shortest form, which the JVM does not always find."""
+    if not is_floating(field):
+        return text
+    number = np.float64(text) if isinstance(field.dataType, DoubleType) else np.float32(text)
+    written = np.format_float_scientific if "E" in text else np.format_float_positional
+    return re.sub(r"e\+?(-?)0*", r"E\1", written(number, trim="0"))
 
 
 def _first_values(df: DataFrame, key: str, n: int) -> dict[str, list[str]]:
     """Up to ``n`` values of each column that has any, as text, in key order."""
     fields = [field for field in df.schema if field.name != key]
-    present = melt(df, [*map(_as_text, fields)], keep=[key]).where("value IS NOT NULL")
-    first = top_per_group(present, ["column_no"], [column(key)], n, rank="_rank")
+    texts = [nan_as_null(field).cast("string") for field in fields]
+    present = melt(df.withColumn("_key", column(key)), texts, ["_key"]).where("value IS NOT NULL")
+    first = top_per_group(present, ["column_no"], [F.col("_key")], n, rank="_rank")
     in_order = F.sort_array(F.collect_list(F.struct("_rank", "value")))["value"]
-    found = first.groupBy("column_no").agg(in_order).collect()
-    return {fields[place].name: texts for place, texts in found}
+    return {
+        fields[place].name: [_shortest(text, fields[place]) for text in found]
+        for place, found in first.groupBy("column_no").agg(in_order).collect()
+    }
+
 
+def feature_description(
+    df: DataFrame, key: str, examples: int = 3, counts: DataFrame | None = None
+) -> DataFrame:
+    """Each column's type, number of distinct values and first values in source order.
 
-def feature_description(df: DataFrame, key: str, examples: int = 3) -> DataFrame:
-    """Each column's type, number of distinct values and first values in source order."""
+    Known ``column_counts``, of all columns but the key, save the largest pass.
+    """
     features = df.drop(key)
     found = _first_values(leading_rows(df, key, _LIKELY_EXAMPLE_ROWS), key, examples)
     sparse = [name for name in features.columns if len(found.get(name, ())) < examples]
     if sparse:
         found |= _first_values(df.select(*columns([key, *sparse])), key, examples)
     listed = constant_array("; ".join(found.get(name, ())) for name in features.columns)
-    return column_counts(features).select(
+    return (column_counts(features) if counts is None else counts).select(
         "column_name",
         "data_type",
         "distinct_values",

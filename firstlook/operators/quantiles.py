@@ -39,11 +39,13 @@ def count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return _count(values.where("value IS NOT NULL"), by, f"{stretched} - ({stretched} - {clamped})")
 
 
-def split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def split_cells(
+    values: DataFrame, cells: DataFrame, by: Sequence[str], parts: int = SPLIT_PARTS
+) -> DataFrame:
     """Replace a few ``cells`` per group with finer ones, which inherit any further columns."""
     inherited = [name for name in cells.columns if name not in ("_low", "_high")]
     inside = join_groups(values, cells, by).where("value BETWEEN _low AND _high")
-    step = f"floor(try_divide(value - _low, _high - _low) * {SPLIT_PARTS})"
+    step = f"floor(try_divide(value - _low, _high - _low) * {parts})"
     finer = _count(inside.withColumn("_parent", F.col("_low")), [*inherited, "_parent"], step)
     return finer.drop("_parent")
 

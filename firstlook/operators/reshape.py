@@ -6,14 +6,59 @@ joining on it is twice as fast as on a name, so names are only added to finished
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+import inspect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import columns, constant_array, quote
+from firstlook.functions.columns import column, columns, constant_array, quote, unused_name
 from firstlook.functions.numbers import measure
 
+# Columns of long tables and of the figures computed from them, besides those that start with "_".
+WORKING_NAMES = frozenset(
+    """bin bin_high bin_low column_name column_no density lower_fence maximum mean median minimum n
+    outlier_pct outliers q1 q3 rows std upper_fence value whisker_high whisker_low""".split()
+)
+
+
+def any_group_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on ``(df, cols)`` take a ``by`` or ``key`` named like a working column.
+
+    Such a column has an alias inside the operator. In the result it has its own name again, with
+    a number if the result has another column of that name. Tables of figures that are passed in
+    must start with their ``by`` columns.
+    """
+    signature = inspect.signature(operator)
+
+    @functools.wraps(operator)
+    def guarded(*args, **kwargs) -> DataFrame:
+        given = signature.bind(*args, **kwargs).arguments
+        by = list(given.get("by", ()))
+        names = [*by, given["key"]] if "key" in given else by
+        aliases = {
+            name: unused_name(f"own {name}", given["df"].columns)
+            for name in names
+            if name.casefold() in WORKING_NAMES or name.startswith("_")
+        }
+        if not aliases:
+            return operator(*args, **kwargs)
+        given["by"] = [aliases.get(name, name) for name in by]
+        for parameter, value in given.items():
+            if parameter == "df":
+                given["df"] = value.withColumns({new: column(old) for old, new in aliases.items()})
+            elif parameter == "key":
+                given["key"] = aliases.get(value, value)
+            elif isinstance(value, DataFrame):
+                given[parameter] = value.toDF(*given["by"], *value.columns[len(by) :])
+        result = operator(**given)
+        return result.withColumnsRenamed(
+            {alias: unused_name(name, result.columns) for name, alias in aliases.items()}
+        )
+
+    return guarded
+
 
 def melt(df: DataFrame, cells: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``(*keep, column_no, value)`` per input row and cell; cells share a type."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from firstlook.functions.columns import column, columns
 from firstlook.functions.numbers import parse_number
@@ -19,6 +20,11 @@ NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 ENOUGH_NUMERIC_COLUMNS = 5
 MIN_NUMBER_SHARE = 0.8
 
+# Names of columns that identify something, such as "orderkey", "user_id" and "postCode".
+_IDENTIFIER_NAME = re.compile(
+    r"((?i:key|number|(\A|[^a-z])(id|no|nr|code))|[a-z](Id|ID|Code))\.?\Z"
+)
+
 
 def stored_role(field: StructField) -> str:
     """The role that a column's type implies."""
@@ -32,6 +38,12 @@ def columns_by_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> li
     return [f.name for f in df.schema if stored_role(f) == role and f.name not in exclude]
 
 
+def identifier_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """The integer columns whose names say that they are keys or codes rather than measures."""
+    integers = (f.name for f in df.schema if isinstance(f.dataType, IntegralType))
+    return [name for name in integers if _IDENTIFIER_NAME.search(name) and name not in exclude]
+
+
 def select_by_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep only the columns stored in a role."""
     return df.select(*columns(columns_by_role(df, role, exclude)))

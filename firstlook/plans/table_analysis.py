@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array
 from firstlook.operators import categories, distributions, encoding, filters, outliers, profile
-from firstlook.operators.features import DerivedNames, noisy_name
-from firstlook.operators.quantiles import column_medians
+from firstlook.operators.correlation import correlation_matrix
+from firstlook.operators.features import DerivedNames
 from firstlook.operators.ranking import preview
 from firstlook.plans.publishing import Results, publish
-from firstlook.plans.table_preparation import NOISY_COLUMNS, Stages, prepare_stages
+from firstlook.plans.table_preparation import Cleaning, Stages, clean_stages, finish_stages
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_csv_table, write_json_report
 from firstlook.sources.tables import read_keyed_table
 
-# How many of the leading numeric columns get box plots, and histograms after cleaning.
-BOX_PLOT_COLUMNS = 2
-CLEANED_HISTOGRAM_COLUMNS = 4
-OVERVIEW_BINS = 25
+BINS, OVERVIEW_BINS = 30, 25
 
 SUMMARY_SCHEMA = """rows_before bigint, columns_before int, missing_cells bigint,
     entity_column string, duplicates_removed bigint, rows_after bigint, numeric_features int,
     categorical_features int, high_total_rows bigint, first_median_rows bigint,
     both_medians_rows bigint"""
+THRESHOLDS_SCHEMA = "filter string, column_name string, threshold double, selected_rows bigint"
 
 
 def analyse_table(
@@ -40,41 +38,19 @@ def analyse_table(
 ) -> DataFrame:
     """Analyse a table, or a CSV or Parquet path, and return the written one-row summary.
 
-    ``key`` is a unique column that gives the rows' order; without one, rows are keyed as they
-    are read. Reports and filtered rows are written as CSV, other row-level data as Parquet.
-    The JSON ``report`` is written last.
+    ``key`` is a unique column that gives the rows' order; see ``read_keyed_table`` for the
+    default. Reports and filtered rows are written as CSV, other row-level data as Parquet. The
+    JSON ``report`` is written last.
     """
     with workspace(spark) as work_dir:
-        table, key = read_keyed_table(spark, source, key, work_dir)
-        stages, entity, column_types = run_together(
+        rejected = f"{output_dir}/rejected"
+        table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
+        cleaned = clean_stages(table, key, measures, names, work_dir)
+        (stages, (rows_after, *selected_rows)), (entity, column_types), _ = run_together(
             spark,
-            lambda: prepare_stages(table, key, measures, names, work_dir).store(output_dir),
-            lambda: profile.detect_entity_column(table.drop(key)),
-            lambda: write_csv_table(
-                profile.missing_report(table.drop(key)), f"{output_dir}/column_types"
-            ).collect(),
-        )
-        (selections, sizes), counts, head = run_together(
-            spark,
-            lambda: _selections(stages),
-            lambda: materialize(
-                categories.category_counts(stages.banded, stages.categorical), work_dir
-            ),
-            lambda: materialize(preview(stages.final, key), work_dir),
-        )
-        rows_after, *selected_rows = sizes
-        publish(
-            spark,
-            output_dir,
-            parquet=_row_level_results(stages, key, entity, work_dir),
-            csv={
-                **_previews(table, stages, key, head, work_dir),
-                **_numeric_results(stages, key),
-                **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
-                "category_list": lambda: categories.category_list(counts),
-                "top_categories": lambda: categories.top_categories(counts),
-                "rare_categories": lambda: categories.rare_categories(counts, rows_after),
-            },
+            lambda: _describe_prepared(cleaned, key, output_dir, work_dir),
+            lambda: _describe_input(table, cleaned, key, output_dir, work_dir),
+            lambda: _describe_measures(cleaned, key, output_dir),
         )
 
     rows_before = column_types[0].total_rows
@@ -96,67 +72,112 @@ def analyse_table(
     return summary
 
 
-def _selections(stages: Stages) -> tuple[dict[str, Column], Row]:
-    """The three filters of the clipped rows, and the number of all rows and of each selection.
-
-    The high-total filter sums every numeric feature, the row total among them. A filter that
-    lacks its columns selects nothing.
-    """
-    rows, numeric = stages.clipped, stages.numeric
-    threshold, medians = run_together(
-        rows.sparkSession,
-        lambda: filters.total_quantile(rows, numeric),
-        lambda: column_medians(rows, numeric[:2]),
-    )
-    has_one, has_two = len(numeric) >= 1, len(numeric) >= 2
-    tests = {
-        "filter_high_total": filters.reaches_total(numeric, threshold) & has_two,
-        "filter_first_median": filters.reaches_medians(numeric[:1], medians) & has_one,
-        "filter_both_medians": filters.reaches_medians(numeric[:2], medians) & has_two,
-    }
-    return tests, rows.select(F.count("*"), *map(F.count_if, tests.values())).first()
-
-
-def _row_level_results(stages: Stages, key: str, entity: str | None, work_dir: str) -> Results:
-    rows, numeric, bounds = stages.enriched, stages.numeric, stages.raw_bounds
-    boxed = numeric[:BOX_PLOT_COLUMNS]
+def _describe_input(
+    table: DataFrame, stages: Cleaning, key: str, output_dir: str, work_dir: str
+) -> tuple[str | None, list[Row]]:
+    """Write what rests on the columns' counts; return the entity and the input's counts."""
+    rows, numeric = stages.enriched, stages.numeric
+    raw_counts, counts = profile.shared_column_counts(table.drop(key), rows.drop(key))
+    entity = profile.detect_entity_column(table.drop(key), counts=raw_counts)
 
     def line_series() -> DataFrame:
         if len(numeric) < 3:
             return rows.select(column(key)).limit(0)
         return distributions.sorted_series(rows, numeric[0], numeric[2], key, entity, work_dir)
 
-    return {
-        "line_series": line_series,
-        "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
-        "box_points": lambda: outliers.outlying_points(rows, boxed, key, bounds=bounds),
-        "missing_mask": lambda: profile.missing_mask(rows, key),
-    }
+    publish(
+        table.sparkSession,
+        output_dir,
+        parquet={
+            "line_series": line_series,
+            "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
+            "missing_mask": lambda: profile.missing_mask(rows, key),
+        },
+        csv={
+            "feature_description": lambda: profile.feature_description(rows, key, counts=counts),
+            "column_types": lambda: profile.missing_shares(raw_counts, len(table.columns) - 1),
+            "missing_values": lambda: profile.missing_shares(counts, len(rows.columns) - 1),
+            "preview_raw": lambda: preview(table, key),
+        },
+    )
+    return entity, raw_counts.collect()
 
 
-def _numeric_results(stages: Stages, key: str) -> Results:
+def _describe_measures(stages: Cleaning, key: str, output_dir: str) -> None:
+    """Write the distributions, correlations and outliers of the numeric columns."""
     rows, numeric, bounds = stages.enriched, stages.numeric, stages.raw_bounds
-    histogram = partial(distributions.histogram, rows, numeric, ranges=bounds)
-    boxed = numeric[:BOX_PLOT_COLUMNS]
-    cleaned = [*numeric[:CLEANED_HISTOGRAM_COLUMNS], *map(noisy_name, numeric[:NOISY_COLUMNS])]
-    return {
-        "feature_description": lambda: profile.feature_description(rows, key),
-        "histograms": histogram,
-        "histograms_overview": lambda: histogram(bins=OVERVIEW_BINS),
+    boxes, histograms = distributions.chart_figures(rows, numeric, bounds, [BINS, OVERVIEW_BINS])
+    publish(
+        rows.sparkSession,
+        output_dir,
+        parquet={"box_points": lambda: outliers.outlying_points(rows, numeric, key, bounds=bounds)},
+        csv={
+            "correlations": lambda: correlation_matrix(stages.filled, numeric),
+            "outliers": lambda: outliers.outlier_summary(
+                stages.deduplicated, numeric, bounds=stages.clip_bounds
+            ).where("n > 0"),
+            "preview_filled": lambda: preview(stages.filled, key),
+            "box_stats": lambda: boxes,
+            "histograms": lambda: histograms[0],
+            "histograms_overview": lambda: histograms[1],
+        },
+    )
+
+
+def _selections(stages: Stages) -> tuple[dict[str, Column], list[tuple]]:
+    """The three filters of the clipped rows, and their limits as ``(filter, column, threshold)``.
+
+    The high-total filter sums every numeric feature, the row total among them. A filter that
+    lacks its columns selects nothing.
+    """
+    numeric, medians = stages.numeric, stages.medians
+    has_one, has_two = len(numeric) >= 1, len(numeric) >= 2
+    tests = {
+        "filter_high_total": filters.reaches_total(numeric, stages.high_total) & has_two,
+        "filter_first_median": filters.reaches_medians(numeric[:1], medians) & has_one,
+        "filter_both_medians": filters.reaches_medians(numeric[:2], medians) & has_two,
+    }
+    limits = [("filter_first_median", name, medians.get(name)) for name in numeric[:1]]
+    if has_two:
+        limits += [("filter_both_medians", name, medians.get(name)) for name in numeric[:2]]
+        limits.append(("filter_high_total", None, stages.high_total))
+    return tests, limits
+
+
+def _describe_prepared(
+    cleaning: Cleaning, key: str, output_dir: str, work_dir: str
+) -> tuple[Stages, Row]:
+    """Write the prepared table and what comes from it; count all its rows and the selected ones."""
+    stages = finish_stages(cleaning, key).store(output_dir)
+    spark, (selections, limits) = stages.final.sparkSession, _selections(stages)
+    sizes = [F.count_if(test).alias(name) for name, test in selections.items()]
+    sizes, counts, head = run_together(
+        spark,
+        lambda: stages.clipped.select(F.count("*"), *sizes).first(),
+        lambda: materialize(
+            categories.category_counts(stages.banded, stages.categorical), work_dir
+        ),
+        lambda: materialize(preview(stages.final, key), work_dir),
+    )
+    limits = [(*limit, sizes[limit[0]]) for limit in limits]
+    cleaned = [*stages.numeric, *stages.noisy.columns[len(stages.clipped.columns) :]]
+    results = {
         "histograms_cleaned": lambda: distributions.histogram(stages.noisy, cleaned, OVERVIEW_BINS),
-        "correlations": lambda: distributions.correlation_matrix(stages.filled, numeric),
-        "missing_values": lambda: profile.missing_report(rows.drop(key)),
-        "box_stats": lambda: outliers.box_stats(rows, boxed, bounds=bounds),
-        "outliers": lambda: outliers.outlier_summary(
-            stages.deduplicated, numeric, bounds=stages.clip_bounds
-        ).where("n > 0"),
+        **_previews(stages, key, head, counts, work_dir),
+        **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
+        "filter_thresholds": lambda: literal_table(spark, limits, THRESHOLDS_SCHEMA),
+        "category_list": lambda: categories.category_list(counts),
+        "top_categories": lambda: categories.top_categories(counts),
+        "rare_categories": lambda: categories.rare_categories(counts, sizes[0]),
     }
+    publish(spark, output_dir, csv=results)
+    return stages, sizes
 
 
 def _previews(
-    table: DataFrame, stages: Stages, key: str, head: DataFrame, work_dir: str
+    stages: Stages, key: str, head: DataFrame, counts: DataFrame, work_dir: str
 ) -> Results:
-    """The first rows of each stage. From clipping on, stages only add columns to ``head``."""
+    """The first rows of each stage from clipping on; those stages only add columns."""
 
     def head_of(stage: DataFrame) -> DataFrame:
         return head.drop(*set(stages.final.columns).difference(stage.columns))
@@ -167,14 +188,12 @@ def _previews(
         return coded.sortWithinPartitions(column(key))
 
     def one_hot() -> DataFrame:
-        levels = categories.small_levels(stages.banded, stages.categorical, encoding.MAX_INDICATORS)
+        levels = categories.counted_levels(counts, stages.categorical, encoding.MAX_INDICATORS)
         return encoding.expand_levels(head_of(stages.banded), levels)
 
     return {
         "preview_label_encoded": label_encoded,
         "preview_one_hot": one_hot,
-        "preview_raw": lambda: preview(table, key),
-        "preview_filled": lambda: preview(stages.filled, key),
         "preview_clipped": lambda: head_of(stages.clipped),
         "preview_noisy": lambda: head_of(stages.noisy),
         "preview_banded": lambda: head_of(stages.banded),
@@ -190,4 +209,5 @@ def _report(summary: DataFrame, stages: Stages) -> DataFrame:
         *columns(["missing_cells", "duplicates_removed", "entity_column"]),
         constant_array(stages.numeric).alias("numeric_columns"),
         constant_array(stages.categorical).alias("categorical_columns"),
+        constant_array(stages.identifiers).alias("identifier_columns"),
     )

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import columns
+from firstlook.functions.columns import columns, unused_name
 from firstlook.functions.numbers import row_total
 from firstlook.operators import cleaning, features, roles
 from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
 from firstlook.operators.outliers import FIVE_NUMBERS, iqr_bounds, winsorize
+from firstlook.operators.quantiles import column_quantiles
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_parquet_table
@@ -23,22 +24,37 @@ NOISY_COLUMNS = 2
 
 
 @dataclass(frozen=True)
-class Stages:
-    """The table after each step of the preparation, and the roles of its columns.
+class Cleaning:
+    """The table after each step of its cleaning, and what was found on the way.
 
-    ``numeric`` is the measures and their total; ``categorical`` is the text columns of
-    ``banded``. ``raw_bounds`` and ``clip_bounds`` are the ``iqr_bounds`` of ``enriched`` and of
-    ``deduplicated``.
+    ``numeric`` is the measures and their total; ``identifiers`` are numbers that pass through
+    untouched. ``fillers`` has what replaced each column's gaps. ``raw_bounds`` and ``clip_bounds``
+    are the ``iqr_bounds`` of ``enriched`` and of ``deduplicated``.
     """
 
+    names: DerivedNames
     numeric: list[str]
-    categorical: list[str]
+    identifiers: list[str]
+    fillers: dict[str, float | str | None]
     raw_bounds: DataFrame
     clip_bounds: DataFrame
     enriched: DataFrame
     filled: DataFrame
     deduplicated: DataFrame
     clipped: DataFrame
+
+
+@dataclass(frozen=True)
+class Stages(Cleaning):
+    """The cleaning and the steps after it; ``categorical`` is the text columns of ``banded``.
+
+    Of the clipped rows, ``medians`` has those of the first two numeric columns, and ``high_total``
+    is the third quartile of the sum of all of them.
+    """
+
+    categorical: list[str]
+    medians: dict[str, float]
+    high_total: float | None
     noisy: DataFrame
     banded: DataFrame
     final: DataFrame
@@ -53,24 +69,25 @@ class Stages:
         return replace(self, clipped=clipped, noisy=noisy, banded=banded, final=final)
 
 
-def prepare_stages(
+def clean_stages(
     df: DataFrame,
     key: str,
     measures: Sequence[str] | None = None,
     names: DerivedNames = DerivedNames(),
     work_dir: str | None = None,
-) -> Stages:
-    """Enrich, fill, deduplicate, clip, add noise and band, in that order.
+) -> Cleaning:
+    """Enrich, fill, deduplicate and clip, in that order.
 
-    ``measures`` may name text columns, which are parsed; by default they are detected. The
-    total and its categories need two measures and describe the row before its gaps are filled.
+    ``measures`` may name text columns, which are parsed; by default they are all numeric
+    columns but the ``identifier_columns``. The total and its categories need two measures and
+    describe the row before its gaps are filled. A new column whose name is taken gets a number.
     The only shuffle of whole rows is the deduplication, whose result is stored.
     """
     names = names.apart_from(df.columns)
     texts = roles.columns_by_role(df, roles.CATEGORICAL, [key])
     if measures is None:
         df = roles.coerce_numeric(df, exclude=[key])
-        measures = roles.columns_by_role(df, roles.NUMERIC, [key])
+        measures = roles.columns_by_role(df, roles.NUMERIC, [key, *roles.identifier_columns(df)])
     else:
         df = roles.parse_columns(df, [name for name in texts if name in measures])
     texts = [name for name in texts if name not in measures]
@@ -92,24 +109,44 @@ def prepare_stages(
     deduplicated = materialize(cleaning.drop_duplicate_rows(filled, key), work_dir)
 
     clip_bounds = iqr_bounds(deduplicated, numeric)
-    clipped = winsorize(deduplicated, numeric, clip_bounds)
-    noisy = banded = clipped
-    if numeric:
-        noisy, edges = run_together(
-            df.sparkSession,
-            lambda: features.add_noise(clipped, numeric[:NOISY_COLUMNS], key),
-            lambda: features.band_edges(clipped, numeric[0]),
-        )
-        banded = features.quantile_band(noisy, numeric[0], f"{numeric[0]}_band", edges=edges)
-    return Stages(
+    fillers = {name: medians.get(name) for name in measures}
+    return Cleaning(
+        names=names,
         numeric=numeric,
-        categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
+        identifiers=roles.columns_by_role(df, roles.NUMERIC, [key, *measures]),
+        fillers=fillers | {name: modes.get(name, cleaning.UNKNOWN_CATEGORY) for name in texts},
         raw_bounds=raw_bounds,
         clip_bounds=clip_bounds,
         enriched=enriched,
         filled=filled,
         deduplicated=deduplicated,
-        clipped=clipped,
+        clipped=winsorize(deduplicated, numeric, clip_bounds),
+    )
+
+
+def finish_stages(cleaned: Cleaning, key: str) -> Stages:
+    """Add noisy copies of the first measures, the first one's band and the combined category."""
+    clipped, numeric, names = cleaned.clipped, cleaned.numeric, cleaned.names
+    feature_sum = unused_name("feature_sum", clipped.columns)
+    noisy, limits = run_together(
+        clipped.sparkSession,
+        lambda: features.add_noise(clipped, numeric[:NOISY_COLUMNS], key),
+        lambda: column_quantiles(
+            clipped.withColumn(feature_sum, row_total(numeric)),
+            [*numeric[:2], feature_sum],
+            list(FIVE_NUMBERS.values()),
+        ),
+    )
+    limits = {name: dict(zip(FIVE_NUMBERS, values)) for name, values in limits.items()}
+    banded = noisy
+    for first in numeric[:1]:
+        name, edges = unused_name(f"{first}_band", noisy.columns), limits.get(first, {}).values()
+        banded = features.quantile_band(noisy, first, name, edges=list(edges))
+    return Stages(
+        **vars(cleaned),
+        categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
+        medians={name: limits[name]["median"] for name in numeric[:2] if name in limits},
+        high_total=limits.get(feature_sum, {}).get("q3"),
         noisy=noisy,
         banded=banded,
         final=features.combine_categories(banded, [names.band, names.dominant], names.profile),
@@ -126,8 +163,10 @@ def prepare_table(
 ) -> DataFrame:
     """Clean and enrich a table, or a CSV or Parquet path, into the table ``prepared``."""
     with workspace(spark) as work_dir:
-        table, key = read_keyed_table(spark, source, key, work_dir)
-        return prepare_stages(table, key, measures, names, work_dir).store(output_dir).final
+        rejected = f"{output_dir}/rejected"
+        table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
+        cleaned = clean_stages(table, key, measures, names, work_dir)
+        return finish_stages(cleaned, key).store(output_dir).final
 
 
 def cleaning_effect(df: DataFrame, key: str) -> DataFrame:

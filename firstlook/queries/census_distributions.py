@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators import distributions, outliers
+from firstlook.operators.correlation import correlation_matrix
 from firstlook.operators.peeling import peel_outliers
 from firstlook.plans.table_exports import export_box_plots
 from firstlook.queries import sql_parts as sql
@@ -76,7 +77,7 @@ SELECT * EXCLUDE (kept), n - len(kept) AS removed FROM peeled WHERE round_no > 0
 
 def population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two age groups."""
-    return distributions.correlation_matrix(load(spark, data_dir, "population"), AGE_COLUMNS)
+    return correlation_matrix(load(spark, data_dir, "population"), AGE_COLUMNS)
 
 
 CORRELATION_SQL = " UNION ALL ".join(

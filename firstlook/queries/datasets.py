@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators.features import DerivedNames
 from firstlook.partitioning import spread
-from firstlook.session import tune_scans
 from firstlook.sources import tables
 
 # The layout of the census sheet.
@@ -43,6 +42,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read a table of a data folder, and ``spread`` it by a column if its rows are costly."""
-    tune_scans(spark)
     table = tables.read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name))
     return spread(table, spread_by) if spread_by else table

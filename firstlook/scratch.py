@@ -78,10 +78,15 @@ def lookup_table(df: DataFrame) -> DataFrame:
     It is marked for broadcast only if it proves to be within the row and byte limits. Beyond
     them it is written out, and joins to it shuffle, with Spark splitting skewed partitions.
     """
-    head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    row = F.struct("*")
+    size = F.coalesce(F.sum(F.octet_length(row.cast("string"))), F.lit(0))
+    fits = (F.count("*") <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)
+    # An executor does the measuring, so an oversized table is never fetched.
+    head = df.limit(BROADCAST_ROWS + 1).select(F.when(fits, F.collect_list(row))).toArrow()[0][0]
+    if not head.is_valid:
         return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    rows = pa.Table.from_struct_array(head.values)
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,14 +11,12 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# No result depends on any of these settings; the library runs in any session.
-SCAN_SETTINGS = {
+# No result depends on any of these settings; the library runs in any session and changes none.
+SESSION_SETTINGS = {
     # A batch of a table with hundreds of columns stays in the processor cache at this size.
     "spark.sql.parquet.columnarReaderBatchSize": "500",
     # Sparse counts and sensor steps compress so well that a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-}
-SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,16 +34,7 @@ def build_session(
     builder = SparkSession.builder.appName("firstlook")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    tune_scans(spark)
-    return spark
-
-
-def tune_scans(spark: SparkSession) -> None:
-    """Apply those ``SCAN_SETTINGS`` that the session leaves unset."""
-    for name, value in SCAN_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

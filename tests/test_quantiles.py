@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firstlook import scratch
+from firstlook.operators import peeling
 from firstlook.operators.peeling import peel_outliers
 from firstlook.operators.quantiles import column_quantiles, quantile_table
 from firstlook.operators.ranking import preview, with_position
@@ -102,6 +103,23 @@ def test_peeling_matches_a_plain_loop(spark):
     assert_rows(peel_outliers(spark.createDataFrame(pa.table(data)), list(data)), expected)
 
 
+def test_the_peeling_summary_does_not_grow_with_the_rows(spark, monkeypatch):
+    sizes = []
+
+    def measured(cells):
+        stored = scratch.materialize(cells)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(peeling, "CELL_BUDGET", 500)
+    monkeypatch.setattr(peeling, "materialize", measured)
+    values = 1e6 + np.random.default_rng(1).normal(size=200_000)
+    first = min(rows(peel_outliers(spark.createDataFrame(pa.table({"x": values})), ["x"])))
+    q1, q3 = np.quantile(values, [0.25, 0.75])
+    assert first[-1] == np.sum(np.abs(values - (q1 + q3) / 2) > 2 * (q3 - q1))
+    assert len(sizes) > 1 and max(sizes) < 1000
+
+
 def test_positions_run_without_gaps_across_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

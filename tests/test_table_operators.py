@@ -16,6 +16,7 @@ from firstlook.functions.numbers import parse_number, row_argmax, row_total
 from firstlook.operators import (
     categories,
     cleaning,
+    correlation,
     distributions,
     encoding,
     features,
@@ -155,10 +156,10 @@ def test_correlations_match_pandas_with_gaps_and_a_large_offset(table):
     frame = pd.DataFrame({"a": base + 1e6, "b.c": random.normal(size=200) - base, "flat": 0.1})
     frame = frame.mask(random.random(frame.shape) < 0.2)
     expected = frame.corr()
-    found = distributions.correlation_matrix(table(**frame), list(frame))
-    for a, b, n, correlation in rows(found):
+    found = correlation.correlation_matrix(table(**frame), list(frame))
+    for a, b, n, coefficient in rows(found):
         assert n == (frame[a].notna() & frame[b].notna()).sum()
-        assert correlation == (None if "flat" in (a, b) else pytest.approx(expected[a][b]))
+        assert coefficient == (None if "flat" in (a, b) else pytest.approx(expected[a][b]))
 
 
 def test_rare_means_strictly_below_the_threshold(table):
@@ -241,3 +242,20 @@ def test_approximate_profile_is_within_its_error(spark, request, tables):
         for q, estimate in zip([0.25, 0.5, 0.75], quartiles):
             assert sum(cell < estimate for cell in cells) <= (q + 0.001) * n + 1
             assert sum(cell <= estimate for cell in cells) >= (q - 0.001) * n - 1
+
+
+def test_correlations_survive_gaps_far_outliers_and_any_split(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_BLOCK_CELLS", 1)
+    random = np.random.default_rng(4)
+    values = random.normal(size=(3000, 5)) @ random.normal(size=(5, 5)) + [0, 1e5, 0, 0, 0]
+    values[random.random(values.shape) < 0.2] = np.nan
+    # Column 2 is constant, and column 3 is small, only where column 0 has a value.
+    values[:, 2] = np.where(np.isnan(values[:, 0]), values[:, 2], 0.1)
+    values[np.isnan(values[:, 0]), 3] = 1e12
+    expected = []
+    for a, b in np.ndindex(5, 5):
+        x, y = values[~np.isnan(values[:, [a, b]]).any(axis=1)][:, [a, b]].T
+        coefficient = float(np.corrcoef(x, y)[0, 1]) if np.ptp(x) and np.ptp(y) else None
+        expected.append((str(a), str(b), len(x), coefficient))
+    frame = spark.createDataFrame(pa.table(list(values.T), list("01234"))).repartition(3)
+    assert_rows(correlation.correlation_matrix(frame, frame.columns), expected)
