@@ -12,7 +12,6 @@ from firstlook.queries.emails import CELLS_SQL
 from firstlook.queries.images import CATALOG_SQL, QUALITY_GATE_SQL
 from firstlook.queries.vibration import LABELLED_SAMPLES_SQL
 from firstlook.scratch import new_folder
-from firstlook.session import tune_scans
 from firstlook.sources.tables import stream_parquet
 from firstlook.streaming import emails, images, vibration
 from firstlook.streaming.sinks import read_result
@@ -26,7 +25,6 @@ def _caught_up(
     job: Callable[[DataFrame, str], StreamingQuery], arrivals: DataFrame, schema: str
 ) -> DataFrame:
     spark = arrivals.sparkSession
-    tune_scans(spark)
     table = f"{new_folder(spark, 'stream')}/result"
     job(arrivals, table).awaitTermination()
     return read_result(spark, table, schema)

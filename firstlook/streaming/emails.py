@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from firstlook import filesystem
 from firstlook.operators.emails import EmailMatrix
 from firstlook.operators.vocabulary import with_all_terms
 from firstlook.operators.word_matrix import class_cell_sums
@@ -18,6 +20,18 @@ TERM_TOTALS_SCHEMA = """label string, term string, class_emails bigint, total bi
     emails_with_term bigint, mean_count double"""
 
 
+def _words_file(table: str) -> str:
+    return f"{table}_words.json"
+
+
+def tracked_words(spark: SparkSession, table: str) -> list[str] | None:
+    """The words that the stream of a result table was started with; ``None`` before its start."""
+    path = _words_file(table)
+    if not filesystem.exists(spark, path):
+        return None
+    return json.loads(filesystem.read_bytes(spark, path))
+
+
 def stream_emails(spark: SparkSession, path: str, words: Sequence[str] | None = None) -> DataFrame:
     """Arriving emails under a declared schema: ``words``, or those of the files already there."""
     schema = StructType().add("row_id", "long").add("email_no", "string")
@@ -27,9 +41,17 @@ def stream_emails(spark: SparkSession, path: str, words: Sequence[str] | None =
 
 
 def track_term_totals(emails: DataFrame, table: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one row of ``TERM_TOTALS_SCHEMA`` per class and word; the state is no larger."""
-    matrix = EmailMatrix(emails)
-    words = matrix.words
+    """Keep one row of ``TERM_TOTALS_SCHEMA`` per class and word; the state is no larger.
+
+    The state knows a word by its position, so the words are stored beside the checkpoint and a
+    restart with other words is an error.
+    """
+    spark, matrix = emails.sparkSession, EmailMatrix(emails)
+    words, tracked = matrix.words, tracked_words(spark, table)
+    if tracked is None:
+        filesystem.write_bytes(spark, _words_file(table), json.dumps(words).encode())
+    elif tracked != words:
+        raise ValueError(f"{table} was started with other words; see {_words_file(table)}")
 
     def finish(sums: DataFrame) -> DataFrame:
         return with_all_terms(sums, words).selectExpr(

@@ -57,7 +57,6 @@ def merge_seconds(parts: DataFrame) -> DataFrame:
     sums = parts.groupBy(*_SECOND).agg(
         *[F.sum(name).alias(name) for name in ("samples", "nonfinite", "energy")],
         F.max("peak").alias("peak"),
-        F.min(sinks.BATCH).alias(sinks.BATCH),
     )
     return _with_strength(sums)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,28 @@ def test_each_arriving_recording_is_added_once(spark, tmp_path):
     )
 
 
+def test_the_email_stream_starts_on_an_empty_inbox_and_keeps_its_words(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    cli.follow(spark, str(inbox), str(tmp_path), "email-terms", words=["win", "memo"])
+    mail = {"row_id": [1], "email_no": ["a"], "memo": [2], "win": [5]}
+    pq.write_table(pa.table({**mail, "prediction": pa.array([1], pa.int32())}), inbox / "a.parquet")
+    cli.follow(spark, str(inbox), str(tmp_path), "email-terms")
+
+    totals = sinks.read_result(spark, f"{tmp_path}/email_terms", "term string, total bigint")
+    assert_rows(totals, [("win", 5), ("memo", 2)])
+    with pytest.raises(ValueError, match="other words"):
+        cli.follow(spark, str(inbox), str(tmp_path), "email-terms", words=["memo", "win"])
+
+
+def test_a_failed_batch_leaves_the_old_result_readable(spark, tmp_path):
+    write = sinks.replacing(f"{tmp_path}/table")
+    write(spark.range(1), 0)
+    with pytest.raises(Exception, match="lost"):
+        write(spark.range(1).selectExpr("bigint(raise_error('lost')) AS id"), 1)
+    assert rows(sinks.read_result(spark, f"{tmp_path}/table", "id bigint")) == [(0,)]
+
+
 @pytest.fixture
 def counter(spark, tmp_path):
     """Feeds batches of keys to a merging sink that counts them, and returns the counts."""
@@ -74,9 +98,7 @@ def counter(spark, tmp_path):
         table,
         ["key"],
         lambda batch: batch.groupBy("key").agg(F.count("*").alias("n")),
-        lambda parts: parts.groupBy("key").agg(
-            F.sum("n").alias("n"), F.min(sinks.BATCH).alias(sinks.BATCH)
-        ),
+        lambda parts: parts.groupBy("key").agg(F.sum("n").alias("n")),
     )
 
     def feed(number: int, keys: str) -> dict[str, int]:
@@ -85,21 +107,33 @@ def counter(spark, tmp_path):
         assert len(counts) == len(dict(counts))
         return dict(counts)
 
+    feed.sink = sink
     return feed
 
 
-def test_merging_rewrites_only_the_partitions_with_changed_keys(counter, tmp_path):
+def test_a_late_key_reads_and_rewrites_only_its_own_part(counter, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PART_ROWS", 2)
     assert counter(0, "") == {}
-    counter(1, "ab")
-    counter(2, "cd")
-    untouched = sorted(tmp_path.glob("counts/batch=1/*"))
-    assert counter(3, "cce") == {"a": 1, "b": 1, "c": 3, "d": 1, "e": 1}
-    assert sorted(tmp_path.glob("counts/batch=1/*")) == untouched
+    counter(1, "bdfhjl")
+    assert counter(2, "aeegm") == dict.fromkeys("abdfghjlm", 1) | {"e": 2}
+    parts = dict(rows(spark.read.parquet(f"{tmp_path}/counts").select("key", "part")))
+    assert max(Counter(parts.values()).values()) == 2
+
+    # Every other part is made unreadable while the late batch runs.
+    files = tmp_path.glob("counts/part=*/*.parquet")
+    others = {path: path.read_bytes() for path in files if path.parent.name != f"part={parts['f']}"}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    counter.sink(spark.createDataFrame([["f"]], "key string"), 3)
+    for path, content in others.items():
+        assert path.read_bytes() == b"unreadable"
+        path.write_bytes(content)
+    assert counter(4, "") == dict.fromkeys("abdghjlm", 1) | {"e": 2, "f": 2}
 
 
 def test_merging_recovers_from_a_stop_between_removing_and_adding_a_partition(counter, tmp_path):
     counter(0, "ab")
     counter(1, "ac")
-    for path in tmp_path.glob("counts/batch=0/*"):
+    for path in tmp_path.glob("counts/part=0/*"):
         path.unlink()
     assert counter(1, "ac") == {"a": 2, "b": 1, "c": 1}
