@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RASTER_COLUMNS = ("width", "height", "channels", "pixels")
+EXPOSURE_FIELDS = "brightness double, contrast double"
 
 _BICUBIC_SHARPNESS = -0.5
 
@@ -50,7 +51,8 @@ def _exposure(planes: np.ndarray) -> tuple[float, float]:
     return sum(sums) / values.size, sum(deviations) / len(deviations)
 
 
-def _exposures(width: pa.Array, height: pa.Array, channels: pa.Array, pixels: pa.Array) -> pa.Array:
+def exposures(width: pa.Array, height: pa.Array, channels: pa.Array, pixels: pa.Array) -> pa.Array:
+    """The ``exposure`` of each raster of a batch."""
     measured = [
         (None, None) if planes is None else _exposure(planes)
         for planes in pictures(width, height, channels, pixels)
@@ -63,7 +65,7 @@ def exposure() -> Column:
 
     They are the averages of the colour channels' means and population standard deviations.
     """
-    measure = F.arrow_udf(_exposures, "brightness double, contrast double")
+    measure = F.arrow_udf(exposures, EXPOSURE_FIELDS)
     return measure("width", "height", "channels", F.when(is_usable(), F.col("pixels")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.categories import map_codes
 from firstlook.functions.columns import column, columns, require_columns
-from firstlook.functions.numbers import percent
+from firstlook.functions.numbers import parse_number, percent
 from firstlook.operators import roles, word_matrix
 from firstlook.operators.classifiers import naive_bayes_score
 from firstlook.operators.distributions import column_summary, histogram
@@ -28,7 +28,10 @@ STANDING_SEARCHES = ("free money win prize", "meeting schedule report", "click h
 
 @dataclass(frozen=True)
 class EmailMatrix:
-    """A table with a unique key, a display name, a label code, and a count column per word."""
+    """A table with a unique key, a display name, a label code, and a count column per word.
+
+    In a word column that is not numeric, a cell that is no number counts as 0.
+    """
 
     table: DataFrame
     key: str = "row_id"
@@ -37,6 +40,14 @@ class EmailMatrix:
 
     def __post_init__(self) -> None:
         require_columns(self.table, self.identity)
+        numeric = set(roles.columns_by_role(self.table, roles.NUMERIC))
+        texts = {word: column(word).cast("string") for word in self.words if word not in numeric}
+        parsed = {
+            word: F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(0.0)))
+            for word, text in texts.items()
+        }
+        if parsed:
+            object.__setattr__(self, "table", self.table.withColumns(parsed))
 
     @property
     def identity(self) -> list[str]:
@@ -45,8 +56,8 @@ class EmailMatrix:
 
     @property
     def words(self) -> list[str]:
-        """All other numeric columns, in table order."""
-        return roles.columns_by_role(self.table, roles.NUMERIC, self.identity)
+        """All other columns, in table order."""
+        return [name for name in self.table.columns if name not in self.identity]
 
     def class_name(self) -> Column:
         """``spam`` or ``ham``; null for any other label."""

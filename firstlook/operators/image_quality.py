@@ -10,14 +10,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions import pixels
 from firstlook.functions.numbers import percent
+from firstlook.functions.randomness import random_bits
 from firstlook.operators.categories import combination_shares
 from firstlook.operators.distributions import histogram, value_ranges
-from firstlook.operators.sampling import sample_n
+from firstlook.partitioning import limit_tasks
+from firstlook.scratch import lookup_table
 
 QUALITY_TESTS = ("ok_brightness", "ok_contrast", "ok_size", "ok_all")
 
@@ -98,17 +101,35 @@ def estimate_quality(
 ) -> DataFrame:
     """One row: mean brightness and pass rate of ``n`` random usable pictures.
 
-    Only names enter the draw, and only the drawn pictures are measured.
+    One pass counts the usable pictures and draws from them. A task holds the pixels of its ``n``
+    lowest lottery tickets at most and measures just those, so pixels are never shuffled.
     """
-    usable = usable_rasters(rasters)
-    drawn = sample_n(usable.select("file_name"), "file_name", n, seed)
-    metrics = image_metrics(rasters.join(F.broadcast(drawn), "file_name", "left_semi"))
-    estimate = quality_gate(metrics, limits).select(
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leading, seen = [], 0
+        for batch in batches:
+            pool = pa.concat_batches([*leading, batch])
+            order = pc.sort_indices(pool, [("ticket", "ascending"), ("file_name", "ascending")])
+            leading, seen = [pool.take(order[:n])], seen + len(batch)
+        for drawn in leading:
+            measured = pixels.exposures(*drawn.select(pixels.RASTER_COLUMNS).columns)
+            counted = pa.array([seen] + [0] * (len(drawn) - 1))
+            drawn = drawn.select(["ticket", "file_name", "width", "height"])
+            yield drawn.append_column("exposure", measured).append_column("seen", counted)
+
+    ticket = random_bits(F.col("file_name"), seed).alias("ticket")
+    usable = usable_rasters(rasters).select(ticket, "file_name", *pixels.RASTER_COLUMNS)
+    schema = f"""ticket bigint, file_name string, width int, height int,
+                 exposure struct<{pixels.EXPOSURE_FIELDS}>, seen bigint"""
+    candidates = lookup_table(usable.mapInArrow(draw, schema))
+    winners = limit_tasks(candidates).orderBy("ticket", "file_name").limit(n)
+    estimate = quality_gate(winners.select("*", "exposure.*"), limits).select(
         F.count("*").alias("sampled"),
         F.avg("brightness").alias("avg_brightness"),
         percent(F.count_if("ok_all"), F.count("*")).alias("ok_quality_pct"),
     )
-    return estimate.select(usable.select(F.count("*")).scalar().alias("usable"), "*")
+    total = candidates.select(F.coalesce(F.sum("seen"), F.lit(0))).scalar()
+    return estimate.select(total.alias("usable"), "*")
 
 
 def image_thumbnails(rasters: DataFrame, width: int = 100, height: int = 100) -> DataFrame:

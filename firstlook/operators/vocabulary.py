@@ -15,6 +15,7 @@ from firstlook.operators.ranking import first_rows, top_per_group
 from firstlook.scratch import literal_table
 
 SHARED = "both"
+FREQUENT_QUANTILE = 0.7
 # Scores are ranked at this many decimals, so that rounding noise cannot break a true tie.
 RANKING_DECIMALS = 9
 
@@ -74,7 +75,7 @@ def _of_class(name: str, figure: str) -> Column:
     return F.max(F.when(F.col("label") == name, F.col(figure)))
 
 
-def frequent_terms(totals: DataFrame, q: float = 0.7) -> DataFrame:
+def frequent_terms(totals: DataFrame, q: float = FREQUENT_QUANTILE) -> DataFrame:
     """Flag as ``frequent`` the terms whose total is strictly above their class's ``q`` quantile."""
     threshold = F.percentile("total", q).over(Window.partitionBy("label"))
     return totals.withColumn("frequent", F.col("total") > threshold)

@@ -36,12 +36,13 @@ def analyse_emails(
 ) -> DataFrame:
     """Analyse a table, or a CSV or Parquet path, and return the written one-row summary.
 
-    ``name`` and ``label`` must be columns. Without a unique ``key`` column, rows are keyed as
-    they are read. The wide table is scanned twice, once by row and once by word; everything
-    else is computed from those two narrow results. The JSON ``report`` is written last.
+    ``name`` and ``label`` must be columns. See ``read_keyed_table`` for the default ``key``.
+    The wide table is scanned twice, once by row and once by word; everything else
+    is computed from those two narrow results. The JSON ``report`` is written last.
     """
     with workspace(spark) as work_dir:
-        table, key = read_keyed_table(spark, source, key, work_dir, required=[name, label])
+        rejected = f"{output_dir}/rejected"
+        table, key = read_keyed_table(spark, source, key, work_dir, [name, label], rejected)
         matrix = EmailMatrix(table, key, name, label)
         terms, bag = text_bag(matrix.words)
         per_email, totals = run_together(

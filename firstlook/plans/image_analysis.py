@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.numbers import percent
+from firstlook.lookups import Lookup
 from firstlook.operators import image_quality, portraits
 from firstlook.plans.ingest import ingest_images
 from firstlook.plans.publishing import publish
-from firstlook.scratch import lookup_table
+from firstlook.scratch import lookup_table, materialize, workspace
+from firstlook.session import run_together
 from firstlook.sources.files import read_files
-from firstlook.sources.pictures import decode_pictures
-from firstlook.sources.sinks import write_json_report
+from firstlook.sources.pictures import decode_pictures, measure_pictures
+from firstlook.sources.sinks import write_csv_table, write_json_report, write_parquet_table
+
+# Thumbnails are resampled from at most this many evenly spaced pixels a side.
+_DECODED_SIDE = 2048
 
 
 def analyse_images(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
@@ -25,23 +30,19 @@ def analyse_images(spark: SparkSession, source: DataFrame | str, output_dir: str
     catalog = portraits.label_images(ingest_images(spark, files, output_dir))
     flags = image_quality.quality_gate(catalog)
     readable = catalog.where("readable")
-    examples, audited = portraits.example_images(readable), portraits.audit_draws(readable)
-    written = publish(
+    reports = {
+        "summary": lambda: image_summary(flags),
+        "age_histograms": lambda: portraits.age_histogram(catalog),
+        "quality_histograms": lambda: image_quality.quality_histograms(readable),
+        "label_balance": lambda: portraits.label_balance(catalog),
+        "age_by_gender": lambda: portraits.age_gender_table(catalog),
+        "resolutions": lambda: image_quality.resolution_profile(readable),
+        "quality_tests": lambda: image_quality.quality_report(flags),
+    }
+    written, _ = run_together(
         spark,
-        output_dir,
-        csv={
-            "summary": lambda: image_summary(flags),
-            "age_histograms": lambda: portraits.age_histogram(catalog),
-            "quality_histograms": lambda: image_quality.quality_histograms(readable),
-            "label_balance": lambda: portraits.label_balance(catalog),
-            "age_by_gender": lambda: portraits.age_gender_table(catalog),
-            "resolutions": lambda: image_quality.resolution_profile(readable),
-            "quality_tests": lambda: image_quality.quality_report(flags),
-        },
-        parquet={
-            "example_thumbnails": lambda: with_thumbnails(examples, files),
-            "audit_thumbnails": lambda: with_thumbnails(audited, files),
-        },
+        lambda: publish(spark, output_dir, csv=reports),
+        lambda: _write_thumbnails(readable, files, output_dir),
     )
     rounded = {name: F.bround(name, 1) for name in ("avg_brightness", "ok_quality_pct")}
     write_json_report(written["summary"].withColumns(rounded), f"{output_dir}/report")
@@ -59,8 +60,49 @@ def image_summary(flags: DataFrame) -> DataFrame:
     )
 
 
-def with_thumbnails(drawn: DataFrame, files: DataFrame) -> DataFrame:
-    """Add a thumbnail to each drawn row; only the drawn files are decoded."""
-    drawn = lookup_table(drawn)
-    chosen = files.join(drawn, "file_name", "left_semi").select("file_name", "content")
-    return image_quality.image_thumbnails(decode_pictures(chosen)).join(drawn, "file_name")
+def _write_thumbnails(readable: DataFrame, files: DataFrame, output_dir: str) -> None:
+    """Draw examples and audit cases, and decode just those files, in one scan."""
+    spark = readable.sparkSession
+    examples, audited = run_together(
+        spark,
+        lambda: lookup_table(portraits.example_images(readable)),
+        lambda: lookup_table(portraits.audit_draws(readable)),
+    )
+    is_drawn = F.col("file_name").isin([row.file_name for row in examples.union(audited).collect()])
+    rasters = decode_pictures(files.where(is_drawn).select("file_name", "content"), _DECODED_SIDE)
+    sizes = readable.where(is_drawn).selectExpr(
+        "file_name", "width AS source_width", "height AS source_height"
+    )
+    thumbnails = image_quality.image_thumbnails(rasters).select("file_name", "thumbnail")
+    thumbnails = lookup_table(F.broadcast(sizes).join(thumbnails, "file_name"))
+    results = {
+        "example_thumbnails": lambda: thumbnails.join(examples, "file_name"),
+        "audit_thumbnails": lambda: thumbnails.join(audited, "file_name"),
+    }
+    publish(spark, output_dir, parquet=results)
+
+
+def audit_labels(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
+    """Find portraits filed under several names, and whether the labels in those names disagree.
+
+    Readable images with the same bytes form a group. The table ``copies`` has a row per readable
+    image, with its group's ``first_file``, number of ``copies`` and a conflict flag per label; it
+    is returned. The rows with a conflict are also written to the CSV ``review_list``.
+    """
+    images = portraits.label_images(read_files(spark, source, portraits.IMAGE_SUFFIX))
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    own = ["file_name", *portraits.CODES]
+    measured = measure_pictures(images.select(*own, digest, "content"))
+    conflicts = {f"{code}_conflict": F.min(code) < F.max(code) for code in portraits.CODES}
+    with workspace(spark) as work_dir:
+        readable = materialize(measured.dropna(subset="width").select(*own, "digest"), work_dir)
+        groups = readable.groupBy("digest").agg(
+            F.min("file_name").alias("first_file"),
+            F.count("*").alias("copies"),
+            *[differs.alias(name) for name, differs in conflicts.items()],
+        )
+        groups = Lookup(groups, ["digest"], F.col("copies"), work_dir)
+        audited = groups.attach(readable, F.col("file_name")).drop("digest")
+        audited = write_parquet_table(audited, f"{output_dir}/copies")
+    write_csv_table(audited.where(" OR ".join(conflicts)), f"{output_dir}/review_list")
+    return audited

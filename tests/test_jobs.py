@@ -7,13 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from firstlook import cli, scratch
 from firstlook.plans.email_analysis import analyse_emails
 from firstlook.plans.table_analysis import analyse_table
+from firstlook.plans.table_preparation import prepare_table
 from firstlook.queries import any_table, images, streams, vibration
 from firstlook.sources.mat_files import read_signal
+from firstlook.sources.tables import read_keyed_table
 from tests.support import (
     assert_rows,
     csv_records,
@@ -48,6 +51,7 @@ def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path)
                 *["Country Name", "kind"],
                 *["total_band", "dominant_measure", "young_band"],
             ],
+            "identifier_columns": [],
         }
     ]
     (summary,) = csv_records(out / "summary")
@@ -63,7 +67,12 @@ def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path)
     assert csv_records(out / "preview_one_hot")[0]["kind_x"] == "true"
     assert len(csv_records(out / "correlations")) == 16
     assert len(csv_records(out / "histograms")) == 4 * 30
-    assert rows(spark.read.parquet(str(out / "box_points")).drop("row_id")) == [("young", 9000)]
+    assert len(csv_records(out / "histograms_cleaned")) == (4 + 2) * 25
+    assert sorted(box["column_name"] for box in csv_records(out / "box_stats")) == sorted(numeric)
+    points = spark.read.parquet(str(out / "box_points"))
+    assert_rows(points, [(42, "young", 9000.0), (42, "row_total", 9001.0)])
+    limits = [list(record.values()) for record in csv_records(out / "filter_thresholds")]
+    assert len(limits) == 4 and ["filter_first_median", "young", "20.0", "21"] in limits
     assert spark.read.parquet(str(out / "line_series")).count() == 42
     assert not list(Path(scratch.shared_root(spark)).glob("firstlook-work-*"))
 
@@ -109,11 +118,38 @@ def test_a_wide_sparse_table_with_all_kinds_of_columns_is_analysed(spark, tmp_pa
 def test_order_lines_are_analysed_without_any_hints(spark, data_dir):
     summary = any_table.any_table_analysis(spark, data_dir).first()
     statement = """SELECT (SELECT count(*) FROM lineitem), count(*), count(*) FILTER (upper_half)
-                   FROM (SELECT l_orderkey >= median(l_orderkey) OVER () AS upper_half
+                   FROM (SELECT l_quantity >= median(l_quantity) OVER () AS upper_half
                          FROM (SELECT DISTINCT * FROM lineitem))"""
     expected = rows(run_sql(data_dir, statement))
     assert [(summary.rows_before, summary.rows_after, summary.first_median_rows)] == expected
-    assert (summary.entity_column, summary.numeric_features) == ("l_returnflag", 9)
+    assert (summary.entity_column, summary.numeric_features) == ("l_returnflag", 5)
+
+
+def test_identifiers_and_existing_columns_pass_through_the_preparation(spark, tmp_path):
+    table = spark.range(9).selectExpr("id * id * id AS userId", "id AS age", "'own' AS age_band")
+    prepared = prepare_table(spark, table, str(tmp_path))
+    assert prepared.columns == ["row_id", *table.columns, "age_noisy", "age_band_2", "profile"]
+    assert_rows(
+        prepared.select("row_id", "userId", "age_band"), [(n + 1, n**3, "own") for n in range(9)]
+    )
+
+
+@pytest.mark.parametrize("job, table", [(prepare_table, "population"), (analyse_emails, "emails")])
+def test_an_existing_row_id_is_the_default_key(spark, awkward_dir, tmp_path, job, table):
+    source = f"{awkward_dir}/{table}.parquet"
+    assert_rows(
+        job(spark, source, f"{tmp_path}/a"), job(spark, source, f"{tmp_path}/b", key="row_id")
+    )
+
+
+@pytest.mark.parametrize("split_bytes", [500, 2**27])
+def test_keyless_rows_are_numbered_by_file_and_position(spark, tmp_path, split_bytes):
+    for name, values in {"a": range(10), "b": range(10, 900)}.items():
+        pq.write_table(pa.table({"x": values}), tmp_path / f"{name}.parquet", row_group_size=100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    table, _ = read_keyed_table(session, str(tmp_path))
+    assert_rows(table, [(n + 1, n) for n in range(900)])
 
 
 def test_vibration_analysis_of_a_folder(spark, tmp_path):
@@ -237,6 +273,7 @@ def test_image_summary_agrees_with_the_catalogue(spark, data_dir):
 def test_email_analysis_of_a_csv_file(spark, tmp_path):
     lines = ["Email No.,free,text,meeting,e,Prediction"]
     lines += [f"Email {n},{n % 2 * 5},1,{1 - n % 2},,{n % 2}" for n in range(12)]
+    lines[1] = lines[1].replace(",0,", ",?,")
     (tmp_path / "emails.csv").write_text("\n".join(lines))
     out = tmp_path / "out"
     names = ["--name", "Email No.", "--label", "Prediction"]

@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlook import partitioning, scratch
+from firstlook.operators.image_quality import estimate_quality
+from firstlook.plans.image_analysis import analyse_images
+from firstlook.plans.ingest import ingest_csv, ingest_recordings
+from firstlook.plans.table_analysis import analyse_table
 from firstlook.queries import (
     census_cleaning,
     census_distributions,
@@ -18,6 +22,8 @@ from firstlook.queries import (
     images,
     vibration,
 )
+from firstlook.queries.datasets import load
+from tests.support import counting_reads
 
 
 def planned(df) -> str:
@@ -41,6 +47,7 @@ def as_if_large(monkeypatch):
         census_cleaning.population_impute,
         census_cleaning.population_winsorize,
         documents.document_tokens,
+        emails.email_cosine_scores,
         emails.email_lengths,
         emails.email_tfidf_weights,
         images.image_catalog,
@@ -97,7 +104,43 @@ def test_the_segment_and_class_filters_reach_the_scan(spark, awkward_dir):
 
 
 def test_pictures_are_measured_once_whatever_is_asked_of_the_result(spark, awkward_dir):
-    assert planned(images.image_quality_report(spark, awkward_dir)).count("_exposures(") == 1
+    assert planned(images.image_quality_report(spark, awkward_dir)).count("exposures(") == 1
+
+
+def test_documents_meet_their_labels_as_vectors_not_as_text(spark, awkward_dir, as_if_large):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    means = documents.document_tfidf_class_means(session, awkward_dir)
+    plan = spark._jvm.PythonSQLUtils.explainString(means._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert any("weights#" in each for each in shuffled) and not any("text#" in s for s in shuffled)
+
+
+@pytest.mark.parametrize(
+    "table, job, scans",
+    [
+        ("image_rasters", lambda df, _: estimate_quality(df).collect(), 1),
+        ("image_files", lambda df, out: analyse_images(df.sparkSession, df, out), 2),
+        ("recording_files", lambda df, out: ingest_recordings(df.sparkSession, df, out), 1),
+        ("population_files", lambda df, out: ingest_csv(df.sparkSession, df, out, {}), 1),
+        ("population", lambda df, out: analyse_table(df.sparkSession, df, out, "row_id"), 25),
+    ],
+)
+def test_jobs_read_their_input_a_bounded_number_of_times(
+    spark, data_dir, tmp_path, table, job, scans
+):
+    source = load(spark, data_dir, table)
+    watched, reads = counting_reads(source)
+    job(watched, str(tmp_path))
+    assert 0 < reads.value / source.count() <= scans
+
+
+def test_queries_leave_the_session_as_it_is(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    emails.email_lengths(session, awkward_dir)
+    assert session.conf.getAll == before
 
 
 def test_only_a_table_within_both_limits_is_broadcast(spark, monkeypatch):

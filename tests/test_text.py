@@ -106,13 +106,16 @@ def small_batches(spark):
 
 
 @pytest.mark.usefixtures("small_batches")
-@pytest.mark.parametrize("matrix_cells", [4_000_000, 200, 40], ids=["whole", "blocks", "tiles"])
-def test_search_matches_brute_force_however_the_work_is_cut(spark, monkeypatch, matrix_cells):
+@pytest.mark.parametrize(
+    "matrix_cells, asked", [(4_000_000, 20), (200, 20), (40, 20), (64_000, 8100)]
+)
+def test_search_matches_brute_force_however_the_work_is_cut(
+    spark, monkeypatch, matrix_cells, asked
+):
     monkeypatch.setattr(search, "MATRIX_CELLS", matrix_cells)
-    monkeypatch.setattr(search, "TILE_DOCUMENTS", 70)
     random = np.random.default_rng(1)
     model = TfidfModel(tuple(f"t{n}" for n in range(8)), tuple(1 + random.random(8)))
-    doc_counts, query_counts = random.poisson(0.4, (300, 8)), random.poisson(0.3, (20, 8))
+    doc_counts, query_counts = random.poisson(0.4, (300, 8)), random.poisson(0.3, (asked, 8))
     doc_counts[::3], query_counts[0] = doc_counts[-1], 0
 
     def vectors(counts, key):
