@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators.emails import STANDING_SEARCHES
 from firstlook.plans import ingest
+from firstlook.plans.document_analysis import analyse_documents
 from firstlook.plans.email_analysis import analyse_emails
-from firstlook.plans.image_analysis import analyse_images
+from firstlook.plans.health_screen import screen_health
+from firstlook.plans.image_analysis import analyse_images, audit_labels
+from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
 from firstlook.plans.vibration_analysis import analyse_vibration
@@ -34,11 +37,19 @@ STREAMS = {
 
 
 def follow(
-    spark: SparkSession, source: str, output_dir: str, kind: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    kind: str,
+    interval: str | None = None,
+    words: Sequence[str] | None = None,
 ) -> None:
     """Keep a result table current as files arrive in a folder."""
     read, job = STREAMS[kind]
-    job(read(spark, source), f"{output_dir}/{kind.replace('-', '_')}", interval).awaitTermination()
+    table = f"{output_dir}/{kind.replace('-', '_')}"
+    if read is emails.stream_emails:
+        read = partial(read, words=words or emails.tracked_words(spark, table))
+    job(read(spark, source), table, interval).awaitTermination()
 
 
 def _column_types(text: str) -> dict[str, str]:
@@ -60,12 +71,22 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--key", help="unique column that gives the row order")
         return options
 
-    for name, job in (("table", analyse_table), ("prepare", prepare_table)):
+    table_jobs = {"table": analyse_table, "prepare": prepare_table, "learn": learn_preparation}
+    for name, job in table_jobs.items():
         command(name, job, keyed=True).add_argument(
             "--measures", nargs="+", help="numeric features; detected if left out"
         )
+    command("apply", prepare_delivery).add_argument(
+        "--learned-dir", required=True, help="output folder of the learn job"
+    )
     command("vibration", analyse_vibration)
+    command("health", screen_health)
     command("images", analyse_images)
+    command("audit-labels", audit_labels)
+    options = command("documents", analyse_documents)
+    options.add_argument("--labels", required=True, help="table with doc_id and the label")
+    options.add_argument("--searches", required=True, help="table with item_id and text")
+    options.add_argument("--label", default="toxic", help="column with 1 or 0")
     options = command("emails", analyse_emails, keyed=True)
     options.add_argument("--name", default="email_no", help="column that names an email")
     options.add_argument("--label", default="prediction", help="column with 1 for spam, 0 for ham")
@@ -73,11 +94,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest-csv", ingest.ingest_csv).add_argument(
         "--types", type=_column_types, required=True, help="such as place:string,people:double"
     )
+    command("ingest-any-csv", ingest.ingest_any_csv)
+    command("list-files", ingest.write_listing).add_argument(
+        "--glob", default="*", help="pattern of the wanted names, such as '*.csv'"
+    )
     command("ingest-recordings", ingest.ingest_recordings)
     command("ingest-images", ingest.ingest_images)
     options = command("follow", follow)
     options.add_argument("--kind", choices=STREAMS, required=True, help="the table to keep")
     options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    options.add_argument("--words", nargs="+", help="word columns, at the start of email-terms")
     return parser
 
 

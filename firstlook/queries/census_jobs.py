@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.plans.ingest import infer_csv_schema, ingest_csv
+from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_exports import export_group_report
 from firstlook.plans.table_preparation import prepare_table
@@ -71,6 +72,14 @@ def population_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_table(spark, table, output_dir, ROW_KEY, ALL_AGE_COLUMNS, CENSUS_NAMES)
 
 
+def population_apply_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the raw census files, scaled and coded as learned from the sheet."""
+    output_dir = new_folder(spark, "census-delivery")
+    table, files = (load(spark, data_dir, name) for name in ("population", "population_files"))
+    learn_preparation(spark, table, output_dir, ROW_KEY, ALL_AGE_COLUMNS)
+    return prepare_delivery(spark, files, output_dir, output_dir)
+
+
 def population_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the sheet; returns its one-row summary."""
     table = load(spark, data_dir, "population")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.operators import image_quality, portraits
 from firstlook.operators.filters import filter_cohort
 from firstlook.operators.sampling import sample_n
-from firstlook.plans.image_analysis import analyse_images
+from firstlook.plans.image_analysis import analyse_images, audit_labels
 from firstlook.plans.ingest import ingest_images
 from firstlook.queries import sql_parts as sql
 from firstlook.queries.datasets import load
@@ -199,3 +199,9 @@ def image_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the picture files; returns its one-row summary."""
     files = load(spark, data_dir, "image_files")
     return analyse_images(spark, files, new_folder(spark, "image-analysis"))
+
+
+def image_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable portrait, its copies under other names, and whether their labels disagree."""
+    files = load(spark, data_dir, "image_files")
+    return audit_labels(spark, files, new_folder(spark, "label-audit"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators import signals, spectra
+from firstlook.plans.health_screen import screen_health
 from firstlook.plans.ingest import ingest_recordings
 from firstlook.plans.vibration_analysis import analyse_vibration
 from firstlook.queries import sql_parts as sql
@@ -196,3 +197,34 @@ def signal_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = signals.classified(load(spark, data_dir, "signal_samples"))
     features = signals.moment_features(samples).drop("mean", "std", "skewness")
     return signals.classify_faults(materialize(features))
+
+
+def signal_health_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and for how long, each recording leaves the range of the healthy ones."""
+    samples = load(spark, data_dir, "signal_samples")
+    return screen_health(spark, samples, new_folder(spark, "health-screen"))
+
+
+HEALTH_SCREEN_SQL = """
+WITH windows AS (
+    SELECT recording, floor(idx / 4096)::BIGINT AS window_no, sqrt(avg(x * x)) AS rms,
+           max(abs(x)) AS peak, peak / (rms + 1e-9) AS crest_factor,
+           if(min(x) < max(x), kurtosis_pop(x), NULL) AS kurtosis
+    FROM (SELECT *, if(isfinite(amplitude), amplitude, NULL) AS x FROM signal_samples)
+    GROUP BY recording, window_no),
+metrics AS (UNPIVOT windows ON rms, peak, crest_factor, kurtosis INTO NAME metric VALUE value),
+ranges AS (
+    SELECT metric, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+    FROM metrics WHERE starts_with(recording, 'No') GROUP BY metric),
+alarms AS (
+    SELECT DISTINCT recording, window_no FROM metrics JOIN ranges USING (metric)
+    WHERE value < q1 - 3 * (q3 - q1) - 1e-9 OR value > q3 + 3 * (q3 - q1) + 1e-9),
+runs AS (
+    SELECT recording, window_no, count(*) OVER (PARTITION BY recording, gaps) AS length
+    FROM (SELECT *, window_no - row_number() OVER (PARTITION BY recording ORDER BY window_no)
+                    AS gaps FROM alarms))
+SELECT recording, starts_with(recording, 'No') AS healthy, count(*) AS windows,
+       count(rms) AS usable_windows, count(length) AS alarm_windows,
+       min(window_no) FILTER (length > 0) * 4096 / 12000 AS first_alarm_s,
+       coalesce(max(length), 0) AS longest_alarm_run
+FROM windows LEFT JOIN runs USING (recording, window_no) GROUP BY recording"""

@@ -92,6 +92,8 @@ STATEMENTS = [
     (documents.document_tfidf_model, documents.TFIDF_MODEL_SQL),
     (documents.document_tfidf_class_means, documents.TFIDF_CLASS_MEANS_SQL),
     (documents.document_search, documents.SEARCH_SQL),
+    (documents.document_analysis, documents.ANALYSIS_SUMMARY_SQL),
+    (vibration.signal_health_screen, vibration.HEALTH_SCREEN_SQL),
     (streams.stream_signal_seconds, streams.SIGNAL_SECONDS_SQL),
     (streams.stream_image_intake, streams.IMAGE_INTAKE_SQL),
     (streams.stream_image_quality, streams.IMAGE_ROUTING_SQL),
