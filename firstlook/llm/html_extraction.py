@@ -20,10 +20,11 @@ from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.page_outline import PageOutline
 from firstlook.lookups import Lookup
 from firstlook.operators.ranking import top_per_group
-from firstlook.scratch import materialize
 
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _PAGES_AT_ONCE = 256
+# A page's ballot names this many containers; the best gets the vote and the others lose.
+_CONTENDERS = 8
 
 
 def host_of(url: Column) -> Column:
@@ -32,35 +33,31 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(
-    pages: DataFrame,
-    url: str = "url",
-    html: str = "html",
-    max_paths: int = 4,
-    min_votes: int = 2,
-    min_share: float = 0.15,
+    pages: DataFrame, url: str = "url", html: str = "html", max_paths: int = 12, min_votes: int = 2
 ) -> DataFrame:
-    """``(host, pages, paths)``: the winning container paths of each host that has any.
+    """``(host, pages, paths)``: each host's winning paths, best first, and the votes behind them.
 
-    A winner needs ``min_votes`` and ``min_share`` of the host's votes. The most votes come first,
-    and a tie goes to the longer path, then to the one that sorts first. Pages without text or
-    without a host do not vote.
+    A path needs ``min_votes`` and a majority of the pages on which it contended, so each template
+    of a host gets its own winner. Winners are ordered by that share, smoothed so that few votes
+    count for less, and then by their text. Pages without text or without a host do not vote.
     """
 
-    def vote(texts: pa.Array) -> list[list[str | None]]:
-        return [[PageOutline(text).best_path() for text in texts.to_pylist()]]
+    def ballot(texts: pa.Array) -> list[list[list[str]]]:
+        return [[PageOutline(text).best_paths(_CONTENDERS) for text in texts.to_pylist()]]
 
+    votes, contests = F.col("votes"), F.col("contests")
     hosted = pages.select(host_of(column(url)).alias("host"), column(html).alias("html")).dropna()
-    ballots = map_column(hosted, whole_text("html"), ["host"], "path string", lambda: vote)
-    votes = materialize(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")))
-    order = [F.desc("votes"), F.length("path").desc(), F.col("path")]
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "path")))
-    return (
-        top_per_group(votes.where(F.col("votes") >= min_votes), ["host"], order, max_paths)
-        .join(votes.groupBy("host").agg(F.sum("votes").alias("pages")), "host")
-        .where(F.col("votes") >= min_share * F.col("pages"))
-        .groupBy("host", "pages")
-        .agg(ranked["path"].alias("paths"))
+    winners = (
+        map_column(hosted, whole_text("html"), ["host"], "paths array<string>", lambda: ballot)
+        .select("host", F.posexplode("paths").alias("place", "path"))
+        .groupBy("host", "path")
+        .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("contests"))
+        .where((votes >= min_votes) & (2 * votes > contests))
     )
+    order = [F.desc(votes / (contests + 2)), F.col("path")]
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "path")))
+    by_host = top_per_group(winners, ["host"], order, max_paths).groupBy("host")
+    return by_host.agg(F.sum(votes).alias("pages"), ranked["path"].alias("paths"))
 
 
 def extract_main_text(

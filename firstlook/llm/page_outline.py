@@ -40,6 +40,7 @@ FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar topbar""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+PASSAGE_WORDS = frozenset("chapter paragraph part section text".split())
 
 # Class names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 _INCIDENTAL = re.compile(r"(?i)(?:has|with|no|is|tag|category|author)[-_]")
@@ -52,6 +53,7 @@ _CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 1.5
 # An element with this share of the text, and the headline, wraps the page whatever its name.
 _WRAPPER_SHARE = 0.6
 _MENU_LINKS = 3
+_NUMBERED = CONTAINERS | {"table", "tr"}
 
 
 @dataclass(eq=False, slots=True)
@@ -75,7 +77,11 @@ class _Element:
 
 
 class PageOutline(HTMLParser):
-    """A parsed page. Paths name its containers by tags and classes, as in ``body>div.post``."""
+    """A parsed page. Paths name its containers by tags and classes, as in ``body>div.post``.
+
+    Siblings that look alike are told apart by number, as in ``div[2]``, unless their names say
+    that they are passages of one text.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__()
@@ -89,6 +95,7 @@ class PageOutline(HTMLParser):
         if not self.rawdata.startswith("<!--"):
             self.close()
         self._mark_furniture()
+        self._number_siblings()
 
     def _close_through(self, element: _Element) -> None:
         while self._current is not element.parent:
@@ -169,30 +176,47 @@ class PageOutline(HTMLParser):
             element.hidden |= parent.hidden or is_furniture or (is_menu and not element.article)
             element.hidden |= is_header and not element.in_content
             element.in_header = (parent.in_header or is_header) and tag not in HEADINGS
+        # From here on, the name of the site in its header no longer counts as a headline.
+        for element in self._elements:
+            element.has_headline = element.tag == "h1" and not element.hidden
+        for element in reversed(inner):
+            element.parent.has_headline |= element.has_headline
 
-    def best_path(self) -> str | None:
-        """The path of the container that holds the most unlinked text most closely, if any does.
+    def _number_siblings(self) -> None:
+        seen = Counter()
+        for element in self._elements:
+            is_passage = element.tag in PASSAGE_WORDS or not element.words.isdisjoint(PASSAGE_WORDS)
+            if element.tag in _NUMBERED and not (is_passage or element.hidden):
+                seen[kin := (element.parent.block, element.step)] += 1
+                element.step += f"[{seen[kin]}]" if seen[kin] > 1 else ""
+
+    @staticmethod
+    def _path(element: _Element | None) -> str:
+        steps = []
+        while element:
+            steps += [element.step] if element.block is element else []
+            element = element.parent
+        return ">".join(reversed(steps))
+
+    def best_paths(self, count: int) -> list[str]:
+        """The paths of the containers that hold the most unlinked text most closely, best first.
 
         A part of an ``article`` element stands for the whole article.
         """
-        best, best_score = None, 0.0
         for element in self._elements:
             counts = not (element.hidden or element.in_link or element.in_header)
             element.score = element.own_chars * counts
+        scores = Counter()
         for element in reversed(self._elements):
             is_container = element.tag in CONTAINERS or element.parent is None
             if element.parent:
                 element.parent.score += element.score * (_DECAY if is_container else 1)
-            if is_container:
+            if is_container and element.score:
                 score = element.score * _HEADLINE_BONUS**element.has_headline
                 score *= _CONTENT_BONUS ** (element.in_content + bool(element.article))
-                if score > best_score:
-                    best, best_score = element.article or element, score
-        steps = []
-        while best:
-            steps += [best.step] if best.block is best else []
-            best = best.parent
-        return ">".join(reversed(steps)) or None
+                whole = element.article or element
+                scores[whole] = max(scores[whole], score)
+        return list(dict.fromkeys(self._path(element) for element, _ in scores.most_common(count)))
 
     def text_at(self, path: str) -> str:
         """The blocks inside all containers at a path, one per line, without furniture."""
@@ -219,5 +243,4 @@ class PageOutline(HTMLParser):
         for path in paths:
             if text := self.text_at(path):
                 return text, path
-        path = self.best_path()
-        return (self.text_at(path) if path else ""), path
+        return next(((self.text_at(path), path) for path in self.best_paths(1)), ("", None))

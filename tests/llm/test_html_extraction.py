@@ -43,6 +43,12 @@ CASES = {
         f"<form><div class=menu>Home</div><div><h1>T</h1><p>{BODY}</div></form>",
         f"T\n{BODY}",
     ),
+    "unmarked siblings": (
+        f"<header><h1>Site</h1></header><div>Hello</div><div><p>{BODY}</div><div><p>Imprint</div>",
+        BODY,
+    ),
+    "layout table": (f"<table><tr><td>Hello<td><p>{BODY}<tr><td>A<td>Imprint</table>", BODY),
+    "passages": (f"<div class=text><p>{BODY}</div><div class=text>End</div>", f"{BODY}\nEnd"),
     "unmarked menu": (f"<div><a>One</a> <a>Two</a> <a>Three</a></div><p>{BODY}", BODY),
     "cut off": ("<![odd[x]]><article><p>Kept</p><p>too<a href=", "Kept\ntoo"),
     "only furniture": ("<nav>Home</nav><footer>Imprint</footer>", ""),
@@ -87,9 +93,16 @@ def test_the_host_overrules_a_misleading_page(spark, monkeypatch, broadcast_byte
     table = literal_table(spark, pages, PAGE_SCHEMA).withColumn("host", F.lit("clash"))
     extracted = html_extraction.extract_main_text(table)
     assert_rows(extracted.drop("path"), [(*row[:2], text) for row, text in zip(pages, texts)])
-    assert rows(html_extraction.host_paths(table)) == [
-        ("news.example", 10, ["body>div.left.n", "body>div.right"])
-    ]
+    assert rows(html_extraction.host_paths(table)) == [("news.example", 7, ["body>div.left.n"])]
+
+
+def test_each_template_of_a_host_gets_its_own_path(spark):
+    plain = f"<div><p>{BODY}</div><div>Imprint</div>"
+    nested = f"<div><div>Weather</div><div><p>{BODY}</div></div>"
+    pages = [(n, "http://mixed.example/", nested if n < 3 else plain) for n in range(7)]
+    extracted = html_extraction.extract_main_text(literal_table(spark, pages, PAGE_SCHEMA))
+    paths = ["body>div>div[2]"] * 3 + ["body>div"] * 4
+    assert_rows(extracted.drop("url"), [(n, BODY, path) for n, path in enumerate(paths)])
 
 
 def test_the_query_returns_each_article(spark, data_dir):
