@@ -11,6 +11,7 @@ their shard. Every draw is a hash of the seed, so reruns and retried tasks agree
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,8 +121,8 @@ def hypergeometric(good: Column, total: Column, draws: Column, seed: Column) ->
     return F.aggregate(F.sequence(lowest, highest), start, step)["count"]
 
 
-def _halve(nodes: DataFrame, seed: int) -> DataFrame:
-    """Replace each node ``(low, high, total, quotas)`` with the nodes of its two halves."""
+def _halving(seed: int) -> Callable[[DataFrame], DataFrame]:
+    """The step that replaces each node ``(low, high, total, quotas)`` with its two halves."""
     low, high, total, quotas = map(F.col, ["low", "high", "total", "quotas"])
     middle = F.shiftright(low + high + 1, 1)
     to_left = F.call_function("div", total * (middle - low), high - low)
@@ -156,7 +157,7 @@ def _halve(nodes: DataFrame, seed: int) -> DataFrame:
         child(low, middle, to_left, F.zip_with(quotas, "counts", left_part)),
         child(middle, high, total - to_left, F.zip_with(quotas, "counts", right_part)),
     )
-    return nodes.withColumn("counts", urn["counts"]).select(F.inline(children)).where(total > 0)
+    return lambda nodes: nodes.withColumn("counts", urn["counts"]).select(F.inline(children))
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -169,10 +170,11 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         F.sum(quota).alias("total"), F.sort_array(F.collect_list(entry)).alias("quotas")
     )
     nodes = nodes.withColumns({"low": F.lit(0), "high": F.lit(shards)})
+    halve = _halving(seed)
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(2**_LEVELS_PER_STAGE, "low")
-        nodes = _halve(nodes, seed)
+        nodes = halve(nodes).where(F.col("total") > 0)
     leaves = nodes.select(F.col("low").alias("shard"), F.inline("quotas"))
     slots = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     shift = F.pmod(random_bits(F.col("colour"), seed, "shift"), quota)
