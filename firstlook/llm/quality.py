@@ -35,8 +35,8 @@ LONGEST_WORD_NGRAM, LONGEST_SHAPE_NGRAM = 2, 3
 # An n-gram is frequent if it repeats and starts at one word in this many, or more often.
 FREQUENT_ONE_IN = 16
 # The features form three blocks: word n-grams, shape n-grams and frequent shape n-grams. A text
-# has many more of the first than of the last, which they would drown at equal weights.
-BLOCK_WEIGHTS = (0.05, 0.3, 1.0)
+# has only a few of the last, which the others would drown at equal weights.
+BLOCK_WEIGHTS = (0.3, 0.3, 1.0)
 _BLOCK_BITS = 18
 FEATURES = len(BLOCK_WEIGHTS) << _BLOCK_BITS
 _FOLDS = 4
