@@ -49,8 +49,9 @@ class IndexSettings:
     max_sample: int = 32_768
     # A group estimated at this many near copies is treated as a clique.
     clique_rows: int = 128
-    # Lists longer than this, or than fits a task, are compared block by block.
-    block_rows: int = 65_536
+    # Lists are compared in blocks of this many rows, or of eight mean lists if that is more and
+    # fits a task, so that a crowded list is shared between tasks.
+    block_rows: int = 1024
 
     def __post_init__(self) -> None:
         if not (1 <= self.posted <= self.described and 2 <= self.min_shared <= self.described):
@@ -79,6 +80,10 @@ def _usable(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, DataFrame,
     return stored.select("id"), usable, count, width or 1
 
 
+def _sample_size(count: int, width: int, settings: IndexSettings) -> int:
+    return max(1, min(8 * math.isqrt(count), settings.max_sample, _PIVOT_VALUES // width))
+
+
 def _sample(usable: DataFrame, count: int, size: int, stream: str) -> pa.Table:
     draw = uniform(F.col("id"), 0, stream)
     return usable.where(draw < 2 * size / max(count, 1)).orderBy(draw, "id").limit(size).toArrow()
@@ -104,7 +109,7 @@ def _describe(
     usable: DataFrame, count: int, width: int, threshold: float, settings: IndexSettings
 ) -> DataFrame:
     """The usable rows with their nearest ``pivots``, nearest first, and their ``clique``."""
-    size = max(1, min(8 * math.isqrt(count), settings.max_sample, _PIVOT_VALUES // width))
+    size = _sample_size(count, width, settings)
     sample = _directions(_sample(usable, count, size, "pivots")["vector"], width)
     pivots, sizes = _choose_pivots(sample, threshold)
     crowded = (sizes > 1) & (sizes * count >= settings.clique_rows * len(sample))
@@ -159,7 +164,7 @@ def _candidates(
 
 
 def _compare_lists(
-    described: DataFrame, width: int, threshold: float, settings: IndexSettings
+    described: DataFrame, count: int, width: int, threshold: float, settings: IndexSettings
 ) -> DataFrame:
     """``(id, links, parent)``: a vector's verified links in one tile, and a vector they reach."""
 
@@ -181,7 +186,8 @@ def _compare_lists(
         return pa.table({"id": ids, "links": links, "parent": ids[sets.find()]}).filter(links > 0)
 
     lists = described.withColumn("group", F.explode(F.slice("pivots", 1, settings.posted)))
-    blocks = tiles(lists, max(1, min(settings.block_rows, _BLOCK_VALUES // width)))
+    mean_list = count * settings.posted // _sample_size(count, width, settings)
+    blocks = tiles(lists, min(max(settings.block_rows, 8 * mean_list), _BLOCK_VALUES // width + 1))
     return blocks.groupBy(*TILE).applyInArrow(compare, "id long, links long, parent long")
 
 
@@ -210,7 +216,8 @@ def near_duplicate_vectors(
     )
     # There is one clique per pivot at most.
     counted = members.join(F.broadcast(cliques), "clique").drop("clique")
-    found = materialize(_compare_lists(described, width, threshold, settings).unionByName(counted))
+    compared = _compare_lists(described, count, width, threshold, settings)
+    found = materialize(compared.unionByName(counted))
     components = connected_components(found.withColumnRenamed("id", "node"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     component = F.coalesce("component", "id")

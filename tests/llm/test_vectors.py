@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firstlook.llm import queries, top_k
-from firstlook.llm.embedding_dedup import IndexSettings, measure_recall, near_duplicate_vectors
+from firstlook.llm import embedding_dedup, queries, top_k
+from firstlook.llm.embedding_dedup import measure_recall, near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable, vector_table
 from tests.support import assert_rows, rows, run_sql
 
@@ -45,7 +45,8 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, width):
     assert measure_recall(table, result, probes=4000) == pytest.approx(found.sum() / expected.sum())
 
 
-def test_crowds_of_copies_are_counted_exactly_across_blocks(spark):
+def test_crowds_of_copies_are_counted_exactly_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_VALUES", 40 * 32)
     random = np.random.default_rng(0)
     bases = unit(random.normal(size=(700, 32)))
     crowd = np.repeat(bases[:1], 600, axis=0)
@@ -57,8 +58,7 @@ def test_crowds_of_copies_are_counted_exactly_across_blocks(spark):
     links = true_links(vectors)
     groups = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(n, int(links[n].sum()), groups[n], groups[n] == n) for n in range(len(vectors))]
-    settings = IndexSettings(block_rows=40)
-    assert_rows(near_duplicate_vectors(vector_table(spark, vectors), settings=settings), expected)
+    assert_rows(near_duplicate_vectors(vector_table(spark, vectors)), expected)
 
 
 def test_odd_vectors_link_with_nothing(spark):
