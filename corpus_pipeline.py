@@ -8,12 +8,17 @@ at every stage, and all but the last return exactly the columns that they were g
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import columns
 from firstlook.llm import mixing, quality, queries, simhash
 from firstlook.scratch import materialize
+from firstlook.session import build_session
+from firstlook.sources.sinks import write_parquet_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its result as the table ``encoded`` of an output folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder that receives the result")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    write_parquet_table(run(spark, options.data_dir), f"{options.output_dir}/encoded")
+
+
+if __name__ == "__main__":
+    main()

@@ -50,8 +50,8 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a document belongs to the fifth whose labels are never learned from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    """Whether a document belongs to the fifth whose labels are never learned from; never null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
 def trained_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:

@@ -52,14 +52,17 @@ def assign_shards(
     Reading shard after shard, slot after slot, gives the rows in the order of ``key``. A row goes
     to the shard that holds its middle byte, so a shard misses the mean size by less than the
     largest row; it can be empty if there are few rows or giant ones. ``size`` defaults to the
-    ``stored_bytes`` of ``text`` and counts as 1 at least. Null keys come first, equal keys are
-    ordered by size, and repeated rows get neighbouring slots. No rows give no rows.
+    ``stored_bytes`` of ``text`` and counts as 1 at least. Null keys come first. Equal keys are
+    ordered by size and a hash of the row, so a very common key is split like any stretch of keys;
+    repeated rows get neighbouring slots. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     size = F.greatest(stored_bytes(F.col("text")) if size is None else size, F.lit(1)).cast("long")
+    content = F.xxhash64(*columns(name for name, kind in docs.dtypes if "map<" not in kind))
+    order = F.struct(column(key).alias("key"), size.alias("size"), content.alias("content"))
     rows = docs.select(
-        F.struct(column(key).alias("key"), size.alias("size")).alias("order"),
+        order.alias("order"),
         F.struct(*columns(carried(docs, None, ["size", "shard", "slot"]))).alias("row"),
     )
     ordered = materialize(rows.select("order"))

@@ -33,9 +33,10 @@ def tiles(members: DataFrame, block_rows: int) -> DataFrame:
     placed = Lookup(layout, ["group", "clique"], F.col("blocks")).attach(members, F.col("id"))
     placed = placed.fillna({"first": 0, "blocks": 1, "total": 1})
     first, blocks = F.col("first"), F.col("blocks")
-    partners = F.filter(
-        F.sequence(F.lit(0), F.col("total") - 1),
-        lambda other: ~in_clique | (other < first) | (other >= first + blocks),
+    skipped = F.when(in_clique, blocks).otherwise(0)
+    partners = F.transform(
+        F.array_repeat(F.lit(0), (F.col("total") - skipped).cast("int")),
+        lambda _, other: F.when(other < first, other).otherwise(other + skipped),
     )
     block = first + F.pmod(F.xxhash64("id"), blocks)
     return (

@@ -14,7 +14,7 @@ from firstlook.llm.batches import text_bytes
 from firstlook.llm.logistic import fit_calibration, sigmoid
 from firstlook.llm.ngrams import Words
 from firstlook.scratch import literal_table
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, plan_of, prose
 from tests.support import assert_rows, rows, stored
 
 LABEL_SCHEMA = "doc_id long, quality int"
@@ -147,6 +147,10 @@ def test_the_licence_query_finds_exactly_the_stated_licences(spark, data_dir):
     assert_rows(queries.license_scan(spark, data_dir).select("doc_id", "licenses"), expected)
 
 
-def test_no_documents_give_no_licences(spark):
+def test_a_model_from_no_documents_scans_repeated_rows_and_null_ids(spark):
     nothing = documents(spark, [])
-    assert rows(licenses.scan_licenses(nothing, licenses.fit_license_model(nothing))) == []
+    model = licenses.fit_license_model(nothing)
+    assert rows(licenses.scan_licenses(nothing, model)) == []
+    twice = literal_table(spark, [(None, "All rights reserved.", None)] * 2, DOCUMENT_SCHEMA)
+    scanned = licenses.scan_licenses(twice, model).select("doc_id", "licenses")
+    assert rows(scanned) == [(None, ["Proprietary"])] * 2

@@ -40,5 +40,6 @@ def test_every_stage_takes_effect_on_odd_rows(spark, data_dir):
 def test_an_empty_corpus_passes_through(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         queries.read(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    result = spark.read.parquet(f"{tmp_path}/out/encoded")
     assert result.columns == ["doc_id", "n_tokens", "ids", "round_trip"] and rows(result) == []

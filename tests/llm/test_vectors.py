@@ -64,8 +64,10 @@ def test_crowds_of_copies_are_counted_exactly_across_blocks(spark, monkeypatch):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [math.inf, 1]]
     table = vector_table(spark, [[1e300, 0], [1e-300], [-1, 0], *odd], pa.float64())
-    table = table.union(table.limit(1)).withColumn("id", F.lit("clash"))
-    alone = [(n, 0, n, True) for n in range(2, 11)]
+    first = table.where("vec_id = 0")
+    table = table.union(first).union(first.withColumn("vec_id", F.lit(None)))
+    table = table.withColumn("id", F.lit("clash"))
+    alone = [(n, 0, n, True) for n in [*range(2, 11), None]]
     assert_rows(near_duplicate_vectors(table), [(0, 1, 0, True), (1, 1, 0, False), *alone])
 
 
@@ -102,7 +104,8 @@ def test_search_is_exact_with_ties_copies_and_several_query_blocks(
 def test_search_returns_all_of_few_candidates_and_skips_odd_vectors(spark):
     vectors = [[1.0, -0.001], [-0.5, -2.0], [0.0], None, [math.nan, 1.0], [None, 1.0], [3e38, 1.0]]
     table = vector_table(spark, vectors).withColumn("vector", top_k.quantize(F.col("embedding")))
-    table = table.union(table).withColumn("score", F.lit("clash"))
+    table = table.union(table).union(table.withColumn("vec_id", F.lit(None)))
+    table = table.withColumn("score", F.lit("clash"))
     expected = best_by_brute_force([[256, -1], [-128, -512], [0]], [0, 1, 2], 5)
     assert_rows(top_k.search_top_k(table, table), expected)
 
