@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from firstlook.functions.columns import column, constant_array, quote
+from firstlook.functions.columns import constant_array, quote
 
 # Spark's own cast also accepts "57d", "NaN" and hexadecimal, so text is matched first.
 DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -48,10 +48,15 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))
 
 
+def nan_as_null_sql(field: StructField) -> str:
+    """``nan_as_null`` as SQL, which is far cheaper to hand to Spark for hundreds of columns."""
+    name = quote(field.name)
+    return f"if(isnan({name}), NULL, {name})" if is_floating(field) else name
+
+
 def nan_as_null(field: StructField) -> Column:
     """A column of any type, unchanged except that NaN becomes null."""
-    value = column(field.name)
-    return F.when(~F.isnan(value), value) if is_floating(field) else value
+    return F.expr(nan_as_null_sql(field))
 
 
 def parse_number(text: Column) -> Column:

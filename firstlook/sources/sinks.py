@@ -7,12 +7,12 @@ Every writer returns a lazy scan of what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import column
-from firstlook.functions.numbers import is_floating, nan_as_null
+from firstlook.functions.columns import quote
+from firstlook.functions.numbers import nan_as_null_sql
 
 # Quotes inside a field are doubled, and a fixed line end leaves CR in quoted text untouched.
 _CSV_DIALECT = {
@@ -45,10 +45,10 @@ def write_parquet_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _as_csv_field(field: StructField) -> Column:
-    if field.dataType.typeName() in _TYPES_WITHOUT_CSV_FORM:
-        return column(field.name).cast("string").alias(field.name)
-    return nan_as_null(field).alias(field.name) if is_floating(field) else column(field.name)
+def _as_csv_field(field: StructField) -> str:
+    name = quote(field.name)
+    is_nested = field.dataType.typeName() in _TYPES_WITHOUT_CSV_FORM
+    return f"string({name}) AS {name}" if is_nested else f"{nan_as_null_sql(field)} AS {name}"
 
 
 def write_csv_table(df: DataFrame, path: str) -> DataFrame:
@@ -58,7 +58,7 @@ def write_csv_table(df: DataFrame, path: str) -> DataFrame:
     nested values are written in their text form.
     """
     claim(df.sparkSession, path)
-    flat = df.select(*map(_as_csv_field, df.schema))
+    flat = df.selectExpr(*map(_as_csv_field, df.schema))
     flat.write.mode("overwrite").options(
         **_CSV_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
