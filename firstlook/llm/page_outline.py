@@ -33,11 +33,11 @@ CLOSES = {
 }
 # Words in class names, ids and roles that tell what an element holds.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog
-    disqus footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright dialog disqus foot footer gdpr login masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply responses search
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 PASSAGE_WORDS = frozenset("chapter paragraph part section text".split())
@@ -49,7 +49,9 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _CUT_OFF_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 # A container passes this share of its score on to the one around it.
 _DECAY = 0.7
-_CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 1.5
+_CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 2.0
+# A headline heads the containers around it up to the first that has this share of the text.
+_HEADED_SHARE = 0.25
 # An element with this share of the text, and the headline, wraps the page whatever its name.
 _WRAPPER_SHARE = 0.6
 _MENU_LINKS = 3
@@ -173,14 +175,10 @@ class PageOutline(HTMLParser):
             is_header = tag == "header" or ("header" in words and not wraps)
             is_furniture = (tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not wraps
             is_menu = element.links >= _MENU_LINKS and element.link_chars >= 0.8 * element.chars
-            element.hidden |= parent.hidden or is_furniture or (is_menu and not element.article)
+            is_menu &= tag != "p" and not element.article
+            element.hidden |= parent.hidden or is_furniture or is_menu
             element.hidden |= is_header and not element.in_content
             element.in_header = (parent.in_header or is_header) and tag not in HEADINGS
-        # From here on, the name of the site in its header no longer counts as a headline.
-        for element in self._elements:
-            element.has_headline = element.tag == "h1" and not element.hidden
-        for element in reversed(inner):
-            element.parent.has_headline |= element.has_headline
 
     def _number_siblings(self) -> None:
         seen = Counter()
@@ -205,12 +203,16 @@ class PageOutline(HTMLParser):
         """
         for element in self._elements:
             counts = not (element.hidden or element.in_link or element.in_header)
-            element.score = element.own_chars * counts
-        scores = Counter()
+            element.score = element.chars = element.own_chars * counts
+            element.has_headline = element.tag == "h1" and not element.hidden
+        scores, enough = Counter(), _HEADED_SHARE * sum(one.chars for one in self._elements)
         for element in reversed(self._elements):
             is_container = element.tag in CONTAINERS or element.parent is None
-            if element.parent:
-                element.parent.score += element.score * (_DECAY if is_container else 1)
+            if parent := element.parent:
+                parent.chars += element.chars
+                parent.score += element.score * (_DECAY if is_container else 1)
+                heads_enough = is_container and element.chars >= enough
+                parent.has_headline |= element.has_headline and not heads_enough
             if is_container and element.score:
                 score = element.score * _HEADLINE_BONUS**element.has_headline
                 score *= _CONTENT_BONUS ** (element.in_content + bool(element.article))

@@ -47,6 +47,15 @@ CASES = {
         f"<header><h1>Site</h1></header><div>Hello</div><div><p>{BODY}</div><div><p>Imprint</div>",
         BODY,
     ),
+    "unmarked long comments": (
+        f"<div><div><h1>T</h1><p>{BODY}</div><div>{f'<div>Someone<p>{BODY}</div>' * 2}</div></div>",
+        f"T\n{BODY}",
+    ),
+    "headline apart from the body": (
+        f"<div><div><h1>T</h1><p>Lead</div><div><p>{BODY}</div></div><div>Imprint</div>",
+        f"T\nLead\n{BODY}",
+    ),
+    "paragraph of links": (f"<div><p>{BODY}<p><a>a</a> <a>b</a> <a>c</a></div>", f"{BODY}\na b c"),
     "layout table": (f"<table><tr><td>Hello<td><p>{BODY}<tr><td>A<td>Imprint</table>", BODY),
     "passages": (f"<div class=text><p>{BODY}</div><div class=text>End</div>", f"{BODY}\nEnd"),
     "unmarked menu": (f"<div><a>One</a> <a>Two</a> <a>Three</a></div><p>{BODY}", BODY),
