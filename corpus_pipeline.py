@@ -18,7 +18,6 @@ from firstlook.functions.columns import columns
 from firstlook.llm import mixing, quality, queries, simhash
 from firstlook.scratch import materialize
 from firstlook.session import build_session
-from firstlook.sources.sinks import write_parquet_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,13 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the pipeline and write its result as the table ``encoded`` of an output folder."""
+    """Run the pipeline and write its result as Parquet."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="folder that receives the result")
+    parser.add_argument("output_dir", help="new folder that receives the result")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    write_parquet_table(run(spark, options.data_dir), f"{options.output_dir}/encoded")
+    run(spark, options.data_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

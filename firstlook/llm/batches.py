@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstlook.functions.columns import column
+from firstlook.scratch import materialize
 
 SLICE_BYTES = 2 * 2**20
 
@@ -65,6 +66,10 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
+def _by_position(names: Sequence[str]) -> list[Column]:
+    return [column(name).alias(f"_{place}") for place, name in enumerate(names)]
+
+
 def map_column(
     df: DataFrame,
     values: Column,
@@ -93,5 +98,18 @@ def map_column(
                 results = map(pa.array, kernel(inputs[run]), new_types)
                 yield pa.record_batch([*(other[run] for other in others), *results], schema.names)
 
-    by_position = [column(name).alias(f"_{place}") for place, name in enumerate(names)]
-    return df.select(*by_position, values.alias("values")).mapInArrow(compute, schema)
+    return df.select(*_by_position(names), values.alias("values")).mapInArrow(compute, schema)
+
+
+def split_off_giants(
+    docs: DataFrame, text: str, keep: Sequence[str], max_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with texts up to ``max_bytes``, and the others as ``(*keep, giant, text)``.
+
+    ``giant`` is a unique number. Those rows are stored, so that each keeps its number when a task
+    is run again. Their kept columns are named by position, ready for a union with the first rows.
+    """
+    is_giant = F.coalesce(F.octet_length(column(text)), F.lit(0)) > max_bytes
+    own = F.monotonically_increasing_id().alias("giant"), whole_text(text).alias("text")
+    giants = docs.where(is_giant).select(*_by_position(keep), *own)
+    return docs.where(~is_giant), materialize(giants)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlook.llm.arrays import scramble
 from firstlook.llm.batches import rebatch
-from firstlook.llm.ngrams import scramble
 from firstlook.scratch import materialize
 
 _TREE_SCHEMA = "node long, parent long, root long, node_part long, parent_part long"

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
 from firstlook.functions.randomness import uniform
+from firstlook.llm.arrays import counting_up
 from firstlook.llm.batches import bounded_runs, rebatch
 from firstlook.llm.components import DisjointSets, connected_components
-from firstlook.llm.ngrams import counting_up
-from firstlook.llm.skew import NO_CLIQUE, TILE, tiles
+from firstlook.llm.tiling import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vectors import as_matrix, is_finite, one_per_id
 from firstlook.scratch import materialize
 

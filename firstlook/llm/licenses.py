@@ -24,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlook.llm.arrays import distinct
 from firstlook.llm.batches import Kernel, carried, map_column, text_bytes, whole_text
 from firstlook.llm.license_templates import FAMILIES, GRANTS, LOOKALIKES, TERMS, Family
 from firstlook.llm.logistic import fit_calibration, sigmoid
-from firstlook.llm.ngrams import Words, distinct
+from firstlook.llm.ngrams import Words
 from firstlook.partitioning import limit_tasks
 
 UNKNOWN = "Unknown"

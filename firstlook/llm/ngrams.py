@@ -7,27 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The two multipliers of the SplitMix64 finaliser, and the 64-bit golden ratio.
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+from firstlook.llm.arrays import counting_up, scramble
 
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Well-mixed 64-bit hashes of unsigned 64-bit integers."""
-    for multiplier in _MULTIPLIERS:
-        values = (values ^ (values >> np.uint64(30))) * multiplier
-    return values ^ (values >> np.uint64(31))
-
-
-def counting_up(counts: np.ndarray) -> np.ndarray:
-    """The numbers below each count, one run after the other: 2, 3 gives 0, 1, 0, 1, 2."""
-    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The different values in rising order. Sorting beats ``np.unique`` on hashed keys."""
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+# Two odd multipliers with well-spread bits: the 64-bit golden ratio, and one of SplitMix64.
+_GOLDEN, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 @dataclass(frozen=True)
@@ -64,6 +47,6 @@ class Words:
         runs = tokens
         yield self.texts, runs
         for back in range(1, longest):
-            runs = (runs[:-1] * _MULTIPLIERS[0] + tokens[back:]) * _GOLDEN
+            runs = (runs[:-1] * _SPREAD + tokens[back:]) * _GOLDEN
             whole = self.texts[back:] == self.texts[:-back]
             yield self.texts[back:][whole], runs[whole]

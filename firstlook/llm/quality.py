@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
 from firstlook.functions.randomness import random_bits
+from firstlook.llm.arrays import distinct, scramble
 from firstlook.llm.batches import Kernel, map_column, text_bytes, whole_text
 from firstlook.llm.logistic import fit_calibration, sigmoid
-from firstlook.llm.ngrams import Words, distinct, scramble
+from firstlook.llm.ngrams import Words
 from firstlook.partitioning import limit_tasks
 from firstlook.scratch import materialize
 

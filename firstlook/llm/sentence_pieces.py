@@ -27,9 +27,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns
+from firstlook.functions.columns import column, quote
 from firstlook.llm import max_plus
-from firstlook.llm.batches import Kernel, carried, map_column, whole_text
+from firstlook.llm.batches import Kernel, carried, map_column, split_off_giants, whole_text
 from firstlook.llm.vocabularies import joinable_pairs, share_vocabulary, text_pieces
 from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
@@ -192,7 +192,7 @@ def _decode(
         return kernel
 
     values = F.coalesce(column(ids), F.array())
-    return map_column(df, values, keep, f"`{text}` string", make_kernel, _IDS_AT_ONCE)
+    return map_column(df, values, keep, f"{quote(text)} string", make_kernel, _IDS_AT_ONCE)
 
 
 def decode(
@@ -238,19 +238,12 @@ def encode(
         return kernel
 
     keep = carried(docs, keep, ["ids", "round_trip"])
-    is_giant = F.coalesce(F.octet_length(column(text)), F.lit(0)) > chunk_chars
-    added = "ids array<int>, round_trip boolean"
-    ordinary = map_column(docs.where(~is_giant), whole_text(text), keep, added, make_kernel)
-
-    # Stored, so that each giant keeps its number when a task is run again.
-    chain = F.monotonically_increasing_id().alias("chain")
-    by_position = [value.alias(f"_{place}") for place, value in enumerate(columns(keep))]
-    giants = docs.where(is_giant).select(*by_position, chain, whole_text(text).alias("text"))
-    giants = materialize(giants)
-    digests = giants.withColumn("digest", F.sha2("text", 256)).drop("text")
-    encoded = _decode(_encode_giants(giants, shared, chunk_chars), shared, "ids", "text", None)
-    encoded = encoded.select("chain", "ids", F.sha2("text", 256).alias("decoded"))
-    checked = digests.join(encoded, "chain").select(
-        *giants.columns[: len(keep)], "ids", F.col("decoded") == F.col("digest")
+    ordinary, giants = split_off_giants(docs, text, keep, chunk_chars)
+    scanned = _encode_giants(giants.withColumnRenamed("giant", "chain"), shared, chunk_chars)
+    scanned = _decode(scanned, shared, "ids", "text", None).select(
+        F.col("chain").alias("giant"), "ids", F.sha2("text", 256).alias("decoded")
     )
-    return ordinary.union(checked)
+    checked = giants.withColumn("text", F.sha2("text", 256)).join(scanned, "giant")
+    checked = checked.select(*giants.columns[: len(keep)], "ids", F.col("decoded") == F.col("text"))
+    added = "ids array<int>, round_trip boolean"
+    return map_column(ordinary, whole_text(text), keep, added, make_kernel).union(checked)

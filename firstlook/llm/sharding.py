@@ -20,7 +20,6 @@ from firstlook.llm.batches import carried
 from firstlook.operators.ranking import limits_reached
 from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
-from firstlook.sources.sinks import claim
 
 _SAMPLE_PER_RANGE = 32
 
@@ -95,13 +94,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the result of ``assign_shards`` as one Parquet folder per shard.
+    """Write the result of ``assign_shards`` to a new ``path``, as one Parquet folder per shard.
 
     Returns the manifest ``(shard, rows, bytes)``, counted from the written files.
     """
-    spark = sharded.sparkSession
-    claim(spark, path)
-    in_order = sharded.sortWithinPartitions("shard", "slot")
-    in_order.write.mode("overwrite").partitionBy("shard").parquet(path)
-    written = spark.read.schema(sharded.schema).parquet(path).groupBy("shard")
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(path).groupBy("shard")
     return written.agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))

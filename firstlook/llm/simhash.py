@@ -22,7 +22,7 @@ from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import uniform
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.components import DisjointSets, connected_components
-from firstlook.llm.skew import NO_CLIQUE, TILE, tiles
+from firstlook.llm.tiling import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vantage_trees import VantageForest, close_pairs
 from firstlook.lookups import Lookup
 from firstlook.scratch import materialize

@@ -22,8 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns
-from firstlook.llm.batches import Kernel, carried, map_column, rebatch, text_bytes, whole_text
+from firstlook.llm.batches import (
+    Kernel,
+    carried,
+    map_column,
+    rebatch,
+    split_off_giants,
+    text_bytes,
+    whole_text,
+)
 from firstlook.llm.vocabularies import joinable_pairs, share_vocabulary, text_pieces
 from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
@@ -244,14 +251,12 @@ def count_tokens(
         return lambda texts: [tokenizer.count(texts)]
 
     keep = carried(docs, keep, ["n_tokens"])
-    is_huge = F.coalesce(F.octet_length(column(text)), F.lit(0)) > chunk_chars
-    ordinary = map_column(
-        docs.where(~is_huge), whole_text(text), keep, "n_tokens long", make_kernel, _COUNTED_BYTES
+    ordinary, huge = split_off_giants(docs, text, keep, chunk_chars)
+    spliced = _count_huge(
+        huge.withColumnRenamed("giant", "doc"), shared, chunk_chars, overlap_chars
     )
-    # Stored, so that each huge document keeps its number when a task is run again.
-    number = F.monotonically_increasing_id().alias("doc")
-    by_position = [value.alias(f"_{place}") for place, value in enumerate(columns(keep))]
-    huge = docs.where(is_huge).select(*by_position, number, whole_text(text).alias("text"))
-    huge = materialize(huge)
-    counted = huge.drop("text").join(_count_huge(huge, shared, chunk_chars, overlap_chars), "doc")
-    return ordinary.union(counted.drop("doc"))
+    spliced = huge.join(spliced, F.col("giant") == F.col("doc")).drop("giant", "text", "doc")
+    counted = map_column(
+        ordinary, whole_text(text), keep, "n_tokens long", make_kernel, _COUNTED_BYTES
+    )
+    return counted.union(spliced)

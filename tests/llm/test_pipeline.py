@@ -41,5 +41,5 @@ def test_an_empty_corpus_passes_through(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         queries.read(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
-    result = spark.read.parquet(f"{tmp_path}/out/encoded")
+    result = spark.read.parquet(f"{tmp_path}/out")
     assert result.columns == ["doc_id", "n_tokens", "ids", "round_trip"] and rows(result) == []
