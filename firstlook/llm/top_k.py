@@ -149,12 +149,14 @@ def _search_block(
     ceiling = F.col("score") + F.col("unreported") * (F.col("cutoff").cast("decimal(20, 0)") - 1)
     undecided = entries.where(F.col("unreported") > 0).join(F.broadcast(limits), "query_id")
     undecided = undecided.where(ceiling >= F.greatest("floor", "raised"))
+    wanted = undecided.groupBy("vec_id").agg(F.collect_list("query_id").alias("query_ids"))
 
     products = F.zip_with("asked", "vector", lambda a, b: F.coalesce(a * b, F.lit(0)))
     score = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term)
     resolved = (
-        undecided.select("query_id", "vec_id")
-        .join(vectors.toDF("vec_id", "vector"), "vec_id")
+        Lookup(wanted, ["vec_id"], F.lit(1))
+        .attach(vectors.toDF("vec_id", "vector"), F.col("vec_id"))
+        .select("vec_id", "vector", F.explode("query_ids").alias("query_id"))
         .join(F.broadcast(asked.toDF("query_id", "asked")), "query_id")
         .select("query_id", "vec_id", score.alias("score"))
     )
