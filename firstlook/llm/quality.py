@@ -14,7 +14,6 @@ model has a fixed size and is broadcast, so scoring is one scan without a shuffl
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,39 +43,42 @@ _FOLDS = 4
 _MAX_PASSES = 50
 _TOLERANCE = 0.05
 
-
-def _byte_kinds() -> bytes:
-    """One bit for each kind of byte in a word, and none for white space."""
-    kinds = bytearray([8] * 128 + [16] * 128)
-    groups = [string.whitespace, string.ascii_lowercase, string.ascii_uppercase, string.digits]
-    for kind, characters in zip([0, 1, 2, 4], groups):
-        for code in characters.encode():
-            kinds[code] = kind
-    return bytes(kinds)
-
-
-_BYTE_KINDS, _SYMBOL = _byte_kinds(), 8
+# One bit for each kind of byte in a word, and none for white space.
+_SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _NOT_ASCII = 0, 1, 2, 4, 8, 16
+_BYTE_KINDS = bytes(
+    _NOT_ASCII if not byte.isascii()
+    else _SPACE if byte.isspace()
+    else _LOWER if byte.islower()
+    else _UPPER if byte.isupper()
+    else _DIGIT if byte.isdigit()
+    else _SYMBOL
+    for byte in (bytes([code]) for code in range(256))
+)
+
+
+def _shapes(data: bytes, kinds: np.ndarray, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word's kinds of bytes and final symbol; all repeated words share one."""
+    last = words.stops - 1
+    final_symbol = np.where(kinds[last] == _SYMBOL, np.frombuffer(data, np.uint8)[last], 0)
+    shapes = np.bitwise_or.reduceat(kinds, words.starts) + 256 * final_symbol.astype(np.int64)
+    shapes[1:][(hashes[1:] == hashes[:-1]) & (words.texts[1:] == words.texts[:-1])] = -1
+    return scramble(shapes.view(np.uint64))
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every different ``(text, feature)`` of some texts, in the order of the texts."""
     data, offsets = text_bytes(texts)
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
-    words = Words.find(kinds > 0, offsets)
+    words = Words.find(kinds != _SPACE, offsets)
     hashes = words.hashes(data)
 
-    last = words.stops - 1
-    final_symbol = np.where(kinds[last] == _SYMBOL, np.frombuffer(data, np.uint8)[last], 0)
-    shapes = np.bitwise_or.reduceat(kinds, words.starts) + 256 * final_symbol.astype(np.int64)
-    shapes[1:][(hashes[1:] == hashes[:-1]) & (words.texts[1:] == words.texts[:-1])] = -1
-
     def indicators(tokens: np.ndarray, longest: int, block: int) -> np.ndarray:
         owners, ngrams = map(np.concatenate, zip(*words.ngrams(tokens, longest)))
         places = (ngrams >> np.uint64(64 - _BLOCK_BITS)).view(np.int64)
         return owners * FEATURES + (block << _BLOCK_BITS) + places
 
     of_words = distinct(indicators(hashes, LONGEST_WORD_NGRAM, 0))
-    of_shapes = indicators(scramble(shapes.view(np.uint64)), LONGEST_SHAPE_NGRAM, 1)
+    of_shapes = indicators(_shapes(data, kinds, words, hashes), LONGEST_SHAPE_NGRAM, 1)
     of_shapes, counts = np.unique(of_shapes, return_counts=True)
     lengths = np.bincount(words.texts)[of_shapes // FEATURES]
     frequent = of_shapes[(counts > 1) & (counts * FREQUENT_ONE_IN >= lengths)] + (1 << _BLOCK_BITS)
