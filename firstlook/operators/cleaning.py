@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns
+from firstlook.functions.columns import column, columns, unused_name
 from firstlook.functions.numbers import double, is_floating, measure, nan_as_null
+from firstlook.lookups import Lookup
 from firstlook.operators.categories import category_counts, without_nulls
 from firstlook.operators.quantiles import column_medians
 from firstlook.session import run_together
@@ -80,6 +81,23 @@ def drop_duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     return restored.select(*columns(df.columns))
 
 
+def with_first_copy(
+    df: DataFrame, key: str, cols: Sequence[str], work_dir: str | None = None
+) -> DataFrame:
+    """Add ``first_{key}``: the lowest key of the rows that have the same values in ``cols``.
+
+    Null equals null. Only digests are grouped, so rows need not move unless there are very many.
+    """
+    # Adding zero makes -0.0 equal to 0.0.
+    values = (column(name) + 0.0 if is_floating(df.schema[name]) else column(name) for name in cols)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*[value.cast("string") for value in values])), 256))
+    rows = df.select(digest.alias("digest"), column(key).alias("key"), F.struct("*").alias("row"))
+    groups = rows.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    repeated = Lookup(groups.where("copies > 1"), ["digest"], F.col("copies"), work_dir)
+    first = F.coalesce("first", "key").alias(unused_name(f"first_{key}", df.columns))
+    return repeated.attach(rows, F.col("key")).select("row.*", first)
+
+
 def duplicate_report(df: DataFrame, key: str) -> DataFrame:
     """One row: the number of surplus copies and the table's shape without them."""
     copies = df.groupBy(*_content(df, key)).agg(F.count("*").alias("_copies"))

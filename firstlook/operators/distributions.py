@@ -173,12 +173,17 @@ def feature_pairs(
     entity: str | None = None,
     max_pairs: int = 3,
     max_groups: int = 12,
+    entities: int | None = None,
 ) -> DataFrame:
     """Scatter-plot points for the first neighbouring pairs of ``cols``.
 
-    Points carry their entity as ``entity_group`` only if there are few enough to colour by.
+    Points carry their entity as ``entity_group`` only if there are few enough to colour by. A
+    known number of ``entities`` saves counting them.
     """
-    is_grouped = entity is not None and entity in small_levels(df, [entity], max_groups)
+    if entities is None:
+        is_grouped = entity is not None and entity in small_levels(df, [entity], max_groups)
+    else:
+        is_grouped = entities <= max_groups
     group = (column(entity) if is_grouped else F.lit(None)).cast("string")
     points = [
         F.struct(F.lit(x), F.lit(y), measure(x), measure(y))

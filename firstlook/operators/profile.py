@@ -38,6 +38,8 @@ ENTITY_NAMES = (
 
 # Example values are looked for in this many leading rows before the whole table is searched.
 _LIKELY_EXAMPLE_ROWS = 200
+_COUNTS_SCHEMA = """column_name string, position int, data_type string, role string,
+    total_rows bigint, missing bigint, distinct_values bigint"""
 
 
 def per_column(df: DataFrame, figures: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
@@ -117,22 +119,15 @@ def column_counts(df: DataFrame) -> DataFrame:
     return per_column(df, figures, ["total_rows", "missing", "distinct_values"])
 
 
-def shared_column_counts(raw: DataFrame, derived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``column_counts`` of a table and of one made from it by adding and retyping columns.
-
-    Both are computed now, and a column that they share is counted once.
-    """
-    retyped = [name for name, _ in set(raw.dtypes) - set(derived.dtypes)]
-    counted = column_counts(derived)
-    if retyped:
-        counted = counted.union(column_counts(raw.select(*columns(retyped))))
-    found = {(row.column_name, row.data_type): row for row in counted.collect()}
-
-    def counts_of(df: DataFrame) -> DataFrame:
-        rows = [(found[typed][0], at, *found[typed][2:]) for at, typed in enumerate(df.dtypes, 1)]
-        return literal_table(df.sparkSession, rows, counted.schema.toNullable().toDDL())
-
-    return counts_of(raw), counts_of(derived)
+def computed_column_counts(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``column_counts``, computed now, but not for columns whose name and type are ``known``."""
+    rows = [] if known is None else known.collect()
+    lacking = set(df.dtypes) - {(row.column_name, row.data_type) for row in rows}
+    if lacking:
+        rows += column_counts(df.select(*columns(sorted(dict(lacking))))).collect()
+    found = {(row.column_name, row.data_type): row for row in rows}
+    rows = [(typed[0], at, *found[typed][2:]) for at, typed in enumerate(df.dtypes, start=1)]
+    return literal_table(df.sparkSession, rows, _COUNTS_SCHEMA)
 
 
 def _named_entity(df: DataFrame, candidates: Sequence[str]) -> str | None:

@@ -37,8 +37,8 @@ def analyse_emails(
     """Analyse a table, or a CSV or Parquet path, and return the written one-row summary.
 
     ``name`` and ``label`` must be columns. See ``read_keyed_table`` for the default ``key``.
-    The wide table is scanned twice, once by row and once by word; everything else
-    is computed from those two narrow results. The JSON ``report`` is written last.
+    The wide table is scanned twice, once by row and once by word; everything else is computed from
+    those two narrow results. The JSON ``report`` is written last.
     """
     with workspace(spark) as work_dir:
         rejected = f"{output_dir}/rejected"

@@ -11,9 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, unused_name
+from firstlook.functions.columns import column
 from firstlook.functions.recordings import RECORDING_SUFFIX
-from firstlook.lookups import Lookup
+from firstlook.operators.cleaning import with_first_copy
 from firstlook.operators.portraits import CODES, IMAGE_SUFFIX, label_images
 from firstlook.operators.signals import with_labels
 from firstlook.partitioning import spread
@@ -74,20 +74,8 @@ def load_any_csv(spark: SparkSession, source: str, output_dir: str) -> CsvInput:
     """``ingest_any_csv``, returning both written tables and the names of the columns."""
     with workspace(spark) as work_dir:
         csv = read_csv(spark, source, work_dir=work_dir)
-        # Adding zero makes -0.0 equal to 0.0.
-        kinds = dict(csv.table.dtypes)
-        values = [
-            column(name) + 0.0 if kinds[name] == "double" else column(name) for name in csv.names
-        ]
-        digest = F.unhex(
-            F.sha2(F.to_json(F.array(*[value.cast("string") for value in values])), 256)
-        )
-        number = column(csv.key).alias("number")
-        rows = csv.table.select(digest.alias("digest"), number, F.struct("*").alias("row"))
-        firsts = rows.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-        marked = Lookup(firsts, ["digest"], F.col("n"), work_dir).attach(rows, F.col("number"))
-        first = F.col("first").alias(unused_name(f"first_{csv.key}", csv.table.columns))
-        results = {"table": lambda: marked.select("row.*", first), "rejected": lambda: csv.rejected}
+        marked = with_first_copy(csv.table, csv.key, list(csv.names), work_dir)
+        results = {"table": lambda: marked, "rejected": lambda: csv.rejected}
         return replace(csv, **publish(spark, output_dir, parquet=results))
 
 

@@ -45,14 +45,20 @@ def analyse_table(
     with workspace(spark) as work_dir:
         rejected = f"{output_dir}/rejected"
         table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
-        cleaned = clean_stages(table, key, measures, names, work_dir)
-        (stages, (rows_after, *selected_rows)), (entity, column_types), _ = run_together(
+        cleaned, counts = run_together(
+            spark,
+            lambda: clean_stages(table, key, measures, names, work_dir),
+            lambda: _describe_input(table, key, output_dir),
+        )
+        entity = profile.detect_entity_column(table.drop(key), counts=counts)
+        (stages, (rows_after, *selected_rows)), *_ = run_together(
             spark,
             lambda: _describe_prepared(cleaned, key, output_dir, work_dir),
-            lambda: _describe_input(table, cleaned, key, output_dir, work_dir),
+            lambda: _describe_enriched(cleaned, key, entity, counts, output_dir, work_dir),
             lambda: _describe_measures(cleaned, key, output_dir),
         )
 
+    column_types = counts.collect()
     rows_before = column_types[0].total_rows
     figures = (
         rows_before,
@@ -72,13 +78,24 @@ def analyse_table(
     return summary
 
 
-def _describe_input(
-    table: DataFrame, stages: Cleaning, key: str, output_dir: str, work_dir: str
-) -> tuple[str | None, list[Row]]:
-    """Write what rests on the columns' counts; return the entity and the input's counts."""
+def _describe_input(table: DataFrame, key: str, output_dir: str) -> DataFrame:
+    """Write the input's first rows and column types, and return its ``column_counts``."""
+    counts = profile.computed_column_counts(table.drop(key))
+    results = {
+        "column_types": lambda: profile.missing_shares(counts, len(table.columns) - 1),
+        "preview_raw": lambda: preview(table, key),
+    }
+    publish(table.sparkSession, output_dir, csv=results)
+    return counts
+
+
+def _describe_enriched(
+    stages: Cleaning, key: str, entity: str | None, known: DataFrame, output_dir: str, work_dir: str
+) -> None:
+    """Write the column descriptions and chart points; only new columns are counted again."""
     rows, numeric = stages.enriched, stages.numeric
-    raw_counts, counts = profile.shared_column_counts(table.drop(key), rows.drop(key))
-    entity = profile.detect_entity_column(table.drop(key), counts=raw_counts)
+    counts = profile.computed_column_counts(rows.drop(key), known)
+    entities = dict(counts.select("column_name", "distinct_values").collect()).get(entity)
 
     def line_series() -> DataFrame:
         if len(numeric) < 3:
@@ -86,21 +103,20 @@ def _describe_input(
         return distributions.sorted_series(rows, numeric[0], numeric[2], key, entity, work_dir)
 
     publish(
-        table.sparkSession,
+        rows.sparkSession,
         output_dir,
         parquet={
             "line_series": line_series,
-            "scatter_points": lambda: distributions.feature_pairs(rows, numeric, key, entity),
+            "scatter_points": lambda: distributions.feature_pairs(
+                rows, numeric, key, entity, entities=entities
+            ),
             "missing_mask": lambda: profile.missing_mask(rows, key),
         },
         csv={
             "feature_description": lambda: profile.feature_description(rows, key, counts=counts),
-            "column_types": lambda: profile.missing_shares(raw_counts, len(table.columns) - 1),
             "missing_values": lambda: profile.missing_shares(counts, len(rows.columns) - 1),
-            "preview_raw": lambda: preview(table, key),
         },
     )
-    return entity, raw_counts.collect()
 
 
 def _describe_measures(stages: Cleaning, key: str, output_dir: str) -> None:

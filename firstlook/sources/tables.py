@@ -24,7 +24,7 @@ RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
 DEFAULT_KEY = "row_id"
-_SMALL_TABLE_FILE_ROWS = 100_000
+_SMALL_TABLE_FILE_ROWS = 40_000
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -72,13 +72,9 @@ def _is_key(table: DataFrame, name: str) -> bool:
     return name in table.columns and table.agg(F.count_distinct(name) == F.count("*")).first()[0]
 
 
-def _stored(table: DataFrame, work_dir: str | None, small: bool) -> DataFrame:
-    return materialize(table, work_dir, _SMALL_TABLE_FILE_ROWS if small else 0)
-
-
 def _numbered(table: DataFrame, key: str, work_dir: str | None) -> DataFrame:
     """Number rows from 1: by file name and position for a plain Parquet scan, else as they come."""
-    plan, small = table._jdf.queryExecution().analyzed(), is_small(table)
+    plan = table._jdf.queryExecution().analyzed()
     row = F.struct(*columns(table.columns)).alias("row")
     is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
     if is_scan:
@@ -90,7 +86,8 @@ def _numbered(table: DataFrame, key: str, work_dir: str | None) -> DataFrame:
         rows = materialize(rows, work_dir)
     runs = with_offsets(rows.groupBy("run").count(), ["run"], "count", "before", work_dir)
     number = (F.col("before") + F.col("at") + 1).alias(key)
-    return _stored(rows.join(lookup_table(runs), "run").select(number, "row.*"), work_dir, small)
+    numbered = rows.join(lookup_table(runs), "run").select(number, "row.*")
+    return materialize(numbered, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(table) else 0)
 
 
 def read_keyed_table(
@@ -110,7 +107,7 @@ def read_keyed_table(
     csv = None
     if _is_csv(spark, source):
         csv = read_csv(spark, source, key=DEFAULT_KEY, work_dir=work_dir)
-        numbered = _stored(_set_aside(csv, rejected_path), work_dir, small=False)
+        numbered = materialize(_set_aside(csv, rejected_path), work_dir)
         table = numbered.drop(column(csv.key))
     else:
         table = read_table(spark, source)
