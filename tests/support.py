@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 import math
+import re
 import struct
 import zlib
 from pathlib import Path
@@ -14,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from firstlook.sources.csv_tables import NULL_WORDS
+
 
 def rows(result) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples."""
@@ -58,6 +62,24 @@ def stored(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def parsed_census(data_dir: str) -> list[list]:
+    """The well-formed census records according to Python's CSV parser, fields as text."""
+    records = []
+    for file in stored(data_dir, "population_files"):
+        if file["file_name"].endswith(".csv"):
+            lines = io.StringIO(file["content"].decode("utf-8-sig"), newline="")
+            for place, fields in enumerate(filter(None, csv.reader(lines))):
+                cells = [None if field in NULL_WORDS else field for field in fields]
+                if place and len(cells) <= 9:
+                    records.append([file["file_name"], place, *cells, *[None] * (9 - len(cells))])
+    return records
+
+
+def number(text: str | None) -> float | None:
+    is_number = text and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
+    return float(text) if is_number else None
+
+
 def folder_of(folder: Path, files: dict[str, bytes]) -> str:
     """Write files into a folder and return its path."""
     folder.mkdir(exist_ok=True)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import statistics
 from collections import defaultdict
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from firstlook import cli, lookups
 from firstlook.operators import health
 from firstlook.plans.document_analysis import analyse_documents
 from firstlook.plans.health_screen import screen_health
-from firstlook.queries import images
+from firstlook.queries import census_jobs, images
+from firstlook.queries.datasets import ALL_AGE_COLUMNS, CENSUS_CATEGORIES
 from firstlook.scratch import literal_table
 from firstlook.sources.tables import SAMPLES_SCHEMA
 from tests.support import (
@@ -19,8 +22,11 @@ from tests.support import (
     csv_records,
     folder_of,
     json_objects,
+    number,
+    parsed_census,
     png_file,
     rows,
+    run_sql,
     stored,
     two_tone,
 )
@@ -50,6 +56,28 @@ def test_a_delivery_is_prepared_from_what_was_written(spark, tmp_path, monkeypat
     assert rows(spark.read.parquet(f"{tmp_path}/out/rejected").select("record_no")) == [(4,)]
 
 
+def test_the_census_delivery_matches_pandas(spark, data_dir):
+    ages, texts = ALL_AGE_COLUMNS, CENSUS_CATEGORIES
+    sheet = pd.DataFrame(stored(data_dir, "population")).set_index("row_id")
+    sheet[ages] = sheet[ages].assign(age_65_up=sheet.age_65_up.map(number)).astype(float)
+    prepared = run_sql(
+        data_dir, census_jobs.PREPARED_WITHOUT_NOISE_SQL
+    ).sort_by("row_id").to_pandas()
+    medians = sheet[ages].median()
+    q1, q3 = map(sheet.loc[prepared.row_id, ages].fillna(medians).quantile, (0.25, 0.75))
+
+    new = pd.DataFrame(parsed_census(data_dir), columns=["file_name", "record_no", *texts, *ages])
+    new[ages] = new[ages].map(number).astype(float)
+    clipped = new[ages].fillna(medians).clip(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), axis=1)
+    expected = new.iloc[:, :2].join((clipped - prepared[ages].mean()) / prepared[ages].std())
+    for name in texts:
+        codes = {value: code for code, value in enumerate(prepared[name].unique())}
+        expected[name] = new[name].fillna(sheet[name].mode()[0]).map(codes).astype("Int64")
+    expected["missing"] = new.isna().sum(axis=1)
+    expected["clipped"] = (new[ages].notna() & (new[ages] != clipped)).sum(axis=1)
+    assert_rows(census_jobs.population_apply_preparation(spark, data_dir), pa.table(expected))
+
+
 def test_alarm_runs_join_across_stretches_and_break_at_gaps(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(health, "STRETCH_WINDOWS", 3)
     strengths = {

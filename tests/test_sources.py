@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,15 @@ from firstlook.sources.mat_files import read_signal
 from firstlook.sources.recordings import BLOCK_SAMPLES, read_signals
 from firstlook.sources.tables import read_table
 from tests.awkward_tables import file_table
-from tests.support import assert_rows, csv_records, json_objects, mat_file, rows, stored
+from tests.support import (
+    assert_rows,
+    csv_records,
+    json_objects,
+    mat_file,
+    number,
+    parsed_census,
+    rows,
+)
 
 AWKWARD_TEXT = st.text(alphabet='ab ,"\\\r\n#\té\U00010330', max_size=8)
 FEW_EXAMPLES = settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -48,24 +55,6 @@ def test_missing_input_is_an_error(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
-def parsed_census(data_dir: str) -> list[list]:
-    """The well-formed census records according to Python's CSV parser, fields as text."""
-    records = []
-    for file in stored(data_dir, "population_files"):
-        if file["file_name"].endswith(".csv"):
-            lines = io.StringIO(file["content"].decode("utf-8-sig"), newline="")
-            for number, fields in enumerate(filter(None, csv.reader(lines))):
-                cells = [None if field in csv_tables.NULL_WORDS else field for field in fields]
-                if number and len(cells) <= 9:
-                    records.append([file["file_name"], number, *cells, *[None] * (9 - len(cells))])
-    return records
-
-
-def number(text: str | None) -> float | None:
-    is_number = text and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
-    return float(text) if is_number else None
-
-
 def test_census_ingest_matches_pythons_parser(spark, data_dir):
     expected = [(*record[:6], *map(number, record[6:])) for record in parsed_census(data_dir)]
     assert_rows(census_jobs.population_csv_ingest(spark, data_dir), expected)
