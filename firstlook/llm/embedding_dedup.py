@@ -27,6 +27,7 @@ from firstlook.functions.randomness import uniform
 from firstlook.llm.arrays import counting_up
 from firstlook.llm.batches import bounded_runs, rebatch
 from firstlook.llm.components import DisjointSets, connected_components
+from firstlook.llm.samples import lowest_draws
 from firstlook.llm.tiling import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vectors import as_matrix, is_finite, one_per_id
 from firstlook.scratch import materialize
@@ -85,8 +86,7 @@ def _sample_size(count: int, width: int, settings: IndexSettings) -> int:
 
 
 def _sample(usable: DataFrame, count: int, size: int, stream: str) -> pa.Table:
-    draw = uniform(F.col("id"), 0, stream)
-    return usable.where(draw < 2 * size / max(count, 1)).orderBy(draw, "id").limit(size).toArrow()
+    return lowest_draws(usable, uniform(F.col("id"), 0, stream), count, size).toArrow()
 
 
 def _choose_pivots(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

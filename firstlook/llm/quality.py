@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
-from firstlook.functions.randomness import random_bits
+from firstlook.functions.randomness import uniform
 from firstlook.llm.arrays import distinct, scramble
 from firstlook.llm.batches import Kernel, map_column, text_bytes, whole_text
 from firstlook.llm.logistic import fit_calibration, sigmoid
 from firstlook.llm.ngrams import Words
-from firstlook.partitioning import limit_tasks
+from firstlook.llm.samples import lowest_draws
 from firstlook.scratch import materialize
 
 LONGEST_WORD_NGRAM, LONGEST_SHAPE_NGRAM = 2, 3
@@ -196,15 +196,15 @@ def fit_quality_model(
     """
     marks = labels.select(column(key).alias("id"), column(label).try_cast("double").alias("mark"))
     texts = docs.select(column(key).alias("id"), column(text).alias("text"))
-    agreed = (
+    agreed = materialize(
         marks.where(F.col("mark").isin(0, 1))
         .groupBy("id")
         .agg((F.min("mark") == 1).alias("good"), (F.min("mark") == F.max("mark")).alias("agreed"))
         .where("agreed")
         .join(texts, "id", "left_semi")
-        .select("id", "good", random_bits(F.col("id"), 0, "examples").alias("draw"))
+        .select("id", "good", uniform(F.col("id"), 0, "examples").alias("draw"))
     )
-    chosen = F.broadcast(limit_tasks(agreed).orderBy("draw").limit(max_examples))
+    chosen = F.broadcast(lowest_draws(agreed, F.col("draw"), agreed.count(), max_examples))
 
     def kernel(some: pa.Array) -> list[pa.Array]:
         owners, features = text_features(some)
@@ -217,7 +217,7 @@ def fit_quality_model(
     sizes = sample.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_indicators]
     if len(beyond):
-        sample = sample.where(F.col("draw") < int(beyond[0]))
+        sample = sample.where(F.col("draw") < float(beyond[0]))
     table = sample.toArrow()
     order = np.argsort(table["draw"].to_numpy())
     examples = [table["features"][row].values.to_numpy() for row in order]
