@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,15 @@ from firstlook.llm.arrays import counting_up, scramble
 _GOLDEN, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
+def stretches(text: bytes, size: int) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes that end after ASCII white space."""
+    start, space = 0, re.compile(rb"\s|\Z")
+    while start < len(text):
+        stop = space.search(text, start + size).end()
+        yield text[start:stop]
+        start = stop
+
+
 @dataclass(frozen=True)
 class Words:
     """Where words lie in the bytes of several texts, and the text that each belongs to."""

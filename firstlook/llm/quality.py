@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
 from firstlook.functions.randomness import uniform
-from firstlook.llm.arrays import distinct, scramble
-from firstlook.llm.batches import Kernel, map_column, text_bytes, whole_text
+from firstlook.llm.arrays import scramble
+from firstlook.llm.batches import SLICE_BYTES, Kernel, map_column, text_bytes, whole_text
 from firstlook.llm.logistic import fit_calibration, sigmoid
-from firstlook.llm.ngrams import Words
+from firstlook.llm.ngrams import Words, stretches
 from firstlook.llm.samples import lowest_draws
 from firstlook.scratch import materialize
 
@@ -65,9 +65,8 @@ def _shapes(data: bytes, kinds: np.ndarray, words: Words, hashes: np.ndarray) ->
     return scramble(shapes.view(np.uint64))
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every different ``(text, feature)`` of some texts, in the order of the texts."""
-    data, offsets = text_bytes(texts)
+def _count_ngrams(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different ``text * FEATURES + feature``, how often it occurs, and each text's words."""
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
     words = Words.find(kinds != _SPACE, offsets)
     hashes = words.hashes(data)
@@ -77,13 +76,34 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         places = (ngrams >> np.uint64(64 - _BLOCK_BITS)).view(np.int64)
         return owners * FEATURES + (block << _BLOCK_BITS) + places
 
-    of_words = distinct(indicators(hashes, LONGEST_WORD_NGRAM, 0))
+    of_words = indicators(hashes, LONGEST_WORD_NGRAM, 0)
     of_shapes = indicators(_shapes(data, kinds, words, hashes), LONGEST_SHAPE_NGRAM, 1)
-    of_shapes, counts = np.unique(of_shapes, return_counts=True)
-    lengths = np.bincount(words.texts)[of_shapes // FEATURES]
-    frequent = of_shapes[(counts > 1) & (counts * FREQUENT_ONE_IN >= lengths)] + (1 << _BLOCK_BITS)
-    found = np.sort(np.concatenate([of_words, of_shapes, frequent]), kind="stable")
-    return np.divmod(found, FEATURES)
+    found, counts = np.unique(np.concatenate([of_words, of_shapes]), return_counts=True)
+    return found, counts, np.bincount(words.texts, minlength=len(offsets) - 1)
+
+
+def _count_giant(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_count_ngrams`` of one text, in stretches that begin with the words before them."""
+    totals, length, context = np.zeros(FEATURES, np.int64), np.zeros(1, np.int64), b""
+    for stretch in stretches(text, SLICE_BYTES):
+        for part, sign in ((context, -1), (context + stretch, 1)):
+            found, counts, words = _count_ngrams(part, np.array([0, len(part)]))
+            totals[found] += sign * counts
+            length += sign * words
+        context = b" ".join(part.rsplit(None, LONGEST_SHAPE_NGRAM)[-LONGEST_SHAPE_NGRAM:]) + b" "
+    return np.flatnonzero(totals), totals[totals > 0], length
+
+
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every different ``(text, feature)`` of some texts, in the order of the texts."""
+    data, offsets = text_bytes(texts)
+    is_giant = len(texts) == 1 and len(data) > SLICE_BYTES
+    found, counts, lengths = _count_giant(data) if is_giant else _count_ngrams(data, offsets)
+    repeated, counts = found[counts > 1], counts[counts > 1]
+    owners, features = np.divmod(repeated, FEATURES)
+    frequent = (features >> _BLOCK_BITS == 1) & (counts * FREQUENT_ONE_IN >= lengths[owners])
+    found = np.concatenate([found, repeated[frequent] + (1 << _BLOCK_BITS)])
+    return np.divmod(np.sort(found, kind="stable"), FEATURES)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ The sample affects only the balance of the shards: the groups are those of compa
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import uniform
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.components import DisjointSets, connected_components
+from firstlook.llm.ngrams import stretches
 from firstlook.llm.tiling import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vantage_trees import VantageForest, close_pairs
 from firstlook.lookups import Lookup
@@ -31,7 +32,8 @@ HASH_SEED = 42
 MAX_SAMPLE = 500_000
 MAX_BLOCK_POINTS = 1_000_000
 _SAMPLE_PER_SHARD = 64
-_SHINGLES_AT_ONCE = 2**15
+# Few enough words that their votes fit 16 bits.
+_STRETCH_BYTES = 2**16
 _ROUTED_AT_ONCE = 2**16
 
 
@@ -42,17 +44,16 @@ def simhash(text: bytes, shingle_words: int = 4) -> int:
     ``shingle_words`` words, or the whole sequence if it is shorter, is joined by spaces and hashed
     with XXH64. A bit is set if it is set in over half the hashes. A text without words gives 0.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(itertools.islice(words, n, None) for n in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little")
+    votes, count, words = np.zeros(64, np.int64), 0, []
+    for stretch in stretches(text, _STRETCH_BYTES):
+        words += stretch.lower().split()
+        shingles = map(b" ".join, zip(*(words[first:] for first in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count, words = count + len(hashes), words[len(hashes) :]
+    if words and not count:
+        return xxhash.xxh64_intdigest(b" ".join(words), HASH_SEED)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "little")
 
 
 def with_fingerprints(

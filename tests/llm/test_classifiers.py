@@ -41,6 +41,14 @@ def test_ngram_hashes_are_equal_exactly_for_equal_words():
         assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_a_giant_text_has_the_same_features_in_stretches(monkeypatch, stretch_bytes):
+    text = pa.array([" \n ".join([prose(50, 1), *map(junk, range(3)), "x" * 300])])
+    whole = quality.text_features(text)
+    monkeypatch.setattr(quality, "SLICE_BYTES", stretch_bytes)
+    np.testing.assert_array_equal(quality.text_features(text), whole)
+
+
 def test_calibration_recovers_known_odds():
     draws = np.random.default_rng(0)
     scores = draws.normal(size=20_000)

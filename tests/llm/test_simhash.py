@@ -43,12 +43,14 @@ def all_close_pairs(points: np.ndarray, distance: int) -> set[tuple[int, int]]:
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a b c d e " * 3, prose(300, 1)])
-def test_fingerprints_follow_their_definition(text):
+@pytest.mark.parametrize("stretch_bytes", [2, 2**16])
+def test_fingerprints_follow_their_definition(monkeypatch, text, stretch_bytes):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", stretch_bytes)
     assert simhash.simhash((text or "").encode()) == plain_simhash(text)
 
 
 def test_votes_of_a_very_long_text_do_not_overflow():
-    assert simhash.simhash(b"word " * 200_000) == plain_simhash("word " * 4)
+    assert simhash.simhash(b"w " * 200_000) == plain_simhash("w " * 4)
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
