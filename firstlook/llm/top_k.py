@@ -5,9 +5,10 @@ of each block of vectors is a list of such scores. See Cao and Wang, "Efficient
 calculation in distributed networks", 2004.
 
 1. The heads of all lists are gathered. Their k-th best total is a floor under the true k-th score.
-2. A total at or above the floor needs a partial score of at least floor / slices. That cutoff is
-   broadcast, and the lists report all entries that reach it. Vectors reported by every slice have
-   exact totals, which raise the floor; for the others the cutoff bounds what is missing.
+2. A total at or above the floor needs a partial score of at least floor / slices. Half of that is
+   broadcast as the cutoff, since reading the lists deeper bounds the unseen scores more tightly.
+   The entries that reach it are collected, unless their bound already misses the floor. Vectors
+   reported by every slice have exact totals, which raise the floor.
 3. Vectors whose bound still reaches the floor are fetched and scored exactly.
 
 Scores are integers, so no rounding can change a rank. Queries pass over the stored vectors in
@@ -53,7 +54,7 @@ def _searchable(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, i
     """The stored rows ``(id, vector)`` that take part, their number and their greatest length."""
     values = column(vector).cast("array<long>")
     square = F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    stored = materialize(one_per_id(df, key, F.when(square < 0.999 * 2.0**63, values)).dropna())
+    stored = materialize(one_per_id(df, key, F.when(square < 2.0**62, values)).dropna())
     count, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
     return stored, count, width or 1
 
@@ -101,13 +102,15 @@ def _gather_floors(vectors: DataFrame, queries: Broadcast, k: int, slices: int)
 
 
 def _collect_entries(
-    vectors: DataFrame, queries: Broadcast, cutoffs: Broadcast, k: int, slices: int
+    vectors: DataFrame, queries: Broadcast, limits: Broadcast, k: int, slices: int
 ) -> DataFrame:
     """Phase 2: the sum of the partial scores that reach the cutoff, and how many others remain."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, ids, scores in _partial_scores(batches, queries.value, slices):
-            reported = scores >= cutoffs.value[run, None]
+            floors, cutoffs = (limit[run, None] for limit in limits.value)
+            reported = scores >= cutoffs
+            reported &= np.where(reported, scores, cutoffs - 1).sum(axis=0) >= floors
             for query in np.flatnonzero(reported.any(axis=0).sum(axis=1) > max(_CROWD, k)):
                 best = np.argsort(-scores[:, query].sum(axis=0), kind="stable")[:k]
                 reported[:, query] = False
@@ -135,15 +138,16 @@ def _search_block(
     matrix = as_matrix(block["vector"], width, np.int64)
     queries = spark.sparkContext.broadcast((block["id"].to_numpy(), matrix))
     floors = _gather_floors(vectors, queries, k, slices)
-    uniform = np.where(floors == _LOWEST, _LOWEST, floors // slices + (floors % slices > 0))
-    cutoffs = spark.sparkContext.broadcast(uniform)
-    entries = _collect_entries(vectors, queries, cutoffs, k, slices)
+    shares = floors // slices
+    cutoffs = np.where(floors == _LOWEST, _LOWEST, shares - np.abs(shares) // 2)
+    shared = spark.sparkContext.broadcast((floors, cutoffs))
+    entries = _collect_entries(vectors, queries, shared, k, slices)
     queries.destroy()
-    cutoffs.destroy()
+    shared.destroy()
 
     complete = entries.where(F.col("unreported") == 0)
     raised = _best(complete, k).where(F.col("rank") == k)
-    limits = pa.table({"query_id": block["id"], "floor": floors, "cutoff": uniform})
+    limits = pa.table({"query_id": block["id"], "floor": floors, "cutoff": cutoffs})
     limits = spark.createDataFrame(limits).join(
         raised.select("query_id", F.col("score").alias("raised")), "query_id", "left"
     )
@@ -178,7 +182,7 @@ def search_top_k(
     Both tables have an integer ``key`` and an integer ``vector``; see ``quantize``. Ranks start
     at 1, and ties go to the smaller key. With ``exclude_self``, a query never finds its own key.
     Rows with a null key, vector or component take no part, nor do vectors so long that their own
-    square overflows 64 bits. Shorter vectors are padded with zeros. Rows that repeat a key count
+    square reaches 2**62. Shorter vectors are padded with zeros. Rows that repeat a key count
     as one, other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1 or slices < 1:
