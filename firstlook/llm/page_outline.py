@@ -46,6 +46,7 @@ PASSAGE_WORDS = frozenset("chapter paragraph part section text".split())
 _INCIDENTAL = re.compile(r"(?i)(?:has|with|no|is|tag|category|author)[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _CUT_OFF_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 # A container passes this share of its score on to the one around it.
 _DECAY = 0.7
@@ -60,6 +61,8 @@ _NUMBERED = CONTAINERS | {"table", "tr"}
 
 @dataclass(eq=False, slots=True)
 class _Element:
+    """``step`` is its part of a path, and ``block`` and ``article`` are itself or its ancestors."""
+
     tag: str
     parent: _Element | None
     step: str = "body"
@@ -92,8 +95,10 @@ class PageOutline(HTMLParser):
         self._elements, self._current, self._open = [root], root, Counter()
         self._runs: list[tuple[int, _Element, str]] = []
         self._block_number = 0
-        # Browsers read a marked section as a comment; the standard parser rejects unknown ones.
-        self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!-["))
+        # The standard parser raises on unknown marked sections and on endless numbers. Browsers
+        # read the first as comments and the second as the replacement character.
+        html = _ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<!-["))
+        self.feed(_CUT_OFF_TAG.sub("", html))
         if not self.rawdata.startswith("<!--"):
             self.close()
         self._mark_furniture()

@@ -61,6 +61,7 @@ CASES = {
     "unmarked menu": (f"<div><a>One</a> <a>Two</a> <a>Three</a></div><p>{BODY}", BODY),
     "cut off": ("<![odd[x]]><article><p>Kept</p><p>too<a href=", "Kept\ntoo"),
     "only furniture": ("<nav>Home</nav><footer>Imprint</footer>", ""),
+    "endless number": (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
     "plain text": ("1 < 2", "1 < 2"),
     "deep": ("<div>" * 20_000 + "deep", "deep"),
 }
