@@ -33,6 +33,8 @@ MAX_COLOURS = 4096
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 2_147_483_647
 _LEVELS_PER_STAGE = 6
+# Half the least distance between two different uniform draws.
+_BETWEEN_PLACES = 2.0**-53
 
 
 @dataclass(frozen=True)
@@ -66,32 +68,32 @@ def _block() -> Column:
     return F.floor(F.col("place") * F.col("blocks"))
 
 
+def _straddling(parts: DataFrame, position: str) -> DataFrame:
+    """The part of each source in which sizes add up to ``missing``, and what is missing there."""
+    size, missing = F.col("size"), F.col("missing")
+    before = F.sum(size).over(Window.partitionBy("source").orderBy(position)) - size
+    return parts.withColumn("missing", missing - before).where((missing > 0) & (missing <= size))
+
+
 def _last_blocks(sized: DataFrame, plan: Lookup) -> DataFrame:
     """``(source, last_block, last_place)``: where each source's partial last epoch ends.
 
-    Sizes are summed by block first, so only the documents of one block per source are ranked.
-    The document that straddles the target is taken if that comes nearer to it.
+    The search narrows from spans of blocks to blocks to documents, so only the documents of one
+    block per source are ranked. The one that straddles the target is taken if that comes nearer.
     """
-
-    def running_sizes(rows: DataFrame, position: str, *constant: str) -> DataFrame:
-        totals = rows.groupBy("source", position, *constant).agg(F.sum("size").alias("size"))
-        return totals.withColumn(
-            "reached", F.sum("size").over(Window.partitionBy("source").orderBy(position))
-        )
-
-    size, rest, reached = F.col("size"), F.col("rest"), F.col("reached")
-    placed = plan.attach(sized.where(size > 0), F.col("place")).where(rest > 0)
-    placed = placed.withColumn("block", _block())
-    straddling = (
-        running_sizes(placed, "block", "rest")
-        .where((reached - size < rest) & (rest <= reached))
-        .select("source", "block", (rest - reached + size).alias("missing"))
+    size, place, total = F.col("size"), F.col("place"), F.sum("size").alias("size")
+    placed = plan.attach(sized.where(size > 0), place).withColumn("block", _block())
+    blocks = placed.groupBy("source", F.col("rest").alias("missing"), "block").agg(total)
+    spans = blocks.groupBy("source", "missing", F.expr(f"block div {BLOCKS_PER_SHARD} AS span"))
+    spans = spans.agg(total, F.collect_list(F.struct("block", size)).alias("blocks"))
+    blocks = _straddling(spans, "span").select("source", "missing", F.inline("blocks"))
+    last = Lookup(_straddling(blocks, "block").drop("size"), ["source", "block"], F.lit(1))
+    inside = last.attach(placed, place).where(F.col("missing").isNotNull())
+    documents = inside.groupBy("source", "missing", "block", place).agg(total)
+    last_place = F.when(2 * F.col("missing") >= size, place).otherwise(place - _BETWEEN_PLACES)
+    return _straddling(documents, "place").select(
+        "source", F.col("block").alias("last_block"), last_place.alias("last_place")
     )
-    inside = Lookup(straddling, ["source", "block"], F.lit(1)).attach(placed, F.col("place"))
-    ranked = running_sizes(inside.where(F.col("missing").isNotNull()), "place", "block", "missing")
-    last_place = F.max(F.when(reached - size / 2 <= F.col("missing"), F.col("place")))
-    by_block = ranked.groupBy("source", F.col("block").alias("last_block"))
-    return by_block.agg(last_place.alias("last_place"))
 
 
 def hypergeometric(good: Column, total: Column, draws: Column, seed: Column) -> Column:
@@ -199,7 +201,8 @@ def mix_sources(
     exceeds ``max_repeats`` times its source's size; the excess is shared out again by weight.
     Each source ends within half a document of its target, and its documents come equally often,
     give or take one. The rows keep their columns and gain ``shard`` and ``epoch`` (0 for the first
-    copy). Each shard is one partition, in shuffled order; by default it holds ``SHARD_SIZE``.
+    copy). Each shard is one partition, in shuffled order; by default it holds ``SHARD_SIZE``,
+    or more once there are ``MAX_SHARDS``, up to which the table of draws can be broadcast.
 
     A null source is a source like any other. One without a positive weight or without words
     gives no rows, and null texts have size 0. Rows equal in key and size, null keys included, are
