@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlook.functions.columns import column
+from firstlook.functions.randomness import uniform
 from firstlook.llm.arrays import distinct
 from firstlook.llm.batches import Kernel, carried, map_column, text_bytes, whole_text
 from firstlook.llm.license_templates import FAMILIES, GRANTS, LOOKALIKES, TERMS, Family
 from firstlook.llm.logistic import fit_calibration, sigmoid
 from firstlook.llm.ngrams import Words
-from firstlook.partitioning import limit_tasks
+from firstlook.llm.samples import lowest_draws
 
 UNKNOWN = "Unknown"
 LONGEST_NGRAM = 3
@@ -226,10 +228,13 @@ def fit_license_model(
     most. It may be empty, since some ordinary sentences are built in.
     """
     line = F.col("line")
-    lines = docs.select(F.substring_index(whole_text(text), "\n", 1).alias("line"))
+    lines = docs.select(
+        F.substring_index(whole_text(text), "\n", 1).alias("line"),
+        uniform(column(text), 0, "ordinary").alias("draw"),
+    )
     lines = lines.where(F.length(line).between(1, max_paragraph_chars) & ~line.rlike(_LEGAL_WORDS))
-    sample = limit_tasks(lines).orderBy(F.xxhash64(line), line).limit(max_paragraphs).collect()
-    sample = sorted({row.line for row in sample})
+    drawn = lowest_draws(lines, F.col("draw"), docs.count(), max_paragraphs)
+    sample = sorted(row.line for row in drawn.select(line).distinct().collect())
 
     def labelled(ordinary: list[str], per_family: int, seed: int) -> tuple[list, np.ndarray]:
         paragraphs, outputs = zip(*_examples(families, [*ordinary, *LOOKALIKES], per_family, seed))
