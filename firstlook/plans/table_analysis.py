@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column, columns, constant_array
+from firstlook.functions.numbers import row_total
 from firstlook.operators import categories, distributions, encoding, filters, outliers, profile
 from firstlook.operators.correlation import correlation_matrix
 from firstlook.operators.features import DerivedNames
@@ -146,17 +147,18 @@ def _selections(stages: Stages) -> tuple[dict[str, Column], list[tuple]]:
     The high-total filter sums every numeric feature, the row total among them. A filter that
     lacks its columns selects nothing.
     """
-    numeric, medians = stages.numeric, stages.medians
+    numeric, high_total = stages.numeric, stages.quartiles[-1].get("q3")
+    medians = {name: found.get("median") for name, found in zip(numeric[:2], stages.quartiles)}
     has_one, has_two = len(numeric) >= 1, len(numeric) >= 2
     tests = {
-        "filter_high_total": filters.reaches_total(numeric, stages.high_total) & has_two,
+        "filter_high_total": filters.reaches_total(numeric, high_total) & has_two,
         "filter_first_median": filters.reaches_medians(numeric[:1], medians) & has_one,
         "filter_both_medians": filters.reaches_medians(numeric[:2], medians) & has_two,
     }
     limits = [("filter_first_median", name, medians.get(name)) for name in numeric[:1]]
     if has_two:
         limits += [("filter_both_medians", name, medians.get(name)) for name in numeric[:2]]
-        limits.append(("filter_high_total", None, stages.high_total))
+        limits.append(("filter_high_total", None, high_total))
     return tests, limits
 
 
@@ -164,7 +166,8 @@ def _describe_prepared(
     cleaning: Cleaning, key: str, output_dir: str, work_dir: str
 ) -> tuple[Stages, Row]:
     """Write the prepared table and what comes from it; count all its rows and the selected ones."""
-    stages = finish_stages(cleaning, key).store(output_dir)
+    filtered_by = [*columns(cleaning.numeric[1:2]), row_total(cleaning.numeric)]
+    stages = finish_stages(cleaning, key, filtered_by).store(output_dir)
     spark, (selections, limits) = stages.final.sparkSession, _selections(stages)
     sizes = [F.count_if(test).alias(name) for name, test in selections.items()]
     sizes, counts, head = run_together(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import columns, unused_name
@@ -48,13 +48,11 @@ class Cleaning:
 class Stages(Cleaning):
     """The cleaning and the steps after it; ``categorical`` is the text columns of ``banded``.
 
-    Of the clipped rows, ``medians`` has those of the first two numeric columns, and ``high_total``
-    is the third quartile of the sum of all of them.
+    ``quartiles`` has the ``FIVE_NUMBERS`` of the clipped first measure and of any further values.
     """
 
     categorical: list[str]
-    medians: dict[str, float]
-    high_total: float | None
+    quartiles: list[dict[str, float]]
     noisy: DataFrame
     banded: DataFrame
     final: DataFrame
@@ -124,29 +122,28 @@ def clean_stages(
     )
 
 
-def finish_stages(cleaned: Cleaning, key: str) -> Stages:
-    """Add noisy copies of the first measures, the first one's band and the combined category."""
+def finish_stages(cleaned: Cleaning, key: str, also_rank: Sequence[Column] = ()) -> Stages:
+    """Add noisy copies of the first measures, the first one's band and the combined category.
+
+    The search for the band's edges also finds the quartiles of the values in ``also_rank``.
+    """
     clipped, numeric, names = cleaned.clipped, cleaned.numeric, cleaned.names
-    feature_sum = unused_name("feature_sum", clipped.columns)
-    noisy, limits = run_together(
+    values = [*columns(numeric[:1]), *also_rank]
+    ranked = clipped.select(*[value.alias(f"_{place}") for place, value in enumerate(values)])
+    noisy, found = run_together(
         clipped.sparkSession,
         lambda: features.add_noise(clipped, numeric[:NOISY_COLUMNS], key),
-        lambda: column_quantiles(
-            clipped.withColumn(feature_sum, row_total(numeric)),
-            [*numeric[:2], feature_sum],
-            list(FIVE_NUMBERS.values()),
-        ),
+        lambda: column_quantiles(ranked, ranked.columns, list(FIVE_NUMBERS.values())),
     )
-    limits = {name: dict(zip(FIVE_NUMBERS, values)) for name, values in limits.items()}
+    quartiles = [dict(zip(FIVE_NUMBERS, found.get(name, ()))) for name in ranked.columns]
     banded = noisy
     for first in numeric[:1]:
-        name, edges = unused_name(f"{first}_band", noisy.columns), limits.get(first, {}).values()
+        name, edges = unused_name(f"{first}_band", noisy.columns), quartiles[0].values()
         banded = features.quantile_band(noisy, first, name, edges=list(edges))
     return Stages(
         **vars(cleaned),
         categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
-        medians={name: limits[name]["median"] for name in numeric[:2] if name in limits},
-        high_total=limits.get(feature_sum, {}).get("q3"),
+        quartiles=quartiles,
         noisy=noisy,
         banded=banded,
         final=features.combine_categories(banded, [names.band, names.dominant], names.profile),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ RASTERS_SCHEMA = "file_name string, width int, height int, channels int, pixels
 SAMPLES_SCHEMA = "recording string, idx bigint, amplitude double"
 
 DEFAULT_KEY = "row_id"
-_SMALL_TABLE_FILE_ROWS = 40_000
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -85,9 +85,14 @@ def _numbered(table: DataFrame, key: str, work_dir: str | None) -> DataFrame:
         rows = table.select(F.spark_partition_id().alias("run"), at.alias("at"), row)
         rows = materialize(rows, work_dir)
     runs = with_offsets(rows.groupBy("run").count(), ["run"], "count", "before", work_dir)
+    runs = lookup_table(runs)
     number = (F.col("before") + F.col("at") + 1).alias(key)
-    numbered = rows.join(lookup_table(runs), "run").select(number, "row.*")
-    return materialize(numbered, work_dir, _SMALL_TABLE_FILE_ROWS if is_small(table) else 0)
+    numbered = rows.join(runs, "run").select(number, "row.*")
+    if is_small(table):
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        stretch = math.ceil((runs.agg(F.sum("count")).first()[0] or 1) / cores)
+        numbered = numbered.repartitionById(cores, ((column(key) - 1) / stretch).cast("int"))
+    return materialize(numbered, work_dir)
 
 
 def read_keyed_table(
