@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -42,6 +43,8 @@ _WIDENING = 16
 _LOOKAHEAD = 4
 _COUNTED_BYTES = 16 * 2**20
 _ENCODED_AT_ONCE = 2000
+# Latin letters after at most one space, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class _JsonTokenizer:
@@ -60,22 +63,35 @@ class _JsonTokenizer:
             self.model.normalizer is None
             and splitter.get("type") == "ByteLevel"
             and splitter["use_regex"]
-            and not any(" " in token.content or token.rstrip for token in added)
+            and not splitter["add_prefix_space"]
+            and not any(
+                token.rstrip or token.single_word or re.search(r"[ .,]|\A\w+\Z", token.content)
+                for token in added
+            )
         )
+        spelling = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spelling = {code: spelling(chr(code))[0][0] for code in range(256)}
+        self._merge = self.model.model.tokenize
+
+    def _count_one(self, text: str) -> int:
+        if self.splits_at_spaces and _PLAIN_WORD.fullmatch(text):
+            return len(self._merge(text.translate(self._spelling)))
+        return len(self.model.encode(text, add_special_tokens=False))
 
     def _count_each(self, texts: pa.Array) -> np.ndarray:
         counts = []
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
             some = texts[start : start + _ENCODED_AT_ONCE].to_pylist()
             # One by one, because the library's batch call starts threads beyond the task's core.
-            counts += [len(self.model.encode(text, add_special_tokens=False)) for text in some]
+            counts += map(self._count_one, some)
         return np.array(counts, np.int64)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text.
 
-        The byte-level pattern always breaks before a space that follows a visible character.
-        Where it is in use, each different stretch between such breaks is encoded only once.
+        The byte-level pattern always breaks before a space that follows a visible character, and
+        between a letter and a full stop or comma. Where it is in use, each different stretch
+        between such breaks is encoded only once.
         """
         if not self.splits_at_spaces:
             return self._count_each(texts)
@@ -86,6 +102,8 @@ class _JsonTokenizer:
         visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
         is_break = np.zeros(len(codes) + 1, bool)
         is_break[1:-1] = visible[:-1] & (codes[1:] == 0x20)
+        letter = (codes >= ord("a")) & (codes <= ord("z"))
+        is_break[1:-1] |= letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
         is_break[offsets] = True
         breaks = np.flatnonzero(is_break)
         buffers = pa.py_buffer(breaks), pa.py_buffer(data)
