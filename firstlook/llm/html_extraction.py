@@ -72,8 +72,9 @@ def extract_main_text(
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and reader comments are left out. A page with no text at its host's paths, or without a host,
-    uses its own best container. Null or empty HTML gives the empty text and a null path. Repeated
-    rows all vote and all come back, other columns are ignored, and no rows give no rows.
+    uses its own best container, unless its article is there and empty. Null or empty HTML gives
+    the empty text and a null path. Repeated rows all vote and all come back, other columns are
+    ignored, and no rows give no rows.
     """
     paths = host_paths(pages, url, html) if paths is None else paths
     narrow = pages.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -17,6 +17,8 @@ BLOCKS = HEADINGS | CONTAINERS | frozenset(
     footer header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr
     ul""".split()
 )
+CODE = frozenset("code pre samp".split())
+STYLING = frozenset("b big em font i s small strike strong tt u".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_TEXT = frozenset(
     """aside audio button canvas dialog footer iframe menu nav noscript object script select style
@@ -61,14 +63,16 @@ _NUMBERED = CONTAINERS | {"table", "tr"}
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """``step`` is its part of a path, and ``block`` and ``article`` are itself or its ancestors."""
+    """``step`` is its part of a path; ``block``, ``container`` and ``article`` may be itself."""
 
     tag: str
     parent: _Element | None
     step: str = "body"
     words: frozenset[str] = frozenset()
     block: _Element | None = None
+    container: _Element | None = None
     hidden: bool = False
+    in_code: bool = False
     in_link: bool = False
     in_content: bool = False
     in_header: bool = False
@@ -85,14 +89,15 @@ class PageOutline(HTMLParser):
     """A parsed page. Paths name its containers by tags and classes, as in ``body>div.post``.
 
     Siblings that look alike are told apart by number, as in ``div[2]``, unless their names say
-    that they are passages of one text.
+    that they are passages of one text. The one with the headline is ``div:has(h1)`` instead, so
+    its path is the same however many others come before it.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__()
         root = _Element("body", None)
         root.block = root
-        self._elements, self._current, self._open = [root], root, Counter()
+        self._elements, self._current, self._open = [root], root, defaultdict(list)
         self._runs: list[tuple[int, _Element, str]] = []
         self._block_number = 0
         # The standard parser raises on unknown marked sections and on endless numbers. Browsers
@@ -106,7 +111,7 @@ class PageOutline(HTMLParser):
 
     def _close_through(self, element: _Element) -> None:
         while self._current is not element.parent:
-            self._open[self._current.tag] -= 1
+            self._open[self._current.tag].pop()
             self._current = self._current.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -121,11 +126,13 @@ class PageOutline(HTMLParser):
         element = _Element(tag, parent, tag, hidden=parent.hidden or tag in NEVER_TEXT)
         element.block = element if tag in BLOCKS or tag in NEVER_TEXT else parent.block
         element.in_link, element.links = parent.in_link or tag == "a", int(tag == "a")
+        element.container = element if tag in CONTAINERS else parent.container
+        element.in_code = parent.in_code or parent.tag in CODE
         element.has_headline = tag in ("h1", "main")
         if attrs:
             self._read_attributes(element, dict(attrs))
         self._elements.append(element)
-        self._open[tag] += 1
+        self._open[tag].append(element)
         self._current = element
 
     @staticmethod
@@ -134,7 +141,8 @@ class PageOutline(HTMLParser):
             element.hidden = True
         if _INVISIBLE.search(values.get("style") or ""):
             element.hidden = True
-        if values.keys().isdisjoint(("class", "id", "role")):
+        # Inside a listing, a name such as "comment" only colours the syntax.
+        if element.in_code or values.keys().isdisjoint(("class", "id", "role")):
             return
         classes = (values.get("class") or "").split()
         classes = [name for name in classes if not _INCIDENTAL.match(name)]
@@ -149,10 +157,10 @@ class PageOutline(HTMLParser):
         self._block_number += tag in BLOCKS
         if not self._open[tag]:
             return
-        element = self._current
-        while element.tag != tag:
-            element = element.parent
-        self._close_through(element)
+        element = self._open[tag][-1]
+        # As in a browser, the end of a style does not end a container that began inside it.
+        if tag not in STYLING or element.container is self._current.container:
+            self._close_through(element)
 
     def handle_data(self, data: str) -> None:
         element = self._current
@@ -179,6 +187,7 @@ class PageOutline(HTMLParser):
             wraps = element.has_headline and element.chars >= _WRAPPER_SHARE * root.chars
             is_header = tag == "header" or ("header" in words and not wraps)
             is_furniture = (tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not wraps
+            is_furniture &= not (tag in ("article", "main") and element.has_headline)
             is_menu = element.links >= _MENU_LINKS and element.link_chars >= 0.8 * element.chars
             is_menu &= tag != "p" and not element.article
             element.hidden |= parent.hidden or is_furniture or is_menu
@@ -186,12 +195,17 @@ class PageOutline(HTMLParser):
             element.in_header = (parent.in_header or is_header) and tag not in HEADINGS
 
     def _number_siblings(self) -> None:
-        seen = Counter()
+        look_alikes = defaultdict(list)
         for element in self._elements:
             is_passage = element.tag in PASSAGE_WORDS or not element.words.isdisjoint(PASSAGE_WORDS)
             if element.tag in _NUMBERED and not (is_passage or element.hidden):
-                seen[kin := (element.parent.block, element.step)] += 1
-                element.step += f"[{seen[kin]}]" if seen[kin] > 1 else ""
+                look_alikes[element.parent.block, element.step].append(element)
+        for siblings in look_alikes.values():
+            seen = {True: 0, False: 0}
+            for element in siblings:
+                seen[headed := element.has_headline] += 1
+                element.step += ":has(h1)" if headed and len(siblings) > 1 else ""
+                element.step += f"[{seen[headed]}]" if seen[headed] > 1 else ""
 
     @staticmethod
     def _path(element: _Element | None) -> str:
@@ -225,8 +239,8 @@ class PageOutline(HTMLParser):
                 scores[whole] = max(scores[whole], score)
         return list(dict.fromkeys(self._path(element) for element, _ in scores.most_common(count)))
 
-    def text_at(self, path: str) -> str:
-        """The blocks inside all containers at a path, one per line, without furniture."""
+    def _inside(self, path: str) -> set[_Element]:
+        """The containers at a path and all elements in them, without furniture."""
         steps = path.split(">")
         root, *inner = self._elements
         # How many steps of the path lead to each element, or 0 once it has left the path.
@@ -236,18 +250,26 @@ class PageOutline(HTMLParser):
             if 0 < count < len(steps) and element.block is element:
                 count = count + 1 if element.step == steps[count] else 0
             followed[element] = count
-        runs = (
-            (block, text)
-            for block, element, text in self._runs
-            if followed[element] == len(steps) and not (element.hidden or element.in_header)
-        )
+        reached = (element for element, count in followed.items() if count == len(steps))
+        return {element for element in reached if not (element.hidden or element.in_header)}
+
+    def text_at(self, path: str) -> str:
+        """The blocks inside all containers at a path, one per line, without furniture."""
+        inside = self._inside(path)
+        runs = ((block, text) for block, element, text in self._runs if element in inside)
         blocks = itertools.groupby(runs, lambda run: run[0])
         lines = (" ".join("".join(text for _, text in block).split()) for _, block in blocks)
         return "\n".join(filter(None, lines))
 
     def main_text(self, paths: Sequence[str]) -> tuple[str, str | None]:
-        """The text at the first of ``paths`` that has any, or at the best path; and that path."""
+        """The text at the first of ``paths`` that has any, or at the best path; and that path.
+
+        If one of ``paths`` leads to an empty container that is named as content, there is no text.
+        """
         for path in paths:
             if text := self.text_at(path):
                 return text, path
+        for path in paths:
+            if any(element.in_content for element in self._inside(path)):
+                return "", path
         return next(((self.text_at(path), path) for path in self.best_paths(1)), ("", None))

@@ -59,6 +59,19 @@ CASES = {
     "layout table": (f"<table><tr><td>Hello<td><p>{BODY}<tr><td>A<td>Imprint</table>", BODY),
     "passages": (f"<div class=text><p>{BODY}</div><div class=text>End</div>", f"{BODY}\nEnd"),
     "unmarked menu": (f"<div><a>One</a> <a>Two</a> <a>Three</a></div><p>{BODY}", BODY),
+    "highlighted code": (
+        '<article><pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>',
+        "x = 1 # one",
+    ),
+    "article named like furniture": (
+        f'<article class="comments-open"><h1>T</h1><p>Short</article><div id=comments>{BODY}</div>',
+        "T\nShort",
+    ),
+    "misnested inline element": (
+        f"<font><article><h1>T</h1><p>{BODY}</font><p>End</article><div>Imprint</div>",
+        f"T\n{BODY}\nEnd",
+    ),
+    "many stray end tags": ("<b><div>" + "<i>" * 20_000 + "</b>" * 20_000 + "deep", "deep"),
     "cut off": ("<![odd[x]]><article><p>Kept</p><p>too<a href=", "Kept\ntoo"),
     "only furniture": ("<nav>Home</nav><footer>Imprint</footer>", ""),
     "endless number": (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
@@ -115,6 +128,22 @@ def test_each_template_of_a_host_gets_its_own_path(spark):
     assert_rows(extracted.drop("url"), [(n, BODY, path) for n, path in enumerate(paths)])
 
 
+def test_an_occasional_notice_does_not_shift_the_winning_path(spark):
+    def page(notice: str) -> str:
+        return f"<div>Hello</div>{notice}<div><h1>T</h1><p>{BODY}</div><div>Imprint</div>"
+
+    notices = ["<div>Closed on Monday</div>", *[""] * 5]
+    pages = [(n, "http://shop.example/", page(notice)) for n, notice in enumerate(notices)]
+    extracted = html_extraction.extract_main_text(literal_table(spark, pages, PAGE_SCHEMA))
+    assert rows(extracted.select("text", "path")) == [(f"T\n{BODY}", "body>div:has(h1)")] * 6
+
+
+def test_an_empty_article_is_not_replaced_with_its_surroundings():
+    page = "<div>Hello</div><div class=story></div><div class=gap></div>"
+    assert PageOutline(page).main_text(["body>div.story"]) == ("", "body>div.story")
+    assert PageOutline(page).main_text(["body>div.gap"]) == ("Hello", "body>div")
+
+
 def test_the_query_returns_each_article(spark, data_dir):
     expected = []
     for row in stored(data_dir, "pages"):
