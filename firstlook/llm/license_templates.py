@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 # What a licence asks of someone who reuses the text, from least to most.
 TERMS = ["public-domain", "permissive", "copyleft", "unknown", "restricted", "reserved"]
+# The conditions of Creative Commons licences, as their versions have spelled them.
+_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
 
 
 @dataclass(frozen=True)
@@ -20,32 +28,38 @@ class Family:
 
 def _gnu(name: str, title: str, versions: tuple[str, ...]) -> Family:
     titles = [title, f"GNU {name}", f"{name} license"]
+    short_notices = [f"Licensed under the {name}.", f"Released under the {name}."]
     for version in versions:
         short = version.removesuffix(".0")
         titles += [f"{title}, version {short}", f"{name}v{short}", f"{name}-{version}"]
+        short_notices.append(f"{name}v{short}")
     notice = (
         "This program is free software: you can redistribute it and/or modify it under the terms"
         f" of the {title} as published by the Free Software Foundation."
     )
-    return Family(name, "copyleft", tuple(titles), (notice,))
+    return Family(name, "copyleft", tuple(titles), (notice, *short_notices))
 
 
-def _creative_commons(code: str, conditions: str, terms: str) -> Family:
+def _creative_commons(code: str, terms: str) -> Family:
+    spellings = itertools.product(*(_CONDITIONS[part] for part in code.split("-")))
     forms = (
         f"CC {code}",
-        f"Creative Commons {conditions}",
+        *(f"Creative Commons {'-'.join(conditions)}" for conditions in spellings),
         f"creativecommons.org/licenses/{code.lower()}",
     )
-    endings = ("2.0", "3.0", "4.0", "license")
-    return Family(f"CC-{code}", terms, tuple(f"{form} {end}" for form in forms for end in endings))
+    titles = [f"{form} {end}" for form in forms for end in ("2.0", "2.5", "3.0", "4.0", "license")]
+    # "CC BY" alone also occurs in everyday sentences.
+    bare_code = () if code == "BY" else (f"CC {code}",)
+    return Family(f"CC-{code}", terms, tuple(titles), bare_code)
 
 
 FAMILIES = (
     Family(
         "MIT",
         "permissive",
-        ("MIT License", "MIT Licence", "License: MIT", "Identifier: MIT", "Expat License"),
+        ("MIT License", "License: MIT", "Identifier: MIT", "Expat License"),
         (
+            "Licensed under MIT.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software and associated documentation files.",
             "The above copyright notice and this permission notice shall be included in all copies"
@@ -55,7 +69,13 @@ FAMILIES = (
     Family(
         "Apache",
         "permissive",
-        ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
+        (
+            "Apache License, Version 2.0",
+            "Apache License",
+            "Apache-2.0",
+            "Apache 2 License",
+            "Apache Software License",
+        ),
         (
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
             "Licensed to the Apache Software Foundation (ASF) under one or more contributor license"
@@ -82,6 +102,7 @@ FAMILIES = (
             " or without fee is hereby granted.",
         ),
     ),
+    Family("Boost", "permissive", ("Boost Software License", "BSL-1.0")),
     _gnu("GPL", "GNU General Public License", ("2.0", "3.0")),
     _gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
     _gnu("AGPL", "GNU Affero General Public License", ("3.0",)),
@@ -93,12 +114,12 @@ FAMILIES = (
         ("If a copy of the MPL was not distributed with this file, You can obtain one.",),
     ),
     Family("EPL", "copyleft", ("Eclipse Public License", "EPL-1.0", "EPL-2.0")),
-    _creative_commons("BY", "Attribution", "permissive"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
-    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+    _creative_commons("BY", "permissive"),
+    _creative_commons("BY-SA", "copyleft"),
+    _creative_commons("BY-ND", "restricted"),
+    _creative_commons("BY-NC", "restricted"),
+    _creative_commons("BY-NC-SA", "restricted"),
+    _creative_commons("BY-NC-ND", "restricted"),
     Family(
         "Public-Domain",
         "public-domain",
@@ -107,6 +128,7 @@ FAMILIES = (
             "This is free and unencumbered software released into the public domain.",
             "This work is dedicated to the public domain.",
             "This work is in the public domain.",
+            "creativecommons.org/publicdomain/zero",
         ),
     ),
     Family(

@@ -48,11 +48,15 @@ _EPOCHS, _BATCH, _LEARNING_RATE, _DECAY = 8, 64, 0.5, 1e-4
 
 # Letters and digits in lower case, other ASCII as 0, and the bytes of other characters unchanged.
 _FOLDED = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
+# UTF-8 for the spaces, punctuation and symbols from U+0080 to U+00BF and from U+2000 to U+303F,
+# and for the byte order mark.
+_TYPOGRAPHY = re.compile(rb"\xc2.|\xe2..|\xe3\x80.|\xef\xbb\xbf")
 
 
 def _ngrams(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Paragraph and hash of every word n-gram of the paragraphs between ``offsets``."""
-    folded = data.translate(_FOLDED)
+    blanked = _TYPOGRAPHY.sub(lambda symbol: bytes(len(symbol[0])), data)
+    folded = blanked.translate(_FOLDED).replace(b"licenc", b"licens")
     words = Words.find(np.frombuffer(folded, np.uint8) > 0, offsets)
     owners, hashes = zip(*words.ngrams(words.hashes(folded), LONGEST_NGRAM))
     return np.concatenate(owners), np.concatenate(hashes)

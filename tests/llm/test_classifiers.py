@@ -114,6 +114,15 @@ NOTICES = {
     "See https://creativecommons.org/licenses/by/4.0/ for details.": ["CC-BY"],
     "Use either the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
     "© 2020 Kalomi Ltd. ALL RIGHTS RESERVED.": ["Proprietary"],
+    "Shared under the “MIT License”.": ["MIT"],
+    "Maps are CC BY‑SA 4.0.": ["CC-BY-SA"],
+    "©2021 Kalomi—All rights reserved…": ["Proprietary"],
+    "See the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.": ["CC-BY-NC-ND"],
+    "Photo by Kalomi (CC BY-NC)": ["CC-BY-NC"],
+    "Fonts: GNU General Public Licence v3": ["GPL"],
+    "The game is GPLv3.": ["GPL"],
+    "Distributed under the Boost Software License, Version 1.0.": ["Boost"],
+    "Please send a cc by mail.": [],
     "Released under the Quivel Research License 7.": ["Unknown"],
     "The pilot's license was renewed in general public view.": [],
     "She read the apache chapter mit Freude.": [],
