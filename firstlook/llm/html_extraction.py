@@ -3,12 +3,13 @@
 A page alone can mislead: a short article loses to a long column of teasers. But a site uses few
 templates. So every page votes for the path of its best container, with numbers and incidental
 class names taken out, and is then extracted again at the paths that won on its host. The votes
-are counted before they are shuffled, so a dominant host is as cheap as any other.
+are counted before they are shuffled, so a dominant host is as cheap as any other. A host may have
+any number of winners, since a page is given only those among its own containers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,13 @@ from firstlook.functions.columns import column
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.page_outline import PageOutline
 from firstlook.lookups import Lookup
-from firstlook.operators.ranking import top_per_group
+from firstlook.scratch import lookup_table, materialize
 
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _PAGES_AT_ONCE = 256
 # A page's ballot names this many containers; the best gets the vote and the others lose.
 _CONTENDERS = 8
+_MIN_VOTES = 2
 
 
 def host_of(url: Column) -> Column:
@@ -32,32 +34,63 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST_PATTERN, 1)), F.lit(""))
 
 
-def host_paths(
-    pages: DataFrame, url: str = "url", html: str = "html", max_paths: int = 12, min_votes: int = 2
-) -> DataFrame:
-    """``(host, pages, paths)``: each host's winning paths, best first, and the votes behind them.
+def _ballots(hosted: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """For each page with a host, its best ``paths`` and the ``checksums`` of all that it has."""
 
-    A path needs ``min_votes`` and a majority of the pages on which it contended, so each template
-    of a host gets its own winner. Winners are ordered by that share, smoothed so that few votes
-    count for less, and then by their text. Pages without text or without a host do not vote.
-    """
+    def ballot(texts: pa.Array) -> list[tuple]:
+        outlines = map(PageOutline, texts.to_pylist())
+        return list(zip(*((one.best_paths(_CONTENDERS), one.path_checksums()) for one in outlines)))
+
+    added = "paths array<string>, checksums array<long>"
+    return map_column(hosted.dropna(subset="host"), F.col("html"), keep, added, lambda: ballot)
 
-    def ballot(texts: pa.Array) -> list[list[list[str]]]:
-        return [[PageOutline(text).best_paths(_CONTENDERS) for text in texts.to_pylist()]]
 
+def _winners(ballots: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
     votes, contests = F.col("votes"), F.col("contests")
-    hosted = pages.select(host_of(column(url)).alias("host"), column(html).alias("html")).dropna()
-    winners = (
-        map_column(hosted, whole_text("html"), ["host"], "paths array<string>", lambda: ballot)
-        .select("host", F.posexplode("paths").alias("place", "path"))
+    return (
+        ballots.select("host", F.posexplode("paths").alias("place", "path"))
         .groupBy("host", "path")
         .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("contests"))
         .where((votes >= min_votes) & (2 * votes > contests))
+        .select("host", "path", "votes", (votes / (contests + 2)).alias("share"))
+    )
+
+
+def host_paths(
+    pages: DataFrame, url: str = "url", html: str = "html", *, min_votes: int = _MIN_VOTES
+) -> DataFrame:
+    """``(host, path, votes, share)`` for every winning path of every host.
+
+    A path needs ``min_votes`` and a majority of the pages on which it contended, so each template
+    of a host gets its own winner. ``share`` is that majority, smoothed so that few votes count for
+    less. Pages without text or without a host do not vote.
+    """
+    hosted = pages.select(host_of(column(url)).alias("host"), whole_text(html).alias("html"))
+    return _winners(_ballots(hosted, ["host"]), min_votes)
+
+
+def _page_paths(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """``(host, page, paths, copies)``: the winners that a page has, by share and then by text.
+
+    A page whose own best path comes first needs no guidance and gets no row. Equal hashes can only
+    add a winner that the page lacks, which finds nothing there.
+    """
+    winners = lookup_table(winners.withColumn("checksum", F.crc32(F.col("path").cast("binary"))))
+    own = ballots.select(
+        "host", "page", F.get("paths", 0).alias("best"), F.explode("checksums").alias("checksum")
+    )
+    ranked = F.sort_array(F.collect_set(F.struct(-F.col("share"), "path")))
+    return (
+        own.join(winners, ["host", "checksum"])
+        .groupBy("host", "page")
+        .agg(
+            ranked["path"].alias("paths"),
+            (F.count("*") / F.size(ranked)).alias("copies"),
+            F.collect_set(F.coalesce("best", F.lit(""))).alias("best"),
+        )
+        .where(F.slice("paths", 1, 1) != F.col("best"))
+        .drop("best")
     )
-    order = [F.desc(votes / (contests + 2)), F.col("path")]
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "path")))
-    by_host = top_per_group(winners, ["host"], order, max_paths).groupBy("host")
-    return by_host.agg(F.sum(votes).alias("pages"), ranked["path"].alias("paths"))
 
 
 def extract_main_text(
@@ -76,14 +109,15 @@ def extract_main_text(
     the empty text and a null path. Repeated rows all vote and all come back, other columns are
     ignored, and no rows give no rows.
     """
-    paths = host_paths(pages, url, html) if paths is None else paths
     narrow = pages.select(
         column(key).alias("page_id"), column(url).alias("url"), whole_text(html).alias("html")
     )
-    hosted = narrow.withColumn("host", host_of(F.col("url")))
-    # Pages without a host match no winner; each gets a name of its own, so that they spread out.
-    hosted = hosted.withColumn("host", F.coalesce("host", F.concat(F.lit("/"), F.hash("page_id"))))
-    guided = Lookup(paths, ["host"], F.col("pages")).attach(hosted, F.col("page_id"))
+    # Keys may be null or repeated, so a page is known by its whole row.
+    identity = {"host": host_of(F.col("url")), "page": F.xxhash64(*narrow.columns)}
+    hosted, on = narrow.withColumns(identity), list(identity)
+    ballots = materialize(_ballots(hosted, on))
+    guidance = _page_paths(ballots, _winners(ballots) if paths is None else paths)
+    guided = Lookup(guidance, on, F.col("copies")).attach(hosted, F.col("page_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _PAGES_AT_ONCE):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -215,6 +216,18 @@ class PageOutline(HTMLParser):
             element = element.parent
         return ">".join(reversed(steps))
 
+    def path_checksums(self) -> list[int]:
+        """The distinct CRC-32s of the paths of the body and of all containers but furniture.
+
+        Each continues that of its parent, as the paths themselves grow with the square of depth.
+        """
+        root, *inner = self._elements
+        sums = {root: zlib.crc32(root.step.encode())}
+        for element in inner:
+            if element.block is element and not element.hidden:
+                sums[element] = zlib.crc32(f">{element.step}".encode(), sums[element.parent.block])
+        return sorted({crc for one, crc in sums.items() if one is root or one.tag in CONTAINERS})
+
     def best_paths(self, count: int) -> list[str]:
         """The paths of the containers that hold the most unlinked text most closely, best first.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+import string
+import zlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from firstlook import lookups
+from firstlook import lookups, scratch
 from firstlook.llm import html_extraction, queries
 from firstlook.llm.page_outline import PageOutline
 from firstlook.scratch import literal_table
@@ -116,7 +118,30 @@ def test_the_host_overrules_a_misleading_page(spark, monkeypatch, broadcast_byte
     table = literal_table(spark, pages, PAGE_SCHEMA).withColumn("host", F.lit("clash"))
     extracted = html_extraction.extract_main_text(table)
     assert_rows(extracted.drop("path"), [(*row[:2], text) for row, text in zip(pages, texts)])
-    assert rows(html_extraction.host_paths(table)) == [("news.example", 7, ["body>div.left.n"])]
+    winner = ("news.example", "body>div.left.n", 7, 7 / 11)
+    assert rows(html_extraction.host_paths(table)) == [winner]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.BROADCAST_BYTES])
+def test_a_host_with_many_layouts_keeps_every_winner(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
+    pages, expected = [], []
+    for name in string.ascii_lowercase:
+        for text in ["Short.", *[BODY * 3] * 3]:
+            columns = f"<div class=left><p>{text}</div><div class=right><p>{BODY}</div>"
+            pages.append((None, "http://a.example/", f'<div class="page x{name}">{columns}</div>'))
+            expected.append((text, f"body>div.page.x{name}>div.left"))
+    table = literal_table(spark, pages, PAGE_SCHEMA)
+    for paths in (None, html_extraction.host_paths(table)):
+        extracted = html_extraction.extract_main_text(table, paths=paths)
+        assert_rows(extracted.select("text", "path"), expected)
+
+
+def test_checksums_are_those_of_the_container_paths():
+    page = "<nav><div>Home</div></nav><span><div class=a><ul><li><section></section></ul></div>"
+    paths = [b"body", b"body>div.a", b"body>div.a>ul>li>section"]
+    assert PageOutline(page).path_checksums() == sorted(map(zlib.crc32, paths))
 
 
 def test_each_template_of_a_host_gets_its_own_path(spark):
