@@ -21,7 +21,7 @@ from firstlook.lookups import Lookup, left_join
 from firstlook.operators.ranking import with_position
 from firstlook.partitioning import spread
 from firstlook.queries.datasets import table_path
-from firstlook.scratch import materialize
+from firstlook.scratch import materialize, new_folder
 from firstlook.sources.tables import read_parquet
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -70,10 +70,10 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     size = mixing.word_count(F.col("text")).alias("size")
-    sized = materialize(read(spark, data_dir, "documents").select("doc_id", "source", size))
-    weights = cyclic_weights(sized)
-    mix = mixing.mix_sources(sized, weights, MIX_SHARE, MAX_REPEATS, size=F.col("size"))
-    copies = mix.rows.groupBy(*sized.columns).agg((F.max("epoch") + 1).alias("copies"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sized = materialize(docs.select("doc_id", "source", size))
+    mix = mixing.mix_sources(docs, cyclic_weights(sized), MIX_SHARE, MAX_REPEATS)
+    copies = mix.rows.groupBy("doc_id", "source", size).agg((F.max("epoch") + 1).alias("copies"))
     counted = left_join(sized, copies, sized.columns).fillna({"copies": 0})
     targets = Lookup(mix.targets, ["source"], F.col("documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -103,15 +103,18 @@ FROM cut
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 contiguous shards of nearly equal bytes, with its checksum."""
-    narrow = read(spark, data_dir, "documents").select(
-        "doc_id",
-        sharding.stored_bytes(F.col("text")).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    sharded = sharding.assign_shards(materialize(narrow), SHARDS, size=F.col("size"))
+    """Each document's place in 16 contiguous shards of nearly equal bytes, with its checksum.
+
+    The shards are written to a new shared folder; sizes and checksums are those of the texts there.
+    """
+    sharded = sharding.assign_shards(read(spark, data_dir, "documents"), SHARDS)
+    folder = new_folder(spark, "shards")
+    sharding.write_shards(sharded, folder)
+    written = spark.read.schema(sharded.schema).parquet(folder)
+    size = sharding.stored_bytes(F.col("text")).alias("size")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return written.select("doc_id", size, checksum, law, "shard", "slot", grown)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

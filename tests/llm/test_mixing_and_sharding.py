@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -101,15 +102,32 @@ def test_sources_that_share_a_colour_keep_their_own_targets(spark, monkeypatch):
     assert {row[3] for row in mixed} == {0, 1}
 
 
+def test_the_mix_query_mixes_whole_texts(spark, data_dir):
+    with mock.patch.object(mixing, "Mix", wraps=mixing.Mix) as made:
+        result = queries.source_mix(spark, data_dir)
+    texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
+    copies = rows(result.select("doc_id", "copies"))
+    expected = [(key, texts[key]) for key, count in copies for _ in range(count)]
+    assert_rows(made.call_args.args[0].select("doc_id", "text"), expected)
+
+
+def test_the_shard_query_reports_on_written_texts(spark, data_dir):
+    files = queries.balanced_shards(spark, data_dir).inputFiles()
+    assert {name.split("/")[-2] for name in files} == {f"shard={n}" for n in range(queries.SHARDS)}
+    texts = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
+    assert_rows(spark.read.parquet(*files).select("doc_id", "text"), texts)
+
+
 def test_shards_match_a_running_sum(spark, data_dir):
-    result = queries.balanced_shards(spark, data_dir)
+    with mock.patch.object(sharding, "write_shards", wraps=sharding.write_shards) as write:
+        result = queries.balanced_shards(spark, data_dir)
     expected = run_sql(data_dir, queries.BALANCED_SHARDS_SQL)
     assert_rows(result.select(*expected.column_names), expected)
     sums = [
         (row["doc_id"], zlib.crc32(row["text"].encode())) for row in stored(data_dir, "documents")
     ]
     assert_rows(result.select("doc_id", "text_crc32"), sums)
-    assert plan_of(result).count("Exchange") == 1
+    assert (plan_of(write.call_args.args[0]) + plan_of(result)).count("Exchange") == 1
 
 
 def test_written_shards_hold_odd_rows_in_order(spark, tmp_path):
