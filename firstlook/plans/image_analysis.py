@@ -16,7 +16,7 @@ from firstlook.sources.files import read_files
 from firstlook.sources.pictures import decode_pictures, measure_pictures
 from firstlook.sources.sinks import write_csv_table, write_json_report, write_parquet_table
 
-# Thumbnails are resampled from at most this many evenly spaced pixels a side.
+# A picture is averaged down to at most this many pixels a side before its thumbnail is resampled.
 _DECODED_SIDE = 2048
 
 

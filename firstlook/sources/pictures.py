@@ -36,7 +36,7 @@ def decode_pictures(files: DataFrame, max_side: int = _FULL_SIZE) -> DataFrame:
     """Replace ``content`` with ``width``, ``height``, ``channels`` and ``pixels``.
 
     All four are null for an unreadable file. A raster has to fit a task's memory; ``max_side``
-    thins out the pixels of larger pictures.
+    reduces larger pictures by averaging over all their pixels.
     """
     fields = "width int, height int, channels int, pixels binary"
     return _replace_content(files, "PictureDecoder$Raster", fields, F.lit(max_side))

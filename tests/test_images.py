@@ -61,6 +61,16 @@ def test_a_huge_picture_is_measured_whole_and_can_be_thinned_out(spark):
     assert rows(decode_pictures(files, max_side=2)) == [(2, 2, 1, bytes([40, 40, 100, 100]))]
 
 
+def test_a_reduced_picture_is_the_mean_of_all_its_pixels(spark):
+    stripes = np.tile([0, 200], (8, 4))[:, :, None]
+    noise = np.random.default_rng(3).integers(256, size=(7, 11, 3))
+    means = noise.repeat(4, 0).repeat(4, 1).reshape(4, 7, 4, 11, 3).mean((1, 3))
+    files = file_table({"stripes": png_file(stripes), "noise": png_file(noise)})
+    reduced = decode_pictures(spark.createDataFrame(files), max_side=4).drop("modified_at")
+    expected = [raster("stripes", np.full((4, 4, 1), 100)), raster("noise", means.round())]
+    assert_rows(reduced, expected)
+
+
 def test_measuring_while_decoding_follows_the_definition(spark):
     pictures = {str(n): np.random.default_rng(n).integers(256, size=(7, 9, n)) for n in (1, 3, 4)}
     files = spark.createDataFrame(file_table({name: png_file(p) for name, p in pictures.items()}))
