@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from firstlook import filesystem
 from firstlook.partitioning import spread
 from firstlook.scratch import materialize
-from firstlook.sources.jvm_functions import call_java
+from firstlook.sources.jvm_functions import call_java, flat_map_java
 
 MAX_FILES_PER_BATCH = 10_000
 _TASK_BYTES = 128 * 2**20
@@ -41,8 +41,8 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """
     filesystem.require(spark, folder)
     uri = F.lit(filesystem.locate(spark, folder)[1].toUri().toString())
-    entries = call_java(spark, "FileAccess$Listing", f"array<{_ENTRY}>", uri)
-    listing = materialize(spark.range(0, 1, numPartitions=1).select(F.inline(entries)))
+    folders = spark.range(0, 1, numPartitions=1).select(uri)
+    listing = materialize(flat_map_java(folders, "FileAccess$Listing", _ENTRY))
     name, ending = F.col("file_name"), re.split(r"[*?\]]", glob)[-1]
     matched = name.rlike(rf"\A{fnmatch.translate(glob)}\z")
     return listing.withColumns(

@@ -10,9 +10,10 @@ import io
 import threading
 import uuid
 import zipfile
+from functools import lru_cache
 from importlib import resources
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -23,6 +24,7 @@ from firstlook.scratch import session_folder
 _REGISTRATION = threading.Lock()
 
 
+@lru_cache(maxsize=8)
 def _compile(spark: SparkSession, source_file: str):
     """A class loader for one source file, whose classes the executors can load as well."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
@@ -37,6 +39,18 @@ def _compile(spark: SparkSession, source_file: str):
     return compiler.getClassLoader()
 
 
+def _instance(spark: SparkSession, function: str):
+    loader = _compile(spark, f"{function.partition('$')[0]}.java")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.util.ReflectionUtils.newInstance(
+        loader.loadClass(f"firstlook.{function}"), settings
+    )
+
+
+def _java_type(spark: SparkSession, ddl: str):
+    return spark._jsparkSession.parseDataType(DataType.fromDDL(ddl).json())
+
+
 def call_java(spark: SparkSession, function: str, result_type: str, *arguments: Column) -> Column:
     """Call the nested class ``function``, written ``File$Class``, of a source file in this package.
 
@@ -45,11 +59,15 @@ def call_java(spark: SparkSession, function: str, result_type: str, *arguments:
     name = f"firstlook_{function.replace('$', '_').lower()}"
     with _REGISTRATION:
         if not spark.catalog.functionExists(name):
-            loader = _compile(spark, f"{function.partition('$')[0]}.java")
-            session = spark._jsparkSession
-            instance = spark._jvm.org.apache.hadoop.util.ReflectionUtils.newInstance(
-                loader.loadClass(f"firstlook.{function}"), session.sessionState().newHadoopConf()
-            )
-            returns = session.parseDataType(DataType.fromDDL(result_type).json())
-            session.udf().register(name, instance, returns)
+            instance, returns = _instance(spark, function), _java_type(spark, result_type)
+            spark._jsparkSession.udf().register(name, instance, returns)
     return F.call_udf(name, *arguments)
+
+
+def flat_map_java(rows: DataFrame, function: str, schema: str) -> DataFrame:
+    """Like ``call_java``, for a class that turns each row into a stream of rows of ``schema``."""
+    spark = rows.sparkSession
+    with _REGISTRATION:
+        instance = _instance(spark, function)
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.row(_java_type(spark, schema))
+    return DataFrame(rows._jdf.flatMap(instance, encoder), spark)

@@ -5,16 +5,30 @@ from __future__ import annotations
 import csv
 import io
 import random
+from unittest import mock
 
 import pytest
 
 from firstlook import cli
 from firstlook.plans.ingest import csv_cells, ingest_csv, load_any_csv
+from firstlook.scratch import materialize
 from firstlook.sources import csv_folders, csv_tables
+from firstlook.sources.files import list_files
 from firstlook.sources.tables import read_csv_table
 from tests.support import assert_rows, folder_of, rows
 
 
+def test_a_listing_is_never_gathered_into_one_row(spark, tmp_path):
+    contents = {f"{n}.csv": b"x" * n for n in range(300)}
+    folder = folder_of(tmp_path / "in", contents)
+    (tmp_path / "in" / "inner").mkdir()
+    with mock.patch("firstlook.sources.files.materialize", wraps=materialize) as store:
+        listing = list_files(spark, folder).select("file_name", "size_bytes")
+    assert_rows(listing, [(name, len(content)) for name, content in contents.items()])
+    assert "Generate" not in store.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert rows(list_files(spark, f"{folder}/inner")) == []
+
+
 def test_every_name_is_listed_and_read(spark, tmp_path):
     names = ["a.csv", "_b.csv", ".c.csv", "d: e [1].csv.csv", "f.CSV", ".a.csv.crc"]
     folder = folder_of(tmp_path / "in", dict.fromkeys(names, b"n\n1\n") | {"empty.csv": b""})
