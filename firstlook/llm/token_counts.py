@@ -11,14 +11,10 @@ such a boundary is tried again with a wider overlap, and in the end its two chun
 from __future__ import annotations
 
 import functools
-import json
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,124 +25,17 @@ from firstlook.llm.batches import (
     map_column,
     rebatch,
     split_off_giants,
-    text_bytes,
     whole_text,
 )
-from firstlook.llm.vocabularies import joinable_pairs, share_vocabulary, text_pieces
+from firstlook.llm.tokenizing import load_tokenizer
+from firstlook.llm.vocabularies import share_vocabulary
 from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 128
 _WIDENING = 16
-# How far a pre-tokenizer's pattern may look beyond the end of a match.
-_LOOKAHEAD = 4
 _COUNTED_BYTES = 16 * 2**20
-_ENCODED_AT_ONCE = 2000
-# Latin letters after at most one space, which the byte-level pattern never splits.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-
-
-class _JsonTokenizer:
-    """A ``.json`` file of the tokenizers library."""
-
-    def __init__(self, file: bytes) -> None:
-        self.model = tokenizers.Tokenizer.from_buffer(file)
-        self.model.no_truncation()
-        self.model.no_padding()
-        added = self.model.get_added_tokens_decoder().values()
-        # A special string that the end of a chunk cuts through changes the tokens around it.
-        self.margin = _LOOKAHEAD + max((len(token.content) for token in added), default=0)
-        splitter = self.model.pre_tokenizer
-        splitter = json.loads(splitter.__getstate__()) if splitter else {}
-        self.splits_at_spaces = (
-            self.model.normalizer is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter["use_regex"]
-            and not splitter["add_prefix_space"]
-            and not any(
-                token.rstrip or token.single_word or re.search(r"[ .,]|\A\w+\Z", token.content)
-                for token in added
-            )
-        )
-        spelling = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._spelling = {code: spelling(chr(code))[0][0] for code in range(256)}
-        self._merge = self.model.model.tokenize
-
-    def _count_one(self, text: str) -> int:
-        if self.splits_at_spaces and _PLAIN_WORD.fullmatch(text):
-            return len(self._merge(text.translate(self._spelling)))
-        return len(self.model.encode(text, add_special_tokens=False))
-
-    def _count_each(self, texts: pa.Array) -> np.ndarray:
-        counts = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_pylist()
-            # One by one, because the library's batch call starts threads beyond the task's core.
-            counts += map(self._count_one, some)
-        return np.array(counts, np.int64)
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text.
-
-        The byte-level pattern always breaks before a space that follows a visible character, and
-        between a letter and a full stop or comma. Where it is in use, each different stretch
-        between such breaks is encoded only once.
-        """
-        if not self.splits_at_spaces:
-            return self._count_each(texts)
-        data, offsets = text_bytes(texts)
-        codes = np.frombuffer(data, np.uint8)
-        # The last byte of a visible ASCII character, or of any from U+00C0 to U+07FF.
-        visible = (codes > 0x20) & (codes < 0x7F)
-        visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
-        is_break = np.zeros(len(codes) + 1, bool)
-        is_break[1:-1] = visible[:-1] & (codes[1:] == 0x20)
-        letter = (codes >= ord("a")) & (codes <= ord("z"))
-        is_break[1:-1] |= letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
-        is_break[offsets] = True
-        breaks = np.flatnonzero(is_break)
-        buffers = pa.py_buffer(breaks), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(breaks) - 1, *buffers).dictionary_encode()
-        before = np.zeros(len(breaks), np.int64)
-        np.cumsum(self._count_each(words.dictionary)[words.indices.to_numpy()], out=before[1:])
-        return np.diff(before[np.searchsorted(breaks, offsets)])
-
-    def encode(self, text: str) -> tuple[list[int], list[int], list[bool]]:
-        """For each token: its id, its first character, and whether it starts at a stable place."""
-        encoding = self.model.encode(text, add_special_tokens=False)
-        words = encoding.word_ids
-        stable = [word != before for before, word in zip([None, *words], words)]
-        return encoding.ids, [start for start, _ in encoding.offsets], stable
-
-
-class _PieceTokenizer:
-    """A ``.model`` file of the sentencepiece library, with the methods of ``_JsonTokenizer``."""
-
-    def __init__(self, file: bytes) -> None:
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=file)
-        self.pieces = text_pieces(self.model)
-        self.joinable = joinable_pairs(self.pieces)
-        self.margin = _LOOKAHEAD + max(map(len, self.pieces))
-
-    def count(self, texts: pa.Array) -> list[int]:
-        return [len(self.model.encode(text.as_py(), return_type="numpy")) for text in texts]
-
-    def encode(self, text: str) -> tuple[list[int], list[int], list[bool]]:
-        encoding = self.model.encode(text, return_type="offset_mapping")
-        pieces = encoding["pieces"]
-        stable = [
-            before in self.pieces
-            and piece in self.pieces
-            and before[-1] + piece[0] not in self.joinable
-            for before, piece in zip(["", *pieces], pieces)
-        ]
-        return encoding["ids"], [start for start, _ in encoding["offsets"]], stable
-
-
-def _load(shared: Broadcast) -> _JsonTokenizer | _PieceTokenizer:
-    is_json = shared.value.lstrip().startswith(b"{")
-    return (_JsonTokenizer if is_json else _PieceTokenizer)(shared.value)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +60,7 @@ def _seam_sides(pending: DataFrame, shared: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in rebatch(batches, 1):
-            tokenizer = tokenizer or _load(shared)
+            tokenizer = tokenizer or load_tokenizer(shared)
             (chunk,) = batch.to_pylist()
             ids, starts, stable = tokenizer.encode(chunk["window"])
             places = np.array(starts, np.int64) + chunk["before"]["at"] - chunk["before"]["overlap"]
@@ -258,14 +147,14 @@ def count_tokens(
     The tokenizer is a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece. The count
     is that library's own, without added special tokens, truncation or padding. Null counts as the
     empty text. Every row is counted by itself, so repeated rows and null or repeated keys all come
-    back. No rows give no rows.
+    back. An input column named ``n_tokens`` is replaced. No rows give no rows.
     """
     if chunk_chars < 2 or overlap_chars < 1:
         raise ValueError("chunks need two characters and overlaps one")
     shared = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def make_kernel() -> Kernel:
-        tokenizer = _load(shared)
+        tokenizer = load_tokenizer(shared)
         return lambda texts: [tokenizer.count(texts)]
 
     keep = carried(docs, keep, ["n_tokens"])
