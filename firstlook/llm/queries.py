@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from firstlook.llm import (
     html_extraction,
     licenses,
     mixing,
+    packing,
     quality,
     sentence_pieces,
     sharding,
@@ -17,6 +22,7 @@ from firstlook.llm import (
     token_counts,
     top_k,
 )
+from firstlook.llm.batches import map_column
 from firstlook.lookups import Lookup, left_join
 from firstlook.operators.ranking import with_position
 from firstlook.partitioning import spread
@@ -31,6 +37,7 @@ SHARDS = 16
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIX_SHARE, MAX_REPEATS = 1.0, 3
+SEQUENCE_TOKENS, END_ID = 1024, 2
 
 
 def use_all_cores(table: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -182,3 +189,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_quality_model(spark, data_dir)
     scored = quality.score_quality(docs, model, QUALITY_THRESHOLD, keep=["doc_id"])
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and its checksum there."""
+    docs = use_all_cores(read(spark, data_dir, "documents"))
+    packed = packing.pack_documents(docs, BYTE_TOKENIZER, SEQUENCE_TOKENS, END_ID)
+    pieces = packed.sequences.select("sequence_id", "ids", F.inline("pieces"))
+    id_type, width = packed.id_type, packed.id_type.itemsize
+    own_ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
+
+    def checksums(slices: pa.Array) -> list[list[int]]:
+        arrays = (np.frombuffer(ids, id_type) for ids in slices.to_pylist())
+        return [[zlib.crc32(ids.astype("<u4")) for ids in arrays]]
+
+    piece, place = ["doc_id", "piece", "start", "length"], ["sequence_id", "offset"]
+    summed = map_column(pieces, own_ids, [*piece, *place], "ids_crc32 long", lambda: checksums)
+    return summed.select(*piece, "ids_crc32", *place)
