@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 
@@ -79,3 +80,20 @@ def smallest_reachable(nodes, links) -> dict:
 def plan_of(df) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def plain_runs(words: list, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """Every run's ``(start, length, period)``, by trying each period at each place."""
+    codes, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        breaks = np.flatnonzero(np.r_[True, codes[period:] != codes[:-period], True])
+        lengths = np.diff(breaks) - 1 + period
+        for at in np.flatnonzero(lengths >= max(min_words, 2 * period)):
+            periods.setdefault((int(breaks[at]), int(lengths[at])), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda r: r[::2])
+
+
+def plain_collapse(words: list[str], runs) -> str:
+    """The words that no run has after its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
