@@ -10,7 +10,7 @@ over all documents would find, however they are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,9 @@ from firstlook.scratch import materialize
 
 # The plan has a few entries for each possible length, so this also bounds the plan.
 MAX_CAPACITY = 2**17
-_ENCODED_BYTES = 4 * 2**20
-_PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
+_ENCODED_BYTES = 16 * 2**20
+# The ids of short and of full pieces go separate ways, so they are stored in separate columns.
+_PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary, full: binary>>"
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length")
 
 
@@ -47,12 +48,18 @@ class Packing:
     id_type: np.dtype
 
 
-def _cut(ids: bytes, width: int, capacity: int) -> list[tuple]:
-    """A document as ``(piece, start, length, ids)``; all pieces but the first are full."""
-    count = len(ids) // width
-    stops = range((count - 1) % capacity + 1, count + 1, capacity)
-    spans = enumerate(zip([0, *stops], stops))
-    return [(n, at, stop - at, ids[at * width : stop * width]) for n, (at, stop) in spans]
+def _cut(documents: pa.ListArray, end_id: np.ndarray, capacity: int) -> list[list[tuple]]:
+    """The pieces of each document's ids; all but the first are full."""
+    stops = documents.offsets.to_numpy()[1:]
+    ids = np.insert(documents.values.to_numpy().astype(end_id.dtype), stops, end_id)
+
+    def pieces(own: np.ndarray) -> Iterator[tuple]:
+        ends = range((len(own) - 1) % capacity + 1, len(own) + 1, capacity)
+        for number, (start, stop) in enumerate(zip([0, *ends], ends)):
+            stored = own[start:stop].tobytes(), None
+            yield number, start, stop - start, *(stored if stop - start < capacity else stored[::-1])
+
+    return [list(pieces(own)) for own in np.split(ids, stops + np.arange(len(stops)) + 1)[:-1]]
 
 
 def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
@@ -121,7 +128,7 @@ def _pack(pieces: DataFrame, capacity: int) -> DataFrame:
     alone = pieces.where(is_full).select(
         F.col("serial") + sum(layout.bins for layout in layouts),
         "length",
-        "ids",
+        "full",
         F.array(F.struct(F.lit(0).cast("long").alias("offset"), *_PIECE_COLUMNS)),
     )
     return shared.union(alone)
@@ -147,19 +154,14 @@ def pack_documents(
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must lie between 1 and {MAX_CAPACITY}")
     shared = share_vocabulary(docs.sparkSession, tokenizer_path)
-    id_type = load_tokenizer(shared).id_type
-    ending = np.array([end_id], id_type).tobytes()
+    ending = np.array(end_id, load_tokenizer(shared).id_type())
 
     def make_kernel() -> Kernel:
         tokenizer = load_tokenizer(shared)
-
-        def cut_all(texts: pa.Array) -> list[list]:
-            return [[_cut(ids + ending, len(ending), capacity) for ids in tokenizer.ids(texts)]]
-
-        return cut_all
+        return lambda texts: [_cut(tokenizer.ids(texts), ending, capacity)]
 
     texts = docs.select(column(key).alias("doc_id"), whole_text(text).alias("text"))
     cut = map_column(texts, F.col("text"), ["doc_id"], _PIECES, make_kernel, _ENCODED_BYTES)
     pieces = cut.select("doc_id", F.inline("pieces"))
     pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
-    return Packing(_pack(pieces, capacity), id_type)
+    return Packing(_pack(pieces, capacity), ending.dtype)

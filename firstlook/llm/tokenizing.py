@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-import itertools
 import json
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -18,17 +18,25 @@ from firstlook.llm.vocabularies import joinable_pairs, text_pieces
 
 # How far a pre-tokenizer's pattern may look beyond the end of a match.
 _LOOKAHEAD = 4
-_ENCODED_AT_ONCE = 2000
-# A task forgets the ids of the words that it has met once they take up about this much memory.
-_REMEMBERED_BYTES, _ENTRY_BYTES = 64 * 2**20, 160
 # Latin letters after at most one space, which the byte-level pattern never splits.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+# Plain words are merged this many to a call. They are kept apart by the symbol for the byte FF,
+# which no UTF-8 text holds and so no merge uses.
+_WORDS_PER_CALL, _WORD_END = 8, "\xff"
 
 
 def _id_type(highest_id: int) -> np.dtype:
     return np.dtype("<u2" if highest_id < 2**16 else "<u4")
 
 
+def _byte_symbols() -> np.ndarray:
+    """The code point that a byte-level model spells each byte with: its own, if that is visible."""
+    codes = np.arange(256, dtype="<u2")
+    invisible = np.array([not chr(code).isprintable() or code == 32 for code in range(256)])
+    codes[invisible] = 256 + np.arange(invisible.sum())
+    return codes
+
+
 class JsonTokenizer:
     """A ``.json`` file of the tokenizers library."""
 
@@ -46,88 +54,86 @@ class JsonTokenizer:
             and splitter.get("type") == "ByteLevel"
             and splitter["use_regex"]
             and not splitter["add_prefix_space"]
-            and not any(
-                token.rstrip or token.single_word or re.search(r"[ .,]|\A\w+\Z", token.content)
-                for token in added
-            )
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(re.search(r"\s|\A\w+\Z", token.content) for token in added)
+        )
+        in_special_strings = "".join(token.content for token in added)
+        marks = set(string.punctuation).difference(in_special_strings)
+        self._is_mark = bytes(chr(code) in marks for code in range(256))
+        merges = self.model.model
+        self._merges_many = isinstance(merges, tokenizers.models.BPE) and not (
+            merges.ignore_merges or merges.continuing_subword_prefix or merges.end_of_word_suffix
         )
-        spelling = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._spelling = {code: spelling(chr(code))[0][0] for code in range(256)}
-        self._merge = self.model.model.tokenize
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
-    @functools.cached_property
     def id_type(self) -> np.dtype:
         """The little-endian integer type that holds every id."""
         return _id_type(max(self.model.get_vocab().values()))
 
-    def _count_one(self, text: str) -> int:
-        if self.splits_at_spaces and _PLAIN_WORD.fullmatch(text):
-            return len(self._merge(text.translate(self._spelling)))
-        return len(self.model.encode(text, add_special_tokens=False))
-
-    def _count_each(self, texts: pa.Array) -> np.ndarray:
-        counts = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_pylist()
-            # One by one, because the library's batch call starts threads beyond the task's core.
-            counts += map(self._count_one, some)
-        return np.array(counts, np.int64)
-
-    @staticmethod
-    def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut into stretches that are encoded alone, and the offsets between texts.
 
-        The byte-level pattern always breaks before a space that follows a visible character, and
-        between a letter and a full stop or comma.
+        The byte-level pattern always breaks after a visible character if a space follows, around
+        a single line break between two of them, and between a letter and a punctuation mark.
         """
         data, offsets = text_bytes(texts)
         codes = np.frombuffer(data, np.uint8)
         # The last byte of a visible ASCII character, or of any from U+00C0 to U+07FF.
         visible = (codes > 0x20) & (codes < 0x7F)
-        visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
-        is_break = np.zeros(len(codes) + 1, bool)
-        is_break[1:-1] = visible[:-1] & (codes[1:] == 0x20)
+        two_bytes = (codes >= 0xC3) & (codes <= 0xDF)
+        opens_visible = visible | two_bytes
+        visible[1:] |= two_bytes[:-1]
+        # The last byte of a small letter, from a to z or from à to ö.
         letter = (codes >= ord("a")) & (codes <= ord("z"))
-        is_break[1:-1] |= letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
+        letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] >= 0xA0) & (codes[1:] <= 0xB6)
+        is_mark, is_line_break = np.frombuffer(data.translate(self._is_mark), bool), codes == 0x0A
+        is_break = np.zeros(len(codes) + 1, bool)
+        is_break[1:-1] = visible[:-1] & ((codes[1:] == 0x20) | is_line_break[1:])
+        is_break[1:-1] |= letter[:-1] & is_mark[1:]
+        is_break[2:-1] |= visible[:-2] & is_line_break[1:-1] & opens_visible[2:]
         is_break[offsets] = True
         breaks = np.flatnonzero(is_break)
         buffers = pa.py_buffer(breaks), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(breaks) - 1, *buffers).dictionary_encode()
         return words, np.searchsorted(breaks, offsets)
 
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        # One by one, because the library's batch call starts threads beyond the task's core.
+        encoded = (self.model.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(one.ids, np.uint32) for one in encoded], pa.list_(pa.uint32()))
+
+    def _merge_plain(self, words: pa.Array) -> pa.ListArray:
+        """``_encode_each`` for plain words, which go straight to the library's merge step."""
+        data, offsets = text_bytes(words)
+        ended = np.insert(np.frombuffer(data, np.uint8), offsets[1:], ord(_WORD_END))
+        spelled = _byte_symbols()[ended].tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL].tolist()
+        calls = (spelled[start:stop] for start, stop in zip(starts, [*starts[1:], None]))
+        merge = self.model.model.tokenize
+        ids = np.fromiter((token.id for call in calls for token in merge(call)), np.uint32)
+        ends = np.flatnonzero(ids == self.model.token_to_id(_WORD_END))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._merges_many)
+        others = self._encode_each(words.filter(pc.invert(is_plain)))
+        if not is_plain.true_count:
+            return others
+        encoded = pa.concat_arrays([others, self._merge_plain(words.filter(is_plain))])
+        return encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text. Where it is safe, a word is encoded only once."""
-        if not self.splits_at_spaces:
-            return self._count_each(texts)
-        words, offsets = self._words(texts)
-        before = np.zeros(len(words) + 1, np.int64)
-        np.cumsum(self._count_each(words.dictionary)[words.indices.to_numpy()], out=before[1:])
-        return np.diff(before[offsets])
-
-    def _ids_of(self, text: str) -> bytes:
-        if self.splits_at_spaces and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._merge(text.translate(self._spelling))]
-        else:
-            ids = self.model.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.id_type).tobytes()
-
-    def ids(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, as the bytes of an array of ``id_type``."""
+        """The number of tokens of each text."""
+        return self.ids(texts).value_lengths().to_numpy()
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Where that is safe, each different word is encoded only once."""
         if not self.splits_at_spaces:
-            return [self._ids_of(text.as_py()) for text in texts]
+            return self._encode_each(texts)
         words, offsets = self._words(texts)
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = {word: self._ids_of(word) for word in different if word not in self._known}
-        self._known |= new
-        self._known_bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        encoded = pa.array([self._known[word] for word in different], pa.large_binary())
-        _, ends, data = encoded.take(words.indices).buffers()
-        limits = np.frombuffer(ends, np.int64)[offsets].tolist()
-        return [data[start:stop].to_pybytes() for start, stop in itertools.pairwise(limits)]
+        in_order = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
     def encode(self, text: str) -> tuple[list[int], list[int], list[bool]]:
         """For each token: its id, its first character, and whether it starts at a stable place."""
@@ -145,14 +151,16 @@ class PieceTokenizer:
         self.pieces = text_pieces(self.model)
         self.joinable = joinable_pairs(self.pieces)
         self.margin = _LOOKAHEAD + max(map(len, self.pieces))
-        self.id_type = _id_type(self.model.get_piece_size() - 1)
+
+    def id_type(self) -> np.dtype:
+        return _id_type(self.model.get_piece_size() - 1)
 
     def count(self, texts: pa.Array) -> list[int]:
         return [len(self.model.encode(text.as_py(), return_type="numpy")) for text in texts]
 
-    def ids(self, texts: pa.Array) -> list[bytes]:
+    def ids(self, texts: pa.Array) -> pa.ListArray:
         encoded = (self.model.encode(text.as_py(), return_type="numpy") for text in texts)
-        return [ids.astype(self.id_type).tobytes() for ids in encoded]
+        return pa.array([ids.astype(np.uint32) for ids in encoded], pa.list_(pa.uint32()))
 
     def encode(self, text: str) -> tuple[list[int], list[int], list[bool]]:
         encoding = self.model.encode(text, return_type="offset_mapping")

@@ -112,13 +112,14 @@ def test_a_crowd_of_repeated_rows_is_ranked_in_several_lanes(spark):
     assert max(size for _, size in rows(ranked.groupBy("lane").count())) < 700
 
 
-def test_forgetting_known_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 0)
+def test_encoding_word_by_word_gives_the_librarys_ids():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.BYTE_TOKENIZER), "rb") as file:
         tokenizer, encode = tokenizing.JsonTokenizer(file.read()), encoder(queries.BYTE_TOKENIZER)
-    for text in ("", prose(50, 1), prose(50, 2), ""):
-        (ids,) = tokenizer.ids(pa.array([text]))
-        assert np.frombuffer(ids, tokenizer.id_type).tolist() == encode(text)
+    parts = [*"astZ1 .,'!<|#\n\r\téöÿ÷×Я漢\xa0\x85\u2003", " ", "\n", "re", "ll", "<|endoftext|>"]
+    draws = random.Random(3)
+    texts = ["".join(draws.choices(parts, k=draws.randrange(30))) for _ in range(20_000)]
+    for some in (texts, [""], ["word"], ["?"]):
+        assert tokenizer.ids(pa.array(some)).to_pylist() == list(map(encode, some))
 
 
 def test_no_documents_give_no_sequences(spark):
