@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firstlook.functions.columns import column, columns
 from firstlook.functions.numbers import measure, nan_as_null
 from firstlook.operators.categories import small_levels
-from firstlook.operators.outliers import box_figures, fenced_values
+from firstlook.operators.outliers import box_figures
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.ranking import with_position
 from firstlook.operators.reshape import (
@@ -24,6 +24,9 @@ from firstlook.operators.reshape import (
 )
 from firstlook.scratch import lookup_table
 
+# Scatter plots show this many pairs of measures, and colour by entity up to this many.
+MAX_PAIRS, MAX_GROUPS = 3, 12
+
 
 @any_group_names
 def column_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -142,18 +145,18 @@ def _all_bins(binned: DataFrame, by: Sequence[str], bins: int, size: Column) ->
 
 
 def chart_figures(
-    df: DataFrame, cols: Sequence[str], bounds: DataFrame, bin_counts: Sequence[int]
+    tallied: DataFrame, cols: Sequence[str], bounds: DataFrame, bin_counts: Sequence[int]
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """``box_stats``, and a ``histogram`` for each number of bins, from a single scan.
+    """``box_stats``, and a ``histogram`` for each number of bins, from ``ValueTally.measures``.
 
     Values are counted in the pieces into which all the bins' edges together cut each range.
     """
-    values = fenced_values(df, cols, (), with_bin_span(bounds)).where("value IS NOT NULL")
+    values = join_groups(tallied, with_bin_span(number_columns(bounds, cols)), ["column_no"])
     bin_columns = {f"_bin_of_{bins}": bins for bins in bin_counts}
     for name, bins in bin_columns.items():
         values = _with_bin(values, bins, name)
-    pieces = values.groupBy("column_no", *bin_columns)
-    pieces = lookup_table(pieces.agg(F.count("*").alias("_size"), *_span(), *box_figures()))
+    figures = [F.sum("weight").alias("_size"), *_span(), *box_figures(F.col("weight"))]
+    pieces = lookup_table(values.groupBy("column_no", *bin_columns).agg(*figures))
     boxes = pieces.groupBy("column_no", "n", "q1", "median", "q3").agg(
         F.min("whisker_low").alias("whisker_low"),
         F.max("whisker_high").alias("whisker_high"),
@@ -171,8 +174,8 @@ def feature_pairs(
     cols: Sequence[str],
     key: str,
     entity: str | None = None,
-    max_pairs: int = 3,
-    max_groups: int = 12,
+    max_pairs: int = MAX_PAIRS,
+    max_groups: int = MAX_GROUPS,
     entities: int | None = None,
 ) -> DataFrame:
     """Scatter-plot points for the first neighbouring pairs of ``cols``.

@@ -51,7 +51,15 @@ def iqr_bounds(
     The quartiles are exact unless ``rank_error`` allows estimates.
     """
     values = melt_measures(df, cols, keep=by)
-    quartiles = quantile_table(values, [*by, "column_no"], FIVE_NUMBERS, rank_error)
+    return _fenced(quantile_table(values, [*by, "column_no"], FIVE_NUMBERS, rank_error), cols, k)
+
+
+def tallied_bounds(values: DataFrame, cols: Sequence[str], k: float = FENCE_FACTOR) -> DataFrame:
+    """``iqr_bounds`` from the ``measures`` of a ``ValueTally``."""
+    return _fenced(quantile_table(values, ["column_no"], FIVE_NUMBERS, weight="weight"), cols, k)
+
+
+def _fenced(quartiles: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
     limits = dict(zip(_FENCES, fences(F.col("q1"), F.col("q3"), k)))
     return name_columns(quartiles, cols).withColumns(limits)
 
@@ -106,15 +114,15 @@ def box_stats(
     return name_columns(values.groupBy(*columns(groups)).agg(*box_figures()), cols)
 
 
-def box_figures() -> list[Column]:
-    """The aggregates of ``box_stats``, over ``fenced_values``."""
+def box_figures(weight: Column | int = 1) -> list[Column]:
+    """The aggregates of ``box_stats``, over ``fenced_values`` that each count ``weight`` times."""
     outside = F.expr(_OUTSIDE)
     inside = F.when(~outside, F.col("value"))
     return [
         *[F.first(name).alias(name) for name in ("n", "q1", "median", "q3")],
         F.least(F.min(inside), F.first("q1")).alias("whisker_low"),
         F.greatest(F.max(inside), F.first("q3")).alias("whisker_high"),
-        F.count_if(outside).alias("outliers"),
+        F.sum(F.when(outside, weight).otherwise(0)).alias("outliers"),
     ]
 
 

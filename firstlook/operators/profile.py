@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +37,7 @@ ENTITY_NAMES = (
 )
 
 # Example values are looked for in this many leading rows before the whole table is searched.
-_LIKELY_EXAMPLE_ROWS = 200
+LIKELY_EXAMPLE_ROWS = 200
 _COUNTS_SCHEMA = """column_name string, position int, data_type string, role string,
     total_rows bigint, missing bigint, distinct_values bigint"""
 
@@ -119,15 +119,13 @@ def column_counts(df: DataFrame) -> DataFrame:
     return per_column(df, figures, ["total_rows", "missing", "distinct_values"])
 
 
-def computed_column_counts(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """``column_counts``, computed now, but not for columns whose name and type are ``known``."""
-    rows = [] if known is None else known.collect()
-    lacking = set(df.dtypes) - {(row.column_name, row.data_type) for row in rows}
-    if lacking:
-        rows += column_counts(df.select(*columns(sorted(dict(lacking))))).collect()
-    found = {(row.column_name, row.data_type): row for row in rows}
-    rows = [(typed[0], at, *found[typed][2:]) for at, typed in enumerate(df.dtypes, start=1)]
-    return literal_table(df.sparkSession, rows, _COUNTS_SCHEMA)
+def known_counts(df: DataFrame, rows: int, figures: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """``column_counts`` from the number of ``rows`` and each column's missing and distinct values."""
+    described = [
+        (f.name, position, f.dataType.simpleString(), roles.stored_role(f), rows, *figures[f.name])
+        for position, f in enumerate(df.schema, start=1)
+    ]
+    return literal_table(df.sparkSession, described, _COUNTS_SCHEMA)
 
 
 def _named_entity(df: DataFrame, candidates: Sequence[str]) -> str | None:
@@ -206,14 +204,21 @@ def _first_values(df: DataFrame, key: str, n: int) -> dict[str, list[str]]:
 
 
 def feature_description(
-    df: DataFrame, key: str, examples: int = 3, counts: DataFrame | None = None
+    df: DataFrame,
+    key: str,
+    examples: int = 3,
+    counts: DataFrame | None = None,
+    head: DataFrame | None = None,
 ) -> DataFrame:
     """Each column's type, number of distinct values and first values in source order.
 
-    Known ``column_counts``, of all columns but the key, save the largest pass.
+    Known ``column_counts``, of all columns but the key, save the largest pass, and a ``head``
+    of the table's ``leading_rows`` usually saves all others.
     """
     features = df.drop(key)
-    found = _first_values(leading_rows(df, key, _LIKELY_EXAMPLE_ROWS), key, examples)
+    if head is None:
+        head = leading_rows(df, key, LIKELY_EXAMPLE_ROWS)
+    found = _first_values(head, key, examples)
     sparse = [name for name in features.columns if len(found.get(name, ())) < examples]
     if sparse:
         found |= _first_values(df.select(*columns([key, *sparse])), key, examples)

@@ -26,7 +26,7 @@ CELL_BITS, LARGE_CELL_BITS = 11, 14
 SPLIT_PARTS = 2**17
 
 
-def count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def count_cells(values: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Summarise each group's non-null ``value`` as disjoint cells ``(_low, _high, _size)``.
 
     A cell holds the values that round to the same significant bits. No range has to be known
@@ -36,25 +36,31 @@ def count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     coarse, fine = (f"{2 ** (53 - bits) + 1}D" for bits in (CELL_BITS, LARGE_CELL_BITS))
     clamped = "least(greatest(value, -1e290), 1e290)"
     stretched = f"({clamped} * if(abs(value) < {2 ** (CELL_BITS - 1)}, {coarse}, {fine}))"
-    return _count(values.where("value IS NOT NULL"), by, f"{stretched} - ({stretched} - {clamped})")
+    rounded = f"{stretched} - ({stretched} - {clamped})"
+    return _count(values.where("value IS NOT NULL"), by, rounded, weight)
 
 
 def split_cells(
-    values: DataFrame, cells: DataFrame, by: Sequence[str], parts: int = SPLIT_PARTS
+    values: DataFrame,
+    cells: DataFrame,
+    by: Sequence[str],
+    parts: int = SPLIT_PARTS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Replace a few ``cells`` per group with finer ones, which inherit any further columns."""
     inherited = [name for name in cells.columns if name not in ("_low", "_high")]
     inside = join_groups(values, cells, by).where("value BETWEEN _low AND _high")
     step = f"floor(try_divide(value - _low, _high - _low) * {parts})"
-    finer = _count(inside.withColumn("_parent", F.col("_low")), [*inherited, "_parent"], step)
-    return finer.drop("_parent")
+    inside = inside.withColumn("_parent", F.col("_low"))
+    return _count(inside, [*inherited, "_parent"], step, weight).drop("_parent")
 
 
-def _count(values: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
+def _count(values: DataFrame, by: Sequence[str], cell: str, weight: str | None) -> DataFrame:
+    size = F.sum(weight) if weight else F.count("*")
     # On one 64-bit value this hash is one-to-one. Rounded doubles end in zero bits and would
     # otherwise crowd into a few slots of Spark's aggregation table.
     cells = values.groupBy(*map(quote, by), F.expr(f"xxhash64({cell}) AS _cell")).agg(
-        F.expr("min(value) AS _low"), F.expr("max(value) AS _high"), F.expr("count(*) AS _size")
+        F.expr("min(value) AS _low"), F.expr("max(value) AS _high"), size.alias("_size")
     )
     return cells.drop("_cell")
 
@@ -64,25 +70,27 @@ def quantile_table(
     by: Sequence[str],
     probabilities: Mapping[str, float],
     rank_error: float = 0.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Quantiles per group of ``value``, a finite double or null as ``melt_measures`` gives it.
 
     Returns ``(*by, n, *probabilities)`` for each group that has a value, already computed and
     ready to join back. Quantiles are interpolated linearly at rank ``(n - 1) * p``. A positive
     ``rank_error`` saves passes by accepting values whose rank is off by that share of ``n``.
+    ``weight`` names a column that tells how many equal values each row stands for.
     """
     if not all(0 <= probability <= 1 for probability in probabilities.values()):
         raise ValueError("probabilities must lie between 0 and 1")
     group = ", ".join(map(quote, by))
     # Column _first is the rank, from 0, of a cell's lowest value.
-    cells = count_cells(values, by).selectExpr(
+    cells = count_cells(values, by, weight).selectExpr(
         "*", f"{_values_below(group)} AS _first", f"sum(_size) OVER (PARTITION BY {group}) AS n"
     )
     while True:
         found = lookup_table(_read_ranks(cells, by, probabilities, rank_error))
         if found.where("size(_unsettled) > 0").isEmpty():
             return found.drop("_cells", "_unsettled")
-        cells = _refine(values, found, by)
+        cells = _refine(values, found, by, weight)
 
 
 def _values_below(partition: str) -> str:
@@ -124,12 +132,15 @@ def _read_ranks(
     )
 
 
-def _refine(values: DataFrame, found: DataFrame, by: Sequence[str]) -> DataFrame:
+def _refine(
+    values: DataFrame, found: DataFrame, by: Sequence[str], weight: str | None
+) -> DataFrame:
     """The wanted cells again, with those split that hold an unsettled rank."""
     groups = [quote(name) for name in by]
     wanted = found.selectExpr(*groups, "n", "_unsettled", "inline(_cells)")
     too_coarse = F.expr("exists(_unsettled, r -> r >= _first AND r < _first + _size)")
-    finer = split_cells(values, wanted.where(too_coarse).drop("_unsettled", "_size"), by)
+    coarse = wanted.where(too_coarse).drop("_unsettled", "_size")
+    finer = split_cells(values, coarse, by, weight=weight)
     cells = finer.unionByName(wanted.where(~too_coarse).drop("_unsettled"))
     rank = F.expr(f"_first + {_values_below(', '.join([*groups, '_first']))}")
     # One shuffle by group serves both this window and the aggregate that follows.

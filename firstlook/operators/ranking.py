@@ -12,6 +12,8 @@ from firstlook.functions.columns import column, columns, constant_array, unused_
 from firstlook.partitioning import limit_tasks
 from firstlook.scratch import materialize
 
+PREVIEW_ROWS = 20
+
 
 def first_rows(df: DataFrame, order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The ``n`` lowest rows by the values of ``order``, numbered from 1 in a leading column."""
@@ -32,10 +34,14 @@ def leading_rows(df: DataFrame, key: str, n: int) -> DataFrame:
     return df.where(column(key) <= lowest.select(F.max(column(key))).scalar())
 
 
-def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
+def preview(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows in source order, led by their ``position``."""
-    position = unused_name("position", df.columns)
-    return first_rows(leading_rows(df, key, n), [column(key)], n, position)
+    return preview_of_head(leading_rows(df, key, n), key, n)
+
+
+def preview_of_head(head: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``preview`` of a table, from ``n`` or more of its ``leading_rows``."""
+    return first_rows(head, [column(key)], n, unused_name("position", head.columns))
 
 
 def top_per_group(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from firstlook.functions.columns import column, columns
+from firstlook.functions.columns import column, columns, require_columns
 from firstlook.functions.numbers import parse_number
+from firstlook.operators.identifiers import identifier_columns, names_an_identifier
 from firstlook.operators.reshape import melt_columns, name_columns
+from firstlook.scratch import literal_table
 
 NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 
@@ -20,10 +22,21 @@ NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
 ENOUGH_NUMERIC_COLUMNS = 5
 MIN_NUMBER_SHARE = 0.8
 
-# Names of columns that identify something, such as "orderkey", "user_id" and "postCode".
-_IDENTIFIER_NAME = re.compile(
-    r"((?i:key|number|(\A|[^a-z])(id|no|nr|code))|[a-z](Id|ID|Code))\.?\Z"
-)
+
+@dataclass(frozen=True)
+class Features:
+    """How the columns of a table are analysed, each list in table order unless it was given.
+
+    ``parsed`` are the measures that are stored as text, and ``identifiers`` the numbers that are
+    only carried along. ``reasons`` tells what overruled a column's type: its ``name``, its
+    ``values`` or the caller's ``choice``.
+    """
+
+    measures: list[str]
+    parsed: list[str]
+    texts: list[str]
+    identifiers: list[str]
+    reasons: dict[str, str]
 
 
 def stored_role(field: StructField) -> str:
@@ -38,12 +51,6 @@ def columns_by_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> li
     return [f.name for f in df.schema if stored_role(f) == role and f.name not in exclude]
 
 
-def identifier_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """The integer columns whose names say that they are keys or codes rather than measures."""
-    integers = (f.name for f in df.schema if isinstance(f.dataType, IntegralType))
-    return [name for name in integers if _IDENTIFIER_NAME.search(name) and name not in exclude]
-
-
 def select_by_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Keep only the columns stored in a role."""
     return df.select(*columns(columns_by_role(df, role, exclude)))
@@ -86,6 +93,45 @@ def coerce_numeric(
     return parse_columns(df, numeric_text_columns(df.drop(*exclude), min_share, if_fewer_than))
 
 
+def find_features(df: DataFrame, measures: Sequence[str] | None = None) -> Features:
+    """The features of a table without its key; ``measures`` may name text columns too.
+
+    By default every numeric column is a measure but the ``identifier_columns``, and so are the
+    ``numeric_text_columns`` that are not named like codes.
+    """
+    numbers, texts = columns_by_role(df, NUMERIC), columns_by_role(df, CATEGORICAL)
+    if measures is None:
+        parsed = numeric_text_columns(df.drop(*filter(names_an_identifier, texts)))
+        keys = identifier_columns(df)
+        reasons, chosen = keys | dict.fromkeys(parsed, "values"), {*numbers, *parsed} - set(keys)
+        measures = [name for name in df.columns if name in chosen]
+    else:
+        require_columns(df, measures)
+        reasons = dict.fromkeys(set(measures).symmetric_difference(numbers), "choice")
+    return Features(
+        measures=list(measures),
+        parsed=[name for name in texts if name in measures],
+        texts=[name for name in texts if name not in measures],
+        identifiers=[name for name in numbers if name not in measures],
+        reasons=reasons,
+    )
+
+
+def feature_table(df: DataFrame, features: Features) -> DataFrame:
+    """``(column_name, position, used_as, decided_by)`` for every column."""
+    uses = {
+        **dict.fromkeys(features.measures, "measure"),
+        **dict.fromkeys(features.texts, "category"),
+        **dict.fromkeys(features.identifiers, "identifier"),
+    }
+    rows = [
+        (name, position, uses.get(name, OTHER), features.reasons.get(name, "type"))
+        for position, name in enumerate(df.columns, start=1)
+    ]
+    schema = "column_name string, position int, used_as string, decided_by string"
+    return literal_table(df.sparkSession, rows, schema)
+
+
 def coercion_audit(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """Every cell of the text columns ``cols`` next to the number that it is read as."""
     cells = name_columns(melt_columns(df, cols, "string", keep=[key]), cols)

@@ -1,23 +1,40 @@
-"""The whole first analysis of a table of any schema: profile, clean, filter, encode, report."""
+"""The whole first analysis of a table of any schema: profile, clean, filter, encode, report.
+
+Three passes read all columns of the input: one tallies the values, one writes the points of the
+charts, and one deduplicates. Whatever describes a single column comes from the tally, and the
+numbers of rows are observed on tables that are written anyway.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, columns, constant_array
-from firstlook.functions.numbers import row_total
+from firstlook.functions.columns import column, columns, constant_array, unused_name
+from firstlook.functions.numbers import measure, row_total
+from firstlook.observing import write_observed
 from firstlook.operators import categories, distributions, encoding, filters, outliers, profile
+from firstlook.operators.chart_points import ChartPoints, chart_rows
 from firstlook.operators.correlation import correlation_matrix
 from firstlook.operators.features import DerivedNames
-from firstlook.operators.ranking import preview
+from firstlook.operators.ranking import leading_rows, preview, preview_of_head
+from firstlook.operators.roles import feature_table
+from firstlook.operators.tallies import ValueTally
 from firstlook.plans.publishing import Results, publish
-from firstlook.plans.table_preparation import Cleaning, Stages, clean_stages, finish_stages
+from firstlook.plans.table_preparation import (
+    Cleaning,
+    Enrichment,
+    Layout,
+    Stages,
+    deduplicate_and_clip,
+    finish_stages,
+)
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
-from firstlook.sources.sinks import write_csv_table, write_json_report
+from firstlook.sources.sinks import write_csv_table, write_json_report, write_parquet_table
 from firstlook.sources.tables import read_keyed_table
 
 BINS, OVERVIEW_BINS = 30, 25
@@ -27,6 +44,29 @@ SUMMARY_SCHEMA = """rows_before bigint, columns_before int, missing_cells bigint
     categorical_features int, high_total_rows bigint, first_median_rows bigint,
     both_medians_rows bigint"""
 THRESHOLDS_SCHEMA = "filter string, column_name string, threshold double, selected_rows bigint"
+_RANGES_SCHEMA = "column_name string, minimum double, maximum double"
+
+
+@dataclass(frozen=True)
+class _Input:
+    """The input ``table``, its first rows ``head``, and what the tally of its values tells.
+
+    ``figures`` has the missing and distinct values of each column, and ``as_numbers`` those of the
+    numeric ones after parsing. ``measures`` is the tally of the latter.
+    """
+
+    table: DataFrame
+    key: str
+    head: DataFrame
+    rows: int
+    figures: dict[str, tuple[int, int]]
+    as_numbers: dict[str, tuple[int, int]]
+    measures: DataFrame
+    enrichment: Enrichment
+
+    @property
+    def counts(self) -> DataFrame:
+        return profile.known_counts(self.table.drop(self.key), self.rows, self.figures)
 
 
 def analyse_table(
@@ -40,105 +80,133 @@ def analyse_table(
     """Analyse a table, or a CSV or Parquet path, and return the written one-row summary.
 
     ``key`` is a unique column that gives the rows' order; see ``read_keyed_table`` for the
-    default. Reports and filtered rows are written as CSV, other row-level data as Parquet. The
+    default, and ``find_features`` for that of ``measures``. Reports and filtered rows are written
+    as CSV, other row-level data as Parquet; ``ChartPoints`` reads the table ``chart_points``. The
     JSON ``report`` is written last.
     """
     with workspace(spark) as work_dir:
         rejected = f"{output_dir}/rejected"
         table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
-        cleaned, counts = run_together(
+        layout = Layout.of(table, key, measures, names)
+        given = _take_stock(table, key, layout, work_dir)
+        entity = profile.detect_entity_column(table.drop(key), counts=given.counts)
+        (stages, selected_rows), *_ = run_together(
             spark,
-            lambda: clean_stages(table, key, measures, names, work_dir),
-            lambda: _describe_input(table, key, output_dir),
-        )
-        entity = profile.detect_entity_column(table.drop(key), counts=counts)
-        (stages, (rows_after, *selected_rows)), *_ = run_together(
-            spark,
-            lambda: _describe_prepared(cleaned, key, output_dir, work_dir),
-            lambda: _describe_enriched(cleaned, key, entity, counts, output_dir, work_dir),
-            lambda: _describe_measures(cleaned, key, output_dir),
+            lambda: _describe_cleaned(given, output_dir, work_dir),
+            lambda: _describe_rows(given, entity, output_dir, work_dir),
+            lambda: _describe_columns(given, output_dir),
         )
 
-    column_types = counts.collect()
-    rows_before = column_types[0].total_rows
     figures = (
-        rows_before,
-        len(column_types),
-        sum(described.missing for described in column_types),
+        given.rows,
+        len(given.figures),
+        sum(missing for missing, _ in given.figures.values()),
         entity,
-        rows_before - rows_after,
-        rows_after,
+        given.rows - stages.rows,
+        stages.rows,
         len(stages.numeric),
         len(stages.categorical),
         *selected_rows,
     )
-    summary = write_csv_table(
-        literal_table(spark, [figures], SUMMARY_SCHEMA), f"{output_dir}/summary"
+    summary = literal_table(spark, [figures], SUMMARY_SCHEMA)
+    written = write_csv_table(summary, f"{output_dir}/summary")
+    write_json_report(_report(summary, stages, layout), f"{output_dir}/report")
+    return written
+
+
+def _take_stock(table: DataFrame, key: str, layout: Layout, work_dir: str) -> _Input:
+    """Tally the input in one scan, with text that is read as numbers in both of its forms."""
+    spark, taken = table.sparkSession, [*table.columns, *layout.numeric]
+    as_text = {name: unused_name(f"{name} as text", taken) for name in layout.features.parsed}
+    both_forms = table.withColumns({alias: column(name) for name, alias in as_text.items()})
+    tally, head = run_together(
+        spark,
+        lambda: ValueTally(layout.with_numbers(both_forms).drop(key), work_dir),
+        lambda: materialize(leading_rows(table, key, profile.LIKELY_EXAMPLE_ROWS), work_dir),
+    )
+    measures = tally.measures(layout.numeric)
+    bounds, modes, counts = run_together(
+        spark,
+        lambda: outliers.tallied_bounds(measures, layout.numeric),
+        lambda: tally.modes(layout.features.texts),
+        lambda: tally.column_counts().collect(),
+    )
+    found = {row.column_name: (row.missing, row.distinct_values) for row in counts}
+    return _Input(
+        table=table,
+        key=key,
+        head=head.coalesce(1),
+        rows=counts[0].total_rows,
+        figures={name: found[as_text.get(name, name)] for name in table.columns if name != key},
+        as_numbers={name: found[name] for name in layout.numeric},
+        measures=measures,
+        enrichment=Enrichment(layout, bounds, modes),
     )
-    write_json_report(_report(summary, stages), f"{output_dir}/report")
-    return summary
 
 
-def _describe_input(table: DataFrame, key: str, output_dir: str) -> DataFrame:
-    """Write the input's first rows and column types, and return its ``column_counts``."""
-    counts = profile.computed_column_counts(table.drop(key))
+def _describe_columns(given: _Input, output_dir: str) -> None:
+    """Write the columns' types, uses, distributions and correlations, and the first rows."""
+    table, key, enrichment = given.table, given.key, given.enrichment
+    numeric = enrichment.layout.numeric
+    boxes, histograms = distributions.chart_figures(
+        given.measures, numeric, enrichment.bounds, [BINS, OVERVIEW_BINS]
+    )
     results = {
-        "column_types": lambda: profile.missing_shares(counts, len(table.columns) - 1),
-        "preview_raw": lambda: preview(table, key),
+        "correlations": lambda: correlation_matrix(enrichment.filled(table), numeric),
+        "column_types": lambda: profile.missing_shares(given.counts, len(given.figures)),
+        "column_uses": lambda: feature_table(table.drop(key), enrichment.layout.features),
+        "preview_raw": lambda: preview_of_head(given.head, key),
+        "preview_filled": lambda: preview_of_head(enrichment.filled(given.head), key),
+        "box_stats": lambda: boxes,
+        "histograms": lambda: histograms[0],
+        "histograms_overview": lambda: histograms[1],
     }
     publish(table.sparkSession, output_dir, csv=results)
-    return counts
 
 
-def _describe_enriched(
-    stages: Cleaning, key: str, entity: str | None, known: DataFrame, output_dir: str, work_dir: str
-) -> None:
-    """Write the column descriptions and chart points; only new columns are counted again."""
-    rows, numeric = stages.enriched, stages.numeric
-    counts = profile.computed_column_counts(rows.drop(key), known)
-    entities = dict(counts.select("column_name", "distinct_values").collect()).get(entity)
+def _describe_rows(given: _Input, entity: str | None, output_dir: str, work_dir: str) -> None:
+    """Write the points of the charts, and the descriptions of the enriched columns.
+
+    The derived categories have few values and no gaps, so those are collected during the write.
+    """
+    key, enrichment, figures = given.key, given.enrichment, given.figures | given.as_numbers
+    rows, numeric = enrichment.enriched(given.table), enrichment.layout.numeric
 
-    def line_series() -> DataFrame:
-        if len(numeric) < 3:
-            return rows.select(column(key)).limit(0)
-        return distributions.sorted_series(rows, numeric[0], numeric[2], key, entity, work_dir)
+    def write_points(df: DataFrame) -> DataFrame:
+        entities = figures[entity][1] if entity else 0
+        points = chart_rows(df, key, numeric, enrichment.bounds, entity, entities)
+        return write_parquet_table(points, f"{output_dir}/chart_points")
 
+    derived = [name for name in rows.columns if name != key and name not in figures]
+    sizes = {name: F.size(F.collect_set(column(name))) for name in derived}
+    points, sizes = write_observed(rows, write_points, sizes)
+    figures |= {name: (0, size) for name, size in sizes.items()}
+    counts = profile.known_counts(rows.drop(key), given.rows, figures)
+    head = enrichment.enriched(given.head)
     publish(
         rows.sparkSession,
         output_dir,
-        parquet={
-            "line_series": line_series,
-            "scatter_points": lambda: distributions.feature_pairs(
-                rows, numeric, key, entity, entities=entities
-            ),
-            "missing_mask": lambda: profile.missing_mask(rows, key),
-        },
+        parquet={"line_series": lambda: ChartPoints(points).line_series(work_dir)},
         csv={
-            "feature_description": lambda: profile.feature_description(rows, key, counts=counts),
-            "missing_values": lambda: profile.missing_shares(counts, len(rows.columns) - 1),
+            "feature_description": lambda: profile.feature_description(
+                rows, key, counts=counts, head=head
+            ),
+            "missing_values": lambda: profile.missing_shares(counts, len(figures)),
         },
     )
 
 
-def _describe_measures(stages: Cleaning, key: str, output_dir: str) -> None:
-    """Write the distributions, correlations and outliers of the numeric columns."""
-    rows, numeric, bounds = stages.enriched, stages.numeric, stages.raw_bounds
-    boxes, histograms = distributions.chart_figures(rows, numeric, bounds, [BINS, OVERVIEW_BINS])
-    publish(
-        rows.sparkSession,
-        output_dir,
-        parquet={"box_points": lambda: outliers.outlying_points(rows, numeric, key, bounds=bounds)},
-        csv={
-            "correlations": lambda: correlation_matrix(stages.filled, numeric),
-            "outliers": lambda: outliers.outlier_summary(
-                stages.deduplicated, numeric, bounds=stages.clip_bounds
-            ).where("n > 0"),
-            "preview_filled": lambda: preview(stages.filled, key),
-            "box_stats": lambda: boxes,
-            "histograms": lambda: histograms[0],
-            "histograms_overview": lambda: histograms[1],
-        },
+def _describe_cleaned(given: _Input, output_dir: str, work_dir: str) -> tuple[Stages, list[int]]:
+    """Write the outliers and the prepared table; return its stages and the filters' sizes."""
+    cleaned = deduplicate_and_clip(given.table, given.key, given.enrichment, work_dir)
+    found = outliers.outlier_summary(
+        cleaned.deduplicated, cleaned.numeric, bounds=cleaned.clip_bounds
     )
+    return run_together(
+        found.sparkSession,
+        lambda: _describe_prepared(cleaned, given.key, output_dir, work_dir),
+        lambda: write_csv_table(found.where("n > 0"), f"{output_dir}/outliers"),
+    )[0]
 
 
 def _selections(stages: Stages) -> tuple[dict[str, Column], list[tuple]]:
@@ -164,63 +232,70 @@ def _selections(stages: Stages) -> tuple[dict[str, Column], list[tuple]]:
 
 def _describe_prepared(
     cleaning: Cleaning, key: str, output_dir: str, work_dir: str
-) -> tuple[Stages, Row]:
-    """Write the prepared table and what comes from it; count all its rows and the selected ones."""
+) -> tuple[Stages, list[int]]:
+    """Write the prepared table and what comes from it.
+
+    The filters' sizes and the histograms' ranges are observed while the table is written.
+    """
     filtered_by = [*columns(cleaning.numeric[1:2]), row_total(cleaning.numeric)]
-    stages = finish_stages(cleaning, key, filtered_by).store(output_dir)
+    stages = finish_stages(cleaning, key, filtered_by)
     spark, (selections, limits) = stages.final.sparkSession, _selections(stages)
-    sizes = [F.count_if(test).alias(name) for name, test in selections.items()]
-    sizes, counts, head = run_together(
-        spark,
-        lambda: stages.clipped.select(F.count("*"), *sizes).first(),
-        lambda: materialize(
-            categories.category_counts(stages.banded, stages.categorical), work_dir
-        ),
-        lambda: materialize(preview(stages.final, key), work_dir),
-    )
-    limits = [(*limit, sizes[limit[0]]) for limit in limits]
-    cleaned = [*stages.numeric, *stages.noisy.columns[len(stages.clipped.columns) :]]
+    plotted = [*stages.numeric, *stages.noisy.columns[len(stages.clipped.columns) :]]
+    extremes = [F.struct(*distributions.value_range(measure(name))) for name in plotted]
+    figures = {name: F.count_if(test) for name, test in selections.items()}
+    write = partial(write_parquet_table, path=f"{output_dir}/prepared")
+    final, figures = write_observed(stages.final, write, figures | {"ranges": F.array(*extremes)})
+    stages = stages.read_from(final)
+    limits = [(*limit, figures[limit[0]]) for limit in limits]
+    ranges = [(name, *found) for name, found in zip(plotted, figures["ranges"])]
+    ranges = F.broadcast(literal_table(spark, ranges, _RANGES_SCHEMA))
     results = {
-        "histograms_cleaned": lambda: distributions.histogram(stages.noisy, cleaned, OVERVIEW_BINS),
-        **_previews(stages, key, head, counts, work_dir),
         **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
         "filter_thresholds": lambda: literal_table(spark, limits, THRESHOLDS_SCHEMA),
-        "category_list": lambda: categories.category_list(counts),
-        "top_categories": lambda: categories.top_categories(counts),
-        "rare_categories": lambda: categories.rare_categories(counts, sizes[0]),
+        "histograms_cleaned": lambda: distributions.histogram(
+            stages.noisy, plotted, OVERVIEW_BINS, ranges=ranges
+        ),
     }
-    publish(spark, output_dir, csv=results)
-    return stages, sizes
-
+    run_together(
+        spark,
+        lambda: publish(spark, output_dir, csv=_category_reports(stages, key, work_dir)),
+        lambda: publish(spark, output_dir, csv=results),
+    )
+    return stages, [figures[name] for name in selections]
 
-def _previews(
-    stages: Stages, key: str, head: DataFrame, counts: DataFrame, work_dir: str
-) -> Results:
-    """The first rows of each stage from clipping on; those stages only add columns."""
 
-    def head_of(stage: DataFrame) -> DataFrame:
-        return head.drop(*set(stages.final.columns).difference(stage.columns))
+def _category_reports(stages: Stages, key: str, work_dir: str) -> Results:
+    """The category lists, and the first rows of each stage from clipping on and of each encoding."""
+    texts = stages.categorical
+    counts, head = run_together(
+        stages.final.sparkSession,
+        lambda: materialize(categories.category_counts(stages.banded, texts), work_dir),
+        lambda: stages.read_from(materialize(preview(stages.final, key), work_dir)),
+    )
 
     def label_encoded() -> DataFrame:
         # Codes follow first appearance, so the first rows' codes depend on no later row.
-        coded = encoding.label_encode(head_of(stages.banded), stages.categorical, key, work_dir)
+        coded = encoding.label_encode(head.banded, texts, key, work_dir)
         return coded.sortWithinPartitions(column(key))
 
     def one_hot() -> DataFrame:
-        levels = categories.counted_levels(counts, stages.categorical, encoding.MAX_INDICATORS)
-        return encoding.expand_levels(head_of(stages.banded), levels)
+        levels = categories.counted_levels(counts, texts, encoding.MAX_INDICATORS)
+        return encoding.expand_levels(head.banded, levels)
 
     return {
         "preview_label_encoded": label_encoded,
         "preview_one_hot": one_hot,
-        "preview_clipped": lambda: head_of(stages.clipped),
-        "preview_noisy": lambda: head_of(stages.noisy),
-        "preview_banded": lambda: head_of(stages.banded),
-        "preview_final": lambda: head,
+        "category_list": lambda: categories.category_list(counts),
+        "top_categories": lambda: categories.top_categories(counts),
+        "rare_categories": lambda: categories.rare_categories(counts, stages.rows),
+        "preview_clipped": lambda: head.clipped,
+        "preview_noisy": lambda: head.noisy,
+        "preview_banded": lambda: head.banded,
+        "preview_final": lambda: head.final,
     }
 
 
-def _report(summary: DataFrame, stages: Stages) -> DataFrame:
+def _report(summary: DataFrame, stages: Stages, layout: Layout) -> DataFrame:
     columns_after = len(stages.final.columns) - 1
     return summary.select(
         F.expr("struct(rows_before AS rows, columns_before AS columns) AS shape_before"),
@@ -228,5 +303,5 @@ def _report(summary: DataFrame, stages: Stages) -> DataFrame:
         *columns(["missing_cells", "duplicates_removed", "entity_column"]),
         constant_array(stages.numeric).alias("numeric_columns"),
         constant_array(stages.categorical).alias("categorical_columns"),
-        constant_array(stages.identifiers).alias("identifier_columns"),
+        constant_array(layout.features.identifiers).alias("identifier_columns"),
     )

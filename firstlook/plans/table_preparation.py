@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import columns, unused_name
 from firstlook.functions.numbers import row_total
+from firstlook.observing import write_observed
 from firstlook.operators import cleaning, features, roles
 from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
@@ -23,23 +25,80 @@ from firstlook.sources.tables import read_keyed_table
 NOISY_COLUMNS = 2
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's features, and what to call the columns that are derived from them."""
+
+    features: roles.Features
+    names: DerivedNames
+
+    @classmethod
+    def of(
+        cls, df: DataFrame, key: str, measures: Sequence[str] | None, names: DerivedNames
+    ) -> Layout:
+        """See ``find_features`` for ``measures``. A new column whose name is taken gets a number."""
+        return cls(roles.find_features(df.drop(key), measures), names.apart_from(df.columns))
+
+    @property
+    def has_total(self) -> bool:
+        return len(self.features.measures) >= 2
+
+    @property
+    def numeric(self) -> list[str]:
+        """The measures and their total, which needs two of them."""
+        return self.features.measures + [self.names.total] * self.has_total
+
+    def with_numbers(self, df: DataFrame) -> DataFrame:
+        """Rows of the table with all ``numeric`` columns."""
+        df = roles.parse_columns(df, self.features.parsed)
+        total = row_total(self.features.measures)
+        return df.withColumn(self.names.total, total) if self.has_total else df
+
+
+class Enrichment:
+    """The row-by-row steps before deduplication, fixed by the statistics of the whole table.
+
+    ``bounds`` are the ``iqr_bounds`` of the numeric columns and ``modes`` those of the texts.
+    """
+
+    def __init__(self, layout: Layout, bounds: DataFrame, modes: Mapping[str, str]) -> None:
+        self.layout, self.bounds = layout, bounds
+        quartiles = {row.column_name: row for row in bounds.collect()}
+        of_total = quartiles.get(layout.names.total)
+        self._band_edges = [of_total[number] for number in FIVE_NUMBERS] if of_total else []
+        medians = {name: row.median for name, row in quartiles.items()}
+        self.fillers = {name: medians.get(name) for name in layout.features.measures} | {
+            name: modes.get(name, cleaning.UNKNOWN_CATEGORY) for name in layout.features.texts
+        }
+
+    def enriched(self, df: DataFrame) -> DataFrame:
+        """Raw rows with their total, its band and their largest measure."""
+        layout = self.layout
+        df = layout.with_numbers(df)
+        if not layout.has_total:
+            return df
+        measures = layout.features.measures
+        return features.derive_categories(df, measures, layout.names, self._band_edges)
+
+    def filled(self, df: DataFrame) -> DataFrame:
+        """Raw rows, ``enriched`` first and then with their gaps filled."""
+        found = self.layout.features
+        numbers = cleaning.impute_median(self.enriched(df), found.measures, self.fillers)
+        return cleaning.impute_mode(numbers, found.texts, self.fillers)
+
+
 @dataclass(frozen=True)
 class Cleaning:
-    """The table after each step of its cleaning, and what was found on the way.
+    """The ``rows`` rows that remain of a table, before and after clipping to ``clip_bounds``.
 
-    ``numeric`` is the measures and their total; ``identifiers`` are numbers that pass through
-    untouched. ``fillers`` has what replaced each column's gaps. ``raw_bounds`` and ``clip_bounds``
-    are the ``iqr_bounds`` of ``enriched`` and of ``deduplicated``.
+    ``numeric`` is the measures and their total, and ``fillers`` what replaced each column's gaps.
     """
 
     names: DerivedNames
     numeric: list[str]
-    identifiers: list[str]
     fillers: dict[str, float | str | None]
-    raw_bounds: DataFrame
+    rows: int
     clip_bounds: DataFrame
-    enriched: DataFrame
-    filled: DataFrame
     deduplicated: DataFrame
     clipped: DataFrame
 
@@ -57,71 +116,55 @@ class Stages(Cleaning):
     banded: DataFrame
     final: DataFrame
 
-    def store(self, output_dir: str) -> Stages:
-        """Write ``final`` as the table ``prepared``, and read back the stages that it contains."""
-        final = write_parquet_table(self.final, f"{output_dir}/prepared")
+    def read_from(self, final: DataFrame) -> Stages:
+        """These stages, from clipping on, as columns of a stored copy of some ``final`` rows."""
         clipped, noisy, banded = (
-            final.select(*columns(stage.columns))
+            final.drop(*set(self.final.columns).difference(stage.columns))
             for stage in (self.clipped, self.noisy, self.banded)
         )
         return replace(self, clipped=clipped, noisy=noisy, banded=banded, final=final)
 
 
-def clean_stages(
-    df: DataFrame,
-    key: str,
-    measures: Sequence[str] | None = None,
-    names: DerivedNames = DerivedNames(),
-    work_dir: str | None = None,
+def deduplicate_and_clip(
+    df: DataFrame, key: str, enrichment: Enrichment, work_dir: str | None = None
 ) -> Cleaning:
-    """Enrich, fill, deduplicate and clip, in that order.
+    """Fill raw rows, keep the first of equal ones and clip those to their own fences.
 
-    ``measures`` may name text columns, which are parsed; by default they are all numeric
-    columns but the ``identifier_columns``. The total and its categories need two measures and
-    describe the row before its gaps are filled. A new column whose name is taken gets a number.
-    The only shuffle of whole rows is the deduplication, whose result is stored.
+    The deduplication is the only shuffle of whole rows. Its result is stored and counted at once.
     """
-    names = names.apart_from(df.columns)
-    texts = roles.columns_by_role(df, roles.CATEGORICAL, [key])
-    if measures is None:
-        df = roles.coerce_numeric(df, exclude=[key])
-        measures = roles.columns_by_role(df, roles.NUMERIC, [key, *roles.identifier_columns(df)])
-    else:
-        df = roles.parse_columns(df, [name for name in texts if name in measures])
-    texts = [name for name in texts if name not in measures]
-    has_total = len(measures) >= 2
-    numeric = [*measures, names.total] if has_total else list(measures)
-
-    raw_bounds, modes = run_together(
-        df.sparkSession,
-        lambda: iqr_bounds(df.withColumn(names.total, row_total(measures)), numeric),
-        lambda: cleaning.column_modes(df, texts),
-    )
-    quartiles = {row.column_name: row for row in raw_bounds.collect()}
-    enriched = df
-    if has_total:
-        edges = [quartiles[names.total][number] for number in FIVE_NUMBERS] if quartiles else []
-        enriched = features.derive_categories(df, measures, names, edges)
-    medians = {name: row.median for name, row in quartiles.items()}
-    filled = cleaning.impute_mode(cleaning.impute_median(enriched, measures, medians), texts, modes)
-    deduplicated = materialize(cleaning.drop_duplicate_rows(filled, key), work_dir)
-
+    distinct = cleaning.drop_duplicate_rows(enrichment.filled(df), key)
+    store = partial(materialize, work_dir=work_dir)
+    deduplicated, counted = write_observed(distinct, store, {"rows": F.count("*")})
+    numeric = enrichment.layout.numeric
     clip_bounds = iqr_bounds(deduplicated, numeric)
-    fillers = {name: medians.get(name) for name in measures}
     return Cleaning(
-        names=names,
+        names=enrichment.layout.names,
         numeric=numeric,
-        identifiers=roles.columns_by_role(df, roles.NUMERIC, [key, *measures]),
-        fillers=fillers | {name: modes.get(name, cleaning.UNKNOWN_CATEGORY) for name in texts},
-        raw_bounds=raw_bounds,
+        fillers=enrichment.fillers,
+        rows=counted["rows"],
         clip_bounds=clip_bounds,
-        enriched=enriched,
-        filled=filled,
         deduplicated=deduplicated,
         clipped=winsorize(deduplicated, numeric, clip_bounds),
     )
 
 
+def clean_stages(
+    df: DataFrame,
+    key: str,
+    measures: Sequence[str] | None = None,
+    names: DerivedNames = DerivedNames(),
+    work_dir: str | None = None,
+) -> Cleaning:
+    """Enrich, fill, deduplicate and clip, in that order; see ``Layout.of`` for the options."""
+    layout = Layout.of(df, key, measures, names)
+    bounds, modes = run_together(
+        df.sparkSession,
+        lambda: iqr_bounds(layout.with_numbers(df), layout.numeric),
+        lambda: cleaning.column_modes(df, layout.features.texts),
+    )
+    return deduplicate_and_clip(df, key, Enrichment(layout, bounds, modes), work_dir)
+
+
 def finish_stages(cleaned: Cleaning, key: str, also_rank: Sequence[Column] = ()) -> Stages:
     """Add noisy copies of the first measures, the first one's band and the combined category.
 
@@ -163,7 +206,7 @@ def prepare_table(
         rejected = f"{output_dir}/rejected"
         table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
         cleaned = clean_stages(table, key, measures, names, work_dir)
-        return finish_stages(cleaned, key).store(output_dir).final
+        return write_parquet_table(finish_stages(cleaned, key).final, f"{output_dir}/prepared")
 
 
 def cleaning_effect(df: DataFrame, key: str) -> DataFrame:

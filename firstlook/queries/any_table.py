@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firstlook.operators.profile import table_profile
 from firstlook.plans.table_analysis import analyse_table
+from firstlook.plans.table_preparation import prepare_table
+from firstlook.queries import sql_parts as sql
 from firstlook.queries.datasets import load
 from firstlook.scratch import new_folder
 from firstlook.session import run_together
@@ -47,7 +49,43 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def any_table_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, numbered, cleaned and enriched, with their keys told from their measures."""
+    table = load(spark, data_dir, "lineitem")
+    return prepare_table(spark, table, new_folder(spark, "table-preparation"))
+
+
+# The two statements name the measures that the jobs have to find by themselves. They rely on the
+# order lines having no gaps.
+_MEASURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+_NUMERIC = [*_MEASURES, "row_total"]
+PREPARED_VALUES_SQL = f"""
+WITH enriched AS (
+    SELECT DISTINCT *, {sql.quartile_band("row_total", "mixed")} AS total_band,
+           {sql.dominant(_MEASURES)} AS dominant_measure
+    FROM (SELECT *, {" + ".join(_MEASURES)} AS row_total FROM lineitem)),
+clipped AS (SELECT * REPLACE ({sql.each(sql.CLIPPED + " AS {c}", _NUMERIC)}) FROM enriched)
+SELECT *, {sql.quartile_band("l_quantity", "undefined")} AS l_quantity_band,
+       total_band || ' / ' || dominant_measure AS profile
+FROM clipped"""
+
+
 def any_table_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tabular analysis of order lines, which have no key; returns its summary."""
     table = load(spark, data_dir, "lineitem")
     return analyse_table(spark, table, new_folder(spark, "table-analysis"))
+
+
+ANALYSIS_SUMMARY_SQL = f"""
+WITH tested AS (
+    SELECT feature_sum >= quantile_cont(feature_sum, 0.75) OVER () AS high,
+           l_quantity >= median(l_quantity) OVER () AS many,
+           l_extendedprice >= median(l_extendedprice) OVER () AS dear
+    FROM (SELECT *, {" + ".join(_NUMERIC)} AS feature_sum FROM ({PREPARED_VALUES_SQL})))
+SELECT (SELECT count(*) FROM lineitem) AS rows_before, 11 AS columns_before,
+       0::BIGINT AS missing_cells, 'l_returnflag' AS entity_column,
+       (SELECT count(*) FROM lineitem) - count(*) AS duplicates_removed, count(*) AS rows_after,
+       5 AS numeric_features, 5 AS categorical_features,
+       count(*) FILTER (high) AS high_total_rows, count(*) FILTER (many) AS first_median_rows,
+       count(*) FILTER (many AND dear) AS both_medians_rows
+FROM tested"""

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from firstlook import cli, scratch
+from firstlook.operators.chart_points import ChartPoints
 from firstlook.plans.email_analysis import analyse_emails
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
-from firstlook.queries import any_table, images, streams, vibration
+from firstlook.queries import images, streams, vibration
 from firstlook.sources.mat_files import read_signal
 from firstlook.sources.tables import read_keyed_table
 from tests.support import (
@@ -24,7 +25,6 @@ from tests.support import (
     mat_file,
     png_file,
     rows,
-    run_sql,
     stored,
     two_tone,
 )
@@ -69,7 +69,7 @@ def test_table_analysis_of_a_csv_file_writes_results_that_agree(spark, tmp_path)
     assert len(csv_records(out / "histograms")) == 4 * 30
     assert len(csv_records(out / "histograms_cleaned")) == (4 + 2) * 25
     assert sorted(box["column_name"] for box in csv_records(out / "box_stats")) == sorted(numeric)
-    points = spark.read.parquet(str(out / "box_points"))
+    points = ChartPoints(spark.read.parquet(str(out / "chart_points"))).box_points()
     assert_rows(points, [(42, "young", 9000.0), (42, "row_total", 9001.0)])
     limits = [list(record.values()) for record in csv_records(out / "filter_thresholds")]
     assert len(limits) == 4 and ["filter_first_median", "young", "20.0", "21"] in limits
@@ -115,16 +115,6 @@ def test_a_wide_sparse_table_with_all_kinds_of_columns_is_analysed(spark, tmp_pa
     assert {"profile", "profile_2"} < set(csv_records(tmp_path / "preview_final")[0])
 
 
-def test_order_lines_are_analysed_without_any_hints(spark, data_dir):
-    summary = any_table.any_table_analysis(spark, data_dir).first()
-    statement = """SELECT (SELECT count(*) FROM lineitem), count(*), count(*) FILTER (upper_half)
-                   FROM (SELECT l_quantity >= median(l_quantity) OVER () AS upper_half
-                         FROM (SELECT DISTINCT * FROM lineitem))"""
-    expected = rows(run_sql(data_dir, statement))
-    assert [(summary.rows_before, summary.rows_after, summary.first_median_rows)] == expected
-    assert (summary.entity_column, summary.numeric_features) == ("l_returnflag", 5)
-
-
 def test_identifiers_and_existing_columns_pass_through_the_preparation(spark, tmp_path):
     table = spark.range(9).selectExpr("id * id * id AS userId", "id AS age", "'own' AS age_band")
     prepared = prepare_table(spark, table, str(tmp_path))

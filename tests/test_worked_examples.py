@@ -22,6 +22,7 @@ from firstlook.operators import (
     vocabulary,
     word_matrix,
 )
+from firstlook.operators.tallies import ValueTally
 from firstlook.plans.table_preparation import cleaning_effect
 from firstlook.queries import vibration
 from firstlook.scratch import literal_table
@@ -105,7 +106,8 @@ def test_summaries_before_and_after_each_cleaning_step(sheet):
 
 def test_one_scan_gives_boxes_and_several_histograms(sheet):
     bounds = outliers.iqr_bounds(sheet, ["x", "y"])
-    boxes, (halves, thirds) = distributions.chart_figures(sheet, ["x", "y"], bounds, [2, 3])
+    tallied = ValueTally(sheet).measures(["x", "y"])
+    boxes, (halves, thirds) = distributions.chart_figures(tallied, ["x", "y"], bounds, [2, 3])
     assert_rows(
         boxes, [("x", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), ("y", 6, 30.0, 40.0, 57.5, 10.0, 70.0, 0)]
     )
