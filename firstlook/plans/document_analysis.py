@@ -90,7 +90,7 @@ def analyse_documents(
         vectors = tfidf.tfidf_transform_bags(bags.select("doc_id", "label", "bag"), model)
         queries = tfidf.tfidf_transform(searches.select("item_id", "text"), "text", model)
         results = {
-            "search": lambda: search_top_k(queries, vectors, "item_id", "doc_id", len(model.terms)),
+            "search": lambda: search_top_k(queries, vectors, "item_id", "doc_id"),
             "top_tfidf_terms": lambda: vocabulary.top_tfidf_terms(
                 tfidf.class_tfidf_means(vectors, F.col("label"), model)
             ),

@@ -59,7 +59,7 @@ def analyse_emails(
             "summary": lambda: corpus_summary(matrix, per_email, totals, model),
             "class_balance": lambda: emails.class_summary(grouped),
             "length_histograms": lambda: emails.length_histograms(grouped),
-            "search": lambda: search_top_k(queries, vectors, "query_no", key, len(model.terms)),
+            "search": lambda: search_top_k(queries, vectors, "query_no", key),
             "top_tfidf_terms": lambda: vocabulary.top_tfidf_terms(
                 tfidf.class_tfidf_means(vectors, matrix.class_name(), model)
             ),

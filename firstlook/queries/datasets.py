@@ -32,6 +32,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "role string, text string",
 }
 
 

@@ -227,7 +227,7 @@ def email_cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.cosine_scores(queries, vectors, "query_no", ROW_KEY)
 
 
-_SCORES = rf"""
+SEARCH_SCORES_SQL = rf"""
 WITH weights AS ({TFIDF_WEIGHTS_SQL}),
 typed AS (
     SELECT query_id, unnest(regexp_extract_all(lower(query_text), '[\pL\pN_]+')) AS term
@@ -241,14 +241,21 @@ JOIN weights USING (term) GROUP BY query_id, row_id"""
 COSINE_SCORES_SQL = f"""
 WITH search_queries(query_id, query_text) AS (
     VALUES {sql.each("({i}, '{c}')", emails.STANDING_SEARCHES)})
-SELECT query_id AS query_no, row_id, score FROM ({_SCORES})"""
+SELECT query_id AS query_no, row_id, score FROM ({SEARCH_SCORES_SQL})"""
+
+
+def email_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity of every email to each search text that it shares a word with."""
+    vectors, model = _vectors(_matrix(spark, data_dir))
+    queries = tfidf.tfidf_transform(load(spark, data_dir, "search_queries"), "query_text", model)
+    return search.cosine_scores(queries, vectors, "query_id", ROW_KEY)
 
 
 def email_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five emails most similar to each search text."""
     vectors, model = _vectors(_matrix(spark, data_dir))
     queries = tfidf.tfidf_transform(load(spark, data_dir, "search_queries"), "query_text", model)
-    return search.search_top_k(queries, vectors, "query_id", ROW_KEY, len(model.terms))
+    return search.search_top_k(queries, vectors, "query_id", ROW_KEY)
 
 
 SEARCH_SQL = f"""
@@ -256,7 +263,7 @@ WITH scored AS (
     SELECT query_id, row_id, email_no, prediction, coalesce(score, 0) AS score
     FROM (SELECT row_id, email_no, prediction,
                  unnest((SELECT list(query_id) FROM search_queries)) AS query_id FROM emails)
-    LEFT JOIN ({_SCORES}) USING (query_id, row_id))
+    LEFT JOIN ({SEARCH_SCORES_SQL}) USING (query_id, row_id))
 SELECT query_id,
        (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, row_id))::INT
            AS rank,

@@ -25,12 +25,15 @@ _PROCESS_ID = uuid.uuid4().hex
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or else a folder in its warehouse, which is shared too."""
+    """The session's checkpoint folder, or else a folder in its warehouse, if executors share that."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/firstlook-scratch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{warehouse}/firstlook-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,20 +74,25 @@ def materialize(df: DataFrame, work_dir: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fetch_if_small(df: DataFrame) -> pa.Table | None:
+    """All rows of a table that proves to be within the broadcast limits, or else ``None``."""
+    row = F.struct("*")
+    size = F.coalesce(F.sum(F.octet_length(row.cast("string"))), F.lit(0))
+    fits = (F.count("*") <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)
+    # An executor does the measuring, so an oversized table is never fetched.
+    head = df.limit(BROADCAST_ROWS + 1).select(F.when(fits, F.collect_list(row))).toArrow()[0][0]
+    return pa.Table.from_struct_array(head.values) if head.is_valid else None
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Compute a usually small table now, ready to be joined to a large one.
 
     It is marked for broadcast only if it proves to be within the row and byte limits. Beyond
     them it is written out, and joins to it shuffle, with Spark splitting skewed partitions.
     """
-    row = F.struct("*")
-    size = F.coalesce(F.sum(F.octet_length(row.cast("string"))), F.lit(0))
-    fits = (F.count("*") <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)
-    # An executor does the measuring, so an oversized table is never fetched.
-    head = df.limit(BROADCAST_ROWS + 1).select(F.when(fits, F.collect_list(row))).toArrow()[0][0]
-    if not head.is_valid:
+    rows = fetch_if_small(df)
+    if rows is None:
         return materialize(df)
-    rows = pa.Table.from_struct_array(head.values)
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 

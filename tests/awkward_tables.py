@@ -171,6 +171,12 @@ def write_awkward_tables(folder: Path) -> None:
             {"doc_id": [60, 58, 56, 54, 7], "toxic": pa.array([0, None, 1, 0, 2], pa.int32())}
         ),
         "benchmark": pa.table({"item_id": [1, 2, 3], "text": ["bb BB aa", None, "zz"]}),
+        "conversations": pa.table(
+            {
+                "role": [*["user"] * 7, "User", None],
+                "text": ["bb aa", "bb aa", "BB aa ", "", None, "zz", "ÉTÉ", "aa", "aa"],
+            }
+        ),
         **dict.fromkeys(["customer", "orders", "lineitem", "events"], business),
     }
     for name, table in tables.items():

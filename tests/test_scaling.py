@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from firstlook import partitioning, scratch
+from firstlook import lookups, partitioning, scratch
 from firstlook.operators.image_quality import estimate_quality
 from firstlook.plans.image_analysis import analyse_images
 from firstlook.plans.ingest import ingest_csv, ingest_recordings
@@ -23,7 +24,7 @@ from firstlook.queries import (
     vibration,
 )
 from firstlook.queries.datasets import load
-from tests.support import counting_reads
+from tests.support import counting_reads, rows
 
 
 def planned(df) -> str:
@@ -123,7 +124,7 @@ def test_documents_meet_their_labels_as_vectors_not_as_text(spark, awkward_dir,
         ("image_files", lambda df, out: analyse_images(df.sparkSession, df, out), 2),
         ("recording_files", lambda df, out: ingest_recordings(df.sparkSession, df, out), 1),
         ("population_files", lambda df, out: ingest_csv(df.sparkSession, df, out, {}), 1),
-        ("population", lambda df, out: analyse_table(df.sparkSession, df, out, "row_id"), 25),
+        ("population", lambda df, out: analyse_table(df.sparkSession, df, out, "row_id"), 7),
     ],
 )
 def test_jobs_read_their_input_a_bounded_number_of_times(
@@ -160,10 +161,28 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
 
 
 def test_the_shared_folder_is_the_checkpoint_folder_or_lies_in_the_warehouse():
-    def root(**settings):
-        context = SimpleNamespace(getCheckpointDir=lambda: None)
+    def root(master="yarn", **settings):
+        context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
         conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse/", **settings}
         return scratch.shared_root(SimpleNamespace(conf=conf, sparkContext=context))
 
     assert root(**{"spark.checkpoint.dir": "hdfs:///scratch/"}) == "hdfs:///scratch"
     assert root() == "hdfs:///warehouse/firstlook-scratch"
+    on_one_machine = {"spark.sql.warehouse.dir": "file:/home/warehouse"}
+    assert root("local[2]", **on_one_machine) == "file:/home/warehouse/firstlook-scratch"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        root(**on_one_machine)
+
+
+def test_a_hot_key_is_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    table = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, F.col("id")))
+    lookup = lookups.Lookup(table.groupBy("key").count(), ["key"], F.col("count"))
+    joined = lookup.attach(table.hint("merge"), F.col("id"))
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = rows(joined.select("count", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert Counter(count for count, _ in found) == {1: 1000, 2000: 2000}
+    assert max(Counter(task for _, task in found).values()) < 1500

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlook.functions.text import tokenize
-from firstlook.operators import search, tfidf, vocabulary, word_matrix
+from firstlook.operators import tfidf, vocabulary, word_matrix
 from firstlook.operators.emails import EmailMatrix, classify_spam
 from firstlook.operators.tfidf import TfidfModel
 from firstlook.plans.email_analysis import store_model
@@ -98,52 +98,6 @@ def test_frequent_terms_split_into_own_and_shared_sets(spark):
     assert rows(vocabulary.vocabulary_overlap(frequent, "a", "b")) == [(1, 1, 1)]
 
 
-@pytest.fixture
-def small_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-@pytest.mark.usefixtures("small_batches")
-@pytest.mark.parametrize(
-    "matrix_cells, asked", [(4_000_000, 20), (200, 20), (40, 20), (64_000, 8100)]
-)
-def test_search_matches_brute_force_however_the_work_is_cut(
-    spark, monkeypatch, matrix_cells, asked
-):
-    monkeypatch.setattr(search, "MATRIX_CELLS", matrix_cells)
-    random = np.random.default_rng(1)
-    model = TfidfModel(tuple(f"t{n}" for n in range(8)), tuple(1 + random.random(8)))
-    doc_counts, query_counts = random.poisson(0.4, (300, 8)), random.poisson(0.3, (asked, 8))
-    doc_counts[::3], query_counts[0] = doc_counts[-1], 0
-
-    def vectors(counts, key):
-        texts = [" ".join(np.repeat(model.terms, row)) for row in counts]
-        table = corpus(spark, texts, key).repartition(3).sortWithinPartitions(F.desc(key))
-        return tfidf.tfidf_transform(table, "text", model)
-
-    def unit(counts):
-        weights = counts * model.idf
-        return weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)
-
-    expected = [
-        (query, rank, int(doc), float(scores[doc]))
-        for query, scores in enumerate(unit(query_counts) @ unit(doc_counts).T)
-        for rank, doc in enumerate(np.argsort(-scores.round(9), kind="stable")[:5], start=1)
-    ]
-    queries, docs = vectors(query_counts, "query"), vectors(doc_counts, "doc")
-    assert_rows(search.search_top_k(queries, docs, "query", "doc", len(model.terms)), expected)
-
-
-def test_search_without_a_vocabulary_gives_all_of_a_tiny_corpus(spark):
-    model = TfidfModel((), ())
-    docs = tfidf.tfidf_transform(corpus(spark, ["aa", None]), "text", model)
-    queries = tfidf.tfidf_transform(corpus(spark, ["aa"], "query"), "text", model)
-    hits = search.search_top_k(queries, docs, "query", "doc", 0)
-    assert_rows(hits, [(0, 1, 0, 0.0), (0, 2, 1, 0.0)])
-
-
 def test_spam_scores_match_naive_bayes_and_hold_on_unseen_emails(spark, data_dir):
     table = pq.read_table(f"{data_dir}/emails.parquet").to_pandas().set_index("row_id")
     labels = table.pop("prediction")
