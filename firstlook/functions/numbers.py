@@ -62,7 +62,8 @@ def nan_as_null(field: StructField) -> Column:
 def parse_number(text: Column) -> Column:
     """The value of a finite ASCII decimal, outer spaces ignored; null for any other text."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
+    # A cast that fails costs an exception, so it must not be tried on other text.
+    return F.when(text.rlike(DECIMAL_PATTERN), F.when(is_finite(number), number))
 
 
 def parse_integer(text: Column) -> Column:

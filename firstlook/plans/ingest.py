@@ -16,11 +16,11 @@ from firstlook.functions.recordings import RECORDING_SUFFIX
 from firstlook.operators.cleaning import with_first_copy
 from firstlook.operators.portraits import CODES, IMAGE_SUFFIX, label_images
 from firstlook.operators.signals import with_labels
-from firstlook.partitioning import spread
 from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
 from firstlook.sources import csv_tables, recordings
 from firstlook.sources.csv_folders import CsvInput, read_csv
+from firstlook.sources.csv_records import read_records
 from firstlook.sources.files import list_files, read_files
 from firstlook.sources.pictures import measure_pictures
 from firstlook.sources.sinks import write_parquet_table
@@ -30,20 +30,14 @@ _CELL = "struct<column_name: string, data_type: string, text_value: string, numb
 
 def write_listing(spark: SparkSession, source: str, output_dir: str, glob: str = "*") -> DataFrame:
     """Write the ``listing`` of a folder: every file, its size, and whether its name is wanted."""
-    return write_parquet_table(list_files(spark, source, glob).drop("uri"), f"{output_dir}/listing")
-
-
-def _csv_records(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    records = csv_tables.split_records(read_files(spark, source, csv_tables.CSV_SUFFIX))
-    # In a small collection one file may hold most records; in a large one it cannot.
-    return csv_tables.split_fields(spread(records, "file_name", "record_no"))
+    return write_parquet_table(list_files(spark, source, glob), f"{output_dir}/listing")
 
 
 def infer_csv_schema(
     spark: SparkSession, source: DataFrame | str, names: Sequence[str]
 ) -> DataFrame:
     """The types that the fields of all well-formed records suggest for the columns ``names``."""
-    records = _csv_records(spark, source)
+    records = read_records(spark, source)
     texts = csv_tables.accepted_records(records, names).drop("file_name", "record_no")
     return csv_tables.infer_types(texts)
 
@@ -56,16 +50,12 @@ def ingest_csv(
     ``types`` maps the columns, in field order, to ``string``, ``bigint`` or ``double``. Returns
     the table, whose key is ``(file_name, record_no)``.
     """
-    names = list(types)
-    if_rejected = F.when(F.size("fields") > len(names), F.col("record"))
     with workspace(spark) as work_dir:
-        records = materialize(
-            _csv_records(spark, source).withColumn("record", if_rejected), work_dir
-        )
-        texts = csv_tables.accepted_records(records, names)
+        records = read_records(spark, source, work_dir)
+        texts = csv_tables.accepted_records(records, list(types))
         results = {
             "records": lambda: csv_tables.apply_types(texts, types),
-            "rejected": lambda: csv_tables.rejected_records(records.dropna(subset="record"), names),
+            "rejected": lambda: csv_tables.rejected_records(records, len(types)),
         }
         return publish(spark, output_dir, parquet=results)["records"]
 

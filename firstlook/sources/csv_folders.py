@@ -1,9 +1,6 @@
 """Headed CSV files of unknown schema as one typed table, numbered in source order.
 
-Every file is parsed by the rules of ``split_records`` and by its own header, so no file can change
-how another is read. A large file is cut into parts at the ends of records. Whether a line break
-ends a record depends on the quotes before it, so each block of the file is first read under every
-assumption about its start; following those results from block to block then tells the true one.
+Every file is read by its own header, so no file can change how another is read.
 """
 
 from __future__ import annotations
@@ -11,25 +8,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook import filesystem
-from firstlook.functions.columns import computed_once, constant_array, quote, unused_name
-from firstlook.operators.ranking import with_offsets
-from firstlook.scratch import lookup_table, materialize
+from firstlook.functions.columns import constant_array, unused_name
+from firstlook.operators.ranking import limits_reached, with_offsets
+from firstlook.scratch import lookup_table
+from firstlook.session import run_together
 from firstlook.sources import csv_tables
-from firstlook.sources.files import deal_out, file_bytes, list_files
+from firstlook.sources.csv_records import lenient_fields, read_records, with_cells
 
-BLOCK_BYTES = 8 * 2**20
-
-# A block begins at the start of a field, inside a plain field or inside quotes. Each of these
-# texts, put before the block, brings about one of those states.
-_STATE_PREFIXES = ("", "x", '"')
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+[^,\n]*+'
-_WHOLE_RECORD = rf"(?:{_ANY_FIELD},)*+{_ANY_FIELD}\n"
-_HEADER = rf"\A(?:\xEF\xBB\xBF)?+(?:\r?\n)*+{_WHOLE_RECORD}"
+# Rows are numbered in stretches of this many records, each of which lists its rejected ones.
+STRETCH_RECORDS = 2**14
 
 
 @dataclass(frozen=True)
@@ -47,98 +37,6 @@ class CsvInput:
     rejected: DataFrame
 
 
-def _block_outcomes(text: Column) -> Column:
-    """For each state at a block's start: its state at the end, and where its first record ends."""
-
-    def outcome(prefix: Column) -> Column:
-        whole = F.concat(prefix, text)
-        last_field = F.regexp_extract(whole, rf"(?s)\A(?:{_ANY_FIELD}[,\n])*+(.*)", 1)
-        # After a closing quote, as at the start of a field, another quote leads inside quotes.
-        state = F.transform(
-            F.array(last_field),
-            lambda field: F.when(field.rlike(rf'\A(?:{_OPEN_QUOTE}")?\z'), 0)
-            .when(field.rlike(rf"\A{_OPEN_QUOTE}\z"), 2)
-            .otherwise(1),
-        )[0]
-        record = F.regexp_substr(whole, F.lit(rf"\A{_WHOLE_RECORD}"))
-        return F.struct(state.alias("state"), (F.length(record) - F.length(prefix)).alias("end"))
-
-    return F.transform(constant_array(_STATE_PREFIXES), outcome)
-
-
-def _cut_large_files(large: DataFrame, total_bytes: int) -> DataFrame:
-    """``(uri, file_name, start, stop, header_end)`` for parts that hold whole records."""
-    size, start = F.col("size_bytes"), F.col("start")
-    starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(BLOCK_BYTES)))
-    blocks = deal_out(large.withColumn("start", starts), total_bytes)
-    content = file_bytes(large.sparkSession, start, F.least(start + BLOCK_BYTES, size))
-    blocks = blocks.withColumn("text", computed_once(F.decode(content, "ISO-8859-1")))
-    header_end = F.when(start == 0, F.length(F.regexp_substr("text", F.lit(_HEADER))))
-    summary = F.struct(start, _block_outcomes(F.col("text")).alias("outcomes"))
-    files = blocks.groupBy("uri", "file_name", "size_bytes").agg(
-        F.max(header_end).alias("header_end"), F.sort_array(F.collect_list(summary)).alias("blocks")
-    )
-
-    def follow(so_far: Column, block: Column) -> Column:
-        outcome = block["outcomes"][so_far["state"]]
-        cuts = F.array_append(so_far["cuts"], block["start"] + outcome["end"])
-        return F.struct(outcome["state"].alias("state"), cuts.alias("cuts"))
-
-    outset = F.struct(F.lit(0).alias("state"), F.array().cast("array<long>").alias("cuts"))
-    cuts = F.filter(
-        F.aggregate("blocks", outset, follow)["cuts"], lambda at: at > F.col("header_end")
-    )
-    spans = F.arrays_zip(
-        F.array_prepend("cuts", F.lit(0).cast("long")), F.array_append("cuts", size)
-    )
-    return files.withColumn("cuts", cuts).select(
-        "uri", "file_name", F.inline(spans).alias("start", "stop"), "header_end"
-    )
-
-
-def csv_parts(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, part, content)`` of a file or a folder's CSV files; each part has a header."""
-    glob = f"*{csv_tables.CSV_SUFFIX}" if filesystem.is_folder(spark, path) else "*"
-    files = list_files(spark, path, glob).where("matched")
-    size, start = F.col("size_bytes"), F.col("start")
-    count, total, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).fillna(0).first()
-    parts = files.where(size <= BLOCK_BYTES).selectExpr(
-        "uri", "file_name", "0L AS start", "size_bytes AS stop", "0 AS header_end"
-    )
-    if largest > BLOCK_BYTES:
-        parts = parts.union(_cut_large_files(files.where(size > BLOCK_BYTES), total))
-    header = file_bytes(spark, F.lit(0), F.least(start, "header_end"))
-    content = F.concat(header, file_bytes(spark, start, F.col("stop")))
-    return deal_out(parts, total, count).select(
-        "file_name", start.alias("part"), computed_once(content).alias("content")
-    )
-
-
-def _sorted_records(parts: DataFrame) -> DataFrame:
-    """All records with their fields; ``place`` numbers a part's fitting ones from its header on."""
-    records = parts.withColumn("records", computed_once(csv_tables.records_of(F.col("content"))))
-    header = F.get("records", 0)
-    records = records.withColumn("width", computed_once(F.size(csv_tables.fields_of(header))))
-
-    def judge(record: Column, number: Column) -> Column:
-        fits = ~csv_tables.is_overlong(record, F.col("width"))
-        return F.struct(record.alias("record"), number.alias("number"), fits.alias("fits"))
-
-    judged = computed_once(F.transform("records", judge)).alias("judged")
-    fitting_first = F.concat(
-        F.filter("judged", lambda one: one["fits"]), F.filter("judged", lambda one: ~one["fits"])
-    )
-    record = F.col("one.record")
-    return (
-        records.withColumn("layout", computed_once(F.xxhash64(header)))
-        .select("file_name", "part", "layout", judged)
-        .select("file_name", "part", "layout", F.posexplode(fitting_first).alias("place", "one"))
-        .withColumn("fields", csv_tables.fields_of(record))
-        .select("*", "one.number", F.when(~F.col("one.fits"), record).alias("rejected"))
-        .drop("one")
-    )
-
-
 def _header_names(fields: Column) -> Column:
     """A header's names, with the second ``a`` as ``a.1`` and so on."""
 
@@ -150,18 +48,31 @@ def _header_names(fields: Column) -> Column:
     return F.when(all_differ, fields).otherwise(F.transform(fields, numbered))
 
 
-def _columns(records: DataFrame) -> tuple[list[str], DataFrame]:
-    """All column names in order of first appearance, and their ``places`` in each ``layout``."""
-    headers = records.where("number = 0").groupBy("layout", "fields")
+def _layouts(records: DataFrame) -> tuple[list[str], DataFrame]:
+    """All column names in order of first appearance, and their ``places`` by ``header_hash``."""
+    headers = records.where("record_no = 0").groupBy("header_hash", "record")
     headers = headers.agg(F.min("file_name").alias("file_name"))
-    headers = lookup_table(headers.withColumn("fields", _header_names(F.col("fields"))))
-    named = headers.select("file_name", F.posexplode("fields").alias("place", "name"))
+    headers = headers.withColumn("names", lenient_fields(F.col("record"))).drop("record")
+    headers = lookup_table(headers.withColumn("names", _header_names(F.col("names"))))
+    named = headers.select("file_name", F.posexplode("names").alias("place", "name"))
     firsts = named.groupBy("name").agg(F.min(F.struct("file_name", "place"))).collect()
     names = [name for name, _ in sorted(firsts, key=lambda found: tuple(found[1]))]
     places = F.transform(
-        constant_array(names), lambda name: F.array_position("fields", name).cast("int") - 1
+        constant_array(names), lambda name: F.array_position("names", name).cast("int") - 1
+    )
+    return names, lookup_table(headers.select("header_hash", places.alias("places")))
+
+
+def _stretches(records: DataFrame, work_dir: str | None) -> DataFrame:
+    """Per stretch: its ``rejected`` records, and the ``shift`` from its first number to a row's."""
+    fits, number = F.col("fields") <= F.col("header_fields"), F.col("record_no")
+    stretches = records.groupBy("file_name", "stretch").agg(
+        F.min(number).alias("first"),
+        F.count_if(fits).alias("rows"),
+        F.sort_array(F.collect_list(F.when(~fits, number))).alias("rejected"),
     )
-    return names, lookup_table(headers.select("layout", places.alias("places")))
+    stretches = with_offsets(stretches, ["file_name", "stretch"], "rows", "before", work_dir)
+    return lookup_table(stretches.selectExpr("*", "before + 1 - first AS shift"))
 
 
 def read_csv(
@@ -177,35 +88,26 @@ def read_csv(
     them. Their types are inferred from all rows, unless ``types`` are given. The ``key`` numbers
     the rows from 1 by file name and position in the file, however the work is split.
     """
-    records = materialize(_sorted_records(csv_parts(spark, path)), work_dir)
-    names, layouts = _columns(records)
-    is_row = (F.col("number") > 0) & F.col("rejected").isNull()
-    parts = records.groupBy("file_name", "part").agg(
-        F.count_if(is_row).alias("rows"), F.max("number").alias("records")
+    records = read_records(spark, path, work_dir)
+    stretch = F.expr(f"record_no div {STRETCH_RECORDS}")
+    data = records.where("record_no > 0").withColumn("stretch", stretch)
+    (names, layouts), stretches = run_together(
+        spark, lambda: _layouts(records), lambda: _stretches(data, work_dir)
     )
-    in_file = F.sum("records").over(Window.partitionBy("file_name").orderBy("part"))
-    parts = parts.withColumn("records_before", in_file - F.col("records"))
-    parts = with_offsets(parts, ["file_name", "part"], "rows", "rows_before", work_dir)
-    records = records.join(lookup_table(parts), ["file_name", "part"])
-
     stored: dict[str, str] = {}
     for name in names:
         stored[unused_name(name or "unnamed", stored)] = name
-    key, file_column = unused_name(key, stored), unused_name("file_name", stored)
-    cells = F.transform("places", lambda at: csv_tables.null_words_as_null(F.get("fields", at)))
-    texts = records.where(is_row).join(layouts, "layout").withColumn("cells", computed_once(cells))
-    texts = texts.selectExpr(
-        f"rows_before + place AS {quote(key)}",
-        f"file_name AS {quote(file_column)}",
-        *[f"cells[{place}] AS {quote(name)}" for place, name in enumerate(stored)],
-    )
+    rows = with_cells(data.where("fields <= header_fields").join(layouts, "header_hash"), len(names))
+    texts = [csv_tables.cell_text(F.col("places")[at]).alias(name) for at, name in enumerate(stored)]
     if types is None:
-        inferred = csv_tables.infer_types(texts.drop(key, file_column))
+        inferred = csv_tables.infer_types(rows.select(*texts))
         types = dict(inferred.select("column_name", "inferred_type").collect())
-    rejected = records.where(F.col("rejected").isNotNull()).selectExpr(
-        "file_name", "records_before + number AS record_no", "size(fields) AS fields", "rejected"
-    )
-    table = csv_tables.apply_types(texts, types)
-    return CsvInput(
-        table, key, file_column, stored, rejected.withColumnRenamed("rejected", "record")
+
+    key, file_column = unused_name(key, stored), unused_name("file_name", stored)
+    skipped = limits_reached(F.col("record_no"), F.col("rejected"), STRETCH_RECORDS)
+    number = F.expr("record_no + shift") - F.when(F.size("rejected") > 0, skipped).otherwise(0)
+    table = rows.join(stretches, ["file_name", "stretch"]).select(
+        number.alias(key), F.col("file_name").alias(file_column), *texts
     )
+    rejected = csv_tables.rejected_records(records, F.col("header_fields"))
+    return CsvInput(csv_tables.apply_types(table, types), key, file_column, stored, rejected)

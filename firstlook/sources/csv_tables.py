@@ -1,4 +1,4 @@
-"""CSV input: splitting raw files into numbered records, and inferring column types."""
+"""From CSV records to columns: missing values, rejected records and inferred types."""
 
 from __future__ import annotations
 
@@ -7,88 +7,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import column, computed_once
+from firstlook.functions.columns import column
 from firstlook.functions.numbers import parse_integer, parse_number
 from firstlook.operators.profile import per_column
 from firstlook.operators.reshape import melt_columns
 from firstlook.operators.roles import ENOUGH_NUMERIC_COLUMNS, MIN_NUMBER_SHARE
-
-CSV_SUFFIX = ".csv"
+from firstlook.sources.csv_records import with_cells
 
 # Fields that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
-# A quote opens a quoted part only at the start of a field, and a lone CR is ordinary text.
-# The quantifiers are possessive, so matching needs no stack however long a field is.
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
 
-def null_words_as_null(text: Column) -> Column:
+def cell_text(place: Column | int) -> Column:
+    """The text at a place in a record's ``cells``; null for a null word or beyond the record."""
+    text = F.get("cells", place)
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def records_of(content: Column) -> Column:
-    """The records of a UTF-8 file, header included and without empty lines."""
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\\A\ufeff", "")
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-
-
-def fields_of(record: Column) -> Column:
-    """The fields of a record, unquoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(record.contains('"'), F.transform(quoted, _unquote))
-    return fields.otherwise(F.split(record, ","))
-
-
-def is_overlong(record: Column, width: Column | int) -> Column:
-    """Whether a record has more than ``width`` fields."""
-    # Counting commas first spares splitting the fields of nearly all records.
-    return (_occurrences(record, ",") >= width) & (F.size(fields_of(record)) > width)
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """``(file_name, record_no, record)`` for every data record of headed UTF-8 files.
-
-    Records are numbered from 1 within their file, after the header and without empty lines.
-    Spark's CSV source cannot number records or read files that are packed into a table.
-    """
-    records = records_of(F.col("content"))
-    return (
-        files.select("file_name", F.posexplode(records).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-    )
-
-
-def split_fields(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields``, unquoted, as an array."""
-    return records.withColumn("fields", computed_once(fields_of(F.col("record"))))
-
-
 def accepted_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Records that fit ``names``, one text column each; absent fields and null words are null."""
-    fields = [
-        null_words_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)
-    ]
-    return records.where(F.size("fields") <= len(names)).select("file_name", "record_no", *fields)
+    """The data records of ``read_records`` that fit ``names``, with a text column for each."""
+    fitting = records.where((F.col("record_no") > 0) & (F.col("fields") <= len(names)))
+    texts = [cell_text(place).alias(name) for place, name in enumerate(names)]
+    return with_cells(fitting, len(names)).select("file_name", "record_no", *texts)
 
 
-def rejected_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Records with more fields than ``names``, as they stand in their file."""
-    counted = records.select("file_name", "record_no", F.size("fields").alias("fields"), "record")
-    return counted.where(F.col("fields") > len(names))
+def rejected_records(records: DataFrame, width: Column | int) -> DataFrame:
+    """The data records with more than ``width`` fields, as they stand in their file."""
+    overlong = records.where((F.col("record_no") > 0) & (F.col("fields") > width))
+    return overlong.select("file_name", "record_no", "fields", "record")
 
 
 def infer_types(texts: DataFrame) -> DataFrame:

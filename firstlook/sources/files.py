@@ -1,7 +1,9 @@
-"""Raw files as a table of ``(file_name, modified_at, content)``.
+"""The files of a flat folder: their listing, their contents or their lines.
 
-Every decoder takes this shape. A folder is listed by one task and read by many; beyond a few
-million files, pack them into a Parquet table of the same columns and pass that instead.
+Spark's own sources do the listing and the reading. They pass over empty files and over names that
+start with a dot or underscore, so a helper looks for just those. It copies any that are wanted to
+the shared folder under plain names, where the same sources read them. Beyond a few million files,
+pack them into a Parquet table ``(file_name, modified_at, content)`` and pass that instead.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import fnmatch
 import math
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +19,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from firstlook import filesystem
+from firstlook.observing import write_observed
 from firstlook.partitioning import spread
-from firstlook.scratch import materialize
+from firstlook.scratch import BROADCAST_ROWS, materialize, session_folder
 from firstlook.sources.jvm_functions import call_java, flat_map_java
 
 MAX_FILES_PER_BATCH = 10_000
-_TASK_BYTES = 128 * 2**20
-# Opening a file costs about as much as reading this many bytes.
-_OPENING_BYTES = 2**18
-_ENTRY = "struct<uri: string, file_name: string, size_bytes: bigint, modified_at: bigint>"
+# Names that Spark takes for hidden or unfinished files, or that Hadoop cannot open with checksums.
+_AWKWARD_NAME = r"\A[._]|\._COPYING_\z|:"
+_ENTRY = "uri string, file_name string, size_bytes bigint, modified_at bigint, is_file boolean"
 _SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,45 +35,120 @@ def _in_utc(moment: Column) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), moment)
 
 
+def _uri(spark: SparkSession, path: str) -> str:
+    return filesystem.locate(spark, path)[1].toUri().toString()
+
+
+def _matches(name: Column, glob: str) -> Column:
+    return name.rlike(rf"\A{fnmatch.translate(glob)}\z")
+
+
+def _lies_in(spark: SparkSession, path: str) -> Column:
+    """Whether a scanned file is ``path`` itself or lies directly in it."""
+    depth = filesystem.locate(spark, path)[1].depth() + filesystem.is_folder(spark, path)
+    return F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
+
+
+def _scan(spark: SparkSession, path: str, glob: str, source: str, *values: Column) -> DataFrame:
+    """``(file_name, modified_at, *values)`` from a Spark source, for the files with plain names."""
+    filesystem.require(spark, path)
+    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
+    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
+    scan = reader.load(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path))
+    escaped = F.col("_metadata.file_name")
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
+    wanted = scan.where(_lies_in(spark, path) & _matches(name, glob) & ~name.rlike(_AWKWARD_NAME))
+    modified_at = _in_utc(F.col("_metadata.file_modification_time")).alias("modified_at")
+    return wanted.select(name.alias("file_name"), modified_at, *values)
+
+
+def _passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """``(uri, file_name, size_bytes, modified_at)`` of the files that ``_scan`` lacks."""
+    folders = spark.range(0, 1, numPartitions=1).select(F.lit(_uri(spark, path)))
+    entries = flat_map_java(folders, "FileAccess$Listing", _ENTRY)
+    is_lacking = F.col("file_name").rlike(_AWKWARD_NAME) | (F.col("size_bytes") == 0)
+    lacking = entries.where(F.col("is_file") & is_lacking).drop("is_file")
+    return lacking.withColumn("modified_at", _in_utc(F.timestamp_millis("modified_at")))
+
+
+def _scan_copies(files: DataFrame, source: str, *values: Column) -> DataFrame:
+    """``_scan`` for few enough files of ``_passed_over`` that their names can be broadcast."""
+    spark = files.sparkSession
+    folder, alias = f"{session_folder(spark)}/{uuid.uuid4().hex}", F.sha2("file_name", 256)
+    target = F.concat(F.lit(f"{_uri(spark, folder)}/"), alias)
+    copied = call_java(spark, "FileAccess$Copy", "boolean", F.col("uri"), target)
+    names = files.repartition(spark.sparkContext.defaultParallelism).select(
+        "file_name", "modified_at", F.when(copied, alias).alias("alias")
+    )
+    names = F.broadcast(materialize(names))
+    copies = _scan(spark, folder, "*", source, *values).withColumnRenamed("file_name", "alias")
+    return copies.drop("modified_at").join(names, "alias").drop("alias")
+
+
+def _scan_all(
+    spark: SparkSession, path: str, glob: str, source: str, *values: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``_scan`` of all files that match ``glob``, whatever their names; and the empty ones."""
+    scanned, has_content = _scan(spark, path, glob, source, *values), F.col("size_bytes") > 0
+    others = _passed_over(spark, path).where(_matches(F.col("file_name"), glob))
+    others, found = write_observed(others, materialize, {"unread": F.count_if(has_content)})
+    lots = math.ceil(found["unread"] / BROADCAST_ROWS)
+    for lot in range(lots):
+        unread = others.where(has_content & (F.pmod(F.xxhash64("file_name"), lots) == lot))
+        scanned = scanned.unionByName(_scan_copies(unread, source, *values))
+    return scanned, others.where(~has_content)
+
+
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """``(uri, file_name, size_bytes, modified_at, matched, stem)`` of a folder's own files.
+    """``(file_name, size_bytes, modified_at, matched, stem)`` of a folder's own files.
 
     Every file is listed, also empty ones and those whose names start with a dot or underscore.
     ``matched`` tells whether the name fits ``glob``, case included. ``stem`` is a matched name
-    without the pattern's fixed ending. The listing is stored, so all its readers see the same.
+    without the pattern's fixed ending.
     """
-    filesystem.require(spark, folder)
-    uri = F.lit(filesystem.locate(spark, folder)[1].toUri().toString())
-    folders = spark.range(0, 1, numPartitions=1).select(uri)
-    listing = materialize(flat_map_java(folders, "FileAccess$Listing", _ENTRY))
+    listed = _scan(spark, folder, "*", "binaryFile", F.col("length").alias("size_bytes"))
     name, ending = F.col("file_name"), re.split(r"[*?\]]", glob)[-1]
-    matched = name.rlike(rf"\A{fnmatch.translate(glob)}\z")
-    return listing.withColumns(
-        {
-            "modified_at": _in_utc(F.timestamp_millis("modified_at")),
-            "matched": matched,
-            "stem": F.when(matched, F.left(name, F.length(name) - len(ending))),
-        }
+    return listed.unionByName(_passed_over(spark, folder).drop("uri")).select(
+        name,
+        "size_bytes",
+        "modified_at",
+        _matches(name, glob).alias("matched"),
+        F.when(_matches(name, glob), F.left(name, F.length(name) - len(ending))).alias("stem"),
     )
 
 
-def deal_out(reads: DataFrame, total_bytes: int, files: int = 0) -> DataFrame:
-    """Spread rows that each stand for a file, or a part of one, over enough tasks."""
-    tasks = math.ceil((total_bytes + files * _OPENING_BYTES) / _TASK_BYTES)
-    return reads.repartition(max(tasks, reads.sparkSession.sparkContext.defaultParallelism))
+def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """``(file_name, modified_at, content)`` of the files of ``list_files`` that match ``glob``."""
+    files, empty = _scan_all(spark, folder, glob, "binaryFile", F.col("content"))
+    return files.union(empty.select("file_name", "modified_at", F.lit(b"")))
+
 
+def read_files(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:
+    """The files whose names end in ``suffix``, from a folder or from a table of files."""
+    if isinstance(source, DataFrame):
+        return spread(source.where(F.col("file_name").endswith(suffix)), "file_name")
+    return scan_files(spark, source, f"*{suffix}")
 
-def file_bytes(spark: SparkSession, start: Column, stop: Column) -> Column:
-    """The bytes between two offsets of the file in a row's ``uri``."""
-    return call_java(spark, "FileAccess$Bytes", "binary", F.col("uri"), start, stop)
 
+def read_lines(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:
+    """``(file_name, part, at, line)`` of the files of ``read_files``, or of one file of any name.
 
-def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files of ``list_files`` that match ``glob``. Only content that is used gets read."""
-    files, size = list_files(spark, folder, glob).where("matched"), F.col("size_bytes")
-    files = deal_out(files, *files.agg(F.sum(size), F.count("*")).fillna(0).first())
-    content = file_bytes(spark, F.lit(0), size)
-    return files.select("file_name", "modified_at", content.alias("content"))
+    Lines end at LF. A large file in a folder is read in several parts, each by one task, and
+    ``(part, at)`` rises with the position in the file.
+    """
+    if isinstance(source, DataFrame):
+        text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
+        lines = F.posexplode(F.split(text, "\n")).alias("at", "line")
+        files = source.where(F.col("file_name").endswith(suffix))
+        return files.select("file_name", F.lit(0).alias("part"), lines)
+    glob = f"*{suffix}" if filesystem.is_folder(spark, source) else "*"
+    values = (
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    return _scan_all(spark, source, glob, "text", *values)[0].drop("modified_at")
 
 
 def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
@@ -87,21 +165,11 @@ def stream_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
     which a stream does not take, and then rename it.
     """
     filesystem.require(spark, folder)
-    depth = filesystem.locate(spark, folder)[1].depth() + 1
-    # Recursive lookup keeps a subfolder named like "a=1" from being taken for a partition.
     arrivals = stream_reader(spark, _SOURCE_SCHEMA).load(
         folder, format="binaryFile", pathGlobFilter=glob, recursiveFileLookup="true"
     )
-    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
-    return arrivals.where(at_depth).select(
+    return arrivals.where(_lies_in(spark, folder)).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         _in_utc(F.col("modificationTime")).alias("modified_at"),
         "content",
     )
-
-
-def read_files(spark: SparkSession, source: DataFrame | str, suffix: str) -> DataFrame:
-    """The files whose names end in ``suffix``, from a folder or from a table of files."""
-    if isinstance(source, DataFrame):
-        return spread(source.where(F.col("file_name").endswith(suffix)), "file_name")
-    return scan_files(spark, source, f"*{suffix}")

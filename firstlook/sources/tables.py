@@ -15,7 +15,7 @@ from firstlook.operators.ranking import with_offsets
 from firstlook.partitioning import is_small
 from firstlook.scratch import lookup_table, materialize
 from firstlook.sources.csv_folders import CsvInput, read_csv
-from firstlook.sources.csv_tables import CSV_SUFFIX
+from firstlook.sources.csv_records import CSV_SUFFIX
 from firstlook.sources.files import stream_reader
 from firstlook.sources.sinks import write_parquet_table
 

@@ -5,28 +5,30 @@ from __future__ import annotations
 import csv
 import io
 import random
-from unittest import mock
 
 import pytest
 
 from firstlook import cli
 from firstlook.plans.ingest import csv_cells, ingest_csv, load_any_csv
-from firstlook.scratch import materialize
 from firstlook.sources import csv_folders, csv_tables
-from firstlook.sources.files import list_files
+from firstlook.sources.files import list_files, read_lines, scan_files
 from firstlook.sources.tables import read_csv_table
 from tests.support import assert_rows, folder_of, rows
 
 
-def test_a_listing_is_never_gathered_into_one_row(spark, tmp_path):
+def test_ordinary_files_are_listed_and_read_by_sparks_own_sources(spark, tmp_path):
     contents = {f"{n}.csv": b"x" * n for n in range(300)}
     folder = folder_of(tmp_path / "in", contents)
     (tmp_path / "in" / "inner").mkdir()
-    with mock.patch("firstlook.sources.files.materialize", wraps=materialize) as store:
-        listing = list_files(spark, folder).select("file_name", "size_bytes")
-    assert_rows(listing, [(name, len(content)) for name, content in contents.items()])
-    assert "Generate" not in store.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    listing, files = list_files(spark, folder), scan_files(spark, folder)
+    sizes = [(name, len(content)) for name, content in contents.items()]
+    assert_rows(listing.select("file_name", "size_bytes"), sizes)
+    assert_rows(files.select("file_name", "content"), list(contents.items()))
     assert rows(list_files(spark, f"{folder}/inner")) == []
+    scans = [(listing, "binaryFile"), (files, "binaryFile"), (read_lines(spark, folder, ""), "text")]
+    for table, source in scans:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert f"FileScan {source}" in plan and "Generate" not in plan and "Exchange" not in plan
 
 
 def test_every_name_is_listed_and_read(spark, tmp_path):
@@ -74,12 +76,16 @@ def test_each_file_is_read_by_its_own_header_and_quotes(spark, tmp_path):
         read_csv_table(spark, f"{folder}/a.csv")
 
 
-@pytest.mark.parametrize("block_bytes", [3, 17, 64])
+@pytest.mark.parametrize("block_bytes", [17, 64, 2**20])
 def test_cutting_a_file_into_parts_changes_no_record(spark, tmp_path, monkeypatch, block_bytes):
-    monkeypatch.setattr(csv_folders, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(csv_folders, "STRETCH_RECORDS", block_bytes)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     draws = random.Random(block_bytes)
     pieces = ["a", "é", " ", ",", ",", '"', '""', "\n", "\n", "\r\n"]
     texts = {f"{n}.csv": '\n"x\n",y\n' + "".join(draws.choices(pieces, k=400)) for n in range(4)}
+    texts["plain.csv"] = '"x",y\n' + "".join(draws.choices(["a", ",", "\n", "\r\n"], k=400))
+    texts = {name: f"{text}end" for name, text in texts.items()}
     folder = folder_of(tmp_path, {name: text.encode() for name, text in texts.items()})
     kept, rejected = [], []
     for name, text in texts.items():
@@ -91,10 +97,10 @@ def test_cutting_a_file_into_parts_changes_no_record(spark, tmp_path, monkeypatc
             else:
                 kept.append((len(kept) + 1, name, *cells[:2]))
     found = csv_folders.read_csv(spark, folder, types={})
-    assert_rows(found.table, kept)
+    assert_rows(found.table.selectExpr("row_no", "file_name", "coalesce(`x\n`, x)", "y"), kept)
     assert_rows(found.rejected.drop("record"), rejected)
-    header_fits_a_block = block_bytes > 8
-    assert (csv_folders.csv_parts(spark, folder).count() > 20) == header_fits_a_block
+    parts = read_lines(spark, folder, ".csv").select("file_name", "part").distinct().count()
+    assert (parts > 20) == (block_bytes < 100)
 
 
 def test_a_folder_without_csv_files_gives_an_empty_table(spark, tmp_path):

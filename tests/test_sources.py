@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from firstlook.plans.ingest import ingest_csv, ingest_recordings
 from firstlook.queries import census_jobs
 from firstlook.sources import csv_tables, sinks
+from firstlook.sources.csv_records import read_records, with_cells
 from firstlook.sources.files import scan_files
 from firstlook.sources.mat_files import read_signal
 from firstlook.sources.recordings import BLOCK_SAMPLES, read_signals
@@ -35,7 +36,7 @@ FEW_EXAMPLES = settings(max_examples=3, deadline=None, derandomize=True, databas
 
 
 def test_a_folder_scan_lists_its_own_files_also_empty_ones(spark, tmp_path):
-    folder = tmp_path / "in box"
+    folder = tmp_path / "in box [1]"
     for name in ("a 1%+.csv", "é.csv", "b.CSV", "sub/c.csv", "day=1/d.csv", "e.csv/f.csv"):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(name.encode())
@@ -72,13 +73,14 @@ def test_census_schema_counts_match_pythons_parser(spark, data_dir):
 
 @FEW_EXAMPLES
 @given(st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=4), min_size=40, max_size=60))
-@example([['"' * 50_000, "x" * 200_000]])
+@example([['"' * 50_000, "x" * 200_000], ["\uffff", ",\uffff"], ["\0", ",\0", '""', " "], ["#", ","]])
 def test_any_written_records_are_split_back(spark, records):
     text = io.StringIO(newline="")
     csv.writer(text).writerows([["header"], *records])
     files = spark.createDataFrame(file_table({"a.csv": text.getvalue().encode()}))
-    split = csv_tables.split_fields(csv_tables.split_records(files)).select("record_no", "fields")
-    assert sorted(rows(split)) == list(enumerate(records, start=1))
+    split = rows(with_cells(read_records(spark, files), 4).select("record_no", "fields", "cells"))
+    found = [(place, [cell or "" for cell in cells[:fields]]) for place, fields, cells in split]
+    assert sorted(found) == list(enumerate([["header"], *records]))
 
 
 def test_ingest_numbers_pads_and_rejects_records_of_a_folder(spark, tmp_path):
