@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators.emails import STANDING_SEARCHES
 from firstlook.plans import ingest
+from firstlook.plans.delivery_check import check_delivery
 from firstlook.plans.document_analysis import analyse_documents
 from firstlook.plans.email_analysis import analyse_emails
-from firstlook.plans.health_screen import screen_health
+from firstlook.plans.health_screen import map_dropouts, screen_health
 from firstlook.plans.image_analysis import analyse_images, audit_labels
 from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
+from firstlook.plans.query_log import analyse_query_log
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
 from firstlook.plans.vibration_analysis import analyse_vibration
@@ -79,14 +81,23 @@ def build_parser() -> argparse.ArgumentParser:
     command("apply", prepare_delivery).add_argument(
         "--learned-dir", required=True, help="output folder of the learn job"
     )
+    options = command("check-delivery", check_delivery)
+    options.add_argument("--base", required=True, help="table that the files are compared with")
+    options.add_argument("--key", default="row_id", help="column of the base that the files lack")
+    options.add_argument("--measures", nargs="+", help="numeric features; detected if left out")
     command("vibration", analyse_vibration)
     command("health", screen_health)
+    command("dropouts", map_dropouts)
     command("images", analyse_images)
     command("audit-labels", audit_labels)
     options = command("documents", analyse_documents)
     options.add_argument("--labels", required=True, help="table with doc_id and the label")
     options.add_argument("--searches", required=True, help="table with item_id and text")
     options.add_argument("--label", default="toxic", help="column with 1 or 0")
+    options = command("query-log", analyse_query_log)
+    options.add_argument("--log", required=True, help="table with a row for every search")
+    options.add_argument("--text", default="text", help="column of the log with the search text")
+    options.add_argument("-k", type=int, default=5, help="documents to list for each text")
     options = command("emails", analyse_emails, keyed=True)
     options.add_argument("--name", default="email_no", help="column that names an email")
     options.add_argument("--label", default="prediction", help="column with 1 for spam, 0 for ham")

@@ -1,12 +1,14 @@
-"""Telling when, and for how long, each recording leaves the healthy range of vibration."""
+"""Telling when, and for how long, recordings leave the healthy range or lose their signal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.operators import health
+from firstlook.operators.dropouts import sample_stretches
 from firstlook.plans.publishing import publish
 from firstlook.scratch import materialize, workspace
+from firstlook.sources.sinks import write_parquet_table
 from firstlook.sources.tables import read_table
 
 
@@ -25,3 +27,10 @@ def screen_health(spark: SparkSession, source: DataFrame | str, output_dir: str)
             "alarm_windows": lambda: screened.where("size(alarms) > 0"),
         }
         return publish(spark, output_dir, {"healthy_ranges": lambda: ranges}, tables)["recordings"]
+
+
+def map_dropouts(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
+    """Write the sound, absent, invalid and stuck ``stretches`` of every recording's samples."""
+    with workspace(spark) as work_dir:
+        stretches = sample_stretches(read_table(spark, source), work_dir=work_dir)
+        return write_parquet_table(stretches, f"{output_dir}/stretches")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlook.plans.delivery_check import check_delivery
 from firstlook.plans.ingest import infer_csv_schema, ingest_csv
 from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
 from firstlook.plans.table_analysis import analyse_table
@@ -80,6 +81,13 @@ def population_apply_preparation(spark: SparkSession, data_dir: str) -> DataFram
     return prepare_delivery(spark, files, output_dir, output_dir)
 
 
+def population_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the raw census files has moved from that of the sheet."""
+    table, files = (load(spark, data_dir, name) for name in ("population", "population_files"))
+    output_dir = new_folder(spark, "census-drift")
+    return check_delivery(spark, files, output_dir, table, ROW_KEY, ALL_AGE_COLUMNS)
+
+
 def population_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis of the sheet; returns its one-row summary."""
     table = load(spark, data_dir, "population")

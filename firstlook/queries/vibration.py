@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.operators import signals, spectra
+from firstlook.operators import dropouts, signals, spectra
 from firstlook.plans.health_screen import screen_health
 from firstlook.plans.ingest import ingest_recordings
 from firstlook.plans.vibration_analysis import analyse_vibration
@@ -228,3 +228,29 @@ SELECT recording, starts_with(recording, 'No') AS healthy, count(*) AS windows,
        min(window_no) FILTER (length > 0) * 4096 / 12000 AS first_alarm_s,
        coalesce(max(length), 0) AS longest_alarm_run
 FROM windows LEFT JOIN runs USING (recording, window_no) GROUP BY recording"""
+
+
+def signal_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recording cut into its stretches of sound, absent, invalid and stuck samples."""
+    return dropouts.sample_stretches(load(spark, data_dir, "signal_samples"))
+
+
+DROPOUTS_SQL = """
+WITH positions AS (
+    SELECT recording, idx, present, if(isfinite(amplitude), amplitude + 0.0, NULL) AS value
+    FROM (SELECT recording, unnest(range(max(idx) + 1)) AS idx FROM signal_samples GROUP BY 1)
+    LEFT JOIN (SELECT *, true AS present FROM signal_samples) USING (recording, idx)),
+runs AS (
+    SELECT *, idx - row_number() OVER (PARTITION BY recording, value ORDER BY idx) AS run
+    FROM positions),
+kinds AS (
+    SELECT recording, idx,
+           CASE WHEN present IS NULL THEN 'absent' WHEN value IS NULL THEN 'invalid'
+                WHEN count(*) OVER (PARTITION BY recording, value, run) >= 12 THEN 'stuck'
+                ELSE 'sound' END AS kind
+    FROM runs)
+SELECT recording, min(idx) AS start_idx, max(idx) AS end_idx, kind, count(*) AS positions,
+       count(*) / 12000 AS duration_s
+FROM (SELECT *, idx - row_number() OVER (PARTITION BY recording, kind ORDER BY idx) AS stretch
+      FROM kinds)
+GROUP BY recording, kind, stretch"""

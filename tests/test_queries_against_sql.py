@@ -86,19 +86,25 @@ STATEMENTS = [
     (emails.email_tfidf_weights, emails.TFIDF_WEIGHTS_SQL),
     (emails.email_top_tfidf_terms, emails.TOP_TFIDF_TERMS_SQL),
     (emails.email_cosine_scores, emails.COSINE_SCORES_SQL),
+    (emails.email_search_scores, emails.SEARCH_SCORES_SQL),
     (emails.email_search, emails.SEARCH_SQL),
     (emails.email_analysis, emails.ANALYSIS_SUMMARY_SQL),
     (documents.document_tokens, documents.TOKENS_SQL),
     (documents.document_tfidf_model, documents.TFIDF_MODEL_SQL),
     (documents.document_tfidf_class_means, documents.TFIDF_CLASS_MEANS_SQL),
     (documents.document_search, documents.SEARCH_SQL),
+    (documents.document_query_scores, documents.QUERY_SCORES_SQL),
+    (documents.document_query_search, documents.QUERY_SEARCH_SQL),
     (documents.document_analysis, documents.ANALYSIS_SUMMARY_SQL),
     (vibration.signal_health_screen, vibration.HEALTH_SCREEN_SQL),
+    (vibration.signal_dropouts, vibration.DROPOUTS_SQL),
     (streams.stream_signal_seconds, streams.SIGNAL_SECONDS_SQL),
     (streams.stream_image_intake, streams.IMAGE_INTAKE_SQL),
     (streams.stream_image_quality, streams.IMAGE_ROUTING_SQL),
     (streams.stream_email_term_totals, streams.EMAIL_TERM_TOTALS_SQL),
 ]
+# These statements name columns that the tables of edge cases do not have.
+OF_ORDER_LINES = [(any_table.any_table_analysis, any_table.ANALYSIS_SUMMARY_SQL)]
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +140,15 @@ def test_prepared_table_matches_its_statement_but_for_the_noise(spark, request,
     actual = census_jobs.population_prepare(spark, folder)
     assert set(actual.columns) - set(expected.schema.names) == {"age_0_14_noisy", "age_15_24_noisy"}
     assert_rows(actual.select(expected.schema.names), expected)
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [*OF_ORDER_LINES, (any_table.any_table_prepare, any_table.PREPARED_VALUES_SQL)],
+    ids=["analysis", "preparation"],
+)
+def test_order_lines_need_no_hints(spark, data_dir, query, statement):
+    expected, actual = run_sql(data_dir, statement), query(spark, data_dir)
+    unstated = set(actual.columns) - set(expected.schema.names)
+    assert unstated <= {"row_id", "l_quantity_noisy", "l_extendedprice_noisy"}
+    assert_rows(actual.select(expected.schema.names), expected)
