@@ -6,27 +6,23 @@ rows. Each sink here gives the same table however often, or how partly, a batch
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from firstlook import filesystem
-from firstlook.functions.columns import columns
-from firstlook.operators.ranking import limits_reached, with_position
-from firstlook.scratch import literal_table, materialize, workspace
-from firstlook.sources.sinks import claim, write_parquet_table
+from firstlook.observing import write_observed
+from firstlook.operators.ranking import top_per_group
+from firstlook.sources.sinks import claim
 
 Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
 # Partition columns: the batch that appended a row, and the part of a table that is kept current.
 BATCH, PART = "batch", "part"
-MAX_PART_ROWS = 2_000_000
 
 
 def start(writer: DataStreamWriter, table: str, interval: str | None) -> StreamingQuery:
@@ -46,9 +42,10 @@ def read_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*StructType.fromDDL(schema).names)
 
 
-def _swap_in(parts: DataFrame, table: str) -> None:
+def _swap_in(parts: DataFrame, table: str, by: Sequence[str] = (PART,)) -> None:
     """Replace the parts that have rows here. The old ones stay until the new ones are complete."""
-    writer = parts.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
+    claim(parts.sparkSession, table)
+    writer = parts.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(table)
 
 
@@ -56,7 +53,6 @@ def replacing(table: str, finish: Transform = lambda rows: rows) -> BatchWriter:
     """For complete-mode aggregates of bounded size: every batch replaces the whole table."""
 
     def write(rows: DataFrame, _: int) -> None:
-        claim(rows.sparkSession, table)
         _swap_in(finish(rows).withColumn(PART, F.lit(0)), table)
 
     return write
@@ -72,83 +68,27 @@ def appending(table: str, transform: Transform) -> BatchWriter:
     return write
 
 
-def _part_of(rows: DataFrame, keys: Sequence[str], ranges: str) -> Column:
-    """Each row's part. ``ranges`` lists the first key of every part but 0, sorted, as JSON."""
-    first = rows.select(*keys).schema.toNullable()
-    listed = F.from_json(
-        F.lit(ranges), ArrayType(StructType().add("first", first).add(PART, "integer"))
-    )
-    reached = limits_reached(F.struct(*keys), listed["first"], len(json.loads(ranges)))
-    return F.coalesce(F.get(listed[PART], reached - 1), F.lit(0))
-
-
-def _split_parts(
-    merged: DataFrame, keys: Sequence[str], ranges: str, work_dir: str
-) -> tuple[DataFrame, str]:
-    """Cut overfull parts into equal ranges of keys; the lowest range keeps the part's number."""
-    part = F.col(PART)
-    if merged.groupBy(part).count().where(F.col("count") > MAX_PART_ROWS).isEmpty():
-        return merged, ranges
-    numbered = with_position(merged, columns(keys), "_position", work_dir)
-    known = json.loads(ranges)
-    extents, last_number = [], len(known)
-    measured = numbered.groupBy(part).agg(F.min("_position"), F.count("*")).collect()
-    for number, start, rows in sorted(measured):
-        pieces = math.ceil(rows / MAX_PART_ROWS)
-        extents.append((number, start, rows, pieces, last_number))
-        last_number += pieces - 1
-    schema = f"{PART} int, _start long, _rows long, _pieces long, _base int"
-    extents = literal_table(merged.sparkSession, extents, schema)
-    piece = F.expr("int((_position - _start) * _pieces div _rows)")
-    split = numbered.join(F.broadcast(extents), PART)
-    split = split.withColumn(PART, F.when(piece == 0, part).otherwise(F.col("_base") + piece))
-    added = split.where(part > len(known)).groupBy(part).agg(F.min(F.struct(*keys)).alias("first"))
-    added = added.agg(F.collect_list(F.struct("first", part)).alias("added"))
-    earlier = F.from_json(F.lit(ranges), added.schema["added"].dataType)
-    (ranges,) = added.select(F.to_json(F.sort_array(F.concat(earlier, "added")))).first()
-    return split.select(*merged.columns), ranges
-
-
-def merging(table: str, keys: Sequence[str], summarise: Transform, merge: Transform) -> BatchWriter:
-    """Keep one current row per key, for keys that never stop accumulating.
-
-    ``summarise`` reduces a batch to one row per key, and ``merge`` combines such rows with stored
-    ones. The table itself is the state, so no lateness is too great. It is kept in parts, each a
-    range of keys with ``MAX_PART_ROWS`` rows at most. A batch reads and rewrites only the parts
-    that its own keys fall in, so its cost does not depend on the length of the history.
+def arrival() -> Column:
+    """The time of a row's batch, which a replay repeats. Its minimum per key is the key's ``PART``."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def updating(table: str, keys: Sequence[str]) -> BatchWriter:
+    """For update-mode aggregates: keep one current row per key.
+
+    The rows are whole totals, so writing them twice does no harm. A key stays in the ``PART`` of the
+    batch that first had it. New keys thus only add a part, and a late row rewrites one, however
+    long the history is. Parts are rebuilt from their change log, so a stop cannot lose one.
     """
-    staging = f"{table}_staging"
-
-    def ranges_after(number: int) -> str:
-        # Two files take turns, so a replayed batch still finds the ranges that it started from.
-        return f"{table}_ranges/{number % 2}.json"
-
-    def stage(rows: DataFrame, number: int) -> None:
-        spark, changes = rows.sparkSession, summarise(rows)
-        ranges = filesystem.read_bytes(spark, ranges_after(number - 1)).decode() if number else "[]"
-        part = _part_of(changes, keys, ranges).alias(PART)
-        with workspace(spark) as work_dir:
-            merged = materialize(changes.select("*", part), work_dir)
-            if filesystem.exists(spark, f"{table}/{PART}=0"):
-                touched = merged.select(PART).distinct().collect()
-                folders = [f"{table}/{PART}={row[PART]}" for row in touched]
-                stored = spark.read.schema(changes.schema).parquet(*folders)
-                merged = merge(stored.unionByName(merged.drop(PART))).select("*", part)
-                merged = materialize(merged, work_dir)
-            merged, ranges = _split_parts(merged, keys, ranges, work_dir)
-            write_parquet_table(merged, staging)
-        claim(spark, f"{table}_ranges")
-        filesystem.write_bytes(spark, ranges_after(number), ranges.encode(), overwrite=True)
+    log = f"{table}_changes"
 
     def write(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        claim(spark, table)
-        # The new parts are complete before the table changes. A replay that finds them only
-        # publishes them again, and so never merges a batch twice.
-        staged = f"{staging}/_{BATCH}_{number}"
-        if not filesystem.exists(spark, staged):
-            stage(rows, number)
-            filesystem.touch(spark, staged)
-        _swap_in(spark.read.parquet(staging), table)
+        changes = rows.withColumn(BATCH, F.lit(number))
+        _, touched = write_observed(
+            changes, lambda df: _swap_in(df, log, [PART, BATCH]), {PART: F.collect_set(PART)}
+        )
+        if folders := [f"{log}/{PART}={part}" for part in touched[PART]]:
+            history = rows.sparkSession.read.load(folders, "parquet", changes.schema, basePath=log)
+            _swap_in(top_per_group(history, keys, [F.desc(BATCH)], 1).select(rows.columns), table)
 
     return write

@@ -37,44 +37,32 @@ def track_recording_features(
 
 
 def summarise_seconds(samples: DataFrame) -> DataFrame:
-    """The strength of each second of signal, with the sums that later samples can join."""
+    """The strength of each second of signal, and the time at which its first samples came."""
     x = measure("amplitude")
-    sums = (
+    rms, peak = F.sqrt(F.avg(x * x)), F.max(F.abs(x))
+    return (
         signals.classified(samples)
+        .withColumn("arrival", sinks.arrival())
         .groupBy("recording", signals.window_number(signals.SAMPLE_RATE_HZ).alias("second_no"))
         .agg(
+            fault_class(F.col("recording")).alias("fault_class"),
             F.count("*").alias("samples"),
             F.count_if(x.isNull()).alias("nonfinite"),
-            F.sum(x * x).alias("energy"),
-            F.max(F.abs(x)).alias("peak"),
+            rms.alias("rms"),
+            peak.alias("peak"),
+            signals.crest_factor(peak, rms).alias("crest_factor"),
+            F.min("arrival").alias(sinks.PART),
         )
     )
-    return _with_strength(sums)
-
-
-def merge_seconds(parts: DataFrame) -> DataFrame:
-    """Combine the summaries that different batches gave for the same second."""
-    sums = parts.groupBy(*_SECOND).agg(
-        *[F.sum(name).alias(name) for name in ("samples", "nonfinite", "energy")],
-        F.max("peak").alias("peak"),
-    )
-    return _with_strength(sums)
-
-
-def _with_strength(sums: DataFrame) -> DataFrame:
-    rms = F.expr("sqrt(try_divide(energy, samples - nonfinite))")
-    return sums.withColumns(
-        {
-            "fault_class": fault_class(F.col("recording")),
-            "rms": rms,
-            "crest_factor": signals.crest_factor(F.col("peak"), rms),
-        }
-    )
 
 
 def track_signal_seconds(
     samples: DataFrame, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one row of ``SECONDS_SCHEMA`` per recording and second, however late samples come."""
-    sink = sinks.merging(table, _SECOND, summarise_seconds, merge_seconds)
-    return sinks.start(samples.writeStream.foreachBatch(sink), table, interval)
+    """Keep one row of ``SECONDS_SCHEMA`` per recording and second, however late samples come.
+
+    Spark's state store holds each second's sums for good, so give a long-lived stream the RocksDB
+    provider, which keeps them on disk.
+    """
+    writer = summarise_seconds(samples).writeStream.outputMode("update")
+    return sinks.start(writer.foreachBatch(sinks.updating(table, _SECOND)), table, interval)

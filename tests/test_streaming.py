@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from firstlook import cli
 from firstlook.queries import streams
@@ -91,49 +89,47 @@ def test_a_failed_batch_leaves_the_old_result_readable(spark, tmp_path):
 
 
 @pytest.fixture
-def counter(spark, tmp_path):
-    """Feeds batches of keys to a merging sink that counts them, and returns the counts."""
-    table = str(tmp_path / "counts")
-    sink = sinks.merging(
-        table,
-        ["key"],
-        lambda batch: batch.groupBy("key").agg(F.count("*").alias("n")),
-        lambda parts: parts.groupBy("key").agg(F.sum("n").alias("n")),
-    )
+def feed(spark, tmp_path):
+    """A function that streams one sample of each named recording, and one that counts them."""
+    inbox, table = tmp_path / "inbox", str(tmp_path / "signal_seconds")
+    inbox.mkdir()
 
-    def feed(number: int, keys: str) -> dict[str, int]:
-        sink(spark.createDataFrame([[key] for key in keys], "key string"), number)
-        counts = rows(sinks.read_result(spark, table, "key string, n bigint"))
-        assert len(counts) == len(dict(counts))
-        return dict(counts)
+    def deliver(names: str) -> None:
+        samples = [{"recording": f"IR{name}", "idx": 0, "amplitude": 1.0} for name in names]
+        samples.append({"recording": "no class", "idx": 0, "amplitude": 1.0})
+        pq.write_table(pa.Table.from_pylist(samples), inbox / f"{len(os.listdir(inbox))}.parquet")
+        cli.follow(spark, str(inbox), str(tmp_path), "signal-seconds")
 
-    feed.sink = sink
-    return feed
+    def counts() -> list[tuple[str, int]]:
+        found = rows(sinks.read_result(spark, table, "recording string, samples bigint"))
+        return sorted((name[2:], samples) for name, samples in found)
 
+    return deliver, counts
 
-def test_a_late_key_reads_and_rewrites_only_its_own_part(counter, spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PART_ROWS", 2)
-    assert counter(0, "") == {}
-    counter(1, "bdfhjl")
-    assert counter(2, "aeegm") == dict.fromkeys("abdfghjlm", 1) | {"e": 2}
-    parts = dict(rows(spark.read.parquet(f"{tmp_path}/counts").select("key", "part")))
-    assert max(Counter(parts.values()).values()) == 2
 
-    # Every other part is made unreadable while the late batch runs.
-    files = tmp_path.glob("counts/part=*/*.parquet")
-    others = {path: path.read_bytes() for path in files if path.parent.name != f"part={parts['f']}"}
-    for path in others:
+def test_a_late_sample_reads_and_rewrites_only_its_own_part(feed, tmp_path):
+    deliver, counts = feed
+    deliver("")
+    assert counts() == []
+    deliver("ab")
+    # All that the first keys have left is made unreadable while the later batches run.
+    earlier = {path: path.read_bytes() for path in tmp_path.glob("signal_seconds*/part=*/**/*.parquet")}
+    for path in earlier:
         path.write_bytes(b"unreadable")
-    counter.sink(spark.createDataFrame([["f"]], "key string"), 3)
-    for path, content in others.items():
+    deliver("cdd")
+    deliver("ce")
+    for path, content in earlier.items():
         assert path.read_bytes() == b"unreadable"
         path.write_bytes(content)
-    assert counter(4, "") == dict.fromkeys("abdghjlm", 1) | {"e": 2, "f": 2}
+    assert earlier and counts() == [("a", 1), ("b", 1), ("c", 2), ("d", 2), ("e", 1)]
 
 
-def test_merging_recovers_from_a_stop_between_removing_and_adding_a_partition(counter, tmp_path):
-    counter(0, "ab")
-    counter(1, "ac")
-    for path in tmp_path.glob("counts/part=0/*"):
+def test_a_stop_between_removing_and_adding_a_part_loses_nothing(feed, tmp_path):
+    deliver, counts = feed
+    deliver("ab")
+    deliver("ac")
+    forget_last_commit(tmp_path / "signal_seconds")
+    for path in tmp_path.glob("signal_seconds/part=*/*"):
         path.unlink()
-    assert counter(1, "ac") == {"a": 2, "b": 1, "c": 1}
+    deliver("")
+    assert counts() == [("a", 2), ("b", 1), ("c", 1)]
