@@ -47,12 +47,13 @@ def compare_in_blocks(
     rows: DataFrame,
     compare: Comparison,
     schema: StructType,
+    query_bytes: Column,
     row_bytes: Column,
     work_dir: str | None = None,
 ) -> DataFrame:
     """All that ``compare`` yields, when it is given every query with every row exactly once.
 
-    Both tables have a unique ``key``, and ``row_bytes`` estimates the size of a row of either.
+    Both tables have a unique ``key``, and an expression that estimates the bytes of a row.
     """
     context, schema = rows.sparkSession.sparkContext, schema.toNullable()
     if (few := fetch_if_small(queries)) is not None:
@@ -61,7 +62,7 @@ def compare_in_blocks(
 
     (queries, query_blocks), (rows, row_blocks) = run_together(
         rows.sparkSession,
-        lambda: _stored(queries, row_bytes, work_dir),
+        lambda: _stored(queries, query_bytes, work_dir),
         lambda: _stored(rows, row_bytes, work_dir),
     )
     query_blocks = max(query_blocks, math.ceil(context.defaultParallelism / row_blocks))
