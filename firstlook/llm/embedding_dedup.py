@@ -6,6 +6,10 @@ linked if their exact cosine reaches the threshold. See Tellez, Chavez and Navar
 nearest neighbor search", 2013. A link is never wrong, but one can be missed; ``measure_recall``
 tells how often.
 
+The lists hold no vectors, only descriptions and a short sketch that rules out pairs at a far wider
+angle. Vectors are fetched for the members that still have a candidate. A list that outgrows many
+blocks is split by a second shared pivot, which finds the same candidates in much shorter lists.
+
 A large group of copies shows in the sample that the pivots come from, and gets one pivot at its
 centre. Vectors within half the threshold angle of such a pivot are all linked to each other, by
 the triangle inequality. Their links are counted rather than compared.
@@ -24,12 +28,13 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.columns import column
 from firstlook.functions.randomness import uniform
-from firstlook.llm.arrays import counting_up
 from firstlook.llm.batches import bounded_runs, rebatch
 from firstlook.llm.components import DisjointSets, connected_components
 from firstlook.llm.samples import lowest_draws
 from firstlook.llm.tiling import NO_CLIQUE, TILE, tiles
 from firstlook.llm.vectors import as_matrix, is_finite, one_per_id
+from firstlook.lookups import Lookup
+from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
 
 # Bounds on the numbers held in one array: by the pivots, by a block of a list, by a working step.
@@ -37,6 +42,12 @@ _PIVOT_VALUES = 2**24
 _BLOCK_VALUES = 2**22
 _STEP_VALUES = 2**20
 _ROUNDING = 1e-9
+# Pivots are numbered in 15 bits.
+MAX_PIVOTS = 2**15
+# A sketch tells the sides of this many random planes. A link is lost if its sketches differ by this
+# many deviations more than the threshold angle explains, as about one in 20,000 at that angle does.
+_SKETCH_BITS, _SKETCH_DEVIATIONS = 256, 4
+_ROWS_AT_ONCE, _MAX_BLOCK_ROWS = 256, 4096
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,7 @@ class IndexSettings:
     posted: int = 8
     min_shared: int = 3
     # The pivots come from a sample of about 8 * sqrt(rows) vectors, and of this many at most.
-    max_sample: int = 32_768
+    max_sample: int = MAX_PIVOTS
     # A group estimated at this many near copies is treated as a clique.
     clique_rows: int = 128
     # Lists are compared in blocks of this many rows, or of eight mean lists if that is more and
@@ -57,6 +68,8 @@ class IndexSettings:
     def __post_init__(self) -> None:
         if not (1 <= self.posted <= self.described and 2 <= self.min_shared <= self.described):
             raise ValueError("need 1 <= posted <= described and 2 <= min_shared <= described")
+        if max(self.max_sample, self.described) > MAX_PIVOTS:
+            raise ValueError(f"there can be {MAX_PIVOTS} pivots at most")
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +121,7 @@ def _choose_pivots(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np
 def _describe(
     usable: DataFrame, count: int, width: int, threshold: float, settings: IndexSettings
 ) -> DataFrame:
-    """The usable rows with their nearest ``pivots``, nearest first, and their ``clique``."""
+    """``(id, pivots, sketch, clique)`` of the usable rows, with the nearest pivot first."""
     size = _sample_size(count, width, settings)
     sample = _directions(_sample(usable, count, size, "pivots")["vector"], width)
     pivots, sizes = _choose_pivots(sample, threshold)
@@ -121,74 +134,128 @@ def _describe(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots, crowded = index.value
+        planes = np.random.default_rng(0).normal(size=(width, _SKETCH_BITS))
         for batch in rebatch(batches, max(_STEP_VALUES // max(pivots.shape), 64)):
-            cosines = _directions(batch["vector"], width) @ pivots.T
+            directions = _directions(batch["vector"], width)
+            cosines, sketches = directions @ pivots.T, np.packbits(directions @ planes > 0, axis=1)
             nearest = np.argpartition(cosines, -settings.described)[:, -settings.described :]
             cosines = np.take_along_axis(cosines, nearest, 1)
-            nearest = np.take_along_axis(nearest, np.argsort(-cosines), 1).astype(np.int32)
+            nearest = np.take_along_axis(nearest, np.argsort(-cosines), 1).astype(np.int16)
             central = crowded[nearest[:, 0]] & (cosines.max(axis=1) >= half_angle_cosine)
             described = pa.FixedSizeListArray.from_arrays(nearest.ravel(), settings.described)
-            batch = batch.append_column("pivots", described.cast(pa.list_(pa.int32())))
-            yield batch.append_column(
-                "clique", pa.array(np.where(central, nearest[:, 0], NO_CLIQUE))
+            yield pa.record_batch(
+                {
+                    "id": batch["id"],
+                    "pivots": described.cast(pa.list_(pa.int16())),
+                    "sketch": list(map(bytes, sketches)),
+                    "clique": np.where(central, nearest[:, 0], NO_CLIQUE),
+                }
             )
 
-    schema = usable.schema.toNullable().toDDL()
-    return materialize(usable.mapInArrow(describe, f"{schema}, pivots array<int>, clique int"))
+    schema = "id long, pivots array<short>, sketch binary, clique short"
+    return materialize(usable.mapInArrow(describe, schema))
+
+
+def _inverted_lists(described: DataFrame, block_rows: int, settings: IndexSettings) -> DataFrame:
+    """Each description under the ``group`` of every list that it is posted in.
+
+    That is the list's pivot plus, in a split list, ``MAX_PIVOTS`` times one more than the second.
+    A list is split if its blocks would be copied less often that way, which a crowd's would not.
+    """
+    group, size = F.col("group"), F.col("count")
+    posted = F.explode(F.slice("pivots", 1, settings.posted))
+    lists = described.withColumn("group", posted)
+    # The lowest of the other pivots that a pair shares cannot be among the highest of either.
+    others = F.sort_array(F.array_remove("pivots", group))
+    seconds = F.slice(others, 1, settings.described - settings.min_shared + 1)
+    copies = size * F.ceil(size / block_rows)
+    shortest = (settings.described - settings.min_shared + 1) * block_rows
+    long = dict(lists.groupBy(group).count().where(size > shortest).select(group, copies).collect())
+    split = []
+    if long:
+        parts = lists.where(group.isin(list(long))).withColumn("second", F.explode(seconds))
+        after = parts.groupBy(group, "second").count().groupBy(group).agg(F.sum(copies))
+        split = [pivot for pivot, copied in after.collect() if copied < long[pivot]]
+    second = F.explode(F.when(group.isin(split), seconds).otherwise(F.array(F.lit(-1))))
+    lists = lists.withColumn("second", second)
+    return lists.withColumn("group", group + MAX_PIVOTS * (F.col("second") + 1)).drop("second")
+
+
+def _shared(left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """How many of the ``counted`` pivots each left description shares with each right one."""
+    places = np.full(MAX_PIVOTS, len(counted), np.int32)
+    places[counted] = np.arange(len(counted))
+    sides = [np.zeros((len(side), len(counted) + 1), np.float32) for side in (left, right)]
+    for has_pivot, pivots in zip(sides, (left, right)):
+        np.put_along_axis(has_pivot, places[pivots], 1, axis=1)
+    return sides[0][:, :-1] @ sides[1][:, :-1].T
 
 
 def _candidates(
-    left: np.ndarray, right: np.ndarray, pivot: int, settings: IndexSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of descriptions from the list of ``pivot`` that share enough pivots, in batches.
+    tile: pa.Table, threshold: float, settings: IndexSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two sets of a tile's rows at a time, and which of their pairs are this tile's candidates.
 
-    A pair that is posted together in several lists belongs to the one with the lowest number.
+    A pair that meets in several lists belongs to the one with the lowest pivots.
     """
-    order = np.argsort(right, axis=None, kind="stable")
-    members, ranks = np.divmod(order, settings.described)
-    inverted = right.ravel()[order]
-    starts = np.searchsorted(inverted, left)
-    hits = np.where(left == pivot, 0, np.searchsorted(inverted, left, side="right") - starts)
-    posted_lower = (left < pivot) & (np.arange(settings.described) < settings.posted)
-    for run in bounded_runs(hits.sum(axis=1), _STEP_VALUES):
-        counts = hits[run].ravel()
-        found = np.repeat(starts[run].ravel(), counts) + counting_up(counts)
-        rows = np.repeat(np.arange(run.start, run.stop), hits[run].sum(axis=1))
-        elsewhere = np.repeat(posted_lower[run].ravel(), counts) & (ranks[found] < settings.posted)
-        # The last bit sorts a hit that gives the pair to another list before the pair's others.
-        pairs, ours = np.divmod(np.sort((rows * len(right) + members[found]) * 2 + ~elsewhere), 2)
-        firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        shared = np.diff(firsts, append=len(pairs)) + 1
-        chosen = firsts[(shared >= settings.min_shared) & (ours[firsts] == 1)]
-        yield np.divmod(pairs[chosen], len(right))
+    group, low_block, high_block = (tile[name][0].as_py() for name in TILE)
+    second, pivot = group // MAX_PIVOTS - 1, group % MAX_PIVOTS
+    blocks, pivots = tile["block"].to_numpy(), as_matrix(tile["pivots"], settings.described, int)
+    lows, highs = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    chance = math.acos(threshold) / math.pi
+    spread = _SKETCH_DEVIATIONS * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+    for start in range(0, len(lows), _ROWS_AT_ONCE):
+        rows = lows[start : start + _ROWS_AT_ONCE]
+        differing = np.zeros((len(rows), len(highs)), np.uint16)
+        for word in sketches.T:
+            differing += np.bitwise_count(word[rows, None] ^ word[highs])
+        near = differing <= math.ceil(_SKETCH_BITS * chance + spread)
+        near &= (rows[:, None] < highs) | (low_block != high_block)
+        if not near.any():
+            continue
+        some_rows, some_others = near.any(axis=1), near.any(axis=0)
+        rows, others, near = rows[some_rows], highs[some_others], near[some_rows][:, some_others]
+        left, right = pivots[rows], pivots[others]
+        common = np.intersect1d(left, right)
+        near &= _shared(left, right, common) >= settings.min_shared
+        near &= _shared(left, right, common[(common < second) & (common != pivot)]) == 0
+        left, right = left[:, : settings.posted], right[:, : settings.posted]
+        yield rows, others, near & (_shared(left, right, common[common < pivot]) == 0)
 
 
 def _compare_lists(
-    described: DataFrame, count: int, width: int, threshold: float, settings: IndexSettings
+    lists: DataFrame, usable: DataFrame, width: int, threshold: float, settings: IndexSettings
 ) -> DataFrame:
     """``(id, links, parent)``: a vector's verified links in one tile, and a vector they reach."""
 
-    def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        pivot, low_block, high_block = (part.as_py() for part in key)
-        ids, blocks = tile["id"].to_numpy(), tile["block"].to_numpy()
-        lows, highs = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-        pivots = as_matrix(tile["pivots"], settings.described, np.int32)
-        vectors, lengths = _scaled(tile["vector"], width)
+    def screen(tile: pa.Table) -> pa.Table:
+        has_candidate = np.zeros(len(tile), bool)
+        for rows, others, chosen in _candidates(tile, threshold, settings):
+            has_candidate[rows] |= chosen.any(axis=1)
+            has_candidate[others] |= chosen.any(axis=0)
+        return tile.filter(has_candidate)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        ids, (vectors, lengths) = tile["id"].to_numpy(), _scaled(tile["vector"], width)
         links, sets = np.zeros(len(ids), np.int64), DisjointSets(len(ids))
-        for rows, others in _candidates(pivots[lows], pivots[highs], pivot, settings):
-            once = (rows < others) | (low_block != high_block)
-            pairs = np.stack([lows[rows[once]], highs[others[once]]])
-            for left, right in np.array_split(pairs, pairs.size * width // _STEP_VALUES + 1, 1):
-                products = np.einsum("ij,ij->i", vectors[left], vectors[right])
-                linked = products / (lengths[left] * lengths[right]) >= threshold
-                np.add.at(links, np.concatenate([left[linked], right[linked]]), 1)
-                sets.join(left[linked], right[linked])
+        for rows, others, chosen in _candidates(tile, threshold, settings):
+            products = vectors[rows] @ vectors[others].T
+            linked = chosen & (products / np.outer(lengths[rows], lengths[others]) >= threshold)
+            links[rows] += linked.sum(axis=1)
+            links[others] += linked.sum(axis=0)
+            # One link of each vector joins nearly all of a crowd, so the rest are few.
+            sets.join(rows[linked.argmax(axis=0)][linked.any(axis=0)], others[linked.any(axis=0)])
+            left, right = np.nonzero(linked & (sets.find(rows)[:, None] != sets.find(others)))
+            sets.join(rows[left], others[right])
         return pa.table({"id": ids, "links": links, "parent": ids[sets.find()]}).filter(links > 0)
 
-    lists = described.withColumn("group", F.explode(F.slice("pivots", 1, settings.posted)))
-    mean_list = count * settings.posted // _sample_size(count, width, settings)
-    blocks = tiles(lists, min(max(settings.block_rows, 8 * mean_list), _BLOCK_VALUES // width + 1))
-    return blocks.groupBy(*TILE).applyInArrow(compare, "id long, links long, parent long")
+    screened = lists.groupBy(*TILE).applyInArrow(screen, lists.schema.toNullable())
+    seats = F.collect_list(F.struct(*TILE, "block")).alias("seats")
+    wanted = Lookup(screened.groupBy("id", "pivots", "sketch").agg(seats), ["id"], F.lit(1))
+    fetched = wanted.attach(usable, F.col("id")).select("*", F.inline("seats")).drop("seats")
+    by_tile = fetched.repartition(shuffle_partitions(fetched), *TILE).groupBy(*TILE)
+    return by_tile.applyInArrow(verify, "id long, links long, parent long")
 
 
 def near_duplicate_vectors(
@@ -216,7 +283,11 @@ def near_duplicate_vectors(
     )
     # There is one clique per pivot at most.
     counted = members.join(F.broadcast(cliques), "clique").drop("clique")
-    compared = _compare_lists(described, count, width, threshold, settings)
+    mean_list = count * settings.posted // _sample_size(count, width, settings)
+    block_rows = min(max(settings.block_rows, 8 * mean_list), _MAX_BLOCK_ROWS)
+    block_rows = min(block_rows, _BLOCK_VALUES // width + 1)
+    lists = tiles(_inverted_lists(described, block_rows, settings), block_rows)
+    compared = _compare_lists(lists, usable, width, threshold, settings)
     found = materialize(compared.unionByName(counted))
     components = connected_components(found.withColumnRenamed("id", "node"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
