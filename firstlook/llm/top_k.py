@@ -4,168 +4,234 @@ An inner product is the sum of partial scores over a few slices of the component
 of each block of vectors is a list of such scores. See Cao and Wang, "Efficient top-k query
 calculation in distributed networks", 2004.
 
-1. The heads of all lists are gathered. Their k-th best total is a floor under the true k-th score.
+1. The heads of the lists are gathered. Their k-th best total is a floor under the true k-th score.
+   Each block also names its leader; only the k blocks with the best leaders can hold an answer.
 2. A total at or above the floor needs a partial score of at least floor / slices. Half of that is
-   broadcast as the cutoff, since reading the lists deeper bounds the unseen scores more tightly.
+   sent to those blocks as the cutoff, since reading deeper bounds the unseen scores more tightly.
    The entries that reach it are collected, unless their bound already misses the floor. Vectors
    reported by every slice have exact totals, which raise the floor.
 3. Vectors whose bound still reaches the floor are fetched and scored exactly.
 
-Scores are integers, so no rounding can change a rank. Queries pass over the stored vectors in
-broadcast blocks of bounded size, so the vectors are never copied per query.
+Scores are integers, so no rounding can change a rank. Only the first phase meets every vector.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from firstlook.functions.columns import column
 from firstlook.llm.batches import rebatch
 from firstlook.llm.vectors import as_matrix, is_finite, one_per_id
 from firstlook.lookups import Lookup
+from firstlook.observing import write_observed
 from firstlook.operators.ranking import top_per_group
-from firstlook.scratch import materialize
+from firstlook.query_blocks import compare_in_blocks
+from firstlook.scratch import lookup_table, materialize
+from firstlook.session import run_together
 
-QUERY_BLOCK_VALUES = 2**22
-_BLOCK_VECTORS = 4096
+BLOCK_VECTORS = 2048
+_BLOCK_VALUES = 2**19
 _QUERIES_AT_ONCE = 128
 # A block with more entries than this for one query, as a crowd of copies causes, settles them
 # itself and reports its k best.
 _CROWD = 128
-_LOWEST = np.iinfo(np.int64).min
-_ENTRY_COLUMNS = ["query_id", "vec_id", "score", "unreported"]
+# Scores beyond 64 bits are clipped to this size, and no score is as low as ``_LOWEST``.
+_OVERFLOW, _LOWEST = 2**63 - 1, -(2**63)
+_HEADS = "query_id long, block long, best long, leader long, totals array<long>"
+_ENTRY_COLUMNS = ["query_id", "block", "place", "vec_id", "bound", "exact"]
+_ENTRIES = "query_id long, block long, place long, vec_id long, bound long, exact boolean"
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component x; null unless all components are finite."""
-    steps = F.transform(vector, lambda value: F.floor(value.cast("double") * scale))
-    return F.when(is_finite(vector), steps)
-
-
-def _searchable(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, int]:
-    """The stored rows ``(id, vector)`` that take part, their number and their greatest length."""
-    values = column(vector).cast("array<long>")
-    square = F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    stored = materialize(one_per_id(df, key, F.when(square < 2.0**62, values)).dropna())
-    count, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return stored, count, width or 1
-
-
-def _partial_scores(
-    batches: Iterator[pa.RecordBatch], queries: tuple[np.ndarray, np.ndarray], slices: int
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """A run of queries, the rising ids of a block, and scores by slice, query and vector."""
-    query_ids, asked = queries
-    for batch in rebatch(batches, _BLOCK_VECTORS):
-        batch = batch.sort_by("id")
-        block = as_matrix(batch["vector"], asked.shape[1], np.int64)
-        largest = float(np.abs(asked).max(initial=0)) * float(np.abs(block).max()) * block.shape[1]
-        # Doubles multiply much faster and are exact below 2**53.
-        exact = np.float64 if largest < 2**53 else np.int64
-        lists = np.array_split(block.astype(exact), slices, axis=1)
-        for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
+    """``floor(scale * x)`` for each component x; null unless all components are finite.
+
+    The steps stay doubles, which hold them exactly however large they are.
+    """
+
+    def step(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).otherwise(scaled)
+
+    return F.when(is_finite(vector), F.transform(vector, step))
+
+
+def _searchable(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """The rows ``(key, vector)`` that take part, with components of 64 bits."""
+    is_integral = isinstance(df.schema[vector].dataType.elementType, IntegralType)
+    values = column(vector).cast("array<long>" if is_integral else "array<double>")
+    return one_per_id(df, key, F.when(is_finite(values), values)).dropna().toDF("key", "vector")
+
+
+def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """The stored table ``(key, members)``, with up to ``size`` vectors in a row by rising key."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, size):
+            members = batch.sort_by("key").to_struct_array()
+            yield pa.record_batch({"members": pa.ListArray.from_arrays([0, len(members)], members)})
+
+    packed = vectors.mapInArrow(pack, StructType().add("members", ArrayType(vectors.schema)))
+    return materialize(packed.select(F.monotonically_increasing_id().alias("key"), "members"))
+
+
+def _exact_totals(asked: np.ndarray, listed: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products that doubles would round, clipped to ``_OVERFLOW``."""
+    if largest < 2**62:
+        return asked.astype(np.int64) @ listed.astype(np.int64).T
+    as_integers = np.frompyfunc(int, 1, 1)
+    return np.clip(as_integers(asked) @ as_integers(listed).T, -_OVERFLOW, _OVERFLOW)
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """What tasks do with the score lists of their blocks; ``pairs`` counts it by phase."""
+
+    k: int
+    slices: int
+    width: int
+    pairs: Mapping[int, Accumulator]
+
+    def _matrix(self, vectors: pa.Array) -> np.ndarray:
+        return as_matrix(vectors, self.width, vectors.type.value_type.to_pandas_dtype())
+
+    def _scores(self, asked: np.ndarray, listed: np.ndarray, phase: int) -> np.ndarray:
+        """Partial scores by slice, query and vector."""
+        if phase in self.pairs:
+            self.pairs[phase].add(len(asked) * len(listed))
+        left, right = asked.astype(float), listed.astype(float)
+        with np.errstate(over="ignore", invalid="ignore"):
+            parts = zip(*(np.array_split(side, self.slices, axis=1) for side in (left, right)))
+            scores = np.array([one @ other.T for one, other in parts]).astype(np.int64)
+            sizes = np.abs(left).sum(axis=1), np.abs(right).max(axis=1)
+            largest = sizes[0].max() * sizes[1].max()
+            rows, cols = sizes[0] * sizes[1].max() >= 2**52, sizes[1] * sizes[0].max() >= 2**52
+        if rows.any():
+            # Doubles are exact only below 2**53. Larger totals are shared out evenly among the
+            # slices, so that no partial score overflows unless the total does.
+            totals = _exact_totals(asked[rows], listed[cols], largest)
+            for number, part in enumerate(scores):
+                part[np.ix_(rows, cols)] = (totals + number) // self.slices
+        return scores
+
+    def _runs(
+        self, asked: np.ndarray, members: pa.StructArray, phase: int
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        listed = self._matrix(members.field("vector"))
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
             run = slice(start, start + _QUERIES_AT_ONCE)
-            parts = np.array_split(asked[run].astype(exact), slices, axis=1)
-            scores = np.array([part @ listed.T for part, listed in zip(parts, lists)], np.int64)
-            yield run, batch["id"].to_numpy(), scores
-
-
-def _gather_floors(vectors: DataFrame, queries: Broadcast, k: int, slices: int) -> np.ndarray:
-    """Phase 1: for each query, a score that k different vectors are known to reach."""
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(queries.value[0]), k), _LOWEST)
-        for run, ids, scores in _partial_scores(batches, queries.value, slices):
-            depth = min(k, len(ids))
-            leading = np.sort(np.hstack(np.argpartition(scores, -depth)[:, :, -depth:]))
-            # Partial scores can be negative, so only complete totals are safe lower bounds.
-            totals = np.take_along_axis(scores, leading[None], 2).sum(axis=0)
-            totals[:, 1:][leading[:, 1:] == leading[:, :-1]] = _LOWEST
-            best[run] = np.sort(np.hstack([best[run], totals]))[:, -k:]
-        known = best > _LOWEST
-        yield pa.record_batch({"query": np.nonzero(known)[0], "score": best[known]})
-
-    gathered = vectors.mapInArrow(heads, "query long, score long")
-    kth = top_per_group(gathered, ["query"], [F.desc("score")], k).where(F.col("rank") == k)
-    kth = kth.toArrow()
-    floors = np.full(len(queries.value[0]), _LOWEST)
-    floors[kth["query"].to_numpy()] = kth["score"].to_numpy()
-    return floors
-
-
-def _collect_entries(
-    vectors: DataFrame, queries: Broadcast, limits: Broadcast, k: int, slices: int
-) -> DataFrame:
-    """Phase 2: the sum of the partial scores that reach the cutoff, and how many others remain."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, ids, scores in _partial_scores(batches, queries.value, slices):
-            floors, cutoffs = (limit[run, None] for limit in limits.value)
-            reported = scores >= cutoffs
-            reported &= np.where(reported, scores, cutoffs - 1).sum(axis=0) >= floors
-            for query in np.flatnonzero(reported.any(axis=0).sum(axis=1) > max(_CROWD, k)):
-                best = np.argsort(-scores[:, query].sum(axis=0), kind="stable")[:k]
-                reported[:, query] = False
-                reported[:, query, best] = True
-            asking, found = np.nonzero(reported.any(axis=0))
-            seen = reported[:, asking, found]
-            known = (scores[:, asking, found] * seen).sum(axis=0)
-            entries = [queries.value[0][run][asking], ids[found], known, slices - seen.sum(axis=0)]
-            yield pa.record_batch(entries, _ENTRY_COLUMNS)
-
-    schema = ", ".join(f"{name} long" for name in _ENTRY_COLUMNS)
-    return materialize(vectors.mapInArrow(report, schema))
+            yield run, self._scores(asked[run], listed, phase)
 
+    def heads(
+        self, queries: pa.RecordBatch, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Phase 1, as ``_HEADS``. A block that k earlier ones of its task beat says nothing."""
+        query_ids, asked = queries["key"].to_numpy(), self._matrix(queries["vector"])
+        leading = np.full((len(asked), self.k), _LOWEST)
+        for block in rebatch(batches, 1):
+            members = block["members"].flatten()
+            depth = min(self.k, len(members))
+            for run, scores in self._runs(asked, members, 1):
+                totals = scores.sum(axis=0)
+                best = totals.max(axis=1)
+                rivals = np.flatnonzero(best >= leading[run, 0])
+                leading[run] = np.sort(np.column_stack([leading[run], best]))[:, 1:]
+                firsts = np.argpartition(scores[:, rivals], -depth)[:, :, -depth:]
+                firsts = np.sort(np.hstack(firsts))
+                # Partial scores can be negative, so only complete totals are safe lower bounds.
+                known = totals[rivals[:, None], firsts]
+                known[:, 1:][firsts[:, 1:] == firsts[:, :-1]] = _LOWEST
+                offsets, known = np.arange(len(rivals) + 1) * depth, np.sort(known)[:, -depth:]
+                yield pa.record_batch(
+                    {
+                        "query_id": query_ids[run][rivals],
+                        "block": np.full(len(rivals), block["key"][0].as_py()),
+                        "best": best[rivals],
+                        "leader": members.field("key").take(totals[rivals].argmax(axis=1)),
+                        "totals": pa.ListArray.from_arrays(offsets, known.ravel()),
+                    }
+                )
 
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    scored = scored.select("query_id", "vec_id", "score")
-    return top_per_group(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Phase 2, as ``_ENTRIES``. A ``bound`` is ``exact`` if every slice has reported."""
+        for block in rebatch(batches, 1):
+            members, requests = block["members"].flatten(), block["requests"].flatten()
+            query_ids, floors, cutoffs = (
+                requests.field(name).to_numpy()[:, None] for name in ("query_id", "floor", "cutoff")
+            )
+            for run, scores in self._runs(self._matrix(requests.field("vector")), members, 2):
+                reported = scores >= cutoffs[run]
+                reported &= np.where(reported, scores, cutoffs[run] - 1).sum(axis=0) >= floors[run]
+                for query in np.flatnonzero(reported.any(axis=0).sum(axis=1) > max(_CROWD, self.k)):
+                    best = np.argsort(-scores[:, query].sum(axis=0), kind="stable")[: self.k]
+                    reported[:, query] = False
+                    reported[:, query, best] = True
+                asking, places = np.nonzero(reported.any(axis=0))
+                seen, unseen = reported[:, asking, places], cutoffs[run][asking, 0] - 1
+                found = [
+                    query_ids[run][asking, 0],
+                    np.full(len(places), block["block"][0].as_py()),
+                    places,
+                    members.field("key").take(places),
+                    np.where(seen, scores[:, asking, places], unseen).sum(axis=0),
+                    seen.all(axis=0),
+                ]
+                yield pa.record_batch(found, _ENTRY_COLUMNS)
 
+    def resolve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Phase 3: ``(query_id, vec_id, score)`` for the ``places`` that each query asks about."""
+        for block in rebatch(batches, 1):
+            members, requests = block["members"].flatten(), block["requests"].flatten()
+            asked, listed = (self._matrix(side.field("vector")) for side in (requests, members))
+            places = requests.field("places")
+            scores = [
+                self._scores(query[None], listed[own.values.to_numpy()], 3).sum(axis=(0, 1))
+                for query, own in zip(asked, places)
+            ]
+            query_ids = requests.field("query_id").take(places.value_parent_indices())
+            found = [query_ids, members.field("key").take(places.flatten()), np.concatenate(scores)]
+            yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
-def _search_block(
-    asked: DataFrame, vectors: DataFrame, width: int, k: int, slices: int
-) -> DataFrame:
-    """The k best vectors for each query of a block small enough to broadcast."""
-    spark, block = asked.sparkSession, asked.toArrow()
-    matrix = as_matrix(block["vector"], width, np.int64)
-    queries = spark.sparkContext.broadcast((block["id"].to_numpy(), matrix))
-    floors = _gather_floors(vectors, queries, k, slices)
-    shares = floors // slices
-    cutoffs = np.where(floors == _LOWEST, _LOWEST, shares - np.abs(shares) // 2)
-    shared = spark.sparkContext.broadcast((floors, cutoffs))
-    entries = _collect_entries(vectors, queries, shared, k, slices)
-    queries.destroy()
-    shared.destroy()
-
-    complete = entries.where(F.col("unreported") == 0)
-    raised = _best(complete, k).where(F.col("rank") == k)
-    limits = pa.table({"query_id": block["id"], "floor": floors, "cutoff": cutoffs})
-    limits = spark.createDataFrame(limits).join(
-        raised.select("query_id", F.col("score").alias("raised")), "query_id", "left"
-    )
-    ceiling = F.col("score") + F.col("unreported") * (F.col("cutoff").cast("decimal(20, 0)") - 1)
-    undecided = entries.where(F.col("unreported") > 0).join(F.broadcast(limits), "query_id")
-    undecided = undecided.where(ceiling >= F.greatest("floor", "raised"))
-    wanted = undecided.groupBy("vec_id").agg(F.collect_list("query_id").alias("query_ids"))
-
-    products = F.zip_with("asked", "vector", lambda a, b: F.coalesce(a * b, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term)
-    resolved = (
-        Lookup(wanted, ["vec_id"], F.lit(1))
-        .attach(vectors.toDF("vec_id", "vector"), F.col("vec_id"))
-        .select("vec_id", "vector", F.explode("query_ids").alias("query_id"))
-        .join(F.broadcast(asked.toDF("query_id", "asked")), "query_id")
-        .select("query_id", "vec_id", score.alias("score"))
+
+def _sent_to_blocks(requests: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(block, members, requests)`` for rows ``(query_id, block, ...)``, given their vectors.
+
+    Requests travel in lots of a bounded size, and are broadcast if they prove few. Otherwise a
+    block is copied to each of its lots, so that one which most queries ask about is shared out.
+    """
+    request = F.struct(*requests.drop("block").columns, "vector")
+    lots = requests.join(queries, "query_id").groupBy("block", "lot")
+    lots = Lookup(lots.agg(F.collect_list(request).alias("requests")), ["block", "lot"], F.lit(1))
+    wanted = lookup_table(lots.table.groupBy("block").agg(F.collect_list("lot").alias("lots")))
+    copies = blocks.toDF("block", "members").join(wanted, "block")
+    return lots.attach(copies.select("block", "members", F.explode("lots").alias("lot")), F.lit(0))
+
+
+def _kth_highest(values: Column, k: int) -> Column:
+    return F.coalesce(F.get(F.sort_array(values, asc=False), k - 1), F.lit(_LOWEST))
+
+
+def _cutoffs(heads: DataFrame, k: int, slices: int) -> DataFrame:
+    """``(query_id, block, floor, cutoff)`` for each query's ``k`` leading blocks."""
+    leading = top_per_group(heads, ["query_id"], [F.desc("best"), F.col("leader")], k)
+    totals = F.flatten(F.collect_list("totals").over(Window.partitionBy("query_id")))
+    share = F.expr(f"(floor - pmod(floor, {slices})) div {slices}")
+    cutoff = F.when(F.col("floor") > _LOWEST // 2, share - F.shiftright(F.abs(share), 1))
+    return leading.withColumn("floor", _kth_highest(totals, k)).where("best >= floor").select(
+        "query_id", "block", "floor", cutoff.otherwise(_LOWEST).alias("cutoff")
     )
-    return materialize(_best(complete.drop("unreported").unionByName(resolved), k))
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
 
 
 def search_top_k(
@@ -176,27 +242,45 @@ def search_top_k(
     vector: str = "vector",
     exclude_self: bool = True,
     slices: int = 2,
+    pairs: Mapping[int, Accumulator] | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all.
 
-    Both tables have an integer ``key`` and an integer ``vector``; see ``quantize``. Ranks start
-    at 1, and ties go to the smaller key. With ``exclude_self``, a query never finds its own key.
-    Rows with a null key, vector or component take no part, nor do vectors so long that their own
-    square reaches 2**62. Shorter vectors are padded with zeros. Rows that repeat a key count
-    as one, other columns are ignored, and an empty table on either side gives no rows.
+    Both tables have an integer ``key`` and a ``vector`` of whole numbers of any size; see
+    ``quantize``. Ranks start at 1, and ties go to the smaller key. With ``exclude_self``, a query
+    never finds its own key. A score that is to be returned but does not fit a long is an error.
+    Rows with a null key or vector, or a null or non-finite component, take no part. Shorter vectors
+    are padded with zeros. Rows that repeat a key count as one, other columns are ignored, and an
+    empty table on either side gives no rows. ``pairs[phase]`` counts the products of a phase.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive")
-    queries, query_count, query_width = _searchable(queries, key, vector)
-    vectors, _, width = _searchable(vectors, key, vector)
-    width, depth = max(width, query_width), k + exclude_self
-    blocks = max(1, math.ceil(query_count * (width + depth) / QUERY_BLOCK_VALUES))
-    block_number = F.pmod(F.xxhash64("id"), blocks)
-    results = [
-        _search_block(queries.where(block_number == number), vectors, width, depth, slices)
-        for number in range(blocks)
-    ]
-    found = functools.reduce(DataFrame.union, results)
+    figures = {"rows": F.count("*"), "width": F.coalesce(F.max(F.size("vector")), F.lit(0))}
+    (queries, asked), (vectors, listed) = run_together(
+        queries.sparkSession,
+        lambda: write_observed(_searchable(queries, key, vector), materialize, figures),
+        lambda: write_observed(_searchable(vectors, key, vector), materialize, figures),
+    )
+    width = max(asked["width"], listed["width"], 1)
+    size = max(min(BLOCK_VECTORS, _BLOCK_VALUES // width), 1)
+    lists, blocks = _Lists(k + exclude_self, slices, width, pairs or {}), _in_blocks(vectors, size)
+    sizes = F.lit(8 * (width + lists.k)), F.size("members").cast("long") * 8 * width
+    heads = compare_in_blocks(queries, blocks, lists.heads, StructType.fromDDL(_HEADS), *sizes)
+
+    lot = F.pmod(F.xxhash64("key"), math.ceil(asked["rows"] / size) or 1).alias("lot")
+    queries = queries.select(F.col("key").alias("query_id"), "vector", lot)
+    requests = _sent_to_blocks(_cutoffs(heads, lists.k, slices), queries, blocks)
+    entries = materialize(requests.mapInArrow(lists.entries, _ENTRIES))
+
+    complete = entries.where("exact").select("query_id", "vec_id", F.col("bound").alias("score"))
+    raised = _best(complete, lists.k).where(F.col("rank") == lists.k).select("query_id", "score")
+    undecided = entries.where("NOT exact").join(raised, "query_id", "left")
+    undecided = undecided.where("score IS NULL OR bound >= score").groupBy("query_id", "block")
+    undecided = undecided.agg(F.collect_list("place").alias("places"))
+    requests = _sent_to_blocks(undecided, queries, blocks)
+    found = complete.union(requests.mapInArrow(lists.resolve, complete.schema))
     if exclude_self:
-        found = _best(found.where(F.col("query_id") != F.col("vec_id")), k)
-    return found.select("query_id", "rank", "vec_id", "score")
+        found = found.where("query_id != vec_id")
+    overflow = F.raise_error(F.format_string("a score of query %s does not fit a long", "query_id"))
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(overflow)
+    return _best(found, k).select("query_id", "rank", "vec_id", score.alias("score"))

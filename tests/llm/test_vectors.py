@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from firstlook import lookups, query_blocks, scratch
 from firstlook.llm import embedding_dedup, queries, top_k
 from firstlook.llm.embedding_dedup import measure_recall, near_duplicate_vectors
+from firstlook.llm.tiling import tiles
 from tests.llm.corpus import smallest_reachable, vector_table
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, rows, run_sql, stored
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -61,6 +63,46 @@ def test_crowds_of_copies_are_counted_exactly_across_blocks(spark, monkeypatch):
     assert_rows(near_duplicate_vectors(vector_table(spark, vectors)), expected)
 
 
+def test_a_loose_crowd_is_verified_by_matrix_products(spark):
+    random = np.random.default_rng(1)
+    centres = np.repeat(unit(random.normal(size=(1, 64))), 6000, axis=0)
+    vectors = np.vstack([at_cosine(centres, 0.95, random), random.normal(size=(3000, 64))])
+    found = np.array(sorted(rows(near_duplicate_vectors(vector_table(spark, vectors)))))
+    expected = true_links(vectors[:6000]).sum(axis=1)
+    assert (found[:6000, 1] <= expected).all() and found[:, 1].sum() >= 0.99 * expected.sum()
+    assert found[:, 2].tolist() == [0] * 6000 + [*range(6000, 9000)]
+
+
+def test_splitting_long_lists_by_a_second_pivot_changes_no_link(spark):
+    random = np.random.default_rng(2)
+    bases = unit(random.normal(size=(1500, 64)))
+    table = vector_table(spark, np.vstack([bases, at_cosine(bases[:500], 0.93, random)]))
+    settings = embedding_dedup.IndexSettings(described=4, posted=2, min_shared=3, max_sample=24)
+    _, usable, count, width = embedding_dedup._usable(table, "vec_id", "embedding")
+    described, results = embedding_dedup._describe(usable, count, width, 0.9, settings), []
+    for block_rows in (1000, 30):
+        lists = embedding_dedup._inverted_lists(described, block_rows, settings)
+        is_split = F.col("group") >= embedding_dedup.MAX_PIVOTS
+        assert "vector" not in lists.columns
+        assert lists.where(is_split).isEmpty() == (block_rows > 30)
+        lists = tiles(lists, block_rows)
+        found = embedding_dedup._compare_lists(lists, usable, width, 0.9, settings)
+        results.append(sorted(rows(found)))
+    assert results[0] == results[1] and len(results[0]) > 500
+
+
+def test_the_group_query_finds_planted_pairs_and_chains(spark, data_dir, tmp_path):
+    random = np.random.default_rng(3)
+    given = unit(np.array([row["embedding"] for row in stored(data_dir, "embeddings")]))
+    near = at_cosine(given[:100], 0.94, random)
+    vectors = np.vstack([given, near, at_cosine(near[:30], 0.94, random), given[:5]])
+    vector_table(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    links = true_links(vectors)
+    groups = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    expected = [(n, int(links[n].sum()), groups[n], groups[n] == n) for n in range(len(vectors))]
+    assert_rows(queries.embedding_groups(spark, str(tmp_path)), expected)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [math.inf, 1]]
     table = vector_table(spark, [[1e300, 0], [1e-300], [-1, 0], *odd], pa.float64())
@@ -91,7 +133,11 @@ def best_by_brute_force(vectors: list, asked: list[int], k: int) -> list[tuple]:
 def test_search_is_exact_with_ties_copies_and_several_query_blocks(
     spark, monkeypatch, spread, slices
 ):
-    monkeypatch.setattr(top_k, "QUERY_BLOCK_VALUES", 500)
+    monkeypatch.setattr(top_k, "BLOCK_VECTORS", 20 if spread == 300 else 500)
+    if spread == 300:
+        monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(query_blocks, "BLOCK_BYTES", 20_000)
     vectors = np.random.default_rng(slices).integers(-spread, spread, (1500, 7))
     vectors[::3] = vectors[0]
     table = vector_table(spark, vectors, pa.int64())
@@ -102,7 +148,7 @@ def test_search_is_exact_with_ties_copies_and_several_query_blocks(
 
 
 def test_search_returns_all_of_few_candidates_and_skips_odd_vectors(spark):
-    vectors = [[1.0, -0.001], [-0.5, -2.0], [0.0], None, [math.nan, 1.0], [None, 1.0], [3e38, 1.0]]
+    vectors = [[1.0, -0.001], [-0.5, -2.0], [0.0], None, [math.nan, 1.0], [None, 1.0], [math.inf]]
     table = vector_table(spark, vectors).withColumn("vector", top_k.quantize(F.col("embedding")))
     table = table.union(table).union(table.withColumn("vec_id", F.lit(None)))
     table = table.withColumn("score", F.lit("clash"))
@@ -110,6 +156,32 @@ def test_search_returns_all_of_few_candidates_and_skips_odd_vectors(spark):
     assert_rows(top_k.search_top_k(table, table), expected)
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    def search(vectors: list, asked: list[int], k: int):
+        quantised = top_k.quantize(F.col("embedding"))
+        table = vector_table(spark, vectors).withColumn("vector", quantised)
+        steps = [[math.floor(256 * float(np.float32(x))) for x in one] for one in vectors]
+        found = top_k.search_top_k(table.where(F.col("vec_id").isin(asked)), table, k)
+        assert_rows(found, best_by_brute_force(steps, asked, k))
+
+    search([[1, 0], [1e7, 0], [0.5, 0], [0, 1e7]], [0, 3], 5)
+    beyond_a_long = [[1, 1, 1], [3e38, 0.5, -3e38], [-3e38, 0, 0], [1e13, 1, 0], [0, 0, -1]]
+    search(beyond_a_long, [0], 3)
+    with pytest.raises(Exception, match="query 0 does not fit a long"):
+        search(beyond_a_long, [0], 4)
+
+
+def test_the_later_phases_multiply_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_VECTORS", 50)
+    vectors = np.random.default_rng(4).integers(-99, 99, (6000, 16))
+    vectors[::3] = vectors[0]
+    table = vector_table(spark, vectors, pa.int64()).withColumnRenamed("embedding", "vector")
+    pairs = {phase: spark.sparkContext.accumulator(0) for phase in (1, 2, 3)}
+    found = top_k.search_top_k(table.where("vec_id < 20"), table, pairs=pairs)
+    assert_rows(found, best_by_brute_force(vectors.tolist(), list(range(20)), 5))
+    assert pairs[1].value == 20 * 6000 and pairs[3].value < pairs[2].value <= 0.05 * pairs[1].value
+
+
 def test_the_search_query_matches_its_sql(spark, data_dir):
     expected = run_sql(data_dir, queries.NEAREST_VECTORS_SQL)
     assert_rows(queries.nearest_vectors(spark, data_dir), expected)
