@@ -4,7 +4,8 @@ A page alone can mislead: a short article loses to a long column of teasers. But
 templates. So every page votes for the path of its best container, with numbers and incidental
 class names taken out, and is then extracted again at the paths that won on its host. The votes
 are counted before they are shuffled, so a dominant host is as cheap as any other. A host may have
-any number of winners, since a page is given only those among its own containers.
+any number of winners, since a page is given only those among its own containers. Inside a
+winner, a container whose text stays the same while the articles change is the host's boilerplate.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from firstlook.functions.columns import column
 from firstlook.llm.batches import map_column, rebatch, whole_text
 from firstlook.llm.page_outline import PageOutline
 from firstlook.lookups import Lookup
-from firstlook.scratch import lookup_table, materialize
+from firstlook.scratch import materialize
 
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _PAGES_AT_ONCE = 256
-# A page's ballot names this many containers; the best gets the vote and the others lose.
-_CONTENDERS = 8
+# A boilerplate container has one text for at least this many articles, and less than this share.
+_ARTICLES_PER_TEXT, _BOILERPLATE_SHARE = 3, 0.5
+_BALLOT = """path string, article long,
+    contenders array<struct<checksum: long, digest: long, share: double>>, empty array<long>"""
 _MIN_VOTES = 2
 
 
@@ -35,24 +38,39 @@ def host_of(url: Column) -> Column:
 
 
 def _ballots(hosted: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """For each page with a host, its best ``paths`` and the ``checksums`` of all that it has."""
+    """The ``PageOutline.ballot`` of each page with a host."""
 
     def ballot(texts: pa.Array) -> list[tuple]:
-        outlines = map(PageOutline, texts.to_pylist())
-        return list(zip(*((one.best_paths(_CONTENDERS), one.path_checksums()) for one in outlines)))
+        return list(zip(*(PageOutline(text).ballot() for text in texts.to_pylist())))
 
-    added = "paths array<string>, checksums array<long>"
-    return map_column(hosted.dropna(subset="host"), F.col("html"), keep, added, lambda: ballot)
+    return map_column(hosted.dropna(subset="host"), F.col("html"), keep, _BALLOT, lambda: ballot)
 
 
-def _winners(ballots: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
-    votes, contests = F.col("votes"), F.col("contests")
+def _with_checksum(paths: DataFrame) -> DataFrame:
+    return paths.withColumn("checksum", F.crc32(F.col("path").cast("binary")))
+
+
+def _contests(ballots: DataFrame) -> DataFrame:
+    """``(host, checksum, contests, boilerplate)``: on how many pages a path has text, and what."""
+    article = F.when(F.isnotnull("digest"), F.col("article"))
+    texts, articles = (F.approx_count_distinct(value, 0.1) for value in ("digest", article))
+    is_minor = F.avg("share") < _BOILERPLATE_SHARE
+    is_boilerplate = is_minor & (articles >= _ARTICLES_PER_TEXT * texts)
     return (
-        ballots.select("host", F.posexplode("paths").alias("place", "path"))
-        .groupBy("host", "path")
-        .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("contests"))
-        .where((votes >= min_votes) & (2 * votes > contests))
-        .select("host", "path", "votes", (votes / (contests + 2)).alias("share"))
+        ballots.select("host", "article", F.inline("contenders"))
+        .groupBy("host", "checksum")
+        .agg(F.count("*").alias("contests"), is_boilerplate.alias("boilerplate"))
+    )
+
+
+def _winners(ballots: DataFrame, contests: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    votes, rivals = F.col("votes"), F.col("contests")
+    counted = ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    return (
+        _with_checksum(counted.where(votes >= min_votes))
+        .join(contests, ["host", "checksum"])
+        .where(2 * votes > rivals)
+        .select("host", "path", "votes", (votes / (rivals + 2)).alias("share"))
     )
 
 
@@ -61,34 +79,40 @@ def host_paths(
 ) -> DataFrame:
     """``(host, path, votes, share)`` for every winning path of every host.
 
-    A path needs ``min_votes`` and a majority of the pages on which it contended, so each template
+    A path needs ``min_votes`` and a majority of the pages on which it has text, so each template
     of a host gets its own winner. ``share`` is that majority, smoothed so that few votes count for
     less. Pages without text or without a host do not vote.
     """
     hosted = pages.select(host_of(column(url)).alias("host"), whole_text(html).alias("html"))
-    return _winners(_ballots(hosted, ["host"]), min_votes)
+    ballots = materialize(_ballots(hosted, ["host"]))
+    return _winners(ballots, _contests(ballots), min_votes)
 
 
-def _page_paths(ballots: DataFrame, winners: DataFrame) -> DataFrame:
-    """``(host, page, paths, copies)``: the winners that a page has, by share and then by text.
+def _guidance(ballots: DataFrame, winners: DataFrame | None) -> DataFrame:
+    """``(host, page, paths, skipped, copies)``: a page's winners by share, and its boilerplate.
 
-    A page whose own best path comes first needs no guidance and gets no row. Equal hashes can only
-    add a winner that the page lacks, which finds nothing there.
+    A page whose own best path comes first and that has nothing to skip gets no row. Equal hashes
+    can only add a winner that the page lacks, which finds nothing there.
     """
-    winners = lookup_table(winners.withColumn("checksum", F.crc32(F.col("path").cast("binary"))))
-    own = ballots.select(
-        "host", "page", F.get("paths", 0).alias("best"), F.explode("checksums").alias("checksum")
-    )
-    ranked = F.sort_array(F.collect_set(F.struct(-F.col("share"), "path")))
+    on, contests = ["host", "checksum"], materialize(_contests(ballots))
+    winners = _with_checksum(_winners(ballots, contests) if winners is None else winners)
+    verdicts = winners.join(contests.where("boilerplate"), on, "full")
+    pages_with_path = F.greatest("contests", F.col("votes") / F.col("share"))
+    checksum = F.explode(F.concat("contenders.checksum", "empty")).alias("checksum")
+    own = ballots.select("host", "page", F.col("path").alias("best"), checksum)
+    winner = F.when(F.isnotnull("path"), F.struct(-F.col("share"), "path"))
     return (
-        own.join(winners, ["host", "checksum"])
+        Lookup(verdicts, on, pages_with_path)
+        .attach(own, F.col("page"))
+        .dropna("all", subset=["path", "boilerplate"])
         .groupBy("host", "page")
         .agg(
-            ranked["path"].alias("paths"),
-            (F.count("*") / F.size(ranked)).alias("copies"),
+            F.sort_array(F.collect_set(winner))["path"].alias("paths"),
+            F.collect_set(F.when(F.col("boilerplate"), F.col("checksum"))).alias("skipped"),
+            (F.count("*") / F.size(F.collect_set("checksum"))).alias("copies"),
             F.collect_set(F.coalesce("best", F.lit(""))).alias("best"),
         )
-        .where(F.slice("paths", 1, 1) != F.col("best"))
+        .where((F.slice("paths", 1, 1) != F.col("best")) | (F.size("skipped") > 0))
         .drop("best")
     )
 
@@ -106,8 +130,8 @@ def extract_main_text(
     and white space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and reader comments are left out. A page with no text at its host's paths, or without a host,
     uses its own best container, unless its article is there and empty. Null or empty HTML gives
-    the empty text and a null path. Repeated rows all vote and all come back, other columns are
-    ignored, and no rows give no rows.
+    the empty text and a null path, and a giant page is parsed whole by one task. Repeated rows all
+    vote and all come back, other columns are ignored, and no rows give no rows.
     """
     narrow = pages.select(
         column(key).alias("page_id"), column(url).alias("url"), whole_text(html).alias("html")
@@ -116,18 +140,16 @@ def extract_main_text(
     identity = {"host": host_of(F.col("url")), "page": F.xxhash64(*narrow.columns)}
     hosted, on = narrow.withColumns(identity), list(identity)
     ballots = materialize(_ballots(hosted, on))
-    guidance = _page_paths(ballots, _winners(ballots) if paths is None else paths)
-    guided = Lookup(guidance, on, F.col("copies")).attach(hosted, F.col("page_id"))
+    guided = Lookup(_guidance(ballots, paths), on, F.col("copies")).attach(hosted, F.col("page_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _PAGES_AT_ONCE):
-            inputs = zip(batch["html"], batch["paths"].to_pylist())
-            texts, used = zip(
-                *(PageOutline(page.as_py()).main_text(won or []) for page, won in inputs)
-            )
+            outlines = (PageOutline(page.as_py()) for page in batch["html"])
+            inputs = zip(outlines, batch["paths"].to_pylist(), batch["skipped"].to_pylist())
+            texts, used = zip(*(one.main_text(won or (), skip or ()) for one, won, skip in inputs))
             result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
             yield result.append_column("path", pa.array(used, pa.string()))
 
     added = [StructField(name, StringType()) for name in ("text", "path")]
     schema = StructType([*narrow.schema.fields[:2], *added]).toNullable()
-    return guided.select(*narrow.columns, "paths").mapInArrow(extract, schema)
+    return guided.select(*narrow.columns, "paths", "skipped").mapInArrow(extract, schema)

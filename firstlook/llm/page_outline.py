@@ -6,9 +6,12 @@ import itertools
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
+
+from firstlook.llm.element_names import CONTENT_WORDS, PASSAGE_WORDS, Naming, read_names
 
 # HTML elements by the part that they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,20 +37,6 @@ CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in class names, ids and roles that tell what an element holds.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus foot footer gdpr login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply responses search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-PASSAGE_WORDS = frozenset("chapter paragraph part section text".split())
-
-# Class names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
-_INCIDENTAL = re.compile(r"(?i)(?:has|with|no|is|tag|category|author)[-_]")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _CUT_OFF_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -56,34 +45,69 @@ _DECAY = 0.7
 _CONTENT_BONUS, _HEADLINE_BONUS = 1.5, 2.0
 # A headline heads the containers around it up to the first that has this share of the text.
 _HEADED_SHARE = 0.25
-# An element with this share of the text, and the headline, wraps the page whatever its name.
-_WRAPPER_SHARE = 0.6
+# Furniture scores this share of its text at first, and never more than so many characters would.
+_FURNITURE_SHARE, _FURNITURE_CHARS = 1 / 3, 150
+# Typical lengths in characters: the most for a byline and a lead, and the least for a paragraph.
+_BYLINE_CHARS, _PARAGRAPH_CHARS, _LEAD_CHARS = 50, 100, 400
 _MENU_LINKS = 3
 _NUMBERED = CONTAINERS | {"table", "tr"}
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """``step`` is its part of a path; ``block``, ``container`` and ``article`` may be itself."""
+    """``step`` is its part of a path; ``block``, ``container`` and ``article`` may be itself.
+
+    ``hidden`` is never text. ``furniture`` is left out of the containers around it, but can still
+    be, or hold, the main text. Sizes include all that is inside; ``prose`` is unlinked text other
+    than headings, and ``opening`` the element with the first text.
+    """
 
     tag: str
     parent: _Element | None
     step: str = "body"
-    words: frozenset[str] = frozenset()
+    naming: Naming = Naming()
     block: _Element | None = None
     container: _Element | None = None
+    article: _Element | None = None
+    opening: _Element | None = None
     hidden: bool = False
+    furniture: bool = False
+    furniture_depth: int = 0
     in_code: bool = False
     in_link: bool = False
     in_content: bool = False
     in_header: bool = False
-    article: _Element | None = None
-    chars: int = 0
+    has_headline: bool = False
+    has_title: bool = False
+    has_story: bool = False
     own_chars: int = 0
+    chars: int = 0
+    prose: int = 0
     link_chars: int = 0
     links: int = 0
-    has_headline: bool = False
-    score: float = 0.0
+    paragraphs: int = 0
+    digest: int = 0
+
+    @property
+    def is_content(self) -> bool:
+        return self.tag in CONTENT_WORDS or self.naming.content
+
+    @property
+    def is_byline(self) -> bool:
+        """Of an article's own header, only the headings and the lead belong to the text."""
+        return self.in_header and self.block.tag != "p" and self.block.tag not in HEADINGS
+
+
+class Contender(NamedTuple):
+    """A container with text, by the CRC-32 of its path.
+
+    For one inside the page's best container, ``digest`` stands for its text and ``share`` is its
+    part of that container's.
+    """
+
+    checksum: int
+    digest: int | None
+    share: float | None
 
 
 class PageOutline(HTMLParser):
@@ -107,7 +131,9 @@ class PageOutline(HTMLParser):
         self.feed(_CUT_OFF_TAG.sub("", html))
         if not self.rawdata.startswith("<!--"):
             self.close()
+        self._measure()
         self._mark_furniture()
+        self._mark_comments()
         self._number_siblings()
 
     def _close_through(self, element: _Element) -> None:
@@ -129,7 +155,6 @@ class PageOutline(HTMLParser):
         element.in_link, element.links = parent.in_link or tag == "a", int(tag == "a")
         element.container = element if tag in CONTAINERS else parent.container
         element.in_code = parent.in_code or parent.tag in CODE
-        element.has_headline = tag in ("h1", "main")
         if attrs:
             self._read_attributes(element, dict(attrs))
         self._elements.append(element)
@@ -142,17 +167,12 @@ class PageOutline(HTMLParser):
             element.hidden = True
         if _INVISIBLE.search(values.get("style") or ""):
             element.hidden = True
-        # Inside a listing, a name such as "comment" only colours the syntax.
-        if element.in_code or values.keys().isdisjoint(("class", "id", "role")):
-            return
-        classes = (values.get("class") or "").split()
-        classes = [name for name in classes if not _INCIDENTAL.match(name)]
-        # The id of a heading is made from its wording.
-        ids = [] if element.tag in HEADINGS else (values.get("id") or "").split()
-        names = " ".join([*classes, *ids, values.get("role") or ""])
-        element.words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
-        general = {"-".join(_NAME_WORDS.findall(name)).lower() for name in classes or ids}
-        element.step = ".".join([element.tag, *sorted(general - {""})])
+        # The name of an inline element, or of one inside a listing, only styles some words.
+        if element.block is element and not element.in_code:
+            # The id of a heading is made from its wording.
+            own_id = None if element.tag in HEADINGS else values.get("id")
+            element.naming = read_names(values.get("class"), own_id, values.get("role"))
+            element.step += element.naming.classes
 
     def handle_endtag(self, tag: str) -> None:
         self._block_number += tag in BLOCKS
@@ -167,44 +187,107 @@ class PageOutline(HTMLParser):
         element = self._current
         if not element.hidden:
             self._runs.append((self._block_number, element, data))
-            element.own_chars += len(data.strip())
+            if text := data.strip():
+                element.own_chars += len(text)
+                element.digest += zlib.crc32(text.encode(errors="replace"))
+                around = element
+                while around and not around.opening:
+                    around.opening, around = element, around.parent
 
-    def _mark_furniture(self) -> None:
-        """Hide menus, adverts, forms and the like, and all but the headings of a header."""
-        root, *inner = self._elements
+    def _measure(self) -> None:
         for element in reversed(self._elements):
+            tag, unlinked = element.block.tag, 0 if element.in_link else element.own_chars
             element.chars += element.own_chars
-            element.link_chars += element.own_chars * element.in_link
-            if parent := element.parent:
+            element.link_chars += element.own_chars - unlinked
+            element.prose += 0 if tag in HEADINGS else unlinked
+            element.paragraphs += element.tag == "p" and element.prose >= _PARAGRAPH_CHARS
+            element.has_headline |= tag == "h1" and element.own_chars > 0
+            element.has_title |= tag in ("h1", "h2") and unlinked > 0
+            element.has_story |= element.prose > 0 and (
+                element.tag == "main"
+                or (element.is_content and element.has_title)
+                or (element.has_headline and element.prose >= _PARAGRAPH_CHARS)
+            )
+            if (parent := element.parent) and element.chars:
                 parent.chars += element.chars
+                parent.prose += element.prose
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-                parent.has_headline |= element.has_headline and not element.hidden
-        for element in inner:
-            tag, words, parent = element.tag, element.words, element.parent
-            element.article = parent.article or (element if tag == "article" else None)
-            is_content = tag in CONTENT_WORDS or not words.isdisjoint(CONTENT_WORDS)
-            element.in_content = parent.in_content or is_content
-            wraps = element.has_headline and element.chars >= _WRAPPER_SHARE * root.chars
-            is_header = tag == "header" or ("header" in words and not wraps)
-            is_furniture = (tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not wraps
-            is_furniture &= not (tag in ("article", "main") and element.has_headline)
-            is_menu = element.links >= _MENU_LINKS and element.link_chars >= 0.8 * element.chars
-            is_menu &= tag != "p" and not element.article
-            element.hidden |= parent.hidden or is_furniture or is_menu
-            element.hidden |= is_header and not element.in_content
-            element.in_header = (parent.in_header or is_header) and tag not in HEADINGS
+                parent.paragraphs += element.paragraphs
+                parent.digest += element.digest
+                parent.has_headline |= element.has_headline
+                parent.has_title |= element.has_title
+                parent.has_story |= element.has_story
+
+    def _mark_furniture(self) -> None:
+        """Mark menus, adverts, forms and the like, unless they wrap a story."""
+        for element in self._elements[1:]:
+            tag, naming, parent = element.tag, element.naming, element.parent
+            element.in_content = parent.in_content or element.is_content
+            is_header = tag == "header" or naming.header
+            if element.block is element and not element.has_story:
+                link_share = element.link_chars / max(element.chars, 1)
+                is_menu = element.links >= _MENU_LINKS and link_share >= 0.8
+                element.furniture = (
+                    tag == "form"
+                    or naming.furniture
+                    or (naming.hints_at_furniture and link_share >= 0.4)
+                    or (is_menu and tag != "p" and not parent.article)
+                    or (is_header and not element.in_content)
+                )
+            around = None if element.furniture else parent.article
+            element.article = around or (element if tag == "article" else None)
+            opens_header = is_header and element.in_content and element.paragraphs < 2
+            element.in_header = parent.in_header or opens_header
+
+    def _mark_comments(self) -> None:
+        """Mark unnamed reader comments, which follow the container of the headline and its text.
+
+        They are look-alike containers, each with a byline. After a long lead they need no bylines,
+        and after a whole story they are anything that has no heading and no content name.
+        """
+        headed = (one for one in reversed(self._elements) if one.has_headline and one.prose)
+        story = next((one for one in headed if one.tag in CONTAINERS and not one.furniture), None)
+        if not story or story.in_header:
+            return
+        story = story.article or story
+        is_whole = story.prose > _LEAD_CHARS and (story.paragraphs > 1 or story.tag == "article")
+        inside, look_alikes = {story}, defaultdict(list)
+        for element in self._elements[self._elements.index(story) + 1 :]:
+            continues = element.tag != "article" and (
+                element.is_content
+                or element.naming.passage
+                or (element.opening and element.opening.block.tag in HEADINGS)
+            )
+            if element.parent in inside or continues:
+                inside.add(element)
+            elif element.prose and element.tag in CONTAINERS:
+                element.furniture |= is_whole
+                look_alikes[element.parent, element.step].append(element)
+
+        def is_signed(one: _Element) -> bool:
+            return one.opening.own_chars <= min(_BYLINE_CHARS, one.chars - 1) and (
+                one.opening.block is one or one.opening.block.chars <= _BYLINE_CHARS
+            )
+
+        for records in look_alikes.values():
+            by_length = len(records) > 2 and story.prose > 2 * _PARAGRAPH_CHARS
+            if by_length or (len(records) > 1 and all(map(is_signed, records))):
+                for record in records:
+                    record.furniture = True
 
     def _number_siblings(self) -> None:
         look_alikes = defaultdict(list)
         for element in self._elements:
-            is_passage = element.tag in PASSAGE_WORDS or not element.words.isdisjoint(PASSAGE_WORDS)
-            if element.tag in _NUMBERED and not (is_passage or element.hidden):
+            if element.tag in _NUMBERED and not element.hidden:
                 look_alikes[element.parent.block, element.step].append(element)
         for siblings in look_alikes.values():
+            is_passage = siblings[0].tag in PASSAGE_WORDS or siblings[0].naming.passage
             seen = {True: 0, False: 0}
-            for element in siblings:
-                seen[headed := element.has_headline] += 1
+            # Furniture comes last, so the text keeps its number whether or not a menu precedes it.
+            for element in sorted(siblings, key=lambda one: one.furniture):
+                headed = element.has_headline and not is_passage
+                seen[headed] = 1 if is_passage and not element.furniture else seen[headed] + 1
                 element.step += ":has(h1)" if headed and len(siblings) > 1 else ""
                 element.step += f"[{seen[headed]}]" if seen[headed] > 1 else ""
 
@@ -216,8 +299,8 @@ class PageOutline(HTMLParser):
             element = element.parent
         return ">".join(reversed(steps))
 
-    def path_checksums(self) -> list[int]:
-        """The distinct CRC-32s of the paths of the body and of all containers but furniture.
+    def _checksums(self) -> dict[_Element, int]:
+        """The CRC-32 of the path of the body and of each container.
 
         Each continues that of its parent, as the paths themselves grow with the square of depth.
         """
@@ -226,63 +309,93 @@ class PageOutline(HTMLParser):
         for element in inner:
             if element.block is element and not element.hidden:
                 sums[element] = zlib.crc32(f">{element.step}".encode(), sums[element.parent.block])
-        return sorted({crc for one, crc in sums.items() if one is root or one.tag in CONTAINERS})
+        return {one: crc for one, crc in sums.items() if one is root or one.tag in CONTAINERS}
 
-    def best_paths(self, count: int) -> list[str]:
-        """The paths of the containers that hold the most unlinked text most closely, best first.
+    def _best(self) -> _Element | None:
+        """The container that holds the most unlinked text most closely.
 
         A part of an ``article`` element stands for the whole article.
         """
+        texts = {}
         for element in self._elements:
-            counts = not (element.hidden or element.in_link or element.in_header)
-            element.score = element.chars = element.own_chars * counts
-            element.has_headline = element.tag == "h1" and not element.hidden
-        scores, enough = Counter(), _HEADED_SHARE * sum(one.chars for one in self._elements)
+            parent = element.parent
+            element.furniture_depth = element.furniture + (parent.furniture_depth if parent else 0)
+            texts[element] = 0 if element.in_link or element.is_byline else element.own_chars
+        enough = _HEADED_SHARE * sum(size for one, size in texts.items() if not one.furniture_depth)
+        closeness, headed, scores = dict(texts), set(), Counter()
         for element in reversed(self._elements):
             is_container = element.tag in CONTAINERS or element.parent is None
-            if parent := element.parent:
-                parent.chars += element.chars
-                parent.score += element.score * (_DECAY if is_container else 1)
-                heads_enough = is_container and element.chars >= enough
-                parent.has_headline |= element.has_headline and not heads_enough
-            if is_container and element.score:
-                score = element.score * _HEADLINE_BONUS**element.has_headline
+            is_headed = element in headed or (element.tag == "h1" and element.has_headline)
+            if (parent := element.parent) and not element.furniture:
+                texts[parent] += texts[element]
+                closeness[parent] += closeness[element] * (_DECAY if is_container else 1)
+                if is_headed and not (is_container and texts[element] >= enough):
+                    headed.add(parent)
+            if is_container and closeness[element]:
+                score = closeness[element] + _BYLINE_CHARS * (element.has_story and is_headed)
+                score *= _HEADLINE_BONUS**is_headed
                 score *= _CONTENT_BONUS ** (element.in_content + bool(element.article))
+                for _ in range(min(element.furniture_depth, 8)):
+                    score = 1 / (1 / (_FURNITURE_SHARE * score + 1e-9) + 1 / _FURNITURE_CHARS)
                 whole = element.article or element
                 scores[whole] = max(scores[whole], score)
-        return list(dict.fromkeys(self._path(element) for element, _ in scores.most_common(count)))
+        return max(scores, key=scores.get, default=None)
 
-    def _inside(self, path: str) -> set[_Element]:
-        """The containers at a path and all elements in them, without furniture."""
-        steps = path.split(">")
+    def ballot(self) -> tuple[str | None, int | None, list[Contender], list[int]]:
+        """The best path and its text's digest, all containers with text, and the empty ones."""
+        best, checksums = self._best(), self._checksums()
+        inside, contenders = {best}, {}
+        for element in self._elements:
+            if is_inside := element.parent is not None and element.parent in inside:
+                inside.add(element)
+            if element.chars and element in checksums:
+                # Passages share a path, so none of them may speak for it.
+                is_part = is_inside and checksums[element] not in contenders
+                part = (element.digest, element.chars / best.chars) if is_part else (None, None)
+                contenders[checksums[element]] = part
+        empty = sorted(set(checksums.values()).difference(contenders))
+        listed = [Contender(checksum, *part) for checksum, part in contenders.items()]
+        return self._path(best) or None, best and best.digest, listed, empty
+
+    def _inside(self, path: str, skipped: Collection[int] = ()) -> set[_Element]:
+        """The containers at a path, whatever they are called, and all in them but furniture."""
+        steps, checksums = path.split(">"), self._checksums() if skipped else {}
         root, *inner = self._elements
         # How many steps of the path lead to each element, or 0 once it has left the path.
         followed = {root: 1}
         for element in inner:
             count = followed[element.parent]
-            if 0 < count < len(steps) and element.block is element:
+            if count == len(steps):
+                count = 0 if element.furniture or checksums.get(element) in skipped else count
+            elif count and element.block is element:
                 count = count + 1 if element.step == steps[count] else 0
             followed[element] = count
         reached = (element for element, count in followed.items() if count == len(steps))
-        return {element for element in reached if not (element.hidden or element.in_header)}
+        return {element for element in reached if not (element.hidden or element.is_byline)}
 
-    def text_at(self, path: str) -> str:
-        """The blocks inside all containers at a path, one per line, without furniture."""
-        inside = self._inside(path)
+    def text_at(self, path: str, skipped: Collection[int] = ()) -> str:
+        """The blocks inside all containers at a path, one per line, without furniture.
+
+        ``skipped`` has the checksums of further containers to leave out.
+        """
+        inside = self._inside(path, skipped)
         runs = ((block, text) for block, element, text in self._runs if element in inside)
         blocks = itertools.groupby(runs, lambda run: run[0])
         lines = (" ".join("".join(text for _, text in block).split()) for _, block in blocks)
         return "\n".join(filter(None, lines))
 
-    def main_text(self, paths: Sequence[str]) -> tuple[str, str | None]:
+    def main_text(
+        self, paths: Sequence[str], skipped: Collection[int] = ()
+    ) -> tuple[str, str | None]:
         """The text at the first of ``paths`` that has any, or at the best path; and that path.
 
         If one of ``paths`` leads to an empty container that is named as content, there is no text.
         """
         for path in paths:
-            if text := self.text_at(path):
+            if text := self.text_at(path, skipped):
                 return text, path
         for path in paths:
             if any(element.in_content for element in self._inside(path)):
                 return "", path
-        return next(((self.text_at(path), path) for path in self.best_paths(1)), ("", None))
+        path = self._path(self._best())
+        return (self.text_at(path, skipped), path) if path else ("", None)

@@ -73,6 +73,49 @@ CASES = {
         f"<font><article><h1>T</h1><p>{BODY}</font><p>End</article><div>Imprint</div>",
         f"T\n{BODY}\nEnd",
     ),
+    "wrapper named like a sidebar": (
+        f'<div class="layout sidebar-right"><article><h2>T</h2><p>{BODY}</article></div><p>Imprint',
+        f"T\n{BODY}",
+    ),
+    "post that takes comments": (
+        f'<div class="post comments-open"><h2>T</h2><p>{BODY}</div><div class=comments>{BODY * 99}',
+        f"T\n{BODY}",
+    ),
+    "nothing but a named container": (f"<div class=sidebar><p>{BODY}</div><div>Imprint", BODY),
+    "subjects named like furniture": (
+        f"""<article><p>{BODY}<section id="side-effects"><h2>A</h2><p>a</section>
+        <section id="related-work"><p>b</section><div class="related-posts"><p>No</div>
+        <div class="share-with-friends"><a>No</a></div></article>""",
+        f"{BODY}\nA\na\nb",
+    ),
+    "inline names": (
+        """<h2><span id="Social_life">Life</span></h2><p>The <a class="related-link">minister</a>
+        said <span class="share-price">12.5</span> today.""",
+        "Life\nThe minister said 12.5 today.",
+    ),
+    "lead in the header": (
+        f"<article><header><h1>T</h1><p>A <b>lead</b></p>Today</header><p>{BODY}</article>",
+        f"T\nA lead\n{BODY}",
+    ),
+    **{
+        f"unmarked comments, {name}": (
+            f"<div><div><h1>T</h1>{f'<p>{BODY}' * paragraphs}</div>{comments}</div>",
+            "T" + f"\n{BODY}" * paragraphs,
+        )
+        for name, paragraphs, comments in [
+            ("signed", 1, f"<div>{f'<div><p>Someone<p>{BODY}</div>' * 6}</div>"),
+            ("anonymous", 1, f"<div><p>{BODY}</div>" * 6),
+            ("in one block", 2, f"<div>{f'<p>{BODY}' * 12}</div>"),
+        ]
+    },
+    "long introduction before headed parts": (
+        f"<div><div><h1>T</h1><p>{BODY}<p>{BODY}</div>{f'<div><h2>U</h2><p>{BODY}</div>' * 9}",
+        f"T\n{BODY}\n{BODY}" + f"\nU\n{BODY}" * 9,
+    ),
+    "a container for each paragraph": (
+        f"<div><div><h1>T</h1><p>Lead</div>{f'<div><p>{BODY}</div>' * 6}</div>",
+        "T\nLead" + f"\n{BODY}" * 6,
+    ),
     "many stray end tags": ("<b><div>" + "<i>" * 20_000 + "</b>" * 20_000 + "deep", "deep"),
     "cut off": ("<![odd[x]]><article><p>Kept</p><p>too<a href=", "Kept\ntoo"),
     "only furniture": ("<nav>Home</nav><footer>Imprint</footer>", ""),
@@ -139,9 +182,64 @@ def test_a_host_with_many_layouts_keeps_every_winner(spark, monkeypatch, broadca
 
 
 def test_checksums_are_those_of_the_container_paths():
-    page = "<nav><div>Home</div></nav><span><div class=a><ul><li><section></section></ul></div>"
+    page = "<nav><div>Home</div></nav><span><div class=a><ul><li>a<section></section></ul></div>"
     paths = [b"body", b"body>div.a", b"body>div.a>ul>li>section"]
-    assert PageOutline(page).path_checksums() == sorted(map(zlib.crc32, paths))
+    _, _, contenders, empty = PageOutline(page).ballot()
+    assert [one.checksum for one in contenders] + empty == list(map(zlib.crc32, paths))
+
+
+def texts_of_one_host(spark, pages: list[str]) -> list[str]:
+    table = [(n, "http://a.example/", page) for n, page in enumerate(pages)]
+    extracted = html_extraction.extract_main_text(literal_table(spark, table, PAGE_SCHEMA))
+    return [text for _, _, text, _ in sorted(rows(extracted))]
+
+
+def test_a_winning_path_beats_any_name(spark):
+    def page(text: str, comments: str) -> str:
+        parts = f"<div class=sidebar><p>{text}</div><div class=comments><p>{comments}</div>"
+        return f'<div class="content-sidebar-wrap">{parts}</div>'
+
+    texts = ["Short.", *(" ".join(prose(80, n).split()) for n in range(7))]
+    assert texts_of_one_host(spark, [page(text, BODY) for text in texts]) == texts
+
+
+def test_a_container_that_repeats_beside_changing_articles_is_left_out(spark):
+    def page(title: int, text: str) -> str:
+        parts = f"<div class=a><p>{text}</div><p>A common line<div class=b>Support us</div>"
+        return f"<article><h1>{title}</h1>{parts}</article>"
+
+    texts = [" ".join(prose(40, n).split()) for n in range(6)]
+    expected = [f"{n}\n{text}\nA common line" for n, text in enumerate(texts)]
+    assert texts_of_one_host(spark, [page(*each) for each in enumerate(texts)]) == expected
+    retitled = texts_of_one_host(spark, [page(n, BODY) for n in range(6)])
+    assert retitled == [f"{n}\n{BODY}\nA common line" for n in range(6)]
+
+
+def test_a_path_loses_on_every_page_where_it_has_text_however_little(spark):
+    boxes = "".join(f"<div class={name}><p>A teaser</div>" for name in string.ascii_lowercase)
+    pages = [
+        (n, "//a.example", f"<div class=big>{BODY * 30}</div>{boxes}<div class=odd>{odd}</div>")
+        for n, odd in enumerate([BODY * 60] * 2 + ["x"] * 5)
+    ]
+    winners = html_extraction.host_paths(literal_table(spark, pages, PAGE_SCHEMA))
+    assert rows(winners.select("path", "votes")) == [("body>div.big", 5)]
+
+
+def test_the_pages_of_a_dominant_host_meet_its_winner_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    session, attach, joins = spark.newSession(), lookups.Lookup.attach, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    def recorded(*arguments):
+        joins.append(attach(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(lookups.Lookup, "attach", recorded)
+    pages = session.range(2000).selectExpr("id AS page_id", "'a.example' AS url", "'<p>x' AS html")
+    assert html_extraction.extract_main_text(pages).where("text = 'x'").count() == 2000
+    per_task = rows(joins[0].groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in per_task) < 1000
 
 
 def test_each_template_of_a_host_gets_its_own_path(spark):
