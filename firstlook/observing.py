@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from typing import Any, TypeVar
 
@@ -9,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation
 
 Written = TypeVar("Written")
 
+# Figures arrive as an event, which a busy driver may drop. After this long they are recomputed.
+PATIENCE_SECONDS = 120
+
 
 def write_observed(
     df: DataFrame, write: Callable[[DataFrame], Written], figures: Mapping[str, Column]
@@ -24,5 +28,9 @@ def write_observed(
     observation = Observation()
     named = [figure.alias(f"_{place}") for place, figure in enumerate(figures.values())]
     written = write(df.observe(observation, *named))
-    values = observation.get
-    return written, {name: values[f"_{place}"] for place, name in enumerate(figures)}
+    values: dict[str, Any] = {}
+    waiting = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(PATIENCE_SECONDS)
+    found = dict(values) or df.agg(*named).first()
+    return written, {name: found[f"_{place}"] for place, name in enumerate(figures)}

@@ -66,8 +66,8 @@ class ChartPoints:
     """Each chart's own view of a table ``(key, entity, entity_group, missing, scatter, outlying)``.
 
     ``missing`` has a flag for every column and ``scatter`` the first measures, each plotted against
-    the next. ``outlying`` lists the row's values beyond their fences. ``entity_group`` is the entity
-    if there are few enough to colour by.
+    the next. ``outlying`` lists the row's values beyond their fences. ``entity_group`` is the
+    entity if there are few enough to colour by.
     """
 
     table: DataFrame

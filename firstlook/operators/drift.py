@@ -35,19 +35,20 @@ def _value_counts(
 
 
 def _with_running_counts(counts: DataFrame, work_dir: str | None) -> DataFrame:
-    """Add per side: the column's ``rows``, its ``n`` values, and those ``so_far`` in rising order."""
+    """Add per side: the column's ``rows``, its ``n`` values, and those ``so_far``."""
     ranged = counts.repartitionByRange("column_no", "number", "text")
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()), work_dir)
     is_value = F.isnotnull("number") | F.isnotnull("text")
     values = {side: F.when(is_value, F.col(side)).otherwise(0) for side in _SIDES}
     whole = Window.partitionBy("column_no")
+    up_to_range = whole.orderBy("range")
     in_range = Window.partitionBy("column_no", "range").orderBy("number", "text")
     totals, running = [], {}
     for side, count in values.items():
         totals += [
             F.sum(F.sum(side)).over(whole).alias(f"{side}_rows"),
             F.sum(F.sum(count)).over(whole).alias(f"{side}_n"),
-            (F.sum(F.sum(count)).over(whole.orderBy("range")) - F.sum(count)).alias(f"{side}_before"),
+            (F.sum(F.sum(count)).over(up_to_range) - F.sum(count)).alias(f"{side}_before"),
         ]
         running[f"{side}_so_far"] = F.col(f"{side}_before") + F.sum(count).over(in_range)
     ranges = lookup_table(ranged.groupBy("column_no", "range").agg(*totals))
@@ -68,10 +69,10 @@ def column_drift(
 ) -> DataFrame:
     """Per column: each side's number of values and missing percentage, ``distance`` and ``unseen``.
 
-    For a measure, ``distance`` is the Kolmogorov-Smirnov statistic, and ``unseen`` counts new values
-    outside the range of the base. For a text it is the total variation distance, and counts new
-    values that the base lacks. Both are exact, ignore null, NaN and infinite cells, and are null
-    unless each side has a value.
+    For a measure, ``distance`` is the Kolmogorov-Smirnov statistic, and ``unseen`` counts new
+    values outside the range of the base. For a text it is the total variation distance, and counts
+    new values that the base lacks. Both are exact, ignore null, NaN and infinite cells, and are
+    null unless each side has a value.
     """
     counts = materialize(_value_counts(base, new, measures, texts), work_dir)
     is_number, is_text = F.isnotnull("number"), F.isnotnull("text")

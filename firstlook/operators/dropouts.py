@@ -50,7 +50,7 @@ def _edge_samples(samples: DataFrame, margin: int) -> DataFrame:
 
 
 def _changes(edges: DataFrame, stuck_samples: int) -> DataFrame:
-    """``(recording, block, start_idx, kind)`` for each position that differs from the one before."""
+    """``(recording, block, start_idx, kind)`` for each position at which the kind changes."""
     idx, in_order = F.col("idx"), Window.partitionBy(*_BLOCK).orderBy("idx")
     previous, following = (F.lead(idx, step).over(in_order) for step in (-1, 1))
     opens_run = (F.col("after") == "same") & (following - idx + 1 >= stuck_samples)
@@ -65,7 +65,8 @@ def _changes(edges: DataFrame, stuck_samples: int) -> DataFrame:
     # All positions between two edge samples are of one kind.
     between = F.when(F.col("after") == "gap", "absent").otherwise(kind(opens_run))
     has_room = following.isNull() | (following > idx + 1)
-    marks = F.array(mark(idx, kind(opens_run | closes_run)), F.when(has_room, mark(idx + 1, between)))
+    own = mark(idx, kind(opens_run | closes_run))
+    marks = F.array(own, F.when(has_room, mark(idx + 1, between)))
     marks = edges.withColumn("marks", marks).select(*_BLOCK, F.inline(F.array_compact("marks")))
     earlier = F.lag("kind").over(Window.partitionBy(*_BLOCK).orderBy("start_idx"))
     return (
@@ -103,8 +104,8 @@ def sample_stretches(
     in_recording = Window.partitionBy("recording").orderBy(start)
     next_start = F.coalesce("next_start", F.lead(start).over(in_recording)).alias("next_start")
     own = F.struct(start, "kind", next_start)
-    lead_in = own.withField("start_idx", F.lit(0).cast("long")).withField("kind", F.lit("absent"))
-    lead_in = F.when(F.lag(start).over(in_recording).isNull(), lead_in.withField("next_start", start))
+    lead_in = F.expr("struct(0L AS start_idx, 'absent' AS kind, start_idx AS next_start)")
+    lead_in = F.when(F.lag(start).over(in_recording).isNull(), lead_in)
     across_blocks = changes.where(at_edge).withColumn("both", F.array(lead_in, own))
     stretches = changes.where(~at_edge).drop("opens_block")
     stretches = stretches.union(across_blocks.select("recording", F.inline("both")))

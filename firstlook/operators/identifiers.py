@@ -36,7 +36,7 @@ _WORD = re.compile(r"[A-Z]+(?![a-z])|[^\W\d_][^\W\d_A-Z]*|\d+")
 
 
 def names_an_identifier(name: str) -> bool | None:
-    """Whether a column's name says that it is a key or code; ``None`` if the name leaves it open."""
+    """Whether a column's name says that it is a key or code; ``None`` if it leaves that open."""
     *earlier, last = ["", "", *map(str.lower, _WORD.findall(name))]
     if last in KEY_WORDS:
         return "of" not in earlier and "per" not in earlier

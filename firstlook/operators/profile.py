@@ -120,7 +120,7 @@ def column_counts(df: DataFrame) -> DataFrame:
 
 
 def known_counts(df: DataFrame, rows: int, figures: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """``column_counts`` from the number of ``rows`` and each column's missing and distinct values."""
+    """``column_counts`` from the ``rows`` and each column's missing and distinct values."""
     described = [
         (f.name, position, f.dataType.simpleString(), roles.stored_role(f), rows, *figures[f.name])
         for position, f in enumerate(df.schema, start=1)

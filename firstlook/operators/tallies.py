@@ -44,7 +44,8 @@ class ValueTally:
         places = {name: place for place, name in enumerate(cols)}
         place = constant_array(map(places.get, self._table.columns), "int")[F.col("column_no")]
         slots = {self._slots[f.dataType] for f in self._table.schema if f.name in places}
-        return self._counted.withColumn("column_no", place).dropna(subset="column_no"), sorted(slots)
+        renumbered = self._counted.withColumn("column_no", place)
+        return renumbered.dropna(subset="column_no"), sorted(slots)
 
     def column_counts(self) -> DataFrame:
         """The table's ``column_counts``."""

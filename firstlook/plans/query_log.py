@@ -40,11 +40,12 @@ def analyse_query_log(
     require_columns(log, [text])
     docs = spread(docs.select("doc_id", "text"), "doc_id")
     model = store_model(tfidf.tfidf_fit(docs, "text"), output_dir)
+    vectors = tfidf.tfidf_transform(docs, "text", model).drop("counts")
     with workspace(spark) as work_dir:
         queries, vectors = run_together(
             spark,
             lambda: materialize(logged_queries(log, text, model), work_dir),
-            lambda: materialize(tfidf.tfidf_transform(docs, "text", model).drop("counts"), work_dir),
+            lambda: materialize(vectors, work_dir),
         )
         results = {
             "query_scores": lambda: search.score_summary(

@@ -265,7 +265,7 @@ def _describe_prepared(
 
 
 def _category_reports(stages: Stages, key: str, work_dir: str) -> Results:
-    """The category lists, and the first rows of each stage from clipping on and of each encoding."""
+    """The category lists, and the first rows of both encodings and of the later stages."""
     texts = stages.categorical
     counts, head = run_together(
         stages.final.sparkSession,

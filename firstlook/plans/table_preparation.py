@@ -36,7 +36,7 @@ class Layout:
     def of(
         cls, df: DataFrame, key: str, measures: Sequence[str] | None, names: DerivedNames
     ) -> Layout:
-        """See ``find_features`` for ``measures``. A new column whose name is taken gets a number."""
+        """See ``find_features`` for ``measures``. Names that are taken get a number."""
         return cls(roles.find_features(df.drop(key), measures), names.apart_from(df.columns))
 
     @property

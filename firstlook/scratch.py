@@ -25,7 +25,7 @@ _PROCESS_ID = uuid.uuid4().hex
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or else a folder in its warehouse, if executors share that."""
+    """The session's checkpoint folder, or else one in its warehouse, if executors share that."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -97,8 +97,9 @@ def read_csv(
     stored: dict[str, str] = {}
     for name in names:
         stored[unused_name(name or "unnamed", stored)] = name
-    rows = with_cells(data.where("fields <= header_fields").join(layouts, "header_hash"), len(names))
-    texts = [csv_tables.cell_text(F.col("places")[at]).alias(name) for at, name in enumerate(stored)]
+    fitting, places = data.where("fields <= header_fields"), F.col("places")
+    rows = with_cells(fitting.join(layouts, "header_hash"), len(names))
+    texts = [csv_tables.cell_text(places[at]).alias(name) for at, name in enumerate(stored)]
     if types is None:
         inferred = csv_tables.infer_types(rows.select(*texts))
         types = dict(inferred.select("column_name", "inferred_type").collect())

@@ -1,8 +1,8 @@
 """The numbered records of headed CSV files, on top of Spark's text source and CSV parser.
 
 Spark's CSV source can neither number records, nor give each file its own header, nor tell a short
-record from an overlong one. So lines are read as text, which Spark splits between tasks. Only a file
-with line breaks inside quotes is put in order by one task, as in that source's multi-line mode.
+record from an overlong one. So lines are read as text, which Spark splits between tasks. Only a
+file with line breaks inside quotes is put in order by one task, as in Spark's multi-line mode.
 """
 
 from __future__ import annotations
@@ -44,10 +44,11 @@ def _joined(lines: DataFrame) -> DataFrame:
     state = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)) + F.col("turns")
     ended = F.count_if("ends_record").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pieces = F.sort_array(F.collect_list(F.struct("part", "at", line)))["line"]
+    reopened = F.concat(F.lit('"'), line)
     return (
         lines.repartition("file_name")
         .withColumn("from_outside", _ends_in_quotes(line))
-        .withColumn("from_inside", ~line.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), line)))
+        .withColumn("from_inside", ~line.contains('"') | _ends_in_quotes(reopened))
         .withColumn("turns", turns)
         .withColumn("ends_record", state % 2 == 0)
         .withColumn("number", ended)
@@ -100,9 +101,9 @@ def read_records(
         F.first(F.min_by("fields", "serial")).over(in_file).alias("header_fields"),
         F.first(F.min_by(F.xxhash64(record), "serial")).over(in_file).alias("header_hash"),
     )
-    return records.join(lookup_table(parts), ["file_name", "part"]).selectExpr(
-        "file_name", "serial + shift AS record_no", "record", "fields", "header_fields", "header_hash"
-    )
+    joined = records.join(lookup_table(parts), ["file_name", "part"])
+    number = F.expr("serial + shift AS record_no")
+    return joined.select("file_name", number, "record", "fields", "header_fields", "header_hash")
 
 
 def lenient_fields(record: Column) -> Column:
@@ -110,7 +111,8 @@ def lenient_fields(record: Column) -> Column:
     inside, after = (
         F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), group) for group in (1, 2)
     )
-    return F.zip_with(inside, after, lambda a, b: F.concat(F.replace(a, F.lit('""'), F.lit('"')), b))
+    unquoted = F.transform(inside, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    return F.zip_with(unquoted, after, lambda first, rest: F.concat(first, rest))
 
 
 def with_cells(records: DataFrame, width: int) -> DataFrame:

@@ -92,6 +92,9 @@ def _numbered(table: DataFrame, key: str, work_dir: str | None) -> DataFrame:
         cores = table.sparkSession.sparkContext.defaultParallelism
         stretch = math.ceil((runs.agg(F.sum("count")).first()[0] or 1) / cores)
         numbered = numbered.repartitionById(cores, ((column(key) - 1) / stretch).cast("int"))
+    elif not runs.inputFiles():
+        # The offsets are broadcast, so numbering each scan is cheaper than storing a large copy.
+        return numbered
     return materialize(numbered, work_dir)
 
 

@@ -69,15 +69,15 @@ def appending(table: str, transform: Transform) -> BatchWriter:
 
 
 def arrival() -> Column:
-    """The time of a row's batch, which a replay repeats. Its minimum per key is the key's ``PART``."""
+    """The time of a row's batch, which a replay repeats. A key's earliest is its ``PART``."""
     return F.unix_millis(F.current_timestamp())
 
 
 def updating(table: str, keys: Sequence[str]) -> BatchWriter:
     """For update-mode aggregates: keep one current row per key.
 
-    The rows are whole totals, so writing them twice does no harm. A key stays in the ``PART`` of the
-    batch that first had it. New keys thus only add a part, and a late row rewrites one, however
+    The rows are whole totals, so writing them twice does no harm. A key stays in the ``PART`` of
+    the batch that first had it. New keys thus only add a part, and a late row rewrites one, however
     long the history is. Parts are rebuilt from their change log, so a stop cannot lose one.
     """
     log = f"{table}_changes"

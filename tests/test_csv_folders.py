@@ -25,8 +25,8 @@ def test_ordinary_files_are_listed_and_read_by_sparks_own_sources(spark, tmp_pat
     assert_rows(listing.select("file_name", "size_bytes"), sizes)
     assert_rows(files.select("file_name", "content"), list(contents.items()))
     assert rows(list_files(spark, f"{folder}/inner")) == []
-    scans = [(listing, "binaryFile"), (files, "binaryFile"), (read_lines(spark, folder, ""), "text")]
-    for table, source in scans:
+    lines = read_lines(spark, folder, ".csv")
+    for table, source in [(listing, "binaryFile"), (files, "binaryFile"), (lines, "text")]:
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert f"FileScan {source}" in plan and "Generate" not in plan and "Exchange" not in plan
 

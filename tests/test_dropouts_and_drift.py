@@ -44,7 +44,7 @@ def test_stretches_do_not_depend_on_the_blocks(spark, monkeypatch, block):
     draws, samples, expected = random.Random(block), [("only before", -1, 1.0)], []
     values = [ABSENT, None, math.nan, math.inf, 0.0, -0.0, 1.0, 2.0, 3.0, 4.0]
     for name in map(str, range(40)):
-        runs = ([draws.choice(values)] * draws.choice([1, 1, 1, 2, 6, 11, 12, 70]) for _ in range(30))
+        runs = ([draws.choice(values)] * n for n in draws.choices([1, 1, 2, 6, 11, 12, 70], k=30))
         signal = [*itertools.chain(*runs), 1.0]
         samples += [(name, at, value) for at, value in enumerate(signal) if value != ABSENT]
         samples += [(name, -at, 1.0) for at in range(1, 12)]

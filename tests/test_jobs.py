@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firstlook import cli, scratch
+from firstlook import cli, partitioning, scratch
 from firstlook.operators.chart_points import ChartPoints
+from firstlook.operators.ranking import preview
 from firstlook.plans.email_analysis import analyse_emails
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
@@ -133,13 +134,20 @@ def test_an_existing_row_id_is_the_default_key(spark, awkward_dir, tmp_path, job
 
 
 @pytest.mark.parametrize("split_bytes", [500, 2**27])
-def test_keyless_rows_are_numbered_by_file_and_position(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_keyless_rows_are_numbered_by_file_and_position(
+    spark, tmp_path, monkeypatch, split_bytes, is_large
+):
+    if is_large:
+        monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
     for name, values in {"a": range(10), "b": range(10, 900)}.items():
         pq.write_table(pa.table({"x": values}), tmp_path / f"{name}.parquet", row_group_size=100)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     table, _ = read_keyed_table(session, str(tmp_path))
     assert_rows(table, [(n + 1, n) for n in range(900)])
+    assert all(str(tmp_path) in file for file in table.inputFiles()) == is_large
+    assert rows(preview(table, "row_id", 2)) == [(1, 1, 0), (2, 2, 1)]
 
 
 def test_vibration_analysis_of_a_folder(spark, tmp_path):

@@ -100,8 +100,8 @@ def test_floors_carried_between_segments_lose_no_tie(monkeypatch, postings, k):
 
 def test_most_pairs_are_never_scored_although_nearly_all_share_a_word(spark):
     random, rates = np.random.default_rng(2), 1 / np.arange(1, 2001)
-    case = case_of(spark, random.poisson(rates, (60, 2000)), random.poisson(8 * rates, (6000, 2000)))
-    effort = search.effort_counters(spark)
+    counts = random.poisson(rates, (60, 2000)), random.poisson(8 * rates, (6000, 2000))
+    case, effort = case_of(spark, *counts), search.effort_counters(spark)
     found = search.search_top_k(case.queries, case.docs, "query", "doc", effort=effort)
     assert_rows(found, best_of(case.scores))
     assert effort["pairs"].value == case.scores.size and (case.scores > 0).mean() > 0.9
@@ -173,7 +173,8 @@ def test_no_vocabulary_no_documents_or_no_queries(spark):
 def test_the_query_log_job_writes_scores_and_hits_that_agree(spark, awkward_dir, tmp_path):
     docs, log = (f"{awkward_dir}/{name}.parquet" for name in ("documents", "conversations"))
     cli.main(["query-log", docs, str(tmp_path), "--log", log, "-k", "2"])
-    scores, hits = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("query_scores", "best_documents"))
+    scores = spark.read.parquet(f"{tmp_path}/query_scores")
+    hits = spark.read.parquet(f"{tmp_path}/best_documents")
     asked = {"bb aa": 2, "BB aa ": 1, "": 1, "zz": 1, "ÉTÉ": 1, "aa": 2}
     assert dict(rows(scores.select("query_text", "asked"))) == asked and hits.count() == 12
     best = hits.where("rank = 1").select("query_text", "score")

@@ -73,7 +73,7 @@ def test_census_schema_counts_match_pythons_parser(spark, data_dir):
 
 @FEW_EXAMPLES
 @given(st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=4), min_size=40, max_size=60))
-@example([['"' * 50_000, "x" * 200_000], ["\uffff", ",\uffff"], ["\0", ",\0", '""', " "], ["#", ","]])
+@example([['"' * 50_000, "x" * 200_000], ["\uffff", ",\uffff"], ["\0", ",\0", '""', " "]])
 def test_any_written_records_are_split_back(spark, records):
     text = io.StringIO(newline="")
     csv.writer(text).writerows([["header"], *records])

@@ -113,7 +113,8 @@ def test_a_late_sample_reads_and_rewrites_only_its_own_part(feed, tmp_path):
     assert counts() == []
     deliver("ab")
     # All that the first keys have left is made unreadable while the later batches run.
-    earlier = {path: path.read_bytes() for path in tmp_path.glob("signal_seconds*/part=*/**/*.parquet")}
+    files = tmp_path.glob("signal_seconds*/part=*/**/*.parquet")
+    earlier = {path: path.read_bytes() for path in files}
     for path in earlier:
         path.write_bytes(b"unreadable")
     deliver("cdd")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
+from firstlook import observing
 from firstlook.observing import write_observed
 from firstlook.operators import cleaning, distributions, features, outliers, profile, roles
 from firstlook.operators.chart_points import ChartPoints
@@ -21,8 +24,9 @@ from tests.support import assert_rows, counting_reads, csv_records, json_objects
 NAMES = {
     True: """id user_id userId userID postCode l_orderkey c_custkey l_linenumber zipcode Email_No.
         order_number api_key ID_NUMBER""",
-    False: """Turkey turkey hockey WHISKEY ice_hockey total_number totalNumber totalnumber paid Madrid
-        valid casino episode key_presses number_of_orders lines_of_code cost_per_key 2019 население""",
+    False: """Turkey turkey hockey WHISKEY ice_hockey total_number totalNumber totalnumber paid
+        Madrid valid casino episode key_presses number_of_orders lines_of_code cost_per_key 2019
+        население""",
     None: "votes_no visits_number number warehousekey Mickey",
 }
 
@@ -79,7 +83,8 @@ def test_measures_named_like_keys_reach_totals_histograms_and_correlations(spark
     analyse_table(spark, trade, str(tmp_path))
     numeric = [*trade.columns[:5], "row_total"]
     (report,) = json_objects(tmp_path / "report")
-    assert (report["numeric_columns"], report["identifier_columns"]) == (numeric, trade.columns[5:8])
+    assert report["numeric_columns"] == numeric
+    assert report["identifier_columns"] == trade.columns[5:8]
     assert {row["column_name"] for row in csv_records(tmp_path / "histograms")} == set(numeric)
     assert {row["column_a"] for row in csv_records(tmp_path / "correlations")} == set(numeric)
     assert len(csv_records(tmp_path / "column_uses")) == len(trade.columns)
@@ -103,7 +108,8 @@ def test_one_scan_tallies_what_separate_passes_find(spark, request, tables):
 def test_the_shared_passes_write_what_the_operators_give(spark, request, tmp_path, tables):
     table, key = load(spark, request.getfixturevalue(tables), "population"), "row_id"
     analyse_table(spark, table, str(tmp_path), key, ALL_AGE_COLUMNS)
-    enriched = features.derive_categories(roles.parse_columns(table, ["age_65_up"]), ALL_AGE_COLUMNS)
+    parsed = roles.parse_columns(table, ["age_65_up"])
+    enriched = features.derive_categories(parsed, ALL_AGE_COLUMNS)
     numeric, prepared = [*ALL_AGE_COLUMNS, "row_total"], spark.read.parquet(f"{tmp_path}/prepared")
     plotted = [*numeric, "age_0_14_noisy", "age_15_24_noisy"]
     reports = {
@@ -135,8 +141,8 @@ def test_the_shared_passes_write_what_the_operators_give(spark, request, tmp_pat
 
 
 def test_an_empty_table_is_analysed(spark, awkward_dir, tmp_path):
-    table = load(spark, awkward_dir, "population").limit(0)
-    summary = analyse_table(spark, table.withColumnRenamed("row_id", "missing"), str(tmp_path), "missing")
+    table = load(spark, awkward_dir, "population").limit(0).withColumnRenamed("row_id", "missing")
+    summary = analyse_table(spark, table, str(tmp_path), "missing")
     assert rows(summary) == [(0, 9, 0, "location", 0, 0, 5, 8, 0, 0, 0)]
 
 
@@ -146,3 +152,9 @@ def test_observed_figures_cost_no_scan(spark):
     written, found = write_observed(watched, materialize, figures)
     assert found == {"rows": 100, "even.ones": 50} and written.count() == reads.value == 100
     assert write_observed(written.limit(0), materialize, figures)[1] == dict.fromkeys(figures, 0)
+
+
+def test_figures_that_never_arrive_are_recomputed(spark, monkeypatch):
+    monkeypatch.setattr(observing, "PATIENCE_SECONDS", 0.01)
+    monkeypatch.setattr(observing.Observation, "get", property(lambda _: threading.Event().wait()))
+    assert write_observed(spark.range(5), materialize, {"sum": F.sum("id")})[1] == {"sum": 10}
