@@ -10,6 +10,7 @@ their shard. Every draw is a hash of the seed, so reruns and retried tasks agree
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,15 +22,15 @@ from firstlook.functions.columns import column, columns
 from firstlook.functions.randomness import random_bits, uniform
 from firstlook.llm.batches import carried
 from firstlook.lookups import Lookup, left_join
+from firstlook.partitioning import shuffle_partitions
 from firstlook.scratch import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHARD_SIZE = 4_000_000
 MIN_SHARDS, MAX_SHARDS = 16, 8192
 BLOCKS_PER_SHARD = 64
-# A tree node lists one quota per colour. Each source has a colour of its own, unless there are
-# more sources than this; then those that hash alike pool their blocks.
-MAX_COLOURS = 4096
+# A node of the shard tree lists about this many quotas at most; see ``split_quotas``.
+QUOTAS_PER_NODE = 256
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 2_147_483_647
 _LEVELS_PER_STAGE = 6
@@ -39,10 +40,15 @@ _BETWEEN_PLACES = 2.0**-53
 
 @dataclass(frozen=True)
 class Mix:
-    """``rows``: the mixed documents. ``targets``: ``(source, documents, source_size, target)``."""
+    """The mixed documents ``rows``, and the two stored tables that they were planned from.
+
+    ``targets`` has ``(source, documents, source_size, target)``, and ``sizes`` has
+    ``(key, source, size)`` for every input row, taken or not.
+    """
 
     rows: DataFrame
     targets: DataFrame
+    sizes: DataFrame
 
 
 def word_count(text: Column) -> Column:
@@ -124,10 +130,15 @@ def hypergeometric(good: Column, total: Column, draws: Column, seed: Column) ->
 
 
 def _halving(seed: int) -> Callable[[DataFrame], DataFrame]:
-    """The step that replaces each node ``(low, high, total, quotas)`` with its two halves."""
+    """The step that replaces each node ``(low, high, total, room, quotas)`` with its two halves.
+
+    ``room`` lists how many of the node's ``total`` blocks each of its shards is to get.
+    """
     low, high, total, quotas = map(F.col, ["low", "high", "total", "quotas"])
-    middle = F.shiftright(low + high + 1, 1)
-    to_left = F.call_function("div", total * (middle - low), high - low)
+    middle, to_left = F.shiftright(low + high + 1, 1), F.col("to_left")
+
+    def room(start: Column, stop: Column) -> Column:
+        return F.filter("room", lambda one: (one["shard"] >= start) & (one["shard"] < stop))
 
     def draw(urn: Column, quota: Column) -> Column:
         stream = random_bits(F.xxhash64(low, high, quota["colour"]), seed, "split")
@@ -151,7 +162,8 @@ def _halving(seed: int) -> Callable[[DataFrame], DataFrame]:
 
     def child(start: Column, stop: Column, size: Column, parts: Column) -> Column:
         filled = F.filter(parts, lambda quota: quota["count"] > 0).alias("quotas")
-        return F.struct(start.alias("low"), stop.alias("high"), size.alias("total"), filled)
+        span = start.alias("low"), stop.alias("high")
+        return F.struct(*span, size.alias("total"), room(start, stop).alias("room"), filled)
 
     no_counts = F.array().cast("array<long>").alias("counts")
     urn = F.aggregate(quotas, F.struct(total, to_left.alias("draws"), no_counts), draw)
@@ -159,25 +171,59 @@ def _halving(seed: int) -> Callable[[DataFrame], DataFrame]:
         child(low, middle, to_left, F.zip_with(quotas, "counts", left_part)),
         child(middle, high, total - to_left, F.zip_with(quotas, "counts", right_part)),
     )
-    return lambda nodes: nodes.withColumn("counts", urn["counts"]).select(F.inline(children))
+    left_room = F.aggregate(room(low, middle)["count"], F.lit(0).cast("long"), lambda a, b: a + b)
 
+    def halve(nodes: DataFrame) -> DataFrame:
+        drawn = nodes.withColumn("to_left", left_room).withColumn("counts", urn["counts"])
+        return drawn.select(F.inline(children)).where(total > 0)
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """``(colour, draw, shard)`` for each draw below the quota of each ``(colour, quota)``."""
-    quota = F.col("quota").cast("long")
-    entry = F.struct(
-        "colour", quota.alias("quota"), F.lit(0).cast("long").alias("first"), quota.alias("count")
-    )
-    nodes = quotas.where(quota > 0).agg(
-        F.sum(quota).alias("total"), F.sort_array(F.collect_list(entry)).alias("quotas")
-    )
-    nodes = nodes.withColumns({"low": F.lit(0), "high": F.lit(shards)})
-    halve = _halving(seed)
+    return halve
+
+
+def _down_the_shards(roots: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``(shard, colour, quota, first, count)``: which stretch of each quota a shard gets."""
+    nodes, halve = roots.withColumns({"low": F.lit(0), "high": F.lit(shards)}), _halving(seed)
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2**_LEVELS_PER_STAGE, "low")
-        nodes = halve(nodes).where(F.col("total") > 0)
-    leaves = nodes.select(F.col("low").alias("shard"), F.inline("quotas"))
+            nodes = nodes.repartition(2**_LEVELS_PER_STAGE, "low", F.col("quotas")[0]["colour"])
+        nodes = halve(nodes)
+    return nodes.select(F.col("low").alias("shard"), F.inline("quotas"))
+
+
+def split_quotas(quotas: DataFrame, colours: int, shards: int, seed: int) -> DataFrame:
+    """``(colour, draw, shard)`` for each draw below the quota of each ``(colour, quota)``.
+
+    The ``colours`` form a tree as well, by the last digits of their numbers. Its top level is split
+    among equal shards. Each group then splits the quotas of its own members among the places that
+    it has won, which gives the same distribution as one draw over all colours.
+    """
+    quota, total, leaves = F.col("quota"), F.col("total"), None
+    entry = F.struct("colour", quota, F.lit(0).cast("long").alias("first"), quota.alias("count"))
+    quotas = quotas.where(quota > 0)
+
+    def equal_room(shard: Column) -> Column:
+        low, high = (F.call_function("div", total * n, F.lit(shards)) for n in (shard, shard + 1))
+        return F.struct(shard.alias("shard"), (high - low).alias("count"))
+
+    for level in itertools.count():
+        groups, members = QUOTAS_PER_NODE**level, QUOTAS_PER_NODE ** (level + 1)
+        member = F.col("colour") if members >= colours else F.pmod("colour", members)
+        roots = (
+            quotas.groupBy(member.alias("colour"))
+            .agg(F.sum(quota).alias("quota"))
+            .groupBy(F.pmod("colour", groups).alias("group"))
+            .agg(F.sum(quota).alias("total"), F.sort_array(F.collect_list(entry)).alias("quotas"))
+        )
+        if leaves is None:
+            every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
+            roots = roots.withColumn("room", F.transform(every_shard, equal_room))
+        else:
+            won = materialize(leaves).groupBy(F.col("colour").alias("group"))
+            won = won.agg(F.collect_list(F.struct("shard", "count")).alias("room"))
+            roots = roots.join(won, "group").repartition(shuffle_partitions(roots), "group")
+        leaves = _down_the_shards(roots, shards, seed + level)
+        if members >= colours:
+            break
     slots = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     shift = F.pmod(random_bits(F.col("colour"), seed, "shift"), quota)
     draw = (F.col("slot") * _STRIDE + shift) % quota
@@ -200,13 +246,15 @@ def mix_sources(
     The targets share ``share`` of the total ``size``, by default the words of ``text``. None
     exceeds ``max_repeats`` times its source's size; the excess is shared out again by weight.
     Each source ends within half a document of its target, and its documents come equally often,
-    give or take one. The rows keep their columns and gain ``shard`` and ``epoch`` (0 for the first
-    copy). Each shard is one partition, in shuffled order; by default it holds ``SHARD_SIZE``,
-    or more once there are ``MAX_SHARDS``, up to which the table of draws can be broadcast.
+    give or take one. The rows keep their columns and gain ``doc_size``, ``shard`` and ``epoch`` (0
+    for the first copy), which replace input columns of those names. Each shard is one partition, in
+    shuffled order; by default it holds ``SHARD_SIZE``, or more once there are ``MAX_SHARDS``, up to
+    which the table of draws can be broadcast.
 
     A null source is a source like any other. One without a positive weight or without words
     gives no rows, and null texts have size 0. Rows equal in key and size, null keys included, are
-    taken or left together, as one larger document. No rows give no rows.
+    taken or left together, as one larger document. A giant document is taken or left whole too.
+    No rows give no rows.
     """
     if share < 0 or max_repeats < 1 or (shards is not None and shards < 1):
         raise ValueError("share must not be negative, and max_repeats and shards must be positive")
@@ -215,9 +263,9 @@ def mix_sources(
         column(source).alias("source"),
         column(key).alias("key"),
         size.alias("size"),
-        F.struct(*columns(carried(docs, None, ["shard", "epoch"]))).alias("row"),
+        F.struct(*columns(carried(docs, None, ["doc_size", "shard", "epoch"]))).alias("row"),
     ).withColumn("place", uniform(F.xxhash64("key", "size"), seed, "place"))
-    sized = materialize(rows.select("source", "size", "place"))
+    sized = materialize(rows.drop("row"))
 
     source_size, target = F.col("source_size"), F.col("target")
     sources = sized.groupBy("source").agg(
@@ -242,18 +290,18 @@ def mix_sources(
     targets = Lookup(targets, ["source"], F.col("documents"))
 
     blocks, epochs, last_block = F.col("blocks"), F.col("epochs"), F.col("last_block")
-    colour = F.xxhash64("source")
+    # Two sources whose hashes collide number their draws one after the other.
     pool = Window.partitionBy("colour").orderBy("source")
     plan = (
         left_join(targets.table, _last_blocks(sized, targets), ["source"])
         .fillna({"last_block": -1, "last_place": -1.0})
         .withColumn("quota", epochs * blocks + last_block + 1)
-        .withColumn("colour", F.pmod(colour, MAX_COLOURS) if source_count > MAX_COLOURS else colour)
+        .withColumn("colour", F.xxhash64("source"))
         .withColumn("first_draw", F.sum("quota").over(pool) - F.col("quota"))
     )
     plan = Lookup(plan, ["source"], F.col("documents"))
-    quotas = plan.table.groupBy("colour").agg(F.sum("quota").alias("quota"))
-    draws = Lookup(split_quotas(quotas, shards, seed), ["colour", "draw"], F.lit(1))
+    draws = split_quotas(plan.table, source_count, shards, seed)
+    draws = Lookup(draws, ["colour", "draw"], F.lit(1))
 
     once_more = (_block() < last_block) | (F.col("place") <= F.col("last_place"))
     copies = F.array_repeat(F.lit(0), (epochs + once_more.cast("long")).cast("int"))
@@ -261,9 +309,10 @@ def mix_sources(
     taken = taken.withColumn("draw", F.col("first_draw") + F.col("epoch") * blocks + _block())
     mixed = (
         draws.attach(taken, F.col("place"))
-        .select("row", "shard", "epoch", "place")
+        .select("row", "size", "shard", "epoch", "place")
         .repartitionById(shards, F.col("shard"))
         .sortWithinPartitions(F.xxhash64("place", "epoch"))
-        .select("row.*", "shard", "epoch")
+        .select("row.*", F.col("size").alias("doc_size"), "shard", "epoch")
     )
-    return Mix(mixed, targets.table.select("source", "documents", "source_size", "target"))
+    planned = targets.table.select("source", "documents", "source_size", "target")
+    return Mix(mixed, planned, sized.select("key", "source", "size"))

@@ -27,7 +27,7 @@ from firstlook.lookups import Lookup, left_join
 from firstlook.operators.ranking import with_position
 from firstlook.partitioning import spread
 from firstlook.queries.datasets import table_path
-from firstlook.scratch import materialize, new_folder
+from firstlook.scratch import new_folder
 from firstlook.sources.tables import read_parquet
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -76,16 +76,17 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    size = mixing.word_count(F.col("text")).alias("size")
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    sized = materialize(docs.select("doc_id", "source", size))
-    mix = mixing.mix_sources(docs, cyclic_weights(sized), MIX_SHARE, MAX_REPEATS)
-    copies = mix.rows.groupBy("doc_id", "source", size).agg((F.max("epoch") + 1).alias("copies"))
-    counted = left_join(sized, copies, sized.columns).fillna({"copies": 0})
+    mix = mixing.mix_sources(docs, cyclic_weights(docs), MIX_SHARE, MAX_REPEATS)
+    sizes = mix.sizes.withColumnRenamed("key", "doc_id")
+    mixed = mix.rows.groupBy("doc_id", "source", F.col("doc_size").alias("size")).agg(
+        (F.max("epoch") + 1).alias("copies"), F.sum(F.octet_length("text")).alias("mixed_bytes")
+    )
+    counted = left_join(sizes, mixed, sizes.columns).fillna(0, ["copies", "mixed_bytes"])
     targets = Lookup(mix.targets, ["source"], F.col("documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return targets.attach(counted, F.col("doc_id")).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+        "doc_id", "size", "source_size", "target", taken, "source", "copies", "mixed_bytes"
     )
 
 

@@ -222,7 +222,8 @@ def encode(
     No begin or end ids are added. ``round_trip`` tells whether decoding the ids gives the text
     back; it is false where the model loses something, as with a literal U+2581, which it reads as
     a space. Null counts as the empty text and has no ids. Every row is encoded by itself, so
-    repeated rows and null or repeated keys all come back. No rows give no rows.
+    repeated rows and null or repeated keys all come back. Input columns with the names of the new
+    ones are replaced. No rows give no rows.
     """
     shared = share_vocabulary(docs.sparkSession, model_path)
 

@@ -53,7 +53,8 @@ def assign_shards(
     largest row; it can be empty if there are few rows or giant ones. ``size`` defaults to the
     ``stored_bytes`` of ``text`` and counts as 1 at least. Null keys come first. Equal keys are
     ordered by size and a hash of the row, so a very common key is split like any stretch of keys;
-    repeated rows get neighbouring slots. No rows give no rows.
+    repeated rows get neighbouring slots. Input columns with the names of the three new ones are
+    replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -30,10 +30,12 @@ def test_hypergeometric_draws_follow_their_distribution(spark):
         assert seen[count] / 20_000 == pytest.approx(chance, abs=0.012)
 
 
-def test_the_tree_hands_out_every_draw_once_and_evenly(spark):
+@pytest.mark.parametrize("per_node", [2, 256])
+def test_the_tree_hands_out_every_draw_once_and_evenly(spark, monkeypatch, per_node):
+    monkeypatch.setattr(mixing, "QUOTAS_PER_NODE", per_node)
     quotas = {1: 3000, 2: 1000, 3: 1, 4: 0, 5: 2999}
     table = literal_table(spark, quotas.items(), "colour long, quota long")
-    drawn = rows(mixing.split_quotas(table, shards=7, seed=3))
+    drawn = rows(mixing.split_quotas(table, len(quotas), shards=7, seed=3))
     assert sorted(row[:2] for row in drawn) == [(c, n) for c in quotas for n in range(quotas[c])]
     assert Counter(shard for *_, shard in drawn) == dict.fromkeys(range(7), 1000)
     per_shard = list(Counter(shard for colour, _, shard in drawn if colour == 1).values())
@@ -81,7 +83,7 @@ def test_mixed_shards_are_fair_and_repeatable_whatever_the_joins(spark, monkeypa
     table = table.withColumns({name: F.lit(name) for name in ("size", "row", "a.b", "shard")})
     weights = literal_table(spark, [("hot", 1), ("rare", 1)], "source string, weight int")
     mixed = mixing.mix_sources(table, weights, shards=3).rows
-    assert mixed.columns == ["doc_id", "text", "source", "size", "row", "a.b", "shard", "epoch"]
+    assert mixed.columns == [*table.columns[:-1], "doc_size", "shard", "epoch"]
     first = rows(mixed.withColumn("task", F.spark_partition_id()))
     assert all(row[-1] == row[-3] for row in first)
     counts = Counter((row[2], row[-3]) for row in first)
@@ -93,13 +95,29 @@ def test_mixed_shards_are_fair_and_repeatable_whatever_the_joins(spark, monkeypa
     assert rows(again) == [row[:-1] for row in first]
 
 
-def test_sources_that_share_a_colour_keep_their_own_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_COLOURS", 2)
-    table = literal_table(spark, [(n, "a b", f"s{n % 5}") for n in range(200)], DOCUMENT_SCHEMA)
+def test_five_thousand_sources_each_get_their_own_hypergeometric_draw(spark):
+    quotas = spark.range(5000).selectExpr("xxhash64(id) AS colour", "8L AS quota")
+    drawn = rows(mixing.split_quotas(quotas, 5000, shards=2, seed=1))
+    assert len({row[:2] for row in drawn}) == len(drawn) == 40_000
+    on_left = Counter(colour for colour, _, shard in drawn if shard == 0)
+    assert on_left.total() == 20_000
+    for count, sources in Counter(on_left.values()).items():
+        assert sources / 5000 == pytest.approx(math.comb(8, count) / 2**8, abs=0.02)
+
+
+def test_five_thousand_sources_keep_their_own_targets(spark):
+    table = spark.range(10_000).selectExpr("id AS doc_id", "'a b' AS text", "id % 5000 AS source")
     weights = table.select("source").distinct().withColumn("weight", F.lit(1))
     mixed = rows(mixing.mix_sources(table, weights, share=1.5, shards=2).rows)
-    assert Counter(row[2] for row in mixed) == {f"s{n}": 60 for n in range(5)}
-    assert {row[3] for row in mixed} == {0, 1}
+    assert Counter(row[2] for row in mixed) == dict.fromkeys(range(5000), 3)
+    assert {row[3:5] for row in mixed} == {(2, 0), (2, 1)}
+
+
+@pytest.mark.parametrize("texts", [[], ["word " * 1_000_000]], ids=["no rows", "giant text"])
+def test_mixing_nothing_or_one_giant_text(spark, texts):
+    weights = literal_table(spark, [("web", 1)], "source string, weight int")
+    mixed = mixing.mix_sources(documents(spark, texts), weights, share=2, shards=1).rows
+    assert rows(mixed.select("text", "doc_size")) == [(text, 1_000_000) for text in texts] * 2
 
 
 def test_the_mix_query_mixes_whole_texts(spark, data_dir):

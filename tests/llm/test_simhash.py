@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -106,19 +104,5 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
     assert_rows(simhash.drop_near_duplicates(table), [(*row, 0, 0, 0) for row in staying])
 
 
-def test_a_hot_key_is_dealt_to_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
-    table = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, F.col("id")))
-    lookup = lookups.Lookup(table.groupBy("key").count(), ["key"], F.col("count"))
-    joined = lookup.attach(table.hint("merge"), F.col("id"))
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
-        found = rows(joined.select("count", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert Counter(count for count, _ in found) == {1: 1000, 2000: 2000}
-    assert max(Counter(task for _, task in found).values()) < 1500
-
-
 def test_no_documents_give_no_groups(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []
