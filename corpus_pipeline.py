@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.columns import columns
 from firstlook.llm import mixing, quality, queries, simhash
-from firstlook.scratch import materialize
+from firstlook.scratch import materialize, workspace
 from firstlook.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, rejects.
 
-    Only the text counts, null as empty, so repeated rows stay or go together.
+    Only the text counts, null as empty, so repeated rows stay or go together. A very long text is
+    scored whole, and an empty one gives no reason to drop it.
     """
     model = queries.trained_quality_model(spark, sf_dir)
     return quality.keep_good_documents(
@@ -35,6 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest ``doc_id`` of each group of texts with close SimHash fingerprints.
 
     Null and empty texts form one group, one of repeated rows stays, and so do rows without an id.
+    A very long text is fingerprinted whole.
     """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
@@ -45,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents to the sources' weights, with one row per copy, shuffled.
 
     A null source is a source of its own, null texts weigh nothing, and repeated rows go together.
+    A very long text is taken or left whole.
     """
     packed = docs.select("doc_id", "source", F.struct(*columns(docs.columns)).alias("document"))
     size = mixing.word_count(F.col("document.text"))
@@ -54,7 +58,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and check that it decodes again; null text is empty."""
+    """Encode every row, repeats included, and check that it decodes again.
+
+    Null text is empty, and a very long one is encoded whole, by several tasks.
+    """
     return queries.encoded_documents(docs)
 
 
@@ -69,9 +76,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            # A stage's input is removed as soon as its result is written.
+            with stored.pop_all():
+                folder = stored.enter_context(workspace(spark))
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -14,30 +14,46 @@ _CONDITIONS = {
     "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
     "SA": ("ShareAlike", "Share Alike"),
 }
+_SHORT_FORMS = ("under {}", "under the {}", "License: {}", "Identifier: {}", "{} licensed")
+_PURPOSES = ("non-commercial", "non-commercial research", "research", "personal", "educational")
 
 
 @dataclass(frozen=True)
 class Family:
-    """Licences with the same terms, whatever their version."""
+    """Licences with the same terms, whatever their version.
+
+    ``short_names`` mean the licence only within a grant. A family that ``yields`` is a formula that
+    any licence in the same notice overrides.
+    """
 
     name: str
     terms: str
     titles: tuple[str, ...]
     notices: tuple[str, ...] = ()
+    short_names: tuple[str, ...] = ()
+    yields: bool = False
+
+    @property
+    def short_notices(self) -> tuple[str, ...]:
+        return tuple(form.format(name) for name in self.short_names for form in _SHORT_FORMS)
 
+    @property
+    def templates(self) -> tuple[str, ...]:
+        return *self.titles, *self.short_notices, *self.notices
 
-def _gnu(name: str, title: str, versions: tuple[str, ...]) -> Family:
-    titles = [title, f"GNU {name}", f"{name} license"]
-    short_notices = [f"Licensed under the {name}.", f"Released under the {name}."]
-    for version in versions:
+
+def _gnu(name: str, full_names: tuple[str, ...], versions: tuple[str, ...]) -> Family:
+    titles, notices = [*full_names, f"GNU {name}", f"{name} license"], []
+    for title, version in itertools.product(full_names, versions):
         short = version.removesuffix(".0")
         titles += [f"{title}, version {short}", f"{name}v{short}", f"{name}-{version}"]
-        short_notices.append(f"{name}v{short}")
-    notice = (
-        "This program is free software: you can redistribute it and/or modify it under the terms"
-        f" of the {title} as published by the Free Software Foundation."
-    )
-    return Family(name, "copyleft", tuple(titles), (notice, *short_notices))
+        notices.append(
+            "This program is free software: you can redistribute it and/or modify it under the"
+            f" terms of the {title} as published by the Free Software Foundation; either version"
+            f" {short} of the License, or (at your option) any later version."
+        )
+    notices += [f"{name}v{version.removesuffix('.0')}" for version in versions]
+    return Family(name, "copyleft", tuple(titles), tuple(notices), (name,))
 
 
 def _creative_commons(code: str, terms: str) -> Family:
@@ -50,21 +66,27 @@ def _creative_commons(code: str, terms: str) -> Family:
     titles = [f"{form} {end}" for form in forms for end in ("2.0", "2.5", "3.0", "4.0", "license")]
     # "CC BY" alone also occurs in everyday sentences.
     bare_code = () if code == "BY" else (f"CC {code}",)
-    return Family(f"CC-{code}", terms, tuple(titles), bare_code)
+    return Family(f"CC-{code}", terms, (*titles, *bare_code))
 
 
 FAMILIES = (
     Family(
         "MIT",
         "permissive",
-        ("MIT License", "License: MIT", "Identifier: MIT", "Expat License"),
+        ("MIT License", "Expat License"),
         (
-            "Licensed under MIT.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software and associated documentation files.",
             "The above copyright notice and this permission notice shall be included in all copies"
             " or substantial portions of the Software.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+            " software and associated documentation files (the Software), to deal in the Software"
+            " without restriction, including without limitation the rights to use, copy, modify,"
+            " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
+            " permit persons to whom the Software is furnished to do so, subject to the following"
+            " conditions.",
         ),
+        ("MIT", "Expat"),
     ),
     Family(
         "Apache",
@@ -80,7 +102,10 @@ FAMILIES = (
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
             "Licensed to the Apache Software Foundation (ASF) under one or more contributor license"
             " agreements.",
+            "Licensed under the Apache License, Version 2.0 (the License); you may not use this"
+            " file except in compliance with the License.",
         ),
+        ("Apache 2",),
     ),
     Family(
         "BSD",
@@ -89,29 +114,44 @@ FAMILIES = (
         (
             "Redistribution and use in source and binary forms, with or without modification, are"
             " permitted provided that the following conditions are met.",
+            "Redistribution and use in source and binary forms are permitted.",
             "Redistributions of source code must retain the above copyright notice, this list of"
             " conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of"
+            " conditions and the following disclaimer in the documentation and/or other materials"
+            " provided with the distribution.",
         ),
+        ("BSD",),
     ),
     Family(
         "ISC",
         "permissive",
-        ("ISC License", "License: ISC", "Identifier: ISC"),
+        ("ISC License",),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with"
-            " or without fee is hereby granted.",
+            " or without fee is hereby granted, provided that the above copyright notice and this"
+            " permission notice appear in all copies.",
         ),
+        ("ISC",),
     ),
     Family("Boost", "permissive", ("Boost Software License", "BSL-1.0")),
-    _gnu("GPL", "GNU General Public License", ("2.0", "3.0")),
-    _gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
-    _gnu("AGPL", "GNU Affero General Public License", ("3.0",)),
+    _gnu("GPL", ("GNU General Public License",), ("1.0", "2.0", "3.0")),
+    _gnu(
+        "LGPL",
+        ("GNU Lesser General Public License", "GNU Library General Public License"),
+        ("2.0", "2.1", "3.0"),
+    ),
+    _gnu("AGPL", ("GNU Affero General Public License",), ("3.0",)),
     Family("GFDL", "copyleft", ("GNU Free Documentation License", "GFDL-1.3", "GNU FDL")),
     Family(
         "MPL",
         "copyleft",
         ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-        ("If a copy of the MPL was not distributed with this file, You can obtain one.",),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+            " If a copy of the MPL was not distributed with this file, You can obtain one.",
+        ),
+        ("MPL",),
     ),
     Family("EPL", "copyleft", ("Eclipse Public License", "EPL-1.0", "EPL-2.0")),
     _creative_commons("BY", "permissive"),
@@ -126,17 +166,28 @@ FAMILIES = (
         ("CC0", "CC0 1.0 Universal", "Unlicense", "Creative Commons Zero"),
         (
             "This is free and unencumbered software released into the public domain.",
-            "This work is dedicated to the public domain.",
-            "This work is in the public domain.",
+            *(f"{work} is in the public domain." for work in ("This work", "This file")),
+            *(f"{put} the public domain." for put in ("Dedicated to", "Placed in")),
             "creativecommons.org/publicdomain/zero",
         ),
     ),
+    Family(
+        "Non-Commercial",
+        "restricted",
+        (),
+        (
+            *(f"For {purpose} {use} only." for purpose in _PURPOSES for use in ("use", "purposes")),
+            "Not for commercial use.",
+            "Free for non-commercial use.",
+            "It may not be used for commercial purposes.",
+        ),
+    ),
+    Family("Proprietary", "reserved", (), ("All rights reserved.",), yields=True),
     Family(
         "Proprietary",
         "reserved",
         (),
         (
-            "All rights reserved.",
             "Proprietary and confidential.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
             "No part of this publication may be reproduced without prior written permission.",
@@ -144,36 +195,11 @@ FAMILIES = (
     ),
 )
 
-# Ways of putting a text under a licence with a given title.
-GRANTS = (
-    "Licensed under the {}.",
-    "Licensed under {}.",
-    "Released under the {}.",
-    "This work is licensed under the {}.",
-    "This work is licensed under a {} International License.",
-    "Distributed under the terms of the {}.",
-    "Text is available under the {}; additional terms may apply.",
-    "Use of this source code is governed by the {} that can be found in the LICENSE file.",
-    "This article is published under {}.",
-    "SPDX-License-Identifier: {}",
-)
-
-# Everyday sentences that share words with licence notices and grant nothing.
-LOOKALIKES = (
-    "She lost her driving license last year.",
-    "The bar is licensed to sell wine until midnight.",
-    "He studied physics at MIT and then moved abroad.",
-    "Wir gehen mit den Kindern mit.",
-    "The Apache web server answers on port 80.",
-    "The prisoner was released under the terms of an amnesty.",
-    "The museum is open to the general public.",
-    "All seats are reserved, and all rights come with duties.",
-    "Version 2.0 of the software is faster than version 3.0 or 4.0.",
-    "The House of Commons debated the creative industries.",
-    "This work is under way and is published by the foundation.",
-    "The gnu is a large antelope.",
-    "Permission to land was granted free of charge.",
-    "The food was distributed under the eyes of the public.",
-    "This article is available in the source file.",
-    "Mozilla and Eclipse released new versions of their software.",
+# Operative phrases. One of them confirms a licence that belongs to no family.
+OPERATIVE_PHRASES = (
+    *(f"{given} under" for given in "licensed released distributed published available".split()),
+    *(f"is {ruling}" for ruling in "granted permitted prohibited forbidden".split()),
+    *(f"may {act}" for act in "copy distribute redistribute modify".split()),
+    *("under the terms", "governed by", "subject to", "License Identifier", "permission to"),
+    *("hereby", "provided that", "are permitted", "not permitted", "may not be", "freely"),
 )

@@ -1,12 +1,13 @@
 """Finding licence statements in documents, paragraph by paragraph.
 
-A logistic regression over the word 1- to 3-grams of a paragraph has one output per licence family,
-so that a dual licence gets both, and one for "grants some licence". It learns from the families'
-templates and from grants of made-up licences, set in ordinary paragraphs sampled from the corpus.
-Held-out examples, with made-up names that training never saw, calibrate the probability of each
-family and of the unknown class: a grant that fits no family. A prediction is confirmed if the
-paragraph contains one of the family's templates nearly whole or, for the unknown class, the usual
-wording of a grant.
+A logistic regression over the hashed word 1- to 3-grams of a paragraph has one output per licence
+family, so that a dual licence gets both. One more tells whether the licence is only denied or
+mentioned, and another whether the paragraph grants any licence at all. The model learns from
+licence paragraphs and generated wordings, set in ordinary text sampled from the corpus; any n-gram
+of those can earn a weight. A first fit lacks a quarter of the wordings. New examples of all of
+them, with licence names that it never saw, calibrate the probability of each family and of the
+unknown class: a licence that fits no family. A prediction is confirmed if the paragraph contains
+one of the family's templates nearly whole.
 
 The model is small and is broadcast. Every paragraph is classified in one scan without a shuffle.
 """
@@ -14,7 +15,6 @@ The model is small and is broadcast. Every paragraph is classified in one scan w
 from __future__ import annotations
 
 import itertools
-import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,7 +28,8 @@ from firstlook.functions.columns import column
 from firstlook.functions.randomness import uniform
 from firstlook.llm.arrays import distinct
 from firstlook.llm.batches import Kernel, carried, map_column, text_bytes, whole_text
-from firstlook.llm.license_templates import FAMILIES, GRANTS, LOOKALIKES, TERMS, Family
+from firstlook.llm.license_templates import FAMILIES, OPERATIVE_PHRASES, TERMS, Family
+from firstlook.llm.license_wordings import GRANTS, MENTIONS, WORDINGS, Wordings, examples
 from firstlook.llm.logistic import fit_calibration, sigmoid
 from firstlook.llm.ngrams import Words
 from firstlook.llm.samples import lowest_draws
@@ -41,10 +42,20 @@ PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?][\"') \r]\n)|[ \t\r]*\n)\s*"
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|public domain|permission|proprietary|redistribut"
 _FINDING = (
     "struct<start: long, stop: long, family: string, terms: string, probability: double,"
-    " similarity: double, confirmed: boolean>"
+    " similarity: double, confirmed: boolean, overridden: boolean>"
 )
-_EXAMPLES_PER_FAMILY = 200
-_EPOCHS, _BATCH, _LEARNING_RATE, _DECAY = 8, 64, 0.5, 1e-4
+# Findings with no more than this many characters between them form one notice.
+NOTICE_GAP = 600
+_NAMED_LICENCE = re.compile(
+    r"under\s+(?:the\s+terms\s+of\s+)?(?:the\s+)?(?:[A-Z]\w+\s+){1,6}Licen[cs]e(?!\s*[a-z(])"
+)
+# The text of a licence speaks of itself at least once in this many characters.
+_SELF_REFERENCE_GAP = 3000
+_SELF_REFERENCE = re.compile(r"[Tt]his\s+(?:[A-Z]\w+\s+){0,3}[Ll]icen[cs]e")
+_EXAMPLES_PER_FAMILY = 120
+_EPOCHS, _BATCH, _LEARNING_RATE, _DECAY = 6, 32, 0.5, 1e-4
+# Rarer n-grams, and those with only lower weights, are dropped, so long paragraphs gather no noise.
+_MIN_OCCURRENCES, _MIN_WEIGHT = 3, 0.1
 
 # Letters and digits in lower case, other ASCII as 0, and the bytes of other characters unchanged.
 _FOLDED = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
@@ -79,16 +90,23 @@ def _indicators(
 
 def _feature_lists(paragraphs: Sequence[str], vocabulary: np.ndarray) -> list[np.ndarray]:
     owners, features = _indicators(*text_bytes(pa.array(paragraphs, pa.string())), vocabulary)
-    return np.split(features, np.searchsorted(owners, np.arange(1, len(paragraphs))))
+    return np.split(features, np.searchsorted(owners, np.arange(len(paragraphs))))[1:]
+
+
+def _similarity(templates: Sequence[np.ndarray], present: np.ndarray) -> float:
+    """The largest share of a template's n-grams that are present."""
+    return float(max((present[template].mean() for template in templates), default=0))
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A fitted classifier. Weights and biases have a column per family and a last for any grant."""
+    """A classifier with a column of weights per family, then ``MENTIONS`` and ``GRANTS``."""
 
     names: list[str]
     terms: list[str]
+    yields: list[bool]
     templates: list[list[np.ndarray]]
+    notices: list[list[np.ndarray]]
     vocabulary: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
@@ -97,13 +115,9 @@ class LicenseModel:
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         """Per paragraph, the calibrated probability of each family, then of the unknown class."""
-        slope, intercept = self.family_calibration
-        *slopes, unknown_intercept = self.unknown_calibration
-        unknown = _unknown_evidence(logits) @ slopes + unknown_intercept
-        return sigmoid(np.column_stack([slope * logits[:, :-1] + intercept, unknown]))
-
-    def _similarity(self, family: int, present: np.ndarray) -> float:
-        return float(max(present[template].mean() for template in self.templates[family]))
+        evidence, (slope, intercept) = _evidence(logits), self.family_calibration
+        unknown = np.polyval(self.unknown_calibration, evidence[:, -1])
+        return sigmoid(np.column_stack([slope * evidence[:, :-1] + intercept, unknown]))
 
     def _verdicts(
         self,
@@ -116,9 +130,9 @@ class LicenseModel:
         present = np.zeros(len(self.vocabulary), bool)
         present[features] = True
         predicted = np.flatnonzero(chances[:-1] >= min_probability).tolist()
-        similarities = {family: self._similarity(family, present) for family in predicted}
+        similarities = {one: _similarity(self.templates[one], present) for one in predicted}
         if max(similarities.values(), default=0.0) < min_similarity:
-            similarities[-1] = self._similarity(-1, present)
+            similarities[-1] = _similarity(self.templates[-1], present)
         for family, similarity in similarities.items():
             yield {
                 "family": self.names[family],
@@ -126,6 +140,8 @@ class LicenseModel:
                 "probability": float(chances[family]),
                 "similarity": similarity,
                 "confirmed": similarity >= min_similarity,
+                "overridden": self.yields[family],
+                "by_name": _similarity(self.notices[family], present) < min_similarity,
             }
 
     def findings(
@@ -151,49 +167,48 @@ class LicenseModel:
             origin, start, stop = (places - np.searchsorted(continuations, places)).tolist()
             verdicts = self._verdicts(present, chances[row], min_probability, min_similarity)
             found[text] += [{"start": start - origin, "stop": stop - origin, **v} for v in verdicts]
-        return found
-
+        return [some and _settled(some, text.as_py()) for some, text in zip(found, texts)]
 
-def _unknown_evidence(logits: np.ndarray) -> np.ndarray:
-    """The log-odds that a paragraph grants a licence while no family claims it."""
-    log_chance = -np.logaddexp(0, -logits[:, -1]) - np.logaddexp(0, logits[:, :-1]).sum(axis=1)
-    return (log_chance - np.log(-np.expm1(log_chance.astype(float)) + 1e-12))[:, None]
 
+def _is_cross_reference(finding: dict, text: str) -> bool:
+    """Whether a paragraph lies in the midst of the full text of some licence."""
+    start, stop = finding["start"], finding["stop"]
+    sides = (max(start - _SELF_REFERENCE_GAP, 0), stop), (start, stop + _SELF_REFERENCE_GAP)
+    return all(_SELF_REFERENCE.search(text, *side) for side in sides)
 
-def _made_up_title(draws: random.Random) -> str:
-    name = "".join(draws.choice("bdfklmnprstvz") + draws.choice("aeiou") for _ in range(3))
-    kind = draws.choice(["", "Public", "Software", "Open Data", "Community", "Free Documentation"])
-    version = draws.choice(["", "", " 1.0", ", Version 2.0", ", version 3", " 4.0"])
-    return f"{name} {kind} {draws.choice(['License', 'License', 'Licence'])}{version}"
 
+def _settled(findings: list[dict], text: str) -> list[dict]:
+    """A text's findings, with those ``overridden`` that only belong to another licence in it.
 
-def _examples(
-    families: Sequence[Family], ordinary: Sequence[str], per_family: int, seed: int
-) -> Iterator[tuple[str, set[int]]]:
-    """Paragraphs, each with the outputs that should fire; output -1 is that for any grant."""
-    draws = random.Random(seed)
-
-    def statement(number: int) -> str:
-        titles, notices = families[number].titles, families[number].notices
-        if notices and (not titles or draws.random() < 0.25):
-            return draws.choice(notices)
-        return draws.choice([*GRANTS, "{}"]).format(draws.choice(titles))
-
-    def in_context(sentence: str) -> str:
-        before, after = (draws.choices(ordinary, k=draws.choice([0, 0, 0, 1, 3])) for _ in "ab")
-        return " ".join([*before, sentence, *after])
-
-    numbers = range(len(families))
-    for _ in range(per_family):
-        for number in numbers:
-            yield in_context(statement(number)), {number, -1}
-        for _ in range(3):
-            both = draws.choices(numbers, k=2)
-            yield in_context(" ".join(map(statement, both))), {*both, -1}
-            yield in_context(draws.choice(GRANTS).format(_made_up_title(draws))), {-1}
-            yield in_context(draws.choice(LOOKALIKES)), set()
-            yield in_context(draws.choice(ordinary)), set()
-            yield draws.choice(draws.choice(ordinary).split() or [""]), set()
+    "All rights reserved" gives way within its own notice. Terms without a name may be any clause of
+    a long licence, and so give way anywhere. So does a licence that another one merely names.
+    """
+    notices: list[list[dict]] = []
+    for finding in findings:
+        start, stop, by_name = finding["start"], finding["stop"], finding.pop("by_name")
+        if finding["family"] == UNKNOWN:
+            by_name, finding["overridden"] = True, not _NAMED_LICENCE.search(text, start, stop)
+        finding["overridden"] |= by_name and _is_cross_reference(finding, text)
+        if not notices or start - notices[-1][-1]["stop"] > NOTICE_GAP:
+            notices.append([])
+        notices[-1].append(finding)
+
+    def is_grant(finding: dict) -> bool:
+        return finding["confirmed"] and finding["terms"] != "reserved"
+
+    anywhere = any(is_grant(one) and not one["overridden"] for one in findings)
+    for notice in notices:
+        nearby = any(map(is_grant, notice))
+        for finding in notice:
+            finding["overridden"] &= nearby if finding["terms"] == "reserved" else anywhere
+    return findings
+
+
+def _evidence(logits: np.ndarray) -> np.ndarray:
+    """The log-odds that a paragraph applies each family, and a licence that no family claims."""
+    families = logits[:, :MENTIONS]
+    unknown = np.minimum(logits[:, GRANTS], -families.max(axis=1))
+    return np.minimum(np.column_stack([families, unknown]), -logits[:, [MENTIONS]])
 
 
 def _fit_regression(
@@ -203,7 +218,10 @@ def _fit_regression(
     rows = [np.append(row, size) for row in rows]
     weights = np.zeros((size + 1, truth.shape[1]), np.float32)
     # Nearly all paragraphs of a corpus grant nothing.
-    weights[size] = -6.0
+    weights[size], weights[size, MENTIONS] = -6.0, 0.0
+    # The last two outputs learn only from paragraphs in which no name gives the answer away.
+    asked = np.ones(truth.shape, np.float32)
+    asked[:, MENTIONS], asked[:, GRANTS] = truth.any(axis=1), ~truth[:, :GRANTS].any(axis=1)
     squares = np.full_like(weights, 1.0)
     draws = np.random.default_rng(0)
     for _ in range(_EPOCHS):
@@ -212,13 +230,55 @@ def _fit_regression(
             used, places = np.unique(np.concatenate(chosen), return_inverse=True)
             inputs = np.zeros((len(batch), len(used)), np.float32)
             inputs[np.repeat(np.arange(len(batch)), list(map(len, chosen))), places] = 1
-            errors = sigmoid(inputs @ weights[used]) - truth[batch]
+            errors = (sigmoid(inputs @ weights[used]) - truth[batch]) * asked[batch]
             gradient = inputs.T @ errors + _DECAY * weights[used]
             squares[used] += gradient**2
             weights[used] -= _LEARNING_RATE * gradient / np.sqrt(squares[used])
     return weights[:size], weights[size]
 
 
+def _train(families: Sequence[Family], ordinary: Sequence[str]) -> LicenseModel:
+    def labelled(wordings: Wordings, texts: Sequence[str], rounds: int) -> tuple[tuple, np.ndarray]:
+        paragraphs, outputs = zip(*examples(families, wordings, texts, rounds))
+        truth = np.zeros((len(outputs), len(families) + 2), bool)
+        for row, firing in enumerate(outputs):
+            truth[row, list(firing)] = True
+        return paragraphs, truth
+
+    def hashes(paragraphs: Sequence[str]) -> np.ndarray:
+        return _ngrams(*text_bytes(pa.array(paragraphs)))[1]
+
+    templates = [*(family.templates for family in families), OPERATIVE_PHRASES]
+    compared = distinct(hashes([one for some in templates for one in some]))
+
+    def fit(wordings: Wordings, texts: Sequence[str], rounds: int) -> tuple[np.ndarray, ...]:
+        paragraphs, truth = labelled(wordings, texts, rounds)
+        seen, counts = np.unique(hashes(paragraphs), return_counts=True)
+        vocabulary = np.union1d(seen[counts >= _MIN_OCCURRENCES], compared)
+        rows = _feature_lists(paragraphs, vocabulary)
+        weights, biases = _fit_regression(rows, truth, len(vocabulary))
+        kept = (np.abs(weights).max(axis=1) >= _MIN_WEIGHT) | np.isin(vocabulary, compared)
+        return vocabulary[kept], weights[kept], biases
+
+    vocabulary, weights, biases = fit(WORDINGS.most(), ordinary[::2], _EXAMPLES_PER_FAMILY // 2)
+    paragraphs, truth = labelled(WORDINGS, ordinary[1::2], _EXAMPLES_PER_FAMILY // 4)
+    logits = np.array([weights[row].sum(axis=0) for row in _feature_lists(paragraphs, vocabulary)])
+    evidence, truth = _evidence(logits + biases), _evidence(np.where(truth, 1, -1)) > 0
+    vocabulary, weights, biases = fit(WORDINGS, ordinary, _EXAMPLES_PER_FAMILY)
+    return LicenseModel(
+        names=[*(family.name for family in families), UNKNOWN],
+        terms=[*(family.terms for family in families), "unknown"],
+        yields=[*(family.yields for family in families), False],
+        templates=[_feature_lists(some, vocabulary) for some in templates],
+        notices=[*(_feature_lists(one.notices, vocabulary) for one in families), []],
+        vocabulary=vocabulary,
+        weights=weights,
+        biases=biases,
+        family_calibration=fit_calibration(evidence[:, :-1].ravel(), truth[:, :-1].ravel()),
+        unknown_calibration=fit_calibration(evidence[:, -1], truth[:, -1]),
+    )
+
+
 def fit_license_model(
     docs: DataFrame,
     text: str = "text",
@@ -238,36 +298,7 @@ def fit_license_model(
     )
     lines = lines.where(F.length(line).between(1, max_paragraph_chars) & ~line.rlike(_LEGAL_WORDS))
     drawn = lowest_draws(lines, F.col("draw"), docs.count(), max_paragraphs)
-    sample = sorted(row.line for row in drawn.select(line).distinct().collect())
-
-    def labelled(ordinary: list[str], per_family: int, seed: int) -> tuple[list, np.ndarray]:
-        paragraphs, outputs = zip(*_examples(families, [*ordinary, *LOOKALIKES], per_family, seed))
-        truth = np.zeros((len(outputs), len(families) + 1), bool)
-        for row, firing in enumerate(outputs):
-            truth[row, list(firing)] = True
-        return _feature_lists(paragraphs, vocabulary), truth
-
-    templates = [(*family.titles, *family.notices) for family in families]
-    wording = [grant.format(title) for one in families for title in one.titles for grant in GRANTS]
-    wording += [*(one for some in templates for one in some), *GRANTS, *LOOKALIKES]
-    vocabulary = distinct(_ngrams(*text_bytes(pa.array(wording)))[1])
-    templates.append([grant.partition("{}")[0] for grant in GRANTS])
-
-    rows, truth = labelled(sample[::2], _EXAMPLES_PER_FAMILY, seed=0)
-    weights, biases = _fit_regression(rows, truth, len(vocabulary))
-    rows, truth = labelled(sample[1::2], _EXAMPLES_PER_FAMILY // 4, seed=1)
-    logits = np.array([weights[row].sum(axis=0) for row in rows]) + biases
-    is_unknown = truth[:, -1] & ~truth[:, :-1].any(axis=1)
-    return LicenseModel(
-        names=[*(family.name for family in families), UNKNOWN],
-        terms=[*(family.terms for family in families), "unknown"],
-        templates=[_feature_lists(some, vocabulary) for some in templates],
-        vocabulary=vocabulary,
-        weights=weights,
-        biases=biases,
-        family_calibration=fit_calibration(logits[:, :-1].ravel(), truth[:, :-1].ravel()),
-        unknown_calibration=fit_calibration(_unknown_evidence(logits), is_unknown),
-    )
+    return _train(families, sorted(row.line for row in drawn.select(line).distinct().collect()))
 
 
 def scan_licenses(
@@ -282,9 +313,12 @@ def scan_licenses(
 
     A finding has the paragraph's character span ``[start, stop)``, the family and its terms, the
     probability, the share of the nearest template's n-grams that the paragraph has, and whether
-    that confirms the family. ``licenses`` lists the confirmed families, ``Unknown`` among them,
-    in order of name. ``terms`` is the strictest of theirs, or null without any.
-    Null and empty texts have no findings. Every row comes back; no rows give no rows.
+    that confirms the family. It is ``overridden`` if it only belongs to another licence in the
+    text, as a formula, a clause or a cross-reference. ``licenses`` lists the other confirmed
+    families, ``Unknown`` among them, by name. ``terms`` is the strictest of theirs, or else null.
+
+    Null and empty texts have no findings, and a giant one is scanned whole by one task. Every row
+    comes back, input columns with the names of the new ones are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -294,7 +328,7 @@ def scan_licenses(
 
     keep = carried(docs, keep, ["licenses", "terms"])
     scanned = map_column(docs, whole_text(text), keep, f"findings array<{_FINDING}>", make_kernel)
-    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
+    confirmed = F.filter("findings", lambda one: one["confirmed"] & ~one["overridden"])
     strictest_first = F.array_intersect(F.lit(TERMS[::-1]), confirmed["terms"])
     licenses = F.sort_array(F.array_distinct(confirmed["family"]))
     return scanned.withColumns({"licenses": licenses, "terms": F.get(strictest_first, 0)})

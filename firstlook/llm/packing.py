@@ -29,7 +29,7 @@ from firstlook.scratch import materialize
 
 # The plan has a few entries for each possible length, so this also bounds the plan.
 MAX_CAPACITY = 2**17
-_ENCODED_BYTES = 16 * 2**20
+_ENCODED_BYTES = 8 * 2**20
 # The ids of short and of full pieces go separate ways, so they are stored in separate columns.
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary, full: binary>>"
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length")
@@ -56,8 +56,8 @@ def _cut(documents: pa.ListArray, end_id: np.ndarray, capacity: int) -> list[lis
     def pieces(own: np.ndarray) -> Iterator[tuple]:
         ends = range((len(own) - 1) % capacity + 1, len(own) + 1, capacity)
         for number, (start, stop) in enumerate(zip([0, *ends], ends)):
-            stored = own[start:stop].tobytes(), None
-            yield number, start, stop - start, *(stored if stop - start < capacity else stored[::-1])
+            length, stored = stop - start, own[start:stop].tobytes()
+            yield number, start, length, *((stored, None) if length < capacity else (None, stored))
 
     return [list(pieces(own)) for own in np.split(ids, stops + np.arange(len(stops)) + 1)[:-1]]
 

@@ -116,12 +116,14 @@ class QualityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is good."""
+        """The probability that each text is good; the less evidence it has, the nearer one half."""
         owners, features = text_features(texts)
         scaled = self.ratios[features]
-        lengths = np.sqrt(np.bincount(owners, scaled * scaled, len(texts)) + 1)
-        margins = np.bincount(owners, scaled * self.weights[features], len(texts)) / lengths
-        return sigmoid(self.slope * margins + self.intercept)
+        evidence = np.bincount(owners, scaled * scaled, len(texts))
+        margins = np.bincount(owners, scaled * self.weights[features], len(texts))
+        log_odds = self.slope * margins / np.sqrt(evidence + 1) + self.intercept
+        # The bias is fitted on texts with evidence, and says nothing about those without any.
+        return sigmoid(log_odds * -np.expm1(-evidence) if self.slope else log_odds)
 
 
 def log_count_ratios(examples: Sequence[np.ndarray], good: np.ndarray) -> np.ndarray:
@@ -255,7 +257,8 @@ def score_quality(
 
     ``predicted`` is 1 from ``threshold`` upwards, else 0. The score depends on the whole text and
     on nothing else, so equal texts score alike. Null counts as the empty text, which has no
-    features and gets the model's base score. Every row comes back; no rows give no rows.
+    features and scores one half. A giant text is counted in stretches. Every row comes back, input
+    columns with the names of the new ones are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -35,7 +35,7 @@ from firstlook.scratch import materialize
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 128
 _WIDENING = 16
-_COUNTED_BYTES = 16 * 2**20
+_COUNTED_BYTES = 8 * 2**20
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

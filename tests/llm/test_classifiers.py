@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,33 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert [*weights[:2], bias] == pytest.approx([0.5, 0.5, 0], abs=0.05)
 
 
+def test_ratios_weights_and_scores_match_a_plain_naive_bayes_svm(monkeypatch):
+    monkeypatch.setattr(quality, "_TOLERANCE", 1e-4)
+    monkeypatch.setattr(quality, "_MAX_PASSES", 2000)
+    texts = [junk(n) if n % 3 == 0 else prose(10 + n, n) for n in range(60)]
+    good = np.arange(60) % 3 > 0
+    owners, features = quality.text_features(pa.array(texts))
+    used, places = np.unique(features, return_inverse=True)
+    present = np.zeros((60, len(used)))
+    present[owners, places] = 1
+    ratios = np.log((present[good].mean(axis=0) + 1 / 20) / (present[~good].mean(axis=0) + 1 / 20))
+    ratios *= np.array(quality.BLOCK_WEIGHTS)[used * 3 // quality.FEATURES]
+    evidence = ((present * ratios) ** 2).sum(axis=1)
+    inputs = np.c_[present * ratios / np.sqrt(evidence + 1)[:, None], np.ones(60)]
+    signed, duals = inputs * np.where(good, 1, -1)[:, None], np.zeros(60)
+    products = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - products @ duals) / products.trace(), 0, 10)
+
+    model = quality._fit([features[owners == n] for n in range(60)], good, cost=10)
+    assert model.ratios[used] == pytest.approx(ratios, abs=1e-5)
+    assert model.weights[used] == pytest.approx((duals @ signed)[:-1], abs=0.005)
+    log_odds = model.slope * inputs[:, :-1] @ model.weights[used] + model.intercept
+    expected = 1 / (1 + np.exp(-log_odds * (1 - np.exp(-evidence))))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+    assert model.scores(pa.array(["", "asdf", "@@@@"])).max() < 0.7
+
+
 def test_quality_is_learned_from_clean_labels_and_from_texts_alone(spark):
     texts = [junk(n) if n % 4 == 0 else prose(20 + n, n) for n in range(300)]
     marks = [(n, int(n % 4 > 0)) for n in range(200)]
@@ -77,7 +105,7 @@ def test_quality_is_learned_from_clean_labels_and_from_texts_alone(spark):
     _, scores, verdicts = zip(*sorted(rows(scored)))
     assert all(0 <= s <= 1 and verdict == (s >= 0.3) for s, verdict in zip(scores, verdicts))
     assert verdicts[200:300] == tuple(int(n % 4 > 0) for n in range(200, 300))
-    assert scores[300] == scores[301] and verdicts[-2:] == (1, 0)
+    assert scores[300] == scores[301] == scores[302] == 0.5 and verdicts[-2:] == (1, 0)
     kept = [(n, text, "web", "own", 0) for n, text in enumerate(texts) if verdicts[n]]
     assert_rows(quality.keep_good_documents(table, model), kept)
 
@@ -126,6 +154,12 @@ NOTICES = {
     "Released under the Quivel Research License 7.": ["Unknown"],
     "The pilot's license was renewed in general public view.": [],
     "She read the apache chapter mit Freude.": [],
+    "This work is not in the public domain.": [],
+    "The manual is not released under the Apache License.": [],
+    "Unlike the GNU General Public License, it is easy to read.": [],
+    "MIT licensed.": ["MIT"],
+    "For non-commercial research use only. Redistribution is prohibited.": ["Non-Commercial"],
+    "Anyone is granted permission to copy and distribute this table without fee.": ["Unknown"],
 }
 
 
@@ -142,10 +176,41 @@ def test_licences_in_unseen_wordings_anywhere_in_a_text(spark):
     assert [row.licenses for row in found[:-1]] == [*NOTICES.values(), *[[]] * len(ODD_TEXTS)]
     for row, notice in zip(found, NOTICES):
         assert all(row.text[one.start : one.stop].strip() == notice for one in row.findings)
-    assert (found[-1].licenses, found[-1].terms) == (["MIT", "Proprietary"], "reserved")
+    assert (found[-1].licenses, found[-1].terms) == (["MIT"], "permissive")
+    assert [one.overridden for one in found[-1].findings] == [False, True]
     assert (found[0].terms, found[-2].terms) == ("permissive", None)
 
 
+@pytest.fixture(scope="module")
+def licences_of(spark, data_dir):
+    model = licenses.fit_license_model(queries.read(spark, data_dir, "documents"))
+
+    def scan(*texts: str) -> list[tuple]:
+        scanned = licenses.scan_licenses(documents(spark, texts), model).orderBy("doc_id")
+        return rows(scanned.select("licenses", "terms"))
+
+    return scan
+
+
+def test_reserved_rights_give_way_only_within_their_own_notice(licences_of):
+    reserved, grant = "© 2020 Kalomi. All rights reserved.", "Released under the BSD License."
+    assert licences_of(f"{reserved}\n{grant}", f"{reserved}\n{prose(300, 1)}.\n{grant}") == [
+        (["BSD"], "permissive"),
+        (["BSD", "Proprietary"], "reserved"),
+    ]
+
+
+def test_whole_licence_texts_give_their_own_family_alone(licences_of):
+    folder = Path("/usr/share/common-licenses")
+    names = "Apache-2.0 Artistic BSD GFDL-1.3 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0"
+    names = [name for name in names.split() if (folder / name).exists()]
+    if not names:
+        pytest.skip("this system has no folder of common licences")
+    found = licences_of(*[(folder / name).read_text() for name in names])
+    expected = [[name.split("-")[0].replace("Artistic", licenses.UNKNOWN)] for name in names]
+    assert [families for families, _ in found] == expected
+
+
 def test_the_licence_query_finds_exactly_the_stated_licences(spark, data_dir):
     wording = {
         "Apache": "Apache License",

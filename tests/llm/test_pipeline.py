@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -19,6 +20,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, data_dir):
     giant = "\n".join(good[:60])
     extra = [(-1 - n, text, None) for n, text in enumerate(ODD_TEXTS)]
     extra += [(9000, giant, "new"), (9000, giant, "new"), (9001, f"{giant} End.", "new")]
+    extra += [(None, good[0], None), (None, None, "new")]
     extra = literal_table(spark, extra, "doc_id long, text string, source string")
     docs = queries.read(spark, data_dir, "documents").unionByName(extra, allowMissingColumns=True)
     docs = docs.withColumns({name: F.lit(name) for name in ("score", "shard", "fingerprint")})
@@ -37,6 +39,14 @@ def test_every_stage_takes_effect_on_odd_rows(spark, data_dir):
     assert encoded == mixed and rows(docs.select("round_trip").distinct()) == [(True,)]
 
 
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_later_stages_take_odd_rows_directly(spark, data_dir, number):
+    odd = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "no id", "web")] * 2
+    docs = literal_table(spark, odd, "doc_id long, text string, source string")
+    kept = {row[0] for row in rows(corpus_pipeline.STAGES[number][1](spark, docs, data_dir))}
+    assert None in kept and kept <= {row[0] for row in odd}
+
+
 def test_an_empty_corpus_passes_through(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         queries.read(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
