@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from typing import NamedTuple
 
@@ -51,7 +50,6 @@ def _words(name: str) -> list[str]:
     return [word.lower() for word in _WORDS.findall(name)]
 
 
-@functools.lru_cache(maxsize=4096)
 def read_names(classes: str | None, ids: str | None, roles: str | None) -> Naming:
     """Judge each name by itself. An id is often a heading's wording, so all its words must fit."""
     classes = [_words(name) for name in (classes or "").split() if not _INCIDENTAL.search(name)]

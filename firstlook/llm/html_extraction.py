@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from firstlook.functions.columns import column
-from firstlook.llm.batches import map_column, rebatch, whole_text
-from firstlook.llm.page_outline import PageOutline
+from firstlook.llm.batches import Kernel, map_column, rebatch, whole_text
+from firstlook.llm.page_outline import page_parser
 from firstlook.lookups import Lookup
 from firstlook.scratch import materialize
 
@@ -40,10 +40,11 @@ def host_of(url: Column) -> Column:
 def _ballots(hosted: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``PageOutline.ballot`` of each page with a host."""
 
-    def ballot(texts: pa.Array) -> list[tuple]:
-        return list(zip(*(PageOutline(text).ballot() for text in texts.to_pylist())))
+    def make_kernel() -> Kernel:
+        parse = page_parser()
+        return lambda texts: list(zip(*(parse(text).ballot() for text in texts.to_pylist())))
 
-    return map_column(hosted.dropna(subset="host"), F.col("html"), keep, _BALLOT, lambda: ballot)
+    return map_column(hosted.dropna(subset="host"), F.col("html"), keep, _BALLOT, make_kernel)
 
 
 def _with_checksum(paths: DataFrame) -> DataFrame:
@@ -143,8 +144,9 @@ def extract_main_text(
     guided = Lookup(_guidance(ballots, paths), on, F.col("copies")).attach(hosted, F.col("page_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parse = page_parser()
         for batch in rebatch(batches, _PAGES_AT_ONCE):
-            outlines = (PageOutline(page.as_py()) for page in batch["html"])
+            outlines = (parse(page.as_py()) for page in batch["html"])
             inputs = zip(outlines, batch["paths"].to_pylist(), batch["skipped"].to_pylist())
             texts, used = zip(*(one.main_text(won or (), skip or ()) for one, won, skip in inputs))
             result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts))

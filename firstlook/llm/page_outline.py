@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -51,6 +52,7 @@ _FURNITURE_SHARE, _FURNITURE_CHARS = 1 / 3, 150
 _BYLINE_CHARS, _PARAGRAPH_CHARS, _LEAD_CHARS = 50, 100, 400
 _MENU_LINKS = 3
 _NUMBERED = CONTAINERS | {"table", "tr"}
+_REMEMBERED_NAMES = 4096
 
 
 @dataclass(eq=False, slots=True)
@@ -118,8 +120,9 @@ class PageOutline(HTMLParser):
     its path is the same however many others come before it.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, naming_of: Callable[..., Naming] = read_names) -> None:
         super().__init__()
+        self._naming_of = naming_of
         root = _Element("body", None)
         root.block = root
         self._elements, self._current, self._open = [root], root, defaultdict(list)
@@ -161,8 +164,7 @@ class PageOutline(HTMLParser):
         self._open[tag].append(element)
         self._current = element
 
-    @staticmethod
-    def _read_attributes(element: _Element, values: dict[str, str | None]) -> None:
+    def _read_attributes(self, element: _Element, values: dict[str, str | None]) -> None:
         if "hidden" in values or values.get("aria-hidden") == "true":
             element.hidden = True
         if _INVISIBLE.search(values.get("style") or ""):
@@ -171,7 +173,7 @@ class PageOutline(HTMLParser):
         if element.block is element and not element.in_code:
             # The id of a heading is made from its wording.
             own_id = None if element.tag in HEADINGS else values.get("id")
-            element.naming = read_names(values.get("class"), own_id, values.get("role"))
+            element.naming = self._naming_of(values.get("class"), own_id, values.get("role"))
             element.step += element.naming.classes
 
     def handle_endtag(self, tag: str) -> None:
@@ -399,3 +401,10 @@ class PageOutline(HTMLParser):
                 return "", path
         path = self._path(self._best())
         return (self.text_at(path, skipped), path) if path else ("", None)
+
+
+def page_parser() -> Callable[[str], PageOutline]:
+    """A parser for the pages of one task, which judges recurring element names only once."""
+    # A cache at module level would be pickled by name, and executors need not have this package.
+    remembering = functools.lru_cache(_REMEMBERED_NAMES)(read_names)
+    return functools.partial(PageOutline, naming_of=remembering)
