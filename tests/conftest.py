@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         # Test queries end before optimised machine code would pay for its compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # As on a cluster, Python workers cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
