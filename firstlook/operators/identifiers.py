@@ -1,4 +1,4 @@
-"""Telling integer columns that identify things from those that measure them.
+"""Telling numeric columns that identify things from those that measure them.
 
 Taking a measure for a key would drop it from every analysis, so a name decides alone only if it is
 unmistakable. A name that merely could be a key's is judged by the column's values.
@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
-from firstlook.operators.reshape import melt_columns
+from firstlook.functions.columns import column
+from firstlook.functions.numbers import measure
+from firstlook.operators.reshape import melt
 
 # Last words of a name that always mean an identifier, and those that may also mean a quantity.
 KEY_WORDS = frozenset("code id key".split())
@@ -50,27 +52,44 @@ def names_an_identifier(name: str) -> bool | None:
     return None if last.endswith(("key", "number")) else False
 
 
-def serial_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
-    """Those integer columns whose values fill a long range densely and evenly, as keys do."""
+def _judged_by_values(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[bool, bool]]:
+    """Whether each column's values are all whole, and if they fill a long range as keys do."""
     if not cols:
-        return []
-    different = F.approx_count_distinct("value")
-    span = F.max("value").cast("decimal(20, 0)") - F.min("value") + 1
-    unevenness = F.abs(F.try_divide(12 * F.var_pop("value"), F.pow(span, 2) - 1) - 1)
-    is_serial = (different >= F.greatest(F.lit(MIN_SERIAL_VALUES), MIN_SERIAL_DENSITY * span)) & (
-        unevenness <= SERIAL_EVENNESS
+        return {}
+    # As doubles, large keys would lose the digits that tell them apart.
+    cells = [
+        F.struct(measure(name).alias("x"), column(name).try_cast("bigint").alias("whole"))
+        for name in cols
+    ]
+    values = melt(df, cells).select("column_no", "value.*").dropna(subset="x")
+    different = F.approx_count_distinct("whole")
+    span = F.max("whole").cast("decimal(20, 0)") - F.min("whole") + 1
+    variance = F.var_pop(F.col("whole") % 2**52)
+    unevenness = F.abs(F.try_divide(12 * variance, F.pow(span, 2) - 1) - 1)
+    is_dense = different >= F.greatest(F.lit(MIN_SERIAL_VALUES), MIN_SERIAL_DENSITY * span)
+    judged = values.groupBy("column_no").agg(
+        F.every(F.col("x") == F.rint("x")), is_dense & (unevenness <= SERIAL_EVENNESS)
     )
-    judged = dict(melt_columns(df, cols, "bigint").groupBy("column_no").agg(is_serial).collect())
-    return [name for place, name in enumerate(cols) if judged.get(place)]
+    return {cols[place]: (whole, bool(serial)) for place, whole, serial in judged.collect()}
+
+
+def _holds_only_integers(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
 
 
 def identifier_columns(df: DataFrame) -> dict[str, str]:
-    """The integer columns that are keys or codes, and whether their ``name`` or ``values`` tell.
+    """The numeric columns that are keys or codes, and whether their ``name`` or ``values`` tell.
 
-    Only columns with a doubtful name are read.
+    Databases export keys as decimals, and dataframes as floats once one is missing. So the type
+    rules nothing out, but a single fraction does. Only columns that leave a doubt are read.
     """
-    integers = (field.name for field in df.schema if isinstance(field.dataType, IntegralType))
-    by_name = {name: names_an_identifier(name) for name in integers}
-    serial = serial_columns(df, [name for name, verdict in by_name.items() if verdict is None])
-    found = (name for name, verdict in by_name.items() if verdict or name in serial)
-    return {name: "values" if name in serial else "name" for name in found}
+    kinds = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, NumericType)}
+    by_name = {name: names_an_identifier(name) for name in kinds}
+    suspects = [name for name, verdict in by_name.items() if verdict is not False]
+    doubtful = [one for one in suspects if not (by_name[one] and _holds_only_integers(kinds[one]))]
+    judged = dict.fromkeys(suspects, (True, False)) | _judged_by_values(df, doubtful)
+    return {
+        name: "name" if by_name[name] else "values"
+        for name, (is_whole, is_serial) in judged.items()
+        if is_whole and (by_name[name] or is_serial)
+    }
