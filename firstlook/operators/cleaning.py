@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 from firstlook.functions.columns import column, columns, unused_name
 from firstlook.functions.numbers import double, is_floating, measure, nan_as_null
 from firstlook.lookups import Lookup
-from firstlook.operators.categories import category_counts, without_nulls
+from firstlook.operators.categories import category_counts
 from firstlook.operators.quantiles import column_medians
 from firstlook.session import run_together
 
 UNKNOWN_CATEGORY = "unknown"
 
 
+def modes_and_gaps(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str], dict[str, int]]:
+    """The ``column_modes`` of text columns and their numbers of nulls, from one scan."""
+    n = F.col("n") - F.col("nulls")
+    mode = F.min(F.when(n > 0, F.struct(-n, "category")))["category"]
+    found = category_counts(df, cols).groupBy("column_name").agg(mode, F.sum("nulls")).collect()
+    gaps = dict.fromkeys(cols, 0) | {name: nulls for name, _, nulls in found}
+    return {name: text for name, text, _ in found if text is not None}, gaps
+
+
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column that has one, the smallest on a tie."""
-    counts = without_nulls(category_counts(df, cols))
-    mode = F.min(F.struct(-F.col("n"), "category"))["category"]
-    return dict(counts.groupBy("column_name").agg(mode).collect())
+    return modes_and_gaps(df, cols)[0]
 
 
 def impute_median(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -92,14 +92,21 @@ def column_deviations(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
 
 
 def add_noise(
-    df: DataFrame, cols: Sequence[str], key: str, level: float = 0.03, seed: int = 42
+    df: DataFrame,
+    cols: Sequence[str],
+    key: str,
+    level: float = 0.03,
+    seed: int = 42,
+    deviations: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add ``{column}_noisy``: a copy with Gaussian noise of ``level`` times its deviation.
 
     A draw depends only on the seed, the column and the row's unique ``key``. The copy of a
-    constant column is all null. A name that the table has already gets a number.
+    constant column is all null. A name that the table has already gets a number. Known
+    ``deviations`` save a scan.
     """
-    deviations = column_deviations(df, cols)
+    if deviations is None:
+        deviations = column_deviations(df, cols)
     return df.withColumns(
         {
             unused_name(f"{name}_noisy", df.columns): measure(name)

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlook.functions.columns import columns
+from firstlook.functions.columns import columns, constant_array
 from firstlook.functions.numbers import clip, measure, percent
 from firstlook.operators.quantiles import quantile_table
 from firstlook.operators.reshape import (
@@ -139,11 +139,39 @@ def outlying_points(
     return name_columns(points.select(*columns([key, *by, "column_no", "value"])), cols)
 
 
+def _limits(bounds: DataFrame, cols: Sequence[str]) -> dict[str, Sequence[float]]:
+    found = {name: pair for name, *pair in bounds.select("column_name", *_FENCES).collect()}
+    return {name: found.get(name, (-math.inf, math.inf)) for name in cols}
+
+
+def fence_counts(cols: Sequence[str], bounds: DataFrame) -> Column:
+    """One aggregate, fit to be observed: each column's values ``(below, above)`` its fences."""
+    counts = [
+        F.struct(F.count_if(measure(name) < lower), F.count_if(measure(name) > upper))
+        for name, (lower, upper) in _limits(bounds, cols).items()
+    ]
+    return F.array(*counts).cast("array<struct<below: bigint, above: bigint>>")
+
+
+def counted_summary(
+    cols: Sequence[str], bounds: DataFrame, rows: int, counts: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """The ``outlier_summary`` of the columns that have values, from their ``fence_counts``."""
+    total = F.lit(rows).cast("bigint")
+    outliers = constant_array(map(sum, counts), "bigint")[F.col("column_no")]
+    summary = number_columns(bounds, cols).select(
+        "column_no",
+        total.alias("rows"),
+        *columns(["n", "q1", "q3", *_FENCES]),
+        outliers.alias("outliers"),
+        percent(outliers, total).alias("outlier_pct"),
+    )
+    return name_columns(summary, cols)
+
+
 def winsorize(df: DataFrame, cols: Sequence[str], bounds: DataFrame | None = None) -> DataFrame:
     """Clip each column to its fences. Missing and infinite values come out as null."""
     if bounds is None:
         bounds = iqr_bounds(df, cols)
-    limits = {name: pair for name, *pair in bounds.select("column_name", *_FENCES).collect()}
-    return df.withColumns(
-        {name: clip(measure(name), *limits.get(name, (-math.inf, math.inf))) for name in cols}
-    )
+    limits = _limits(bounds, cols)
+    return df.withColumns({name: clip(measure(name), *limits[name]) for name in cols})

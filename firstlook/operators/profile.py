@@ -125,7 +125,7 @@ def known_counts(df: DataFrame, rows: int, figures: Mapping[str, tuple[int, int]
         (f.name, position, f.dataType.simpleString(), roles.stored_role(f), rows, *figures[f.name])
         for position, f in enumerate(df.schema, start=1)
     ]
-    return literal_table(df.sparkSession, described, _COUNTS_SCHEMA)
+    return literal_table(df.sparkSession, described, _COUNTS_SCHEMA).coalesce(1)
 
 
 def _named_entity(df: DataFrame, candidates: Sequence[str]) -> str | None:

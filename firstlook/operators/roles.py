@@ -129,7 +129,7 @@ def feature_table(df: DataFrame, features: Features) -> DataFrame:
         for position, name in enumerate(df.columns, start=1)
     ]
     schema = "column_name string, position int, used_as string, decided_by string"
-    return literal_table(df.sparkSession, rows, schema)
+    return literal_table(df.sparkSession, rows, schema).coalesce(1)
 
 
 def coercion_audit(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:

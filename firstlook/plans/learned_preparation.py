@@ -45,14 +45,14 @@ def learn_preparation(
         rejected = f"{output_dir}/rejected_in_learning"
         table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
         cleaned = clean_stages(table, key, measures, work_dir=work_dir)
-        fillers = []
-        for position, name in enumerate(name for name in table.columns if name in cleaned.fillers):
-            filler = cleaned.fillers[name]
+        learned, fillers = cleaned.enrichment.fillers, []
+        for position, name in enumerate(name for name in table.columns if name in learned):
+            filler = learned[name]
             typed = (NUMERIC, filler, None) if name in cleaned.numeric else (
                 CATEGORICAL, None, filler
             )
             fillers.append((name, position, *typed))
-        texts = [name for name in cleaned.fillers if name not in cleaned.numeric]
+        texts = [name for name in learned if name not in cleaned.numeric]
 
         def figures() -> DataFrame:
             deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))

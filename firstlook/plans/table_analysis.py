@@ -2,7 +2,7 @@
 
 Three passes read all columns of the input: one tallies the values, one writes the points of the
 charts, and one deduplicates. Whatever describes a single column comes from the tally, and the
-numbers of rows are observed on tables that are written anyway.
+numbers of rows and of outliers are observed on tables that are written anyway.
 """
 
 from __future__ import annotations
@@ -21,16 +21,17 @@ from firstlook.operators.chart_points import ChartPoints, chart_rows
 from firstlook.operators.correlation import correlation_matrix
 from firstlook.operators.features import DerivedNames
 from firstlook.operators.ranking import leading_rows, preview, preview_of_head
-from firstlook.operators.roles import feature_table
+from firstlook.operators.roles import CATEGORICAL, columns_by_role, feature_table
 from firstlook.operators.tallies import ValueTally
 from firstlook.plans.publishing import Results, publish
 from firstlook.plans.table_preparation import (
     Cleaning,
     Enrichment,
+    Finishing,
     Layout,
+    Prepared,
     Stages,
-    deduplicate_and_clip,
-    finish_stages,
+    deduplicate,
 )
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
@@ -44,6 +45,7 @@ SUMMARY_SCHEMA = """rows_before bigint, columns_before int, missing_cells bigint
     categorical_features int, high_total_rows bigint, first_median_rows bigint,
     both_medians_rows bigint"""
 THRESHOLDS_SCHEMA = "filter string, column_name string, threshold double, selected_rows bigint"
+FILTERS = ("filter_high_total", "filter_first_median", "filter_both_medians")
 _RANGES_SCHEMA = "column_name string, minimum double, maximum double"
 
 
@@ -58,12 +60,15 @@ class _Input:
     table: DataFrame
     key: str
     head: DataFrame
-    rows: int
     figures: dict[str, tuple[int, int]]
     as_numbers: dict[str, tuple[int, int]]
     measures: DataFrame
     enrichment: Enrichment
 
+    @property
+    def rows(self) -> int:
+        return self.enrichment.rows
+
     @property
     def counts(self) -> DataFrame:
         return profile.known_counts(self.table.drop(self.key), self.rows, self.figures)
@@ -90,27 +95,29 @@ def analyse_table(
         layout = Layout.of(table, key, measures, names)
         given = _take_stock(table, key, layout, work_dir)
         entity = profile.detect_entity_column(table.drop(key), counts=given.counts)
-        (stages, selected_rows), *_ = run_together(
+        prepared, *_ = run_together(
             spark,
-            lambda: _describe_cleaned(given, output_dir, work_dir),
+            lambda: _describe_prepared(given, output_dir, work_dir),
             lambda: _describe_rows(given, entity, output_dir, work_dir),
             lambda: _describe_columns(given, output_dir),
         )
 
+    categorical = columns_by_role(prepared.stages.banded, CATEGORICAL, [key])
     figures = (
         given.rows,
         len(given.figures),
         sum(missing for missing, _ in given.figures.values()),
         entity,
-        given.rows - stages.rows,
-        stages.rows,
-        len(stages.numeric),
-        len(stages.categorical),
-        *selected_rows,
+        given.rows - prepared.cleaned.rows,
+        prepared.cleaned.rows,
+        len(layout.numeric),
+        len(categorical),
+        *[prepared.figures[name] for name in FILTERS],
     )
     summary = literal_table(spark, [figures], SUMMARY_SCHEMA)
     written = write_csv_table(summary, f"{output_dir}/summary")
-    write_json_report(_report(summary, stages, layout), f"{output_dir}/report")
+    report = _report(summary, prepared.stages, layout, categorical)
+    write_json_report(report, f"{output_dir}/report")
     return written
 
 
@@ -132,15 +139,15 @@ def _take_stock(table: DataFrame, key: str, layout: Layout, work_dir: str) -> _I
         lambda: tally.column_counts().collect(),
     )
     found = {row.column_name: (row.missing, row.distinct_values) for row in counts}
+    gaps = {name: found[name][0] for name in layout.features.texts}
     return _Input(
         table=table,
         key=key,
         head=head.coalesce(1),
-        rows=counts[0].total_rows,
         figures={name: found[as_text.get(name, name)] for name in table.columns if name != key},
         as_numbers={name: found[name] for name in layout.numeric},
         measures=measures,
-        enrichment=Enrichment(layout, bounds, modes),
+        enrichment=Enrichment(layout, counts[0].total_rows, bounds, modes, gaps),
     )
 
 
@@ -196,77 +203,70 @@ def _describe_rows(given: _Input, entity: str | None, output_dir: str, work_dir:
     )
 
 
-def _describe_cleaned(given: _Input, output_dir: str, work_dir: str) -> tuple[Stages, list[int]]:
-    """Write the outliers and the prepared table; return its stages and the filters' sizes."""
-    cleaned = deduplicate_and_clip(given.table, given.key, given.enrichment, work_dir)
-    found = outliers.outlier_summary(
-        cleaned.deduplicated, cleaned.numeric, bounds=cleaned.clip_bounds
-    )
-    return run_together(
-        found.sparkSession,
-        lambda: _describe_prepared(cleaned, given.key, output_dir, work_dir),
-        lambda: write_csv_table(found.where("n > 0"), f"{output_dir}/outliers"),
-    )[0]
-
-
-def _selections(stages: Stages) -> tuple[dict[str, Column], list[tuple]]:
-    """The three filters of the clipped rows, and their limits as ``(filter, column, threshold)``.
+def _selections(finishing: Finishing) -> tuple[dict[str, Column], list[tuple]]:
+    """The ``FILTERS`` of the clipped rows, and their limits as ``(filter, column, threshold)``.
 
     The high-total filter sums every numeric feature, the row total among them. A filter that
     lacks its columns selects nothing.
     """
-    numeric, high_total = stages.numeric, stages.quartiles[-1].get("q3")
-    medians = {name: found.get("median") for name, found in zip(numeric[:2], stages.quartiles)}
+    numeric, quartiles = finishing.cleaned.numeric, finishing.quartiles
+    high_total = quartiles[-1].get("q3")
+    medians = {name: found.get("median") for name, found in zip(numeric[:2], quartiles)}
     has_one, has_two = len(numeric) >= 1, len(numeric) >= 2
+    by_total, by_first, by_both = FILTERS
     tests = {
-        "filter_high_total": filters.reaches_total(numeric, high_total) & has_two,
-        "filter_first_median": filters.reaches_medians(numeric[:1], medians) & has_one,
-        "filter_both_medians": filters.reaches_medians(numeric[:2], medians) & has_two,
+        by_total: filters.reaches_total(numeric, high_total) & has_two,
+        by_first: filters.reaches_medians(numeric[:1], medians) & has_one,
+        by_both: filters.reaches_medians(numeric[:2], medians) & has_two,
     }
-    limits = [("filter_first_median", name, medians.get(name)) for name in numeric[:1]]
+    limits = [(by_first, name, medians.get(name)) for name in numeric[:1]]
     if has_two:
-        limits += [("filter_both_medians", name, medians.get(name)) for name in numeric[:2]]
-        limits.append(("filter_high_total", None, high_total))
+        limits += [(by_both, name, medians.get(name)) for name in numeric[:2]]
+        limits.append((by_total, None, high_total))
     return tests, limits
 
 
-def _describe_prepared(
-    cleaning: Cleaning, key: str, output_dir: str, work_dir: str
-) -> tuple[Stages, list[int]]:
+def _describe_prepared(given: _Input, output_dir: str, work_dir: str) -> Prepared:
     """Write the prepared table and what comes from it.
 
-    The filters' sizes and the histograms' ranges are observed while the table is written.
+    The outliers, the filters' sizes and the histograms' ranges are observed while it is written.
     """
-    filtered_by = [*columns(cleaning.numeric[1:2]), row_total(cleaning.numeric)]
-    stages = finish_stages(cleaning, key, filtered_by)
-    spark, (selections, limits) = stages.final.sparkSession, _selections(stages)
-    plotted = [*stages.numeric, *stages.noisy.columns[len(stages.clipped.columns) :]]
+    spark, key = given.table.sparkSession, given.key
+    cleaned = deduplicate(given.table, key, given.enrichment, work_dir)
+    numeric = cleaned.numeric
+    finishing = Finishing(cleaned, key, [*columns(numeric[1:2]), row_total(numeric)])
+    selections, limits = _selections(finishing)
+    planned = finishing.stages(cleaned.deduplicated)
+    plotted = [*numeric, *planned.noisy.columns[len(planned.clipped.columns) :]]
     extremes = [F.struct(*distributions.value_range(measure(name))) for name in plotted]
     figures = {name: F.count_if(test) for name, test in selections.items()}
-    write = partial(write_parquet_table, path=f"{output_dir}/prepared")
-    final, figures = write_observed(stages.final, write, figures | {"ranges": F.array(*extremes)})
-    stages = stages.read_from(final)
+    prepared = finishing.write(f"{output_dir}/prepared", figures | {"ranges": F.array(*extremes)})
+
+    stages, figures = prepared.stages, prepared.figures
     limits = [(*limit, figures[limit[0]]) for limit in limits]
     ranges = [(name, *found) for name, found in zip(plotted, figures["ranges"])]
     ranges = F.broadcast(literal_table(spark, ranges, _RANGES_SCHEMA))
     results = {
         **{name: partial(stages.clipped.where, test) for name, test in selections.items()},
-        "filter_thresholds": lambda: literal_table(spark, limits, THRESHOLDS_SCHEMA),
+        "filter_thresholds": lambda: literal_table(spark, limits, THRESHOLDS_SCHEMA).coalesce(1),
+        "outliers": lambda: outliers.counted_summary(
+            numeric, cleaned.clip_bounds, cleaned.rows, prepared.clipped_cells
+        ).coalesce(1),
         "histograms_cleaned": lambda: distributions.histogram(
             stages.noisy, plotted, OVERVIEW_BINS, ranges=ranges
         ),
     }
     run_together(
         spark,
-        lambda: publish(spark, output_dir, csv=_category_reports(stages, key, work_dir)),
-        lambda: publish(spark, output_dir, csv=results),
+        lambda: publish(spark, output_dir, csv=_category_reports(cleaned, stages, key, work_dir)),
+        lambda: publish(spark, output_dir, csv=results, parquet={"changes": prepared.changes}),
     )
-    return stages, [figures[name] for name in selections]
+    return prepared
 
 
-def _category_reports(stages: Stages, key: str, work_dir: str) -> Results:
+def _category_reports(cleaned: Cleaning, stages: Stages, key: str, work_dir: str) -> Results:
     """The category lists, and the first rows of both encodings and of the later stages."""
-    texts = stages.categorical
+    texts = columns_by_role(stages.banded, CATEGORICAL, [key])
     counts, head = run_together(
         stages.final.sparkSession,
         lambda: materialize(categories.category_counts(stages.banded, texts), work_dir),
@@ -287,7 +287,7 @@ def _category_reports(stages: Stages, key: str, work_dir: str) -> Results:
         "preview_one_hot": one_hot,
         "category_list": lambda: categories.category_list(counts),
         "top_categories": lambda: categories.top_categories(counts),
-        "rare_categories": lambda: categories.rare_categories(counts, stages.rows),
+        "rare_categories": lambda: categories.rare_categories(counts, cleaned.rows),
         "preview_clipped": lambda: head.clipped,
         "preview_noisy": lambda: head.noisy,
         "preview_banded": lambda: head.banded,
@@ -295,13 +295,15 @@ def _category_reports(stages: Stages, key: str, work_dir: str) -> Results:
     }
 
 
-def _report(summary: DataFrame, stages: Stages, layout: Layout) -> DataFrame:
+def _report(
+    summary: DataFrame, stages: Stages, layout: Layout, categorical: list[str]
+) -> DataFrame:
     columns_after = len(stages.final.columns) - 1
     return summary.select(
         F.expr("struct(rows_before AS rows, columns_before AS columns) AS shape_before"),
         F.expr(f"struct(rows_after AS rows, {columns_after} AS columns) AS shape_after"),
         *columns(["missing_cells", "duplicates_removed", "entity_column"]),
-        constant_array(stages.numeric).alias("numeric_columns"),
-        constant_array(stages.categorical).alias("categorical_columns"),
+        constant_array(layout.numeric).alias("numeric_columns"),
+        constant_array(categorical).alias("categorical_columns"),
         constant_array(layout.features.identifiers).alias("identifier_columns"),
     )

@@ -1,10 +1,16 @@
-"""From a raw table to the cleaned, enriched table that modelling starts from."""
+"""From a raw table to the cleaned, enriched table that modelling starts from.
+
+Statistics fix two sets of row-by-row steps, ``Enrichment`` and ``Finishing``, and the
+deduplication between them is the only shuffle of whole rows. What the steps changed is counted in
+the passes that gather those statistics and observed on the writes, so the log costs no scan.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +21,18 @@ from firstlook.observing import write_observed
 from firstlook.operators import cleaning, features, roles
 from firstlook.operators.distributions import column_summary
 from firstlook.operators.features import DerivedNames
-from firstlook.operators.outliers import FIVE_NUMBERS, iqr_bounds, winsorize
+from firstlook.operators.outliers import FIVE_NUMBERS, fence_counts, iqr_bounds, winsorize
 from firstlook.operators.quantiles import column_quantiles
+from firstlook.plans.publishing import publish
 from firstlook.scratch import literal_table, materialize, workspace
 from firstlook.session import run_together
 from firstlook.sources.sinks import write_parquet_table
 from firstlook.sources.tables import read_keyed_table
 
 NOISY_COLUMNS = 2
+CHANGES_SCHEMA = """column_name string, rows_before bigint, filled bigint, fill_number double,
+    fill_text string, rows_after bigint, lower_fence double, upper_fence double, raised bigint,
+    lowered bigint"""
 
 
 @dataclass(frozen=True)
@@ -56,13 +66,21 @@ class Layout:
 
 
 class Enrichment:
-    """The row-by-row steps before deduplication, fixed by the statistics of the whole table.
+    """The row-by-row steps before deduplication, fixed by the statistics of all ``rows`` rows.
 
-    ``bounds`` are the ``iqr_bounds`` of the numeric columns and ``modes`` those of the texts.
+    ``bounds`` are the ``iqr_bounds`` of the numeric columns; ``modes`` and ``gaps`` are the
+    ``modes_and_gaps`` of the texts. ``fillers`` is what replaces each column's gaps.
     """
 
-    def __init__(self, layout: Layout, bounds: DataFrame, modes: Mapping[str, str]) -> None:
-        self.layout, self.bounds = layout, bounds
+    def __init__(
+        self,
+        layout: Layout,
+        rows: int,
+        bounds: DataFrame,
+        modes: Mapping[str, str],
+        gaps: Mapping[str, int],
+    ) -> None:
+        self.layout, self.rows, self.bounds = layout, rows, bounds
         quartiles = {row.column_name: row for row in bounds.collect()}
         of_total = quartiles.get(layout.names.total)
         self._band_edges = [of_total[number] for number in FIVE_NUMBERS] if of_total else []
@@ -70,6 +88,7 @@ class Enrichment:
         self.fillers = {name: medians.get(name) for name in layout.features.measures} | {
             name: modes.get(name, cleaning.UNKNOWN_CATEGORY) for name in layout.features.texts
         }
+        self.filled_cells = {name: rows - row.n for name, row in quartiles.items()} | dict(gaps)
 
     def enriched(self, df: DataFrame) -> DataFrame:
         """Raw rows with their total, its band and their largest measure."""
@@ -89,63 +108,125 @@ class Enrichment:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The ``rows`` rows that remain of a table, before and after clipping to ``clip_bounds``.
-
-    ``numeric`` is the measures and their total, and ``fillers`` what replaced each column's gaps.
-    """
+    """The ``rows`` rows that remain of a filled table, and the ``iqr_bounds`` to clip them to."""
 
-    names: DerivedNames
-    numeric: list[str]
-    fillers: dict[str, float | str | None]
+    enrichment: Enrichment
     rows: int
-    clip_bounds: DataFrame
     deduplicated: DataFrame
-    clipped: DataFrame
+    clip_bounds: DataFrame
+
+    @property
+    def numeric(self) -> list[str]:
+        return self.enrichment.layout.numeric
 
+    @property
+    def clipped(self) -> DataFrame:
+        return winsorize(self.deduplicated, self.numeric, self.clip_bounds)
 
-@dataclass(frozen=True)
-class Stages(Cleaning):
-    """The cleaning and the steps after it; ``categorical`` is the text columns of ``banded``.
 
-    ``quartiles`` has the ``FIVE_NUMBERS`` of the clipped first measure and of any further values.
-    """
+class Stages(NamedTuple):
+    """The same rows after each step that follows the deduplication."""
 
-    categorical: list[str]
-    quartiles: list[dict[str, float]]
+    clipped: DataFrame
     noisy: DataFrame
     banded: DataFrame
     final: DataFrame
 
     def read_from(self, final: DataFrame) -> Stages:
-        """These stages, from clipping on, as columns of a stored copy of some ``final`` rows."""
-        clipped, noisy, banded = (
-            final.drop(*set(self.final.columns).difference(stage.columns))
-            for stage in (self.clipped, self.noisy, self.banded)
+        """These stages as columns of a stored copy of some ``final`` rows."""
+        later = (set(self.final.columns).difference(stage.columns) for stage in self)
+        return Stages(*(final.drop(*names) for names in later))
+
+
+class Finishing:
+    """The row-by-row steps after deduplication, fixed by the statistics of the clipped rows.
+
+    ``quartiles`` has the ``FIVE_NUMBERS`` of the clipped first measure, which are its band's edges,
+    and then those of the values in ``also_rank``, which the same passes find.
+    """
+
+    def __init__(self, cleaned: Cleaning, key: str, also_rank: Sequence[Column] = ()) -> None:
+        self.cleaned, self.key = cleaned, key
+        clipped, values = cleaned.clipped, [*columns(cleaned.numeric[:1]), *also_rank]
+        ranked = clipped.select(*[value.alias(f"_{place}") for place, value in enumerate(values)])
+        self._deviations, found = run_together(
+            clipped.sparkSession,
+            lambda: features.column_deviations(clipped, cleaned.numeric[:NOISY_COLUMNS]),
+            lambda: column_quantiles(ranked, ranked.columns, list(FIVE_NUMBERS.values())),
         )
-        return replace(self, clipped=clipped, noisy=noisy, banded=banded, final=final)
+        self.quartiles = [dict(zip(FIVE_NUMBERS, found.get(name, ()))) for name in ranked.columns]
+
+    def stages(self, df: DataFrame) -> Stages:
+        """Clip rows; add noisy copies of the first measures, the first's band and the profile."""
+        numeric, names = self.cleaned.numeric, self.cleaned.enrichment.layout.names
+        clipped, copied = winsorize(df, numeric, self.cleaned.clip_bounds), numeric[:NOISY_COLUMNS]
+        banded = noisy = features.add_noise(clipped, copied, self.key, deviations=self._deviations)
+        for first in numeric[:1]:
+            name, edges = unused_name(f"{first}_band", noisy.columns), self.quartiles[0].values()
+            banded = features.quantile_band(noisy, first, name, edges=list(edges))
+        final = features.combine_categories(banded, [names.band, names.dominant], names.profile)
+        return Stages(clipped, noisy, banded, final)
+
+    def write(self, path: str, figures: Mapping[str, Column] | None = None) -> Prepared:
+        """Write the final table, and observe what is clipped and any ``figures`` of its rows."""
+        cleaned, store = self.cleaned, partial(write_parquet_table, path=path)
+
+        def finish_and_write(rows: DataFrame) -> tuple[Stages, dict[str, Any]]:
+            stages = self.stages(rows)
+            final, found = write_observed(stages.final, store, figures or {})
+            return stages.read_from(final), found
+
+        counted = {"clipped": fence_counts(cleaned.numeric, cleaned.clip_bounds)}
+        (stages, found), counted = write_observed(cleaned.deduplicated, finish_and_write, counted)
+        return Prepared(cleaned, stages, counted["clipped"], found)
 
 
-def deduplicate_and_clip(
+@dataclass(frozen=True)
+class Prepared:
+    """The ``stages`` of a written table, its ``fence_counts`` and the ``figures`` asked of it."""
+
+    cleaned: Cleaning
+    stages: Stages
+    clipped_cells: list[tuple[int, int]]
+    figures: dict[str, Any]
+
+    def changes(self) -> DataFrame:
+        """What was done to each measure, to their total and to each text, as ``CHANGES_SCHEMA``.
+
+        Of the ``rows_before``, ``filled`` got ``fill_number`` or ``fill_text``. Of the
+        ``rows_after`` deduplication, some were ``raised`` or ``lowered`` to a fence. A measure
+        without any value is neither filled nor clipped.
+        """
+        cleaned, enrichment = self.cleaned, self.cleaned.enrichment
+        fences = cleaned.clip_bounds.select("column_name", "lower_fence", "upper_fence").collect()
+        fences = {name: pair for name, *pair in fences}
+        clipped = dict(zip(cleaned.numeric, self.clipped_cells))
+
+        def logged(name: str) -> tuple:
+            filler = enrichment.fillers.get(name)
+            return (
+                name,
+                enrichment.rows,
+                enrichment.filled_cells.get(name, 0),
+                *((filler, None) if name in clipped else (None, filler)),
+                cleaned.rows,
+                *fences.get(name, (None, None)),
+                *clipped.get(name, (0, 0)),
+            )
+
+        rows = map(logged, [*cleaned.numeric, *enrichment.layout.features.texts])
+        return literal_table(self.stages.final.sparkSession, rows, CHANGES_SCHEMA).coalesce(1)
+
+
+def deduplicate(
     df: DataFrame, key: str, enrichment: Enrichment, work_dir: str | None = None
 ) -> Cleaning:
-    """Fill raw rows, keep the first of equal ones and clip those to their own fences.
-
-    The deduplication is the only shuffle of whole rows. Its result is stored and counted at once.
-    """
+    """Fill raw rows, store and count the first of equal ones, and find the fences of those."""
     distinct = cleaning.drop_duplicate_rows(enrichment.filled(df), key)
     store = partial(materialize, work_dir=work_dir)
-    deduplicated, counted = write_observed(distinct, store, {"rows": F.count("*")})
-    numeric = enrichment.layout.numeric
-    clip_bounds = iqr_bounds(deduplicated, numeric)
-    return Cleaning(
-        names=enrichment.layout.names,
-        numeric=numeric,
-        fillers=enrichment.fillers,
-        rows=counted["rows"],
-        clip_bounds=clip_bounds,
-        deduplicated=deduplicated,
-        clipped=winsorize(deduplicated, numeric, clip_bounds),
-    )
+    stored, counted = write_observed(distinct, store, {"rows": F.count("*")})
+    bounds = iqr_bounds(stored, enrichment.layout.numeric)
+    return Cleaning(enrichment, counted["rows"], stored, bounds)
 
 
 def clean_stages(
@@ -157,40 +238,13 @@ def clean_stages(
 ) -> Cleaning:
     """Enrich, fill, deduplicate and clip, in that order; see ``Layout.of`` for the options."""
     layout = Layout.of(df, key, measures, names)
-    bounds, modes = run_together(
+    rows, bounds, of_texts = run_together(
         df.sparkSession,
+        df.count,
         lambda: iqr_bounds(layout.with_numbers(df), layout.numeric),
-        lambda: cleaning.column_modes(df, layout.features.texts),
-    )
-    return deduplicate_and_clip(df, key, Enrichment(layout, bounds, modes), work_dir)
-
-
-def finish_stages(cleaned: Cleaning, key: str, also_rank: Sequence[Column] = ()) -> Stages:
-    """Add noisy copies of the first measures, the first one's band and the combined category.
-
-    The search for the band's edges also finds the quartiles of the values in ``also_rank``.
-    """
-    clipped, numeric, names = cleaned.clipped, cleaned.numeric, cleaned.names
-    values = [*columns(numeric[:1]), *also_rank]
-    ranked = clipped.select(*[value.alias(f"_{place}") for place, value in enumerate(values)])
-    noisy, found = run_together(
-        clipped.sparkSession,
-        lambda: features.add_noise(clipped, numeric[:NOISY_COLUMNS], key),
-        lambda: column_quantiles(ranked, ranked.columns, list(FIVE_NUMBERS.values())),
-    )
-    quartiles = [dict(zip(FIVE_NUMBERS, found.get(name, ()))) for name in ranked.columns]
-    banded = noisy
-    for first in numeric[:1]:
-        name, edges = unused_name(f"{first}_band", noisy.columns), quartiles[0].values()
-        banded = features.quantile_band(noisy, first, name, edges=list(edges))
-    return Stages(
-        **vars(cleaned),
-        categorical=roles.columns_by_role(banded, roles.CATEGORICAL, [key]),
-        quartiles=quartiles,
-        noisy=noisy,
-        banded=banded,
-        final=features.combine_categories(banded, [names.band, names.dominant], names.profile),
+        lambda: cleaning.modes_and_gaps(df, layout.features.texts),
     )
+    return deduplicate(df, key, Enrichment(layout, rows, bounds, *of_texts), work_dir)
 
 
 def prepare_table(
@@ -201,12 +255,18 @@ def prepare_table(
     measures: Sequence[str] | None = None,
     names: DerivedNames = DerivedNames(),
 ) -> DataFrame:
-    """Clean and enrich a table, or a CSV or Parquet path, into the table ``prepared``."""
+    """Clean and enrich a table, or a CSV or Parquet path, into the table ``prepared``.
+
+    ``column_uses`` tells what each column was taken for, and ``changes`` what was done to it.
+    """
     with workspace(spark) as work_dir:
         rejected = f"{output_dir}/rejected"
         table, key = read_keyed_table(spark, source, key, work_dir, rejected_path=rejected)
         cleaned = clean_stages(table, key, measures, names, work_dir)
-        return write_parquet_table(finish_stages(cleaned, key).final, f"{output_dir}/prepared")
+        prepared = Finishing(cleaned, key).write(f"{output_dir}/prepared")
+    uses = partial(roles.feature_table, table.drop(key), cleaned.enrichment.layout.features)
+    publish(spark, output_dir, csv={"column_uses": uses}, parquet={"changes": prepared.changes})
+    return prepared.stages.final
 
 
 def cleaning_effect(df: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from firstlook.plans.ingest import infer_csv_schema, ingest_csv
 from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_exports import export_group_report
-from firstlook.plans.table_preparation import prepare_table
+from firstlook.plans.table_preparation import CHANGES_SCHEMA, prepare_table
 from firstlook.queries import sql_parts as sql
 from firstlook.queries.datasets import (
     AGE_COLUMNS,
@@ -21,6 +21,7 @@ from firstlook.queries.datasets import (
 )
 from firstlook.scratch import new_folder
 from firstlook.sources.sinks import write_csv_table
+from firstlook.sources.tables import read_parquet
 
 CENSUS_CSV_TYPES = {
     **dict.fromkeys(CENSUS_CATEGORIES, "string"),
@@ -73,6 +74,14 @@ def population_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_table(spark, table, output_dir, ROW_KEY, ALL_AGE_COLUMNS, CENSUS_NAMES)
 
 
+def population_preparation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What preparing the sheet does to each column: the cells filled and clipped, and with what."""
+    table = load(spark, data_dir, "population")
+    output_dir = new_folder(spark, "census-preparation")
+    prepare_table(spark, table, output_dir, ROW_KEY, ALL_AGE_COLUMNS, CENSUS_NAMES)
+    return read_parquet(spark, f"{output_dir}/changes", CHANGES_SCHEMA)
+
+
 def population_apply_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw census files, scaled and coded as learned from the sheet."""
     output_dir = new_folder(spark, "census-delivery")
@@ -96,7 +105,7 @@ def population_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NUMERIC = [*ALL_AGE_COLUMNS, "total_population"]
-PREPARED_WITHOUT_NOISE_SQL = f"""
+_DEDUPLICATED = f"""
 WITH parsed AS (
     SELECT * REPLACE ({sql.NUMBER.format(c="age_65_up")} AS age_65_up) FROM {sql.FINITE_AGES}),
 enriched AS (
@@ -108,12 +117,30 @@ filled AS (
     SELECT * REPLACE ({sql.each("coalesce({c}, median({c}) OVER ()) AS {c}", ALL_AGE_COLUMNS)},
                       {sql.each("coalesce({c}, " + sql.MODE + ") AS {c}", CENSUS_CATEGORIES)})
     FROM enriched),
-deduplicated AS (SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM filled GROUP BY ALL),
+deduplicated AS (SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM filled GROUP BY ALL)"""
+
+PREPARED_WITHOUT_NOISE_SQL = f"""{_DEDUPLICATED},
 clipped AS (SELECT * REPLACE ({sql.each(sql.CLIPPED + " AS {c}", _NUMERIC)}) FROM deduplicated)
 SELECT *, {sql.quartile_band("age_0_14", "undefined")} AS age_0_14_band,
        population_band || ' / ' || dominant_age_group AS demographic_profile
 FROM clipped"""
 
+_FILLED_MEASURE = """SELECT '{c}' AS column_name, if(count({c}) > 0, count(*) - count({c}), 0)
+    AS filled, median({c}) AS fill_number, NULL::VARCHAR AS fill_text FROM enriched"""
+_FILLED_TEXT = f"SELECT '{{c}}', count(*) - count({{c}}), NULL, {sql.MODE} FROM population"
+_KEPT_VALUES = sql.stacked("SELECT '{c}' AS column_name, {c} AS value FROM deduplicated", _NUMERIC)
+PREPARATION_CHANGES_SQL = f"""{_DEDUPLICATED},
+filling AS (
+    {sql.stacked(_FILLED_MEASURE, ALL_AGE_COLUMNS)}
+    UNION ALL SELECT 'total_population', 0, NULL, NULL
+    UNION ALL {sql.stacked(_FILLED_TEXT, CENSUS_CATEGORIES)})
+SELECT column_name, (SELECT count(*) FROM population) AS rows_before, filling.filled, fill_number,
+       fill_text, (SELECT count(*) FROM deduplicated) AS rows_after, lower_fence, upper_fence,
+       count(*) FILTER (value < lower_fence) AS raised,
+       count(*) FILTER (value > upper_fence) AS lowered
+FROM filling LEFT JOIN ({sql.with_fences(_KEPT_VALUES, "column_name")}) USING (column_name)
+GROUP BY column_name, filling.filled, fill_number, fill_text, lower_fence, upper_fence"""
+
 ANALYSIS_SUMMARY_SQL = f"""
 WITH prepared AS (
     SELECT *, {sql.each("coalesce({c}, 0)", _NUMERIC, " + ")} AS feature_sum

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from firstlook.operators.chart_points import ChartPoints
 from firstlook.operators.identifiers import names_an_identifier
 from firstlook.operators.tallies import ValueTally
 from firstlook.plans.table_analysis import analyse_table
-from firstlook.plans.table_preparation import prepare_table
+from firstlook.plans.table_preparation import Finishing, clean_stages, prepare_table
 from firstlook.queries.datasets import AGE_COLUMNS, ALL_AGE_COLUMNS, CENSUS_CATEGORIES, load
-from firstlook.scratch import materialize
+from firstlook.scratch import literal_table, materialize
 from firstlook.session import run_together
 from firstlook.sources.sinks import read_written_csv, write_csv_table
 from tests.support import assert_rows, counting_reads, csv_records, json_objects, rows
@@ -63,6 +64,51 @@ def test_values_decide_doubtful_names(trade):
     ]
 
 
+def test_keys_may_be_decimals_or_floats_but_never_fractions(spark):
+    table = spark.range(600).selectExpr(
+        "CAST(id * id AS decimal(38, 0)) AS account_id",
+        "CASE id % 9 WHEN 0 THEN double('nan') WHEN 1 THEN NULL ELSE id * id END AS user_id",
+        "float(id + 1) AS `No.`",
+        "id + 4000000000000000000 AS warehousekey",
+        "if(id = 599, 0.5D, id) AS pipe_id",
+        "CAST(id / 4 AS decimal(9, 2)) AS mach_number",
+        "1e300 * id AS avogadro_number",
+        "double(id) AS Turkey",
+    )
+    found = roles.find_features(table)
+    assert found.identifiers == table.columns[:4] and found.measures == table.columns[4:]
+    assert list(found.reasons.values()) == ["name", "name", "values", "values"]
+
+
+def test_the_log_of_changes_tells_what_became_of_every_cell(spark, tmp_path):
+    sizes = [-500.0, 10.0, 11.0, None, 12.0, 13.0, 14.0, float("inf"), 900.0, 10.0]
+    towns = ["a", "b", None, "a", "c", "a", None, "d", "a", "b"]
+    schema = "row_id long, size double, town string, blank double"
+    table = literal_table(spark, zip(range(10), sizes, towns, [None] * 10), schema)
+    prepared = prepare_table(spark, table, str(tmp_path)).orderBy("row_id")
+    assert [row.size for row in prepared.collect()] == [8, 10, 11, 11.5, 12, 13, 14, 11.5, 16]
+    assert rows(spark.read.parquet(f"{tmp_path}/changes")) == [
+        ("size", 10, 2, 11.5, None, 9, 8.0, 16.0, 1, 1),
+        ("blank", 10, 0, None, None, 9, None, None, 0, 0),
+        ("row_total", 10, 0, None, None, 9, -19.5, 32.5, 1, 1),
+        ("town", 10, 2, None, "a", 9, None, None, 0, 0),
+    ]
+    uses = [row["used_as"] for row in csv_records(tmp_path / "column_uses")]
+    assert uses == ["measure", "category", "measure"]
+
+
+def test_clipped_cells_are_counted_by_the_write_itself(spark, data_dir, tmp_path):
+    cleaned = clean_stages(load(spark, data_dir, "population"), "row_id", AGE_COLUMNS)
+    watched, reads = counting_reads(cleaned.deduplicated)
+    finishing = Finishing(replace(cleaned, deduplicated=watched), "row_id")
+    before = reads.value
+    changes = finishing.write(f"{tmp_path}/prepared").changes().dropna(subset="lower_fence")
+    expected = outliers.outlier_summary(cleaned.deduplicated, cleaned.numeric)
+    clipped = changes.selectExpr("column_name", "raised + lowered")
+    assert_rows(clipped, expected.select("column_name", "outliers"))
+    assert reads.value - before == cleaned.rows
+
+
 def test_text_becomes_a_measure_unless_it_is_named_like_a_code(spark):
     table = spark.range(9).selectExpr("string(id) AS zip_code", "string(id) AS size", "id AS area")
     found = roles.find_features(table)
@@ -112,7 +158,10 @@ def test_the_shared_passes_write_what_the_operators_give(spark, request, tmp_pat
     enriched = features.derive_categories(parsed, ALL_AGE_COLUMNS)
     numeric, prepared = [*ALL_AGE_COLUMNS, "row_total"], spark.read.parquet(f"{tmp_path}/prepared")
     plotted = [*numeric, "age_0_14_noisy", "age_15_24_noisy"]
+    filled = cleaning.impute(enriched, ALL_AGE_COLUMNS, CENSUS_CATEGORIES)
+    deduplicated = materialize(cleaning.drop_duplicate_rows(filled, key))
     reports = {
+        "outliers": lambda: outliers.outlier_summary(deduplicated, numeric).where("n > 0"),
         "column_types": lambda: profile.missing_report(table.drop(key)),
         "missing_values": lambda: profile.missing_report(enriched.drop(key)),
         "feature_description": lambda: profile.feature_description(enriched, key),
