@@ -68,19 +68,26 @@ def compare_in_blocks(
     query_blocks = max(query_blocks, math.ceil(context.defaultParallelism / row_blocks))
     tasks = min(query_blocks * row_blocks, max(shuffle_partitions(rows), query_blocks, row_blocks))
 
-    def in_tiles(df: DataFrame, blocks: int, step: int, others: int, other_step: int):
+    def in_tiles(df: DataFrame, side: str, blocks: int, step: int, others: int, other_step: int):
         first = F.pmod(F.xxhash64("key"), F.lit(blocks)) * step
         tiles = F.sequence(first, first + (others - 1) * other_step, F.lit(other_step))
-        tiled = df.withColumn("_tile", F.explode(tiles))
-        tiled = tiled.withColumn("_task", (F.col("_tile") % tasks).cast("int"))
-        return tiled.repartitionById(tasks, F.col("_task")).groupBy("_task", "_tile")
-
-    def compare_tile(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        asked, listed = (side.drop_columns(["_tile", "_task"]) for side in (asked, listed))
-        arrow_schema = to_arrow_schema(schema)
-        found = _compared(compare, asked, listed.to_batches() if listed.num_rows else [])
-        return pa.Table.from_batches((batch.cast(arrow_schema) for batch in found), arrow_schema)
-
-    asked = in_tiles(queries, query_blocks, 1, row_blocks, query_blocks)
-    listed = in_tiles(rows, row_blocks, query_blocks, query_blocks, 1)
-    return asked.cogroup(listed).applyInArrow(compare_tile, schema)
+        return df.select(F.struct("*").alias(side), F.explode(tiles).alias("tile"))
+
+    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Both blocks are held, but not what they yield, which may be a row for every pair."""
+        tile, arrow_schema = pa.Table.from_batches(batches), to_arrow_schema(schema)
+        asked, listed = (tile[side].drop_null() for side in ("query", "row"))
+        if len(asked) and len(listed):
+            asked, listed = map(pa.Table.from_struct_array, (asked, listed))
+            for batch in _compared(compare, asked, listed.to_batches()):
+                yield batch.cast(arrow_schema)
+
+    asked = in_tiles(queries, "query", query_blocks, 1, row_blocks, query_blocks)
+    listed = in_tiles(rows, "row", row_blocks, query_blocks, query_blocks, 1)
+    return (
+        asked.unionByName(listed, allowMissingColumns=True)
+        .withColumn("task", (F.col("tile") % tasks).cast("int"))
+        .repartitionById(tasks, F.col("task"))
+        .groupBy("task", "tile")
+        .applyInArrow(compare_tile, schema)
+    )
