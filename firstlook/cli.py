@@ -17,6 +17,7 @@ from firstlook.plans.health_screen import map_dropouts, screen_health
 from firstlook.plans.image_analysis import analyse_images, audit_labels
 from firstlook.plans.learned_preparation import learn_preparation, prepare_delivery
 from firstlook.plans.query_log import analyse_query_log
+from firstlook.plans.search_index import build_index, search_index
 from firstlook.plans.table_analysis import analyse_table
 from firstlook.plans.table_preparation import prepare_table
 from firstlook.plans.vibration_analysis import analyse_vibration
@@ -98,6 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--log", required=True, help="table with a row for every search")
     options.add_argument("--text", default="text", help="column of the log with the search text")
     options.add_argument("-k", type=int, default=5, help="documents to list for each text")
+    options = command("index", build_index)
+    options.add_argument("--key", default="doc_id", help="unique column that names a document")
+    options.add_argument("--text", default="text", help="column with the document's text")
+    options = command("search", search_index)
+    options.add_argument("--index-dir", required=True, help="output folder of the index job")
+    options.add_argument("--key", default="query_id", help="unique column that names a search")
+    options.add_argument("--text", default="query_text", help="column with the search text")
+    options.add_argument("-k", type=int, default=5, help="documents to list for each text")
     options = command("emails", analyse_emails, keyed=True)
     options.add_argument("--name", default="email_no", help="column that names an email")
     options.add_argument("--label", default="prediction", help="column with 1 for spam, 0 for ham")

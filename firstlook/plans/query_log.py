@@ -33,7 +33,8 @@ def analyse_query_log(
     """Score documents ``(doc_id, text)`` against every text of a search log.
 
     Writes ``query_scores``, which is returned, with the ``score_summary`` of each different text,
-    and ``best_documents`` with its ``k`` closest ones. The log plays no part in the TF-IDF model.
+    ``best_documents`` with its ``k`` closest ones, and ``close_documents`` with all its close
+    matches. The log plays no part in the TF-IDF model.
     """
     docs, log = read_table(spark, source), read_table(spark, log)
     require_columns(docs, ["doc_id", "text"])
@@ -54,5 +55,8 @@ def analyse_query_log(
             "best_documents": lambda: search.search_top_k(
                 queries, vectors, "query_text", "doc_id", k=k, work_dir=work_dir
             ),
+            "close_documents": lambda: search.close_scores(
+                queries, vectors, "query_text", "doc_id", work_dir=work_dir
+            ),
         }
         return publish(spark, output_dir, parquet=results)["query_scores"]

@@ -24,6 +24,7 @@ STATEMENTS = [
     (census_jobs.population_csv_export, census_jobs.CSV_EXPORT_SQL),
     (census_jobs.population_json_report, census_jobs.TERRITORY_REPORT_SQL),
     (census_jobs.population_analysis, census_jobs.ANALYSIS_SUMMARY_SQL),
+    (census_jobs.population_preparation_changes, census_jobs.PREPARATION_CHANGES_SQL),
     (census_profile.population_preview, census_profile.PREVIEW_SQL),
     (census_profile.population_column_roles, census_profile.COLUMN_ROLES_SQL),
     (census_profile.population_missing_report, census_profile.MISSING_REPORT_SQL),
@@ -95,6 +96,8 @@ STATEMENTS = [
     (documents.document_search, documents.SEARCH_SQL),
     (documents.document_query_scores, documents.QUERY_SCORES_SQL),
     (documents.document_query_search, documents.QUERY_SEARCH_SQL),
+    (documents.document_close_matches, documents.CLOSE_MATCHES_SQL),
+    (documents.document_index_search, documents.INDEX_SEARCH_SQL),
     (documents.document_analysis, documents.ANALYSIS_SUMMARY_SQL),
     (vibration.signal_health_screen, vibration.HEALTH_SCREEN_SQL),
     (vibration.signal_dropouts, vibration.DROPOUTS_SQL),

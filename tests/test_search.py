@@ -143,6 +143,32 @@ def test_the_products_of_a_word_that_all_share_are_spread_over_the_tasks(spark,
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def pairs_from(scores: np.ndarray, close: float) -> list[tuple]:
+    pairs = np.argwhere(scores.round(9) >= close).tolist()
+    return [(query, doc, float(scores[query, doc])) for query, doc in pairs]
+
+
+@pytest.mark.usefixtures("however_cut")
+@pytest.mark.parametrize("close", [0.5, 1.0])
+def test_close_scores_list_every_copy_however_the_work_is_cut(spark, monkeypatch, close):
+    monkeypatch.setattr(search, "_PAIRS_AT_ONCE", 500)
+    case = crowded_case(spark, 1001)
+    found = search.close_scores(case.queries, case.docs, "query", "doc", close=close)
+    assert_rows(found, pairs_from(case.scores, close))
+
+
+def test_close_scores_leave_most_pairs_unscored(spark):
+    random, rates = np.random.default_rng(3), 1 / np.arange(1, 501)
+    counts = random.poisson(rates, (60, 500)), random.poisson(4 * rates, (2000, 500))
+    case, effort = case_of(spark, *counts), search.effort_counters(spark)
+    found = search.close_scores(case.queries, case.docs, "query", "doc", effort=effort)
+    expected = pairs_from(case.scores, 0.5)
+    assert_rows(found, expected)
+    assert 0 < len(expected) <= effort["scored"].value < 0.1 * np.count_nonzero(case.scores)
+    with pytest.raises(ValueError, match="above 0"):
+        search.close_scores(case.queries, case.docs, "query", "doc", close=0)
+
+
 @pytest.mark.usefixtures("however_cut")
 def test_summaries_match_brute_force_however_the_work_is_cut(spark):
     case = crowded_case(spark, 1001)
@@ -156,6 +182,7 @@ def test_summaries_match_brute_force_however_the_work_is_cut(spark):
 def test_a_score_of_one_half_is_close_whatever_its_last_bit(spark):
     case = case_of(spark, np.array([[1, 1, 0]]), np.array([[1, 0, 1], [0, 1, 1], [1, 1, 0]]))
     assert_rows(search.score_summary(case.queries, case.docs, "doc"), [(0, 2, 3, 3, 2 / 3, 1.0)])
+    assert search.close_scores(case.queries, case.docs, "query", "doc").count() == 3
 
 
 @pytest.mark.usefixtures("however_cut")
@@ -168,6 +195,7 @@ def test_no_vocabulary_no_documents_or_no_queries(spark):
     for sides in ((queries, docs.limit(0)), (queries.limit(0), docs)):
         assert rows(search.search_top_k(*sides, "query", "doc")) == []
         assert rows(search.cosine_scores(*sides, "query", "doc")) == []
+        assert rows(search.close_scores(*sides, "query", "doc")) == []
 
 
 def test_the_query_log_job_writes_scores_and_hits_that_agree(spark, awkward_dir, tmp_path):
@@ -179,3 +207,5 @@ def test_the_query_log_job_writes_scores_and_hits_that_agree(spark, awkward_dir,
     assert dict(rows(scores.select("query_text", "asked"))) == asked and hits.count() == 12
     best = hits.where("rank = 1").select("query_text", "score")
     assert_rows(scores.select("query_text", "best_score"), best)
+    close = spark.read.parquet(f"{tmp_path}/close_documents").groupBy("query_text").count()
+    assert_rows(scores.where("close_matches > 0").select("query_text", "close_matches"), close)
