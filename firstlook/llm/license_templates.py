@@ -15,6 +15,10 @@ _CONDITIONS = {
     "SA": ("ShareAlike", "Share Alike"),
 }
 _SHORT_FORMS = ("under {}", "under the {}", "License: {}", "Identifier: {}", "{} licensed")
+_DEDICATIONS = (
+    *("This work is in", "This file is in", "is in", "are in", "It's in"),
+    *("Dedicated to", "Released to", "Released into", "Placed in", "Placed into", "Put into"),
+)
 _PURPOSES = ("non-commercial", "non-commercial research", "research", "personal", "educational")
 
 
@@ -57,13 +61,15 @@ def _gnu(name: str, full_names: tuple[str, ...], versions: tuple[str, ...]) -> F
 
 
 def _creative_commons(code: str, terms: str) -> Family:
-    spellings = itertools.product(*(_CONDITIONS[part] for part in code.split("-")))
+    conditions = itertools.product(*(_CONDITIONS[part] for part in code.split("-")))
+    spellings = ["-".join(chosen) for chosen in conditions]
     forms = (
         f"CC {code}",
-        *(f"Creative Commons {'-'.join(conditions)}" for conditions in spellings),
+        *(f"Creative Commons {spelled}" for spelled in spellings),
         f"creativecommons.org/licenses/{code.lower()}",
     )
     titles = [f"{form} {end}" for form in forms for end in ("2.0", "2.5", "3.0", "4.0", "license")]
+    titles += [f"{one} {end}" for one in spellings for end in ("3.0 Unported", "4.0 International")]
     # "CC BY" alone also occurs in everyday sentences.
     bare_code = () if code == "BY" else (f"CC {code}",)
     return Family(f"CC-{code}", terms, (*titles, *bare_code))
@@ -134,7 +140,15 @@ FAMILIES = (
         ),
         ("ISC",),
     ),
-    Family("Boost", "permissive", ("Boost Software License", "BSL-1.0")),
+    Family(
+        "Boost",
+        "permissive",
+        ("Boost Software License", "BSL-1.0"),
+        (
+            "Permission is hereby granted, free of charge, to any person or organization obtaining"
+            " a copy of the software and accompanying documentation covered by this license.",
+        ),
+    ),
     _gnu("GPL", ("GNU General Public License",), ("1.0", "2.0", "3.0")),
     _gnu(
         "LGPL",
@@ -166,8 +180,7 @@ FAMILIES = (
         ("CC0", "CC0 1.0 Universal", "Unlicense", "Creative Commons Zero"),
         (
             "This is free and unencumbered software released into the public domain.",
-            *(f"{work} is in the public domain." for work in ("This work", "This file")),
-            *(f"{put} the public domain." for put in ("Dedicated to", "Placed in")),
+            *(f"{given} the public domain." for given in _DEDICATIONS),
             "creativecommons.org/publicdomain/zero",
         ),
     ),

@@ -66,6 +66,7 @@ WORDINGS = Wordings(
         f"Permission is granted to {_VERBS} {_IT} {_UNDER} @ {{|or any later version}}.",
         f"{_WORK} {{uses|carries|is covered by}} the @.",
         "{Choose|Use|You may use it under} either the @ or{| at your option}",
+        f"Permission to {_VERBS} {_IT} {{|and its documentation}} {_UNDER} @ is hereby granted.",
     ),
     mentions=(
         f"{_WORK} {_IS_NOT} {_GIVEN} {_UNDER} @.",
@@ -115,6 +116,7 @@ WORDINGS = Wordings(
         f"{_WORK} {_IS_NOT} {{in|dedicated to}} the public domain.",
         "You {may|can|may not} {use|copy} {it|this file|this software|the stairs} {at home|}.",
         "{The facts|The rumours|Old songs} {entered|came into|were already in} the public domain.",
+        "{The facts are|The names are|That news is} in the public domain {now|already}.",
         "Mozilla and Eclipse released new versions of their software.",
         "{Personal|Non-commercial} {use of cars|radio|research} {is growing|has only begun}.",
     ),
@@ -167,11 +169,14 @@ def examples(
     legal_words = [word for word in legal_words if word.islower()]
     ordinary_words = " ".join(ordinary).split() or legal_words
 
+    def stretch(length: int) -> str:
+        start = draws.randrange(len(ordinary_words))
+        return " ".join(ordinary_words[start : start + length])
+
     def filler() -> str:
-        length, start = draws.choice([3, 10, 25]), draws.randrange(len(ordinary_words))
-        stretch = " ".join(ordinary_words[start : start + length])
+        length = draws.choice([3, 10, 25])
         jumble = " ".join(draws.choices(legal_words, k=length))
-        return draws.choice([stretch, jumble, one_of(_COMPANIONS)])
+        return draws.choice([stretch(length), jumble, one_of(_COMPANIONS)])
 
     # Each filler recurs beside many labels, so that none can be learned by heart.
     fillers = [filler() for _ in range(5 * rounds)]
@@ -180,6 +185,8 @@ def examples(
         before, after = (draws.choices(fillers, k=draws.choice([0, 0, 0, 1, 2])) for _ in "ab")
         return " ".join([*before, sentence, *after])
 
+    # Ordinary words mostly stand beside grants below, so each filler is also shown alone.
+    yield from ((alone, set()) for alone in fillers)
     for turn in range(rounds):
         for number, family in enumerate(families):
             yield family.templates[turn % len(family.templates)], {number, GRANTS}
@@ -198,3 +205,4 @@ def examples(
             yield one_of(wordings.lookalikes), set()
             yield in_context(draws.choice(fillers)), set()
             yield draws.choice(draws.choice(fillers).split()), set()
+            yield stretch(draws.choice([10, 25, 60])), set()
