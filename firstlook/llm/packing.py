@@ -29,7 +29,6 @@ from firstlook.scratch import materialize
 
 # The plan has a few entries for each possible length, so this also bounds the plan.
 MAX_CAPACITY = 2**17
-_ENCODED_BYTES = 8 * 2**20
 # The ids of short and of full pieces go separate ways, so they are stored in separate columns.
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary, full: binary>>"
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length")
@@ -161,7 +160,7 @@ def pack_documents(
         return lambda texts: [_cut(tokenizer.ids(texts), ending, capacity)]
 
     texts = docs.select(column(key).alias("doc_id"), whole_text(text).alias("text"))
-    cut = map_column(texts, F.col("text"), ["doc_id"], _PIECES, make_kernel, _ENCODED_BYTES)
+    cut = map_column(texts, F.col("text"), ["doc_id"], _PIECES, make_kernel)
     pieces = cut.select("doc_id", F.inline("pieces"))
     pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
     return Packing(_pack(pieces, capacity), ending.dtype)
