@@ -61,6 +61,9 @@ class JsonTokenizer:
         marks = set(string.punctuation).difference(in_special_strings)
         self._is_mark = bytes(chr(code) in marks for code in range(256))
         merges = self.model.model
+        # The library never frees a model's word cache, so each task would leave some 30 MB behind.
+        if hasattr(merges, "_resize_cache"):
+            merges._resize_cache(0)
         self._merges_many = isinstance(merges, tokenizers.models.BPE) and not (
             merges.ignore_merges or merges.continuing_subword_prefix or merges.end_of_word_suffix
         )

@@ -9,6 +9,7 @@ import struct
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firstlook.llm import max_plus, queries, sentence_pieces
 from firstlook.llm.token_counts import count_tokens
+from firstlook.llm.tokenizing import JsonTokenizer
 from firstlook.scratch import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows, stored
@@ -140,3 +142,15 @@ def test_the_queries_agree_with_the_libraries(spark, data_dir):
 
 def test_no_documents_give_no_counts(spark):
     assert rows(count_tokens(documents(spark, []), queries.BYTE_TOKENIZER)) == []
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="needs Linux's memory figures")
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run():
+    file = Path(os.environ["TOKENIZER_DIR"], queries.BYTE_TOKENIZER).read_bytes()
+    draws, resident = random.Random(1), []
+    words = ("".join(draws.choices("aeiklmnorstu", k=9)) for _ in range(80_000))
+    texts = pa.array([" ".join(words)])
+    for _ in range(8):
+        JsonTokenizer(file).count(texts)
+        resident.append(int(Path("/proc/self/statm").read_text().split()[1]))
+    assert (resident[-1] - resident[2]) * os.sysconf("SC_PAGE_SIZE") < 60 * 2**20
