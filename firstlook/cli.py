@@ -99,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--log", required=True, help="table with a row for every search")
     options.add_argument("--text", default="text", help="column of the log with the search text")
     options.add_argument("-k", type=int, default=5, help="documents to list for each text")
+    options.add_argument("--min-score", type=float, help="also list all pairs that reach this")
     options = command("index", build_index)
     options.add_argument("--key", default="doc_id", help="unique column that names a document")
     options.add_argument("--text", default="text", help="column with the document's text")

@@ -29,12 +29,13 @@ def analyse_query_log(
     log: DataFrame | str,
     text: str = "text",
     k: int = 5,
+    min_score: float | None = None,
 ) -> DataFrame:
     """Score documents ``(doc_id, text)`` against every text of a search log.
 
     Writes ``query_scores``, which is returned, with the ``score_summary`` of each different text,
-    ``best_documents`` with its ``k`` closest ones, and ``close_documents`` with all its close
-    matches. The log plays no part in the TF-IDF model.
+    and ``best_documents`` with its ``k`` closest ones. Given a ``min_score``, ``matches`` lists all
+    that reach it; a low one can match a good part of all pairs. The log plays no part in the model.
     """
     docs, log = read_table(spark, source), read_table(spark, log)
     require_columns(docs, ["doc_id", "text"])
@@ -55,8 +56,9 @@ def analyse_query_log(
             "best_documents": lambda: search.search_top_k(
                 queries, vectors, "query_text", "doc_id", k=k, work_dir=work_dir
             ),
-            "close_documents": lambda: search.close_scores(
-                queries, vectors, "query_text", "doc_id", work_dir=work_dir
-            ),
         }
+        if min_score is not None:
+            results["matches"] = lambda: search.close_scores(
+                queries, vectors, "query_text", "doc_id", close=min_score, work_dir=work_dir
+            )
         return publish(spark, output_dir, parquet=results)["query_scores"]

@@ -96,7 +96,7 @@ STATEMENTS = [
     (documents.document_search, documents.SEARCH_SQL),
     (documents.document_query_scores, documents.QUERY_SCORES_SQL),
     (documents.document_query_search, documents.QUERY_SEARCH_SQL),
-    (documents.document_close_matches, documents.CLOSE_MATCHES_SQL),
+    (documents.document_strong_matches, documents.STRONG_MATCHES_SQL),
     (documents.document_index_search, documents.INDEX_SEARCH_SQL),
     (documents.document_analysis, documents.ANALYSIS_SUMMARY_SQL),
     (vibration.signal_health_screen, vibration.HEALTH_SCREEN_SQL),

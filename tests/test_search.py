@@ -77,6 +77,26 @@ def test_search_matches_brute_force_however_the_work_is_cut(spark, asked):
     assert_rows(search.search_top_k(case.queries, case.docs, "query", "doc"), best_of(case.scores))
 
 
+def batch(matrix: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    places = [np.flatnonzero(matrix[key]) for key in keys]
+    weights = [matrix[key, own] for key, own in zip(keys, places)]
+    return pa.record_batch({"key": keys, "doc": keys, "places": places, "weights": weights})
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_pruning_loses_no_document_that_reaches_the_floor(seed):
+    random = np.random.default_rng(seed)
+    rates = (1 + seed) / np.arange(1, 121) ** random.uniform(0.7, 1.5)
+    docs, queries = (unit(random.poisson(rates, (count, 120))) for count in (3000, 30))
+    index = inverted_index.InvertedIndex(batch(docs, np.arange(3000)))
+    for query, scores in zip(index.queries(batch(queries, np.arange(30))), queries @ docs.T):
+        for k, floor in [(None, 0.3), (None, 0.7), (None, 0.95), (3, -np.inf), (50, 0.6)]:
+            found, found_scores = index.best(query, k, floor)
+            lowest = max(floor, np.sort(scores)[-k] if k else 0, 1e-6)
+            assert set(np.flatnonzero(scores >= lowest)) <= set(found)
+            assert np.allclose(found_scores, scores[found], rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("k", [1, 5, 40])
 @pytest.mark.parametrize("postings", [7, 900, 10**6])
 def test_floors_carried_between_segments_lose_no_tie(monkeypatch, postings, k):
@@ -84,12 +104,6 @@ def test_floors_carried_between_segments_lose_no_tie(monkeypatch, postings, k):
     random = np.random.default_rng(k)
     rates = 1.5 / np.arange(1, 31) ** 1.5
     docs, queries = (unit(random.poisson(rates, (count, 30))) for count in (900, 40))
-
-    def batch(matrix: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        places = [np.flatnonzero(matrix[key]) for key in keys]
-        weights = [matrix[key, own] for key, own in zip(keys, places)]
-        return pa.record_batch({"key": keys, "doc": keys, "places": places, "weights": weights})
-
     batches = [batch(docs, keys) for keys in np.array_split(random.permutation(900), 4)]
     found = search._best_matches(k, {}, batch(queries, np.arange(40)), batches)
     scores = np.full((40, 900), -1.0)
@@ -200,12 +214,12 @@ def test_no_vocabulary_no_documents_or_no_queries(spark):
 
 def test_the_query_log_job_writes_scores_and_hits_that_agree(spark, awkward_dir, tmp_path):
     docs, log = (f"{awkward_dir}/{name}.parquet" for name in ("documents", "conversations"))
-    cli.main(["query-log", docs, str(tmp_path), "--log", log, "-k", "2"])
+    cli.main(["query-log", docs, str(tmp_path), "--log", log, "-k", "2", "--min-score", "0.5"])
     scores = spark.read.parquet(f"{tmp_path}/query_scores")
     hits = spark.read.parquet(f"{tmp_path}/best_documents")
     asked = {"bb aa": 2, "BB aa ": 1, "": 1, "zz": 1, "ÉTÉ": 1, "aa": 2}
     assert dict(rows(scores.select("query_text", "asked"))) == asked and hits.count() == 12
     best = hits.where("rank = 1").select("query_text", "score")
     assert_rows(scores.select("query_text", "best_score"), best)
-    close = spark.read.parquet(f"{tmp_path}/close_documents").groupBy("query_text").count()
+    close = spark.read.parquet(f"{tmp_path}/matches").groupBy("query_text").count()
     assert_rows(scores.where("close_matches > 0").select("query_text", "close_matches"), close)
