@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from firstlook import query_blocks, scratch
 from firstlook.operators import search
 from tests.support import assert_rows, rows
-from tests.test_search import batch, best_of, unit
+from tests.test_search import batch, best_of, pairs_from, unit
 
 
 def random_vectors(count: int, terms: int, rate: float = 0.5) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -52,3 +52,11 @@ def test_every_query_meets_every_row_once_although_some_blocks_are_empty(spark,
     schema = StructType.fromDDL("query long, row long")
     found = query_blocks.compare_in_blocks(queries, listed, pairs, schema, F.lit(2), F.lit(4))
     assert sorted(rows(found)) == [(query, row) for query in range(5) for row in range(9)]
+
+
+def test_a_query_with_very_many_close_matches_hands_them_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(search, "_PAIRS_AT_ONCE", 100)
+    (asked, queries), (listed, docs) = random_vectors(4, 3, 2), random_vectors(900, 3, 2)
+    found = list(search._close_pairs(0.75, {}, queries, [docs]))
+    assert max(map(len, found)) <= 100
+    assert_rows(rows(pa.Table.from_batches(found)), pairs_from(asked @ listed.T, 0.75))
