@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlook import query_blocks, scratch
-from firstlook.operators import search
+from firstlook.operators import inverted_index, search
 from tests.support import assert_rows, rows
 from tests.test_search import batch, best_of, pairs_from, unit
 
@@ -18,6 +21,16 @@ def random_vectors(count: int, terms: int, rate: float = 0.5) -> tuple[np.ndarra
     return matrix, batch(matrix, np.arange(count))
 
 
+def peak_bytes(results: Iterator[pa.RecordBatch]) -> int:
+    """The most that Python and NumPy hold while the results are made."""
+    tracemalloc.start()
+    try:
+        assert sum(map(len, results))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_best_matches_of_many_queries_leave_in_small_batches(monkeypatch):
     monkeypatch.setattr(search, "_PAIRS_AT_ONCE", 100)
     (asked, queries), (listed, docs) = random_vectors(310, 12), random_vectors(50, 12)
@@ -60,3 +73,10 @@ def test_a_query_with_very_many_close_matches_hands_them_on_in_small_batches(mon
     found = list(search._close_pairs(0.75, {}, queries, [docs]))
     assert max(map(len, found)) <= 100
     assert_rows(rows(pa.Table.from_batches(found)), pairs_from(asked @ listed.T, 0.75))
+
+
+def test_summaries_hold_one_index_at_a_time(monkeypatch):
+    (_, queries), (_, docs) = random_vectors(3, 100), random_vectors(2000, 100)
+    monkeypatch.setattr(inverted_index, "SEGMENT_POSTINGS", len(docs["places"].values) + len(docs))
+    _, one, many = (peak_bytes(search._summaries(0.5, queries, [docs] * n)) for n in (1, 1, 4))
+    assert many < 1.2 * one
