@@ -6,15 +6,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from firstlook.functions.columns import column, columns, unused_name
 from firstlook.functions.numbers import double, is_floating, measure, nan_as_null
 from firstlook.lookups import Lookup
 from firstlook.operators.categories import category_counts
 from firstlook.operators.quantiles import column_medians
+from firstlook.scratch import materialize
 from firstlook.session import run_together
 
 UNKNOWN_CATEGORY = "unknown"
+# Repeated hashes are marked in a broadcast bitmap of this many bits, whatever the table's size.
+REPEAT_BITS = 2**25
 
 
 def modes_and_gaps(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str], dict[str, int]]:
@@ -88,6 +92,44 @@ def drop_duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     return restored.select(*columns(df.columns))
 
 
+def _row_hash(df: DataFrame, key: str) -> Column:
+    """A hash that equal rows share. Nested values and collated text might not, and are left out."""
+    hashed = [
+        nan_as_null(field)
+        for field in df.schema
+        if field.name != key
+        and isinstance(field.dataType, AtomicType)
+        and (not isinstance(field.dataType, StringType) or field.dataType == StringType())
+    ]
+    return F.xxhash64(F.lit(0), *hashed)
+
+
+def store_distinct_rows(df: DataFrame, key: str, work_dir: str | None = None) -> DataFrame:
+    """The stored result of ``drop_duplicate_rows``, shuffling only rows that may have a copy.
+
+    ``df`` is read once. A row whose hash no other has stays where it is stored. The others, and
+    any that share their bit of the bitmap by chance, are compared by value.
+    """
+    row_hash, bit = _row_hash(df, key), unused_name("bit", df.columns)
+    rows = df.select(column(key), *_content(df, key)).select(*columns(df.columns))
+    rows = materialize(rows.withColumn(bit, F.pmod(row_hash, REPEAT_BITS).cast("int")), work_dir)
+    # A row without a key is never passed through unseen.
+    weight = F.when(column(key).isNull(), 2).otherwise(1)
+    repeated = rows.groupBy(row_hash.alias("hash")).agg(F.sum(weight).alias("n")).where("n > 1")
+    bitmap = (
+        repeated.select(F.pmod("hash", REPEAT_BITS).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+    )
+    bitmap = F.broadcast(materialize(bitmap, work_dir))
+    if bitmap.isEmpty():
+        return rows.drop(bit)
+    in_word = F.shiftright(rows[bit], 6) == bitmap["word"]
+    is_marked = in_word & (F.getbit(bitmap["bits"], rows[bit] % 64) == 1)
+    single, marked = (rows.join(bitmap, is_marked, how).drop(bit) for how in ("anti", "semi"))
+    return single.union(materialize(drop_duplicate_rows(marked, key), work_dir))
+
+
 def with_first_copy(
     df: DataFrame, key: str, cols: Sequence[str], work_dir: str | None = None
 ) -> DataFrame:

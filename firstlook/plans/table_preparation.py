@@ -1,8 +1,9 @@
 """From a raw table to the cleaned, enriched table that modelling starts from.
 
 Statistics fix two sets of row-by-row steps, ``Enrichment`` and ``Finishing``, and the
-deduplication between them is the only shuffle of whole rows. What the steps changed is counted in
-the passes that gather those statistics and observed on the writes, so the log costs no scan.
+deduplication between them shuffles only rows that may have a copy. What the steps changed is
+counted in the passes that gather those statistics and observed on the writes, so the log costs no
+scan.
 """
 
 from __future__ import annotations
@@ -222,11 +223,11 @@ def deduplicate(
     df: DataFrame, key: str, enrichment: Enrichment, work_dir: str | None = None
 ) -> Cleaning:
     """Fill raw rows, store and count the first of equal ones, and find the fences of those."""
-    distinct = cleaning.drop_duplicate_rows(enrichment.filled(df), key)
-    store = partial(materialize, work_dir=work_dir)
-    stored, counted = write_observed(distinct, store, {"rows": F.count("*")})
-    bounds = iqr_bounds(stored, enrichment.layout.numeric)
-    return Cleaning(enrichment, counted["rows"], stored, bounds)
+    stored = cleaning.store_distinct_rows(enrichment.filled(df), key, work_dir)
+    rows, bounds = run_together(
+        df.sparkSession, stored.count, lambda: iqr_bounds(stored, enrichment.layout.numeric)
+    )
+    return Cleaning(enrichment, rows, stored, bounds)
 
 
 def clean_stages(
