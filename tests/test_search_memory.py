@@ -80,3 +80,9 @@ def test_summaries_hold_one_index_at_a_time(monkeypatch):
     monkeypatch.setattr(inverted_index, "SEGMENT_POSTINGS", len(docs["places"].values) + len(docs))
     _, one, many = (peak_bytes(search._summaries(0.5, queries, [docs] * n)) for n in (1, 1, 4))
     assert many < 1.2 * one
+
+
+def test_few_queries_need_no_more_memory_for_a_larger_corpus():
+    (_, queries), (_, docs) = random_vectors(5, 200), random_vectors(3000, 200)
+    few, many = (peak_bytes(search._best_matches(5, {}, queries, [docs] * n)) for n in (1, 10))
+    assert many < 1.2 * few
