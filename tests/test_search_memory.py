@@ -86,3 +86,11 @@ def test_few_queries_need_no_more_memory_for_a_larger_corpus():
     (_, queries), (_, docs) = random_vectors(5, 200), random_vectors(3000, 200)
     few, many = (peak_bytes(search._best_matches(5, {}, queries, [docs] * n)) for n in (1, 10))
     assert many < 1.2 * few
+
+
+def test_the_columns_that_documents_carry_count_towards_a_segment():
+    _, docs = random_vectors(3000, 4)
+    docs = docs.set_column(1, "doc", pa.array(["x" * 5000] * 3000))
+    cut = list(inverted_index.segments([docs], 30))
+    assert pa.concat_batches(cut) == docs
+    assert max(segment.nbytes for segment in cut) < docs.nbytes / 5
