@@ -94,3 +94,12 @@ def test_the_columns_that_documents_carry_count_towards_a_segment():
     cut = list(inverted_index.segments([docs], 30))
     assert pa.concat_batches(cut) == docs
     assert max(segment.nbytes for segment in cut) < docs.nbytes / 5
+
+
+def test_a_corpus_of_several_segments_is_searched_exactly_in_little_memory():
+    (asked, queries), (listed, docs) = random_vectors(8, 500, 0.2), random_vectors(9000, 500, 0.2)
+    assert peak_bytes(search._best_matches(5, {}, queries, [docs])) < 20 * 2**20
+    scores, found = np.full((8, 9000), -1.0), search._best_matches(5, {}, queries, [docs])
+    for query, doc, score in rows(pa.Table.from_batches(found)):
+        scores[query, doc] = score
+    assert_rows(best_of(scores), best_of(asked @ listed.T))
