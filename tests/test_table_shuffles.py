@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlook.operators import cleaning
+from firstlook.plans.table_preparation import prepare_table
 from firstlook.sources import tables
 from tests.support import rows
 
@@ -37,3 +38,16 @@ def test_texts_that_are_equal_by_their_collation_are_copies(spark):
     df = spark.createDataFrame([(0, "a"), (1, "A"), (2, "b")], "id long, text string")
     df = df.withColumn("text", F.collate("text", "UTF8_LCASE"))
     assert sorted(rows(cleaning.store_distinct_rows(df, "id").select("id"))) == [(0,), (2,)]
+
+
+def test_preparing_a_table_groups_only_the_rows_that_have_a_copy(spark, tmp_path, monkeypatch):
+    def counted(df, key):
+        grouped.append(df.count())
+        return drop_duplicate_rows(df, key)
+
+    grouped, drop_duplicate_rows = [], cleaning.drop_duplicate_rows
+    monkeypatch.setattr(cleaning, "drop_duplicate_rows", counted)
+    df = spark.range(1000).selectExpr("id", "id % 990 / 7 AS weight", "id % 990 % 9 / 2 AS price")
+    prepared = prepare_table(spark, df, str(tmp_path), "id")
+    assert sorted(rows(prepared.select("id"))) == [(n,) for n in range(990)]
+    assert grouped == [20]
