@@ -6,17 +6,19 @@ A raster is ``width`` x ``height`` x ``channels`` bytes, row by row from the top
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RASTER_COLUMNS = ("width", "height", "channels", "pixels")
 EXPOSURE_FIELDS = "brightness double, contrast double"
 
 _BICUBIC_SHARPNESS = -0.5
+PIECE_BYTES = 1024
 
 
 def is_usable() -> Column:
@@ -27,16 +29,46 @@ def is_usable() -> Column:
     )
 
 
+def _planes(data: bytes | pa.Buffer, shape: tuple[int, int, int]) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(shape).transpose(2, 0, 1)[:3]
+
+
 def pictures(
     width: pa.Array, height: pa.Array, channels: pa.Array, pixels: pa.Array
 ) -> Iterator[np.ndarray | None]:
     """Each usable raster as one grey or three colour planes; ``None`` for null pixels."""
     shapes = zip(height.to_pylist(), width.to_pylist(), channels.to_pylist())
     for shape, data in zip(shapes, pixels):
-        if data.is_valid:
-            yield np.frombuffer(data.as_buffer(), np.uint8).reshape(shape).transpose(2, 0, 1)[:3]
-        else:
-            yield None
+        yield _planes(data.as_buffer(), shape) if data.is_valid else None
+
+
+def in_pieces(rasters: DataFrame) -> DataFrame:
+    """Usable rasters with a row for each ``piece`` of their pixels, in order.
+
+    Spark fills a batch for Python with thousands of rows, so only short rows make a small batch.
+    """
+    # As a lambda's variable the pixels are read from their row once, not once for every piece.
+    pieces = f"""flatten(transform(array(pixels), whole -> transform(
+        sequence(1, length(whole), {PIECE_BYTES}), at -> substring(whole, at, {PIECE_BYTES}))))"""
+    sizes = "width", "height", "channels"
+    return rasters.selectExpr("file_name", *sizes, f"explode_outer({pieces}) AS piece")
+
+
+def from_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """The file name and the planes of each picture in a partition of ``in_pieces``."""
+    data = bytearray()
+    for batch in batches:
+        lengths, row = pc.binary_length(batch["piece"]).to_numpy(), 0
+        ends = np.cumsum(lengths)
+        while row < len(batch):
+            shape = tuple(batch[name][row].as_py() for name in ("height", "width", "channels"))
+            end = ends[row] - lengths[row] + math.prod(shape) - len(data)
+            stop = int(np.searchsorted(ends, end)) + 1
+            data += b"".join(batch["piece"][row:stop].to_pylist())
+            if stop <= len(batch):
+                yield batch["file_name"][row].as_py(), _planes(data, shape)
+                data = bytearray()
+            row = stop
 
 
 def _exposure(planes: np.ndarray) -> tuple[float, float]:

@@ -6,13 +6,17 @@ Pixels are measured where they are read; only the measurements are ever shuffled
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from firstlook.functions import pixels
 from firstlook.functions.numbers import percent
@@ -25,6 +29,7 @@ from firstlook.scratch import lookup_table
 QUALITY_TESTS = ("ok_brightness", "ok_contrast", "ok_size", "ok_all")
 
 _THUMBNAILS_PER_BATCH = 256
+_THUMBNAILS = "file_name string, source_width int, source_height int, thumbnail binary"
 
 
 @dataclass(frozen=True)
@@ -134,25 +139,19 @@ def estimate_quality(
 
 def image_thumbnails(rasters: DataFrame, width: int = 100, height: int = 100) -> DataFrame:
     """Stretch every usable picture to RGB bytes of one size, with bicubic resampling."""
+    schema = StructType.fromDDL(_THUMBNAILS)
+    arrow_schema = to_arrow_schema(schema)
 
     def resize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = functools.lru_cache(512)(pixels.bicubic_weights)
-        for batch in batches:
-            for start in range(0, len(batch), _THUMBNAILS_PER_BATCH):
-                part = batch.slice(start, _THUMBNAILS_PER_BATCH)
-                thumbnails = [
-                    pixels.resize(
-                        planes, weights(planes.shape[2], width), weights(planes.shape[1], height)
-                    )
-                    for planes in pixels.pictures(*part.select(pixels.RASTER_COLUMNS).columns)
-                ]
-                yield part.select(["file_name", "width", "height"]).append_column(
-                    "thumbnail", pa.array(thumbnails, pa.binary())
-                )
-
-    return (
-        usable_rasters(rasters)
-        .select("file_name", *pixels.RASTER_COLUMNS)
-        .mapInArrow(resize_batches, "file_name string, width int, height int, thumbnail binary")
-        .withColumnsRenamed({"width": "source_width", "height": "source_height"})
-    )
+
+        def resized(name: str, planes: np.ndarray) -> tuple:
+            _, down, across = planes.shape
+            thumbnail = pixels.resize(planes, weights(across, width), weights(down, height))
+            return name, across, down, thumbnail
+
+        thumbnails = itertools.starmap(resized, pixels.from_pieces(batches))
+        while some := list(itertools.islice(thumbnails, _THUMBNAILS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return pixels.in_pieces(usable_rasters(rasters)).mapInArrow(resize_batches, schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firstlook.functions.pixels import from_pieces, in_pieces
 from firstlook.operators import image_quality, sampling
 from firstlook.queries import images
 from firstlook.sources.pictures import decode_pictures, measure_pictures, read_images
@@ -146,6 +147,18 @@ def test_thumbnails_match_pixelwise_bicubic_resampling(spark, shape):
     assert np.abs(np.frombuffer(thumbnail, np.uint8).reshape(10, 12, 3) - expected).max() <= 1
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_pictures_reach_python_in_short_rows_and_are_whole_again(spark, batch_rows):
+    random, shapes = np.random.default_rng(5), [(90, 70, 3), (32, 32, 1), (1, 1, 4), (32, 64, 4)]
+    pictures = [random.integers(256, size=shape) for shape in shapes]
+    rasters = spark.createDataFrame(raster_table([raster("a", picture) for picture in pictures]))
+    pieces = in_pieces(rasters).toArrow()
+    assert max(map(len, pieces["piece"].to_pylist())) <= 1024
+    found = from_pieces(pieces.combine_chunks().to_batches(batch_rows))
+    for (name, planes), picture in zip(found, pictures, strict=True):
+        assert name == "a" and np.array_equal(planes, picture.transpose(2, 0, 1)[:3])
+
+
 def test_a_one_colour_picture_keeps_its_colour(spark):
     rasters = raster_table([raster("a", np.full((173, 33, 4), (1, 128, 255, 9)))])
     thumbnail = image_quality.image_thumbnails(spark.createDataFrame(rasters)).first().thumbnail
