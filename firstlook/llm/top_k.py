@@ -36,7 +36,6 @@ from firstlook.observing import write_observed
 from firstlook.operators.ranking import top_per_group
 from firstlook.query_blocks import compare_in_blocks
 from firstlook.scratch import lookup_table, materialize
-from firstlook.session import run_together
 
 BLOCK_VECTORS = 2048
 _BLOCK_VALUES = 2**19
@@ -256,11 +255,10 @@ def search_top_k(
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive")
     figures = {"rows": F.count("*"), "width": F.coalesce(F.max(F.size("vector")), F.lit(0))}
-    (queries, asked), (vectors, listed) = run_together(
-        queries.sparkSession,
-        lambda: write_observed(_searchable(queries, key, vector), materialize, figures),
-        lambda: write_observed(_searchable(vectors, key, vector), materialize, figures),
-    )
+    # One after the other: two views of one in-memory table share the variables of its lambdas,
+    # which Spark evaluates while planning, so planning both at once can mix up components.
+    queries, asked = write_observed(_searchable(queries, key, vector), materialize, figures)
+    vectors, listed = write_observed(_searchable(vectors, key, vector), materialize, figures)
     width = max(asked["width"], listed["width"], 1)
     size = max(min(BLOCK_VECTORS, _BLOCK_VALUES // width), 1)
     lists, blocks = _Lists(k + exclude_self, slices, width, pairs or {}), _in_blocks(vectors, size)
