@@ -103,3 +103,15 @@ def test_a_corpus_of_several_segments_is_searched_exactly_in_little_memory():
     for query, doc, score in rows(pa.Table.from_batches(found)):
         scores[query, doc] = score
     assert_rows(best_of(scores), best_of(asked @ listed.T))
+
+
+def test_an_open_vocabulary_needs_no_more_memory_for_a_larger_corpus():
+    def own_words(first: int, count: int) -> pa.RecordBatch:
+        keys = np.arange(first, first + count)
+        places = list((keys[:, None] * 100 + np.arange(100)) << 20)
+        weights = [np.full(100, 0.1)] * count
+        return pa.record_batch({"key": keys, "doc": keys, "places": places, "weights": weights})
+
+    queries, docs = own_words(0, 3), [own_words(2500 * n, 2500) for n in range(4)]
+    few, many = (peak_bytes(search._best_matches(5, {}, queries, docs[:n])) for n in (1, 4))
+    assert many < 1.2 * few
