@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
@@ -19,6 +22,8 @@ from firstlook.session import run_together
 UNKNOWN_CATEGORY = "unknown"
 # Repeated hashes are marked in a broadcast bitmap of this many bits, whatever the table's size.
 REPEAT_BITS = 2**25
+# A task groups about this many hashes or rows, so a larger table gets more tasks, not larger ones.
+ROWS_PER_TASK = 400_000
 
 
 def modes_and_gaps(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str], dict[str, int]]:
@@ -104,30 +109,60 @@ def _row_hash(df: DataFrame, key: str) -> Column:
     return F.xxhash64(F.lit(0), *hashed)
 
 
+def _merge_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up ``n`` by ``hash`` within each batch, so that a frequent hash crowds no task."""
+    for batch in batches:
+        hashes, places = np.unique(batch["hash"].to_numpy(), return_inverse=True)
+        counts = np.bincount(places, batch["n"].to_numpy()).astype(np.int64)
+        yield pa.record_batch({"hash": hashes, "n": counts})
+
+
+def _dealt(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """Up to so many ``rows``, ready to be grouped ``by`` a column in tasks of a bounded size."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(math.ceil(rows / ROWS_PER_TASK), cores), column(by))
+
+
+def _repeat_bitmap(rows: DataFrame, key: str, row_hash: Column) -> DataFrame:
+    """For each ``word`` with any, the ``bits`` of repeated hashes and those of ``crowds``."""
+    # A row without a key is never passed through unseen.
+    weight = F.when(column(key).isNull(), 2).otherwise(1)
+    hashes = rows.select(row_hash.alias("hash"), weight.alias("n"))
+    # Grouping before the shuffle would hold every different hash that a task reads.
+    hashes = _dealt(hashes.mapInArrow(_merge_hashes, "hash long, n long"), "hash", rows.count())
+    repeated = hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    mark = F.expr("shiftleft(1L, int(bit % 64))")
+    crowd_mark = F.when(F.col("n") > ROWS_PER_TASK, mark).otherwise(0)
+    return (
+        repeated.select(F.pmod("hash", REPEAT_BITS).alias("bit"), "n")
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.bit_or(mark).alias("bits"), F.bit_or(crowd_mark).alias("crowds"))
+    )
+
+
 def store_distinct_rows(df: DataFrame, key: str, work_dir: str | None = None) -> DataFrame:
     """The stored result of ``drop_duplicate_rows``, shuffling only rows that may have a copy.
 
     ``df`` is read once. A row whose hash no other has stays where it is stored. The others, and
-    any that share their bit of the bitmap by chance, are compared by value.
+    any that share their bit of the bitmap by chance, are compared by value, about
+    ``ROWS_PER_TASK`` in a task. A crowd of more copies than that merges before it is shuffled.
     """
     row_hash, bit = _row_hash(df, key), unused_name("bit", df.columns)
     rows = df.select(column(key), *_content(df, key)).select(*columns(df.columns))
     rows = materialize(rows.withColumn(bit, F.pmod(row_hash, REPEAT_BITS).cast("int")), work_dir)
-    # A row without a key is never passed through unseen.
-    weight = F.when(column(key).isNull(), 2).otherwise(1)
-    repeated = rows.groupBy(row_hash.alias("hash")).agg(F.sum(weight).alias("n")).where("n > 1")
-    bitmap = (
-        repeated.select(F.pmod("hash", REPEAT_BITS).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-    )
-    bitmap = F.broadcast(materialize(bitmap, work_dir))
+    bitmap = F.broadcast(materialize(_repeat_bitmap(rows, key, row_hash), work_dir))
     if bitmap.isEmpty():
         return rows.drop(bit)
-    in_word = F.shiftright(rows[bit], 6) == bitmap["word"]
-    is_marked = in_word & (F.getbit(bitmap["bits"], rows[bit] % 64) == 1)
-    single, marked = (rows.join(bitmap, is_marked, how).drop(bit) for how in ("anti", "semi"))
-    return single.union(materialize(drop_duplicate_rows(marked, key), work_dir))
+
+    def matched(bits: Column, how: str) -> DataFrame:
+        in_word = F.shiftright(rows[bit], 6) == bitmap["word"]
+        return rows.join(bitmap, in_word & (F.getbit(bits, rows[bit] % 64) == 1), how)
+
+    marked = matched(bitmap["bits"].bitwiseXOR(bitmap["crowds"]), "semi")
+    firsts = drop_duplicate_rows(_dealt(marked, bit, marked.count()), key)
+    if not bitmap.where("crowds != 0").isEmpty():
+        firsts = firsts.union(drop_duplicate_rows(matched(bitmap["crowds"], "semi"), key))
+    return matched(bitmap["bits"], "anti").drop(bit).union(materialize(firsts.drop(bit), work_dir))
 
 
 def with_first_copy(

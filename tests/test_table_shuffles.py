@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +52,35 @@ def test_preparing_a_table_groups_only_the_rows_that_have_a_copy(spark, tmp_path
     prepared = prepare_table(spark, df, str(tmp_path), "id")
     assert sorted(rows(prepared.select("id"))) == [(n,) for n in range(990)]
     assert grouped == [20]
+
+
+@pytest.fixture
+def fullest_tasks(monkeypatch) -> list[int]:
+    """The most rows that a task gets in each grouping, if it should get 1,000."""
+
+    def measured(*arguments):
+        df = dealt(*arguments)
+        fullest.append(max(Counter(rows(df.select(F.spark_partition_id()))).values(), default=0))
+        return df
+
+    fullest, dealt = [], cleaning._dealt
+    monkeypatch.setattr(cleaning, "_dealt", measured)
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
+    return fullest
+
+
+def test_a_larger_table_is_deduplicated_in_more_tasks_not_in_larger_ones(spark, fullest_tasks):
+    different = 2000 * spark.sparkContext.defaultParallelism
+    df = spark.range(0, 2 * different, 1, 1).withColumn("x", F.col("id") % different / 2)
+    found = cleaning.store_distinct_rows(df, "id")
+    assert sorted(rows(found)) == [(n, n / 2) for n in range(different)]
+    assert len(fullest_tasks) == 2 and max(fullest_tasks) < 1300
+
+
+@pytest.mark.parametrize("bits", [1, 130, 2**25])
+def test_a_crowd_of_copies_is_not_gathered_in_one_task(spark, monkeypatch, fullest_tasks, bits):
+    monkeypatch.setattr(cleaning, "REPEAT_BITS", bits)
+    df = spark.range(0, 20_000, 1, 2).selectExpr("id", "if(id < 600, id % 400, -1) AS x")
+    found = cleaning.store_distinct_rows(df, "id")
+    assert sorted(rows(found)) == [*((n, n) for n in range(400)), (600, -1)]
+    assert max(fullest_tasks) < 1000
