@@ -115,3 +115,13 @@ def test_an_open_vocabulary_needs_no_more_memory_for_a_larger_corpus():
     queries, docs = own_words(0, 3), [own_words(2500 * n, 2500) for n in range(4)]
     few, many = (peak_bytes(search._best_matches(5, {}, queries, docs[:n])) for n in (1, 4))
     assert many < 1.2 * few
+
+
+def test_a_term_that_occurs_once_costs_an_index_only_a_few_numbers():
+    keys = np.arange(1900)
+    places = list((keys[:, None] * 100 + np.arange(100)) << 20)
+    weights = [np.full(100, 0.1)] * len(keys)
+    docs = pa.record_batch({"key": keys, "doc": keys, "places": places, "weights": weights})
+    found = pa.Table.from_batches(search._best_matches(1, {}, docs[:3], [docs]))
+    assert_rows(found, [(key, key, 1.0) for key in range(3)])
+    assert peak_bytes(search._best_matches(1, {}, docs[:3], [docs])) < 90 * 100 * len(keys)
