@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.categories import map_codes
-from firstlook.functions.columns import column, require_columns
+from firstlook.functions.columns import column, columns, require_columns
 from firstlook.functions.numbers import double, percent
+from firstlook.observing import write_observed
 from firstlook.operators import emails, tfidf, vocabulary
 from firstlook.operators.quantiles import column_quantiles
+from firstlook.operators.ranking import top_per_group
+from firstlook.operators.reshape import melt
 from firstlook.operators.search import search_top_k
 from firstlook.partitioning import spread
 from firstlook.plans.email_analysis import store_model
 from firstlook.plans.publishing import publish
-from firstlook.scratch import lookup_table, materialize, workspace
+from firstlook.scratch import literal_table, lookup_table, materialize, workspace
 from firstlook.session import run_together
-from firstlook.sources.sinks import write_json_report
+from firstlook.sources.sinks import write_csv_table, write_json_report
 from firstlook.sources.tables import read_table
 
 CLASS_NAMES = {1: "positive", 0: "negative"}
 CLASSES = tuple(CLASS_NAMES.values())
+FREQUENT_SETS = ("only_positive", "only_negative", "shared")
 
 
 def _term_figures(bags: DataFrame) -> DataFrame:
@@ -33,6 +39,20 @@ def _term_figures(bags: DataFrame) -> DataFrame:
     return figures.fillna(0, CLASSES)
 
 
+def _store_terms(terms: DataFrame, work_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """The stored ``_term_figures``, and the numbers of ``features`` and of ``nonzero_cells``."""
+    counts = {"features": F.count("*"), "nonzero_cells": F.coalesce(F.sum("df"), F.lit(0))}
+    return write_observed(terms, partial(materialize, work_dir=work_dir), counts)
+
+
+def _leading_terms(terms: DataFrame) -> DataFrame:
+    """The ``top_terms`` of either class, each with its occurrences in both."""
+    totals = melt(terms, columns(CLASSES), keep=["term", *CLASSES])
+    order = [F.desc("value"), F.col("term")]
+    top = top_per_group(totals, ["column_no"], order, vocabulary.TOP_TERMS)
+    return top.select("term", *CLASSES).distinct()
+
+
 def _class_totals(terms: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """``(term, label, total, mean)`` for the classes that have documents."""
     totals = terms.unpivot("term", list(CLASSES), "label", "total")
@@ -50,6 +70,13 @@ def _frequent_terms(terms: DataFrame, thresholds: dict[str, tuple[float]]) -> Da
     )
 
 
+def _write_frequent_terms(frequent: DataFrame, output_dir: str) -> dict[str, int]:
+    """Write ``_frequent_terms`` and return the size of each of the ``FREQUENT_SETS``."""
+    sizes = {f"{name}_words": F.count_if(F.col("membership") == name) for name in FREQUENT_SETS}
+    write = partial(write_csv_table, path=f"{output_dir}/frequent_terms")
+    return write_observed(frequent, write, sizes)[1]
+
+
 def analyse_documents(
     spark: SparkSession,
     source: DataFrame | str,
@@ -73,20 +100,21 @@ def analyse_documents(
         bags = tfidf.token_bags(spread(docs, "doc_id"), "text", "doc_id")
         bags = materialize(bags.join(classes, "doc_id", "left"), work_dir)
         grouped = emails.in_groups(bags, F.col("label"))
-        terms, balance = run_together(
+        (terms, matrix), balance = run_together(
             spark,
-            lambda: materialize(_term_figures(bags), work_dir),
+            lambda: _store_terms(_term_figures(bags), work_dir),
             lambda: lookup_table(emails.class_summary(grouped)),
         )
-        model, thresholds, groups = run_together(
+        model, thresholds, leading, groups = run_together(
             spark,
             lambda: store_model(tfidf.choose_vocabulary(terms.drop(*CLASSES), bags), output_dir),
             lambda: column_quantiles(terms, CLASSES, [vocabulary.FREQUENT_QUANTILE]),
+            lambda: lookup_table(_leading_terms(terms)),
             lambda: {group.label: group.asDict() for group in balance.collect()},
         )
         sizes = {name: group["n"] for name, group in groups.items()}
-        totals, frequent = _class_totals(terms, sizes), _frequent_terms(terms, thresholds)
-        sparsity = _sparsity(terms, sizes.get(emails.ALL_EMAILS, 0))
+        totals, frequent = _class_totals(leading, sizes), _frequent_terms(terms, thresholds)
+        sparsity = _sparsity(spark, sizes.get(emails.ALL_EMAILS, 0), **matrix)
         vectors = tfidf.tfidf_transform_bags(bags.select("doc_id", "label", "bag"), model)
         queries = tfidf.tfidf_transform(searches.select("item_id", "text"), "text", model)
         results = {
@@ -94,46 +122,47 @@ def analyse_documents(
             "top_tfidf_terms": lambda: vocabulary.top_tfidf_terms(
                 tfidf.class_tfidf_means(vectors, F.col("label"), model)
             ),
-            "summary": lambda: _summary(groups, sparsity, frequent, len(model.terms)),
             "length_histograms": lambda: emails.length_histograms(grouped),
             "top_terms": lambda: vocabulary.top_terms(totals),
-            "top_term_means": lambda: vocabulary.merged_top_terms(
-                totals.join(F.broadcast(vocabulary.top_terms(totals)), "term", "left_semi"), CLASSES
-            ),
-            "frequent_terms": lambda: frequent,
+            "top_term_means": lambda: vocabulary.merged_top_terms(totals, CLASSES),
             "class_balance": lambda: balance,
             "sparsity": lambda: sparsity,
         }
-        summary = publish(spark, output_dir, csv=results)["summary"]
+        sets, _ = run_together(
+            spark,
+            lambda: _write_frequent_terms(frequent, output_dir),
+            lambda: publish(spark, output_dir, csv=results),
+        )
+    summary = write_csv_table(
+        _summary(groups, sparsity, sets, len(model.terms)), f"{output_dir}/summary"
+    )
     write_json_report(
         summary.withColumn("avg_words", F.bround("avg_words", 1)), f"{output_dir}/report"
     )
     return summary
 
 
-def _sparsity(terms: DataFrame, documents: int) -> DataFrame:
+def _sparsity(spark: SparkSession, documents: int, features: int, nonzero_cells: int) -> DataFrame:
     """One row on the documents-by-terms matrix, whose cells can be too many for 64 bits."""
-    cells = F.count("*").cast("decimal(19, 0)") * documents
-    filled = F.coalesce(F.sum("df"), F.lit(0))
-    return terms.select(
-        F.count("*").alias("features"),
+    counts = literal_table(spark, [(features, nonzero_cells)], "features bigint, filled bigint")
+    cells, filled = F.col("features").cast("decimal(19, 0)") * documents, F.col("filled")
+    return counts.select(
+        "features",
         cells.alias("total_cells"),
         filled.alias("nonzero_cells"),
         percent((cells - filled).cast("double"), cells.cast("double")).alias("zero_pct"),
     )
 
 
-def _summary(groups: dict, sparsity: DataFrame, frequent: DataFrame, tfidf_terms: int) -> DataFrame:
+def _summary(groups: dict, sparsity: DataFrame, sets: dict, tfidf_terms: int) -> DataFrame:
     whole = groups.get(emails.ALL_EMAILS, {})
     sizes = {"total_documents": whole, **{name: groups.get(name, {}) for name in CLASSES}}
-    sets = ["only_positive", "only_negative", "shared"]
-    counts = [F.count_if(F.col("membership") == name).alias(f"{name}_words") for name in sets]
-    return sparsity.withColumn("sets", frequent.select(F.struct(*counts)).scalar()).select(
+    return sparsity.select(
         *[F.lit(group.get("n", 0)).cast("bigint").alias(name) for name, group in sizes.items()],
         "features",
         double(whole.get("mean_words")).alias("avg_words"),
         double(whole.get("median_words")).alias("median_words"),
         "zero_pct",
-        "sets.*",
+        *[F.lit(size).cast("bigint").alias(name) for name, size in sets.items()],
         F.lit(tfidf_terms).alias("tfidf_terms"),
     )

@@ -9,6 +9,7 @@ import math
 import re
 import struct
 import zlib
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -100,6 +101,21 @@ def counting_reads(df):
     return df.mapInArrow(count, df.schema), reads
 
 
+@contextmanager
+def recorded_plans(spark):
+    """A list that gets the physical plans of all queries in the block, once the block has ended."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return [runs.apply(place) for place in range(runs.size())]
+
+    last, plans = max((run.executionId() for run in executions()), default=-1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 def csv_records(folder: Path) -> list[dict]:
     """The records of a written CSV result, read by Python's own parser."""
     records = []
