@@ -97,8 +97,9 @@ def analyse_documents(
     require_columns(searches, ["item_id", "text"])
     classes = labels.select("doc_id", map_codes(column(label), CLASS_NAMES).alias("label"))
     with workspace(spark) as work_dir:
-        bags = tfidf.token_bags(spread(docs, "doc_id"), "text", "doc_id")
-        bags = materialize(bags.join(classes, "doc_id", "left"), work_dir)
+        # If this join has to shuffle, a text is far smaller than its bag of words.
+        texts = spread(docs, "doc_id").select("doc_id", "text").join(classes, "doc_id", "left")
+        bags = materialize(tfidf.token_bags(texts, "text", "doc_id", "label"), work_dir)
         grouped = emails.in_groups(bags, F.col("label"))
         (terms, matrix), balance = run_together(
             spark,

@@ -40,6 +40,11 @@ def test_the_vocabulary_is_scanned_four_times(plans):
     assert len([scan for scan in of_terms if "total_documents" not in scan]) == 4
 
 
+def test_bags_of_words_are_never_shuffled(plans):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    assert shuffled and not any("bag#" in names for names in shuffled)
+
+
 def test_leading_words_keep_their_mean_in_the_other_class(spark, tmp_path):
     positive, negative = ([f"{letter}{n:02}" for n in range(20)] for letter in "pn")
     docs = [(1, " ".join(positive * 2 + ["n00"])), (2, " ".join(negative * 3 + ["p01"]))]
