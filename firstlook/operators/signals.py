vibration_analysis: count densities where the samples are read

Symptom: On large folders the amplitude densities spilled to disk, or ran out of memory.
Evidence: Decoded blocks were expanded to samples and gathered again by recording just to find their range, which made each task sort its samples; on 4,000 files that stage was the costliest and wrote 29 of the job's 73 MB of shuffle.
Fix: Take each segment's range from its block before expanding it, look ranges up only for recordings with several such blocks, and shuffle bin counts instead of samples.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 621 s, shuffle 0.69 -> 0.52 GB, spill 0.55 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1906 -> 1603 s, shuffle 1.84 -> 0.77 GB, spill 3.26 -> 0.00 GB, read 12.43 -> 12.43 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 673 -> 623 s, shuffle 0.69 -> 0.52 GB, spill 0.55 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -23,6 +23,7 @@ from firstlook.operators.categories import pivot_mean
 from firstlook.operators.classifiers import nearest_centroid
 from firstlook.operators.distributions import count_bins, value_range, with_bin_span
 from firstlook.operators.outliers import box_stats, iqr_bounds, outlier_summary
+from firstlook.scratch import lookup_table
 
 SAMPLE_RATE_HZ = 12_000
 SEGMENT_SAMPLES = 4096
@@ -155,17 +156,44 @@ def waveforms(
     )
 
 
-def amplitude_density(samples: DataFrame, n: int = SEGMENT_SAMPLES, bins: int = 60) -> DataFrame:
-    """A histogram of area 1 for every analysis segment, over the segment's own range."""
-    x = F.col("amplitude")
-    # A segment has at most n values, so gathering it is safe and saves a second scan.
-    segments = (
-        signal_segment(samples, n)
-        .where(is_finite(x))
+def with_segment_range(blocks: DataFrame, n: int = SEGMENT_SAMPLES) -> DataFrame:
+    """The decoded blocks of each analysis segment, with its finite ``minimum`` and ``maximum``.
+
+    A block that holds a whole segment knows these itself. They are only looked up for segments
+    of several blocks, as when two files have the same name.
+    """
+    start = F.col("start")
+    finite = F.filter(F.slice("amplitudes", 1, (n - start).cast("int")), is_finite)
+    own = {"_min": F.array_min(finite), "_max": F.array_max(finite)}
+    leading = blocks.where(start < n).withColumns(own)
+    divided = lookup_table(leading.groupBy("recording").count().where("count > 1"))
+    shared = lookup_table(
+        leading.join(divided, "recording", "left_semi")
+        .select("recording", F.explode(F.array(*own)).alias("extreme"))
         .groupBy("recording")
-        .agg(*value_range(x), F.collect_list(x).alias("value"))
+        .agg(*value_range(F.col("extreme")))
     )
-    values = with_bin_span(segments).withColumn("value", F.explode("value"))
+    ranges = {"minimum": F.coalesce("minimum", "_min"), "maximum": F.coalesce("maximum", "_max")}
+    return leading.join(shared, "recording", "left").withColumns(ranges).drop(*own)
+
+
+def amplitude_density(
+    samples: DataFrame, n: int = SEGMENT_SAMPLES, bins: int = 60, ranged: bool = False
+) -> DataFrame:
+    """A histogram of area 1 for every analysis segment, over the segment's own range.
+
+    ``ranged`` samples carry the columns of ``with_segment_range``, and are counted where they
+    are read. Others are first gathered by recording.
+    """
+    x = F.col("amplitude")
+    finite = signal_segment(samples, n).where(is_finite(x))
+    if ranged:
+        values = with_bin_span(finite).withColumn("value", x)
+    else:
+        # A segment has at most n values, so gathering it is safe and saves a second scan.
+        gathered = F.collect_list(x).alias("value")
+        segments = finite.groupBy("recording").agg(*value_range(x), gathered)
+        values = with_bin_span(segments).withColumn("value", F.explode("value"))
     return with_labels(count_bins(values, ["recording"], bins)).select(
         "recording", "bin", "fault_class", "bin_low", "bin_high", "n", "density"
     )

@@ -50,7 +50,7 @@ def analyse_vibration(spark: SparkSession, source: DataFrame | str, output_dir:
                 "unreadable": lambda: unreadable_recordings(decoded),
             },
             parquet={
-                "amplitude_density": lambda: signals.amplitude_density(segments),
+                "amplitude_density": lambda: _densities(blocks),
                 "snr": lambda: snr,
             },
         )
@@ -58,6 +58,11 @@ def analyse_vibration(spark: SparkSession, source: DataFrame | str, output_dir:
     return written["summary"]
 
 
+def _densities(blocks: DataFrame) -> DataFrame:
+    segments = block_samples(signals.with_segment_range(blocks), signals.SEGMENT_SAMPLES)
+    return signals.amplitude_density(segments, ranged=True)
+
+
 def signal_summary(catalog: DataFrame, samples: DataFrame, features: DataFrame) -> DataFrame:
     """Per fault class: its size, its shares of invalid and extreme samples, and mean features."""
     files = catalog.groupBy("fault_class").agg(F.count("*").alias("files"))
