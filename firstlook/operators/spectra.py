signal_class_spectrum: pack samples into lists before the shuffle

Symptom: On large tables the tasks that read the samples spilled to disk.
Evidence: After 128 windows, collect_list made each reading task sort all its remaining samples; on 17 million samples that stage held 151 MB in a task and wrote 237 MB of shuffle.
Fix: Group a few batches at a time into lists per window, shuffle the lists to a number of partitions that grows with the input, and put the windows together there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 477 s, shuffle 2.37 -> 1.00 GB, spill 1.74 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1810 -> 1541 s, shuffle 14.23 -> 5.88 GB, spill 10.89 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 34 -> 101 MB; with hot keys, at 1 GB of input CPU 500 -> 479 s, shuffle 2.37 -> 1.00 GB, spill 1.74 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,13 +23,14 @@ from firstlook.operators.signals import (
     window_number,
     with_labels,
 )
+from firstlook.value_lists import in_lists
 
 SPECTRUM_SAMPLES = 16_384
 
 
 def _gather(place: Column) -> Column:
     """The aggregate that collects a stretch as parallel arrays, which Arrow moves fastest."""
-    pairs = F.collect_list(F.struct(place.cast("int").alias("place"), "amplitude"))
+    pairs = F.collect_list(F.struct(place.alias("place"), "amplitude"))
     return F.struct(pairs["place"].alias("places"), pairs["amplitude"].alias("amplitudes"))
 
 
@@ -71,7 +72,7 @@ def power_spectrum(
     stretches = (
         signal_segment(samples, n)
         .groupBy("recording")
-        .agg(F.count("*").alias("length"), _gather(F.col("idx")).alias("stretch"))
+        .agg(F.count("*").alias("length"), _gather(F.col("idx").cast("int")).alias("stretch"))
     )
     periodogram = F.arrow_udf(_periodograms, "array<double>")
     bins = F.posexplode(periodogram("stretch")).alias("bin", "power")
@@ -94,8 +95,8 @@ def class_spectrum(
 ) -> DataFrame:
     """Each class's frequency signature: the energy of all its windows per finite sample.
 
-    Absent and invalid samples count as 0. Every task adds up the spectra of its own windows,
-    so only one spectrum per class and task is shuffled.
+    Absent and invalid samples count as 0. Samples travel to their window's task ``in_lists``.
+    Every task adds up the spectra of its own windows, and hands on one spectrum per class.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,15 +115,21 @@ def class_spectrum(
                 [{"fault_class": label, **total} for label, total in sums.items()]
             )
 
-    windows = (
+    place = F.pmod("idx", F.lit(size)).cast("smallint" if size <= 2**15 else "int")
+    finite = (
         classified(samples)
         .where(is_finite(F.col("amplitude")))
-        .groupBy("recording", window_number(size))
-        .agg(_gather(F.pmod("idx", F.lit(size))).alias("stretch"))
+        .select("recording", window_number(size).alias("window"), place.alias("place"), "amplitude")
+    )
+    windows = (
+        in_lists(finite, "recording", "window")
+        .groupBy("recording", "window")
+        .agg(_gather(F.col("place")).alias("lists"))
     )
+    stretch = F.struct(F.flatten("lists.places"), F.flatten("lists.amplitudes"))
     partial_sums = (
         with_labels(windows)
-        .select("fault_class", "stretch")
+        .select("fault_class", stretch.alias("stretch"))
         .mapInArrow(add_up, "fault_class string, windows long, samples long, energy array<double>")
     )
     return (

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from firstlook.functions.columns import columns
 
 SMALL_BYTES_PER_CORE = 64 * 2**20
 MAX_PARTIAL_RESULTS = 20_000
+# Stored values are compressed, and take several times this much in the task that holds them.
+SOURCE_BYTES_PER_TASK = 8 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -31,6 +36,25 @@ def spread(df: DataFrame, *by: str, bytes_per_core: int | None = None) -> DataFr
     return df.repartition(cores, *columns(by)) if is_small(df, bytes_per_core) else df
 
 
+def _source_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` is computed from, as far as Spark knows it."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def partition_by_size(df: DataFrame, *by: str) -> DataFrame:
+    """Deal a table out by its key columns, ahead of work that holds a whole partition.
+
+    The number of partitions grows with the table's sources. If those are small or of unknown
+    size, it is left to the session.
+    """
+    tasks = math.ceil(_source_bytes(df) / SOURCE_BYTES_PER_TASK)
+    if tasks <= min(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df)):
+        return df.repartition(*columns(by))
+    return df.repartition(max(tasks, shuffle_partitions(df)), *columns(by))
+
+
 def limit_tasks(df: DataFrame) -> DataFrame:
     """Cap the tasks that feed a top-k or a sketch, and so the input of the one merging them."""
     return df.coalesce(MAX_PARTIAL_RESULTS)
