@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firstlook.functions.categories import map_codes
@@ -27,6 +27,9 @@ from firstlook.sources.tables import read_table
 CLASS_NAMES = {1: "positive", 0: "negative"}
 CLASSES = tuple(CLASS_NAMES.values())
 FREQUENT_SETS = ("only_positive", "only_negative", "shared")
+# The counts that terms are ranked by, and how many of the highest each shortlist has at most.
+RANKINGS = ("occurrences", *CLASSES)
+SHORTLIST_TERMS = 4 * tfidf.MAX_FEATURES
 
 
 def _term_figures(bags: DataFrame) -> DataFrame:
@@ -45,6 +48,25 @@ def _store_terms(terms: DataFrame, work_dir: str) -> tuple[DataFrame, dict[str,
     return write_observed(terms, partial(materialize, work_dir=work_dir), counts)
 
 
+def _cutoffs(terms: DataFrame, features: int) -> tuple[dict[str, float], dict[str, float]]:
+    """For each of the ``RANKINGS``, the count above which a term is frequent, and shortlisted."""
+    unlisted = 1 - SHORTLIST_TERMS / max(features, SHORTLIST_TERMS)
+    found = column_quantiles(terms, RANKINGS, [vocabulary.FREQUENT_QUANTILE, unlisted])
+    thresholds = {name: threshold for name, (threshold, _) in found.items()}
+    return thresholds, {name: floor for name, (_, floor) in found.items()}
+
+
+def _contenders(terms: DataFrame, shortlists: list[list[Row]], k: int) -> DataFrame:
+    """Rows of ``terms`` that include the first ``k`` of each shortlist's ranking.
+
+    Every term on a shortlist outranks all that are not, so ``k`` of them settle its ranking.
+    With fewer, as when very many terms tie, all terms remain in contention.
+    """
+    if any(len(shortlist) < k for shortlist in shortlists):
+        return terms
+    return literal_table(terms.sparkSession, set().union(*shortlists), terms.schema.toDDL())
+
+
 def _leading_terms(terms: DataFrame) -> DataFrame:
     """The ``top_terms`` of either class, each with its occurrences in both."""
     totals = melt(terms, columns(CLASSES), keep=["term", *CLASSES])
@@ -61,9 +83,9 @@ def _class_totals(terms: DataFrame, sizes: dict[str, int]) -> DataFrame:
     return totals.withColumn("mean", F.try_divide("total", size))
 
 
-def _frequent_terms(terms: DataFrame, thresholds: dict[str, tuple[float]]) -> DataFrame:
+def _frequent_terms(terms: DataFrame, thresholds: dict[str, float]) -> DataFrame:
     """The terms above the threshold of either class, and their ``membership``."""
-    positive, negative = (F.col(name) > double(*thresholds.get(name, [None])) for name in CLASSES)
+    positive, negative = (F.col(name) > double(thresholds.get(name, 0)) for name in CLASSES)
     membership = F.when(positive & negative, "shared").when(positive, "only_positive")
     return terms.where(positive | negative).select(
         "term", membership.otherwise("only_negative").alias("membership"), *CLASSES
@@ -77,6 +99,23 @@ def _write_frequent_terms(frequent: DataFrame, output_dir: str) -> dict[str, int
     return write_observed(frequent, write, sizes)[1]
 
 
+def _sift_terms(
+    terms: DataFrame, features: int, output_dir: str
+) -> tuple[dict[str, int], dict[str, list[Row]]]:
+    """``_write_frequent_terms``, and from the same scan a shortlist for each ranking."""
+    thresholds, floors = _cutoffs(terms, features)
+    row = F.struct(*terms.columns)
+    shortlists = {
+        name: F.collect_list(F.when(F.col(name) > double(floors.get(name, 0)), row))
+        for name in RANKINGS
+    }
+
+    def write(observed: DataFrame) -> dict[str, int]:
+        return _write_frequent_terms(_frequent_terms(observed, thresholds), output_dir)
+
+    return write_observed(terms, write, shortlists)
+
+
 def analyse_documents(
     spark: SparkSession,
     source: DataFrame | str,
@@ -106,16 +145,20 @@ def analyse_documents(
             lambda: _store_terms(_term_figures(bags), work_dir),
             lambda: lookup_table(emails.class_summary(grouped)),
         )
-        model, thresholds, leading, groups = run_together(
+        groups = {group.label: group.asDict() for group in balance.collect()}
+        sizes = {name: group["n"] for name, group in groups.items()}
+        documents = sizes.get(emails.ALL_EMAILS, 0)
+        sets, shortlists = _sift_terms(terms, matrix["features"], output_dir)
+        eligible = [row for row in shortlists["occurrences"] if row.df >= tfidf.MIN_DOCUMENTS]
+        for_model = _contenders(terms, [eligible], tfidf.MAX_FEATURES).drop(*CLASSES)
+        of_classes = [shortlists[name] for name in CLASSES if name in sizes]
+        for_classes = _contenders(terms, of_classes, vocabulary.TOP_TERMS)
+        model, leading = run_together(
             spark,
-            lambda: store_model(tfidf.choose_vocabulary(terms.drop(*CLASSES), bags), output_dir),
-            lambda: column_quantiles(terms, CLASSES, [vocabulary.FREQUENT_QUANTILE]),
-            lambda: lookup_table(_leading_terms(terms)),
-            lambda: {group.label: group.asDict() for group in balance.collect()},
+            lambda: store_model(tfidf.choose_vocabulary(for_model, documents), output_dir),
+            lambda: lookup_table(_leading_terms(for_classes)),
         )
-        sizes = {name: group["n"] for name, group in groups.items()}
-        totals, frequent = _class_totals(leading, sizes), _frequent_terms(terms, thresholds)
-        sparsity = _sparsity(spark, sizes.get(emails.ALL_EMAILS, 0), **matrix)
+        totals, sparsity = _class_totals(leading, sizes), _sparsity(spark, documents, **matrix)
         vectors = tfidf.tfidf_transform_bags(bags.select("doc_id", "label", "bag"), model)
         queries = tfidf.tfidf_transform(searches.select("item_id", "text"), "text", model)
         results = {
@@ -129,11 +172,7 @@ def analyse_documents(
             "class_balance": lambda: balance,
             "sparsity": lambda: sparsity,
         }
-        sets, _ = run_together(
-            spark,
-            lambda: _write_frequent_terms(frequent, output_dir),
-            lambda: publish(spark, output_dir, csv=results),
-        )
+        publish(spark, output_dir, csv=results)
     summary = write_csv_table(
         _summary(groups, sparsity, sets, len(model.terms)), f"{output_dir}/summary"
     )

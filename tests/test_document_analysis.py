@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 
 from firstlook import partitioning
-from firstlook.plans.document_analysis import analyse_documents
+from firstlook.plans.document_analysis import SHORTLIST_TERMS, analyse_documents
 from tests.support import assert_rows, csv_records, recorded_plans
 
 
@@ -34,10 +35,55 @@ def plans(spark, tmp_path_factory) -> list[str]:
     return found
 
 
-def test_the_vocabulary_is_scanned_four_times(plans):
+def vocabulary_scans(plans: list[str]) -> int:
     scans = re.findall(r"ReadSchema: struct<(.*)>", "\n".join(plans))
     of_terms = [scan for scan in scans if re.search(r"\b(positive|df):", scan)]
-    assert len([scan for scan in of_terms if "total_documents" not in scan]) == 4
+    return len([scan for scan in of_terms if "total_documents" not in scan])
+
+
+def test_a_vocabulary_too_small_for_shortlists_is_scanned_four_times(plans):
+    assert vocabulary_scans(plans) == 4
+
+
+def test_documents_are_not_scanned_just_to_be_counted(plans):
+    assert "ReadSchema: struct<>" not in "\n".join(plans)
+
+
+@pytest.mark.parametrize(("common", "scans"), [(600, 2), (499, 3), (SHORTLIST_TERMS + 9, 4)])
+def test_shortlists_save_scans_only_where_they_settle_a_ranking(spark, tmp_path, common, scans):
+    words = [f"w{n:04}" for n in range(common)]
+    tied = [f"t{n:04}" for n in range(SHORTLIST_TERMS)]
+    docs = [(key, " ".join(words * 2 + tied)) for key in (1, 2, 2, 3, None)]
+    docs += [(4, "burst " * 99), (5, None)]
+    with recorded_plans(spark) as found:
+        analyse(spark, tmp_path, docs, [(1, 1), (2, 0), (4, 0)])
+    fitted = [(term, 10) for term in words] + [(term, 5) for term in tied]
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "tfidf_model")),
+        [(term, total, 5, math.log(8 / 6) + 1) for term, total in fitted[:500]],
+    )
+    leaders = {
+        "positive": [(term, "2") for term in words[:15]],
+        "negative": [("burst", "99"), *[(term, "4") for term in words[:14]]],
+    }
+    assert written(tmp_path, "top_terms") == sorted(
+        (label, str(rank), *leader)
+        for label, ranked in leaders.items()
+        for rank, leader in enumerate(ranked, start=1)
+    )
+    assert vocabulary_scans(found) == scans
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (3, 0)]])
+def test_classes_without_documents_or_without_words(spark, tmp_path, labels):
+    words = [f"w{n:02}" for n in range(20)]
+    analyse(spark, tmp_path, [(1, " ".join(words)), (2, "aa"), (3, None)], labels)
+    leaders = {1: ("positive", words, "1"), 0: ("negative", ["aa", *words], "0")}
+    assert written(tmp_path, "top_terms") == sorted(
+        (label, str(rank), term, total)
+        for label, terms, total in (leaders[code] for _, code in labels)
+        for rank, term in enumerate(terms[:15], start=1)
+    )
 
 
 def test_bags_of_words_are_never_shuffled(plans):
